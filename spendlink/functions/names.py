@@ -41,7 +41,8 @@ def clean_name(name: str, suffixes: Sequence[str] = LEGAL_SUFFIXES) -> str:
     choices = "|".join(re.escape(word).replace("'", r"\x27") for word in suffixes)
     suffix = f"(?:[{_GAP}](?:{choices}))?" if suffixes else ""
     ending = rf"(?=[{_GAP}]){suffix}(?:[{_GAP}]\d{{4,}}+)?[{_SPACE}]*+\z"
-    noise = rf"(?U)\A[{_SPACE}]++|{ending}|[^\p{{L}}\p{{N}}{_GAP}]"
+    # The leading lookahead only saves time: most characters are plain letters, and no noise starts with one.
+    noise = rf"(?U)(?![a-z])(?:\A[{_SPACE}]++|{ending}|[^\p{{L}}\p{{N}}{_GAP}])"
     stripped = f"regexp_replace(lower(coalesce({name}, '')), r'{noise}', '')"
     return f"trim(regexp_replace({stripped}, r'(?U)[{_GAP}]+', ' '))"
 

@@ -5,7 +5,7 @@ all-substrings recurrence of Alves, Caceres and Song ("An all-substrings common
 sweep over a pair yields the LCS with the whole of the longer text and with each of its windows, for any length.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ FAINT_PARTIAL_WEIGHT = 0.6
 PARTIAL_FROM_RATIO = 1.5
 FAINT_BEYOND_RATIO = 8
 
-_CHARACTERS_PER_SWEEP = 32_768
+_CHARACTERS_PER_SWEEP = 65_536
 
 
 def spelling_score(left: Column | str, right: Column | str) -> Column:
@@ -33,10 +33,14 @@ def spelling_score(left: Column | str, right: Column | str) -> Column:
     return _spelling_score(left, right)
 
 
-def _code_points(texts: Sequence[str], lengths: np.ndarray, padding: int) -> np.ndarray:
+def _each(function: Callable, *columns: np.ndarray, dtype: type = object) -> np.ndarray:
+    return np.fromiter(map(function, *columns), dtype, len(columns[0]))
+
+
+def _code_points(texts: np.ndarray, lengths: np.ndarray, padding: int) -> np.ndarray:
     """One column per text."""
     width = lengths.max()
-    codes = np.array(texts, dtype=f"U{width}").view(np.int32).reshape(len(texts), width).T.copy()
+    codes = texts.astype(f"U{width}").view(np.int32).reshape(len(texts), width).T.copy()
     codes[np.arange(width)[:, None] >= lengths] = padding
     return codes
 
@@ -45,8 +49,8 @@ def _sweep(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     """For each position of the long texts, the first window start from which it lengthens the LCS."""
     rows, columns = len(short), len(long)
     upside_down = short[::-1].copy()
-    across = np.zeros_like(short)
-    down = np.repeat(np.arange(1, columns + 1, dtype=np.int32)[:, None], long.shape[1], axis=1)
+    positions = np.arange(1, columns + 1, dtype=np.min_scalar_type(-columns - 1))
+    across, down = np.zeros(short.shape, positions.dtype), np.repeat(positions[:, None], long.shape[1], axis=1)
     for diagonal in range(1, rows + columns):
         at = slice(max(0, diagonal - rows), min(columns, diagonal))
         mirrored = slice(at.start + rows - diagonal, at.stop + rows - diagonal)
@@ -75,64 +79,73 @@ def _window_similarity(first_start: np.ndarray, short: np.ndarray, long: np.ndar
     return (200 * (entered - passed) / (short + window)).max(axis=0)
 
 
-def _raise_scores(scores: np.ndarray, comparisons: list[tuple[int, float, str, str]], similarity: Callable) -> None:
-    """Run (row, weight, short text, long text) comparisons in groups of like length, keeping each row's best."""
-    if not comparisons:
-        return
-    rows, weights, shorts, longs = (np.array(part, dtype=object) for part in zip(*comparisons))
-    short, long = (np.fromiter(map(len, texts), np.int64, len(texts)) for texts in (shorts, longs))
+def _compare(lefts: np.ndarray, rights: np.ndarray, similarity: Callable, wanted: np.ndarray) -> np.ndarray:
+    """The similarity of the ``wanted`` pairs of texts, swept in groups of like length; 0 for the others."""
+    found, rows = np.zeros(len(wanted)), np.flatnonzero(wanted)
+    lefts, rights = lefts[rows], rights[rows]
+    left, right = _each(len, lefts, dtype=int), _each(len, rights, dtype=int)
+    shorts, longs = np.where(left <= right, [lefts, rights], [rights, lefts])
+    short, long = np.minimum(left, right), np.maximum(left, right)
     waiting = np.flatnonzero(short)
     waiting = waiting[np.argsort(-long[waiting])]
     while len(waiting):
-        group, waiting = np.split(waiting, [max(1, _CHARACTERS_PER_SWEEP // long[waiting[0]])])
+        longest = long[waiting[0]]
+        group = waiting[: 1 + _CHARACTERS_PER_SWEEP // longest]
+        group = group[2 * long[group] > longest]
         swept = _sweep(_code_points(shorts[group], short[group], -1), _code_points(longs[group], long[group], -2))
-        found = weights[group].astype(float) * similarity(swept, short[group], long[group])
-        np.maximum.at(scores, rows[group].astype(int), found)
+        found[rows[group]] = similarity(swept, short[group], long[group])
+        waiting = waiting[len(group) :]
+    return found
 
 
-def _shorter_first(left: str, right: str) -> tuple[str, str]:
-    return (left, right) if len(left) <= len(right) else (right, left)
+def _shared_first(own: frozenset, shared: frozenset) -> str:
+    return " ".join(sorted(shared) + sorted(own - shared))
 
 
-def _sorted_texts(left: Iterable[str], right: Iterable[str], lead: Sequence[str] = ()) -> tuple[str, str]:
-    return _shorter_first(" ".join([*lead, *sorted(left)]), " ".join([*lead, *sorted(right)]))
+def _by_shared_words(left_sets: np.ndarray, right_sets: np.ndarray) -> np.ndarray:
+    """The best similarity between any two of: the shared words, and these followed by either name's other words."""
+    shared = left_sets & right_sets
+    lefts, rights = _each(_shared_first, left_sets, shared), _each(_shared_first, right_sets, shared)
+    common, left, right = (_each(len, texts, dtype=int) for texts in (_each(" ".join, shared), lefts, rights))
+    covered = 200 * common / (common + np.minimum(left, right))
+    return np.maximum(covered, _compare(lefts, rights, _whole_similarity, covered < 100))
 
 
 def score_batch(lefts: pd.Series, rights: pd.Series) -> pd.Series:
     """``spelling_score`` for one batch of pairs."""
-    scores = np.zeros(len(lefts))
-    whole, windowed = [], []
-    for row, (left, right) in enumerate(zip(lefts.fillna("").tolist(), rights.fillna("").tolist())):
-        if not left or not right:
-            continue
-        if left == right:
-            scores[row] = 100
-            continue
-        short, long = _shorter_first(left, right)
-        short_words, long_words = short.split(), long.split()
-        short_set, long_set = set(short_words), set(long_words)
-        shared = short_set & long_set
-        whole.append((row, 1.0, short, long))
-        reordered = {
-            _sorted_texts(short_words, long_words),
-            shared_first := _sorted_texts(short_set - shared, long_set - shared, lead=sorted(shared)),
-        }
-        if len(long) < PARTIAL_FROM_RATIO * len(short):
-            whole.extend((row, REORDERED_WEIGHT, *texts) for texts in reordered)
-            if shared:
-                lead = len(" ".join(shared))
-                scores[row] = REORDERED_WEIGHT * (200 * lead / (lead + len(shared_first[0])))
-            continue
-        weight = PARTIAL_WEIGHT if len(long) <= FAINT_BEYOND_RATIO * len(short) else FAINT_PARTIAL_WEIGHT
-        windowed.append((row, weight, short, long))
-        if shared:
-            scores[row] = REORDERED_WEIGHT * weight * 100
-        else:
-            reordered |= {(b, a) for a, b in reordered if len(a) == len(b)}
-            windowed.extend((row, REORDERED_WEIGHT * weight, *texts) for texts in reordered)
-    _raise_scores(scores, whole, _whole_similarity)
-    _raise_scores(scores, windowed, _window_similarity)
-    return pd.Series(scores.round(6))
+    seen: dict[str, int] = {}
+    numbers = np.array([[seen.setdefault(name or "", len(seen)) for name in side] for side in (lefts, rights)], int)
+    names = np.array(list(seen), object)
+    words = _each(lambda name: sorted(name.split()), names)
+    # Each of these has a row for the left names and a row for the right ones.
+    written, lengths, sets = names[numbers], _each(len, names, dtype=int)[numbers], _each(frozenset, words)[numbers]
+    in_order = _each(" ".join, words)[numbers]
+    once_each = _each(lambda own: " ".join(dict.fromkeys(own)), words)[numbers]
+
+    short, long = lengths.min(axis=0), lengths.max(axis=0)
+    differ = numbers[0] != numbers[1]
+    even, uneven = differ & (long < PARTIAL_FROM_RATIO * short), long >= PARTIAL_FROM_RATIO * short
+    disjoint = _each(frozenset.isdisjoint, *sets, dtype=bool)
+    repeats = (in_order != once_each).any(axis=0)
+
+    reordered = _compare(*once_each, _whole_similarity, even & disjoint & repeats)
+    reordered[even & ~disjoint] = _by_shared_words(*sets[:, even & ~disjoint])
+    reordered = np.maximum(reordered, _compare(*in_order, _whole_similarity, even))
+
+    part_reordered = np.where(uneven & ~disjoint, 100.0, 0.0)
+    for texts, wanted in ((in_order, uneven & disjoint), (once_each, uneven & disjoint & repeats)):
+        both_ways = wanted & np.equal(*(_each(len, side, dtype=int) for side in texts))
+        for sides, rows in ((texts, wanted), (texts[::-1], both_ways)):
+            part_reordered = np.maximum(part_reordered, _compare(*sides, _window_similarity, rows))
+
+    weight = np.where(long <= FAINT_BEYOND_RATIO * short, PARTIAL_WEIGHT, FAINT_PARTIAL_WEIGHT)
+    scores = [
+        np.where(differ, _compare(*written, _whole_similarity, differ), 100.0 * (short > 0)),
+        REORDERED_WEIGHT * reordered,
+        weight * _compare(*written, _window_similarity, uneven),
+        REORDERED_WEIGHT * weight * part_reordered,
+    ]
+    return pd.Series(np.max(scores, axis=0).round(6))
 
 
 # The score is deterministic. Declaring otherwise keeps Catalyst from computing it again for each filter on it.

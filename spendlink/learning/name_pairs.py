@@ -9,9 +9,9 @@ from spendlink.learning import logistic
 from spendlink.matching.blocks import NAME, PAIR, with_crm_id
 from spendlink.matching.candidates import Tolerance, block_candidates
 from spendlink.matching.neighbors import approx_knn_join
-from spendlink.matching.pairs import normalize_names, with_clean_names
+from spendlink.matching.pairs import with_clean_names
 from spendlink.matching.vectors import VectorSource
-from spendlink.operators.joins import lookup, spread
+from spendlink.operators.joins import spread
 from spendlink.operators.ordering import best_per_group
 
 _CANDIDATES_BY_VECTOR = 3
@@ -67,7 +67,7 @@ def train_pair_scorer(reviews: DataFrame, path: str) -> logistic.Model:
         .groupBy("merchant_name", "company_name")
         .agg(*named(label="avg(int(is_match))", weight="count(*)"))
     )
-    return logistic.train(_with_features(pairs), len(_FEATURES), path)
+    return logistic.train(_with_features(spread(pairs)), len(_FEATURES), path)
 
 
 def score_pairs(pairs: DataFrame, model: logistic.Model) -> DataFrame:
@@ -87,7 +87,7 @@ def learned_name_match(
     The candidates are the companies spelled like the name, and the few nearest by vector. Both inputs are read twice.
     """
     by_spelling = block_candidates(names, companies, Tolerance.for_score(90))
-    by_vector = approx_knn_join(names, companies, vectors, _CANDIDATES_BY_VECTOR, min_cosine=0.0).select(*PAIR)
+    by_vector = approx_knn_join(names, companies, vectors, _CANDIDATES_BY_VECTOR).select(*PAIR)
     candidates = spread(by_spelling.union(by_vector), *PAIR).distinct()
     best = best_per_group(score_pairs(candidates, model), NAME, [F.desc("match_probability"), "company_name"])
     links = with_crm_id(best.where(f"match_probability >= {min_probability}D"), companies)

@@ -23,6 +23,13 @@ def account_names(accounts: DataFrame) -> DataFrame:
     return keyed.groupBy(*COMPANY).agg(*named(crm_id="max(id)"))
 
 
+def both_sides(names: DataFrame, companies: DataFrame) -> DataFrame:
+    """Merchant and company names in one frame of ``market``, ``name`` and ``is_company``."""
+    return names.selectExpr("market", "merchant_name AS name", "false AS is_company").unionByName(
+        companies.selectExpr("market", "company_name AS name", "true AS is_company")
+    )
+
+
 def with_crm_id(links: DataFrame, companies: DataFrame) -> DataFrame:
     """Add the ``crm_id`` of each link's company."""
     return lookup(links, companies.select(*COMPANY, "crm_id"), COMPANY)

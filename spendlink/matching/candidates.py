@@ -14,10 +14,12 @@ Contained text
     One name occurs inside the other with at most ``e`` edits. Of ``e + 1`` disjoint runs of its characters one is
     intact, so these are its buckets, and the other name offers all its runs.
 
-Two 64-bit fingerprints then discard, inside the join, most pairs that share a bucket by chance.
+A fingerprint of a few bytes then discards, inside the join, most pairs that share a bucket by chance.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import zip_longest
 from string import ascii_letters
 
 from pyspark.sql import DataFrame
@@ -25,8 +27,9 @@ from pyspark.sql import functions as F
 
 from spendlink.functions import spelling
 from spendlink.functions.names import character_grams, words
-from spendlink.matching.blocks import PAIR
+from spendlink.matching.blocks import PAIR, both_sides
 from spendlink.operators.joins import bucket_join, spread
+from spendlink.sources.checkpoints import checkpoint
 
 # Scores are compared at six decimals, so a slightly lower one may still count as reaching a threshold.
 _ROUNDING = 1e-6
@@ -72,103 +75,135 @@ class Tolerance:
 
 def block_candidates(names: DataFrame, companies: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Distinct pairs of a name and a company of its market, among them all that are within ``tolerance``."""
-    left = _buckets(names, "merchant_name", "left", tolerance)
-    right = _buckets(companies, "company_name", "right", tolerance).drop("market")
-    lacking = "bit_count(left_needs & ~right_has) + bit_count(right_needs & ~left_has)"
-    pairs = bucket_join(left, right, F.expr(f"{lacking} <= left_spare + right_spare"))
-    return spread(pairs.select(*PAIR), *PAIR).distinct()
+    profiles = checkpoint(_profiles(both_sides(names, companies)))
+    left = _entries(profiles, False, tolerance).toDF("bucket", "market", "merchant_name", "a_low", "a_high", "a_spare")
+    right = _entries(profiles, True, tolerance).drop("market").toDF("bucket", "company_name", "b_low", "b_high", "b_spare")
+    overdrawn = "coalesce(bit_count({0}_low & ~{1}_low) + bit_count({0}_high & ~{1}_high) - {0}_spare, 0)"
+    fits = F.expr(f"{overdrawn.format('a', 'b')} + {overdrawn.format('b', 'a')} <= 0")
+    return spread(bucket_join(left, right, fits).select(*PAIR), *PAIR).distinct()
 
 
-def _buckets(rows: DataFrame, column: str, side: str, tolerance: Tolerance) -> DataFrame:
-    """A few rows per name, each with ``buckets`` and the fingerprint test that applies within them."""
+def _profiles(sides: DataFrame) -> DataFrame:
+    """What the buckets and fingerprints of a name are made from.
+
+    ``letters`` describes the name as written, with tidy spaces and without repeated words: for each of 64 character
+    classes, whether it is ``seen`` and whether it occurs an ``odd`` number of times, which one edit changes in one
+    class. ``pair_bits`` marks the pairs of neighboring letters within words, of which one edit removes at most two.
+    """
+    forms = _distinct_texts("name", "array_join(words, ' ')", "array_join(array_distinct(words), ' ')")
+    ranked = f"translate(form, '{_LETTERS_BY_FREQUENCY}{_LETTERS_BY_FREQUENCY.upper()}', '{ascii_letters}')"
+    class_bits = f"transform(split({ranked}, ''), letter -> shiftleft(1L, ascii(letter) & 63))"
+    tally = """struct(size(bits) AS size,
+                      aggregate(bits, 0L, (a, b) -> a | b) AS seen,
+                      aggregate(bits, 0L, (a, b) -> a ^ b) AS odd)"""
     letter_pairs = f"flatten(transform(filter(words, w -> length(w) > 1), w -> {character_grams('w', 2)}))"
-    entries = [_similar_letters(side, tolerance.letters)]
-    if tolerance.shared_words is not None:
-        entries.append(_shared_words(side, tolerance.shared_words))
-    if tolerance.contained is not None:
-        entries.append(_contained_text(side, tolerance))
-    fields = f"buckets, {side}_has, {side}_needs, {side}_spare"
     return (
-        spread(rows.selectExpr("market", f"{column} AS name").where("name != ''"), "market", "name")
-        .selectExpr("*", f"{words('name')} AS words")
+        spread(sides.where("name != ''"), "market", "name")
+        .withColumn("words", F.expr(words("name")))
         .selectExpr(
             "*",
-            "sort_array(transform(array_distinct(words), w -> struct(-length(w), w AS word))).word AS longest_first",
+            f"transform(transform({forms}, form -> {class_bits}), bits -> {tally}) AS letters",
             f"aggregate({letter_pairs}, 0L, (bits, pair) -> bits | shiftleft(1L, hash(pair) & 63)) AS pair_bits",
         )
-        .selectExpr("market", f"name AS {column}", f"inline(concat({', '.join(entries)})) AS ({fields})")
     )
 
 
-def _entry(buckets: str, has: str, needs: str = "0L", spare: str = "0") -> str:
-    """Within ``buckets``, a partner may lack only ``spare`` (plus its own spare) of the ``needs`` bits."""
-    return f"named_struct('buckets', {buckets}, 'has', {has}, 'needs', {needs}, 'spare', double({spare}))"
+def _distinct_texts(*texts: str) -> str:
+    return f"array_except(array({', '.join(texts)}), array(''))"
 
 
-def _similar_letters(side: str, similarity: float) -> str:
-    stretch = (2 - similarity) / similarity
+def _entries(profiles: DataFrame, is_company: bool, tolerance: Tolerance) -> DataFrame:
+    """One row for each bucket of each name on one side.
 
-    def level(length: str) -> str:
-        """The edits that a left name of this length allows; beyond the limit, a coarse class of them."""
-        edits, limit = f"int({length} * {stretch - 1}D)", _MOST_EDITS_BY_LETTERS + 1
-        return f"IF({edits} < {limit}, {edits}, {limit} + int(4 * log2({edits} / {limit})))"
+    ``low`` and ``high`` are the fingerprint. Two names fit if the bits that each lacks of the other's are no more than
+    their ``spare`` together. A name without a spare asks nothing of its partner.
+    """
+    own = profiles.where(f"is_company = {is_company}")
+    entries = _letter_entries(own, is_company, tolerance.letters)
+    runs = [*_word_runs(tolerance), *_character_runs(tolerance)]
+    return entries.unionByName(_run_entries(own, runs)) if runs else entries
 
-    # The left name's length decides the number of groups, so a right name takes part for each length it could meet.
-    levels = f"array({level('size(codes)')})"
-    if side == "right":
-        shortest, longest = f"ceil(size(codes) / {stretch}D)", f"floor(size(codes) * {stretch}D)"
-        levels = f"sequence({level(shortest)}, {level(longest)})"
-    groups = f"""IF(level > {_MOST_EDITS_BY_LETTERS}, array(xxhash64(market, level), 0L),
-        transform(sequence(0, level + 1), g -> xxhash64(market, level, g, filter(codes, c -> c % (level + 2) = g))))"""
-    group_pairs = "flatten(transform(groups, (a, i) -> transform(slice(groups, i + 2, size(groups)), b -> a ^ b)))"
-    buckets = f"flatten(transform(transform({levels}, level -> {groups}), groups -> {group_pairs}))"
 
-    # One bit for the first occurrence of each of 32 letter classes and one for the second; an edit flips at most one.
-    bit = "shiftleft(1L, c & 31)"
-    letter_bits = f"aggregate(codes, 0L, (bits, c) -> bits | {bit} | shiftleft(bits & {bit}, 32))"
-    entry = _entry(buckets, letter_bits, letter_bits, f"size(codes) * {1 - similarity}D")
+def _letter_entries(profiles: DataFrame, is_company: bool, similarity: float) -> DataFrame:
+    stretch = (2 - similarity) / similarity
+    beyond = _MOST_EDITS_BY_LETTERS + 1
 
-    forms = "array_except(array(name, array_join(words, ' '), array_join(array_distinct(words), ' ')), array(''))"
-    dealt = f"translate(form, '{_LETTERS_BY_FREQUENCY}{_LETTERS_BY_FREQUENCY.upper()}', '{ascii_letters}')"
-    codes = f"sort_array(transform(split({dealt}, ''), letter -> ascii(letter)))"
-    return f"transform(transform({forms}, form -> {codes}), codes -> {entry})"
+    def level(length: str) -> str:
+        """The edits that a merchant name of this length allows; beyond the limit, a coarse class of them."""
+        edits = f"int({length} * {stretch - 1}D)"
+        return f"IF({edits} < {beyond}, {edits}, {beyond} + int(4 * log2({edits} / {beyond})))"
+
+    # The merchant name's length decides the number of groups, so a company takes part for each length it could meet.
+    shortest, longest = (f"ceil(size / {stretch}D)", f"floor(size * {stretch}D)") if is_company else ("size", "size")
+    first_groups = [sum(1 << bit for bit in range(0, 63, edits + 2)) for edits in range(beyond)]
+    first_group = f"coalesce(get(array({', '.join(f'{mask}L' for mask in first_groups)}), level), 0)"
+    group_pairs = (
+        profiles.selectExpr("market", "name", "inline(letters)")
+        .selectExpr("*", f"explode(sequence({level(shortest)}, {level(longest)})) AS level")
+        .selectExpr("*", f"explode(sequence(1, IF(level < {beyond}, level + 1, 1))) AS one")
+        .selectExpr("*", "explode(sequence(0, one - 1)) AS other")
+        .selectExpr("*", f"shiftleft({first_group}, one) | shiftleft({first_group}, other) AS mask")
+    )
+    return group_pairs.selectExpr(
+        "xxhash64(market, level, mask, seen & mask, odd & mask) AS bucket",
+        "market",
+        "name",
+        "seen AS low",
+        "seen & ~odd AS high",
+        f"size * {1 - similarity}D AS spare",
+    )
 
 
-def _one_inside_other(way: str, side: str, sought: str, offered: str, spare: str) -> str:
-    """Entries for a name as the inner one, which looks for ``sought`` texts, and as the outer one."""
-    other = "right" if side == "left" else "left"
+def _runs(text: str, width: int | str, count: int | str = 1, step: int | str = 1, spare: str = "NULL") -> str:
+    """``count`` runs of a text, ``step`` apart. With a ``spare`` the name seeks them, and without it offers them."""
+    return f"""struct({text} AS text, int({width}) AS width, int({count}) AS runs, int({step}) AS step,
+                      double({spare}) AS spare)"""
 
-    def buckets(texts: str, inner_side: str) -> str:
-        return f"array_distinct(transform({texts}, text -> xxhash64(market, '{way} {inner_side}', text)))"
 
-    inner = _entry(buckets(sought, side), "pair_bits", "pair_bits", spare)
-    return f"array({inner}, {_entry(buckets(offered, other), 'pair_bits')})"
+def _run_entries(profiles: DataFrame, runs: list[str]) -> DataFrame:
+    """Bring each name that seeks a run together with the names on the other side that offer it."""
+    return (
+        profiles.selectExpr("market", "name", "is_company", "pair_bits", f"inline(concat({', '.join(runs)}))")
+        .where("runs > 0")
+        .selectExpr("*", "explode(sequence(0, runs - 1)) AS run")
+        .selectExpr(
+            "xxhash64(market, isnull(spare) = is_company, step = 0, substr(text, run * step + 1, width)) AS bucket",
+            "market",
+            "name",
+            "pair_bits AS low",
+            "0L AS high",
+            "spare",
+        )
+    )
 
 
-def _shared_words(side: str, share: float) -> str:
-    may_miss = f"length(array_join(longest_first, ' ')) * {1 - share}D"
-    sought = f"filter(longest_first, (w, i) -> length(array_join(slice(longest_first, 1, i), '')) + i <= {may_miss})"
-    return _one_inside_other("word", side, sought, "longest_first", may_miss)
+def _word_runs(tolerance: Tolerance) -> Iterator[str]:
+    """Whole words, which a step of zero keeps apart from runs that merely look the same."""
+    if tolerance.shared_words is None:
+        return
+    may_miss = f"length(array_join(array_distinct(words), ' ')) * {1 - tolerance.shared_words}D"
+    ahead = "aggregate(array_distinct(words), 0, (n, v) -> IF((length(v), v) > (length(w), w), n + length(v) + 1, n))"
+    longest = f"filter(array_distinct(words), w -> {ahead} <= {may_miss})"
+    yield f"transform({longest}, w -> {_runs('w', 'length(w)', step=0, spare=may_miss)})"
+    yield f"transform(array_distinct(words), w -> {_runs('w', 'length(w)', step=0)})"
 
 
-def _contained_text(side: str, tolerance: Tolerance) -> str:
+def _character_runs(tolerance: Tolerance) -> Iterator[str]:
+    if tolerance.contained is None:
+        return
     forms = "array(name)"
     if tolerance.contained_sorted:
-        in_order = (f"array_join(sort_array({column}), ' ')" for column in ("words", "longest_first"))
-        forms = f"array_except(array(name, {', '.join(in_order)}), array(''))"
-
-    def edits(text: str) -> str:
-        return f"int(length({text}) * {2 * (1 - tolerance.contained)}D)"
-
-    pieces = f"least({edits('form')} + 1, length(form))"
-    step = f"int(length(form) DIV {pieces})"
-    width = "CASE " + " ".join(f"WHEN {step} >= {w} THEN {w}" for w in reversed(_RUN_WIDTHS)) + " END"
-    sought = f"transform(sequence(0, {pieces} - 1), piece -> substr(form, piece * {step} + 1, {width}))"
-
-    # Narrow runs are sought only by very short names, and those cannot score well inside a long one.
-    runs = [character_grams("form", w) for w in _RUN_WIDTHS]
-    if tolerance.length_ratio:
-        for index, wider in enumerate(_RUN_WIDTHS[1:]):
-            runs[index] = f"IF(length(form) <= {tolerance.length_ratio * (wider - 1)}, {runs[index]}, array())"
-    sought, offered = (f"flatten(transform({forms}, form -> {texts}))" for texts in (sought, f"concat({', '.join(runs)})"))
-    return _one_inside_other("run", side, sought, offered, f"2 * {edits('name')}")
+        in_order = (f"array_join(sort_array({column}), ' ')" for column in ("words", "array_distinct(words)"))
+        forms = _distinct_texts("name", *in_order)
+    edits = f"int(length(form) * {2 * (1 - tolerance.contained)}D)"
+    pieces = f"least({edits} + 1, length(form))"
+    step = f"length(form) DIV {pieces}"
+    widest = "CASE " + " ".join(f"WHEN {step} >= {width} THEN {width}" for width in reversed(_RUN_WIDTHS)) + " END"
+    runs = [_runs("form", widest, pieces, step, spare=f"2 * {edits}")]
+    for width, wider in zip_longest(_RUN_WIDTHS, _RUN_WIDTHS[1:]):
+        count = f"length(form) - {width - 1}"
+        if wider and tolerance.length_ratio:
+            # Narrow runs are sought only by very short names, and those cannot score well inside a long one.
+            count = f"IF(length(form) <= {tolerance.length_ratio * (wider - 1)}, {count}, 0)"
+        runs.append(_runs("form", width, count))
+    yield f"flatten(transform({forms}, form -> array({', '.join(runs)})))"

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named
 from spendlink.functions.names import clean_name, word_overlap, word_set
+from spendlink.matching.blocks import both_sides
 from spendlink.matching.candidates import Tolerance, block_candidates
-from spendlink.matching.pairs import NEAR_IDENTICAL_SCORE, validate_clean_pairs
+from spendlink.matching.pairs import NEAR_IDENTICAL_SCORE, normalize_names, validate_clean_pairs
 from spendlink.matching.settings import DEFAULT_SETTINGS
 from spendlink.operators.graphs import connected_components
-from spendlink.operators.joins import bucket_join, lookup
+from spendlink.operators.joins import bucket_join, lookup, spread
 from spendlink.sources.checkpoints import checkpoint
 
 _SPELLING = ("market", "clean_name")
@@ -33,7 +34,7 @@ def overlapping_names(spellings: DataFrame, jaccard: float = DEFAULT_SETTINGS.ja
 
     def rarest(overlap: float) -> str:
         spare = f"size(words) - int(ceil(size(words) * {overlap - 1e-9}D))"
-        return f"transform(slice(words, 1, {spare} + 1), word -> xxhash64(market, word)) AS buckets"
+        return f"explode(transform(slice(words, 1, {spare} + 1), word -> xxhash64(market, word))) AS bucket"
 
     # The name with fewer words must share a larger part of them, so fewer of its words need to be looked up.
     longer = ordered.selectExpr("market", "clean_name AS long_name", "words AS long_words", rarest(jaccard))
@@ -54,9 +55,9 @@ def similar_unmanaged_names(
     names: DataFrame, companies: DataFrame, jaccard: float = DEFAULT_SETTINGS.jaccard_threshold
 ) -> DataFrame:
     """Pairs of clean merchant names, neither that of an account in the market, that mostly share their words."""
-    merchants = names.select("market", *named(clean_name=clean_name("merchant_name")))
-    managed = companies.select("market", *named(clean_name=clean_name("company_name")))
-    return overlapping_names(checkpoint(merchants.subtract(managed)), jaccard)
+    spellings = normalize_names(spread(both_sides(names, companies), "name"), "name")
+    unmanaged = spellings.groupBy(*_SPELLING).agg(*named(managed="bool_or(is_company)")).where("NOT managed")
+    return overlapping_names(checkpoint(unmanaged), jaccard)
 
 
 def _valid_spellings(spellings: DataFrame, jaccard: float) -> DataFrame:
@@ -91,14 +92,14 @@ def duplicate_account_pairs(accounts: DataFrame, jaccard: float = DEFAULT_SETTIN
     Distinct clean names are compared, and only the valid pairs are then unfolded into the accounts that carry them.
     """
     keyed = _keyed_accounts(accounts)
-    valid = _valid_spellings(_spellings(keyed), jaccard)
+    valid = checkpoint(_valid_spellings(_spellings(keyed), jaccard))
     for side in ("left", "right"):
         holders = keyed.selectExpr(
-            "array(xxhash64(market, clean_name)) AS buckets",
+            "xxhash64(market, clean_name) AS bucket",
             f"struct(market, clean_name, company_name, account_owner) AS {side}_account",
         )
         valid = bucket_join(
-            valid.selectExpr("*", f"array(xxhash64(market, {side}_clean)) AS buckets"),
+            valid.selectExpr("*", f"xxhash64(market, {side}_clean) AS bucket"),
             holders,
             F.expr(f"{side}_account.market = market AND {side}_account.clean_name = {side}_clean"),
         )

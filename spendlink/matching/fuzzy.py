@@ -32,6 +32,6 @@ def approx_fuzzy_match(names: DataFrame, companies: DataFrame, settings: MatchSe
 
 def _best_links(names: DataFrame, companies: DataFrame, tolerance: Tolerance, settings: MatchSettings) -> DataFrame:
     close = score_fuzzy(block_candidates(names, companies, tolerance)).where(f"score >= {settings.fuzzy_threshold}D")
-    winners = best_per_group(close, NAME, [F.desc("score"), "company_name"])
-    valid = validate_pairs(winners, jaccard=settings.jaccard_threshold).where("is_valid")
-    return with_crm_id(valid.select(*PAIR, "score"), companies).select(*PAIR, "crm_id", "score")
+    judged = validate_pairs(close, jaccard=settings.jaccard_threshold).select(*PAIR, "score", "is_valid")
+    winners = best_per_group(judged, NAME, [F.desc("score"), "company_name"])
+    return with_crm_id(winners.where("is_valid"), companies).select(*PAIR, "crm_id", "score")

@@ -6,7 +6,6 @@ multiplies every name with every company; the approximate one first narrows each
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from spendlink.functions.expressions import named
-from spendlink.matching.blocks import NAME, PAIR
+from spendlink.matching.blocks import NAME, PAIR, both_sides
 from spendlink.matching.settings import DEFAULT_SETTINGS
 from spendlink.matching.vectors import VectorSource, unit_rows, with_vectors
 from spendlink.operators.joins import lookup, spread
@@ -43,10 +42,12 @@ def knn_join(
 
     After a name's nearest company, those below ``min_cosine`` are left out. ``names`` and ``companies`` are read twice.
     """
-    sides = _both_sides(names, companies)
+    sides = both_sides(names, companies)
     tiling, shape = checkpoint_and_measure(_tiling(sides, ["market"], tile_rows), widest="max(company_tiles)")
-    found = _search(with_vectors(sides, "name", vectors), tiling, ["market"], k, min_cosine)
-    return found if shape["widest"] == 1 else _merge(found, k, min_cosine)
+    found = _search(with_vectors(sides, "name", vectors), tiling, ["market"], k, min_cosine, always=1)
+    if shape["widest"] == 1:
+        return found
+    return _merge(found, k).where(f"neighbor_rank = 1 OR cosine >= {min_cosine}D")
 
 
 def approx_knn_join(
@@ -63,21 +64,15 @@ def approx_knn_join(
     likely share one. Cells grow in number with the market, so the share of it that a name meets keeps falling. A
     market with no more than ``whole_market_up_to`` companies is cheaper to search as one cell.
     """
-    sides = _both_sides(names, companies)
+    sides = both_sides(names, companies)
     wanted = f"least(pow(2, floor(log2(count(*) / 8))), {_MOST_CELLS})"
     cells = companies.groupBy("market").agg(*named(cells=f"int(IF(count(*) > {whole_market_up_to}, ceil({wanted}), 1))"))
     assign = F.pandas_udf(_nearest_cells, ArrayType(IntegerType()))
     points = lookup(with_vectors(sides, "name", vectors), cells, ["market"], "inner")
     placed = checkpoint(spread(points, "name").withColumn("cells", assign("embedding", "cells")))
     by_cell, block = placed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell"), ["market", "cell"]
-    found = _search(by_cell, _tiling(by_cell, block, TILE_ROWS), block, k, min_cosine)
-    return _merge(found.groupBy(*PAIR).agg(*named(cosine="max(cosine)")), k, min_cosine)
-
-
-def _both_sides(names: DataFrame, companies: DataFrame) -> DataFrame:
-    return names.selectExpr("market", "merchant_name AS name", "false AS is_company").unionByName(
-        companies.selectExpr("market", "company_name AS name", "true AS is_company")
-    )
+    found = _search(by_cell, _tiling(by_cell, block, TILE_ROWS), block, k, min_cosine, always=0)
+    return _merge(found.groupBy(*PAIR).agg(*named(cosine="max(cosine)")), k)
 
 
 def _tiling(sides: DataFrame, block: Sequence[str], tile_rows: int) -> DataFrame:
@@ -94,7 +89,9 @@ def _tiling(sides: DataFrame, block: Sequence[str], tile_rows: int) -> DataFrame
     )
 
 
-def _search(points: DataFrame, tiling: DataFrame, block: Sequence[str], k: int, min_cosine: float) -> DataFrame:
+def _search(
+    points: DataFrame, tiling: DataFrame, block: Sequence[str], k: int, min_cosine: float, always: int
+) -> DataFrame:
     """Send each name along one row of its block's tiles and each company down one column, and search every tile."""
     first_of_row = "pmod(xxhash64(name), name_tiles) * company_tiles"
     row = f"sequence({first_of_row}, {first_of_row} + company_tiles - 1)"
@@ -102,20 +99,21 @@ def _search(points: DataFrame, tiling: DataFrame, block: Sequence[str], k: int,
     tiles = lookup(points, tiling, block, "inner").selectExpr(
         *block, "name", "is_company", "embedding", f"explode(IF(is_company, {column}, {row})) AS tile"
     )
-    search = partial(_nearest_in_tile, k=k, min_cosine=min_cosine)
-    return spread(tiles, *block, "tile").groupBy(*block, "tile").applyInArrow(lambda tile: search(tile), _NEIGHBORS)
+    grouped = spread(tiles, *block, "tile").groupBy(*block, "tile")
+    return grouped.applyInArrow(lambda tile: _nearest_in_tile(tile, k, min_cosine, always), _NEIGHBORS)
 
 
-def _merge(found: DataFrame, k: int, min_cosine: float) -> DataFrame:
+def _merge(found: DataFrame, k: int) -> DataFrame:
     best = top_k_per_group(found, NAME, [F.desc("cosine"), "company_name"], k, "neighbor_rank")
-    return best.where(f"neighbor_rank = 1 OR cosine >= {min_cosine}D").select(*PAIR, "neighbor_rank", "cosine")
+    return best.select(*PAIR, "neighbor_rank", "cosine")
 
 
 def _unit_matrix(points: pa.Table) -> np.ndarray:
     return unit_rows(pc.list_flatten(points["embedding"]).to_numpy().reshape(len(points), -1))
 
 
-def _nearest_in_tile(tile: pa.Table, k: int, min_cosine: float) -> pa.Table:
+def _nearest_in_tile(tile: pa.Table, k: int, min_cosine: float, always: int) -> pa.Table:
+    """Each name's ``k`` nearest companies. All but the first ``always`` of them, 0 or 1, must reach ``min_cosine``."""
     # With companies first and in name order, a lower row number breaks ties in favor of the smaller name.
     tile = tile.sort_by([("is_company", "descending"), ("name", "ascending")])
     count = pc.sum(tile["is_company"]).as_py()
@@ -124,14 +122,18 @@ def _nearest_in_tile(tile: pa.Table, k: int, min_cosine: float) -> pa.Table:
     found = [(np.empty(0, int),) * 3 + (np.empty(0),)]
     for start in range(count, len(tile) if count else 0, step):
         cosines = matrix[start : start + step] @ matrix[:count].T
-        kth = np.partition(cosines, -min(k, count), axis=1)[:, -min(k, count)]
-        floor = np.minimum(np.maximum(kth, min_cosine), cosines.max(axis=1))
+        floor = np.full(len(cosines), min_cosine, float)
+        crowded = np.count_nonzero(cosines >= min_cosine, axis=1) > k
+        if crowded.any():
+            floor[crowded] = np.partition(cosines[crowded], -k, axis=1)[:, -k]
+        if always:
+            floor = np.minimum(floor, cosines.max(axis=1))
         # Anything that could equal the floor at six decimals stays in the running.
-        rows, columns = np.nonzero(cosines >= floor[:, None] - 1e-6)
+        rows, columns = np.divmod(np.flatnonzero(cosines >= floor[:, None] - 1e-6), count)
         values = cosines[rows, columns].round(6) + 0.0
         order = np.lexsort((columns, -values, rows))
         ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-        keep = (ranks == 1) | ((ranks <= k) & (values[order] >= min_cosine))
+        keep = (ranks <= always) | ((ranks <= k) & (values[order] >= min_cosine))
         found.append((start + rows[keep], columns[order][keep], ranks[keep], values[order][keep]))
     rows, columns, ranks, values = map(np.concatenate, zip(*found))
     return pa.table(

@@ -1,6 +1,6 @@
 """Pretrained models as the encoder and pair scorer of the second matching pass.
 
-Each Python worker loads a model once. No weights ship with this package.
+Each task loads a model once and then streams its names through it. No weights ship with this package.
 """
 
 import logging

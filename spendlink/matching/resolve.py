@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from spendlink.functions.expressions import named, quoted
-from spendlink.matching.blocks import NAME, PAIR, account_names, distinct_names, restrict_to_shared_markets
+from spendlink.matching.blocks import NAME, PAIR, account_names, distinct_names
 from spendlink.matching.fuzzy import fuzzy_match
 from spendlink.matching.semantic import PairScorer, link_neighbors, retrieve, semantic_match
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
@@ -11,13 +11,12 @@ from spendlink.matching.vectors import VectorSource
 from spendlink.operators.enrichment import normalize_market
 from spendlink.operators.joins import lookup
 from spendlink.operators.presentation import stack
-from spendlink.sources.checkpoints import checkpoint
+from spendlink.sources.checkpoints import checkpoint, checkpoint_all
 
 
 def match_sides(transactions: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The names that have a chance of a link and the companies, both saved because matching reads them repeatedly."""
-    companies = checkpoint(account_names(accounts))
-    return checkpoint(restrict_to_shared_markets(distinct_names(transactions), companies)), companies
+    """The distinct names and the companies, both saved because matching reads them repeatedly."""
+    return checkpoint_all(distinct_names(transactions), account_names(accounts))
 
 
 def unmatched_names(names: DataFrame, links: DataFrame) -> DataFrame:
@@ -78,8 +77,7 @@ def unmatched_name_queue(
 
     One vector search serves both the second pass and the suggestions.
     """
-    names = checkpoint(name_totals(transactions).dropna(subset=list(NAME)))
-    companies = checkpoint(account_names(accounts))
+    names, companies = checkpoint_all(name_totals(transactions).dropna(subset=list(NAME)), account_names(accounts))
     left_over = checkpoint(unmatched_names(names, fuzzy_match(names, companies, settings)))
     neighbors = checkpoint(retrieve(left_over, companies, vectors, settings, scorer))
     missed = unmatched_names(left_over, link_neighbors(neighbors, companies, settings, scorer))

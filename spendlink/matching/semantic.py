@@ -1,19 +1,19 @@
 """The second matching pass: retrieve companies by vector, rerank them, and link the best valid one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from spendlink.functions.names import clean_name
-from spendlink.matching.blocks import NAME, PAIR, with_crm_id
+from spendlink.matching.blocks import NAME, PAIR, restrict_to_shared_markets, with_crm_id
 from spendlink.matching.neighbors import approx_knn_join, knn_join
 from spendlink.matching.pairs import score_fuzzy, validate_pairs
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
-from spendlink.matching.vectors import MODEL_BATCH_ROWS, VectorSource
+from spendlink.matching.vectors import VectorSource
 from spendlink.operators.ordering import best_per_group
 
 # Loads a model and returns a function from arrays of clean merchant and company names to one score per pair.
@@ -34,6 +34,9 @@ def retrieve(
     scorer: PairScorer | None = None,
 ) -> DataFrame:
     """Each name's nearest company, and its further neighbors as far as they could still be linked."""
+    if not isinstance(vectors, DataFrame):
+        # Encoding is costly, so it is spared the names that have no company to meet.
+        names = restrict_to_shared_markets(names, companies)
     search = knn_join if settings.exact_neighbors else approx_knn_join
     return search(names, companies, vectors, settings.neighbors, _least_useful_cosine(settings, scorer))
 
@@ -50,8 +53,16 @@ def rerank_pairs(neighbors: DataFrame, scorer: PairScorer | None = None) -> Data
     """Add ``rerank_score``, which is used as the scorer gives it and is not a probability."""
     if scorer is None:
         return neighbors.withColumn("rerank_score", F.expr(f"{_COSINE_SCALE} * cosine - {_COSINE_SHIFT}"))
-    score = predict_batch_udf(scorer, return_type=DoubleType(), batch_size=MODEL_BATCH_ROWS).asNondeterministic()
-    return neighbors.withColumn("rerank_score", score(*(F.expr(clean_name(column)) for column in PAIR[1:])))
+
+    @F.arrow_udf(DoubleType())
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        predict = scorer()
+        for sides in batches:
+            yield pa.array(np.asarray(predict(*(names.to_numpy(zero_copy_only=False) for names in sides)), float))
+
+    # Being declared nondeterministic, the model is run once and not again for each filter on its score.
+    clean_names = [F.expr(clean_name(column)) for column in ("merchant_name", "company_name")]
+    return neighbors.withColumn("rerank_score", score.asNondeterministic()(*clean_names))
 
 
 def hybrid_score(reranked: DataFrame, settings: MatchSettings = DEFAULT_SETTINGS) -> DataFrame:

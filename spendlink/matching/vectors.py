@@ -1,10 +1,10 @@
 """Give names their vectors, from a stored table or from an encoder."""
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
@@ -13,7 +13,7 @@ from spendlink.functions.expressions import named, quoted
 from spendlink.functions.names import clean_name
 from spendlink.operators.joins import spread
 
-# A model is given as a function that loads it, once per Python worker, and returns its batch function.
+# A model is given as a function that loads it, once per task, and returns its batch function.
 # An encoder's takes an array of clean names and returns one row of numbers for each.
 Encoder = Callable[[], Callable[[np.ndarray], np.ndarray]]
 
@@ -21,7 +21,6 @@ Encoder = Callable[[], Callable[[np.ndarray], np.ndarray]]
 VectorSource = DataFrame | Encoder
 
 STORED_DIMENSIONS = 64
-MODEL_BATCH_ROWS = 1_024
 
 
 def trigram_encoder(dimensions: int = 128) -> Encoder:
@@ -48,10 +47,16 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def embed_names(rows: DataFrame, column: str, encoder: Encoder | None = None) -> DataFrame:
     """Add an ``embedding`` of each row's clean name, by ``trigram_encoder`` unless another encoder is given."""
-    encode = predict_batch_udf(
-        encoder or trigram_encoder(), return_type=ArrayType(FloatType()), batch_size=MODEL_BATCH_ROWS
-    )
-    return rows.withColumn("embedding", encode(F.expr(clean_name(quoted(column)))))
+    load = encoder or trigram_encoder()
+
+    @F.arrow_udf(ArrayType(FloatType()))
+    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = load()
+        for names in batches:
+            matrix = np.asarray(encode(names.to_numpy(zero_copy_only=False)), np.float32)
+            yield pa.ListArray.from_arrays(np.arange(len(names) + 1) * matrix.shape[1], matrix.ravel())
+
+    return rows.withColumn("embedding", embed(F.expr(clean_name(quoted(column)))))
 
 
 def usable_vectors(name_vectors: DataFrame, dimensions: int = STORED_DIMENSIONS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named, quoted
@@ -64,7 +64,7 @@ def link_by_clean_name(rows: DataFrame, accounts: DataFrame, details: Sequence[s
     """Add ``details`` of the account in ``transaction_market`` that has the clean name of ``merchant_name``.
 
     Among several, the one spelled exactly like the merchant wins, then the smallest name. Each of the two lookups has
-    one account per key, so many spellings on both sides never multiply. ``rows`` may be a stream.
+    one account per key, so many spellings on both sides never multiply.
     """
     account = f"struct({', '.join(dict.fromkeys(['company_name', *details]))})"
     candidates = (
@@ -82,25 +82,40 @@ def link_by_clean_name(rows: DataFrame, accounts: DataFrame, details: Sequence[s
     return chosen.selectExpr(*map(quoted, rows.columns), *(f"account.{column}" for column in details))
 
 
-def enrich_by_name(staged: DataFrame, accounts: DataFrame, details: Sequence[str] = ACCOUNT_DETAILS) -> DataFrame:
-    """Enrich staged transactions that have no ``crm_id`` yet, linking by equal clean name within a market.
+def roll_up(staged: DataFrame, *keys: Column | str) -> DataFrame:
+    """Total staged transactions by ``keys`` and by what links them, so that far fewer rows need enriching."""
+    linking = [column for column in (*NAME_KEYS, "crm_id") if column in staged.columns]
+    return staged.groupBy(*linking, *keys).agg(
+        *named(spend="sum(spend)", transaction_rows="count(*)", first_date="min(txn_date)", last_date="max(txn_date)")
+    )
 
-    Names are cleaned and linked once each, however many transactions carry them. Every row comes back once.
-    """
-    names = staged.select(*NAME_KEYS).dropna().distinct()
-    links = link_by_clean_name(names, accounts, details).where("crm_id IS NOT NULL")
-    linked = lookup(staged, links, NAME_KEYS, rescan=True)
-    return flag_ownership(linked.selectExpr(*map(quoted, staged.columns), *details))
+
+def as_totals(rows: DataFrame) -> DataFrame:
+    """Give single transactions the measures of ``roll_up``; totals pass as they are."""
+    if "transaction_rows" in rows.columns:
+        return rows
+    return rows.selectExpr("*", "1L AS transaction_rows", "txn_date AS first_date", "txn_date AS last_date")
+
+
+def enrich_from_links(staged: DataFrame, linked: DataFrame, details: Sequence[str] = ACCOUNT_DETAILS) -> DataFrame:
+    """Enrich staged transactions with the accounts that their names were given in ``linked``."""
+    links = linked.where("crm_id IS NOT NULL").select(*NAME_KEYS, *details).distinct()
+    enriched = lookup(staged, links, NAME_KEYS, rescan=True)
+    return flag_ownership(enriched.selectExpr(*map(quoted, staged.columns), *details))
 
 
 def enrich_transactions(staged: DataFrame, accounts: DataFrame, details: Sequence[str] = ACCOUNT_DETAILS) -> DataFrame:
     """Add account ``details`` and ``ownership_status`` to staged transactions; the base of every mart.
 
-    Transactions that have been matched are joined by their ``crm_id``, and others go to ``enrich_by_name``. Where
-    accounts share an id, the one in the transaction's market is meant, so no row is ever doubled.
+    Matched transactions are joined by their ``crm_id``. Where accounts share an id, the one in the transaction's
+    market is meant, so no row is ever doubled. Transactions without that column go through ``link_by_clean_name``,
+    each name once however many rows carry it. ``staged`` may also be a ``roll_up``.
     """
     if "crm_id" not in staged.columns:
-        return enrich_by_name(staged, accounts, details)
+        if "transaction_rows" in staged.columns:
+            return flag_ownership(link_by_clean_name(staged, accounts, details))
+        names = staged.select(*NAME_KEYS).dropna().distinct()
+        return enrich_from_links(staged, link_by_clean_name(names, accounts, details), details)
     added = [column for column in details if column != "crm_id"]
     by_id = (
         stage_accounts(accounts)
@@ -111,7 +126,7 @@ def enrich_transactions(staged: DataFrame, accounts: DataFrame, details: Sequenc
         .agg(*named(holders="sort_array(collect_list(struct(account, market)))"))
     )
     place = "greatest(array_position(holders.market, transaction_market), 1)"
-    linked = lookup(staged, by_id, ["crm_id"], rescan=True)
+    linked = lookup(staged, by_id, ["crm_id"], rescan="transaction_rows" not in staged.columns)
     chosen = linked.withColumn("account", F.expr(f"element_at(holders, int({place})).account"))
     return flag_ownership(chosen.selectExpr(*map(quoted, staged.columns), *(f"account.{column}" for column in added)))
 

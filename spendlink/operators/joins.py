@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlink.functions.expressions import named, quoted
+from spendlink.session import is_single_machine
 from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
 
 # At most this many keys get special treatment. The rest are joined in the ordinary way, so no row is lost.
@@ -56,50 +57,69 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
     return "8L"
 
 
-def _row_bytes(frame: DataFrame) -> str:
-    return " + ".join(["8L", *(_value_bytes(quoted(field.name), field.dataType) for field in frame.schema)])
+def _total_bytes(frame: DataFrame) -> str:
+    row = " + ".join(["8L", *(_value_bytes(quoted(field.name), field.dataType) for field in frame.schema)])
+    return f"coalesce(sum({row}), 0)"
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have to keep the whole cluster busy."""
     cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local"):
+    if is_single_machine(spark):
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, ahead of work that costs far more than the rows' bytes suggest."""
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    """Deal rows out over all cores, by ``keys`` if given, ahead of work that costs more than their bytes suggest."""
+    return frame.repartition(task_count(frame.sparkSession), *(keys or [F.expr(_row_hash(frame))]))
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rescan: bool = False
-) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+def _row_hash(frame: DataFrame) -> str:
+    return f"xxhash64({', '.join(map(quoted, frame.columns))})"
+
+
+class Lookup:
+    """A table with at most one row per key, sized up once and ready to be joined to any number of frames.
 
     A small table is broadcast. Otherwise the rows of hot keys stay where they are and meet a broadcast of just those
-    keys' table rows, and only the others are shuffled. That reads ``rows`` more than once, so they are saved first;
-    pass ``rescan`` when they come straight from storage and are cheaper to read again.
+    keys' table rows, and only the others are shuffled.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    limits = Limits.of(spark)
-    if _planned_bytes(table) <= min(_automatic_broadcast_bytes(spark), limits.broadcast_bytes):
-        return rows.join(F.broadcast(table), keys, how)
-    table, size = checkpoint_and_measure(table, bytes=f"coalesce(sum({_row_bytes(table)}), 0)")
-    if size["bytes"] <= limits.broadcast_bytes:
-        return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        return rows.join(table.hint("merge"), keys, how)
-
-    rows = rows if rescan else checkpoint(rows)
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot = _hot_values(rows.selectExpr(f"{key_hash} AS value"), limits.hot_key_rows)
-    if not hot:
-        return rows.join(table.hint("merge"), keys, how)
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
-    return rows.where(f"NOT {is_hot}").join(table.hint("merge"), keys, how).unionByName(in_place)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        spark = table.sparkSession
+        self._keys = list(keys)
+        self._limits = Limits.of(spark)
+        self._small = _planned_bytes(table) <= min(_automatic_broadcast_bytes(spark), self._limits.broadcast_bytes)
+        if not self._small:
+            table, size = checkpoint_and_measure(table, bytes=_total_bytes(table))
+            self._small = size["bytes"] <= self._limits.broadcast_bytes
+        self._table = table
+
+    def join(self, rows: DataFrame, how: str = "left", rescan: bool = False) -> DataFrame:
+        """Join ``rows`` to the table.
+
+        Splitting off hot keys reads ``rows`` more than once, so they are then saved first. Pass ``rescan`` when they
+        come straight from storage and are cheaper to read again.
+        """
+        table, keys = self._table, self._keys
+        if self._small:
+            return rows.join(F.broadcast(table), keys, how)
+        rows = rows if rescan else checkpoint(rows)
+        key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+        hot = _hot_values(rows.selectExpr(f"{key_hash} AS value"), self._limits.hot_key_rows)
+        if not hot:
+            return rows.join(table.hint("merge"), keys, how)
+        is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
+        in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+        return rows.where(f"NOT {is_hot}").join(table.hint("merge"), keys, how).unionByName(in_place)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rescan: bool = False
+) -> DataFrame:
+    """A ``Lookup`` that is used once."""
+    return Lookup(table, keys).join(rows, how, rescan)
 
 
 def _hot_values(values: DataFrame, hot_rows: int) -> list[int]:
@@ -110,50 +130,42 @@ def _hot_values(values: DataFrame, hot_rows: int) -> list[int]:
 
 
 def bucket_join(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-    """Pair the rows that share a value of their ``buckets`` arrays and meet ``condition``, once per shared value.
+    """Pair the rows that share a hashed ``bucket`` and meet ``condition``. Both sides may have many rows per bucket.
 
-    Apart from ``buckets`` the two sides have different column names. The condition is tested inside the join, so
-    pairs that fail it are never emitted. A small right side is broadcast, which leaves the left rows as evenly spread
-    as they came. Otherwise each crowded bucket is cut into a grid of tiles that go to different tasks.
+    The condition is tested inside the join, so pairs that fail it are never emitted. A small right side is broadcast,
+    which leaves the left rows as evenly spread as they came. Otherwise each crowded bucket is cut into a grid of tiles
+    that go to different tasks. The sides share no other column name, and both are read more than once.
     """
     spark = left.sparkSession
     limits = Limits.of(spark)
-    entries = "coalesce(sum(size(buckets)), 0)"
-    right, right_size = checkpoint_and_measure(
-        right, entries=entries, bytes=f"coalesce(sum(size(buckets) * (8 + {_row_bytes(right.drop('buckets'))})), 0)"
-    )
-    if right_size["bytes"] <= limits.broadcast_bytes:
-        return _by_bucket(left).join(F.broadcast(_by_bucket(right)), "bucket").where(condition).drop("bucket")
+    right_rows, right_bytes = right.selectExpr("count(*)", _total_bytes(right)).first()
+    if right_bytes <= limits.broadcast_bytes:
+        return left.join(F.broadcast(right), "bucket").where(condition).drop("bucket")
 
-    left, left_size = checkpoint_and_measure(left, entries=entries)
+    tasks = f"greatest(lefts * rights / {limits.pairs_per_task}, (lefts + rights) / {limits.hot_key_rows})"
     crowded = (
-        _bucket_sizes(left, left_size["entries"], "lefts")
-        .join(_bucket_sizes(right, right_size["entries"], "rights"), "bucket", "full")
-        .selectExpr("bucket", "coalesce(lefts, 1) AS lefts", "coalesce(rights, 1) AS rights")
-        .selectExpr(
-            "*", f"greatest(lefts * rights / {limits.pairs_per_task}, (lefts + rights) / {limits.hot_key_rows}) AS tasks"
-        )
+        _bucket_sizes(left, left.count(), "lefts")
+        .join(_bucket_sizes(right, right_rows, "rights"), "bucket", "full")
+        .fillna(1)
+        .withColumn("tasks", F.expr(tasks))
         .where("tasks > 1")
         .orderBy(F.desc("tasks"))
         .take(_MOST_HOT_KEYS)
     )
-    left, right, keys = _by_bucket(left), _by_bucket(right), ["bucket"]
+    keys = ["bucket"]
     if crowded:
-        shapes = [(row.bucket, *_grid(row.lefts, row.rights, min(row.tasks, task_count(spark)))) for row in crowded]
+        widest = task_count(spark)
+        shapes = [(row.bucket, *_grid(row.lefts, row.rights, min(row.tasks, widest))) for row in crowded]
         grids = F.broadcast(spark.createDataFrame(shapes, "bucket long, left_tiles int, right_tiles int"))
         left, right = _tiled(left, grids, "left", "right"), _tiled(right, grids, "right", "left")
         keys += ["left_tile", "right_tile"]
     return left.join(right.hint("merge"), keys).where(condition).drop(*keys)
 
 
-def _by_bucket(frame: DataFrame) -> DataFrame:
-    return frame.selectExpr("* EXCEPT (buckets)", "explode_outer(buckets) AS bucket").where("bucket IS NOT NULL")
-
-
-def _bucket_sizes(frame: DataFrame, entries: int, name: str) -> DataFrame:
+def _bucket_sizes(frame: DataFrame, rows: int, name: str) -> DataFrame:
     """Rows per bucket, estimated from a sample."""
-    fraction = min(1.0, _SAMPLED_BUCKET_ROWS / max(entries, 1))
-    sample = _by_bucket(frame.select("buckets").sample(fraction, seed=0))
+    fraction = min(1.0, _SAMPLED_BUCKET_ROWS / max(rows, 1))
+    sample = frame.select("bucket").sample(fraction, seed=0)
     return sample.groupBy("bucket").agg(*named(**{name: f"count(*) / {fraction}D"}))
 
 
@@ -165,9 +177,8 @@ def _grid(lefts: float, rights: float, tasks: float) -> tuple[int, int]:
 
 def _tiled(frame: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame:
     """Deal rows out along their own side of the grid and copy them along the other."""
-    row_hash = f"xxhash64({', '.join(map(quoted, frame.columns))})"
     return frame.join(grids, "bucket", "left").selectExpr(
         *map(quoted, frame.columns),
-        f"int(pmod({row_hash}, coalesce({own}_tiles, 1))) AS {own}_tile",
+        f"int(pmod({_row_hash(frame)}, coalesce({own}_tiles, 1))) AS {own}_tile",
         f"explode(sequence(0, coalesce({other}_tiles, 1) - 1)) AS {other}_tile",
     )

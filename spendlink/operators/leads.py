@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendlink.functions.dates import day
 from spendlink.functions.expressions import named
 from spendlink.functions.names import clean_name
-from spendlink.operators.enrichment import MANAGED, NAME_KEYS, UNMANAGED
+from spendlink.operators.enrichment import MANAGED, NAME_KEYS, UNMANAGED, enrich_transactions, roll_up
 from spendlink.operators.filters import filter_dimensions
 from spendlink.operators.joins import lookup
 from spendlink.operators.ordering import top_k_per_group, with_position
@@ -78,22 +78,21 @@ def lead_measure_rows(lifecycle: DataFrame) -> DataFrame:
     return measures_to_rows(lists, ["call_list", *_LIST_KEYS], _LIST_MEASURES)
 
 
-def top_targets_per_market(enriched: DataFrame, since: date, until: date, k: int = 10) -> DataFrame:
+def top_targets_per_market(staged: DataFrame, accounts: DataFrame, since: date, until: date, k: int = 10) -> DataFrame:
     """Each market's ``k`` domains with the most spend in a period, among those never managed anywhere.
 
     A domain is shown under the name it used most often in that market and period.
     """
-    recent = f"txn_date BETWEEN {day(since)} AND {day(until)}"
+    in_period = named(recent=f"txn_date BETWEEN {day(since)} AND {day(until)}")
+    totals = roll_up(staged.where("merchant_domain != ''"), "merchant_domain", *in_period)
     leads = (
-        enriched.where("merchant_domain != ''")
-        .groupBy("merchant_domain", *NAME_KEYS)
-        .agg(*named(managed=f"bool_or({MANAGED})", uses=f"count_if({recent})", spend=f"sum(IF({recent}, spend, NULL))"))
+        enrich_transactions(totals, accounts, ["crm_id"])
         .groupBy("merchant_domain", "transaction_market")
         .agg(
             *named(
-                managed="bool_or(managed)",
-                recent_spend="sum(spend)",
-                usual="min(struct(-uses, merchant_name)) FILTER (WHERE uses > 0 AND merchant_name IS NOT NULL)",
+                managed=f"bool_or({MANAGED})",
+                recent_spend="sum(spend) FILTER (WHERE recent)",
+                usual="min(struct(-transaction_rows, merchant_name)) FILTER (WHERE recent AND merchant_name IS NOT NULL)",
             )
         )
         .selectExpr("*", "bool_or(managed) OVER (PARTITION BY merchant_domain) AS managed_anywhere")

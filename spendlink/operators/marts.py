@@ -1,21 +1,31 @@
 """The four marts: owner performance, ownership penetration, merchant lifecycle and conversion lift.
 
-Each takes enriched transactions, or their ``monthly_activity`` roll-up when several marts share one scan. Spend is
+Each takes enriched transactions; those that are per merchant also take an enriched ``roll_up``. Spend is
 summed as it is, refunds included, so it must already be in one currency.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlink.functions.dates import ACTIVE_DAYS, RISK_DAYS, day, month_of, months_apart, recency_label
-from spendlink.functions.expressions import named, ratio, share
-from spendlink.operators.enrichment import MANAGED, MART_DETAILS, UNMANAGED
+from spendlink.functions.expressions import named, share
+from spendlink.operators.enrichment import (
+    MANAGED,
+    MART_DETAILS,
+    UNMANAGED,
+    as_totals,
+    enrich_from_links,
+    enrich_transactions,
+    roll_up,
+)
 from spendlink.operators.filters import require_values
 from spendlink.operators.joins import lookup
+from spendlink.sources.checkpoints import checkpoint
 
 MARTS = ("owner_performance", "ownership_penetration", "merchant_lifecycle", "conversion_lift")
 
@@ -30,34 +40,16 @@ Grain = Literal["domain_name", "domain"]
 _GRAIN_KEYS = {"domain_name": MERCHANT_KEYS, "domain": ("merchant_domain",)}
 
 
-def _as_activity(rows: DataFrame) -> DataFrame:
-    """Give single transactions the columns of the roll-up."""
-    if "transaction_rows" in rows.columns:
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add ``transaction_month``, the first day of the purchase's month, unless the rows are by month already."""
+    if "transaction_month" in rows.columns:
         return rows
-    return rows.selectExpr(
-        "*",
-        f"{month_of('txn_date')} AS transaction_month",
-        "txn_date AS first_date",
-        "txn_date AS last_date",
-        "1L AS transaction_rows",
-    )
+    return rows.withColumn("transaction_month", F.expr(month_of("txn_date")))
 
 
-def monthly_activity(enriched: DataFrame) -> DataFrame:
-    """Roll enriched transactions up to the coarsest grain from which all four marts can still be built."""
-    keys = dict.fromkeys([*PERFORMANCE_KEYS, *MERCHANT_KEYS, *MART_DETAILS])
-    return (
-        _as_activity(enriched)
-        .groupBy(*keys)
-        .agg(
-            *named(
-                spend="sum(spend)",
-                transaction_rows="sum(transaction_rows)",
-                first_date="min(first_date)",
-                last_date="max(last_date)",
-            )
-        )
-    )
+def merchant_totals(staged: DataFrame) -> DataFrame:
+    """The coarsest roll-up from which the per-merchant marts can be built."""
+    return roll_up(staged, "merchant_domain", "merchant_category")
 
 
 def owner_performance(enriched: DataFrame) -> DataFrame:
@@ -66,26 +58,19 @@ def owner_performance(enriched: DataFrame) -> DataFrame:
     Contract value and tenure are taken per transaction, so an account weighs as much as it trades;
     ``owners.owner_book_of_business`` counts each contract once.
     """
-
-    def total(column: str) -> str:
-        return f"sum({column} * transaction_rows)"
-
-    def mean(column: str) -> str:
-        return ratio(total(column), f"sum(IF({column} IS NULL, 0, transaction_rows))")
-
     # A group is all managed or all unmanaged, so one distinct count serves both columns and rows are not expanded.
     merchants = "count(DISTINCT coalesce(crm_id, merchant_name))"
     return (
-        _as_activity(enriched)
+        with_month(enriched)
         .groupBy(*PERFORMANCE_KEYS)
         .agg(
             *named(
                 total_spend="sum(spend)",
                 unique_managed_merchants=f"IF({MANAGED}, {merchants}, 0)",
                 unique_unmanaged_merchants=f"IF({UNMANAGED}, {merchants}, 0)",
-                avg_acv_managed=mean("acv"),
-                avg_tenure_months_managed=mean("tenure_months"),
-                total_acv_managed=total("acv"),
+                avg_acv_managed="avg(double(acv))",
+                avg_tenure_months_managed="avg(tenure_months)",
+                total_acv_managed="sum(acv)",
             )
         )
     )
@@ -93,16 +78,16 @@ def owner_performance(enriched: DataFrame) -> DataFrame:
 
 def spend_by_ownership(enriched: DataFrame) -> DataFrame:
     """Spend by month, category, region and ownership status: the penetration mart in long form."""
-    return _as_activity(enriched).groupBy(*PENETRATION_KEYS, "ownership_status").agg(*named(total_spend="sum(spend)"))
+    return with_month(enriched).groupBy(*PENETRATION_KEYS, "ownership_status").agg(*named(total_spend="sum(spend)"))
 
 
 def ownership_penetration(enriched: DataFrame) -> DataFrame:
     """The managed share of spend by month, category and region.
 
-    No account column is read, so rows that only went through ``flag_ownership`` will do. Works on streams.
+    No account column is read, so rows that only went through ``flag_ownership`` will do.
     """
     return (
-        _as_activity(enriched)
+        with_month(enriched)
         .groupBy(*PENETRATION_KEYS)
         .agg(
             *named(
@@ -115,10 +100,10 @@ def ownership_penetration(enriched: DataFrame) -> DataFrame:
     )
 
 
-def add_penetration(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The penetration mart of two sets of transactions together, from the mart of each."""
+def merge_penetration(parts: DataFrame) -> DataFrame:
+    """One penetration mart from the stacked marts of several sets of transactions."""
     sums = {column: f"sum({column})" for column in ("managed_spend", "unmanaged_spend", "total_spend")}
-    return first.unionByName(second).groupBy(*PENETRATION_KEYS).agg(*named(**sums)).transform(_with_penetration_rate)
+    return _with_penetration_rate(parts.groupBy(*PENETRATION_KEYS).agg(*named(**sums)))
 
 
 def _with_penetration_rate(sums: DataFrame) -> DataFrame:
@@ -126,13 +111,13 @@ def _with_penetration_rate(sums: DataFrame) -> DataFrame:
 
 
 def merchant_summary(enriched: DataFrame) -> DataFrame:
-    """Lifetime totals per domain and name. Rows without a domain are left out. Works on streams.
+    """Lifetime totals per domain and name. Rows without a domain are left out.
 
     Category and owner are the greatest values, not the latest. A merchant is Managed here only if it has an owner;
     ``audits.mart_reconciliation`` shows what that changes against the other marts.
     """
     return (
-        _as_activity(enriched.where("merchant_domain IS NOT NULL"))
+        as_totals(enriched.where("merchant_domain IS NOT NULL"))
         .groupBy(*MERCHANT_KEYS)
         .agg(
             *named(
@@ -148,6 +133,17 @@ def merchant_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
+def merge_merchant_summaries(parts: DataFrame) -> DataFrame:
+    """One ``merchant_summary`` from the stacked summaries of several sets of transactions."""
+    measures = {
+        "first_transaction_date": "first_date",
+        "last_transaction_date": "last_date",
+        "total_lifetime_spend": "spend",
+        "total_transactions": "transaction_rows",
+    }
+    return merchant_summary(parts.withColumnsRenamed(measures))
+
+
 def recency_status(
     merchants: DataFrame, as_of: date | None = None, active_days: int = ACTIVE_DAYS, risk_days: int = RISK_DAYS
 ) -> DataFrame:
@@ -166,7 +162,7 @@ def merchant_lifecycle(enriched: DataFrame, as_of: date | None = None) -> DataFr
 def merchant_firsts(enriched: DataFrame, grain: Grain = "domain_name") -> DataFrame:
     """When each merchant first traded and first traded as managed, and its greatest owner."""
     return (
-        _as_activity(enriched.where("merchant_domain IS NOT NULL"))
+        as_totals(enriched.where("merchant_domain IS NOT NULL"))
         .groupBy(*_GRAIN_KEYS[grain])
         .agg(
             *named(
@@ -180,8 +176,8 @@ def merchant_firsts(enriched: DataFrame, grain: Grain = "domain_name") -> DataFr
 
 def monthly_domain_spend(transactions: DataFrame) -> DataFrame:
     """Spend per domain and month over all names, markets and statuses. No account column is read."""
-    activity = _as_activity(transactions)
-    return activity.groupBy("merchant_domain", "transaction_month").agg(*named(total_monthly_spend="sum(spend)"))
+    dated = with_month(transactions)
+    return dated.groupBy("merchant_domain", "transaction_month").agg(*named(total_monthly_spend="sum(spend)"))
 
 
 def join_conversion_timeline(monthly: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -213,7 +209,7 @@ def conversion_lift(
     """Each converted merchant's monthly spend around its first managed transaction.
 
     At the default grain every converted spelling repeats its domain's whole spend; ``grain="domain"`` counts it once.
-    Passing the ``staged`` rows that ``enriched`` came from spares the spend side the account lookup.
+    Monthly spend needs no accounts, so it is read from ``staged`` if given; ``enriched`` may then be a roll-up.
     """
     monthly = monthly_domain_spend(enriched if staged is None else staged)
     return conversion_window(join_conversion_timeline(monthly, merchant_firsts(enriched, grain)), months).select(
@@ -228,12 +224,26 @@ def conversion_lift(
     )
 
 
-def all_marts(activity: DataFrame, as_of: date | None = None, names: Sequence[str] = MARTS) -> dict[str, DataFrame]:
-    """The chosen marts by name. Save ``activity`` first, since each of them reads it."""
+def all_marts(
+    staged: DataFrame, accounts: DataFrame, as_of: date | None = None, names: Sequence[str] = MARTS
+) -> dict[str, DataFrame]:
+    """The chosen marts by name, sharing their work.
+
+    Names are linked once, on the merchant totals, which also feed the lifecycle and lift marts. Penetration is a
+    coarser view of the performance mart.
+    """
+    merchants = checkpoint(enrich_transactions(merchant_totals(staged), accounts, MART_DETAILS))
+
+    @cache
+    def performance() -> DataFrame:
+        if "crm_id" in staged.columns:
+            return checkpoint(owner_performance(enrich_transactions(staged, accounts, MART_DETAILS)))
+        return checkpoint(owner_performance(enrich_from_links(staged, merchants, MART_DETAILS)))
+
     builders = {
-        "owner_performance": owner_performance,
-        "ownership_penetration": ownership_penetration,
-        "merchant_lifecycle": lambda rows: merchant_lifecycle(rows, as_of),
-        "conversion_lift": conversion_lift,
+        "owner_performance": performance,
+        "ownership_penetration": lambda: ownership_penetration(performance().withColumnRenamed("total_spend", "spend")),
+        "merchant_lifecycle": lambda: merchant_lifecycle(merchants, as_of),
+        "conversion_lift": lambda: conversion_lift(merchants, staged=staged),
     }
-    return {name: builders[name](activity) for name in names}
+    return {name: builders[name]() for name in names}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from spendlink.functions.dates import month_of
 from spendlink.functions.expressions import named, ratio
-from spendlink.operators.enrichment import MANAGED
+from spendlink.operators.enrichment import MANAGED, as_totals
 from spendlink.operators.marts import recency_status
 from spendlink.operators.ordering import with_adjacent
 from spendlink.operators.presentation import union_all
@@ -17,9 +17,9 @@ _STATE = "struct(change_type != 'delete' AS present, IF(change_type != 'delete',
 
 def _with_trade(accounts: DataFrame, enriched: DataFrame) -> DataFrame:
     trade = (
-        enriched.where(MANAGED)
+        as_totals(enriched.where(MANAGED))
         .groupBy("company_name")
-        .agg(*named(transaction_rows="count(*)", spend="sum(spend)", last_transaction_date="max(txn_date)"))
+        .agg(*named(purchases="sum(transaction_rows)", spend="sum(spend)", last_transaction_date="max(last_date)"))
     )
     return accounts.where("id IS NOT NULL").join(trade, "company_name", "left")
 
@@ -32,7 +32,7 @@ def owner_book_of_business(accounts: DataFrame, enriched: DataFrame) -> DataFram
         .agg(
             *named(
                 accounts="count(*)",
-                trading_accounts="count(transaction_rows)",
+                trading_accounts="count(purchases)",
                 total_acv="sum(acv)",
                 managed_spend="sum(spend)",
                 spend_multiplier=ratio("sum(spend)", "sum(acv)"),
@@ -53,7 +53,7 @@ def dormant_accounts(accounts: DataFrame, enriched: DataFrame, as_of: date | Non
             "last_transaction_date",
             "days_since_last_transaction",
             "spend AS lifetime_spend",
-            "IF(transaction_rows IS NULL, 'Never Traded', merchant_status) AS trading_status",
+            "IF(purchases IS NULL, 'Never Traded', merchant_status) AS trading_status",
         )
         .where("trading_status != 'Active'")
     )

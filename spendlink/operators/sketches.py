@@ -67,6 +67,8 @@ def frequent_unmanaged(enriched: DataFrame, min_share: float = 0.001) -> DataFra
         .selectExpr("merchant_domain", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(*named(sketch=f"approx_top_k_accumulate(merchant_domain, {tracked})", rows="count(*)"))
+        # Grouping by a constant, unlike a global aggregate, gives no row and so no empty summary for an empty input.
+        .groupBy(*named(everything="true"))
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})", total_rows="sum(rows)"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_rows")
         .where(f"count >= {0.75 * min_share}D * total_rows")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from spendlink.functions.dates import RISK_DAYS, day, month_of, months_apart, recency_label
 from spendlink.functions.expressions import named, ratio, share
-from spendlink.operators.enrichment import MANAGED
+from spendlink.operators.enrichment import MANAGED, as_totals
 from spendlink.operators.marts import MERCHANT_KEYS
 
 DATED = "merchant_domain IS NOT NULL AND txn_date IS NOT NULL"
@@ -136,19 +136,25 @@ def conversion_cohorts(domain_lift: DataFrame, as_of: date | None = None, months
     )
 
 
-def domain_conversions(enriched: DataFrame) -> DataFrame:
-    """Per domain, its first purchase and its first managed one, with that purchase's account. Works on streams."""
-    conversion = f"min(struct(txn_date, company_name, account_owner)) FILTER (WHERE {MANAGED})"
+def domain_firsts(enriched: DataFrame) -> DataFrame:
+    """Per domain, its first purchase and, if it has one, its first managed purchase with that purchase's account."""
+    dated = as_totals(enriched).where("merchant_domain IS NOT NULL AND first_date IS NOT NULL")
+    return merge_domain_firsts(
+        dated.selectExpr("*", "first_date AS first_transaction_date", f"IF({MANAGED}, first_date, NULL) AS first_managed_date")
+    )
+
+
+def merge_domain_firsts(parts: DataFrame) -> DataFrame:
+    """One ``domain_firsts`` from the stacked results for several sets of transactions."""
+    earliest = "min(struct(first_managed_date, company_name, account_owner)) FILTER (WHERE first_managed_date IS NOT NULL)"
     return (
-        enriched.where(DATED)
-        .groupBy("merchant_domain")
-        .agg(*named(first_transaction_date="min(txn_date)", conversion=conversion))
-        .where("conversion IS NOT NULL")
+        parts.groupBy("merchant_domain")
+        .agg(*named(first_transaction_date="min(first_transaction_date)", conversion=earliest))
         .selectExpr(
             "merchant_domain",
             "first_transaction_date",
-            "conversion.txn_date AS first_managed_date",
-            "datediff(conversion.txn_date, first_transaction_date) AS days_to_convert",
+            "conversion.first_managed_date",
+            "datediff(conversion.first_managed_date, first_transaction_date) AS days_to_convert",
             "conversion.company_name",
             "conversion.account_owner",
         )

@@ -1,10 +1,14 @@
-"""Hand results to other teams: CSV exports and the lead dashboard's call lists."""
+"""Hand results to other teams: CSV exports and the dashboards' tables."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from spendlink.operators import executive
 from spendlink.operators.leads import lead_figures, top_unmanaged_targets, unmanaged_churn_risk
+from spendlink.operators.marts import MARTS
+from spendlink.operators.team import team_dashboard
 from spendlink.session import side_by_side
 from spendlink.sources.checkpoints import checkpoint
 from spendlink.sources.csv import DIALECT, as_csv_text
@@ -21,6 +25,27 @@ def export_csv(warehouse: Warehouse, datasets: Mapping[str, DataFrame]) -> Snaps
     return update.preview()
 
 
+def publish_dashboards(warehouse: Warehouse, as_of: date | None = None) -> Snapshot:
+    """Publish the table behind every chart and list of the three dashboards, all from one version of the marts."""
+    with warehouse.update() as update:
+        performance, penetration, lifecycle, lift = map(update.before.read, MARTS)
+        update.replace_all(
+            {
+                "executive_dashboard": executive.executive_dashboard(performance, penetration, lift, as_of),
+                "managed_vs_unmanaged": executive.managed_vs_unmanaged(penetration),
+                "penetration_by_month": executive.penetration_by_month(penetration),
+                "unmanaged_by_category": executive.unmanaged_by_category(penetration),
+                "lift_curve": executive.lift_curve(lift),
+                "conversion_velocity": executive.conversion_velocity(lift),
+                "team_dashboard": team_dashboard(performance),
+                "lead_figures": lead_figures(lifecycle),
+                "top_unmanaged_targets": top_unmanaged_targets(lifecycle),
+                "unmanaged_churn_risk": unmanaged_churn_risk(lifecycle),
+            }
+        )
+    return update.preview()
+
+
 def publish_lead_dashboard(warehouse: Warehouse, lifecycle: DataFrame) -> DataFrame:
     """Publish both call lists, complete and numbered, and return the dashboard's figures. All come from one mart."""
     lifecycle = checkpoint(lifecycle)

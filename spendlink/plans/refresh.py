@@ -15,10 +15,9 @@ from spendlink.matching.semantic import PairScorer
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.matching.vectors import VectorSource
 from spendlink.operators.accounts import clean_accounts
-from spendlink.operators.enrichment import MANAGED, MART_DETAILS, enrich_transactions, stage_accounts, stage_transactions
-from spendlink.operators.marts import MARTS, all_marts, monthly_activity
+from spendlink.operators.enrichment import MANAGED, stage_accounts, stage_transactions
+from spendlink.operators.marts import MARTS, all_marts
 from spendlink.operators.presentation import stack
-from spendlink.sources.checkpoints import checkpoint
 from spendlink.sources.sinks import ensure_table, materialize, reload_table
 from spendlink.sources.warehouse import Snapshot, Update, Warehouse
 
@@ -47,9 +46,7 @@ def write_matches(
 ) -> int:
     """Reload the matched table with every transaction and its ``crm_id``, and return the number of rows written."""
     ensure_table(update, MATCHED_TABLE, transactions.schema, {"crm_id": StringType()})
-    rows = reload_table(update, MATCHED_TABLE, resolve_entities(transactions, accounts, vectors, settings, scorer))
-    _log.info("Wrote %d rows to %s", rows, MATCHED_TABLE)
-    return rows
+    return reload_table(update, MATCHED_TABLE, resolve_entities(transactions, accounts, vectors, settings, scorer))
 
 
 def write_marts(
@@ -62,8 +59,7 @@ def write_marts(
 ) -> dict[str, int]:
     """Run the models: the staging layer as session views, and the chosen marts as tables.
 
-    Transactions with a ``crm_id`` keep it, and others are linked by clean name. The enriched rows are never published;
-    they are rolled up once, and the marts read that.
+    Transactions with a ``crm_id`` keep it, and others are linked by clean name. The enriched rows are never published.
     """
     staged = stage_transactions(transactions)
     if "staging" in layers:
@@ -71,8 +67,7 @@ def write_marts(
         materialize(stage_accounts(accounts), "staged_accounts", "view")
     if "marts" not in layers:
         return {}
-    enriched = enrich_transactions(staged, accounts, MART_DETAILS)
-    return update.replace_all(all_marts(checkpoint(monthly_activity(enriched)), as_of, marts))
+    return update.replace_all(all_marts(staged, accounts, as_of, marts))
 
 
 def full_refresh(

@@ -48,13 +48,13 @@ def account_families(spark: SparkSession, folder: str) -> DataFrame:
 def owner_book_of_business(spark: SparkSession, folder: str) -> DataFrame:
     """Each owner's accounts, contract value and spend per unit of contract value."""
     inputs = Inputs(spark, folder)
-    return owners.owner_book_of_business(inputs.accounts(), inputs.enriched("company_name"))
+    return owners.owner_book_of_business(inputs.accounts(), inputs.merchants("company_name"))
 
 
 def dormant_accounts(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The accounts that never traded or have gone quiet."""
     inputs = Inputs(spark, folder)
-    return owners.dormant_accounts(inputs.accounts(), inputs.enriched("company_name"), as_of)
+    return owners.dormant_accounts(inputs.accounts(), inputs.merchants("company_name"), as_of)
 
 
 def relink_changed_accounts(spark: SparkSession, folder: str) -> DataFrame:

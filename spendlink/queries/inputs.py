@@ -5,11 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlink.matching.resolve import match_sides
 from spendlink.matching.vectors import usable_vectors
 from spendlink.operators.accounts import clean_accounts
-from spendlink.operators.enrichment import MART_DETAILS, enrich_transactions, stage_transactions
-from spendlink.operators.marts import MARTS, all_marts, monthly_activity
-from spendlink.sources.checkpoints import checkpoint, scratch_folder
+from spendlink.operators.enrichment import enrich_transactions, stage_transactions
+from spendlink.operators.marts import MARTS, all_marts, merchant_totals
+from spendlink.sources.checkpoints import scratch_folder
 from spendlink.sources.tables import SourceTables
 from spendlink.sources.warehouse import Warehouse
 
@@ -31,6 +32,9 @@ class Inputs(SourceTables):
     def vectors(self) -> DataFrame:
         return usable_vectors(self.read("name_vectors"))
 
+    def match_sides(self) -> tuple[DataFrame, DataFrame]:
+        return match_sides(self.transactions(), self.accounts())
+
     def staged(self) -> DataFrame:
         return stage_transactions(self.transactions())
 
@@ -38,9 +42,12 @@ class Inputs(SourceTables):
         """Transactions linked by clean name, with ``crm_id``, ``ownership_status`` and the given account columns."""
         return enrich_transactions(self.staged(), self.accounts(), list(dict.fromkeys(["crm_id", *details])))
 
+    def merchants(self, *details: str) -> DataFrame:
+        """``enriched``, but totaled per merchant before linking."""
+        return enrich_transactions(merchant_totals(self.staged()), self.accounts(), ["crm_id", *details])
+
     def marts(self, as_of: date, names: Sequence[str] = MARTS) -> dict[str, DataFrame]:
-        """Several marts, all from one saved roll-up of the transactions."""
-        return all_marts(checkpoint(monthly_activity(self.enriched(*MART_DETAILS))), as_of, names)
+        return all_marts(self.staged(), self.accounts(), as_of, names)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -31,12 +31,12 @@ def ownership_penetration(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_lifecycle(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Lifetime spend, recency and status of every merchant."""
-    return marts.merchant_lifecycle(Inputs(spark, folder).enriched("account_owner"), as_of)
+    return marts.merchant_lifecycle(Inputs(spark, folder).merchants("account_owner"), as_of)
 
 
 def merchant_firsts(spark: SparkSession, folder: str) -> DataFrame:
     """When each merchant first traded, and when it first did so as a managed one."""
-    return marts.merchant_firsts(Inputs(spark, folder).enriched("account_owner"))
+    return marts.merchant_firsts(Inputs(spark, folder).merchants("account_owner"))
 
 
 def monthly_domain_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,13 +47,13 @@ def monthly_domain_spend(spark: SparkSession, folder: str) -> DataFrame:
 def conversion_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly spend in the year before and after each merchant name's conversion."""
     inputs = Inputs(spark, folder)
-    return marts.conversion_lift(inputs.enriched("account_owner"), staged=inputs.staged())
+    return marts.conversion_lift(inputs.merchants("account_owner"), staged=inputs.staged())
 
 
 def domain_conversion_lift(spark: SparkSession, folder: str) -> DataFrame:
     """The lift mart with one conversion per domain, so that no spend is repeated."""
     inputs = Inputs(spark, folder)
-    return marts.conversion_lift(inputs.enriched("account_owner"), grain="domain", staged=inputs.staged())
+    return marts.conversion_lift(inputs.merchants("account_owner"), grain="domain", staged=inputs.staged())
 
 
 def union_marts(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:

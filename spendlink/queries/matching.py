@@ -11,12 +11,9 @@ from spendlink.sources.checkpoints import checkpoint
 
 
 def _all_names(inputs: Inputs) -> DataFrame:
-    merchants, companies = inputs.transactions().select("merchant_name"), inputs.raw_accounts().select("company_name")
-    return merchants.union(companies).toDF("raw_name").dropna().distinct()
-
-
-def _sides(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    return resolve.match_sides(inputs.transactions(), inputs.accounts())
+    merchants = inputs.transactions().selectExpr("merchant_name AS raw_name").distinct()
+    companies = inputs.raw_accounts().select("company_name").distinct()
+    return spread(merchants.union(companies).dropna(), "raw_name").distinct()
 
 
 def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,12 +40,12 @@ def market_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each merchant name's best-spelled company, where it is close enough and validates."""
-    return fuzzy.fuzzy_match(*_sides(Inputs(spark, folder)))
+    return fuzzy.fuzzy_match(*Inputs(spark, folder).match_sides())
 
 
 def approx_fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
     """The spelling match over fewer candidates, at a small cost in recall."""
-    return fuzzy.approx_fuzzy_match(*_sides(Inputs(spark, folder)))
+    return fuzzy.approx_fuzzy_match(*Inputs(spark, folder).match_sides())
 
 
 def embed_names(spark: SparkSession, folder: str, encoder: vectors.Encoder | None = None) -> DataFrame:
@@ -64,13 +61,13 @@ def unit_name_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def knn_join(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly the ten companies nearest to each merchant name in its market."""
     inputs = Inputs(spark, folder)
-    return neighbors.knn_join(*_sides(inputs), inputs.vectors())
+    return neighbors.knn_join(*inputs.match_sides(), inputs.vectors())
 
 
 def approx_knn_join(spark: SparkSession, folder: str) -> DataFrame:
     """Near companies of each merchant name, searching only a part of each large market."""
     inputs = Inputs(spark, folder)
-    return neighbors.approx_knn_join(*_sides(inputs), inputs.vectors())
+    return neighbors.approx_knn_join(*inputs.match_sides(), inputs.vectors())
 
 
 def rerank_pairs(spark: SparkSession, folder: str, scorer: semantic.PairScorer | None = None) -> DataFrame:
@@ -84,13 +81,13 @@ def semantic_match(
 ) -> DataFrame:
     """Links found by vector search, reranking and validation; on the stored vectors unless an encoder is given."""
     inputs = Inputs(spark, folder)
-    return semantic.semantic_match(*_sides(inputs), encoder or inputs.vectors(), scorer=scorer)
+    return semantic.semantic_match(*inputs.match_sides(), encoder or inputs.vectors(), scorer=scorer)
 
 
 def pretrained_semantic_match(spark: SparkSession, folder: str) -> DataFrame:
     """Links for the names that spelling missed, by the models that the session names, or else by the stand-ins."""
     encoder, scorer = configured_models(spark)
-    names, companies = _sides(Inputs(spark, folder))
+    names, companies = Inputs(spark, folder).match_sides()
     missed = checkpoint(resolve.unmatched_names(names, fuzzy.fuzzy_match(names, companies)))
     return semantic.semantic_match(missed, companies, encoder, scorer=scorer)
 

@@ -33,7 +33,8 @@ def conversion_cohorts(spark: SparkSession, folder: str, as_of: date = REPORT_DA
 
 def top_targets_per_market(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each market's ten biggest leads of the year among the domains that are managed nowhere."""
-    return leads.top_targets_per_market(Inputs(spark, folder).enriched(), date(as_of.year, 1, 1), as_of)
+    inputs = Inputs(spark, folder)
+    return leads.top_targets_per_market(inputs.staged(), inputs.accounts(), date(as_of.year, 1, 1), as_of)
 
 
 def cross_market_leads(spark: SparkSession, folder: str) -> DataFrame:

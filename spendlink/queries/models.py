@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlink.functions.dates import day
 from spendlink.learning import categories, logistic, merchants, name_pairs, segments
-from spendlink.matching.blocks import account_names, distinct_names
 from spendlink.queries.inputs import Inputs, scratch_warehouse
-from spendlink.sources.checkpoints import checkpoint, scratch_folder
+from spendlink.sources.checkpoints import scratch_folder
 from spendlink.sources.sinks import publish_table
 
 _HELD_OUT_FROM = date(2025, 7, 1)
@@ -31,7 +30,7 @@ def learn_pair_scorer(spark: SparkSession, folder: str, train_before: date = _HE
 def learned_name_match(spark: SparkSession, folder: str, train_before: date = _HELD_OUT_FROM) -> DataFrame:
     """Publish every merchant name's link, or its lack of one, by a matcher trained on reviewed pairs."""
     inputs = Inputs(spark, folder)
-    names, companies = checkpoint(distinct_names(inputs.transactions())), checkpoint(account_names(inputs.accounts()))
+    names, companies = inputs.match_sides()
     links = name_pairs.learned_name_match(names, companies, _pair_scorer(inputs, train_before), inputs.vectors())
     return publish_table(scratch_warehouse(spark), "learned_links", links)
 

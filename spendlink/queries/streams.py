@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlink.operators.marts import recency_status
 from spendlink.queries.inputs import REPORT_DATE, Inputs, scratch_warehouse
+from spendlink.sources.warehouse import Snapshot
 from spendlink.streaming import jobs
-from spendlink.streaming.sink import TableSink
 
 
-def _caught_up(job: Callable[..., StreamingQuery], stream: DataFrame, *others: DataFrame) -> DataFrame:
-    sink = TableSink(scratch_warehouse(stream.sparkSession), job.__name__)
-    job(stream, *others, sink).awaitTermination()
-    return sink.read()
+def _caught_up(job: Callable[..., StreamingQuery], stream: DataFrame, *others: DataFrame) -> Snapshot:
+    warehouse = scratch_warehouse(stream.sparkSession)
+    job(stream, *others, warehouse).awaitTermination()
+    return warehouse.snapshot()
 
 
 def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,36 +24,38 @@ def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clean_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned accounts, kept current from a stream of raw CRM records."""
-    return _caught_up(jobs.keep_accounts_clean, Inputs(spark, folder).stream("raw_crm_accounts"))
+    return jobs.ACCOUNTS.read(_caught_up(jobs.keep_accounts_clean, Inputs(spark, folder).stream("raw_crm_accounts")))
 
 
 def stream_match_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions with the account id that spelling gives them as they arrive."""
     arrivals = _arrivals(spark, folder).select("txn_id", "txn_date", "market", "merchant_name", "spend", "loaded_at")
-    return _caught_up(jobs.match_arrivals, arrivals, Inputs(spark, folder).accounts())
+    return _caught_up(jobs.match_arrivals, arrivals, Inputs(spark, folder).accounts()).read(jobs.MATCHED_ARRIVALS)
 
 
 def stream_dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The incoming purchases without those sent again unchanged."""
-    return _caught_up(jobs.drop_resent_purchases, _arrivals(spark, folder))
+    return _caught_up(jobs.drop_resent_purchases, _arrivals(spark, folder)).read(jobs.DISTINCT_PURCHASES)
 
 
 def stream_penetration(spark: SparkSession, folder: str) -> DataFrame:
     """The penetration mart, kept current as transactions arrive."""
-    return _caught_up(jobs.track_penetration, _arrivals(spark, folder), Inputs(spark, folder).accounts())
+    published = _caught_up(jobs.track_penetration, _arrivals(spark, folder), Inputs(spark, folder).accounts())
+    return jobs.PENETRATION.read(published)
 
 
 def stream_merchant_lifecycle(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The lifecycle mart, kept current as transactions arrive."""
-    totals = _caught_up(jobs.track_merchants, _arrivals(spark, folder), Inputs(spark, folder).accounts())
-    return recency_status(totals, as_of)
+    published = _caught_up(jobs.track_merchants, _arrivals(spark, folder), Inputs(spark, folder).accounts())
+    return recency_status(jobs.MERCHANTS.read(published), as_of)
 
 
 def stream_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """Each domain's conversion, recorded as its first managed purchase arrives."""
-    return _caught_up(jobs.track_conversions, _arrivals(spark, folder), Inputs(spark, folder).accounts())
+    published = _caught_up(jobs.track_conversions, _arrivals(spark, folder), Inputs(spark, folder).accounts())
+    return jobs.CONVERSIONS.read(published).where("first_managed_date IS NOT NULL")
 
 
 def stream_activity_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Each domain's trading spells and win-backs, kept current as transactions arrive."""
-    return _caught_up(jobs.track_activity_spells, _arrivals(spark, folder))
+    return jobs.SPELLS.read(_caught_up(jobs.track_activity_spells, _arrivals(spark, folder)))

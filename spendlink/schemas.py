@@ -1,5 +1,7 @@
 """Declared schemas of the source tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 _TEXT = T.StringType()
@@ -78,6 +80,9 @@ MATCH_REVIEWS = _schema(
 )
 SAVED_FILTERS = _schema(view_name=_TEXT, field_name=_TEXT, field_value=_TEXT)
 
+# Other names under which a source may bring a column.
+COLUMN_ALIASES = {"date": "txn_date"}
+
 SOURCE_TABLES = {
     "merchant_transactions": TRANSACTIONS,
     "raw_crm_accounts": RAW_ACCOUNTS,
@@ -88,3 +93,11 @@ SOURCE_TABLES = {
     "match_reviews": MATCH_REVIEWS,
     "saved_filters": SAVED_FILTERS,
 }
+
+
+def declared_names(columns: Sequence[str], schema: T.StructType) -> list[str]:
+    """A source's column names as ``schema`` spells them, ignoring case and resolving aliases. Others are kept."""
+    present = {column.lower() for column in columns}
+    spellings = {name: name for name in schema.names}
+    spellings |= {alias: name for alias, name in COLUMN_ALIASES.items() if name in spellings and name not in present}
+    return [spellings.get(column.lower(), column) for column in columns]

@@ -16,6 +16,9 @@ DEFAULTS = {
     # Let Spark discard a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A refresh runs many small stages; keep their generated code instead of compiling it again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,6 +30,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, work: Callable, items: Collection) -> dict:
     """``work(item)`` for each of a few items at once, so that their independent Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:

@@ -1,15 +1,19 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from spendlink.functions.expressions import named
+from spendlink.session import is_single_machine, side_by_side
 
 SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -17,14 +21,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SETTING, None) or in_use
-    if not folder:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="spendlink-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(SETTING, None) or in_use
+        if not folder:
+            if not is_single_machine(spark):
+                raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
+            folder = tempfile.mkdtemp(prefix="spendlink-")
+        if not in_use:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -39,6 +44,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_all(*frames: DataFrame) -> tuple[DataFrame, ...]:
+    """``checkpoint`` several independent frames at once."""
+    return tuple(side_by_side(frames[0].sparkSession, lambda n: checkpoint(frames[n]), range(len(frames))).values())
+
+
 def checkpoint_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """``checkpoint``, also evaluating some aggregates in the same pass."""
     observation = Observation()

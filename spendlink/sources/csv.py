@@ -5,9 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegralType, StructField, StructType
 
 from spendlink.functions.expressions import named, quoted, text_literal
+from spendlink.schemas import declared_names
 from spendlink.sources.checkpoints import checkpoint
 
 DATE_FORMAT = "M/d/yy"
@@ -40,11 +41,12 @@ def _typed(text: str, field: StructField) -> str:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header, ``3/7/25`` dates and whole numbers that may end in ``.0``.
 
-    Empty and unreadable fields become null. Use ``parse_lines`` to set damaged lines aside instead.
+    Columns are found by the header's names and typed by ``schema``; those that it does not declare stay text. Empty
+    and unreadable fields become null. Use ``parse_lines`` to set damaged lines aside instead.
     """
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    text = spark.read.csv(path, as_text, header=True, escape='"')
-    return text.selectExpr(*(f"{_typed(quoted(field.name), field)} AS {quoted(field.name)}" for field in schema))
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    text = text.toDF(*declared_names(text.columns, schema))
+    return text.withColumns({f.name: F.expr(_typed(quoted(f.name), f)) for f in schema if f.name in text.columns})
 
 
 def as_csv_text(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spendlink.schemas import SOURCE_TABLES
+from spendlink.schemas import SOURCE_TABLES, declared_names
+
+_STREAM_BYTES_PER_CORE = 256 * 2**20
 
 
 def read_table(
@@ -21,11 +23,24 @@ def read_table(
     return table.select(*columns) if columns else table
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at ``path``, present and future, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def read_parquet(spark: SparkSession, path: str, schema: StructType, extra_columns: bool = False) -> DataFrame:
+    """Parquet files under a declared schema, optionally followed by whatever other columns they hold."""
+    if not extra_columns:
+        return spark.read.schema(schema).parquet(path)
+    found = spark.read.parquet(path)
+    found = found.toDF(*declared_names(found.columns, schema))
+    return found.to(StructType([*schema, *(field for field in found.schema if field.name not in schema.names)]))
+
+
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files at ``path``, present and future, as a stream.
+
+    A backlog is worked off in batches of about ``bytes_per_batch``, by default a few file splits for each core.
+    """
+    bytes_per_batch = bytes_per_batch or _STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     # The file source takes a folder or a pattern, so the path is written as a pattern in case it is a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -42,12 +57,7 @@ class SourceTables:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
     def read(self, table: str, extra_columns: bool = False) -> DataFrame:
-        """A table under its declared schema, optionally followed by whatever other columns its files hold."""
-        schema = SOURCE_TABLES[table]
-        if extra_columns:
-            found = self.spark.read.parquet(self.path(table)).schema
-            schema = StructType([*schema, *(field for field in found if field.name.lower() not in schema.names)])
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        return read_stream(self.spark, self.path(table), SOURCE_TABLES[table], files_per_batch)
+        return read_parquet(self.spark, self.path(table), SOURCE_TABLES[table], extra_columns)
+
+    def stream(self, table: str) -> DataFrame:
+        return read_stream(self.spark, self.path(table), SOURCE_TABLES[table])

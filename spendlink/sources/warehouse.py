@@ -8,6 +8,7 @@ One process writes to a warehouse at a time; any number may read.
 """
 
 import json
+import logging
 import re
 import threading
 from collections.abc import Collection, Iterator, Mapping
@@ -26,6 +27,8 @@ _VERSIONS = "_versions"
 _PARTITION = "table_part"
 _UNPARTITIONED = ""
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -58,6 +61,8 @@ class Snapshot:
         return [f"{self.root}/{folder}" for value in chosen for folder in groups.get(value, [])]
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        if name not in self.tables:
+            raise LookupError(f"No table {name} has been published in {self.root}")
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         return self.spark.read.load(self.paths(name, partitions), table.data_format, schema, **table.options)
@@ -102,6 +107,10 @@ class Update:
         kept = {value: group for value, group in table.folders.items() if value not in partitions}
         return self._add(name, rows, replace(table, folders=kept))
 
+    def clear(self, name: str, schema: StructType) -> None:
+        """Create or replace a table with an empty one."""
+        self.tables[name] = Table(schema.jsonValue())
+
     def declare(self, name: str, schema: StructType) -> None:
         """Create an empty table, or change the columns of an existing one. New columns read as null."""
         table = self.preview().tables.get(name)
@@ -128,7 +137,9 @@ class Update:
             added = {child.partition("=")[2]: f"{staging}/{child}" for child in children}
         grown = {value: [*table.folders.get(value, []), folder] for value, folder in added.items()}
         self.tables[name] = replace(table, folders=table.folders | grown)
-        return written.get["rows"]
+        count = written.get["rows"]
+        _log.info("Wrote %d rows for %s", count, name)
+        return count
 
 
 class Warehouse:
@@ -199,8 +210,9 @@ class Warehouse:
             # A superseded copy is dropped one publication later, so that queries already reading it can finish.
             for folder in self._superseded.pop(name, ()):
                 self._folder.release(folder)
-            if name in latest.tables:
-                self._superseded[name] = latest.tables[name].writes() - table.writes()
+            earlier = latest.tables[name].writes() if name in latest.tables else set()
+            staged = {folder for folder in update.staged if folder.startswith(f"{name}/")}
+            self._superseded[name] = (earlier | staged) - table.writes()
 
     def _point_view(self, snapshot: Snapshot, name: str) -> None:
         table = snapshot.tables[name]

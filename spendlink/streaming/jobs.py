@@ -1,7 +1,11 @@
-"""The streaming jobs. Each ends up with the same table as its batch counterpart, however the input is split.
+"""The streaming jobs. Each ends up with the same result as its batch counterpart, however the input is split.
 
-Purchases may arrive months late and still count, so no job sets a watermark and no state expires. State grows with
-the number of groups, and belongs in the RocksDB state store once it outgrows the executors' memory.
+Purchases may arrive months late and still count, so no job sets a watermark and nothing expires. Account cleaning and
+deduplication use Spark's state store. The jobs that link purchases to accounts reduce and link each batch with the
+batch operators, which handle hot names, and their stored totals are their only state.
+
+Accounts are saved when a job starts, so that all its batches see one version of them. ``interval`` is as in
+``write_stream``.
 """
 
 from pyspark.sql import DataFrame
@@ -10,75 +14,118 @@ from pyspark.sql.streaming import StreamingQuery
 from spendlink.matching.blocks import account_names
 from spendlink.matching.resolve import attach_account_id
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
+from spendlink.operators import marts, trends
 from spendlink.operators.accounts import clean_accounts
-from spendlink.operators.enrichment import flag_ownership, link_by_clean_name, stage_transactions
-from spendlink.operators.marts import MERCHANT_KEYS, merchant_summary, ownership_penetration
-from spendlink.operators.trends import activity_spells, domain_conversions, join_spells
+from spendlink.operators.enrichment import NAME_KEYS, enrich_transactions, roll_up, stage_transactions
 from spendlink.plans.incremental import extend_name_links
 from spendlink.schemas import PURCHASES
 from spendlink.sources.checkpoints import checkpoint
-from spendlink.sources.sinks import hash_buckets, merge_into
-from spendlink.sources.warehouse import Update
-from spendlink.streaming.sink import TableSink
+from spendlink.sources.warehouse import Update, Warehouse
+from spendlink.streaming.sink import RunningTable, write_stream
+
+MATCHED_ARRIVALS = "matched_arrivals"
+DISTINCT_PURCHASES = "distinct_purchases"
+
+ACCOUNTS = RunningTable("live_accounts", clean_accounts)
+PENETRATION = RunningTable("live_penetration", marts.merge_penetration, most_pending_share=0)
+MERCHANTS = RunningTable("live_merchants", marts.merge_merchant_summaries)
+CONVERSIONS = RunningTable("live_conversions", trends.merge_domain_firsts)
+SPELLS = RunningTable("live_spells", trends.join_spells)
+
+
+def _staged(transactions: DataFrame, *columns: str) -> DataFrame:
+    """Only the columns that a job reads. Column pruning does not reach from a batch back to the stream's scan."""
+    return stage_transactions(transactions).select(*NAME_KEYS, "txn_date", "spend", *columns)
 
 
-def _enriched(transactions: DataFrame, accounts: DataFrame, *details: str) -> DataFrame:
-    """Link a stream to the accounts as they are now; saving them keeps every batch on the same version."""
-    fixed = checkpoint(accounts)
-    return flag_ownership(link_by_clean_name(stage_transactions(transactions), fixed, ["crm_id", *details]))
+def keep_accounts_clean(raw_accounts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Keep the most complete record seen so far of every company in ``ACCOUNTS``."""
+    return write_stream(clean_accounts(raw_accounts), warehouse, ACCOUNTS.name, ACCOUNTS.add, interval, "update")
 
 
-def keep_accounts_clean(raw_accounts: DataFrame, sink: TableSink) -> StreamingQuery:
-    """Keep the most complete record seen so far of every company."""
-    return sink.upsert(clean_accounts(raw_accounts), ["company_name"])
+def drop_resent_purchases(transactions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Append each distinct purchase to ``DISTINCT_PURCHASES`` once. A delivery with any value corrected is new."""
+
+    def write(update: Update, batch: DataFrame) -> None:
+        update.append(DISTINCT_PURCHASES, batch)
+
+    unseen = transactions.select(*PURCHASES.names).dropDuplicates()
+    return write_stream(unseen, warehouse, DISTINCT_PURCHASES, write, interval)
 
 
 def match_arrivals(
-    transactions: DataFrame, accounts: DataFrame, sink: TableSink, settings: MatchSettings = DEFAULT_SETTINGS
+    transactions: DataFrame,
+    accounts: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    settings: MatchSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
-    """Append each transaction with the ``crm_id`` and ``score`` of its spelling match.
+    """Append each transaction to ``MATCHED_ARRIVALS`` with the ``crm_id`` and ``score`` of its spelling match.
 
-    Links are remembered in the warehouse, so a batch only pays for the names that it brings for the first time.
+    Links are remembered in the warehouse, so only the names that a batch brings for the first time are matched.
     """
     companies = checkpoint(account_names(accounts))
 
     def write(update: Update, batch: DataFrame) -> None:
         links = extend_name_links(update, batch, companies, settings).where("crm_id IS NOT NULL")
-        update.append(sink.table, attach_account_id(batch, links, ("crm_id", "score")))
+        update.append(MATCHED_ARRIVALS, attach_account_id(batch, links, ("crm_id", "score")))
 
-    return sink.start(transactions, "append", write)
+    return write_stream(transactions, warehouse, MATCHED_ARRIVALS, write, interval)
 
 
-def drop_resent_purchases(transactions: DataFrame, sink: TableSink) -> StreamingQuery:
-    """Append each distinct purchase once. A delivery with any value corrected counts as new."""
-    return sink.append(transactions.select(*PURCHASES.names).dropDuplicates())
+def track_penetration(
+    transactions: DataFrame, accounts: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the penetration mart current in ``PENETRATION``."""
+    accounts = checkpoint(accounts)
 
+    def write(update: Update, batch: DataFrame) -> None:
+        totals = roll_up(marts.with_month(batch), *marts.PENETRATION_KEYS)
+        PENETRATION.add(update, marts.ownership_penetration(enrich_transactions(totals, accounts, ["crm_id"])))
 
-def track_penetration(transactions: DataFrame, accounts: DataFrame, sink: TableSink) -> StreamingQuery:
-    """Keep the penetration mart current. It has one row per month, category and region, so it is published whole."""
-    mart = ownership_penetration(_enriched(transactions, accounts))
-    return sink.start(mart, "complete", lambda update, batch: update.replace(sink.table, batch))
+    staged = _staged(transactions, "merchant_category", "transaction_region")
+    return write_stream(staged, warehouse, PENETRATION.name, write, interval)
 
 
-def track_merchants(transactions: DataFrame, accounts: DataFrame, sink: TableSink) -> StreamingQuery:
-    """Keep every merchant's lifetime totals current.
+def track_merchants(
+    transactions: DataFrame, accounts: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Keep every merchant's lifetime totals current in ``MERCHANTS``.
 
     A merchant's status changes when nothing arrives, so it is not stored; add it with ``marts.recency_status``.
     """
-    return sink.upsert(merchant_summary(_enriched(transactions, accounts, "account_owner")), MERCHANT_KEYS)
+    accounts = checkpoint(accounts)
+
+    def write(update: Update, batch: DataFrame) -> None:
+        enriched = enrich_transactions(marts.merchant_totals(batch), accounts, ["crm_id", "account_owner"])
+        MERCHANTS.add(update, marts.merchant_summary(enriched))
+
+    staged = _staged(transactions, "merchant_domain", "merchant_category")
+    return write_stream(staged, warehouse, MERCHANTS.name, write, interval)
+
+
+def track_conversions(
+    transactions: DataFrame, accounts: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Keep each domain's first purchase and first managed purchase in ``CONVERSIONS``; late rows correct both.
+
+    A domain has converted once its ``first_managed_date`` is set.
+    """
+    accounts = checkpoint(accounts)
 
+    def write(update: Update, batch: DataFrame) -> None:
+        details = ["crm_id", "company_name", "account_owner"]
+        enriched = enrich_transactions(roll_up(batch, "merchant_domain"), accounts, details)
+        CONVERSIONS.add(update, trends.domain_firsts(enriched))
 
-def track_conversions(transactions: DataFrame, accounts: DataFrame, sink: TableSink) -> StreamingQuery:
-    """Record each domain once it has a managed purchase, and correct the record when an earlier one comes late."""
-    enriched = _enriched(transactions, accounts, "company_name", "account_owner")
-    return sink.upsert(domain_conversions(enriched), ["merchant_domain"])
+    return write_stream(_staged(transactions, "merchant_domain"), warehouse, CONVERSIONS.name, write, interval)
 
 
-def track_activity_spells(transactions: DataFrame, sink: TableSink) -> StreamingQuery:
-    """Keep each domain's trading spells current. The stored spells are the only state, and a late row may join two."""
-    buckets = hash_buckets(transactions.sparkSession, ["merchant_domain"])
+def track_activity_spells(transactions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Keep each domain's trading spells current in ``SPELLS``. A late row may join two spells into one."""
 
     def write(update: Update, batch: DataFrame) -> None:
-        merge_into(update, sink.table, activity_spells(batch), lambda old, new: join_spells(old.unionByName(new)), buckets)
+        SPELLS.add(update, trends.activity_spells(batch))
 
-    return sink.start(transactions, "append", write)
+    purchases = transactions.select("merchant_domain", "txn_date", "spend")
+    return write_stream(purchases, warehouse, SPELLS.name, write, interval)

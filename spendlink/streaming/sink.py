@@ -1,58 +1,82 @@
-"""An exactly-once sink into a warehouse table."""
+"""Write a stream to a warehouse exactly once, at a cost that follows the batch rather than the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlink.sources.sinks import hash_buckets, merge_into
-from spendlink.sources.warehouse import Update, Warehouse
+from spendlink.sources.warehouse import Snapshot, Update, Warehouse
 
 
-@dataclass(frozen=True)
-class TableSink:
-    """Where a stream writes, and how often.
+def write_stream(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    write: Callable[[Update, DataFrame], object],
+    interval: str | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Run ``write`` once for each batch. The batch's number is published with its rows, which exposes replays.
 
     Without an ``interval``, such as ``"1 minute"``, the stream handles what has arrived and then ends. Its offsets
-    and state are kept beside the table, so starting it again continues where it stopped.
+    and state are kept in the warehouse under ``name``, so starting it again continues where it stopped.
     """
+    last_batch = f"{name}.last_batch"
+
+    def publish(batch: DataFrame, number: int) -> None:
+        with warehouse.update() as update:
+            if number > update.before.notes.get(last_batch, -1):
+                write(update, batch)
+                update.notes[last_batch] = number
+            else:
+                # A replayed batch must still be computed, or Spark would not commit its state.
+                batch.write.save(format="noop", mode="append")
 
-    warehouse: Warehouse
-    table: str
-    interval: str | None = None
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(publish)
+    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
 
-    def start(self, stream: DataFrame, mode: str, write: Callable[[Update, DataFrame], object]) -> StreamingQuery:
-        """Run ``write`` once for each batch. The batch's number is published with its rows, which exposes replays."""
-        last_batch = f"{self.table}.last_batch"
 
-        def publish(batch: DataFrame, number: int) -> None:
-            with self.warehouse.update() as update:
-                if number > update.before.notes.get(last_batch, -1):
-                    write(update, batch)
-                    update.notes[last_batch] = number
-                else:
-                    # A replayed batch must still be computed, or Spark would not commit its state.
-                    batch.write.save(format="noop", mode="append")
+@dataclass(frozen=True)
+class RunningTable:
+    """A stored aggregate that takes in partial results batch by batch.
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(publish)
-        return writer.start(checkpointLocation=f"{self.warehouse.root}/_streams/{self.table}")
+    Rewriting a large table for every small batch would dwarf all other work. So partial results wait in a side table,
+    which ``read`` merges in, until they amount to ``most_pending_share`` of the main one or to ``most_pending_batches``.
+
+    Attributes:
+        name: the main table.
+        merge: reduces stacked partial results to one row per group.
+    """
 
-    def append(self, stream: DataFrame) -> StreamingQuery:
-        """Add each batch's rows to the table."""
-        return self.start(stream, "append", lambda update, batch: update.append(self.table, batch))
+    name: str
+    merge: Callable[[DataFrame], DataFrame]
+    most_pending_share: float = 0.1
+    most_pending_batches: int = 200
 
-    def upsert(self, aggregates: DataFrame, keys: Sequence[str]) -> StreamingQuery:
-        """Store the latest row of each group of a streaming aggregation, rewriting only the touched partitions."""
-        buckets = hash_buckets(self.warehouse.spark, keys)
-        same_group = " AND ".join(f"stored.{key} <=> changed.{key}" for key in keys)
+    @property
+    def _pending(self) -> str:
+        return f"{self.name}_pending"
 
-        def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return stored.alias("stored").join(changed.alias("changed"), F.expr(same_group), "anti").unionByName(changed)
+    def read(self, published: Snapshot) -> DataFrame:
+        """The current result."""
+        settled = published.read(self.name)
+        if not published.notes[self.name]["pending"]:
+            return settled
+        return self.merge(settled.unionByName(published.read(self._pending)))
 
-        return self.start(aggregates, "update", lambda update, batch: merge_into(update, self.table, batch, combine, buckets))
+    def add(self, update: Update, partial: DataFrame) -> None:
+        """Take in the result for one batch."""
+        sizes = update.preview().notes.get(self.name)
+        if sizes is None:
+            self._settle(update, partial)
+            return
+        pending = [*sizes["pending"], update.append(self._pending, partial)]
+        update.notes[self.name] = sizes | {"pending": pending}
+        if sum(pending) > self.most_pending_share * sizes["settled"] or len(pending) >= self.most_pending_batches:
+            self._settle(update, self.read(update.preview()))
 
-    def read(self) -> DataFrame:
-        return self.warehouse.read(self.table)
+    def _settle(self, update: Update, rows: DataFrame) -> None:
+        update.notes[self.name] = {"settled": update.replace(self.name, rows), "pending": []}
+        update.clear(self._pending, rows.schema)

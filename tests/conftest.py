@@ -5,6 +5,7 @@ import pytest
 
 from spendlink.session import build_session
 from spendlink.sources.warehouse import Warehouse
+from tests.awkward_data import write_awkward_sources
 from tests.helpers import session_settings
 
 # Limits so low that small inputs take the paths meant for tables that cannot be broadcast.
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -38,6 +40,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_awkward_sources(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -5,12 +5,15 @@ import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from functools import cache
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,6 +80,10 @@ class SqlModel:
         for name in SOURCE_TABLES:
             self._database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
 
+    def define(self, name: str, statement: str) -> None:
+        """Give a relation another definition, before anything that uses it is evaluated."""
+        self._database.execute(f"CREATE TABLE {name} AS {statement}")
+
     def table(self, name: str, statement: str = "SELECT * FROM {}") -> pa.Table:
         for step, text in sql_steps(name).items():
             self._database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS\n{text}")
@@ -98,6 +105,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_call(owner: object, name: str, number: int = 1, after_running: bool = False):
+    """Make the ``number``-th call of a function stop the job in the block, as a crash would."""
+    original, calls = getattr(owner, name), count(1)
+
+    def crash(*args, **kwargs):
+        if next(calls) != number:
+            return original(*args, **kwargs)
+        if after_running:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(owner, name, crash), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
@@ -106,3 +129,11 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     labels = labels.astype(bool)
     positives, negatives = labels.sum(), (~labels).sum()
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def sides(spark: SparkSession, merchants: Iterable[str], companies: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+    """Names and companies of a single market."""
+    return (
+        frame(spark, "market string, merchant_name string", [("M", name) for name in merchants]),
+        frame(spark, "market string, company_name string, crm_id string", [("M", name, f"id {name}") for name in companies]),
+    )
