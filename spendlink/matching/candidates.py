@@ -8,18 +8,18 @@ Similar letters
     ``d + 2`` groups. An edit touches one group, so some two groups are untouched; each pair of groups is a bucket.
     Such a bucket mixes letters from all over the name, so a common word or suffix does not crowd it.
 Shared words
-    Nearly all words of one name are in the other. Its longest words are too long to be all missing, so they are its
-    buckets, and the other name offers every word.
+    Nearly all words of one name are in the other. Its longest words are too long to be all missing, so it seeks
+    these, and the other name offers every word.
 Contained text
     One name occurs inside the other with at most ``e`` edits. Of ``e + 1`` disjoint runs of its characters one is
-    intact, so these are its buckets, and the other name offers all its runs.
+    intact, so it seeks these, and the other name offers all its runs.
 
-A fingerprint of a few bytes then discards, inside the join, most pairs that share a bucket by chance.
+A fingerprint of a few bytes then discards, inside the join, most pairs that share a bucket by chance. The pairs that
+remain are scored on their whole names.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import zip_longest
 from string import ascii_letters
 
 from pyspark.sql import DataFrame
@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from spendlink.functions import spelling
 from spendlink.functions.names import character_grams, words
 from spendlink.matching.blocks import PAIR, both_sides
-from spendlink.operators.joins import bucket_join, spread
-from spendlink.sources.checkpoints import checkpoint
+from spendlink.operators.joins import Bucketed, bucket_join, spread
+from spendlink.sources.checkpoints import checkpoint_and_measure
 
 # Scores are compared at six decimals, so a slightly lower one may still count as reaching a threshold.
-_ROUNDING = 1e-6
+_SCORE_PRECISION = 1e-6
 
 # Dealing letters out in this order makes the groups about equally full. Any order gives the same result.
 _LETTERS_BY_FREQUENCY = "eaoirnstlmudchkvbpgfyzwxjq"
@@ -40,7 +40,9 @@ _LETTERS_BY_FREQUENCY = "eaoirnstlmudchkvbpgfyzwxjq"
 # With more edits the alphabet has too few letters to deal out, and names are bucketed by length alone.
 _MOST_EDITS_BY_LETTERS = 14
 
+# The lengths of the runs that can be sought; a name seeks the widest that fits. Zero stands for a whole word.
 _RUN_WIDTHS = (1, 3, 6)
+_WORD = 0
 
 
 @dataclass(frozen=True)
@@ -64,46 +66,68 @@ class Tolerance:
     @classmethod
     def for_score(cls, threshold: float) -> "Tolerance":
         """The tolerance that admits every pair whose spelling score is at least ``threshold``."""
-        needed = (threshold - _ROUNDING) / 100
+        needed = (threshold - _SCORE_PRECISION) / 100
         reordered = needed / spelling.REORDERED_WEIGHT
         contained = needed / spelling.PARTIAL_WEIGHT
         if reordered <= spelling.PARTIAL_WEIGHT:
             # A single shared word now scores enough, so the number of qualifying pairs itself grows quickly.
             return cls(needed, 0.0, contained, contained_sorted=True, length_ratio=None)
-        return cls(needed, reordered / (2 - reordered) if reordered <= 1 else None, contained if contained <= 1 else None)
+        shared_words = reordered / (2 - reordered) if reordered <= 1 else None
+        return cls(needed, shared_words, contained if contained <= 1 else None)
 
 
 def block_candidates(names: DataFrame, companies: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Distinct pairs of a name and a company of its market, among them all that are within ``tolerance``."""
-    profiles = checkpoint(_profiles(both_sides(names, companies)))
-    left = _entries(profiles, False, tolerance).toDF("bucket", "market", "merchant_name", "a_low", "a_high", "a_spare")
-    right = _entries(profiles, True, tolerance).drop("market").toDF("bucket", "company_name", "b_low", "b_high", "b_spare")
+    longest_seekers = {
+        f"{is_company}_{width}": f"""coalesce(max(IF(
+            is_company = {is_company} AND exists(runs, r -> r.width = {width} AND r.spare >= 0), length(name), 0)), 0)"""
+        for is_company in (False, True)
+        for width in _RUN_WIDTHS
+    }
+    profiles, longest = checkpoint_and_measure(_profiles(both_sides(names, companies), tolerance), **longest_seekers)
+
+    def side(is_company: bool, *columns: str) -> Bucketed:
+        reach = {width: longest[f"{not is_company}_{width}"] for width in _RUN_WIDTHS}
+
+        def entries(rows: DataFrame) -> DataFrame:
+            by_letters = _letter_entries(rows, is_company, tolerance.letters)
+            return by_letters.unionByName(_run_entries(rows, reach, tolerance.length_ratio)).selectExpr(*columns)
+
+        return Bucketed(profiles.where(f"is_company = {is_company}"), entries)
+
+    left = side(False, "bucket", "market", "name AS merchant_name", "low AS a_low", "high AS a_high", "spare AS a_spare")
+    right = side(True, "bucket", "name AS company_name", "low AS b_low", "high AS b_high", "spare AS b_spare")
+    # ``low`` and ``high`` are the fingerprint. Two names fit if the bits that each misses in the other are no more
+    # than their ``spare`` together. A name without a spare asks nothing of its partner.
     overdrawn = "coalesce(bit_count({0}_low & ~{1}_low) + bit_count({0}_high & ~{1}_high) - {0}_spare, 0)"
     fits = F.expr(f"{overdrawn.format('a', 'b')} + {overdrawn.format('b', 'a')} <= 0")
     return spread(bucket_join(left, right, fits).select(*PAIR), *PAIR).distinct()
 
 
-def _profiles(sides: DataFrame) -> DataFrame:
+def _profiles(sides: DataFrame, tolerance: Tolerance) -> DataFrame:
     """What the buckets and fingerprints of a name are made from.
 
     ``letters`` describes the name as written, with tidy spaces and without repeated words: for each of 64 character
     classes, whether it is ``seen`` and whether it occurs an ``odd`` number of times, which one edit changes in one
     class. ``pair_bits`` marks the pairs of neighboring letters within words, of which one edit removes at most two.
+    ``runs`` lists what the name seeks and offers.
     """
-    forms = _distinct_texts("name", "array_join(words, ' ')", "array_join(array_distinct(words), ' ')")
+    forms = _distinct_texts("name", "array_join(words, ' ')", "array_join(word_set, ' ')")
     ranked = f"translate(form, '{_LETTERS_BY_FREQUENCY}{_LETTERS_BY_FREQUENCY.upper()}', '{ascii_letters}')"
     class_bits = f"transform(split({ranked}, ''), letter -> shiftleft(1L, ascii(letter) & 63))"
     tally = """struct(size(bits) AS size,
                       aggregate(bits, 0L, (a, b) -> a | b) AS seen,
                       aggregate(bits, 0L, (a, b) -> a ^ b) AS odd)"""
-    letter_pairs = f"flatten(transform(filter(words, w -> length(w) > 1), w -> {character_grams('w', 2)}))"
+    letter_pairs = f"flatten(transform(filter(word_set, w -> length(w) > 1), w -> {character_grams('w', 2)}))"
+    runs = [*_word_runs(tolerance), *_character_runs(tolerance)] or [f"array({_runs('name', _WORD, count=0)})"]
     return (
         spread(sides.where("name != ''"), "market", "name")
-        .withColumn("words", F.expr(words("name")))
+        .selectExpr("*", f"{words('name')} AS words", "array_distinct(words) AS word_set")
         .selectExpr(
-            "*",
+            *sides.columns,
             f"transform(transform({forms}, form -> {class_bits}), bits -> {tally}) AS letters",
             f"aggregate({letter_pairs}, 0L, (bits, pair) -> bits | shiftleft(1L, hash(pair) & 63)) AS pair_bits",
+            f"concat({', '.join(runs)}) AS runs",
         )
     )
 
@@ -112,16 +136,62 @@ def _distinct_texts(*texts: str) -> str:
     return f"array_except(array({', '.join(texts)}), array(''))"
 
 
-def _entries(profiles: DataFrame, is_company: bool, tolerance: Tolerance) -> DataFrame:
-    """One row for each bucket of each name on one side.
+def _runs(text: str, width: int | str, count: int | str = 1, step: int | str = 1, spare: str = "NULL") -> str:
+    """``count`` runs of a text, ``step`` apart. With a ``spare`` the name seeks them, and without it offers them."""
+    return f"""struct({text} AS text, int({width}) AS width, int({count}) AS count, int({step}) AS step,
+                      double({spare}) AS spare)"""
+
+
+def _word_runs(tolerance: Tolerance) -> Iterator[str]:
+    if tolerance.shared_words is None:
+        return
+    may_miss = f"length(array_join(word_set, ' ')) * {1 - tolerance.shared_words}D"
+    longer_words = "aggregate(word_set, 0, (n, v) -> IF((length(v), v) > (length(w), w), n + length(v) + 1, n))"
+    sought = f"filter(word_set, w -> {longer_words} <= {may_miss})"
+    yield f"transform({sought}, w -> {_runs('w', _WORD, spare=may_miss)})"
+    yield f"transform(word_set, w -> {_runs('w', _WORD)})"
+
+
+def _character_runs(tolerance: Tolerance) -> Iterator[str]:
+    if tolerance.contained is None:
+        return
+    forms = "array(name)"
+    if tolerance.contained_sorted:
+        forms = _distinct_texts("name", "array_join(sort_array(words), ' ')", "array_join(sort_array(word_set), ' ')")
+    edits = f"int(length(form) * {2 * (1 - tolerance.contained)}D)"
+    pieces = f"least({edits} + 1, length(form))"
+    step = f"length(form) DIV {pieces}"
+    widest = "CASE " + " ".join(f"WHEN {step} >= {width} THEN {width}" for width in reversed(_RUN_WIDTHS)) + " END"
+    sought = _runs("form", widest, pieces, step, spare=f"2 * {edits}")
+    offered = [_runs("form", width, f"length(form) - {width - 1}") for width in _RUN_WIDTHS]
+    yield f"flatten(transform({forms}, form -> array({sought}, {', '.join(offered)})))"
 
-    ``low`` and ``high`` are the fingerprint. Two names fit if the bits that each lacks of the other's are no more than
-    their ``spare`` together. A name without a spare asks nothing of its partner.
+
+def _run_entries(profiles: DataFrame, longest_seeker: dict[int, int], length_ratio: int | None) -> DataFrame:
+    """Bring each name that seeks a run together with the names on the other side that offer it.
+
+    Narrow runs are sought only by very short names, which cannot score well inside a long one, so most names need
+    not offer them.
     """
-    own = profiles.where(f"is_company = {is_company}")
-    entries = _letter_entries(own, is_company, tolerance.letters)
-    runs = [*_word_runs(tolerance), *_character_runs(tolerance)]
-    return entries.unionByName(_run_entries(own, runs)) if runs else entries
+    useless = [
+        f"(spare IS NULL AND width = {width} AND length(name) > {length_ratio * longest})"
+        for width, longest in longest_seeker.items()
+        if length_ratio
+    ]
+    run = f"IF(width = {_WORD}, text, substr(text, number * step + 1, width))"
+    return (
+        profiles.selectExpr("market", "name", "is_company", "pair_bits", "inline(runs)")
+        .where(" AND NOT ".join(["count > 0", *useless]))
+        .selectExpr("*", "explode(sequence(0, count - 1)) AS number")
+        .selectExpr(
+            f"xxhash64(market, isnull(spare) = is_company, width, {run}) AS bucket",
+            "market",
+            "name",
+            "pair_bits AS low",
+            "0L AS high",
+            "spare",
+        )
+    )
 
 
 def _letter_entries(profiles: DataFrame, is_company: bool, similarity: float) -> DataFrame:
@@ -137,73 +207,18 @@ def _letter_entries(profiles: DataFrame, is_company: bool, similarity: float) ->
     shortest, longest = (f"ceil(size / {stretch}D)", f"floor(size * {stretch}D)") if is_company else ("size", "size")
     first_groups = [sum(1 << bit for bit in range(0, 63, edits + 2)) for edits in range(beyond)]
     first_group = f"coalesce(get(array({', '.join(f'{mask}L' for mask in first_groups)}), level), 0)"
-    group_pairs = (
+    return (
         profiles.selectExpr("market", "name", "inline(letters)")
         .selectExpr("*", f"explode(sequence({level(shortest)}, {level(longest)})) AS level")
         .selectExpr("*", f"explode(sequence(1, IF(level < {beyond}, level + 1, 1))) AS one")
         .selectExpr("*", "explode(sequence(0, one - 1)) AS other")
         .selectExpr("*", f"shiftleft({first_group}, one) | shiftleft({first_group}, other) AS mask")
-    )
-    return group_pairs.selectExpr(
-        "xxhash64(market, level, mask, seen & mask, odd & mask) AS bucket",
-        "market",
-        "name",
-        "seen AS low",
-        "seen & ~odd AS high",
-        f"size * {1 - similarity}D AS spare",
-    )
-
-
-def _runs(text: str, width: int | str, count: int | str = 1, step: int | str = 1, spare: str = "NULL") -> str:
-    """``count`` runs of a text, ``step`` apart. With a ``spare`` the name seeks them, and without it offers them."""
-    return f"""struct({text} AS text, int({width}) AS width, int({count}) AS runs, int({step}) AS step,
-                      double({spare}) AS spare)"""
-
-
-def _run_entries(profiles: DataFrame, runs: list[str]) -> DataFrame:
-    """Bring each name that seeks a run together with the names on the other side that offer it."""
-    return (
-        profiles.selectExpr("market", "name", "is_company", "pair_bits", f"inline(concat({', '.join(runs)}))")
-        .where("runs > 0")
-        .selectExpr("*", "explode(sequence(0, runs - 1)) AS run")
         .selectExpr(
-            "xxhash64(market, isnull(spare) = is_company, step = 0, substr(text, run * step + 1, width)) AS bucket",
+            "xxhash64(market, level, mask, seen & mask, odd & mask) AS bucket",
             "market",
             "name",
-            "pair_bits AS low",
-            "0L AS high",
-            "spare",
+            "seen AS low",
+            "seen & ~odd AS high",
+            f"size * {1 - similarity}D AS spare",
         )
     )
-
-
-def _word_runs(tolerance: Tolerance) -> Iterator[str]:
-    """Whole words, which a step of zero keeps apart from runs that merely look the same."""
-    if tolerance.shared_words is None:
-        return
-    may_miss = f"length(array_join(array_distinct(words), ' ')) * {1 - tolerance.shared_words}D"
-    ahead = "aggregate(array_distinct(words), 0, (n, v) -> IF((length(v), v) > (length(w), w), n + length(v) + 1, n))"
-    longest = f"filter(array_distinct(words), w -> {ahead} <= {may_miss})"
-    yield f"transform({longest}, w -> {_runs('w', 'length(w)', step=0, spare=may_miss)})"
-    yield f"transform(array_distinct(words), w -> {_runs('w', 'length(w)', step=0)})"
-
-
-def _character_runs(tolerance: Tolerance) -> Iterator[str]:
-    if tolerance.contained is None:
-        return
-    forms = "array(name)"
-    if tolerance.contained_sorted:
-        in_order = (f"array_join(sort_array({column}), ' ')" for column in ("words", "array_distinct(words)"))
-        forms = _distinct_texts("name", *in_order)
-    edits = f"int(length(form) * {2 * (1 - tolerance.contained)}D)"
-    pieces = f"least({edits} + 1, length(form))"
-    step = f"length(form) DIV {pieces}"
-    widest = "CASE " + " ".join(f"WHEN {step} >= {width} THEN {width}" for width in reversed(_RUN_WIDTHS)) + " END"
-    runs = [_runs("form", widest, pieces, step, spare=f"2 * {edits}")]
-    for width, wider in zip_longest(_RUN_WIDTHS, _RUN_WIDTHS[1:]):
-        count = f"length(form) - {width - 1}"
-        if wider and tolerance.length_ratio:
-            # Narrow runs are sought only by very short names, and those cannot score well inside a long one.
-            count = f"IF(length(form) <= {tolerance.length_ratio * (wider - 1)}, {count}, 0)"
-        runs.append(_runs("form", width, count))
-    yield f"flatten(transform({forms}, form -> array({', '.join(runs)})))"

@@ -1,89 +1,48 @@
 """Find look-alikes within one list: accounts entered twice, and leads that would be called twice."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named
-from spendlink.functions.names import clean_name, word_overlap, word_set
 from spendlink.matching.blocks import both_sides
-from spendlink.matching.candidates import Tolerance, block_candidates
-from spendlink.matching.pairs import NEAR_IDENTICAL_SCORE, normalize_names, validate_clean_pairs
+from spendlink.matching.lookalikes import SPELLING, overlapping_spellings, valid_spellings
+from spendlink.matching.pairs import normalize_names
 from spendlink.matching.settings import DEFAULT_SETTINGS
+from spendlink.operators.enrichment import normalize_market
 from spendlink.operators.graphs import connected_components
-from spendlink.operators.joins import bucket_join, lookup, spread
+from spendlink.operators.joins import Bucketed, bucket_join, lookup, spread
 from spendlink.sources.checkpoints import checkpoint
 
-_SPELLING = ("market", "clean_name")
-
-
-def overlapping_names(spellings: DataFrame, jaccard: float = DEFAULT_SETTINGS.jaccard_threshold) -> DataFrame:
-    """From distinct rows of ``market`` and ``clean_name``, all pairs in a market that share enough of their words.
-
-    Words are ordered rarest first, and two names can only overlap enough if they share one of their first few (the
-    prefix filter of Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Common words thus
-    bring no pairs together. ``spellings`` is read twice.
-    """
-    uses = spellings.selectExpr(*_SPELLING, f"explode({word_set('clean_name')}) AS word")
-    ordered = checkpoint(
-        lookup(uses, uses.groupBy("market", "word").count(), ["market", "word"], rescan=True)
-        .groupBy(*_SPELLING)
-        .agg(*named(words="sort_array(collect_list(struct(count, word))).word"))
-    )
-
-    def rarest(overlap: float) -> str:
-        spare = f"size(words) - int(ceil(size(words) * {overlap - 1e-9}D))"
-        return f"explode(transform(slice(words, 1, {spare} + 1), word -> xxhash64(market, word))) AS bucket"
-
-    # The name with fewer words must share a larger part of them, so fewer of its words need to be looked up.
-    longer = ordered.selectExpr("market", "clean_name AS long_name", "words AS long_words", rarest(jaccard))
-    shorter = ordered.selectExpr("clean_name AS short_name", "words AS short_words", rarest(2 * jaccard / (1 + jaccard)))
-    overlap = word_overlap("short_words", "long_words")
-    in_order = "(size(short_words), short_name) < (size(long_words), long_name)"
-    return (
-        bucket_join(longer, shorter, F.expr(f"{in_order} AND {overlap} >= {jaccard}D"))
-        .select(
-            "market",
-            *named(name_a="least(short_name, long_name)", name_b="greatest(short_name, long_name)", jaccard=overlap),
-        )
-        .distinct()
-    )
-
 
 def similar_unmanaged_names(
     names: DataFrame, companies: DataFrame, jaccard: float = DEFAULT_SETTINGS.jaccard_threshold
 ) -> DataFrame:
     """Pairs of clean merchant names, neither that of an account in the market, that mostly share their words."""
-    spellings = normalize_names(spread(both_sides(names, companies), "name"), "name")
-    unmanaged = spellings.groupBy(*_SPELLING).agg(*named(managed="bool_or(is_company)")).where("NOT managed")
-    return overlapping_names(checkpoint(unmanaged), jaccard)
-
-
-def _valid_spellings(spellings: DataFrame, jaccard: float) -> DataFrame:
-    """Every pair of clean names in a market that passes validation, once, including each name with itself."""
-    # Apart from word overlap, a valid pair is near-identical, has nested words, or has one name inside the other.
-    tolerance = replace(Tolerance.for_score(NEAR_IDENTICAL_SCORE), shared_words=1.0, contained=1.0)
-    by_spelling = block_candidates(
-        spellings.selectExpr("market", "clean_name AS merchant_name"),
-        spellings.selectExpr("market", "clean_name AS company_name"),
-        tolerance,
-    ).where("merchant_name <= company_name")
-    candidates = by_spelling.union(overlapping_names(spellings, jaccard).drop("jaccard")).distinct()
-    return validate_clean_pairs(candidates.toDF("market", "left_clean", "right_clean"), jaccard).where("is_valid")
+    spellings = normalize_names(spread(both_sides(names, companies)), "name")
+    unmanaged = spellings.groupBy(*SPELLING).agg(*named(managed="bool_or(is_company)")).where("NOT managed")
+    pairs = overlapping_spellings(checkpoint(unmanaged), jaccard)
+    return pairs.toDF("transaction_market", "name_a", "name_b", "jaccard")
 
 
 def _keyed_accounts(accounts: DataFrame) -> DataFrame:
-    return checkpoint(
-        accounts.where("id IS NOT NULL").select(
-            "id", "company_name", "account_owner", "acv", *named(market="upper(market)", clean_name=clean_name("company_name"))
-        )
-    )
+    keyed = accounts.where("id IS NOT NULL").select("id", "company_name", "market", "account_owner", "acv")
+    return checkpoint(normalize_names(normalize_market(keyed), "company_name"))
 
 
 def _spellings(keyed: DataFrame) -> DataFrame:
     """Each clean name once per market, with the first of the accounts that share it."""
-    return keyed.where("clean_name != ''").groupBy(*_SPELLING).agg(*named(first_company="min(company_name)"))
+    return keyed.where("clean_name != ''").groupBy(*SPELLING).agg(*named(first_company="min(company_name)"))
+
+
+def _with_holders(pairs: DataFrame, keyed: DataFrame, side: str) -> DataFrame:
+    """Repeat each pair for every account that has the clean name on one of its sides."""
+    clean, account = f"{side}_clean", f"{side}_account"
+    holder = f"struct(market, clean_name, company_name, account_owner) AS {account}"
+    return bucket_join(
+        Bucketed(checkpoint(pairs), lambda rows: rows.selectExpr("*", f"xxhash64(market, {clean}) AS bucket")),
+        Bucketed(keyed, lambda rows: rows.selectExpr(holder, "xxhash64(market, clean_name) AS bucket")),
+        F.expr(f"{account}.market = market AND {account}.clean_name = {clean}"),
+    )
 
 
 def duplicate_account_pairs(accounts: DataFrame, jaccard: float = DEFAULT_SETTINGS.jaccard_threshold) -> DataFrame:
@@ -92,19 +51,10 @@ def duplicate_account_pairs(accounts: DataFrame, jaccard: float = DEFAULT_SETTIN
     Distinct clean names are compared, and only the valid pairs are then unfolded into the accounts that carry them.
     """
     keyed = _keyed_accounts(accounts)
-    valid = checkpoint(_valid_spellings(_spellings(keyed), jaccard))
-    for side in ("left", "right"):
-        holders = keyed.selectExpr(
-            "xxhash64(market, clean_name) AS bucket",
-            f"struct(market, clean_name, company_name, account_owner) AS {side}_account",
-        )
-        valid = bucket_join(
-            valid.selectExpr("*", f"xxhash64(market, {side}_clean) AS bucket"),
-            holders,
-            F.expr(f"{side}_account.market = market AND {side}_account.clean_name = {side}_clean"),
-        )
+    valid = valid_spellings(_spellings(keyed), jaccard)
+    pairs = _with_holders(_with_holders(valid, keyed, "left"), keyed, "right")
     left, right = "left_account.company_name", "right_account.company_name"
-    return valid.where(f"left_clean != right_clean OR {left} < {right}").selectExpr(
+    return pairs.where(f"left_clean != right_clean OR {left} < {right}").selectExpr(
         "market",
         f"least({left}, {right}) AS company_a",
         f"greatest({left}, {right}) AS company_b",
@@ -122,11 +72,11 @@ def account_families(accounts: DataFrame, jaccard: float = DEFAULT_SETTINGS.jacc
     """
     keyed = _keyed_accounts(accounts)
     spellings = _spellings(keyed)
-    edges = _valid_spellings(spellings, jaccard).where("left_clean != right_clean")
+    edges = valid_spellings(spellings, jaccard).where("left_clean != right_clean")
     for side in ("left", "right"):
         edges = lookup(edges, spellings.toDF("market", f"{side}_clean", f"{side}_company"), ["market", f"{side}_clean"])
     components = connected_components(edges.select("left_company", "right_company")).toDF("first_company", "component")
-    members = lookup(lookup(keyed, spellings, _SPELLING, rescan=True), components, ["first_company"]).selectExpr(
+    members = lookup(lookup(keyed, spellings, SPELLING, rescan=True), components, ["first_company"]).selectExpr(
         "*", "coalesce(component, first_company, company_name) AS family_name"
     )
     families = members.groupBy("family_name").agg(

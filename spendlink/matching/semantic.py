@@ -10,11 +10,13 @@ from pyspark.sql.types import DoubleType
 
 from spendlink.functions.names import clean_name
 from spendlink.matching.blocks import NAME, PAIR, restrict_to_shared_markets, with_crm_id
+from spendlink.matching.lookalikes import linkable_names
 from spendlink.matching.neighbors import approx_knn_join, knn_join
 from spendlink.matching.pairs import score_fuzzy, validate_pairs
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.matching.vectors import VectorSource
 from spendlink.operators.ordering import best_per_group
+from spendlink.sources.checkpoints import checkpoint
 
 # Loads a model and returns a function from arrays of clean merchant and company names to one score per pair.
 PairScorer = Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -88,10 +90,11 @@ def link_neighbors(
 ) -> DataFrame:
     """Link each name to its best neighbor among those that score enough and validate."""
     hopeful = neighbors.where(f"cosine >= {_least_useful_cosine(settings, scorer)}D")
-    scored = hybrid_score(rerank_pairs(hopeful, scorer), settings)
+    # Validation comes first, so that a pair scorer, which may be a large model, sees only pairs that can win.
+    valid = validate_pairs(hopeful, jaccard=settings.jaccard_threshold).where("is_valid")
+    scored = hybrid_score(rerank_pairs(valid, scorer), settings)
     strong = scored.where(f"{_COMPARED_HYBRID} >= {settings.hybrid_threshold}D")
-    valid = validate_pairs(strong, jaccard=settings.jaccard_threshold).where("is_valid")
-    winners = best_per_group(valid, NAME, _best_first()).select(*PAIR, "hybrid_score")
+    winners = best_per_group(strong, NAME, _best_first()).select(*PAIR, "hybrid_score")
     return with_crm_id(winners, companies).select(*PAIR, "crm_id", "hybrid_score")
 
 
@@ -101,6 +104,14 @@ def semantic_match(
     vectors: VectorSource | None = None,
     settings: MatchSettings = DEFAULT_SETTINGS,
     scorer: PairScorer | None = None,
+    screen_above: int = 50_000,
 ) -> DataFrame:
-    """Link names by vector search. Unlike in the spelling pass, an invalid favorite gives way to the next."""
+    """Link names by vector search. Unlike in the spelling pass, an invalid favorite gives way to the next.
+
+    Most names pass validation with no company at all. Where each name is costly, because an encoder has to run or
+    because a market has more than ``screen_above`` companies to search, those are screened out first. The links are
+    the same either way.
+    """
+    if callable(vectors) or not companies.groupBy("market").count().where(f"count > {screen_above}").isEmpty():
+        names = checkpoint(linkable_names(names, companies, settings.jaccard_threshold))
     return link_neighbors(retrieve(names, companies, vectors, settings, scorer), companies, settings, scorer)

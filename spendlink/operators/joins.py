@@ -4,7 +4,7 @@ Every explicit broadcast of data that can grow is made here, after a check of it
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +17,14 @@ from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
 
 # At most this many keys get special treatment. The rest are joined in the ordinary way, so no row is lost.
 _MOST_HOT_KEYS = 1_000
-_SAMPLED_ROWS_PER_HOT_KEY = 1_000
-_SAMPLED_BUCKET_ROWS = 500_000
+_SAMPLED_ROWS_PER_HOT_KEY = 10_000
 
 
 @dataclass(frozen=True)
 class Limits:
     """Size limits. Each can be set per session as ``spendlink.<name>``."""
 
-    broadcast_bytes: int = 192 * 2**20
+    broadcast_bytes: int = 64 * 2**20
     hot_key_rows: int = 1_000_000
     pairs_per_task: int = 20_000_000
 
@@ -36,6 +35,11 @@ class Limits:
             values["broadcast_bytes"] = -1
         return cls(**values)
 
+    @property
+    def sample_fraction(self) -> float:
+        """The share of rows that is enough to spot hot keys. Samples only choose a plan; results use every row."""
+        return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / self.hot_key_rows)
+
 
 def _automatic_broadcast_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -107,7 +111,7 @@ class Lookup:
             return rows.join(F.broadcast(table), keys, how)
         rows = rows if rescan else checkpoint(rows)
         key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-        hot = _hot_values(rows.selectExpr(f"{key_hash} AS value"), self._limits.hot_key_rows)
+        hot = _hot_values(rows.selectExpr(f"{key_hash} AS value"), self._limits)
         if not hot:
             return rows.join(table.hint("merge"), keys, how)
         is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
@@ -122,30 +126,44 @@ def lookup(
     return Lookup(table, keys).join(rows, how, rescan)
 
 
-def _hot_values(values: DataFrame, hot_rows: int) -> list[int]:
-    """The values that a sample shows to have ``hot_rows`` rows or more."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = values.sample(fraction, seed=0).groupBy("value").count().where(f"count >= {hot_rows * fraction}")
+def _hot_values(values: DataFrame, limits: Limits) -> list[int]:
+    sample = values.sample(limits.sample_fraction, seed=0)
+    counts = sample.groupBy("value").count().where(f"count >= {limits.hot_key_rows * limits.sample_fraction}")
     return [row.value for row in counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
-def bucket_join(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-    """Pair the rows that share a hashed ``bucket`` and meet ``condition``. Both sides may have many rows per bucket.
+@dataclass(frozen=True)
+class Bucketed:
+    """One side of a ``bucket_join``: saved ``rows``, and how to unfold them into rows with a hashed ``bucket``."""
+
+    rows: DataFrame
+    unfold: Callable[[DataFrame], DataFrame]
+
+    def entries(self) -> DataFrame:
+        return self.unfold(self.rows)
+
+    def estimated_sizes(self, fraction: float, name: str) -> DataFrame:
+        sample = self.unfold(self.rows.sample(fraction, seed=0))
+        return sample.groupBy("bucket").agg(*named(**{name: f"count(*) / {fraction}D"}))
+
+
+def bucket_join(left_side: Bucketed, right_side: Bucketed, condition: Column) -> DataFrame:
+    """Pair the entries that share a bucket and meet ``condition``. The sides have no other column name in common.
 
     The condition is tested inside the join, so pairs that fail it are never emitted. A small right side is broadcast,
     which leaves the left rows as evenly spread as they came. Otherwise each crowded bucket is cut into a grid of tiles
-    that go to different tasks. The sides share no other column name, and both are read more than once.
+    that go to different tasks.
     """
+    left, right = left_side.entries(), right_side.entries()
     spark = left.sparkSession
     limits = Limits.of(spark)
-    right_rows, right_bytes = right.selectExpr("count(*)", _total_bytes(right)).first()
-    if right_bytes <= limits.broadcast_bytes:
+    if right.selectExpr(_total_bytes(right)).first()[0] <= limits.broadcast_bytes:
         return left.join(F.broadcast(right), "bucket").where(condition).drop("bucket")
 
     tasks = f"greatest(lefts * rights / {limits.pairs_per_task}, (lefts + rights) / {limits.hot_key_rows})"
     crowded = (
-        _bucket_sizes(left, left.count(), "lefts")
-        .join(_bucket_sizes(right, right_rows, "rights"), "bucket", "full")
+        left_side.estimated_sizes(limits.sample_fraction, "lefts")
+        .join(right_side.estimated_sizes(limits.sample_fraction, "rights"), "bucket", "full")
         .fillna(1)
         .withColumn("tasks", F.expr(tasks))
         .where("tasks > 1")
@@ -162,13 +180,6 @@ def bucket_join(left: DataFrame, right: DataFrame, condition: Column) -> DataFra
     return left.join(right.hint("merge"), keys).where(condition).drop(*keys)
 
 
-def _bucket_sizes(frame: DataFrame, rows: int, name: str) -> DataFrame:
-    """Rows per bucket, estimated from a sample."""
-    fraction = min(1.0, _SAMPLED_BUCKET_ROWS / max(rows, 1))
-    sample = frame.select("bucket").sample(fraction, seed=0)
-    return sample.groupBy("bucket").agg(*named(**{name: f"count(*) / {fraction}D"}))
-
-
 def _grid(lefts: float, rights: float, tasks: float) -> tuple[int, int]:
     """A grid of about ``tasks`` tiles, shaped so that the fewest rows are copied."""
     left_tiles = math.ceil(min(tasks, math.sqrt(tasks * lefts / rights)))

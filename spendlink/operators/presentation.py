@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendlink.functions.expressions import named, quoted, text_literal
 from spendlink.operators.marts import MERCHANT_KEYS, PERFORMANCE_KEYS
 from spendlink.operators.ordering import with_position
-from spendlink.session import side_by_side
+from spendlink.session import for_each_at_once
 
 # Per sorted mart: the columns sorted descending, then those sorted ascending. The lift mart has no order.
 _MART_ORDER = {
@@ -43,7 +43,7 @@ def number_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
         needed = dict.fromkeys([*keys, *_MART_ORDER[name][0], f"{spend} AS spend"])
         return with_position(mart.selectExpr(*needed), _mart_order(name))
 
-    numbered = side_by_side(marts[SORTED_MARTS[0]].sparkSession, number, SORTED_MARTS)
+    numbered = for_each_at_once(marts[SORTED_MARTS[0]].sparkSession, number, SORTED_MARTS)
     return stack(numbered, "mart").select("mart", "position", *PERFORMANCE_KEYS, *MERCHANT_KEYS, "spend")
 
 

@@ -9,7 +9,7 @@ from spendlink.operators import executive
 from spendlink.operators.leads import lead_figures, top_unmanaged_targets, unmanaged_churn_risk
 from spendlink.operators.marts import MARTS
 from spendlink.operators.team import team_dashboard
-from spendlink.session import side_by_side
+from spendlink.session import for_each_at_once
 from spendlink.sources.checkpoints import checkpoint
 from spendlink.sources.csv import DIALECT, as_csv_text
 from spendlink.sources.warehouse import Snapshot, Warehouse
@@ -51,6 +51,6 @@ def publish_lead_dashboard(warehouse: Warehouse, lifecycle: DataFrame) -> DataFr
     lifecycle = checkpoint(lifecycle)
     builders = {"top_unmanaged_targets": top_unmanaged_targets, "unmanaged_churn_risk": unmanaged_churn_risk}
     with warehouse.update() as update:
-        sizes = side_by_side(warehouse.spark, lambda name: update.replace(name, builders[name](lifecycle)), builders)
+        sizes = for_each_at_once(warehouse.spark, lambda name: update.replace(name, builders[name](lifecycle)), builders)
     targets, at_risk = sizes.values()
     return lead_figures(lifecycle).selectExpr("*", f"{targets}L AS target_rows", f"{at_risk}L AS churn_risk_rows")

@@ -18,6 +18,36 @@ def executive_dashboard(spark: SparkSession, folder: str, as_of: date = REPORT_D
     return executive.executive_dashboard(*needed.values(), as_of)
 
 
+def unmanaged_opportunity(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Unmanaged spend of the last twelve months."""
+    return executive.unmanaged_opportunity(marts.ownership_penetration(spark, folder), as_of)
+
+
+def total_penetration(spark: SparkSession, folder: str) -> DataFrame:
+    """The sum of all penetration rates."""
+    return executive.total_penetration(marts.ownership_penetration(spark, folder))
+
+
+def avg_managed_acv(spark: SparkSession, folder: str) -> DataFrame:
+    """Managed contract value per managed merchant."""
+    return executive.avg_managed_acv(marts.owner_performance(spark, folder))
+
+
+def merchants_converted(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The number of merchant names converted in the last twelve months."""
+    return executive.merchants_converted(marts.conversion_lift(spark, folder), as_of)
+
+
+def six_month_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean monthly spend in the six months before and after conversion, and its change."""
+    return executive.six_month_lift(marts.conversion_lift(spark, folder))
+
+
+def avg_days_to_convert(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days from a merchant's first transaction to its first managed one."""
+    return executive.avg_days_to_convert(marts.conversion_lift(spark, folder))
+
+
 def managed_vs_unmanaged(spark: SparkSession, folder: str) -> DataFrame:
     """Managed and unmanaged spend by month of the year."""
     return executive.managed_vs_unmanaged(marts.ownership_penetration(spark, folder))
@@ -48,11 +78,36 @@ def team_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return team.team_dashboard(marts.owner_performance(spark, folder))
 
 
+def spend_per_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Managed spend per owner, highest first."""
+    return team.spend_per_owner(marts.owner_performance(spark, folder))
+
+
+def spend_vs_acv(spark: SparkSession, folder: str) -> DataFrame:
+    """Each owner's spend against contract value."""
+    return team.spend_vs_acv(marts.owner_performance(spark, folder))
+
+
+def tenure_per_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean account tenure per owner, longest first."""
+    return team.tenure_per_owner(marts.owner_performance(spark, folder))
+
+
 def lead_dashboard(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Publish both call lists, and report the unmanaged merchants, their spend and the lists' lengths."""
     return publish_lead_dashboard(scratch_warehouse(spark), marts.merchant_lifecycle(spark, folder, as_of))
 
 
+def unmanaged_merchant_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of domains with an unmanaged name."""
+    return leads.unmanaged_merchant_count(marts.merchant_lifecycle(spark, folder))
+
+
+def unmanaged_lifetime_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The lifetime spend of all unmanaged merchants."""
+    return leads.unmanaged_lifetime_spend(marts.merchant_lifecycle(spark, folder))
+
+
 def top_unmanaged_targets(
     spark: SparkSession, folder: str, as_of: date = REPORT_DATE, names: Collection[str] | None = None
 ) -> DataFrame:

@@ -4,11 +4,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlink.operators import audits, marts, presentation
+from spendlink.operators import audits, enrichment, marts, presentation
 from spendlink.operators.enrichment import ACCOUNT_DETAILS, MART_DETAILS
 from spendlink.queries.inputs import REPORT_DATE, Inputs
 
 
+def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions as the models read them."""
+    return Inputs(spark, folder).staged()
+
+
+def stage_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned accounts as the models read them."""
+    return enrichment.stage_accounts(Inputs(spark, folder).accounts())
+
+
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction with its account's details, linked by equal clean name within a market."""
     return Inputs(spark, folder).enriched(*ACCOUNT_DETAILS)

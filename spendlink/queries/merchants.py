@@ -58,7 +58,7 @@ def approx_similar_names(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of unmanaged names in a market that mostly share their words. None is missed."""
     inputs = Inputs(spark, folder)
     names, companies = blocks.distinct_names(inputs.transactions()), blocks.account_names(inputs.accounts())
-    return duplicates.similar_unmanaged_names(names, companies).withColumnRenamed("market", "transaction_market")
+    return duplicates.similar_unmanaged_names(names, companies)
 
 
 def approx_merchant_counts(spark: SparkSession, folder: str) -> DataFrame:

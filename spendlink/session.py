@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -34,8 +35,13 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def side_by_side(spark: SparkSession, work: Callable, items: Collection) -> dict:
-    """``work(item)`` for each of a few items at once, so that their independent Spark jobs share the cluster."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        started = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
-        return {item: future.result() for item, future in started.items()}
+def at_once(spark: SparkSession, *steps: Callable) -> list:
+    """The results of a few independent steps, run side by side so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in started]
+
+
+def for_each_at_once(spark: SparkSession, work: Callable, items: Collection) -> dict:
+    """``work(item)`` by item, run ``at_once``."""
+    return dict(zip(items, at_once(spark, *(partial(work, item) for item in items))))

@@ -3,12 +3,13 @@
 import tempfile
 import threading
 import uuid
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from spendlink.functions.expressions import named
-from spendlink.session import is_single_machine, side_by_side
+from spendlink.session import at_once, is_single_machine
 
 SETTING = "spark.checkpoint.dir"
 
@@ -46,7 +47,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def checkpoint_all(*frames: DataFrame) -> tuple[DataFrame, ...]:
     """``checkpoint`` several independent frames at once."""
-    return tuple(side_by_side(frames[0].sparkSession, lambda n: checkpoint(frames[n]), range(len(frames))).values())
+    return tuple(at_once(frames[0].sparkSession, *(partial(checkpoint, frame) for frame in frames)))
 
 
 def checkpoint_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

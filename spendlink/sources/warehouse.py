@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from spendlink.functions.expressions import named, quoted
-from spendlink.session import side_by_side
+from spendlink.session import for_each_at_once
 from spendlink.sources.files import Folder
 
 _VERSIONS = "_versions"
@@ -90,7 +90,7 @@ class Update:
 
     def replace_all(self, tables: Mapping[str, DataFrame], **layout: str) -> dict[str, int]:
         """``replace`` several tables, running their jobs side by side."""
-        return side_by_side(self.before.spark, lambda name: self.replace(name, tables[name], **layout), tables)
+        return for_each_at_once(self.before.spark, lambda name: self.replace(name, tables[name], **layout), tables)
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, creating it if need be."""
@@ -99,7 +99,7 @@ class Update:
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """``append`` to several tables, running their jobs side by side."""
-        return side_by_side(self.before.spark, lambda name: self.append(name, tables[name]), tables)
+        return for_each_at_once(self.before.spark, lambda name: self.append(name, tables[name]), tables)
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[str]) -> int:
         """Put ``rows`` in the place of some partitions. The files of the others are not touched."""

@@ -11,7 +11,8 @@ from tests.helpers import write_sources
 
 BRANDS = ["Velmo", "Korrin Bay", "Zénith", "Ab", "Tarn & Oslo", "Дельта", "Quill Quill Press", "Orba Noodle Bar Express"]
 TRADES = ["", " Air", " Coffee", " Car Hire", " Holdings"]
-ODD_NAMES = [None, "", " ", "***", "0000", "Inc", "-inc", "🙂", "a,b", 'say "hi"', "line\nbreak", "cr\r\nlf", "back\\slash\\"]
+ODD_NAMES = [None, "", " ", "***", "0000", "Inc", "-inc", "🙂", "a,b", 'say "hi"', '"', "back\\slash\\", "#note"]
+ODD_NAMES += ["line\nbreak", "cr\r\nlf", "\rlone", "nul\0", "\N{BYTE ORDER MARK}mark"]
 MARKETS = ["NORTH", "NORTH", "NORTH", "north", "North ", "ÖST", "öst", "NEW NORTH", "", None]
 
 

@@ -6,15 +6,7 @@ import pytest
 from spendlink.session import build_session
 from spendlink.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_sources
-from tests.helpers import session_settings
-
-# Limits so low that small inputs take the paths meant for tables that cannot be broadcast.
-LARGE_DATA_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spendlink.hot_key_rows": "20",
-    "spendlink.pairs_per_task": "30",
-}
+from tests.helpers import LARGE_DATA_SETTINGS, session_settings
 
 
 @pytest.fixture(scope="session")

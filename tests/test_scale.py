@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlink.matching.duplicates import account_families
 from spendlink.operators.graphs import connected_components, spread_labels
-from spendlink.operators.joins import bucket_join, lookup
+from spendlink.operators.joins import Bucketed, bucket_join, lookup
 from spendlink.operators.ordering import top_k_per_group, with_adjacent, with_position
 from spendlink.queries.catalog import all_queries
 from tests.helpers import assert_same, frame, plan_of, rows_of, session_settings
@@ -39,7 +39,7 @@ def test_a_table_over_the_size_limit_is_not_broadcast(spark):
 def test_a_crowded_bucket_is_shared_between_tasks(spark, as_if_large):
     left, right = (spark.range(900).selectExpr("IF(id % 3 = 0, 0, id) AS bucket", f"id AS {name}") for name in "ab")
     condition = F.expr("(a + b) % 7 = 0")
-    joined = bucket_join(left, right, condition)
+    joined = bucket_join(Bucketed(left, lambda rows: rows), Bucketed(right, lambda rows: rows), condition)
     assert_same(joined, left.join(right, "bucket").where(condition).drop("bucket"))
     assert largest_task_share(joined) < 0.5
 

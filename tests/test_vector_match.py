@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from spendlink.matching import pretrained
+from spendlink.matching.lookalikes import linkable_names
 from spendlink.matching.neighbors import approx_knn_join, knn_join
 from spendlink.matching.resolve import link_names
 from spendlink.matching.semantic import rerank_pairs, semantic_match
@@ -68,6 +69,15 @@ def test_matching_can_use_the_approximate_search(spark, data_dir):
     assert_same(links, sql_model(inputs.folder).table("name_links"))
 
 
+def test_screening_keeps_exactly_the_names_that_can_be_linked(spark, awkward):
+    inputs, model = Inputs(spark, awkward), sql_model(awkward)
+    names, companies = inputs.match_sides()
+    linkable = """SELECT DISTINCT market, merchant_name
+                  FROM market_pairs JOIN {} USING (merchant_name, company_name) WHERE rule IS NOT NULL"""
+    assert_same(linkable_names(names, companies, 0.6), model.table("judged_pairs", linkable))
+    assert_same(semantic_match(names, companies, inputs.vectors(), screen_above=0), model.table("semantic_match"))
+
+
 def test_an_invalid_favorite_gives_way_but_only_within_the_nearest(spark):
     inputs = search_inputs(spark, {"VELMO": [1, 0]}, {"Unrelated": [1, 0], "Velmo": [1, 0.2]})
     assert rows_of(semantic_match(*inputs), "company_name", "crm_id") == [("Velmo", "id Velmo")]
