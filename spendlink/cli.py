@@ -103,7 +103,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, match and build the marts, continuing a stopped refresh."""
     warehouse = _warehouse(spark, args)
     sources = _raw_accounts(warehouse, args), _transactions(warehouse, args)
-    published = refresh.full_refresh(warehouse, *sources, as_of=args.as_of, **_match_options(spark, args))
+    options = _match_options(spark, args)
+    published = refresh.full_refresh(warehouse, *sources, as_of=args.as_of, resume=not args.restart, **options)
     refresh.control_totals(published).show(truncate=False)
 
 
@@ -179,7 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, stored)
     load.add_argument("feed", choices=_FEEDS)
     load.add_argument("folder")
-    command(_refresh, stored, accounts, matching, dated)
+    full = command(_refresh, stored, accounts, matching, dated)
+    full.add_argument("--restart", action="store_true", help="redo the finished stages of a stopped refresh too")
     command(_clean, stored, accounts)
     command(_match, stored, matching)
     command(_marts, stored, dated).add_argument("--only", nargs="+", choices=MARTS, default=MARTS)

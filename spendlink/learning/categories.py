@@ -21,17 +21,13 @@ _HASHED_TERMS = 2**16
 
 def known_categories(transactions: DataFrame) -> DataFrame:
     """Each merchant name with its most frequent category, if it has any, and its first trading day."""
+    commonest = "min(IF(merchant_category IS NULL, NULL, struct(-uses, merchant_category))).merchant_category"
     return (
         transactions.where("merchant_name IS NOT NULL")
         .groupBy("merchant_name", "merchant_category")
         .agg(*named(uses="count(*)", first_date="min(txn_date)"))
         .groupBy("merchant_name")
-        .agg(
-            *named(
-                known_category="min(IF(merchant_category IS NULL, NULL, struct(-uses, merchant_category))).merchant_category",
-                first_date="min(first_date)",
-            )
-        )
+        .agg(*named(known_category=commonest, first_date="min(first_date)"))
     )
 
 
@@ -48,7 +44,7 @@ def train_category_model(names: DataFrame, path: str) -> None:
     categories = with_position(names.select("known_category").distinct(), ["known_category"])
     labels = categories.selectExpr("known_category", "double(position - 1) AS label")
     labels.write.parquet(f"{path}/categories")
-    NaiveBayes().fit(_with_terms(lookup(names, labels, ["known_category"]))).save(f"{path}/model")
+    NaiveBayes(smoothing=0.3).fit(_with_terms(lookup(names, labels, ["known_category"]))).save(f"{path}/model")
 
 
 def predict_categories(names: DataFrame, path: str) -> DataFrame:

@@ -66,7 +66,8 @@ def _daily(rows: DataFrame, **extra: str) -> DataFrame:
 
 
 def _train_and_score(looks: DataFrame, cutoff: date, features: Sequence[str], path: str) -> DataFrame:
-    looks = checkpoint(looks.select("merchant_domain", "seen_on", "quiet_days", "label", logistic.feature_array(features)))
+    described = looks.select("merchant_domain", "seen_on", "quiet_days", "label", logistic.feature_array(features))
+    looks = checkpoint(described)
     model = logistic.train(looks.where(f"seen_on < {day(cutoff)}").selectExpr("*", "1 AS weight"), len(features), path)
     return logistic.with_probability(looks.where(f"seen_on = {day(cutoff)}"), model, "probability")
 

@@ -42,7 +42,9 @@ _FEATURES = (
     "right_brand != '' AND contains(left_solid, right_brand)",
     "length(left_bones) > 3 AND contains(right_bones, left_bones)",
     "length(right_bones) > 3 AND contains(left_bones, right_bones)",
-    f"left_brand = right_brand AND {_covered('left_grams', 'right_grams')} < 0.75 AND {_covered('right_grams', 'left_grams')} < 0.75",
+    # The same brand in another trade is usually another firm.
+    f"""left_brand = right_brand
+        AND greatest({_covered("left_grams", "right_grams")}, {_covered("right_grams", "left_grams")}) < 0.75""",
 )
 
 
@@ -61,7 +63,7 @@ def _with_features(pairs: DataFrame) -> DataFrame:
 
 
 def train_pair_scorer(reviews: DataFrame, path: str) -> logistic.Model:
-    """Train on the decided reviews. A pair judged several times is described once and weighs as much as its verdicts."""
+    """Train on the decided reviews. A pair judged several times is described once and weighted."""
     pairs = (
         reviews.where("is_match IS NOT NULL")
         .groupBy("merchant_name", "company_name")

@@ -78,16 +78,17 @@ class Tolerance:
 
 def block_candidates(names: DataFrame, companies: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Distinct pairs of a name and a company of its market, among them all that are within ``tolerance``."""
+    seeks = "is_company = {} AND exists(runs, r -> r.width = {} AND r.spare IS NOT NULL)"
     longest_seekers = {
-        f"{is_company}_{width}": f"""coalesce(max(IF(
-            is_company = {is_company} AND exists(runs, r -> r.width = {width} AND r.spare >= 0), length(name), 0)), 0)"""
+        f"{is_company}_{width}": f"coalesce(max(IF({seeks.format(is_company, width)}, length(name), 0)), 0)"
         for is_company in (False, True)
         for width in _RUN_WIDTHS
     }
     profiles, longest = checkpoint_and_measure(_profiles(both_sides(names, companies), tolerance), **longest_seekers)
 
-    def side(is_company: bool, *columns: str) -> Bucketed:
+    def side(is_company: bool, tag: str, *carried: str) -> Bucketed:
         reach = {width: longest[f"{not is_company}_{width}"] for width in _RUN_WIDTHS}
+        columns = ["bucket", *carried, *(f"{column} AS {tag}_{column}" for column in ("low", "high", "spare"))]
 
         def entries(rows: DataFrame) -> DataFrame:
             by_letters = _letter_entries(rows, is_company, tolerance.letters)
@@ -95,8 +96,7 @@ def block_candidates(names: DataFrame, companies: DataFrame, tolerance: Toleranc
 
         return Bucketed(profiles.where(f"is_company = {is_company}"), entries)
 
-    left = side(False, "bucket", "market", "name AS merchant_name", "low AS a_low", "high AS a_high", "spare AS a_spare")
-    right = side(True, "bucket", "name AS company_name", "low AS b_low", "high AS b_high", "spare AS b_spare")
+    left, right = side(False, "a", "market", "name AS merchant_name"), side(True, "b", "name AS company_name")
     # ``low`` and ``high`` are the fingerprint. Two names fit if the bits that each misses in the other are no more
     # than their ``spare`` together. A name without a spare asks nothing of its partner.
     overdrawn = "coalesce(bit_count({0}_low & ~{1}_low) + bit_count({0}_high & ~{1}_high) - {0}_spare, 0)"

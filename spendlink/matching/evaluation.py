@@ -9,7 +9,7 @@ from spendlink.functions.expressions import named, ratio
 from spendlink.matching.blocks import NAME, PAIR
 from spendlink.matching.pairs import score_fuzzy, validate_pairs
 from spendlink.operators.enrichment import normalize_market
-from spendlink.operators.joins import spread
+from spendlink.operators.joins import lookup, spread
 from spendlink.operators.ordering import top_k_per_group
 from spendlink.sources.checkpoints import checkpoint
 
@@ -38,9 +38,9 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def match_quality(verdicts: DataFrame, links: DataFrame) -> DataFrame:
-    """Precision, recall and accuracy of ``links`` against ``verdicts``, per market and, under a null market, overall."""
+    """Precision, recall and accuracy of ``links`` against ``verdicts``, per market and overall (null market)."""
     linked = links.selectExpr(*NAME, "company_name AS linked_company")
-    judged = verdicts.join(linked, list(NAME), "left").selectExpr(
+    judged = lookup(verdicts, linked, NAME).selectExpr(
         "explode(array(market, NULL)) AS market", "verdict", "company_name <=> linked_company AS predicted"
     )
     # A row that counts toward nothing keeps the overall line in place when there are no verdicts.

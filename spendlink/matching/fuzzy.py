@@ -12,7 +12,7 @@ from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.operators.ordering import best_per_group
 
 # Names that differ by more letters than this allows seldom pass validation unless they also share words.
-_QUICK_LETTER_SIMILARITY = 0.93
+_QUICK_LETTER_SIMILARITY = 0.95
 
 
 def fuzzy_match(names: DataFrame, companies: DataFrame, settings: MatchSettings = DEFAULT_SETTINGS) -> DataFrame:

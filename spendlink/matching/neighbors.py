@@ -23,9 +23,9 @@ from spendlink.operators.joins import lookup, spread
 from spendlink.operators.ordering import top_k_per_group
 from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
 
-TILE_ROWS = 50_000
+TILE_ROWS = 32_768
 _LEAST_NAMES_PER_TILE = 1_500
-_PRODUCTS_PER_STEP = 1_000_000
+_NAMES_PER_STEP = 128
 _MOST_CELLS = 16_384
 _NEIGHBORS = "market string, merchant_name string, company_name string, neighbor_rank int, cosine double"
 
@@ -65,8 +65,8 @@ def approx_knn_join(
     market with no more than ``whole_market_up_to`` companies is cheaper to search as one cell.
     """
     sides = both_sides(names, companies)
-    wanted = f"least(pow(2, floor(log2(count(*) / 8))), {_MOST_CELLS})"
-    cells = companies.groupBy("market").agg(*named(cells=f"int(IF(count(*) > {whole_market_up_to}, ceil({wanted}), 1))"))
+    growing = f"int(least(pow(2, floor(log2(count(*) / 8 + 1))), {_MOST_CELLS}))"
+    cells = companies.groupBy("market").agg(*named(cells=f"IF(count(*) > {whole_market_up_to}, {growing}, 1)"))
     assign = F.pandas_udf(_nearest_cells, ArrayType(IntegerType()))
     points = lookup(with_vectors(sides, "name", vectors), cells, ["market"], "inner")
     placed = checkpoint(spread(points, "name").withColumn("cells", assign("embedding", "cells")))
@@ -112,37 +112,47 @@ def _unit_matrix(points: pa.Table) -> np.ndarray:
     return unit_rows(pc.list_flatten(points["embedding"]).to_numpy().reshape(len(points), -1))
 
 
+def _contenders(
+    names: np.ndarray, companies: np.ndarray, k: int, min_cosine: float, always: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers, in row order, of the pairs that single precision cannot rule out."""
+    cosines = names @ companies.T
+    # The best cosines of k separate stretches of companies are k cosines, so the k-th best is at least their least.
+    stretches = np.arange(0, len(companies), 1 + len(companies) // (8 * k))
+    peaks = np.sort(np.maximum.reduceat(cosines, stretches, axis=1))[:, -k:]
+    floor = np.maximum(peaks[:, 0], np.float32(min_cosine))
+    if always:
+        floor = np.minimum(floor, peaks[:, -1])
+    # The margin covers ties at six decimals, and the worst error of two single-precision products.
+    margin = 2e-6 + 2 * (names.shape[1] + 2) * np.finfo(np.float32).eps
+    return np.divmod(np.flatnonzero(cosines >= floor[:, None] - margin), len(companies))
+
+
 def _nearest_in_tile(tile: pa.Table, k: int, min_cosine: float, always: int) -> pa.Table:
     """Each name's ``k`` nearest companies. All but the first ``always`` of them, 0 or 1, must reach ``min_cosine``."""
     # With companies first and in name order, a lower row number breaks ties in favor of the smaller name.
     tile = tile.sort_by([("is_company", "descending"), ("name", "ascending")])
     count = pc.sum(tile["is_company"]).as_py()
-    matrix = _unit_matrix(tile)
-    step = max(1, _PRODUCTS_PER_STEP // max(count, 1))
+    exact = _unit_matrix(tile)
+    rough = exact.astype(np.float32)
     found = [(np.empty(0, int),) * 3 + (np.empty(0),)]
-    for start in range(count, len(tile) if count else 0, step):
-        cosines = matrix[start : start + step] @ matrix[:count].T
-        floor = np.full(len(cosines), min_cosine, float)
-        crowded = np.count_nonzero(cosines >= min_cosine, axis=1) > k
-        if crowded.any():
-            floor[crowded] = np.partition(cosines[crowded], -k, axis=1)[:, -k]
-        if always:
-            floor = np.minimum(floor, cosines.max(axis=1))
-        # Anything that could equal the floor at six decimals stays in the running.
-        rows, columns = np.divmod(np.flatnonzero(cosines >= floor[:, None] - 1e-6), count)
-        values = cosines[rows, columns].round(6) + 0.0
-        order = np.lexsort((columns, -values, rows))
+    for start in range(count, len(tile) if count else 0, _NAMES_PER_STEP):
+        names = slice(start, start + _NAMES_PER_STEP)
+        rows, columns = _contenders(rough[names], rough[:count], k, min_cosine, always)
+        needed, places = np.unique(columns, return_inverse=True)
+        cosines = (exact[names] @ exact[needed].T)[rows, places].round(6) + 0.0
+        order = np.lexsort((columns, -cosines, rows))
         ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-        keep = (ranks <= always) | ((ranks <= k) & (values[order] >= min_cosine))
-        found.append((start + rows[keep], columns[order][keep], ranks[keep], values[order][keep]))
-    rows, columns, ranks, values = map(np.concatenate, zip(*found))
+        keep = (ranks <= always) | ((ranks <= k) & (cosines[order] >= min_cosine))
+        found.append((start + rows[keep], columns[order][keep], ranks[keep], cosines[order][keep]))
+    rows, columns, ranks, cosines = map(np.concatenate, zip(*found))
     return pa.table(
         {
             "market": tile["market"].take(rows),
             "merchant_name": tile["name"].take(rows),
             "company_name": tile["name"].take(columns),
             "neighbor_rank": ranks.astype(np.int32),
-            "cosine": values,
+            "cosine": cosines,
         }
     )
 
@@ -155,7 +165,7 @@ def _nearest_cells(embeddings: pd.Series, cell_counts: pd.Series) -> pd.Series:
         directions = unit_rows(np.random.default_rng(0).standard_normal((cells, points.shape[1]))).astype(np.float32)
         # With this many cells each, two vectors at a cosine of 0.7 share one about 97 times in 100.
         joined = min(cells, round(2.2 * cells**0.25))
-        for part in np.array_split(np.arange(len(rows)), 1 + len(rows) * cells // _PRODUCTS_PER_STEP):
+        for part in np.array_split(np.arange(len(rows)), 1 + len(rows) // _NAMES_PER_STEP):
             nearest = np.argpartition(points[part] @ directions.T, -joined, axis=1)[:, -joined:]
             for row, own_cells in zip(rows[part].tolist(), nearest.tolist()):
                 chosen[row] = own_cells

@@ -27,11 +27,13 @@ def _distinctive_names(sightings: DataFrame, most_domains: int) -> DataFrame:
 
 def merchant_clusters(transactions: DataFrame, most_domains: int = GENERIC_BEYOND_DOMAINS) -> DataFrame:
     """Group the domains that chains of shared, distinctive names connect, and give each its group's size and spend."""
-    totals = transactions.where("merchant_domain != ''").groupBy("merchant_domain", "merchant_name")
-    sightings = checkpoint(normalize_names(totals.agg(*named(spend="sum(spend)")), "merchant_name").drop("merchant_name"))
+    merchants = transactions.where("merchant_domain != ''").groupBy("merchant_domain", "merchant_name")
+    totals = merchants.agg(*named(spend="sum(spend)"))
+    sightings = checkpoint(normalize_names(totals, "merchant_name").drop("merchant_name"))
     shared_names = _distinctive_names(sightings, most_domains).where("domains > 1")
-    edges = lookup(sightings, shared_names, ["clean_name"], "inner", rescan=True).select("merchant_domain", "first_domain")
-    components = connected_components(edges.distinct()).toDF("merchant_domain", "component")
+    sharing = lookup(sightings, shared_names, ["clean_name"], "inner", rescan=True)
+    edges = sharing.select("merchant_domain", "first_domain").distinct()
+    components = connected_components(edges).toDF("merchant_domain", "component")
     domains = (
         sightings.groupBy("merchant_domain")
         .agg(*named(spend="sum(spend)"))

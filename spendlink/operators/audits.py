@@ -65,9 +65,10 @@ def crm_duplicate_audit(raw: DataFrame) -> DataFrame:
 
 def account_key_conflicts(raw: DataFrame) -> DataFrame:
     """Source ids and hashed ids that several companies share, and under a null key the companies without one."""
-    keyed = {"source": raw, "hashed": clean_accounts(raw)}
+    columns = "string(id) AS key_value", "company_name"
+    keyed = {"source": raw.selectExpr(*columns), "hashed": clean_accounts(raw).selectExpr(*columns)}
     return (
-        stack({kind: rows.selectExpr("string(id) AS key_value", "company_name") for kind, rows in keyed.items()}, "key_kind")
+        stack(keyed, "key_kind")
         .where("company_name IS NOT NULL")
         .distinct()
         .groupBy("key_kind", "key_value")
@@ -100,5 +101,7 @@ def mart_reconciliation(enriched: DataFrame) -> DataFrame:
                 absorbed_spend=total(f"{UNMANAGED} AND merchant_domain IS NOT NULL AND owned"),
             )
         )
-        .selectExpr("*", "managed_spend - no_domain_spend - ownerless_spend + absorbed_spend AS lifecycle_managed_spend")
+        .selectExpr(
+            "*", "managed_spend - no_domain_spend - ownerless_spend + absorbed_spend AS lifecycle_managed_spend"
+        )
     )

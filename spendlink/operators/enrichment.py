@@ -145,7 +145,7 @@ def changed_links(staged: DataFrame, old_accounts: DataFrame, new_accounts: Data
         "old_crm_id",
         "new_company",
         "new_crm_id",
-        "CASE WHEN old_company IS NULL THEN 'gained' WHEN new_company IS NULL THEN 'lost' ELSE 'moved' END AS link_change",
+        "IF(old_company IS NULL, 'gained', IF(new_company IS NULL, 'lost', 'moved')) AS link_change",
         "transaction_rows",
         "total_spend",
     )

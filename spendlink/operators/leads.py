@@ -74,8 +74,8 @@ def unmanaged_churn_risk(lifecycle: DataFrame) -> DataFrame:
 
 def lead_measure_rows(lifecycle: DataFrame) -> DataFrame:
     """Both call lists with one row per measure, as the dashboard's tables read them."""
-    lists = stack({"top_unmanaged_targets": _targets(lifecycle), "unmanaged_churn_risk": _at_risk(lifecycle)}, "call_list")
-    return measures_to_rows(lists, ["call_list", *_LIST_KEYS], _LIST_MEASURES)
+    lists = {"top_unmanaged_targets": _targets(lifecycle), "unmanaged_churn_risk": _at_risk(lifecycle)}
+    return measures_to_rows(stack(lists, "call_list"), ["call_list", *_LIST_KEYS], _LIST_MEASURES)
 
 
 def top_targets_per_market(staged: DataFrame, accounts: DataFrame, since: date, until: date, k: int = 10) -> DataFrame:
@@ -92,7 +92,7 @@ def top_targets_per_market(staged: DataFrame, accounts: DataFrame, since: date,
             *named(
                 managed=f"bool_or({MANAGED})",
                 recent_spend="sum(spend) FILTER (WHERE recent)",
-                usual="min(struct(-transaction_rows, merchant_name)) FILTER (WHERE recent AND merchant_name IS NOT NULL)",
+                usual="min(IF(recent AND merchant_name IS NOT NULL, struct(-transaction_rows, merchant_name), NULL))",
             )
         )
         .selectExpr("*", "bool_or(managed) OVER (PARTITION BY merchant_domain) AS managed_anywhere")

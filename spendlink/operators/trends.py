@@ -139,14 +139,13 @@ def conversion_cohorts(domain_lift: DataFrame, as_of: date | None = None, months
 def domain_firsts(enriched: DataFrame) -> DataFrame:
     """Per domain, its first purchase and, if it has one, its first managed purchase with that purchase's account."""
     dated = as_totals(enriched).where("merchant_domain IS NOT NULL AND first_date IS NOT NULL")
-    return merge_domain_firsts(
-        dated.selectExpr("*", "first_date AS first_transaction_date", f"IF({MANAGED}, first_date, NULL) AS first_managed_date")
-    )
+    firsts = named(first_transaction_date="first_date", first_managed_date=f"IF({MANAGED}, first_date, NULL)")
+    return merge_domain_firsts(dated.select("*", *firsts))
 
 
 def merge_domain_firsts(parts: DataFrame) -> DataFrame:
     """One ``domain_firsts`` from the stacked results for several sets of transactions."""
-    earliest = "min(struct(first_managed_date, company_name, account_owner)) FILTER (WHERE first_managed_date IS NOT NULL)"
+    earliest = "min(IF(first_managed_date IS NULL, NULL, struct(first_managed_date, company_name, account_owner)))"
     return (
         parts.groupBy("merchant_domain")
         .agg(*named(first_transaction_date="min(first_transaction_date)", conversion=earliest))

@@ -9,7 +9,7 @@ from spendlink.operators import executive
 from spendlink.operators.leads import lead_figures, top_unmanaged_targets, unmanaged_churn_risk
 from spendlink.operators.marts import MARTS
 from spendlink.operators.team import team_dashboard
-from spendlink.session import for_each_at_once
+from spendlink.session import at_once
 from spendlink.sources.checkpoints import checkpoint
 from spendlink.sources.csv import DIALECT, as_csv_text
 from spendlink.sources.warehouse import Snapshot, Warehouse
@@ -49,8 +49,10 @@ def publish_dashboards(warehouse: Warehouse, as_of: date | None = None) -> Snaps
 def publish_lead_dashboard(warehouse: Warehouse, lifecycle: DataFrame) -> DataFrame:
     """Publish both call lists, complete and numbered, and return the dashboard's figures. All come from one mart."""
     lifecycle = checkpoint(lifecycle)
-    builders = {"top_unmanaged_targets": top_unmanaged_targets, "unmanaged_churn_risk": unmanaged_churn_risk}
     with warehouse.update() as update:
-        sizes = for_each_at_once(warehouse.spark, lambda name: update.replace(name, builders[name](lifecycle)), builders)
-    targets, at_risk = sizes.values()
+        targets, at_risk = at_once(
+            warehouse.spark,
+            lambda: update.replace("top_unmanaged_targets", top_unmanaged_targets(lifecycle)),
+            lambda: update.replace("unmanaged_churn_risk", unmanaged_churn_risk(lifecycle)),
+        )
     return lead_figures(lifecycle).selectExpr("*", f"{targets}L AS target_rows", f"{at_risk}L AS churn_risk_rows")

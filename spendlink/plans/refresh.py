@@ -1,6 +1,5 @@
 """The full refresh, from raw accounts and transactions to published marts, and its stages."""
 
-import hashlib
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -19,6 +18,7 @@ from spendlink.operators.enrichment import MANAGED, stage_accounts, stage_transa
 from spendlink.operators.marts import MARTS, all_marts
 from spendlink.operators.presentation import stack
 from spendlink.sources.sinks import ensure_table, materialize, reload_table
+from spendlink.sources.tables import file_state
 from spendlink.sources.warehouse import Snapshot, Update, Warehouse
 
 ACCOUNTS_TABLE = "clean_accounts"
@@ -78,15 +78,17 @@ def full_refresh(
     as_of: date | None = None,
     settings: MatchSettings = DEFAULT_SETTINGS,
     scorer: PairScorer | None = None,
+    resume: bool = True,
 ) -> Snapshot:
     """Clean and key the accounts, match the transactions, and build the marts, publishing each stage as it ends.
 
     A stage and the note that it is finished are published together. If the previous refresh stopped midway and had
-    the same input files, report date and settings, this one continues after its last finished stage.
+    the same input files, report date and settings, this one continues after its last finished stage. Turn ``resume``
+    off if something else has changed, such as a model or a source that is not made of files.
     """
     as_of = as_of or date.today()
-    inputs = [sorted(source.inputFiles()) for source in (raw_accounts, transactions, vectors) if isinstance(source, DataFrame)]
-    request = hashlib.sha256(repr((inputs, as_of, settings)).encode()).hexdigest()
+    sources = [source for source in (raw_accounts, transactions, vectors) if isinstance(source, DataFrame)]
+    request = repr((file_state(sources), as_of, settings))
     stages = {
         "clean": lambda update: write_accounts(update, raw_accounts),
         "match": lambda update: write_matches(
@@ -97,7 +99,7 @@ def full_refresh(
         ),
     }
     progress = warehouse.snapshot().notes.get(_PROGRESS, {})
-    remaining = (progress.get("request") == request and progress["remaining"]) or list(stages)
+    remaining = (resume and progress.get("request") == request and progress["remaining"]) or list(stages)
     while remaining:
         stage, *remaining = remaining
         _log.info("Starting the %s stage", stage)
@@ -141,8 +143,9 @@ def control_totals(published: Snapshot) -> DataFrame:
         "merchant_lifecycle": f"sum(total_lifetime_spend) FILTER (WHERE {MANAGED})",
         "conversion_lift": "sum(total_monthly_spend) FILTER (WHERE months_from_conversion >= 0)",
     }
-    sums = {
-        table: published.read(table).agg(*named(row_count="count(*)", total=f"sum({column})", managed_total=managed[table]))
-        for table, column in totals.items()
-    }
-    return stack(sums, "table_name")
+
+    def sums(table: str) -> DataFrame:
+        measures = named(row_count="count(*)", total=f"sum({totals[table]})", managed_total=managed[table])
+        return published.read(table).agg(*measures)
+
+    return stack({table: sums(table) for table in totals}, "table_name")

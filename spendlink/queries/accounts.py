@@ -16,8 +16,8 @@ from spendlink.sources.sinks import publish_table
 
 def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, blank and distinct values in every column of both raw sources."""
-    inputs = Inputs(spark, folder)
-    return audits.source_quality_report({name: inputs.read(name) for name in ("merchant_transactions", "raw_crm_accounts")})
+    tables = {name: Inputs(spark, folder).read(name) for name in ("merchant_transactions", "raw_crm_accounts")}
+    return audits.source_quality_report(tables)
 
 
 def crm_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlink.matching import blocks, evaluation, fuzzy, neighbors, pairs, resolve, semantic, vectors
 from spendlink.matching.blocks import NAME, PAIR
 from spendlink.matching.pretrained import configured_models
-from spendlink.operators.joins import spread
+from spendlink.operators.joins import lookup, spread
 from spendlink.queries.inputs import Inputs
 from spendlink.sources.checkpoints import checkpoint
 
@@ -115,7 +115,7 @@ def match_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The matcher's precision, recall and accuracy on all reviewed pairs whose merchant name has traded."""
     inputs = Inputs(spark, folder)
     traded = blocks.distinct_names(inputs.transactions())
-    verdicts = checkpoint(evaluation.latest_verdicts(inputs.read("match_reviews")).join(traded, list(NAME), "semi"))
+    verdicts = checkpoint(lookup(evaluation.latest_verdicts(inputs.read("match_reviews")), traded, NAME, "semi"))
     # A name's link does not depend on any other name, so the names that no one judged need not be matched.
     return evaluation.match_quality(verdicts, resolve.link_names(verdicts, inputs.accounts(), inputs.vectors()))
 

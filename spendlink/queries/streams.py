@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlink.operators.marts import recency_status
 from spendlink.queries.inputs import REPORT_DATE, Inputs, scratch_warehouse
 from spendlink.sources.warehouse import Snapshot
 from spendlink.streaming import jobs
@@ -47,13 +46,13 @@ def stream_penetration(spark: SparkSession, folder: str) -> DataFrame:
 def stream_merchant_lifecycle(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The lifecycle mart, kept current as transactions arrive."""
     published = _caught_up(jobs.track_merchants, _arrivals(spark, folder), Inputs(spark, folder).accounts())
-    return recency_status(jobs.MERCHANTS.read(published), as_of)
+    return jobs.current_lifecycle(published, as_of)
 
 
 def stream_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """Each domain's conversion, recorded as its first managed purchase arrives."""
     published = _caught_up(jobs.track_conversions, _arrivals(spark, folder), Inputs(spark, folder).accounts())
-    return jobs.CONVERSIONS.read(published).where("first_managed_date IS NOT NULL")
+    return jobs.converted_domains(published)
 
 
 def stream_activity_spells(spark: SparkSession, folder: str) -> DataFrame:

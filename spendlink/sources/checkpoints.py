@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +16,12 @@ SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="spendlink-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
@@ -28,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not is_single_machine(spark):
                 raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
-            folder = tempfile.mkdtemp(prefix="spendlink-")
+            folder = _temporary_folder().name
         if not in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,6 +1,5 @@
 """CSV exports: a forgiving reader, a strict line parser that says what is wrong, and the dialect for writing."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.types import DateType, IntegralType, StructField, StructType
 from spendlink.functions.expressions import named, quoted, text_literal
 from spendlink.schemas import declared_names
 from spendlink.sources.checkpoints import checkpoint
+from spendlink.sources.files import escape_glob
 
 DATE_FORMAT = "M/d/yy"
 
@@ -60,7 +60,7 @@ def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> D
 
     A large file is read in splits. Each numbers its own lines, and then adds the sizes of the splits before it.
     """
-    paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", f"{folder}/{name}") for name in file_names]
+    paths = [escape_glob(f"{folder}/{name}") for name in file_names]
     lines = checkpoint(
         spark.read.text(paths, lineSep="\n").selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",

@@ -1,10 +1,16 @@
 """Small-file access through Hadoop's file system API, so that every path Spark can write works here too."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A path in which Spark's readers take no character as a wildcard."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on any Hadoop file system. Methods take paths relative to it."""
 
@@ -19,12 +25,14 @@ class Folder:
     def _at(self, relative: str):
         return self._path_class(f"{self.path}/{relative}")
 
+    def has(self, relative: str) -> bool:
+        return self._system.exists(self._at(relative))
+
     def children(self, relative: str = "") -> list[str]:
         """The names directly inside a subfolder; none if it does not exist."""
-        folder = self._at(relative)
-        if not self._system.exists(folder):
+        if not self.has(relative):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(folder))
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(relative)))
 
     def read_text(self, relative: str) -> str:
         stream = self._system.open(self._at(relative))

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendlink.schemas import SOURCE_TABLES, declared_names
+from spendlink.sources.files import escape_glob
 
 _STREAM_BYTES_PER_CORE = 256 * 2**20
 
@@ -32,6 +34,15 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, extra_colum
     return found.to(StructType([*schema, *(field for field in found.schema if field.name not in schema.names)]))
 
 
+def file_state(frames: Sequence[DataFrame]) -> int:
+    """A number that changes when a file behind one of the frames is added, removed or rewritten. No file is opened."""
+    paths = [escape_glob(unquote(path)) for frame in frames for path in frame.inputFiles()]
+    if not paths:
+        return 0
+    files = frames[0].sparkSession.read.load(paths, "binaryFile")
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int | None = None
 ) -> DataFrame:

@@ -30,6 +30,10 @@ _UNPARTITIONED = ""
 _log = logging.getLogger(__name__)
 
 
+def _version_file(version: int) -> str:
+    return f"{_VERSIONS}/{version:012d}.json"
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table's rows are: folders, relative to the warehouse, by partition value."""
@@ -150,6 +154,7 @@ class Warehouse:
         self._database = database
         self._folder = Folder(spark, root)
         self._superseded: dict[str, set[str]] = {}
+        self._newest_seen = 0
         self._publishing = threading.Lock()
 
     @property
@@ -158,12 +163,18 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The latest version. Tables read from one snapshot are consistent with each other."""
-        versions = [name for name in self._folder.children(_VERSIONS) if name.endswith(".json")]
-        if not versions:
+        version = self._newest_seen
+        if not version:
+            files = self._folder.children(_VERSIONS)
+            version = max((int(name.removesuffix(".json")) for name in files if name.endswith(".json")), default=0)
+        while self._folder.has(_version_file(version + 1)):
+            version += 1
+        if not version:
             return Snapshot(self.spark, self.root)
-        stored = json.loads(self._folder.read_text(f"{_VERSIONS}/{versions[-1]}"))
+        self._newest_seen = version
+        stored = json.loads(self._folder.read_text(_version_file(version)))
         tables = {name: Table(**table) for name, table in stored["tables"].items()}
-        return Snapshot(self.spark, self.root, stored["version"], tables, stored["notes"])
+        return Snapshot(self.spark, self.root, version, tables, stored["notes"])
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -200,10 +211,7 @@ class Warehouse:
             self.spark, self.root, latest.version + 1, latest.tables | update.tables, latest.notes | update.notes
         )
         tables = {name: asdict(table) for name, table in after.tables.items()}
-        self._folder.create_text(
-            f"{_VERSIONS}/{after.version:012d}.json",
-            json.dumps({"version": after.version, "tables": tables, "notes": after.notes}),
-        )
+        self._folder.create_text(_version_file(after.version), json.dumps({"tables": tables, "notes": after.notes}))
         for name, table in update.tables.items():
             if self._database and table.data_format == "parquet":
                 self._point_view(after, name)

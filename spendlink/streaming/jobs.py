@@ -8,9 +8,12 @@ Accounts are saved when a job starts, so that all its batches see one version of
 ``write_stream``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spendlink.functions.expressions import named
 from spendlink.matching.blocks import account_names
 from spendlink.matching.resolve import attach_account_id
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
@@ -20,7 +23,7 @@ from spendlink.operators.enrichment import NAME_KEYS, enrich_transactions, roll_
 from spendlink.plans.incremental import extend_name_links
 from spendlink.schemas import PURCHASES
 from spendlink.sources.checkpoints import checkpoint
-from spendlink.sources.warehouse import Update, Warehouse
+from spendlink.sources.warehouse import Snapshot, Update, Warehouse
 from spendlink.streaming.sink import RunningTable, write_stream
 
 MATCHED_ARRIVALS = "matched_arrivals"
@@ -49,8 +52,11 @@ def drop_resent_purchases(transactions: DataFrame, warehouse: Warehouse, interva
     def write(update: Update, batch: DataFrame) -> None:
         update.append(DISTINCT_PURCHASES, batch)
 
-    unseen = transactions.select(*PURCHASES.names).dropDuplicates()
-    return write_stream(unseen, warehouse, DISTINCT_PURCHASES, write, interval)
+    # Unlike ``dropDuplicates``, an aggregation collapses copies before the shuffle, so a purchase sent very often does
+    # not swamp one task. In a stream the current time is that of the batch, also when the batch is replayed.
+    batches = named(first_batch="min(current_timestamp())", last_batch="max(current_timestamp())")
+    unseen = transactions.groupBy(*PURCHASES.names).agg(*batches).where("first_batch = last_batch")
+    return write_stream(unseen.select(*PURCHASES.names), warehouse, DISTINCT_PURCHASES, write, interval, "update")
 
 
 def match_arrivals(
@@ -90,10 +96,7 @@ def track_penetration(
 def track_merchants(
     transactions: DataFrame, accounts: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep every merchant's lifetime totals current in ``MERCHANTS``.
-
-    A merchant's status changes when nothing arrives, so it is not stored; add it with ``marts.recency_status``.
-    """
+    """Keep every merchant's lifetime totals current in ``MERCHANTS``."""
     accounts = checkpoint(accounts)
 
     def write(update: Update, batch: DataFrame) -> None:
@@ -104,13 +107,15 @@ def track_merchants(
     return write_stream(staged, warehouse, MERCHANTS.name, write, interval)
 
 
+def current_lifecycle(published: Snapshot, as_of: date | None = None) -> DataFrame:
+    """The lifecycle mart from ``MERCHANTS``. A status changes when nothing arrives, so it is derived on reading."""
+    return marts.recency_status(MERCHANTS.read(published), as_of)
+
+
 def track_conversions(
     transactions: DataFrame, accounts: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each domain's first purchase and first managed purchase in ``CONVERSIONS``; late rows correct both.
-
-    A domain has converted once its ``first_managed_date`` is set.
-    """
+    """Keep each domain's first purchase and first managed purchase in ``CONVERSIONS``; late rows correct both."""
     accounts = checkpoint(accounts)
 
     def write(update: Update, batch: DataFrame) -> None:
@@ -121,6 +126,11 @@ def track_conversions(
     return write_stream(_staged(transactions, "merchant_domain"), warehouse, CONVERSIONS.name, write, interval)
 
 
+def converted_domains(published: Snapshot) -> DataFrame:
+    """The domains in ``CONVERSIONS`` that have had a managed purchase."""
+    return CONVERSIONS.read(published).where("first_managed_date IS NOT NULL")
+
+
 def track_activity_spells(transactions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each domain's trading spells current in ``SPELLS``. A late row may join two spells into one."""
 

@@ -43,7 +43,8 @@ class RunningTable:
     """A stored aggregate that takes in partial results batch by batch.
 
     Rewriting a large table for every small batch would dwarf all other work. So partial results wait in a side table,
-    which ``read`` merges in, until they amount to ``most_pending_share`` of the main one or to ``most_pending_batches``.
+    which ``read`` merges in, until they amount to ``most_pending_share`` of the main one or to
+    ``most_pending_batches``.
 
     Attributes:
         name: the main table.

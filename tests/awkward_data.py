@@ -9,7 +9,7 @@ from pathlib import Path
 
 from tests.helpers import write_sources
 
-BRANDS = ["Velmo", "Korrin Bay", "Zénith", "Ab", "Tarn & Oslo", "Дельта", "Quill Quill Press", "Orba Noodle Bar Express"]
+BRANDS = ["Velmo", "Korrin Bay", "Zénith", "Ab", "Tarn & Oslo", "Дельта", "Quill Quill Press", "Orba Noodle Bar To Go"]
 TRADES = ["", " Air", " Coffee", " Car Hire", " Holdings"]
 ODD_NAMES = [None, "", " ", "***", "0000", "Inc", "-inc", "🙂", "a,b", 'say "hi"', '"', "back\\slash\\", "#note"]
 ODD_NAMES += ["line\nbreak", "cr\r\nlf", "\rlone", "nul\0", "\N{BYTE ORDER MARK}mark"]
@@ -72,7 +72,10 @@ def _lines(rng: random.Random, header: str, kinds: str) -> list[dict]:
         fields = [rng.choice((bad if rng.random() < 0.07 else good)[kind]) for kind in kinds]
         text = ",".join(fields[: rng.choice([-1, *[len(fields)] * 20])])
         texts.append(rng.choice(["", "", "\N{BYTE ORDER MARK}"]) + text + rng.choice(["", "\r"]))
-    return [{"line_id": n, "file_name": f"part{n % 3}.csv", "line_no": n // 3 + 1, "line_text": t} for n, t in enumerate(texts)]
+    return [
+        {"line_id": number, "file_name": f"part{number % 3}.csv", "line_no": number // 3 + 1, "line_text": text}
+        for number, text in enumerate(texts)
+    ]
 
 
 def _embedding(rng: random.Random, name: str) -> list | None:
@@ -91,12 +94,14 @@ def write_awkward_sources(folder: Path, seed: int = 0) -> str:
     accounts = [_account(rng, companies) | {"id": _maybe(rng, *range(30))} for _ in range(170)]
     accounts += accounts[:10] + [{"company_name": name, "junk_col_1": " "} for name in companies[::3]]
     # These two get the same hashed id.
-    accounts += [{"company_name": "Twin ", "market": "NEW NORTH", "acv": 1}, {"company_name": "Twin NEW ", "market": "NORTH"}]
+    accounts.append({"company_name": "Twin ", "market": "NEW NORTH", "acv": 1})
+    accounts.append({"company_name": "Twin NEW ", "market": "NORTH"})
     merchants += [("Twin", 2), ("Twin NEW", 3)] * 3
 
     transactions = []
     for number in range(1_800):
         name, firm = merchants[0] if number % 3 == 0 else rng.choice(merchants)
+        domains = [f"d{firm}.test"] * 14 + [f"d{firm + 1}.test", f"x{number % 90}.test", "", None]
         transactions.append(
             {
                 "txn_id": rng.choice([number, number, number // 2, -7]),
@@ -104,14 +109,15 @@ def write_awkward_sources(folder: Path, seed: int = 0) -> str:
                 "txn_date": _maybe(rng, *(date(2022, 10, 1) + timedelta(rng.randrange(1_250)) for _ in range(8))),
                 "merchant_category": _maybe(rng, "Dining", "Travel"),
                 "merchant_name": name,
-                "merchant_domain": rng.choice([f"d{firm}.test"] * 14 + [f"d{firm + 1}.test", f"x{number % 90}.test", "", None]),
+                "merchant_domain": rng.choice(domains),
                 "spend": _maybe(rng, -400, 0, 100, rng.randrange(10_000), 10**12),
                 "market": "NORTH" if number % 3 == 0 else rng.choice([*MARKETS, "NOWHERE"]),
                 "region": _maybe(rng, "WEST", "EAST"),
                 "loaded_at": datetime(2023, 1, 1) + timedelta(days=rng.randrange(1_150), seconds=number),
             }
         )
-    transactions += transactions[:40] + [row | {"loaded_at": row["loaded_at"] + timedelta(200)} for row in transactions[30:70]]
+    transactions += transactions[:40]
+    transactions += [row | {"loaded_at": row["loaded_at"] + timedelta(200)} for row in transactions[30:70]]
 
     changes = [
         _account(rng, companies[:25] + firms[30:34] + [None])

@@ -84,7 +84,8 @@ class SqlModel:
     def __init__(self, folder: str):
         self._database = duckdb.connect(config={"threads": 1})
         atexit.register(self._database.close)
-        self._database.create_function("spelling_score", lambda a, b: brute_force.spelling_score(a, b), [str, str], float)
+        score = brute_force.spelling_score
+        self._database.create_function("spelling_score", lambda a, b: score(a, b), [str, str], float)
         for name in SOURCE_TABLES:
             self._database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
 
@@ -143,5 +144,5 @@ def sides(spark: SparkSession, merchants: Iterable[str], companies: Iterable[str
     """Names and companies of a single market."""
     return (
         frame(spark, "market string, merchant_name string", [("M", name) for name in merchants]),
-        frame(spark, "market string, company_name string, crm_id string", [("M", name, f"id {name}") for name in companies]),
+        frame(spark, "market string, company_name string, crm_id string", [("M", c, f"id {c}") for c in companies]),
     )

@@ -22,7 +22,8 @@ def test_from_csv_files_to_dashboards_and_exports(run, warehouse, tmp_path, caps
     )
     purchases = tmp_path / "purchases.csv"
     purchases.write_text(
-        "channel,date,merchant_category,merchant_subcategory,merchant_name,merchant_domain,currency,spend,market,region\n"
+        "channel,date,merchant_category,merchant_subcategory,merchant_name,merchant_domain,"
+        "currency,spend,market,region\n"
         "web,3/7/25,Travel,,Velmo Air Inc,velmo.test,X,100,north,WEST\n"
         "web,3/8/25,Travel,,VELMO-AIR,velmo.test,X,200,NORTH,WEST\n"
         "web,3/9/25,Travel,,Korrin Bay,korrin.test,X,700,NORTH,WEST\n"
@@ -30,7 +31,8 @@ def test_from_csv_files_to_dashboards_and_exports(run, warehouse, tmp_path, caps
     run("load", "accounts", inbox)
     run("refresh", "--transactions", purchases, "--as-of", "2025-04-30")
     run("dashboards", "--as-of", "2025-04-30")
-    assert rows_of(warehouse.read("executive_dashboard"), "unmanaged_opportunity", "weighted_penetration") == [(700, 0.3)]
+    headline = warehouse.read("executive_dashboard")
+    assert rows_of(headline, "unmanaged_opportunity", "weighted_penetration") == [(700, 0.3)]
     assert rows_of(warehouse.read("unmanaged_churn_risk"), "merchant_name") == [("Korrin Bay",)]
 
     run("match", "--transactions", purchases, "--hybrid-threshold", "9")

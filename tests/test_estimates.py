@@ -25,7 +25,8 @@ def test_merchant_counts_at_every_level(spark, folder):
     )
     enriched = Inputs(spark, folder).enriched()
     halves = [sketches.merchant_sketches(enriched.where(f"pmod(txn_id, 2) = {half}")) for half in (0, 1)]
-    for estimated in (merchants.approx_merchant_counts(spark, folder), sketches.merchant_counts(halves[0].union(halves[1]))):
+    from_halves = sketches.merchant_counts(halves[0].union(halves[1]))
+    for estimated in (merchants.approx_merchant_counts(spark, folder), from_halves):
         for estimate, truth in zip(rows_of(estimated), rows_of(exact), strict=True):
             assert estimate[:4] == truth[:4]
             for guess, count in zip(estimate[4:], truth[4:]):
@@ -33,7 +34,8 @@ def test_merchant_counts_at_every_level(spark, folder):
 
 
 def test_spend_quantiles_are_near_their_rank(spark, folder):
-    groups = "SELECT merchant_category, ownership_status, list(spend ORDER BY spend) FROM {} WHERE spend NOTNULL GROUP BY ALL"
+    groups = """SELECT merchant_category, ownership_status, list(spend ORDER BY spend)
+                FROM {} WHERE spend NOTNULL GROUP BY ALL"""
     exact = rows_of(sql_model(folder).table("enrich_transactions", groups))
     for estimate, (*keys, amounts) in zip(rows_of(merchants.approx_spend_quantiles(spark, folder)), exact, strict=True):
         assert estimate[:3] == (*keys, len(amounts))

@@ -44,7 +44,8 @@ def test_a_stopped_folder_load_continues_with_the_remaining_files(spark, warehou
 
     expected = [(name, line + 2, number * 1_000 + line) for number, name in enumerate(names) for line in range(300)]
     assert rows_of(warehouse.read(feed.table), "file_name", "line_no", "txn_id") == expected
-    assert rows_of(warehouse.read(feed.quarantine).drop("line_id")) == [(name, 302, "cut,short", "shape") for name in names]
+    quarantined = warehouse.read(feed.quarantine).drop("line_id")
+    assert rows_of(quarantined) == [(name, 302, "cut,short", "shape") for name in names]
 
 
 def test_loading_export_lines_again_adds_only_new_files(warehouse, inputs):

@@ -93,7 +93,8 @@ FIXED_PARTS = {
     models.impute_merchant_category: (
         "IF(predicted_category IN ('Dining', 'Travel'), confidence, NULL)",
         """SELECT merchant_name, first(kind ORDER BY kind IS NULL, uses DESC, kind) AS known_category
-           FROM (SELECT merchant_name, merchant_category AS kind, count(*) AS uses, min(txn_date) AS since FROM {} GROUP BY ALL)
+           FROM (SELECT merchant_name, merchant_category AS kind, count(*) AS uses, min(txn_date) AS since
+                 FROM {} GROUP BY ALL)
            WHERE merchant_name NOTNULL
            GROUP BY 1 HAVING known_category IS NULL OR (min(since) < '2025-01-01') IS NOT TRUE""",
     ),

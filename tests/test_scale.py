@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendlink.matching.duplicates import account_families
 from spendlink.operators.graphs import connected_components, spread_labels
 from spendlink.operators.joins import Bucketed, bucket_join, lookup
+from spendlink.operators.marts import MARTS
 from spendlink.operators.ordering import top_k_per_group, with_adjacent, with_position
 from spendlink.queries.catalog import all_queries
 from tests.helpers import assert_same, frame, plan_of, rows_of, session_settings
@@ -47,7 +48,8 @@ def test_a_crowded_bucket_is_shared_between_tasks(spark, as_if_large):
 def test_positions_are_gapless_across_ranges(spark, as_if_large):
     rows = spark.range(5_000).selectExpr("id", "IF(id % 3 = 0, NULL, hash(id) % 50) AS value")
     numbered = with_position(rows, [F.asc_nulls_last("value"), "id"])
-    assert rows_of(numbered, "position", "value", "id") == [(n, *row) for n, row in enumerate(rows_of(rows, "value", "id"), 1)]
+    expected = [(number, *row) for number, row in enumerate(rows_of(rows, "value", "id"), 1)]
+    assert rows_of(numbered, "position", "value", "id") == expected
     assert largest_task_share(numbered) < 0.25
 
 
@@ -60,7 +62,8 @@ def test_top_k_is_cut_before_the_shuffle(spark):
 def test_adjacent_rows_equal_a_plain_window(spark, later):
     rng = random.Random(5)
     times = [datetime(2025, 1, 1) + timedelta(minutes=n) for n in rng.sample(range(3_000), 400)]
-    rows = frame(spark, "key int, at timestamp_ntz, value int", [(rng.choice([1, 1, 2]), t, rng.choice([1, 2, None])) for t in times])
+    events = [(rng.choice([1, 1, 2]), time, rng.choice([1, 2, None])) for time in times]
+    rows = frame(spark, "key int, at timestamp_ntz, value int", events)
     plain = rows.selectExpr("*", f"{'lead' if later else 'lag'}(value) OVER (PARTITION BY key ORDER BY at) AS next_to")
     assert_same(with_adjacent(rows, "key", "at", "value", "next_to", later), plain)
 
@@ -88,7 +91,7 @@ def test_a_name_entered_very_often_forms_one_family_without_pairs(spark):
     assert rows_of(families) == [("Velmo #1000", 30_000, 1, 30_000)]
 
 
-@pytest.mark.parametrize("name", ["owner_performance", "ownership_penetration", "merchant_lifecycle", "conversion_lift"])
+@pytest.mark.parametrize("name", MARTS)
 def test_marts_stay_in_the_jvm_and_read_only_what_they_need(spark, data_dir, name):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(all_queries()[name](spark, str(data_dir / "sf0.001")))

@@ -11,7 +11,6 @@ from spendlink.matching import blocks
 from spendlink.matching.candidates import Tolerance, block_candidates
 from spendlink.matching.evaluation import link_review_sample
 from spendlink.matching.fuzzy import fuzzy_match
-from spendlink.matching.resolve import match_sides
 from spendlink.matching.settings import MatchSettings
 from spendlink.queries import matching
 from spendlink.queries.inputs import Inputs
@@ -54,7 +53,7 @@ def test_tiling_crowded_buckets_loses_no_candidate(spark, as_if_large):
 def test_candidates_are_a_small_part_of_all_pairs(spark, data_dir):
     inputs = Inputs(spark, str(data_dir / "sf0.1"))
     (possible,) = matching.market_blocks(spark, inputs.folder).selectExpr("sum(candidate_pairs)").first()
-    found = block_candidates(*match_sides(inputs.transactions(), inputs.accounts()), Tolerance.for_score(90))
+    found = block_candidates(*inputs.match_sides(), Tolerance.for_score(90))
     assert found.count() < 0.002 * possible
 
 
@@ -86,7 +85,9 @@ def test_thresholds_are_settings(spark):
     assert links(spark, *pair, fuzzy_threshold=85, jaccard_threshold=0.7) == {}
 
 
-@pytest.mark.parametrize("wrong", [{"fuzzy_threshold": 0}, {"jaccard_threshold": 1.5}, {"neighbors": 0}, {"fuzzy_weight": -1}])
+@pytest.mark.parametrize(
+    "wrong", [{"fuzzy_threshold": 0}, {"jaccard_threshold": 1.5}, {"neighbors": 0}, {"fuzzy_weight": -1}]
+)
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         MatchSettings(**wrong)
@@ -105,7 +106,8 @@ def test_sides_and_shared_markets(spark):
 
 def test_the_approximate_match_finds_nearly_the_same_links(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    exact, quick = set(rows_of(sql_model(folder).table("fuzzy_match"))), set(rows_of(matching.approx_fuzzy_match(spark, folder)))
+    exact = set(rows_of(sql_model(folder).table("fuzzy_match")))
+    quick = set(rows_of(matching.approx_fuzzy_match(spark, folder)))
     assert len(exact & quick) >= 0.95 * max(len(exact), len(quick))
 
 

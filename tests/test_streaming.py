@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from spendlink.operators.marts import recency_status
 from spendlink.queries.inputs import REPORT_DATE, Inputs
 from spendlink.schemas import SOURCE_TABLES
 from spendlink.sources.tables import read_stream
@@ -20,8 +19,8 @@ STREAMS = {
     "stream_activity_spells": (jobs.track_activity_spells, False, jobs.SPELLS.read),
     "stream_match_transactions": (jobs.match_arrivals, True, lambda s: s.read(jobs.MATCHED_ARRIVALS)),
     "stream_penetration": (jobs.track_penetration, True, jobs.PENETRATION.read),
-    "stream_merchant_lifecycle": (jobs.track_merchants, True, lambda s: recency_status(jobs.MERCHANTS.read(s), REPORT_DATE)),
-    "stream_conversions": (jobs.track_conversions, True, lambda s: jobs.CONVERSIONS.read(s).dropna(subset="company_name")),
+    "stream_merchant_lifecycle": (jobs.track_merchants, True, lambda s: jobs.current_lifecycle(s, REPORT_DATE)),
+    "stream_conversions": (jobs.track_conversions, True, jobs.converted_domains),
 }
 
 
@@ -39,7 +38,8 @@ def test_a_stream_survives_stops_before_and_after_publishing(spark, awkward, tmp
     def run() -> Warehouse:
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
         accounts = [Inputs(spark, awkward).accounts()] if takes_accounts else []
-        job(read_stream(spark, str(inbox), SOURCE_TABLES[source], bytes_per_batch=1), *accounts, warehouse).awaitTermination()
+        one_file_at_a_time = read_stream(spark, str(inbox), SOURCE_TABLES[source], bytes_per_batch=1)
+        job(one_file_at_a_time, *accounts, warehouse).awaitTermination()
         return warehouse
 
     with failing_call(Warehouse, "_publish", after_running=True):

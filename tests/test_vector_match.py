@@ -103,7 +103,7 @@ def test_a_callers_models_are_given_clean_names(spark):
         return lambda names: [[len(name), 1] for name in names]
 
     def scorer():
-        return lambda merchants, companies: [9.0 * (pair == ("velmo air", "the velmo air")) for pair in zip(merchants, companies)]
+        return lambda *columns: [9.0 * (pair == ("velmo air", "the velmo air")) for pair in zip(*columns)]
 
     names, companies = sides(spark, ["VELMO_AIR Inc"], ["Velmo Air", "The Velmo Air"])
     assert rows_of(embed_names(names, "merchant_name", encoder), "embedding") == [([9.0, 1.0],)]
@@ -121,7 +121,8 @@ def onnx_models(tmp_path) -> dict[str, str]:
 
 def test_onnx_models_run_on_the_executors(spark, onnx_models):
     encoder, scorer = onnx_models.values()
-    pairs = frame(spark, "merchant_name string, company_name string", [("Velmo Air", "The Velmo"), ("VELMO", "x")]).coalesce(1)
+    rows = [("Velmo Air", "The Velmo"), ("VELMO", "x")]
+    pairs = frame(spark, "merchant_name string, company_name string", rows).coalesce(1)
     for pooling, expected in {"first": [[2, 0], [2, 0]], "mean": [[1, 2], [2, 0]]}.items():
         embedded = embed_names(pairs, "merchant_name", pretrained.pretrained_encoder(encoder, pooling))
         assert [vector for (vector,) in rows_of(embedded, "embedding")] == expected
