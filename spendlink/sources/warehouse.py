@@ -224,9 +224,10 @@ class Warehouse:
 
     def _point_view(self, snapshot: Snapshot, name: str) -> None:
         table = snapshot.tables[name]
-        folders = ",".join(folder for group in table.folders.values() for folder in group)
+        folders = [folder for group in table.folders.values() for folder in group]
         if folders:
-            query = f"SELECT * FROM parquet.{quoted(f'{self.root}/{{{folders}}}')}"
+            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+            query = "SELECT * FROM parquet." + quoted(f"{self.root}/{pattern}")
         else:
             fields = StructType.fromJson(table.schema)
             nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in fields)
