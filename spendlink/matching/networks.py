@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from spendlink.functions.expressions import named
+from spendlink.matching.blocks import account_names
 from spendlink.matching.pairs import normalize_names
-from spendlink.operators.enrichment import NAME_KEYS, link_by_clean_name
+from spendlink.operators.enrichment import NAME_KEYS, CleanNameLinker
 from spendlink.operators.graphs import connected_components, spread_labels
 from spendlink.operators.joins import lookup
 from spendlink.sources.checkpoints import checkpoint
@@ -54,11 +55,14 @@ def propagate_links(staged: DataFrame, accounts: DataFrame, most_domains: int =
     sightings = checkpoint(normalize_names(seen, "merchant_name"))
     distinctive = _distinctive_names(sightings, most_domains).select("clean_name")
     usable = lookup(sightings.dropna(), distinctive, ["clean_name"], "semi", rescan=True).drop("clean_name")
-    memberships = link_by_clean_name(usable, accounts, ["company_name", "crm_id"]).select(
-        *named(
-            node=f"struct({', '.join(NAME_KEYS)})",
-            hub="struct(transaction_market, merchant_domain)",
-            label="IF(crm_id IS NULL, NULL, struct(company_name, crm_id))",
-        )
+    linked = CleanNameLinker(accounts, ["company_name", "crm_id"]).link(usable)
+    # The graph wants one plain value per name and per domain of a market, and JSON text can be turned back into both.
+    node, hub = (f"to_json(struct(transaction_market, {column}))" for column in ("merchant_name", "merchant_domain"))
+    reached = spread_labels(linked.select(*named(node=node, hub=hub, label="company_name"))).selectExpr(
+        f"json_tuple(node, 'transaction_market', 'merchant_name') AS ({', '.join(NAME_KEYS)})",
+        "label AS company_name",
+        "hops",
     )
-    return spread_labels(memberships).select("node.*", "label.*", "hops")
+    ids = account_names(accounts).withColumnRenamed("market", "transaction_market")
+    identified = lookup(reached, ids, ["transaction_market", "company_name"])
+    return identified.select(*NAME_KEYS, "company_name", "crm_id", "hops")

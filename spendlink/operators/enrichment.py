@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named, quoted
 from spendlink.functions.names import clean_name
-from spendlink.operators.joins import lookup
+from spendlink.operators.joins import Lookup, lookup
 from spendlink.schemas import ACCOUNT_COLUMNS, PURCHASES
 
 MANAGED = "ownership_status = 'Managed'"
@@ -60,26 +60,35 @@ def flag_ownership(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ownership_status", F.expr("IF(crm_id IS NULL, 'Unmanaged', 'Managed')"))
 
 
-def link_by_clean_name(rows: DataFrame, accounts: DataFrame, details: Sequence[str] = ACCOUNT_DETAILS) -> DataFrame:
-    """Add ``details`` of the account in ``transaction_market`` that has the clean name of ``merchant_name``.
+class CleanNameLinker:
+    """Finds the account in a row's ``transaction_market`` that has the clean name of its ``merchant_name``.
 
-    Among several, the one spelled exactly like the merchant wins, then the smallest name. Each of the two lookups has
+    Among several, the one spelled exactly like the merchant wins, then the smallest name. These are two lookups with
     one account per key, so many spellings on both sides never multiply.
     """
-    account = f"struct({', '.join(dict.fromkeys(['company_name', *details]))})"
-    candidates = (
-        stage_accounts(accounts)
-        .where("company_name IS NOT NULL AND crm_market IS NOT NULL")
-        .selectExpr("upper(crm_market) AS transaction_market", "company_name", f"{account} AS account")
-    )
-    identical = candidates.toDF(*NAME_KEYS, "identical")
-    alike = candidates.groupBy("transaction_market", *named(clean_name=clean_name("company_name"))).agg(
-        *named(alike="min(account)")
-    )
-    linked = rows.withColumn("clean_name", F.expr(clean_name("merchant_name")))
-    linked = lookup(lookup(linked, identical, NAME_KEYS), alike, ["transaction_market", "clean_name"])
-    chosen = linked.withColumn("account", F.expr("IF(clean_name != '', coalesce(identical, alike), NULL)"))
-    return chosen.selectExpr(*map(quoted, rows.columns), *(f"account.{column}" for column in details))
+
+    def __init__(self, accounts: DataFrame, details: Sequence[str] = ACCOUNT_DETAILS):
+        candidates = (
+            stage_accounts(accounts)
+            .where("company_name IS NOT NULL AND crm_market IS NOT NULL")
+            .selectExpr("upper(crm_market) AS transaction_market", "company_name", f"{_account(details)} AS account")
+        )
+        by_clean_name = candidates.groupBy("transaction_market", *named(clean_name=clean_name("company_name")))
+        self._details = details
+        self._identical = Lookup(candidates.toDF(*NAME_KEYS, "identical"), NAME_KEYS)
+        self._alike = Lookup(by_clean_name.agg(*named(alike="min(account)")), ["transaction_market", "clean_name"])
+
+    def link(self, rows: DataFrame) -> DataFrame:
+        """Add the account's details, or nulls, and ``ownership_status``."""
+        cleaned = rows.withColumn("clean_name", F.expr(clean_name("merchant_name")))
+        linked = self._alike.join(self._identical.join(cleaned))
+        chosen = linked.withColumn("account", F.expr("IF(clean_name != '', coalesce(identical, alike), NULL)"))
+        return flag_ownership(chosen.selectExpr(*map(quoted, rows.columns), *(f"account.{c}" for c in self._details)))
+
+
+def _account(details: Sequence[str]) -> str:
+    """The details as a struct that sorts by company name."""
+    return f"struct({', '.join(dict.fromkeys(['company_name', *details]))})"
 
 
 def roll_up(staged: DataFrame, *keys: Column | str) -> DataFrame:
@@ -90,9 +99,13 @@ def roll_up(staged: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def _is_rolled_up(rows: DataFrame) -> bool:
+    return "transaction_rows" in rows.columns
+
+
 def as_totals(rows: DataFrame) -> DataFrame:
     """Give single transactions the measures of ``roll_up``; totals pass as they are."""
-    if "transaction_rows" in rows.columns:
+    if _is_rolled_up(rows):
         return rows
     return rows.selectExpr("*", "1L AS transaction_rows", "txn_date AS first_date", "txn_date AS last_date")
 
@@ -108,25 +121,25 @@ def enrich_transactions(staged: DataFrame, accounts: DataFrame, details: Sequenc
     """Add account ``details`` and ``ownership_status`` to staged transactions; the base of every mart.
 
     Matched transactions are joined by their ``crm_id``. Where accounts share an id, the one in the transaction's
-    market is meant, so no row is ever doubled. Transactions without that column go through ``link_by_clean_name``,
+    market is meant, so no row is ever doubled. Transactions without that column go through a ``CleanNameLinker``,
     each name once however many rows carry it. ``staged`` may also be a ``roll_up``.
     """
     if "crm_id" not in staged.columns:
-        if "transaction_rows" in staged.columns:
-            return flag_ownership(link_by_clean_name(staged, accounts, details))
+        if _is_rolled_up(staged):
+            return CleanNameLinker(accounts, details).link(staged)
         names = staged.select(*NAME_KEYS).dropna().distinct()
-        return enrich_from_links(staged, link_by_clean_name(names, accounts, details), details)
+        return enrich_from_links(staged, CleanNameLinker(accounts, details).link(names), details)
     added = [column for column in details if column != "crm_id"]
     by_id = (
         stage_accounts(accounts)
         .where("crm_id IS NOT NULL")
         .groupBy("crm_id", *named(market="upper(crm_market)"))
-        .agg(*named(account=f"min(struct({', '.join(dict.fromkeys(['company_name', *added]))}))"))
+        .agg(*named(account=f"min({_account(added)})"))
         .groupBy("crm_id")
         .agg(*named(holders="sort_array(collect_list(struct(account, market)))"))
     )
     place = "greatest(array_position(holders.market, transaction_market), 1)"
-    linked = lookup(staged, by_id, ["crm_id"], rescan="transaction_rows" not in staged.columns)
+    linked = lookup(staged, by_id, ["crm_id"], rescan=not _is_rolled_up(staged))
     chosen = linked.withColumn("account", F.expr(f"element_at(holders, int({place})).account"))
     return flag_ownership(chosen.selectExpr(*map(quoted, staged.columns), *(f"account.{column}" for column in added)))
 
@@ -136,7 +149,7 @@ def changed_links(staged: DataFrame, old_accounts: DataFrame, new_accounts: Data
     totals = named(transaction_rows="count(*)", total_spend="sum(spend)")
     names = staged.dropna(subset=list(NAME_KEYS)).groupBy(*NAME_KEYS).agg(*totals)
     for state, accounts in (("old", old_accounts), ("new", new_accounts)):
-        linked = link_by_clean_name(names, accounts, ["company_name", "crm_id"])
+        linked = CleanNameLinker(accounts, ["company_name", "crm_id"]).link(names)
         names = linked.withColumnsRenamed({"company_name": f"{state}_company", "crm_id": f"{state}_crm_id"})
     return names.where("NOT (old_company <=> new_company AND old_crm_id <=> new_crm_id)").selectExpr(
         "transaction_market AS market",

@@ -7,6 +7,7 @@ not at all, and never twice.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spendlink.operators.joins import lookup
@@ -74,7 +75,8 @@ def _not_loaded(published: Snapshot, feed: Feed, rows: DataFrame) -> DataFrame:
 
 
 def _load(warehouse: Warehouse, feed: Feed, lines: DataFrame, files: DataFrame) -> None:
-    parsed = checkpoint(parse_lines(lines.to(EXPORT_LINES), feed.schema))
+    parsed = parse_lines(lines.to(EXPORT_LINES), feed.schema)
+    parsed = checkpoint(parsed.withColumn("line_text", F.expr("IF(reject_reason IS NULL, NULL, line_text)")))
     with warehouse.update() as update:
         update.append_all(
             {

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 from functools import cache, partial
 from typing import Any
 
@@ -56,8 +57,21 @@ def checkpoint_all(*frames: DataFrame) -> tuple[DataFrame, ...]:
     return tuple(at_once(frames[0].sparkSession, *(partial(checkpoint, frame) for frame in frames)))
 
 
-def checkpoint_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """``checkpoint``, also evaluating some aggregates in the same pass."""
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, for the state of a loop.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop these grow until
+    planning alone takes longer than the job. A table starts again from its true size.
+    """
+    path = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint_and_measure(
+    frame: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, /, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Save a frame, evaluating some aggregates in the same pass."""
     observation = Observation()
-    saved = checkpoint(frame.observe(observation, *named(**aggregates)))
+    saved = save(frame.observe(observation, *named(**aggregates)))
     return saved, observation.get

@@ -25,6 +25,10 @@ class Folder:
     def _at(self, relative: str):
         return self._path_class(f"{self.path}/{relative}")
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self._system.isFile(self._at(""))
+
     def has(self, relative: str) -> bool:
         return self._system.exists(self._at(relative))
 

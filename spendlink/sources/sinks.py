@@ -1,14 +1,14 @@
 """The ways in which jobs store a result."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
-from spendlink.functions.expressions import quoted
 from spendlink.sources.checkpoints import checkpoint_and_measure
-from spendlink.sources.warehouse import Update, Warehouse
+from spendlink.sources.warehouse import Snapshot, Update, Warehouse
 
 
 def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -53,11 +53,6 @@ def materialize(
     return rows
 
 
-def hash_buckets(spark: SparkSession, keys: Sequence[str], buckets: int | None = None) -> str:
-    """A partition expression that spreads keys evenly; by default over as many buckets as the cluster has cores."""
-    return f"pmod(xxhash64({', '.join(map(quoted, keys))}), {buckets or spark.sparkContext.defaultParallelism})"
-
-
 def merge_into(
     update: Update,
     name: str,
@@ -80,3 +75,48 @@ def merge_into(
     changes, found = checkpoint_and_measure(changes, touched=f"collect_set(string({partition_by}))")
     if touched := set(found["touched"]):
         update.replace_partitions(name, combine(current.read(name, touched), changes), touched)
+
+
+@dataclass(frozen=True)
+class RunningTable:
+    """A stored aggregate that takes in partial results batch by batch.
+
+    Rewriting a large table for every small batch would dwarf all other work. So partial results wait in a side table,
+    which ``read`` merges in, until they amount to ``most_pending_share`` of the main one or to
+    ``most_pending_batches``. For tools that read the main table directly, set the share to 0.
+
+    Attributes:
+        name: the main table.
+        merge: reduces stacked partial results to one row per group.
+    """
+
+    name: str
+    merge: Callable[[DataFrame], DataFrame]
+    most_pending_share: float = 0.1
+    most_pending_batches: int = 200
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.name}_pending"
+
+    def read(self, published: Snapshot) -> DataFrame:
+        """The current result."""
+        settled = published.read(self.name)
+        if not published.notes[self.name]["pending"]:
+            return settled
+        return self.merge(settled.unionByName(published.read(self._pending)))
+
+    def add(self, update: Update, partial: DataFrame) -> None:
+        """Take in the result for one batch."""
+        sizes = update.preview().notes.get(self.name)
+        if sizes is None:
+            self._settle(update, partial)
+            return
+        pending = [*sizes["pending"], update.append(self._pending, partial)]
+        update.notes[self.name] = sizes | {"pending": pending}
+        if sum(pending) > self.most_pending_share * sizes["settled"] or len(pending) >= self.most_pending_batches:
+            self._settle(update, self.read(update.preview()))
+
+    def _settle(self, update: Update, rows: DataFrame) -> None:
+        update.notes[self.name] = {"settled": update.replace(self.name, rows), "pending": []}
+        update.clear(self._pending, rows.schema)

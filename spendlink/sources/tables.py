@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendlink.schemas import SOURCE_TABLES, declared_names
-from spendlink.sources.files import escape_glob
+from spendlink.sources.files import Folder, escape_glob
 
 _STREAM_BYTES_PER_CORE = 256 * 2**20
 
@@ -52,9 +52,12 @@ def read_stream(
     """
     bytes_per_batch = bytes_per_batch or _STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-    # The file source takes a folder or a pattern, so the path is written as a pattern in case it is a single file.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    source = Folder(spark, path)
+    if source.is_file():
+        # The file source takes only a folder or a pattern.
+        parent, _, name = source.path.rpartition("/")
+        path = f"{parent}/{{{name}}}"
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)

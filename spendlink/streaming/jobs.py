@@ -19,12 +19,13 @@ from spendlink.matching.resolve import attach_account_id
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.operators import marts, trends
 from spendlink.operators.accounts import clean_accounts
-from spendlink.operators.enrichment import NAME_KEYS, enrich_transactions, roll_up, stage_transactions
+from spendlink.operators.enrichment import NAME_KEYS, CleanNameLinker, enrich_from_links, roll_up, stage_transactions
 from spendlink.plans.incremental import extend_name_links
 from spendlink.schemas import PURCHASES
 from spendlink.sources.checkpoints import checkpoint
+from spendlink.sources.sinks import RunningTable
 from spendlink.sources.warehouse import Snapshot, Update, Warehouse
-from spendlink.streaming.sink import RunningTable, write_stream
+from spendlink.streaming.sink import write_stream
 
 MATCHED_ARRIVALS = "matched_arrivals"
 DISTINCT_PURCHASES = "distinct_purchases"
@@ -54,8 +55,8 @@ def drop_resent_purchases(transactions: DataFrame, warehouse: Warehouse, interva
 
     # Unlike ``dropDuplicates``, an aggregation collapses copies before the shuffle, so a purchase sent very often does
     # not swamp one task. In a stream the current time is that of the batch, also when the batch is replayed.
-    batches = named(first_batch="min(current_timestamp())", last_batch="max(current_timestamp())")
-    unseen = transactions.groupBy(*PURCHASES.names).agg(*batches).where("first_batch = last_batch")
+    stamped = transactions.selectExpr(*PURCHASES.names, "current_timestamp() AS batch_time")
+    unseen = stamped.groupBy(*PURCHASES.names).agg(*named(is_new="min(batch_time) = max(batch_time)")).where("is_new")
     return write_stream(unseen.select(*PURCHASES.names), warehouse, DISTINCT_PURCHASES, write, interval, "update")
 
 
@@ -83,11 +84,11 @@ def track_penetration(
     transactions: DataFrame, accounts: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the penetration mart current in ``PENETRATION``."""
-    accounts = checkpoint(accounts)
+    linker = CleanNameLinker(checkpoint(accounts), ["crm_id"])
 
     def write(update: Update, batch: DataFrame) -> None:
-        totals = roll_up(marts.with_month(batch), *marts.PENETRATION_KEYS)
-        PENETRATION.add(update, marts.ownership_penetration(enrich_transactions(totals, accounts, ["crm_id"])))
+        enriched = enrich_from_links(batch, linker.link(batch.select(*NAME_KEYS).distinct()), ["crm_id"])
+        PENETRATION.add(update, marts.ownership_penetration(enriched))
 
     staged = _staged(transactions, "merchant_category", "transaction_region")
     return write_stream(staged, warehouse, PENETRATION.name, write, interval)
@@ -97,11 +98,10 @@ def track_merchants(
     transactions: DataFrame, accounts: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep every merchant's lifetime totals current in ``MERCHANTS``."""
-    accounts = checkpoint(accounts)
+    linker = CleanNameLinker(checkpoint(accounts), ["crm_id", "account_owner"])
 
     def write(update: Update, batch: DataFrame) -> None:
-        enriched = enrich_transactions(marts.merchant_totals(batch), accounts, ["crm_id", "account_owner"])
-        MERCHANTS.add(update, marts.merchant_summary(enriched))
+        MERCHANTS.add(update, marts.merchant_summary(linker.link(marts.merchant_totals(batch))))
 
     staged = _staged(transactions, "merchant_domain", "merchant_category")
     return write_stream(staged, warehouse, MERCHANTS.name, write, interval)
@@ -116,12 +116,10 @@ def track_conversions(
     transactions: DataFrame, accounts: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each domain's first purchase and first managed purchase in ``CONVERSIONS``; late rows correct both."""
-    accounts = checkpoint(accounts)
+    linker = CleanNameLinker(checkpoint(accounts), ["crm_id", "company_name", "account_owner"])
 
     def write(update: Update, batch: DataFrame) -> None:
-        details = ["crm_id", "company_name", "account_owner"]
-        enriched = enrich_transactions(roll_up(batch, "merchant_domain"), accounts, details)
-        CONVERSIONS.add(update, trends.domain_firsts(enriched))
+        CONVERSIONS.add(update, trends.domain_firsts(linker.link(roll_up(batch, "merchant_domain"))))
 
     return write_stream(_staged(transactions, "merchant_domain"), warehouse, CONVERSIONS.name, write, interval)
 

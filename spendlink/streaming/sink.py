@@ -1,12 +1,11 @@
-"""Write a stream to a warehouse exactly once, at a cost that follows the batch rather than the table."""
+"""Write a stream to a warehouse exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlink.sources.warehouse import Snapshot, Update, Warehouse
+from spendlink.sources.warehouse import Update, Warehouse
 
 
 def write_stream(
@@ -36,48 +35,3 @@ def write_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(publish)
     return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
-
-
-@dataclass(frozen=True)
-class RunningTable:
-    """A stored aggregate that takes in partial results batch by batch.
-
-    Rewriting a large table for every small batch would dwarf all other work. So partial results wait in a side table,
-    which ``read`` merges in, until they amount to ``most_pending_share`` of the main one or to
-    ``most_pending_batches``.
-
-    Attributes:
-        name: the main table.
-        merge: reduces stacked partial results to one row per group.
-    """
-
-    name: str
-    merge: Callable[[DataFrame], DataFrame]
-    most_pending_share: float = 0.1
-    most_pending_batches: int = 200
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.name}_pending"
-
-    def read(self, published: Snapshot) -> DataFrame:
-        """The current result."""
-        settled = published.read(self.name)
-        if not published.notes[self.name]["pending"]:
-            return settled
-        return self.merge(settled.unionByName(published.read(self._pending)))
-
-    def add(self, update: Update, partial: DataFrame) -> None:
-        """Take in the result for one batch."""
-        sizes = update.preview().notes.get(self.name)
-        if sizes is None:
-            self._settle(update, partial)
-            return
-        pending = [*sizes["pending"], update.append(self._pending, partial)]
-        update.notes[self.name] = sizes | {"pending": pending}
-        if sum(pending) > self.most_pending_share * sizes["settled"] or len(pending) >= self.most_pending_batches:
-            self._settle(update, self.read(update.preview()))
-
-    def _settle(self, update: Update, rows: DataFrame) -> None:
-        update.notes[self.name] = {"settled": update.replace(self.name, rows), "pending": []}
-        update.clear(self._pending, rows.schema)

@@ -86,6 +86,7 @@ class SqlModel:
         atexit.register(self._database.close)
         score = brute_force.spelling_score
         self._database.create_function("spelling_score", lambda a, b: score(a, b), [str, str], float)
+        atexit.register(self._database.remove_function, "spelling_score")
         for name in SOURCE_TABLES:
             self._database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
 

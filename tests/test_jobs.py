@@ -7,10 +7,12 @@ import pytest
 
 from spendlink.matching.blocks import account_names
 from spendlink.matching.settings import MatchSettings
+from spendlink.operators.changes import apply_changes
 from spendlink.plans import deliveries, incremental, loads, refresh
 from spendlink.queries.inputs import REPORT_DATE, Inputs
 from spendlink.schemas import PURCHASES
 from spendlink.sources.csv import read_csv
+from spendlink.sources.tables import file_state
 from spendlink.sources.warehouse import Warehouse
 from tests.helpers import SqlModel, assert_same, failing_call, frame, rows_of, session_settings, sql_model
 
@@ -120,6 +122,19 @@ def test_a_refresh_starts_over_once_finished_or_with_other_settings(warehouse, i
     assert (calls.count("write_accounts"), calls.count("write_marts")) == (3, 2)
 
 
+def test_a_rewritten_input_file_is_noticed(spark, tmp_path):
+    file = tmp_path / "day [1].csv"
+
+    def state() -> int:
+        return file_state([read_csv(spark, f"{tmp_path}/*.csv", PURCHASES)])
+
+    write_purchases(file, range(2))
+    before = state()
+    assert state() == before
+    write_purchases(file, range(3))
+    assert state() != before
+
+
 def test_one_layer_or_one_mart_can_be_built_alone(spark, warehouse, inputs):
     with warehouse.update() as update:
         assert refresh.write_marts(update, inputs.transactions(), inputs.accounts(), layers=["staging"]) == {}
@@ -132,9 +147,10 @@ def test_one_layer_or_one_mart_can_be_built_alone(spark, warehouse, inputs):
 
 def test_account_edits_survive_a_stop_and_a_replay(warehouse, inputs):
     changes, expected = inputs.read("crm_account_changes"), sql_model(inputs.folder).table("upsert_accounts")
-    with failing_call(incremental, "merge_into", number=3):
+    with failing_call(incremental, "merge_account_changes", number=3, after_running=True):
         incremental.upsert_accounts(warehouse, inputs.accounts(), changes, CUTOFFS)
-    assert not warehouse.read(incremental.ACCOUNT_VERSIONS).isEmpty()
+    two_batches = apply_changes(inputs.accounts(), changes.where(f"loaded_at < '{CUTOFFS[1]}'"))
+    assert_same(incremental.current_accounts(warehouse.snapshot()), two_batches)
     assert_same(incremental.upsert_accounts(warehouse, inputs.accounts(), changes, CUTOFFS), expected)
     with warehouse.update() as update:
         incremental.merge_account_changes(update, changes.where("loaded_at < '2025-04-01'"))

@@ -76,11 +76,13 @@ def test_components_of_a_long_path_and_a_hub_split_over_many_tasks(spark):
     assert dict(rows_of(found)) == dict.fromkeys(range(1, 400), 0) | dict.fromkeys([*range(1_001, 1_300), 1_500], 1_000)
 
 
-def test_labels_travel_any_distance_and_the_nearest_then_smallest_wins(spark):
-    sources = {0: "b", 36: "a"}
-    chain = [(node, hub, sources.get(node)) for node in range(37) for hub in (node, node + 1)]
-    found = spread_labels(frame(spark, "node int, hub int, label string", [*chain, (99, 99, None)]))
-    assert rows_of(found) == [(node, "b" if node < 18 else "a", min(node, 36 - node)) for node in range(37)]
+@pytest.mark.parametrize(("last", "small_component"), [(36, 0), (36, 1_000), (5_000, 100_000)])
+def test_labels_travel_any_distance_and_the_nearest_then_smallest_wins(spark, last, small_component):
+    sources, nodes = {0: "b", last: "a"}, range(last + 1)
+    chain = [(node, hub, sources.get(node)) for node in nodes for hub in (-node - 1, -node - 2)]
+    memberships = frame(spark, "node int, hub int, label string", [*chain, (9_999, -9_999, None)])
+    expected = [(node, "b" if node < last / 2 else "a", min(node, last - node)) for node in nodes]
+    assert rows_of(spread_labels(memberships, small_component)) == expected
 
 
 def test_a_name_entered_very_often_forms_one_family_without_pairs(spark):

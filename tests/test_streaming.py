@@ -6,10 +6,10 @@ import pytest
 
 from spendlink.queries.inputs import REPORT_DATE, Inputs
 from spendlink.schemas import SOURCE_TABLES
+from spendlink.sources.sinks import RunningTable
 from spendlink.sources.tables import read_stream
 from spendlink.sources.warehouse import Warehouse
 from spendlink.streaming import jobs
-from spendlink.streaming.sink import RunningTable
 from tests.helpers import assert_same, failing_call, rows_of, sql_model
 
 # Per expected result: the job, whether it takes accounts, and how its table is read.

@@ -1,5 +1,8 @@
 """The vector pass: encoders, neighbor search, reranking and the choice of a link."""
 
+import sys
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -129,6 +132,17 @@ def test_onnx_models_run_on_the_executors(spark, onnx_models):
     assert rows_of(rerank_pairs(pairs, pretrained.pretrained_scorer(scorer)), "rerank_score") == [(0.0,), (7.5,)]
 
 
+def test_other_models_are_loaded_by_sentence_transformers(monkeypatch):
+    made_up = SimpleNamespace(
+        SentenceTransformer=lambda model: SimpleNamespace(encode=lambda names: (model, names)),
+        CrossEncoder=lambda model: SimpleNamespace(predict=lambda pairs: (model, pairs)),
+    )
+    monkeypatch.setitem(sys.modules, "sentence_transformers", made_up)
+    names = np.array(["velmo"], object)
+    assert pretrained.pretrained_encoder("some-encoder")()(names) == ("some-encoder", ["velmo"])
+    assert pretrained.pretrained_scorer("some-scorer")()(names, names) == ("some-scorer", [("velmo", "velmo")])
+
+
 def test_configured_models_link_only_what_spelling_missed(spark, tmp_path, onnx_models):
     folder = write_sources(
         tmp_path / "tables",
