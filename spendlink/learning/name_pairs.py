@@ -10,9 +10,11 @@ from spendlink.matching.blocks import NAME, PAIR, with_crm_id
 from spendlink.matching.candidates import Tolerance, block_candidates
 from spendlink.matching.neighbors import approx_knn_join
 from spendlink.matching.pairs import with_clean_names
+from spendlink.matching.settings import DEFAULT_SETTINGS
 from spendlink.matching.vectors import VectorSource
 from spendlink.operators.joins import spread
 from spendlink.operators.ordering import best_per_group
+from spendlink.session import at_once
 
 _CANDIDATES_BY_VECTOR = 3
 
@@ -77,20 +79,21 @@ def score_pairs(pairs: DataFrame, model: logistic.Model) -> DataFrame:
     return logistic.with_probability(_with_features(pairs), model, "match_probability")
 
 
+def plausible_pairs(names: DataFrame, companies: DataFrame, vectors: VectorSource | None = None) -> DataFrame:
+    """For each name, the companies spelled like it and the few nearest by vector. Both inputs are read twice."""
+    tolerance = Tolerance.for_score(DEFAULT_SETTINGS.fuzzy_threshold).narrowed()
+    by_spelling, by_vector = at_once(
+        names.sparkSession,
+        lambda: block_candidates(names, companies, tolerance),
+        lambda: approx_knn_join(names, companies, vectors, _CANDIDATES_BY_VECTOR).select(*PAIR),
+    )
+    return spread(by_vector.union(by_spelling), *PAIR).distinct()
+
+
 def learned_name_match(
-    names: DataFrame,
-    companies: DataFrame,
-    model: logistic.Model,
-    vectors: VectorSource | None = None,
-    min_probability: float = 0.5,
+    names: DataFrame, companies: DataFrame, pairs: DataFrame, model: logistic.Model, min_probability: float = 0.5
 ) -> DataFrame:
-    """Every name with its most probable company, or with nulls if none is probable enough.
-
-    The candidates are the companies spelled like the name, and the few nearest by vector. Both inputs are read twice.
-    """
-    by_spelling = block_candidates(names, companies, Tolerance.for_score(90))
-    by_vector = approx_knn_join(names, companies, vectors, _CANDIDATES_BY_VECTOR).select(*PAIR)
-    candidates = spread(by_spelling.union(by_vector), *PAIR).distinct()
-    best = best_per_group(score_pairs(candidates, model), NAME, [F.desc("match_probability"), "company_name"])
+    """Every name with the most probable company among its ``pairs``, or with nulls if none is probable enough."""
+    best = best_per_group(score_pairs(pairs, model), NAME, [F.desc("match_probability"), "company_name"])
     links = with_crm_id(best.where(f"match_probability >= {min_probability}D"), companies)
     return names.join(links, list(NAME), "left").select(*PAIR, "crm_id", "match_probability")

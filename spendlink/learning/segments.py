@@ -20,10 +20,11 @@ def cluster_names(vectors: DataFrame, clusters: int = 20, seed: int = 0) -> tupl
     # K-means seeds itself by row position, so the rows are put in an order that depends only on the names.
     arranged = l2_normalize(spread(vectors, "raw_name").sortWithinPartitions("raw_name"))
     points, found = checkpoint_and_measure(
-        arranged.where("exists(embedding, x -> x != 0)").select("raw_name", "unit_vector"), names="count(*)"
+        arranged.where("exists(embedding, x -> x != 0)").select("raw_name", "unit_vector"),
+        differ="min(hash(unit_vector)) < max(hash(unit_vector))",
     )
     points = points.withColumn("features", array_to_vector("unit_vector"))
-    if found["names"]:
+    if found["differ"]:
         members = KMeans(k=clusters, seed=seed, maxIter=15, predictionCol="cluster_id").fit(points).transform(points)
     else:
         members = points.withColumn("cluster_id", F.lit(0))

@@ -19,7 +19,7 @@ remain are scored on their whole names.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_letters
 
 from pyspark.sql import DataFrame
@@ -54,7 +54,7 @@ class Tolerance:
         shared_words: least share of one name's distinct words, by length, that the other has too.
         contained: least similarity of one name to a window of the other.
         contained_sorted: whether that also counts after sorting the words.
-        length_ratio: how many times longer the containing name can be, if that is limited.
+        length_ratio: how many times longer than the other a name can be, if that is limited.
     """
 
     letters: float
@@ -75,6 +75,10 @@ class Tolerance:
         shared_words = reordered / (2 - reordered) if reordered <= 1 else None
         return cls(needed, shared_words, contained if contained <= 1 else None)
 
+    def narrowed(self, letters: float = 0.95) -> "Tolerance":
+        """A cheaper tolerance that allows about one typo in twenty letters, which covers nearly all real links."""
+        return replace(self, letters=max(self.letters, letters))
+
 
 def block_candidates(names: DataFrame, companies: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Distinct pairs of a name and a company of its market, among them all that are within ``tolerance``."""
@@ -101,6 +105,9 @@ def block_candidates(names: DataFrame, companies: DataFrame, tolerance: Toleranc
     # than their ``spare`` together. A name without a spare asks nothing of its partner.
     overdrawn = "coalesce(bit_count({0}_low & ~{1}_low) + bit_count({0}_high & ~{1}_high) - {0}_spare, 0)"
     fits = F.expr(f"{overdrawn.format('a', 'b')} + {overdrawn.format('b', 'a')} <= 0")
+    if tolerance.length_ratio:
+        lengths = "length(merchant_name), length(company_name)"
+        fits &= F.expr(f"greatest({lengths}) <= {tolerance.length_ratio}L * least({lengths})")
     return spread(bucket_join(left, right, fits).select(*PAIR), *PAIR).distinct()
 
 
@@ -123,6 +130,7 @@ def _profiles(sides: DataFrame, tolerance: Tolerance) -> DataFrame:
     return (
         spread(sides.where("name != ''"), "market", "name")
         .selectExpr("*", f"{words('name')} AS words", "array_distinct(words) AS word_set")
+        .withColumn("may_miss", F.expr(f"length(array_join(word_set, ' ')) * {1 - (tolerance.shared_words or 0)}D"))
         .selectExpr(
             *sides.columns,
             f"transform(transform({forms}, form -> {class_bits}), bits -> {tally}) AS letters",
@@ -145,10 +153,11 @@ def _runs(text: str, width: int | str, count: int | str = 1, step: int | str = 1
 def _word_runs(tolerance: Tolerance) -> Iterator[str]:
     if tolerance.shared_words is None:
         return
-    may_miss = f"length(array_join(word_set, ' ')) * {1 - tolerance.shared_words}D"
-    longer_words = "aggregate(word_set, 0, (n, v) -> IF((length(v), v) > (length(w), w), n + length(v) + 1, n))"
-    sought = f"filter(word_set, w -> {longer_words} <= {may_miss})"
-    yield f"transform({sought}, w -> {_runs('w', _WORD, spare=may_miss)})"
+    longest_first = "sort_array(transform(word_set, w -> struct(-length(w), w AS word))).word"
+    # Words are taken, each with its space, for as long as all taken so far might be missing.
+    take = "(t, w) -> IF(t.length <= may_miss, struct(t.length + length(w) + 1 AS length, t.count + 1 AS count), t)"
+    needed = f"aggregate({longest_first}, struct(0 AS length, 0 AS count), {take}).count"
+    yield f"transform(slice({longest_first}, 1, {needed}), w -> {_runs('w', _WORD, spare='may_miss')})"
     yield f"transform(word_set, w -> {_runs('w', _WORD)})"
 
 

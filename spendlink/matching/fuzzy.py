@@ -1,7 +1,5 @@
 """The first matching pass: link by spelling."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,6 @@ from spendlink.matching.pairs import score_fuzzy, validate_pairs
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.operators.ordering import best_per_group
 
-# Names that differ by more letters than this allows seldom pass validation unless they also share words.
-_QUICK_LETTER_SIMILARITY = 0.95
-
 
 def fuzzy_match(names: DataFrame, companies: DataFrame, settings: MatchSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Link each name to the best-spelled company of its market, if that one scores enough and validates.
@@ -26,8 +21,7 @@ def fuzzy_match(names: DataFrame, companies: DataFrame, settings: MatchSettings
 
 def approx_fuzzy_match(names: DataFrame, companies: DataFrame, settings: MatchSettings = DEFAULT_SETTINGS) -> DataFrame:
     """``fuzzy_match`` over fewer and narrower buckets. Scores are true, but a few badly misspelled names are missed."""
-    exact = Tolerance.for_score(settings.fuzzy_threshold)
-    return _best_links(names, companies, replace(exact, letters=max(exact.letters, _QUICK_LETTER_SIMILARITY)), settings)
+    return _best_links(names, companies, Tolerance.for_score(settings.fuzzy_threshold).narrowed(), settings)
 
 
 def _best_links(names: DataFrame, companies: DataFrame, tolerance: Tolerance, settings: MatchSettings) -> DataFrame:

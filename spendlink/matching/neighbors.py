@@ -5,6 +5,7 @@ its best few companies per name, so no task holds a whole market and pairs never
 multiplies every name with every company; the approximate one first narrows each name down to a few cells.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -26,6 +27,7 @@ from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
 TILE_ROWS = 32_768
 _LEAST_NAMES_PER_TILE = 1_500
 _NAMES_PER_STEP = 128
+_COMPANIES_PER_CELL = 100
 _MOST_CELLS = 16_384
 _NEIGHBORS = "market string, merchant_name string, company_name string, neighbor_rank int, cosine double"
 
@@ -44,7 +46,7 @@ def knn_join(
     """
     sides = both_sides(names, companies)
     tiling, shape = checkpoint_and_measure(_tiling(sides, ["market"], tile_rows), widest="max(company_tiles)")
-    found = _search(with_vectors(sides, "name", vectors), tiling, ["market"], k, min_cosine, always=1)
+    found = _search(with_vectors(sides, "name", vectors), tiling, ["market"], k, min_cosine, keep_nearest=True)
     if shape["widest"] == 1:
         return found
     return _merge(found, k).where(f"neighbor_rank = 1 OR cosine >= {min_cosine}D")
@@ -58,20 +60,21 @@ def approx_knn_join(
     min_cosine: float = 0.5,
     whole_market_up_to: int = 2_000,
 ) -> DataFrame:
-    """Up to ``k`` near companies of each name, with true cosines; at least 97% of those above 0.7 are expected.
+    """Up to ``k`` companies of each name that reach ``min_cosine``, with their true cosines.
 
-    A cell is a fixed random direction, and each vector joins the few cells that it points to most. Near vectors very
-    likely share one. Cells grow in number with the market, so the share of it that a name meets keeps falling. A
-    market with no more than ``whole_market_up_to`` companies is cheaper to search as one cell.
+    A cell is a fixed random direction, and each vector joins the few cells that it points to most. Two vectors at a
+    cosine of 0.7 share a cell about 99 times in 100, and nearer ones more often still. Larger markets get more cells,
+    until a name meets about 4% of its market. One with no more than ``whole_market_up_to`` companies is cheaper to
+    search as a single cell.
     """
     sides = both_sides(names, companies)
-    growing = f"int(least(pow(2, floor(log2(count(*) / 8 + 1))), {_MOST_CELLS}))"
+    growing = f"int(least(pow(2, floor(log2(count(*) / {_COMPANIES_PER_CELL} + 8))), {_MOST_CELLS}))"
     cells = companies.groupBy("market").agg(*named(cells=f"IF(count(*) > {whole_market_up_to}, {growing}, 1)"))
     assign = F.pandas_udf(_nearest_cells, ArrayType(IntegerType()))
     points = lookup(with_vectors(sides, "name", vectors), cells, ["market"], "inner")
     placed = checkpoint(spread(points, "name").withColumn("cells", assign("embedding", "cells")))
     by_cell, block = placed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell"), ["market", "cell"]
-    found = _search(by_cell, _tiling(by_cell, block, TILE_ROWS), block, k, min_cosine, always=0)
+    found = _search(by_cell, _tiling(by_cell, block, TILE_ROWS), block, k, min_cosine, keep_nearest=False)
     return _merge(found.groupBy(*PAIR).agg(*named(cosine="max(cosine)")), k)
 
 
@@ -90,7 +93,7 @@ def _tiling(sides: DataFrame, block: Sequence[str], tile_rows: int) -> DataFrame
 
 
 def _search(
-    points: DataFrame, tiling: DataFrame, block: Sequence[str], k: int, min_cosine: float, always: int
+    points: DataFrame, tiling: DataFrame, block: Sequence[str], k: int, min_cosine: float, keep_nearest: bool
 ) -> DataFrame:
     """Send each name along one row of its block's tiles and each company down one column, and search every tile."""
     first_of_row = "pmod(xxhash64(name), name_tiles) * company_tiles"
@@ -100,7 +103,7 @@ def _search(
         *block, "name", "is_company", "embedding", f"explode(IF(is_company, {column}, {row})) AS tile"
     )
     grouped = spread(tiles, *block, "tile").groupBy(*block, "tile")
-    return grouped.applyInArrow(lambda tile: _nearest_in_tile(tile, k, min_cosine, always), _NEIGHBORS)
+    return grouped.applyInArrow(lambda tile: _nearest_in_tile(tile, k, min_cosine, keep_nearest), _NEIGHBORS)
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
@@ -108,12 +111,8 @@ def _merge(found: DataFrame, k: int) -> DataFrame:
     return best.select(*PAIR, "neighbor_rank", "cosine")
 
 
-def _unit_matrix(points: pa.Table) -> np.ndarray:
-    return unit_rows(pc.list_flatten(points["embedding"]).to_numpy().reshape(len(points), -1))
-
-
 def _contenders(
-    names: np.ndarray, companies: np.ndarray, k: int, min_cosine: float, always: int
+    names: np.ndarray, companies: np.ndarray, k: int, min_cosine: float, keep_nearest: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers, in row order, of the pairs that single precision cannot rule out."""
     cosines = names @ companies.T
@@ -121,29 +120,29 @@ def _contenders(
     stretches = np.arange(0, len(companies), 1 + len(companies) // (8 * k))
     peaks = np.sort(np.maximum.reduceat(cosines, stretches, axis=1))[:, -k:]
     floor = np.maximum(peaks[:, 0], np.float32(min_cosine))
-    if always:
+    if keep_nearest:
         floor = np.minimum(floor, peaks[:, -1])
     # The margin covers ties at six decimals, and the worst error of two single-precision products.
     margin = 2e-6 + 2 * (names.shape[1] + 2) * np.finfo(np.float32).eps
     return np.divmod(np.flatnonzero(cosines >= floor[:, None] - margin), len(companies))
 
 
-def _nearest_in_tile(tile: pa.Table, k: int, min_cosine: float, always: int) -> pa.Table:
-    """Each name's ``k`` nearest companies. All but the first ``always`` of them, 0 or 1, must reach ``min_cosine``."""
+def _nearest_in_tile(tile: pa.Table, k: int, min_cosine: float, keep_nearest: bool) -> pa.Table:
+    """Each name's ``k`` nearest companies that reach ``min_cosine``; with ``keep_nearest``, at least the nearest."""
     # With companies first and in name order, a lower row number breaks ties in favor of the smaller name.
     tile = tile.sort_by([("is_company", "descending"), ("name", "ascending")])
     count = pc.sum(tile["is_company"]).as_py()
-    exact = _unit_matrix(tile)
+    exact = unit_rows(pc.list_flatten(tile["embedding"]).to_numpy().reshape(len(tile), -1))
     rough = exact.astype(np.float32)
     found = [(np.empty(0, int),) * 3 + (np.empty(0),)]
     for start in range(count, len(tile) if count else 0, _NAMES_PER_STEP):
         names = slice(start, start + _NAMES_PER_STEP)
-        rows, columns = _contenders(rough[names], rough[:count], k, min_cosine, always)
+        rows, columns = _contenders(rough[names], rough[:count], k, min_cosine, keep_nearest)
         needed, places = np.unique(columns, return_inverse=True)
         cosines = (exact[names] @ exact[needed].T)[rows, places].round(6) + 0.0
         order = np.lexsort((columns, -cosines, rows))
         ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-        keep = (ranks <= always) | ((ranks <= k) & (cosines[order] >= min_cosine))
+        keep = ((ranks == 1) & keep_nearest) | ((ranks <= k) & (cosines[order] >= min_cosine))
         found.append((start + rows[keep], columns[order][keep], ranks[keep], cosines[order][keep]))
     rows, columns, ranks, cosines = map(np.concatenate, zip(*found))
     return pa.table(
@@ -163,8 +162,8 @@ def _nearest_cells(embeddings: pd.Series, cell_counts: pd.Series) -> pd.Series:
         rows = np.flatnonzero(cell_counts == cells)
         points = np.stack(embeddings.iloc[rows].tolist())
         directions = unit_rows(np.random.default_rng(0).standard_normal((cells, points.shape[1]))).astype(np.float32)
-        # With this many cells each, two vectors at a cosine of 0.7 share one about 97 times in 100.
-        joined = min(cells, round(2.2 * cells**0.25))
+        # Found by simulation to keep the chance of sharing a cell the same at any number of cells.
+        joined = min(cells, math.ceil(2.2 * cells**0.25))
         for part in np.array_split(np.arange(len(rows)), 1 + len(rows) // _NAMES_PER_STEP):
             nearest = np.argpartition(points[part] @ directions.T, -joined, axis=1)[:, -joined:]
             for row, own_cells in zip(rows[part].tolist(), nearest.tolist()):

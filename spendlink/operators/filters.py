@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named
+from spendlink.operators.joins import Bucketed, bucket_join
 
 # Ownership labels found in older data and saved views, and what they are called now.
 OLD_OWNERSHIP_LABELS = {"Owned": "Managed", "Unowned": "Unmanaged"}
@@ -54,46 +55,43 @@ def relabel_ownership(rows: DataFrame, column: str = "ownership_status") -> Data
     return rows.replace(OLD_OWNERSHIP_LABELS, subset=[column])
 
 
-def saved_view_totals(lifecycle: DataFrame, saved_filters: DataFrame) -> DataFrame:
-    """Merchants, domains and spend under every saved view, in one pass over the lifecycle mart.
-
-    A merchant passes a view if each field that the view names has one of the ticked values; fields that no longer
-    exist are ignored. Merchants are joined to views on each view's most selective field, and the other fields, which
-    have only a few values, are then checked. Views with no spend to sum are dropped.
-    """
+def _view_anchors(saved_filters: DataFrame) -> DataFrame:
+    """One row per ticked value of each view's most selective field, with the ticks of its few-valued fields."""
     relabeled = " ".join(f"WHEN field_value = '{old}' THEN '{new}'" for old, new in OLD_OWNERSHIP_LABELS.items())
     value = f"CASE WHEN field_name != 'ownership_status' THEN field_value {relabeled} ELSE field_value END"
     numbers = " ".join(f"WHEN '{field}' THEN {number}" for number, field in enumerate(VIEW_FIELDS))
-    # Ignored fields all become one extra field, whose only value every merchant has.
+    # Fields that no longer exist all become one extra field, whose only value every merchant has.
+    retired = len(VIEW_FIELDS)
     ticks = (
-        saved_filters.withColumn("field", F.expr(f"CASE field_name {numbers} ELSE {len(VIEW_FIELDS)} END"))
-        .selectExpr("view_name", f"struct(field, IF(field < {len(VIEW_FIELDS)}, {value}, NULL) AS value) AS tick")
+        saved_filters.withColumn("field", F.expr(f"CASE field_name {numbers} ELSE {retired} END"))
+        .selectExpr("view_name", f"struct(field, IF(field = {retired}, NULL, {value}) AS value) AS tick")
         .distinct()
     )
     views = ticks.groupBy("view_name").agg(
-        *named(
-            anchor="min(tick.field)",
-            checked=f"collect_set(tick) FILTER (WHERE tick.field BETWEEN 1 AND {len(VIEW_FIELDS) - 1})",
-        )
-    )
-    anchors = (
-        ticks.join(views, "view_name")
-        .where("tick.field = anchor")
-        .selectExpr("view_name", "tick", "checked", "size(array_distinct(checked.field)) AS checked_fields")
+        *named(anchor="min(tick.field)", checked=f"collect_set(tick) FILTER (WHERE tick.field NOT IN (0, {retired}))")
     )
+    return ticks.join(views, "view_name").where("tick.field = anchor").drop("anchor")
+
+
+def saved_view_totals(lifecycle: DataFrame, saved_filters: DataFrame) -> DataFrame:
+    """Merchants, domains and spend under every saved view. Views with no spend to sum are dropped.
+
+    A merchant passes a view if each field that the view names has one of the ticked values; fields that no longer
+    exist are ignored. Merchants meet only the views whose most selective field they pass.
+    """
     own_ticks = [f"struct({n} AS field, {column} AS value)" for n, column in enumerate([*VIEW_FIELDS, "string(NULL)"])]
+
+    def by_own_tick(rows: DataFrame) -> DataFrame:
+        ticked = rows.selectExpr("*", f"explode(array({', '.join(own_ticks)})) AS own_tick")
+        return ticked.selectExpr("*", "xxhash64(own_tick) AS bucket")
+
+    anchors = Bucketed(_view_anchors(saved_filters), lambda rows: rows.selectExpr("*", "xxhash64(tick) AS bucket"))
     fields_passed = " + ".join(f"int(array_contains(checked, {tick}))" for tick in own_ticks[1:-1])
-    return (
-        lifecycle.selectExpr("*", f"explode(array({', '.join(own_ticks)})) AS tick")
-        .join(anchors, "tick")
-        .where(f"{fields_passed} = checked_fields")
-        .groupBy("view_name")
-        .agg(
-            *named(
-                merchants="count(*)",
-                domains="count(DISTINCT merchant_domain)",
-                total_lifetime_spend="sum(total_lifetime_spend)",
-            )
-        )
-        .where("total_lifetime_spend IS NOT NULL")
+    passes = F.expr(f"own_tick = tick AND {fields_passed} = size(array_distinct(checked.field))")
+    totals = named(
+        merchants="count(*)",
+        domains="count(DISTINCT merchant_domain)",
+        total_lifetime_spend="sum(total_lifetime_spend)",
     )
+    passing = bucket_join(Bucketed(lifecycle, by_own_tick), anchors, passes)
+    return require_values(passing.groupBy("view_name").agg(*totals), ["total_lifetime_spend"])

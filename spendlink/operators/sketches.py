@@ -47,7 +47,10 @@ def merchant_counts(sketches: DataFrame) -> DataFrame:
 
 
 def spend_quantiles(enriched: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Median, 90th and 99th percentile purchase per category and status, each off by at most 1/``accuracy`` in rank."""
+    """Median, 90th and 99th percentile purchase per category and status, each off by at most 1/``accuracy`` in rank.
+
+    The summary holds amounts as doubles, which is exact up to about nine quadrillion.
+    """
     return (
         enriched.where("spend IS NOT NULL")
         .groupBy("merchant_category", "ownership_status")

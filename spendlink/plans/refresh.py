@@ -1,6 +1,5 @@
 """The full refresh, from raw accounts and transactions to published marts, and its stages."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import Literal
@@ -17,6 +16,7 @@ from spendlink.operators.accounts import clean_accounts
 from spendlink.operators.enrichment import MANAGED, stage_accounts, stage_transactions
 from spendlink.operators.marts import MARTS, all_marts
 from spendlink.operators.presentation import stack
+from spendlink.plans.steps import run_steps
 from spendlink.sources.sinks import ensure_table, materialize, reload_table
 from spendlink.sources.tables import file_state
 from spendlink.sources.warehouse import Snapshot, Update, Warehouse
@@ -24,10 +24,6 @@ from spendlink.sources.warehouse import Snapshot, Update, Warehouse
 ACCOUNTS_TABLE = "clean_accounts"
 MATCHED_TABLE = "match_transactions"
 
-_PROGRESS = "full_refresh"
-
-_log = logging.getLogger(__name__)
-
 Layer = Literal["staging", "marts"]
 
 
@@ -88,7 +84,6 @@ def full_refresh(
     """
     as_of = as_of or date.today()
     sources = [source for source in (raw_accounts, transactions, vectors) if isinstance(source, DataFrame)]
-    request = repr((file_state(sources), as_of, settings))
     stages = {
         "clean": lambda update: write_accounts(update, raw_accounts),
         "match": lambda update: write_matches(
@@ -98,14 +93,7 @@ def full_refresh(
             update, update.before.read(MATCHED_TABLE), update.before.read(ACCOUNTS_TABLE), as_of
         ),
     }
-    progress = warehouse.snapshot().notes.get(_PROGRESS, {})
-    remaining = (resume and progress.get("request") == request and progress["remaining"]) or list(stages)
-    while remaining:
-        stage, *remaining = remaining
-        _log.info("Starting the %s stage", stage)
-        with warehouse.update() as update:
-            stages[stage](update)
-            update.notes[_PROGRESS] = {"request": request, "remaining": remaining}
+    run_steps(warehouse, "full_refresh", stages, (file_state(sources), as_of, settings), resume)
     return warehouse.snapshot()
 
 

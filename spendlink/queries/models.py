@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlink.functions.dates import day
 from spendlink.learning import categories, logistic, merchants, name_pairs, segments
 from spendlink.queries.inputs import Inputs, scratch_warehouse
+from spendlink.session import at_once
 from spendlink.sources.checkpoints import scratch_folder
 from spendlink.sources.sinks import publish_table
 
@@ -31,7 +32,12 @@ def learned_name_match(spark: SparkSession, folder: str, train_before: date = _H
     """Publish every merchant name's link, or its lack of one, by a matcher trained on reviewed pairs."""
     inputs = Inputs(spark, folder)
     names, companies = inputs.match_sides()
-    links = name_pairs.learned_name_match(names, companies, _pair_scorer(inputs, train_before), inputs.vectors())
+    pairs, model = at_once(
+        spark,
+        lambda: name_pairs.plausible_pairs(names, companies, inputs.vectors()),
+        lambda: _pair_scorer(inputs, train_before),
+    )
+    links = name_pairs.learned_name_match(names, companies, pairs, model)
     return publish_table(scratch_warehouse(spark), "learned_links", links)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from spendlink.functions.expressions import named
 from spendlink.session import at_once, is_single_machine
+from spendlink.sources.files import Folder
 
 SETTING = "spark.checkpoint.dir"
 
@@ -36,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not is_single_machine(spark):
                 raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
             folder = _temporary_folder().name
-        if not in_use:
+        if not in_use or not in_use.startswith(Folder(spark, folder).path):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -196,7 +196,8 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Superseded copies and abandoned staging folders that earlier processes left behind.
 
-        A ``Warehouse`` drops only what it wrote itself. These are for the storage's own retention policy.
+        A ``Warehouse`` drops only what it wrote itself. These are for the storage's own retention policy. Ask while
+        no job is writing, since a staging folder in use looks abandoned too.
         """
         in_use = {folder for table in self.snapshot().tables.values() for folder in table.writes()}
         names = [name for name in self._folder.children() if not name.startswith("_")]

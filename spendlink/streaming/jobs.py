@@ -8,12 +8,13 @@ Accounts are saved when a job starts, so that all its batches see one version of
 ``write_stream``.
 """
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlink.functions.expressions import named
 from spendlink.matching.blocks import account_names
 from spendlink.matching.resolve import attach_account_id
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
@@ -53,11 +54,16 @@ def drop_resent_purchases(transactions: DataFrame, warehouse: Warehouse, interva
     def write(update: Update, batch: DataFrame) -> None:
         update.append(DISTINCT_PURCHASES, batch)
 
-    # Unlike ``dropDuplicates``, an aggregation collapses copies before the shuffle, so a purchase sent very often does
-    # not swamp one task. In a stream the current time is that of the batch, also when the batch is replayed.
-    stamped = transactions.selectExpr(*PURCHASES.names, "current_timestamp() AS batch_time")
-    unseen = stamped.groupBy(*PURCHASES.names).agg(*named(is_new="min(batch_time) = max(batch_time)")).where("is_new")
-    return write_stream(unseen.select(*PURCHASES.names), warehouse, DISTINCT_PURCHASES, write, interval, "update")
+    purchases = transactions.select(*PURCHASES.names)
+    unseen = purchases.mapInArrow(_without_nearby_copies, purchases.schema).dropDuplicates()
+    return write_stream(unseen, warehouse, DISTINCT_PURCHASES, write, interval)
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` shuffles every row, so a purchase sent very often would swamp one task."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
 
 
 def match_arrivals(

@@ -83,10 +83,8 @@ class SqlModel:
 
     def __init__(self, folder: str):
         self._database = duckdb.connect(config={"threads": 1})
-        atexit.register(self._database.close)
         score = brute_force.spelling_score
         self._database.create_function("spelling_score", lambda a, b: score(a, b), [str, str], float)
-        atexit.register(self._database.remove_function, "spelling_score")
         for name in SOURCE_TABLES:
             self._database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
 
@@ -101,6 +99,7 @@ class SqlModel:
 
 
 sql_model = cache(SqlModel)
+atexit.register(sql_model.cache_clear)
 
 
 @contextmanager

@@ -5,11 +5,11 @@ from datetime import date
 import numpy as np
 import pytest
 
-from spendlink.learning import merchants
+from spendlink.learning import merchants, segments
 from spendlink.matching import evaluation
 from spendlink.queries import models
 from spendlink.queries.inputs import Inputs
-from tests.helpers import area_under_roc, assert_same, rows_of, sql_model
+from tests.helpers import area_under_roc, assert_same, frame, rows_of, sql_model
 
 
 @pytest.fixture
@@ -58,6 +58,14 @@ def test_segments_are_compact_and_distances_are_to_their_means(spark, folder):
     assert members.distance.sum() <= 0.85 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize(("vectors", "clusters"), [([[1, 1]], 1), ([[1, 0], [2, 0], [0, 0]], 1), ([[1, 0], [0, 1]], 2)])
+def test_fewer_distinct_vectors_than_segments(spark, vectors, clusters):
+    rows = frame(spark, "raw_name string, embedding array<float>", [(str(vector), vector) for vector in vectors])
+    members, centers = segments.cluster_names(rows)
+    assert centers.count() == clusters
+    assert set(rows_of(members, "distance")) == {(0,)}
+
+
 @pytest.mark.parametrize("predict", [merchants.predict_merchant_churn, merchants.score_conversion_leads])
 def test_rows_after_the_cutoff_do_not_move_predictions(spark, data_dir, tmp_path, predict):
     rows, cutoff = Inputs(spark, str(data_dir / "sf0.01")).enriched(), date(2024, 12, 31)

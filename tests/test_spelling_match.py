@@ -11,6 +11,7 @@ from spendlink.matching import blocks
 from spendlink.matching.candidates import Tolerance, block_candidates
 from spendlink.matching.evaluation import link_review_sample
 from spendlink.matching.fuzzy import fuzzy_match
+from spendlink.matching.pairs import score_fuzzy
 from spendlink.matching.settings import MatchSettings
 from spendlink.queries import matching
 from spendlink.queries.inputs import Inputs
@@ -78,6 +79,14 @@ def test_a_rejected_winner_does_not_give_way(spark):
     assert links(spark, ["Tarnova Air", "***"], ["Tarnova", "Air", "***"]) == {}
 
 
+def test_very_long_names_are_matched_on_their_whole_text(spark):
+    rng = random.Random(7)
+    text = " ".join("".join(rng.choices("aeiourstln", k=7)) for _ in range(400))
+    ending, other_ending = text[-1_000:], text[-1_000:-1] + "x"
+    found = score_fuzzy(block_candidates(*sides(spark, [text], [ending, other_ending]), Tolerance.for_score(90)))
+    assert rows_of(found.where("score >= 90"), "company_name", "score") == [(ending, 90)]
+
+
 def test_thresholds_are_settings(spark):
     pair = ["Orba Licensed Games"], ["Orba Games"]
     assert links(spark, *pair) == {}
