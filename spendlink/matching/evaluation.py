@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named, ratio
 from spendlink.matching.blocks import NAME, PAIR
-from spendlink.matching.pairs import score_fuzzy, validate_pairs
+from spendlink.matching.pairs import validate_pairs
 from spendlink.operators.enrichment import normalize_market
 from spendlink.operators.joins import lookup, spread
 from spendlink.operators.ordering import top_k_per_group
@@ -74,7 +74,7 @@ def fuzzy_threshold_sweep(
         .agg(*named(reviews="count(*)", matches="count_if(is_match)"))
     )
     # Validating at the strictest overlap leaves only the lower ones to add. A full overlap that failed was empty names.
-    scored = validate_pairs(score_fuzzy(spread(pairs)), jaccard=1.0)
+    scored = validate_pairs(spread(pairs), jaccard=1.0, raw_score="score")
     cells = scored.groupBy(
         *named(
             reached=f"filter(array({', '.join(map(str, score_thresholds))}), t -> score >= t)",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlink.matching.blocks import NAME, PAIR, with_crm_id
 from spendlink.matching.candidates import Tolerance, block_candidates
-from spendlink.matching.pairs import score_fuzzy, validate_pairs
+from spendlink.matching.pairs import validate_pairs
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.operators.ordering import best_per_group
 
@@ -25,7 +25,8 @@ def approx_fuzzy_match(names: DataFrame, companies: DataFrame, settings: MatchSe
 
 
 def _best_links(names: DataFrame, companies: DataFrame, tolerance: Tolerance, settings: MatchSettings) -> DataFrame:
-    close = score_fuzzy(block_candidates(names, companies, tolerance)).where(f"score >= {settings.fuzzy_threshold}D")
-    judged = validate_pairs(close, jaccard=settings.jaccard_threshold).select(*PAIR, "score", "is_valid")
-    winners = best_per_group(judged, NAME, [F.desc("score"), "company_name"])
+    candidates = block_candidates(names, companies, tolerance)
+    judged = validate_pairs(candidates, jaccard=settings.jaccard_threshold, raw_score="score")
+    close = judged.where(f"score >= {settings.fuzzy_threshold}D").select(*PAIR, "score", "is_valid")
+    winners = best_per_group(close, NAME, [F.desc("score"), "company_name"])
     return with_crm_id(winners.where("is_valid"), companies).select(*PAIR, "crm_id", "score")

@@ -45,8 +45,7 @@ def score_fuzzy(
     return pairs.withColumn(output, spelling_score(left, right))
 
 
-def validate_clean_pairs(pairs: DataFrame, jaccard: float = DEFAULT_SETTINGS.jaccard_threshold) -> DataFrame:
-    """``validate_pairs`` for pairs that already have ``left_clean`` and ``right_clean``."""
+def _with_verdict(scored: DataFrame, jaccard: float) -> DataFrame:
     fewer_words = "least(size(left_words), size(right_words))"
     rule = f"""
         CASE WHEN {fewer_words} = 0 THEN NULL
@@ -57,11 +56,14 @@ def validate_clean_pairs(pairs: DataFrame, jaccard: float = DEFAULT_SETTINGS.jac
              WHEN clean_score >= {COMMON_START_SCORE}
                   AND (startswith(left_clean, right_clean) OR startswith(right_clean, left_clean)) THEN 4
         END"""
-    return (
-        _with_overlap(score_fuzzy(pairs, "left_clean", "right_clean", "clean_score"))
-        .selectExpr(*map(quoted, pairs.columns), "jaccard", "clean_score", f"{rule} AS rule")
-        .selectExpr("*", "rule IS NOT NULL AS is_valid")
-    )
+    kept = [quoted(column) for column in scored.columns if column != "clean_score"]
+    ruled = _with_overlap(scored).selectExpr(*kept, "jaccard", "clean_score", f"{rule} AS rule")
+    return ruled.selectExpr("*", "rule IS NOT NULL AS is_valid")
+
+
+def validate_clean_pairs(pairs: DataFrame, jaccard: float = DEFAULT_SETTINGS.jaccard_threshold) -> DataFrame:
+    """``validate_pairs`` for pairs that already have ``left_clean`` and ``right_clean``."""
+    return _with_verdict(score_fuzzy(pairs, "left_clean", "right_clean", "clean_score"), jaccard)
 
 
 def validate_pairs(
@@ -69,11 +71,17 @@ def validate_pairs(
     left: str = "merchant_name",
     right: str = "company_name",
     jaccard: float = DEFAULT_SETTINGS.jaccard_threshold,
+    raw_score: str | None = None,
 ) -> DataFrame:
     """The safety check behind every link. Adds ``jaccard``, ``clean_score``, ``rule`` and ``is_valid``.
 
     ``rule`` is the first that the clean names meet: (1) they share enough words, (2) they are spelled almost alike,
     (3) one's two or more words are all in the other, or (4) one starts with the other. The last two also need a good
     spelling score. An empty clean name meets none.
+
+    Name a ``raw_score`` column to get ``score_fuzzy`` as well, from the same trip to Python.
     """
-    return validate_clean_pairs(with_clean_names(pairs, left, right), jaccard).drop("left_clean", "right_clean")
+    scores = {raw_score: spelling_score(left, right)} if raw_score else {}
+    scores["clean_score"] = spelling_score("left_clean", "right_clean")
+    scored = with_clean_names(pairs, left, right).withColumns(scores)
+    return _with_verdict(scored, jaccard).drop("left_clean", "right_clean")

@@ -12,7 +12,7 @@ from spendlink.functions.names import clean_name
 from spendlink.matching.blocks import NAME, PAIR, restrict_to_shared_markets, with_crm_id
 from spendlink.matching.lookalikes import linkable_names
 from spendlink.matching.neighbors import approx_knn_join, knn_join
-from spendlink.matching.pairs import score_fuzzy, validate_pairs
+from spendlink.matching.pairs import validate_pairs
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.matching.vectors import VectorSource
 from spendlink.operators.ordering import best_per_group
@@ -68,9 +68,9 @@ def rerank_pairs(neighbors: DataFrame, scorer: PairScorer | None = None) -> Data
 
 
 def hybrid_score(reranked: DataFrame, settings: MatchSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add the names' ``fuzzy_score`` and ``hybrid_score``, its weighted sum with the rerank score."""
+    """Add ``hybrid_score``, the weighted sum of ``rerank_score`` and the raw names' ``fuzzy_score``."""
     blend = f"{settings.semantic_weight}D * rerank_score + {settings.fuzzy_weight}D * fuzzy_score / 100"
-    return score_fuzzy(reranked, output="fuzzy_score").withColumn("hybrid_score", F.expr(blend))
+    return reranked.withColumn("hybrid_score", F.expr(blend))
 
 
 def _best_first() -> list:
@@ -91,7 +91,7 @@ def link_neighbors(
     """Link each name to its best neighbor among those that score enough and validate."""
     hopeful = neighbors.where(f"cosine >= {_least_useful_cosine(settings, scorer)}D")
     # Validation comes first, so that a pair scorer, which may be a large model, sees only pairs that can win.
-    valid = validate_pairs(hopeful, jaccard=settings.jaccard_threshold).where("is_valid")
+    valid = validate_pairs(hopeful, jaccard=settings.jaccard_threshold, raw_score="fuzzy_score").where("is_valid")
     scored = hybrid_score(rerank_pairs(valid, scorer), settings)
     strong = scored.where(f"{_COMPARED_HYBRID} >= {settings.hybrid_threshold}D")
     winners = best_per_group(strong, NAME, _best_first()).select(*PAIR, "hybrid_score")

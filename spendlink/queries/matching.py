@@ -72,7 +72,8 @@ def approx_knn_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def rerank_pairs(spark: SparkSession, folder: str, scorer: semantic.PairScorer | None = None) -> DataFrame:
     """The nearest companies of each name, rescored and ranked by a blend with their spelling score."""
-    ranked = semantic.rank_candidates(semantic.hybrid_score(semantic.rerank_pairs(knn_join(spark, folder), scorer)))
+    spelled = pairs.score_fuzzy(knn_join(spark, folder), output="fuzzy_score")
+    ranked = semantic.rank_candidates(semantic.hybrid_score(semantic.rerank_pairs(spelled, scorer)))
     return ranked.select(*PAIR, "rerank_score", "fuzzy_score", "hybrid_score", "hybrid_rank")
 
 
