@@ -74,8 +74,9 @@ class CleanNameLinker:
             .selectExpr("upper(crm_market) AS transaction_market", "company_name", f"{_account(details)} AS account")
         )
         by_clean_name = candidates.groupBy("transaction_market", *named(clean_name=clean_name("company_name")))
+        by_name = candidates.groupBy("transaction_market", *named(merchant_name="company_name"))
         self._details = details
-        self._identical = Lookup(candidates.toDF(*NAME_KEYS, "identical"), NAME_KEYS)
+        self._identical = Lookup(by_name.agg(*named(identical="min(account)")), NAME_KEYS)
         self._alike = Lookup(by_clean_name.agg(*named(alike="min(account)")), ["transaction_market", "clean_name"])
 
     def link(self, rows: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Shortcut the paths that lie within a bounded run of edges, which saves shuffles and changes no component."""
     while run := list(islice(batches, _ARROW_BATCHES_PER_CONTRACTION)):
-        numbers, values = pd.factorize(pd.concat(run).to_numpy().ravel(), sort=True)
+        values, numbers = np.unique(pd.concat(run).to_numpy().ravel(), return_inverse=True)
         root = np.arange(len(values))
         while not np.array_equal(one := root[numbers[::2]], other := root[numbers[1::2]]):
             np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))

@@ -1,8 +1,8 @@
-"""CSV exports: a forgiving reader, a strict line parser that says what is wrong, and the dialect for writing."""
+"""CSV exports: a reader for sound files, a line parser that says what is wrong, and the dialect for writing."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructField, StructType
 
@@ -42,11 +42,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header, ``3/7/25`` dates and whole numbers that may end in ``.0``.
 
     Columns are found by the header's names and typed by ``schema``; those that it does not declare stay text. Empty
-    and unreadable fields become null. Use ``parse_lines`` to set damaged lines aside instead.
+    fields become null, and an unreadable one stops the job. Use ``parse_lines`` to set damaged lines aside instead.
     """
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     text = text.toDF(*declared_names(text.columns, schema))
-    return text.withColumns({f.name: F.expr(_typed(quoted(f.name), f)) for f in schema if f.name in text.columns})
+
+    def checked(field: StructField) -> Column:
+        name = quoted(field.name)
+        complaint = f"raise_error({text_literal(f'Unreadable {field.name}: ')} || {name})"
+        return F.expr(f"IF({name} IS NULL, NULL, coalesce({_typed(name, field)}, {complaint}))")
+
+    return text.withColumns({field.name: checked(field) for field in schema if field.name in text.columns})
 
 
 def as_csv_text(rows: DataFrame) -> DataFrame:

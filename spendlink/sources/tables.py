@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, StructType
 
 from spendlink.schemas import SOURCE_TABLES, declared_names
 from spendlink.sources.files import Folder, escape_glob
@@ -26,12 +26,18 @@ def read_table(
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType, extra_columns: bool = False) -> DataFrame:
-    """Parquet files under a declared schema, optionally followed by whatever other columns they hold."""
+    """Parquet files under a declared schema.
+
+    With ``extra_columns`` nothing in the files is lost: their other columns follow the declared ones, and amounts
+    with decimals keep them.
+    """
     if not extra_columns:
         return spark.read.schema(schema).parquet(path)
     found = spark.read.parquet(path)
     found = found.toDF(*declared_names(found.columns, schema))
-    return found.to(StructType([*schema, *(field for field in found.schema if field.name not in schema.names)]))
+    fractional = {field.name: field for field in found.schema if isinstance(field.dataType, FractionalType)}
+    declared = [fractional.get(field.name, field) for field in schema if field.name in found.columns]
+    return found.to(StructType([*declared, *(field for field in found.schema if field.name not in schema.names)]))
 
 
 def file_state(frames: Sequence[DataFrame]) -> int:
@@ -43,9 +49,7 @@ def file_state(frames: Sequence[DataFrame]) -> int:
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
-def read_stream(
-    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream.
 
     A backlog is worked off in batches of about ``bytes_per_batch``, by default a few file splits for each core.

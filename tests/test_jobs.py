@@ -12,7 +12,7 @@ from spendlink.plans import deliveries, incremental, loads, refresh
 from spendlink.queries.inputs import REPORT_DATE, Inputs
 from spendlink.schemas import PURCHASES
 from spendlink.sources.csv import read_csv
-from spendlink.sources.tables import file_state
+from spendlink.sources.tables import file_state, read_parquet
 from spendlink.sources.warehouse import Warehouse
 from tests.helpers import SqlModel, assert_same, failing_call, frame, rows_of, session_settings, sql_model
 
@@ -58,12 +58,22 @@ def test_loading_export_lines_again_adds_only_new_files(warehouse, inputs):
     assert_same(outcomes, sql_model(inputs.folder).table("load_crm_csv"))
 
 
-def test_the_forgiving_reader_goes_by_the_header(spark, tmp_path):
-    file = tmp_path / "purchases.csv"
-    file.write_text('SPEND,Date,merchant_name,till\n12.0,3/7/25,"Velmo, ""The""",7\nmany,13/1/25,,\n')
-    purchases = read_csv(spark, str(file), PURCHASES)
+def test_the_csv_reader_goes_by_the_header_and_loses_no_value_silently(spark, tmp_path):
+    sound, damaged = tmp_path / "sound.csv", tmp_path / "damaged.csv"
+    sound.write_text('SPEND,Date,merchant_name,till\n12.0,3/7/25,"Velmo, ""The""",7\n"",,,\n')
+    purchases = read_csv(spark, str(sound), PURCHASES)
     assert purchases.columns == ["spend", "txn_date", "merchant_name", "till"]
     assert rows_of(purchases) == [(12, date(2025, 3, 7), 'Velmo, "The"', "7"), (None, None, None, None)]
+    damaged.write_text("spend\n12.50\n")
+    with pytest.raises(Exception, match="Unreadable spend: 12.50"):
+        read_csv(spark, str(damaged), PURCHASES).collect()
+
+
+def test_parquet_sources_keep_decimals_and_unknown_columns(spark, tmp_path):
+    path = str(tmp_path / "purchases")
+    spark.sql("SELECT 7 AS till, 12.50 AS SPEND, 1 AS txn_id").write.parquet(path)
+    types = read_parquet(spark, path, PURCHASES, extra_columns=True).dtypes
+    assert types == [("txn_id", "bigint"), ("spend", "decimal(4,2)"), ("till", "int")]
 
 
 def test_an_export_has_headers_and_replaces_the_earlier_one(spark, warehouse):

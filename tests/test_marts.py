@@ -80,6 +80,13 @@ def test_a_shared_id_means_the_account_of_the_same_market(spark):
     assert rows_of(enriched, "transaction_market", "company_name") == [("BC", "a"), ("C", "ab"), (None, "a")]
 
 
+def test_a_company_listed_twice_in_a_market_does_not_double_rows(spark):
+    twice = frame(spark, ACCOUNTS, [{"id": m, "company_name": "Acme", "market": m} for m in ("north", "NORTH")])
+    purchases = matched(spark, ["merchant_name", "market"], [("Acme", "North")]).drop("crm_id")
+    enriched = enrichment.enrich_transactions(enrichment.stage_transactions(purchases), twice)
+    assert rows_of(enriched, "crm_id") == [("NORTH",)]
+
+
 def test_staging_accepts_a_date_column_and_no_transaction_id(spark):
     rows = matched(spark, ["txn_date"], [(AS_OF,)]).drop("txn_id").withColumnRenamed("txn_date", "date")
     assert rows_of(enrichment.stage_transactions(rows), "txn_date") == [(AS_OF,)]

@@ -76,6 +76,11 @@ def test_components_of_a_long_path_and_a_hub_split_over_many_tasks(spark):
     assert dict(rows_of(found)) == dict.fromkeys(range(1, 400), 0) | dict.fromkeys([*range(1_001, 1_300), 1_500], 1_000)
 
 
+def test_components_tell_apart_texts_that_differ_after_a_nul(spark):
+    found = connected_components(frame(spark, "a string, b string", [("a\0x", "b"), ("a\0y", "c")]).coalesce(1))
+    assert rows_of(found) == [("b", "a\0x"), ("c", "a\0y")]
+
+
 @pytest.mark.parametrize(("last", "small_component"), [(36, 0), (36, 1_000), (5_000, 100_000)])
 def test_labels_travel_any_distance_and_the_nearest_then_smallest_wins(spark, last, small_component):
     sources, nodes = {0: "b", last: "a"}, range(last + 1)
