@@ -13,7 +13,8 @@ from tests.helpers import LARGE_DATA_SETTINGS, session_settings
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # Each task gets two attempts, so that tests can fail the first.
+        "local[*,2]",
         {
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",

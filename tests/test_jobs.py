@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from spendlink.matching.blocks import account_names
 from spendlink.matching.settings import MatchSettings
@@ -116,6 +117,20 @@ def test_a_stopped_refresh_resumes_and_builds_the_marts_of_the_matched_rows(spar
     assert totals["match_transactions"] == totals["owner_performance"] == totals["ownership_penetration"]
 
 
+def test_retried_tasks_change_neither_the_matched_rows_nor_their_count(warehouse, inputs):
+    def fail_after_reading(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("first attempt failed by the test")
+
+    flaky = inputs.transactions().mapInArrow(fail_after_reading, inputs.transactions().schema)
+    with warehouse.update() as update:
+        written = refresh.write_matches(update, flaky, inputs.accounts(), inputs.vectors())
+    expected = sql_model(inputs.folder).table("match_transactions")
+    assert written == len(expected)
+    assert_same(warehouse.read(refresh.MATCHED_TABLE), expected)
+
+
 def test_a_refresh_starts_over_once_finished_or_with_other_settings(warehouse, inputs, monkeypatch):
     calls = []
     for stage in ("write_accounts", "write_matches", "write_marts"):
