@@ -3,7 +3,6 @@
 Every explicit broadcast of data that can grow is made here, after a check of its size.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 
@@ -15,8 +14,8 @@ from spendlink.functions.expressions import named, quoted
 from spendlink.session import is_single_machine
 from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
 
-# At most this many keys get special treatment. The rest are joined in the ordinary way, so no row is lost.
-_MOST_HOT_KEYS = 1_000
+# A key that is not among the four largest per task holds less than a quarter of an average task's rows.
+_HOT_KEYS_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 10_000
 
 
@@ -24,7 +23,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 10_000
 class Limits:
     """Size limits. Each can be set per session as ``spendlink.<name>``."""
 
-    broadcast_bytes: int = 64 * 2**20
+    broadcast_bytes: int = 32 * 2**20
     hot_key_rows: int = 1_000_000
     pairs_per_task: int = 20_000_000
 
@@ -93,11 +92,11 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         spark = table.sparkSession
         self._keys = list(keys)
-        self._limits = Limits.of(spark)
-        self._small = _planned_bytes(table) <= min(_automatic_broadcast_bytes(spark), self._limits.broadcast_bytes)
+        limits = Limits.of(spark)
+        self._small = _planned_bytes(table) <= min(_automatic_broadcast_bytes(spark), limits.broadcast_bytes)
         if not self._small:
             table, size = checkpoint_and_measure(table, bytes=_total_bytes(table))
-            self._small = size["bytes"] <= self._limits.broadcast_bytes
+            self._small = size["bytes"] <= limits.broadcast_bytes
         self._table = table
 
     def join(self, rows: DataFrame, how: str = "left", rescan: bool = False) -> DataFrame:
@@ -110,11 +109,9 @@ class Lookup:
         if self._small:
             return rows.join(F.broadcast(table), keys, how)
         rows = rows if rescan else checkpoint(rows)
-        key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-        hot = _hot_values(rows.selectExpr(f"{key_hash} AS value"), self._limits)
-        if not hot:
+        is_hot = hot_key_test(rows, keys)
+        if not is_hot:
             return rows.join(table.hint("merge"), keys, how)
-        is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
         in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
         return rows.where(f"NOT {is_hot}").join(table.hint("merge"), keys, how).unionByName(in_place)
 
@@ -126,10 +123,28 @@ def lookup(
     return Lookup(table, keys).join(rows, how, rescan)
 
 
-def _hot_values(values: DataFrame, limits: Limits) -> list[int]:
-    sample = values.sample(limits.sample_fraction, seed=0)
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """SQL that is true for the rows of keys too large to share a task with others, or None if there are none."""
+    limits = Limits.of(rows.sparkSession)
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    sample = rows.selectExpr(f"{key_hash} AS value").sample(limits.sample_fraction, seed=0)
     counts = sample.groupBy("value").count().where(f"count >= {limits.hot_key_rows * limits.sample_fraction}")
-    return [row.value for row in counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    hot = counts.orderBy(F.desc("count")).take(_HOT_KEYS_PER_TASK * task_count(rows.sparkSession))
+    return f"{key_hash} IN ({', '.join(f'{row.value}L' for row in hot)})" if hot else None
+
+
+def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add to stored ``rows`` how many of them share each one's non-null key, with a single shuffle.
+
+    The rows of hot keys are not shuffled: they are counted where they are, and meet a broadcast of these few counts.
+    """
+    is_hot = hot_key_test(rows, [key])
+    size = F.expr(f"count(*) OVER (PARTITION BY {quoted(key)})")
+    if not is_hot:
+        return rows.withColumn(name, size)
+    hot = rows.where(is_hot)
+    in_place = hot.join(F.broadcast(hot.groupBy(key).agg(F.count("*").alias(name))), key)
+    return rows.where(f"NOT {is_hot}").withColumn(name, size).unionByName(in_place)
 
 
 @dataclass(frozen=True)
@@ -160,35 +175,32 @@ def bucket_join(left_side: Bucketed, right_side: Bucketed, condition: Column) ->
     if right.selectExpr(_total_bytes(right)).first()[0] <= limits.broadcast_bytes:
         return left.join(F.broadcast(right), "bucket").where(condition).drop("bucket")
 
-    tasks = f"greatest(lefts * rights / {limits.pairs_per_task}, (lefts + rights) / {limits.hot_key_rows})"
-    crowded = (
-        left_side.estimated_sizes(limits.sample_fraction, "lefts")
-        .join(right_side.estimated_sizes(limits.sample_fraction, "rights"), "bucket", "full")
-        .fillna(1)
-        .withColumn("tasks", F.expr(tasks))
-        .where("tasks > 1")
-        .orderBy(F.desc("tasks"))
-        .take(_MOST_HOT_KEYS)
-    )
+    grids, crowded = checkpoint_and_measure(_grids(left_side, right_side, limits), buckets="count(*)")
     keys = ["bucket"]
-    if crowded:
-        widest = task_count(spark)
-        shapes = [(row.bucket, *_grid(row.lefts, row.rights, min(row.tasks, widest))) for row in crowded]
-        grids = F.broadcast(spark.createDataFrame(shapes, "bucket long, left_tiles int, right_tiles int"))
-        left, right = _tiled(left, grids, "left", "right"), _tiled(right, grids, "right", "left")
+    if crowded["buckets"]:
+        by_bucket = Lookup(grids, keys)
+        left, right = _tiled(left, by_bucket, "left", "right"), _tiled(right, by_bucket, "right", "left")
         keys += ["left_tile", "right_tile"]
     return left.join(right.hint("merge"), keys).where(condition).drop(*keys)
 
 
-def _grid(lefts: float, rights: float, tasks: float) -> tuple[int, int]:
-    """A grid of about ``tasks`` tiles, shaped so that the fewest rows are copied."""
-    left_tiles = math.ceil(min(tasks, math.sqrt(tasks * lefts / rights)))
-    return left_tiles, math.ceil(tasks / left_tiles)
+def _grids(left_side: Bucketed, right_side: Bucketed, limits: Limits) -> DataFrame:
+    """For every crowded bucket, a grid with enough tiles to keep the limits, shaped so that few rows are copied."""
+    tiles = f"greatest(lefts * rights / {limits.pairs_per_task}, (lefts + rights) / {limits.hot_key_rows})"
+    return (
+        left_side.estimated_sizes(limits.sample_fraction, "lefts")
+        .join(right_side.estimated_sizes(limits.sample_fraction, "rights"), "bucket", "full")
+        .fillna(1)
+        .withColumn("tiles", F.expr(tiles))
+        .where("tiles > 1")
+        .withColumn("left_tiles", F.expr("int(ceil(least(tiles, sqrt(tiles * lefts / rights))))"))
+        .selectExpr("bucket", "left_tiles", "int(ceil(tiles / left_tiles)) AS right_tiles")
+    )
 
 
-def _tiled(frame: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame:
+def _tiled(frame: DataFrame, grids: Lookup, own: str, other: str) -> DataFrame:
     """Deal rows out along their own side of the grid and copy them along the other."""
-    return frame.join(grids, "bucket", "left").selectExpr(
+    return grids.join(frame, rescan=True).selectExpr(
         *map(quoted, frame.columns),
         f"int(pmod({_row_hash(frame)}, coalesce({own}_tiles, 1))) AS {own}_tile",
         f"explode(sequence(0, coalesce({other}_tiles, 1) - 1)) AS {other}_tile",

@@ -32,6 +32,10 @@ class Folder:
     def has(self, relative: str) -> bool:
         return self._system.exists(self._at(relative))
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._system.mkdirs(self._at(""))
+
     def children(self, relative: str = "") -> list[str]:
         """The names directly inside a subfolder; none if it does not exist."""
         if not self.has(relative):

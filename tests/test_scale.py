@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlink.matching.duplicates import account_families
 from spendlink.operators.graphs import connected_components, spread_labels
-from spendlink.operators.joins import Bucketed, bucket_join, lookup
+from spendlink.operators.joins import Bucketed, Limits, _grids, bucket_join, lookup, with_group_size
 from spendlink.operators.marts import MARTS
 from spendlink.operators.ordering import top_k_per_group, with_adjacent, with_position
 from spendlink.queries.catalog import all_queries
@@ -45,6 +45,25 @@ def test_a_crowded_bucket_is_shared_between_tasks(spark, as_if_large):
     assert largest_task_share(joined) < 0.5
 
 
+def test_any_number_of_crowded_buckets_is_cut_into_tiles_within_the_limit(spark, as_if_large):
+    rows = spark.range(18_000).selectExpr("IF(id < 600, -1, id % 1450) AS bucket", "id")
+    left, right = (Bucketed(rows.toDF("bucket", name), lambda side: side) for name in "ab")
+    limits = Limits.of(spark)
+    grids = _grids(left, right, limits).join(rows.groupBy("bucket").count(), "bucket")
+    assert grids.count() == 1_451
+    assert grids.where(f"count * count / left_tiles / right_tiles > {limits.pairs_per_task}").isEmpty()
+    joined = bucket_join(left, right, F.lit(True))
+    assert joined.count() == 600**2 + 1_450 * 12**2
+    assert largest_task_share(joined) < 0.15
+
+
+def test_group_sizes_leave_a_hot_key_spread_out(spark, as_if_large):
+    rows = spark.range(0, 30_000, 1, 16).selectExpr("IF(id % 3 = 0, -1, id DIV 5) AS key", "id")
+    sized = with_group_size(rows, "key", "size")
+    assert_same(sized, rows.selectExpr("*", "count(*) OVER (PARTITION BY key) AS size"))
+    assert largest_task_share(sized) < 0.1
+
+
 def test_positions_are_gapless_across_ranges(spark, as_if_large):
     rows = spark.range(5_000).selectExpr("id", "IF(id % 3 = 0, NULL, hash(id) % 50) AS value")
     numbered = with_position(rows, [F.asc_nulls_last("value"), "id"])
