@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,8 +21,8 @@ def map_texts(
     """Replace the ``text`` of ``rows`` by ``columns`` that are computed from it.
 
     ``start`` runs once per task and gives a function from an array of texts to the arrays of the new columns. If it
-    ``unfolds`` each text into any number of rows, it first returns the index of each row's text. It gets no nulls,
-    and about ``slice_bytes`` of whole texts at a time, which bounds the memory of a task.
+    ``unfolds`` each text into any number of rows, it first returns the index of each row's text. It gets no nulls
+    and no broken UTF-8, and about ``slice_bytes`` of whole texts at a time, which bounds the memory of a task.
     """
     carried = rows.drop("text")
     schema = StructType([*carried.schema, *StructType.fromDDL(columns)])
@@ -37,7 +38,7 @@ def map_texts(
                     kept = kept.take(pa.array(results.pop(0), pa.int64()))
                 yield pa.record_batch([*kept.columns, *results], schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(run, schema)
 
 
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:

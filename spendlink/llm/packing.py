@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlink.functions.expressions import named
+from spendlink.functions.expressions import named, quoted
 from spendlink.llm.batches import cut_at, map_texts, offsets_of, owners_of
 from spendlink.llm.documents import unused_name
 from spendlink.llm.packing_plan import Placement, plan_packing
@@ -69,9 +69,11 @@ def pack_pieces(
     return (
         lookup(numbered, by_length, ["length"], rescan=True)
         .withColumn(slot, F.expr(f"filter({slot}, s -> {position} >= s.first AND {position} < s.end)[0]"))
-        .withColumn("sequence_id", F.expr(f"{slot}.first_sequence + {nth} DIV {slot}.copies"))
-        .withColumn("offset", F.expr(f"{slot}.offset + {nth} % {slot}.copies * length"))
-        .drop(position, slot)
+        .selectExpr(
+            *map(quoted, pieces.columns),
+            f"{slot}.first_sequence + {nth} DIV {slot}.copies AS sequence_id",
+            f"{slot}.offset + {nth} % {slot}.copies * length AS offset",
+        )
     )
 
 

@@ -62,8 +62,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Pack documents under the 50k byte-level vocabulary, with a checksum in place of each piece's ids."""
     pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
-    summed = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
-    return pack_pieces(summed).select(*summed.columns, "sequence_id", "offset")
+    return pack_pieces(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
