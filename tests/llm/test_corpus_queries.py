@@ -15,7 +15,7 @@ from spendlink.llm.documents import SCHEMAS, tokenizer_file
 from spendlink.llm.license_scan import scan_licenses
 from spendlink.llm.quality_classifier import classify_quality
 from spendlink.llm.token_counts import count_tokens
-from spendlink.llm.url_lists import evaluate_captures
+from spendlink.llm.url_lists import ENTRIES, evaluate_captures
 from spendlink.sources.checkpoints import scratch_table
 from tests.helpers import assert_same, frame, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -62,10 +62,10 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
 def test_the_native_operators_run_no_python(spark, data_dir, monkeypatch):
     plans, save = [], DataFrame.checkpoint
     monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or save(rows))
-    entry = spark.sql("SELECT 'a' list_name, 'a.test' pattern, 'block' action, now() effective_at, now() expires_at")
+    entry = frame(spark, ENTRIES, [("spam", "a.test", "block", None, None)])
     folder = str(data_dir / "sf0.001")
     results = [queries.deduplicated_lines(spark, folder), queries.benchmark_leaks(spark, folder)]
-    results.append(evaluate_captures(spark.sql("SELECT 'a.test' url, now() fetched_at"), entry))
+    results.append(evaluate_captures(frame(spark, "url string, fetched_at timestamp", [("a.test", None)]), entry))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join([*plans, *map(plan_of, results)]))
 
 

@@ -3,10 +3,9 @@
 import random
 from datetime import UTC, datetime, timedelta
 
-from spendlink.llm.url_lists import evaluate_captures, validity_intervals
+from spendlink.llm.url_lists import ENTRIES, evaluate_captures, validity_intervals
 from tests.helpers import frame, rows_of
 
-ENTRIES = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
 CAPTURES = "n int, url string, fetched_at timestamp"
 ACTIONS = ["remove", "allow", "block"]
 
