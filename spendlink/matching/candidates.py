@@ -4,18 +4,20 @@ A high score comes about in one of three ways. For each, both names are given ha
 pair is certain to share one, and an equi-join on the bucket brings the candidates together.
 
 Similar letters
-    The names differ by at most ``d`` characters, in whatever order their words stand. The alphabet is dealt into
-    ``d + 2`` groups. An edit touches one group, so some two groups are untouched; each pair of groups is a bucket.
-    Such a bucket mixes letters from all over the name, so a common word or suffix does not crowd it.
+    The names differ by at most ``d`` characters. The alphabet is dealt into ``d + 2`` groups. An edit touches one
+    group, so some two groups are untouched, and both names spell the same in the letters of these two: each such
+    spelling is a bucket. A bucket that is crowded on both sides is split by a second, different deal. Where words may
+    be reordered, fewer edits are allowed and the letters are sorted first. A name that allows more edits than the
+    alphabet has groups seeks the ``d + 1`` rarest of its disjoint runs instead.
 Shared words
-    Nearly all words of one name are in the other. Its longest words are too long to be all missing, so it seeks
-    these, and the other name offers every word.
+    Nearly all words of one name are in the other. It seeks its rarest words, as many as are too long to be all
+    missing, and the other name offers every word.
 Contained text
-    One name occurs inside the other with at most ``e`` edits. Of ``e + 1`` disjoint runs of its characters one is
-    intact, so it seeks these, and the other name offers all its runs.
+    One name occurs inside the other with at most ``e`` edits. Of ``e + 1`` pieces of it one is intact, so it seeks
+    the rarest run of each piece, and the other name offers all its runs.
 
-A fingerprint of a few bytes then discards, inside the join, most pairs that share a bucket by chance. The pairs that
-remain are scored on their whole names.
+Rarity is counted in each market, so a common word or start brings no pairs together. A fingerprint of a few bytes
+then discards, inside the join, most pairs that share a bucket by chance. The rest are scored on their whole names.
 """
 
 from collections.abc import Iterator
@@ -26,9 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlink.functions import spelling
+from spendlink.functions.expressions import named
 from spendlink.functions.names import character_grams, words
 from spendlink.matching.blocks import PAIR, both_sides
-from spendlink.operators.joins import Bucketed, bucket_join, spread
+from spendlink.operators.joins import Bucketed, Lookup, bucket_join, spread
+from spendlink.operators.presentation import union_all
 from spendlink.sources.checkpoints import checkpoint_and_measure
 
 # Scores are compared at six decimals, so a slightly lower one may still count as reaching a threshold.
@@ -36,13 +40,17 @@ _SCORE_PRECISION = 1e-6
 
 # Dealing letters out in this order makes the groups about equally full. Any order gives the same result.
 _LETTERS_BY_FREQUENCY = "eaoirnstlmudchkvbpgfyzwxjq"
-
-# With more edits the alphabet has too few letters to deal out, and names are bucketed by length alone.
 _MOST_EDITS_BY_LETTERS = 14
+# Beyond this many edits, the second deal is into fewer groups of which one is untouched, to split a bucket fewer ways.
+_MOST_EDITS_SPLIT_BY_PAIRS = 6
+
+# A run that no more names offer is as good as any, and letters that no more names of either side share are not split.
+_RARE_UP_TO = 3
+_UNCROWDED_UP_TO = 4
 
-# The lengths of the runs that can be sought; a name seeks the widest that fits. Zero stands for a whole word.
+# The lengths of the runs by which contained text is sought; a name seeks the widest that fit.
 _RUN_WIDTHS = (1, 3, 6)
-_WORD = 0
+_ENTRY = ("bucket", "market", "name", "low", "high", "spare")
 
 
 @dataclass(frozen=True)
@@ -50,7 +58,8 @@ class Tolerance:
     """How alike, from 0 to 1, two names must be in each of the three ways. ``None`` rules a way out.
 
     Attributes:
-        letters: least similarity of the whole names.
+        letters: least similarity of the whole names as written.
+        reordered: least similarity of the whole names with their words in any order.
         shared_words: least share of one name's distinct words, by length, that the other has too.
         contained: least similarity of one name to a window of the other.
         contained_sorted: whether that also counts after sorting the words.
@@ -58,6 +67,7 @@ class Tolerance:
     """
 
     letters: float
+    reordered: float | None
     shared_words: float | None
     contained: float | None
     contained_sorted: bool = False
@@ -71,9 +81,10 @@ class Tolerance:
         contained = needed / spelling.PARTIAL_WEIGHT
         if reordered <= spelling.PARTIAL_WEIGHT:
             # A single shared word now scores enough, so the number of qualifying pairs itself grows quickly.
-            return cls(needed, 0.0, contained, contained_sorted=True, length_ratio=None)
-        shared_words = reordered / (2 - reordered) if reordered <= 1 else None
-        return cls(needed, shared_words, contained if contained <= 1 else None)
+            return cls(needed, reordered, 0.0, contained, contained_sorted=True, length_ratio=None)
+        if reordered > 1:
+            return cls(needed, None, None, None)
+        return cls(needed, reordered, reordered / (2 - reordered), contained if contained <= 1 else None)
 
     def narrowed(self, letters: float = 0.95) -> "Tolerance":
         """A cheaper tolerance that allows about one typo in twenty letters, which covers nearly all real links."""
@@ -82,60 +93,76 @@ class Tolerance:
 
 def block_candidates(names: DataFrame, companies: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Distinct pairs of a name and a company of its market, among them all that are within ``tolerance``."""
-    seeks = "is_company = {} AND exists(runs, r -> r.width = {} AND r.spare IS NOT NULL)"
+    # ``low`` and ``high`` are the fingerprint. Two names fit if the bits that each misses in the other are no more
+    # than their ``spare`` together. A name without a spare asks nothing of its partner.
+    overdrawn = "coalesce(bit_count({0}_low & ~{1}_low) + bit_count({0}_high & ~{1}_high) - {0}_spare, 0)"
+    fits = F.expr(f"{overdrawn.format('a', 'b')} + {overdrawn.format('b', 'a')} <= 0")
+    if tolerance.length_ratio:
+        lengths = "length(merchant_name), length(company_name)"
+        fits &= F.expr(f"greatest({lengths}) <= {tolerance.length_ratio}L * least({lengths})")
+    return spread(bucket_join(*bucketed_sides(names, companies, tolerance), fits).select(*PAIR), *PAIR).distinct()
+
+
+def bucketed_sides(names: DataFrame, companies: DataFrame, tolerance: Tolerance) -> tuple[Bucketed, Bucketed]:
+    """The merchant names and the companies, each with the buckets that it goes to."""
     longest_seekers = {
-        f"{is_company}_{width}": f"coalesce(max(IF({seeks.format(is_company, width)}, length(name), 0)), 0)"
-        for is_company in (False, True)
+        f"{side}_{width}": f"coalesce(max(IF(is_company = {side} AND array_contains(widths, {width}), size, 0)), 0)"
+        for side in (False, True)
         for width in _RUN_WIDTHS
     }
     profiles, longest = checkpoint_and_measure(_profiles(both_sides(names, companies), tolerance), **longest_seekers)
 
+    def offers(rows: DataFrame) -> DataFrame:
+        """Narrow runs are sought only by very short names, which cannot score well inside a long one."""
+        useless = [
+            f"NOT (is_company = {not side} AND width = {width} AND size > {longest[f'{side}_{width}']}L * {ratio})"
+            for side in (False, True)
+            for width in _RUN_WIDTHS
+            if (ratio := tolerance.length_ratio)
+        ]
+        useful = rows.selectExpr("*", "inline(offers)").where(" AND ".join(useless) or "true")
+        return useful.selectExpr("is_company", "market", "name", "pair_bits", "explode(buckets) AS bucket")
+
+    uses = offers(profiles).selectExpr("bucket", "true AS is_run", "is_company")
+    uses = uses.union(profiles.selectExpr("explode(flatten(letters.deals).bucket)", "false", "is_company"))
+    counts = uses.groupBy("bucket", "is_run").agg(*named(uses="count(*)", companies="count_if(is_company)"))
+    is_common = f"IF(is_run, uses > {_RARE_UP_TO}, least(companies, uses - companies) > {_UNCROWDED_UP_TO})"
+    common = Lookup(counts.where(is_common).select("bucket", "uses"), ["bucket"])
+
     def side(is_company: bool, tag: str, *carried: str) -> Bucketed:
-        reach = {width: longest[f"{not is_company}_{width}"] for width in _RUN_WIDTHS}
         columns = ["bucket", *carried, *(f"{column} AS {tag}_{column}" for column in ("low", "high", "spare"))]
 
         def entries(rows: DataFrame) -> DataFrame:
-            by_letters = _letter_entries(rows, is_company, tolerance.letters)
-            return by_letters.unionByName(_run_entries(rows, reach, tolerance.length_ratio)).selectExpr(*columns)
+            runs = union_all([offers(rows), _rarest_sought(rows, common)])
+            by_runs = runs.selectExpr("*", "pair_bits AS low", "0L AS high").select(*_ENTRY)
+            return _letter_entries(rows, common).select(*_ENTRY).union(by_runs).selectExpr(*columns)
 
         return Bucketed(profiles.where(f"is_company = {is_company}"), entries)
 
-    left, right = side(False, "a", "market", "name AS merchant_name"), side(True, "b", "name AS company_name")
-    # ``low`` and ``high`` are the fingerprint. Two names fit if the bits that each misses in the other are no more
-    # than their ``spare`` together. A name without a spare asks nothing of its partner.
-    overdrawn = "coalesce(bit_count({0}_low & ~{1}_low) + bit_count({0}_high & ~{1}_high) - {0}_spare, 0)"
-    fits = F.expr(f"{overdrawn.format('a', 'b')} + {overdrawn.format('b', 'a')} <= 0")
-    if tolerance.length_ratio:
-        lengths = "length(merchant_name), length(company_name)"
-        fits &= F.expr(f"greatest({lengths}) <= {tolerance.length_ratio}L * least({lengths})")
-    return spread(bucket_join(left, right, fits).select(*PAIR), *PAIR).distinct()
+    return side(False, "a", "market", "name AS merchant_name"), side(True, "b", "name AS company_name")
 
 
 def _profiles(sides: DataFrame, tolerance: Tolerance) -> DataFrame:
     """What the buckets and fingerprints of a name are made from.
 
-    ``letters`` describes the name as written, with tidy spaces and without repeated words: for each of 64 character
-    classes, whether it is ``seen`` and whether it occurs an ``odd`` number of times, which one edit changes in one
-    class. ``pair_bits`` marks the pairs of neighboring letters within words, of which one edit removes at most two.
-    ``runs`` lists what the name seeks and offers.
+    ``letters`` has the name's forms, each with the buckets of its first deal. ``offers`` lists the buckets of its
+    runs. Of the ``options`` of each of its ``wants``, it must seek some whose weights add up to more than ``may_miss``.
+    ``pair_bits`` marks the pairs of neighboring letters within words, of which one edit removes at most two.
     """
-    forms = _distinct_texts("name", "array_join(words, ' ')", "array_join(word_set, ' ')")
-    ranked = f"translate(form, '{_LETTERS_BY_FREQUENCY}{_LETTERS_BY_FREQUENCY.upper()}', '{ascii_letters}')"
-    class_bits = f"transform(split({ranked}, ''), letter -> shiftleft(1L, ascii(letter) & 63))"
-    tally = """struct(size(bits) AS size,
-                      aggregate(bits, 0L, (a, b) -> a | b) AS seen,
-                      aggregate(bits, 0L, (a, b) -> a ^ b) AS odd)"""
     letter_pairs = f"flatten(transform(filter(word_set, w -> length(w) > 1), w -> {character_grams('w', 2)}))"
-    runs = [*_word_runs(tolerance), *_character_runs(tolerance)] or [f"array({_runs('name', _WORD, count=0)})"]
+    wants, offers = zip(*_shared_words(tolerance), *_contained_text(tolerance), _long_names(tolerance))
     return (
         spread(sides.where("name != ''"), "market", "name")
-        .selectExpr("*", f"{words('name')} AS words", "array_distinct(words) AS word_set")
-        .withColumn("may_miss", F.expr(f"length(array_join(word_set, ' ')) * {1 - (tolerance.shared_words or 0)}D"))
+        .selectExpr("*", "length(name) AS size", f"{words('name')} AS words", "array_distinct(words) AS word_set")
+        .selectExpr("*", f"{_forms(tolerance)} AS forms", f"{_containable(tolerance)} AS containable")
         .selectExpr(
             *sides.columns,
-            f"transform(transform({forms}, form -> {class_bits}), bits -> {tally}) AS letters",
+            "size",
+            "containable.width AS widths",
+            f"transform(forms, form -> {_first_deal()}) AS letters",
             f"aggregate({letter_pairs}, 0L, (bits, pair) -> bits | shiftleft(1L, hash(pair) & 63)) AS pair_bits",
-            f"concat({', '.join(runs)}) AS runs",
+            f"concat({', '.join(wants)}) AS wants",
+            f"concat({', '.join(offers)}) AS offers",
         )
     )
 
@@ -144,90 +171,142 @@ def _distinct_texts(*texts: str) -> str:
     return f"array_except(array({', '.join(texts)}), array(''))"
 
 
-def _runs(text: str, width: int | str, count: int | str = 1, step: int | str = 1, spare: str = "NULL") -> str:
-    """``count`` runs of a text, ``step`` apart. With a ``spare`` the name seeks them, and without it offers them."""
-    return f"""struct({text} AS text, int({width}) AS width, int({count}) AS count, int({step}) AS step,
-                      double({spare}) AS spare)"""
+def _stretch(similarity: float) -> float:
+    """How many times longer than a text a similar one can be. The excess is also the share of edits allowed."""
+    return (2 - similarity) / similarity
 
 
-def _word_runs(tolerance: Tolerance) -> Iterator[str]:
-    if tolerance.shared_words is None:
-        return
-    longest_first = "sort_array(transform(word_set, w -> struct(-length(w), w AS word))).word"
-    # Words are taken, each with its space, for as long as all taken so far might be missing.
-    take = "(t, w) -> IF(t.length <= may_miss, struct(t.length + length(w) + 1 AS length, t.count + 1 AS count), t)"
-    needed = f"aggregate({longest_first}, struct(0 AS length, 0 AS count), {take}).count"
-    yield f"transform(slice({longest_first}, 1, {needed}), w -> {_runs('w', _WORD, spare='may_miss')})"
-    yield f"transform(word_set, w -> {_runs('w', _WORD)})"
+def _forms(tolerance: Tolerance) -> str:
+    """The name as written and, with tidy spaces, with and without repeated words. A character's class is one bit."""
+    ranked = f"translate(text, '{_LETTERS_BY_FREQUENCY}{_LETTERS_BY_FREQUENCY.upper()}', '{ascii_letters}')"
+    bits = f"transform(split({ranked}, ''), letter -> shiftleft(1L, ascii(letter) & 63))"
 
+    def described(texts: str, similarity: float, in_order: bool) -> str:
+        return f"""transform({texts}, text -> struct(
+            text, length(text) AS size, {in_order} AS in_order, {_stretch(similarity)}D AS stretch,
+            length(text) * {1 - similarity}D AS spare, {bits if in_order else f"sort_array({bits})"} AS bits))"""
 
-def _character_runs(tolerance: Tolerance) -> Iterator[str]:
-    if tolerance.contained is None:
-        return
-    forms = "array(name)"
-    if tolerance.contained_sorted:
-        forms = _distinct_texts("name", "array_join(sort_array(words), ' ')", "array_join(sort_array(word_set), ' ')")
-    edits = f"int(length(form) * {2 * (1 - tolerance.contained)}D)"
-    pieces = f"least({edits} + 1, length(form))"
-    step = f"length(form) DIV {pieces}"
-    widest = "CASE " + " ".join(f"WHEN {step} >= {width} THEN {width}" for width in reversed(_RUN_WIDTHS)) + " END"
-    sought = _runs("form", widest, pieces, step, spare=f"2 * {edits}")
-    offered = [_runs("form", width, f"length(form) - {width - 1}") for width in _RUN_WIDTHS]
-    yield f"flatten(transform({forms}, form -> array({sought}, {', '.join(offered)})))"
+    forms = [described("array(name)", tolerance.letters, True)]
+    if tolerance.reordered is not None:
+        tidied = _distinct_texts("array_join(words, ' ')", "array_join(word_set, ' ')")
+        forms.append(described(tidied, tolerance.reordered, False))
+    return f"concat({', '.join(forms)})"
 
 
-def _run_entries(profiles: DataFrame, longest_seeker: dict[int, int], length_ratio: int | None) -> DataFrame:
-    """Bring each name that seeks a run together with the names on the other side that offer it.
+def _edits(size: str) -> str:
+    return f"int({size} * (form.stretch - 1))"
 
-    Narrow runs are sought only by very short names, which cannot score well inside a long one, so most names need
-    not offer them.
-    """
-    useless = [
-        f"(spare IS NULL AND width = {width} AND length(name) > {length_ratio * longest})"
-        for width, longest in longest_seeker.items()
-        if length_ratio
+
+def _groups(count: str, shifted: bool) -> str:
+    """SQL for the masks of so many groups of character classes. Shifting each turn of a deal gives another deal."""
+    deals = [
+        [sum(1 << bit for bit in range(63) if (bit + shifted * (bit // n)) % n == group) for group in range(n)]
+        for n in range(1, _MOST_EDITS_BY_LETTERS + 3)
     ]
-    run = f"IF(width = {_WORD}, text, substr(text, number * step + 1, width))"
-    return (
-        profiles.selectExpr("market", "name", "is_company", "pair_bits", "inline(runs)")
-        .where(" AND NOT ".join(["count > 0", *useless]))
-        .selectExpr("*", "explode(sequence(0, count - 1)) AS number")
-        .selectExpr(
-            f"xxhash64(market, isnull(spare) = is_company, width, {run}) AS bucket",
-            "market",
-            "name",
-            "pair_bits AS low",
-            "0L AS high",
-            "spare",
-        )
-    )
+    return f"element_at(from_json('{deals}', 'array<array<long>>'), {count})"
 
 
-def _letter_entries(profiles: DataFrame, is_company: bool, similarity: float) -> DataFrame:
-    stretch = (2 - similarity) / similarity
-    beyond = _MOST_EDITS_BY_LETTERS + 1
+def _unions_of_two(groups: str) -> str:
+    return f"flatten(transform({groups}, (one, n) -> transform(slice({groups}, 1, n), other -> one | other)))"
 
-    def level(length: str) -> str:
-        """The edits that a merchant name of this length allows; beyond the limit, a coarse class of them."""
-        edits = f"int({length} * {stretch - 1}D)"
-        return f"IF({edits} < {beyond}, {edits}, {beyond} + int(4 * log2({edits} / {beyond})))"
 
-    # The merchant name's length decides the number of groups, so a company takes part for each length it could meet.
-    shortest, longest = (f"ceil(size / {stretch}D)", f"floor(size * {stretch}D)") if is_company else ("size", "size")
-    first_groups = [sum(1 << bit for bit in range(0, 63, edits + 2)) for edits in range(beyond)]
-    first_group = f"coalesce(get(array({', '.join(f'{mask}L' for mask in first_groups)}), level), 0)"
+def _spelling(bits: str) -> str:
+    return f"mask, filter({bits}, bit -> (bit & mask) != 0)"
+
+
+def _first_deal() -> str:
+    """SQL for a form's buckets, and for which classes it has at all (``low``) and an even number of (``high``).
+
+    The merchant name's length decides the number of groups, so a company takes part for each length it could meet.
+    """
+    fewest = f"IF(is_company, {_edits('ceil(form.size / form.stretch)')}, {_edits('form.size')})"
+    most = f"IF(is_company, {_edits('floor(form.size * form.stretch)')}, {_edits('form.size')})"
+    levels = f"filter(sequence({fewest}, {most}), edits -> edits <= {_MOST_EDITS_BY_LETTERS})"
+    deal = f"struct(edits, mask AS first_mask, xxhash64(market, form.in_order, {_spelling('form.bits')}) AS bucket)"
+    deals = f"transform({_unions_of_two(_groups('edits + 2', False))}, mask -> {deal})"
+    seen, odd = (f"aggregate(form.bits, 0L, (a, b) -> a {operator} b)" for operator in "|^")
+    return f"""struct(form.bits AS bits, form.spare AS spare, {seen} AS low, {seen} & ~{odd} AS high,
+                      flatten(transform({levels}, edits -> {deals})) AS deals)"""
+
+
+def _letter_entries(profiles: DataFrame, common: Lookup) -> DataFrame:
+    pairs, singles = _unions_of_two(_groups("edits + 2", True)), _groups("edits + 1", True)
+    masks = f"transform(IF(edits <= {_MOST_EDITS_SPLIT_BY_PAIRS}, {pairs}, {singles}), second -> second | first_mask)"
+    parts = f"transform(array_distinct({masks}), mask -> xxhash64(bucket, {_spelling('bits')}))"
+    dealt = profiles.selectExpr("market", "name", "inline(letters)").selectExpr("* EXCEPT (deals)", "inline(deals)")
+    return common.join(dealt, rescan=True).withColumn("bucket", F.expr(f"explode(nvl2(uses, {parts}, array(bucket)))"))
+
+
+def _want(kind: str, runs: str, may_miss: str, spare: str, weight: str = "1") -> str:
+    option = f"struct(xxhash64(market, is_company, '{kind}', run) AS bucket, {weight} AS weight)"
+    options = f"transform({runs}, run -> {option})"
+    return f"struct(double({may_miss}) AS may_miss, double({spare}) AS spare, {options} AS options)"
+
+
+def _offer(kind: str, runs: str, width: int = 0) -> str:
+    buckets = f"transform({runs}, run -> xxhash64(market, !is_company, '{kind}', run))"
+    return f"struct({width} AS width, {buckets} AS buckets)"
+
+
+def _all_runs(text: str, width: int) -> str:
+    return f"IF(length({text}) < {width}, array(), array_distinct({character_grams(text, width)}))"
+
+
+def _shared_words(tolerance: Tolerance) -> Iterator[tuple[str, str]]:
+    if tolerance.shared_words is not None:
+        may_miss = f"length(array_join(word_set, ' ')) * {1 - tolerance.shared_words}D"
+        want = _want("word", "word_set", may_miss, spare=may_miss, weight="length(run) + 1")
+        yield f"array({want})", f"array({_offer('word', 'word_set')})"
+
+
+def _containable(tolerance: Tolerance) -> str:
+    """The texts that may be found inside another name, and how each is cut into pieces and these into runs."""
+    texts = "array(name)"
+    if tolerance.contained_sorted:
+        texts = _distinct_texts("name", "array_join(sort_array(words), ' ')", "array_join(sort_array(word_set), ' ')")
+    edits = f"int(length(text) * {2 * (1 - (tolerance.contained or 1))}D)"
+    pieces = f"least({edits} + 1, length(text))"
+    step = f"int(length(text) / {pieces})"
+    width = "CASE " + " ".join(f"WHEN {step} >= {width} THEN {width}" for width in reversed(_RUN_WIDTHS)) + " END"
+    cut = f"struct(text, {edits} AS edits, {pieces} AS pieces, {step} AS step, {width} AS width)"
+    return f"transform({texts}, text -> {cut})"
+
+
+def _contained_text(tolerance: Tolerance) -> Iterator[tuple[str, str]]:
+    if tolerance.contained is not None:
+        runs = "transform(sequence(1, c.step - c.width + 1), n -> substr(c.text, piece * c.step + n, c.width))"
+        wants = f"transform(sequence(0, c.pieces - 1), piece -> {_want('run', runs, '0', spare='2 * c.edits')})"
+        offers = ", ".join(_offer("run", _all_runs("c.text", width), width) for width in _RUN_WIDTHS)
+        yield f"flatten(transform(containable, c -> {wants}))", f"flatten(transform(containable, c -> array({offers})))"
+
+
+def _long_names(tolerance: Tolerance) -> tuple[str, str]:
+    """Runs in place of letter groups. Those of a form whose words may be reordered lie within words.
+
+    A form with too few runs goes on to seek the empty run, which every long company name offers.
+    """
+    stretch = _stretch(min(tolerance.letters, tolerance.reordered or 1))
+    width = min(max(int(1 / (stretch - 1)), 1), 4)
+    cut = f"IF(form.in_order, r'(?s).{{{width}}}', r'[^ ]{{{width}}}')"
+    runs = f"array_append(regexp_extract_all(form.text, {cut}, 0), '')"
+    edits = _edits("form.size")
+    want = _want("long", runs, may_miss=edits, spare=f"2 * {edits}", weight="int(run != '')")
+    wants = f"transform(filter(forms, form -> !is_company AND {edits} > {_MOST_EDITS_BY_LETTERS}), form -> {want})"
+    is_long = f"is_company AND size * {stretch * (stretch - 1)}D > {_MOST_EDITS_BY_LETTERS}"
+    offer = _offer("long", f"array_append({_all_runs('name', width)}, '')")
+    return wants, f"IF({is_long}, array({offer}), array())"
+
+
+def _rarest_sought(profiles: DataFrame, common: Lookup) -> DataFrame:
+    """Of each want's options, the rarest, for as long as all those taken so far might be missing."""
+    options = profiles.selectExpr("market", "name", "pair_bits", "posexplode(wants) AS (number, want)").selectExpr(
+        "* EXCEPT (want)", "want.may_miss", "want.spare", "inline(want.options)"
+    )
+    take = "(t, o) -> IF(t.weight <= may_miss, struct(t.weight + o.weight AS weight, t.count + 1 AS count), t)"
+    taken = f"slice(ranked.bucket, 1, aggregate(ranked, struct(0 AS weight, 0 AS count), {take}).count)"
     return (
-        profiles.selectExpr("market", "name", "inline(letters)")
-        .selectExpr("*", f"explode(sequence({level(shortest)}, {level(longest)})) AS level")
-        .selectExpr("*", f"explode(sequence(1, IF(level < {beyond}, level + 1, 1))) AS one")
-        .selectExpr("*", "explode(sequence(0, one - 1)) AS other")
-        .selectExpr("*", f"shiftleft({first_group}, one) | shiftleft({first_group}, other) AS mask")
-        .selectExpr(
-            "xxhash64(market, level, mask, seen & mask, odd & mask) AS bucket",
-            "market",
-            "name",
-            "seen AS low",
-            "seen & ~odd AS high",
-            f"size * {1 - similarity}D AS spare",
-        )
+        common.join(options, rescan=True)
+        .groupBy("market", "name", "pair_bits", "number", "may_miss", "spare")
+        .agg(*named(ranked="sort_array(collect_list(struct(weight = 0, uses, -weight, bucket, weight)))"))
+        .selectExpr("market", "name", "pair_bits", "spare", f"explode(array_distinct({taken})) AS bucket")
     )

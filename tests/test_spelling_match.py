@@ -1,6 +1,7 @@
 """The spelling pass: its candidate search loses nothing, and its choice follows the rules."""
 
 import random
+import string
 from functools import cache
 
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 
 from spendlink.functions.spelling import score_batch
 from spendlink.matching import blocks
-from spendlink.matching.candidates import Tolerance, block_candidates
+from spendlink.matching.candidates import Tolerance, block_candidates, bucketed_sides
 from spendlink.matching.evaluation import link_review_sample
 from spendlink.matching.fuzzy import fuzzy_match
 from spendlink.matching.pairs import score_fuzzy
@@ -65,6 +66,17 @@ def test_a_suffix_that_all_names_share_brings_few_candidates(spark):
     assert found.count() < 0.01 * 1_000 * 1_000
 
 
+@pytest.mark.parametrize("pattern", ["{} Assurance", "Hotel {}", " ".join(["{}"] * 9)], ids=["end", "start", "long"])
+def test_the_join_tests_few_pairs_whatever_the_names_have_in_common(spark, pattern):
+    rng, count = random.Random(5), 3_000
+    brands = (["".join(rng.choices(string.ascii_lowercase, k=10)).title() for _ in range(9)] for _ in range(2 * count))
+    names = [pattern.format(*words) for words in brands]
+    both = bucketed_sides(*sides(spark, names[:count], names[count:]), Tolerance.for_score(90))
+    left, right = (side.entries().groupBy("bucket").count().toDF("bucket", tag) for side, tag in zip(both, "ab"))
+    tested, largest = left.join(right, "bucket").selectExpr("sum(a * b)", "max(a * b)").first()
+    assert tested < 0.02 * count**2 and largest < count
+
+
 def links(spark, merchants, companies, **settings) -> dict:
     found = fuzzy_match(*sides(spark, merchants, companies), MatchSettings(**settings))
     return dict(rows_of(found, "merchant_name", "company_name"))
