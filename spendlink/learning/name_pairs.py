@@ -8,16 +8,14 @@ from spendlink.functions.names import character_grams, word_overlap, word_set
 from spendlink.learning import logistic
 from spendlink.matching.blocks import NAME, PAIR, with_crm_id
 from spendlink.matching.candidates import Tolerance, block_candidates
-from spendlink.matching.neighbors import approx_knn_join
+from spendlink.matching.neighbors import approx_knn_join, knn_join
 from spendlink.matching.pairs import with_clean_names
-from spendlink.matching.settings import DEFAULT_SETTINGS
+from spendlink.matching.settings import MatchSettings
 from spendlink.matching.vectors import VectorSource
 from spendlink.operators.joins import spread
 from spendlink.operators.ordering import best_per_group
 from spendlink.session import at_once
 
-_CANDIDATES_BY_VECTOR = 3
-
 
 def _covered(part: str, whole: str) -> str:
     return f"try_divide(size(array_intersect({part}, {whole})), size({part}))"
@@ -79,13 +77,23 @@ def score_pairs(pairs: DataFrame, model: logistic.Model) -> DataFrame:
     return logistic.with_probability(_with_features(pairs), model, "match_probability")
 
 
-def plausible_pairs(names: DataFrame, companies: DataFrame, vectors: VectorSource | None = None) -> DataFrame:
-    """For each name, the companies spelled like it and the few nearest by vector. Both inputs are read twice."""
-    tolerance = Tolerance.for_score(DEFAULT_SETTINGS.fuzzy_threshold).narrowed()
+def plausible_pairs(
+    names: DataFrame,
+    companies: DataFrame,
+    vectors: VectorSource | None = None,
+    settings: MatchSettings = MatchSettings(exact_neighbors=False),
+    min_cosine: float = 0.5,
+) -> DataFrame:
+    """The pairs worth scoring. Both inputs are read twice.
+
+    These are all that can reach the ``fuzzy_threshold`` of ``settings``, and each name's ``neighbors`` nearest
+    companies from ``min_cosine`` up, found exactly or not as ``exact_neighbors`` says.
+    """
+    search = knn_join if settings.exact_neighbors else approx_knn_join
     by_spelling, by_vector = at_once(
         names.sparkSession,
-        lambda: block_candidates(names, companies, tolerance),
-        lambda: approx_knn_join(names, companies, vectors, _CANDIDATES_BY_VECTOR).select(*PAIR),
+        lambda: block_candidates(names, companies, Tolerance.for_score(settings.fuzzy_threshold)),
+        lambda: search(names, companies, vectors, settings.neighbors, min_cosine).select(*PAIR),
     )
     return spread(by_vector.union(by_spelling), *PAIR).distinct()
 

@@ -1,12 +1,13 @@
 """Find the companies whose vectors lie nearest to each merchant name's, within its market.
 
 A market is cut into tiles of a bounded number of names and companies. Each tile is a matrix product that emits only
-its best few companies per name, so no task holds a whole market and pairs never become rows. The exact search still
-multiplies every name with every company; the approximate one first narrows each name down to a few cells.
+its best few companies per name, so no task holds a whole market and pairs never become rows. Within a tile the
+companies are clustered, and a cluster is skipped where its cosine bound shows that it holds no neighbor. How much that
+saves depends on the vectors; the approximate search is the one whose work is certain to grow far less than the pairs.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, LongType
 
 from spendlink.functions.expressions import named
 from spendlink.matching.blocks import NAME, PAIR, both_sides
@@ -27,8 +28,11 @@ from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
 TILE_ROWS = 32_768
 _LEAST_NAMES_PER_TILE = 1_500
 _NAMES_PER_STEP = 128
-_COMPANIES_PER_CELL = 100
-_MOST_CELLS = 16_384
+_COMPANIES_PER_CLUSTER = 128
+_CLUSTERING_PASSES = 2
+_COMPANIES_PER_CELL = 512
+# A vector joins this many cells times its number of directions to this power. Found by simulation.
+_PROBES, _PROBE_GROWTH = 3.0, 0.55
 _NEIGHBORS = "market string, merchant_name string, company_name string, neighbor_rank int, cosine double"
 
 
@@ -58,21 +62,20 @@ def approx_knn_join(
     vectors: VectorSource | None = None,
     k: int = DEFAULT_SETTINGS.neighbors,
     min_cosine: float = 0.5,
-    whole_market_up_to: int = 2_000,
 ) -> DataFrame:
     """Up to ``k`` companies of each name that reach ``min_cosine``, with their true cosines.
 
-    A cell is a fixed random direction, and each vector joins the few cells that it points to most. Two vectors at a
-    cosine of 0.7 share a cell about 99 times in 100, and nearer ones more often still. Larger markets get more cells,
-    until a name meets about 4% of its market. One with no more than ``whole_market_up_to`` companies is cheaper to
-    search as a single cell.
+    A cell is a pair of fixed random directions, one from each of two sets, and each vector joins the few cells that it
+    points to most. Two vectors at a cosine of 0.7 share a cell about 98 times in 100, and nearer ones more often
+    still. The sets grow with the market, so that a cell holds some 500 companies at any size, and the work per name
+    grows with less than the 0.4th power of the companies.
     """
     sides = both_sides(names, companies)
-    growing = f"int(least(pow(2, floor(log2(count(*) / {_COMPANIES_PER_CELL} + 8))), {_MOST_CELLS}))"
-    cells = companies.groupBy("market").agg(*named(cells=f"IF(count(*) > {whole_market_up_to}, {growing}, 1)"))
-    assign = F.pandas_udf(_nearest_cells, ArrayType(IntegerType()))
-    points = lookup(with_vectors(sides, "name", vectors), cells, ["market"], "inner")
-    placed = checkpoint(spread(points, "name").withColumn("cells", assign("embedding", "cells")))
+    needed = f"pow(count(*) * {_PROBES / _COMPANIES_PER_CELL}D, {1 / (2 - _PROBE_GROWTH)}D)"
+    directions = companies.groupBy("market").agg(*named(directions=f"3 + int(ceil({needed}))"))
+    assign = F.pandas_udf(_nearest_cells, ArrayType(LongType()))
+    points = lookup(with_vectors(sides, "name", vectors), directions, ["market"], "inner")
+    placed = checkpoint(spread(points, "name").withColumn("cells", assign("embedding", "directions")))
     by_cell, block = placed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell"), ["market", "cell"]
     found = _search(by_cell, _tiling(by_cell, block, TILE_ROWS), block, k, min_cosine, keep_nearest=False)
     return _merge(found.groupBy(*PAIR).agg(*named(cosine="max(cosine)")), k)
@@ -111,20 +114,64 @@ def _merge(found: DataFrame, k: int) -> DataFrame:
     return best.select(*PAIR, "neighbor_rank", "cosine")
 
 
+def _floor(cosines: np.ndarray, k: int, min_cosine: float, keep_nearest: bool) -> np.ndarray:
+    """For each name, a cosine that all its results are certain to reach, judging by some of the companies."""
+    # The best cosines of k separate stretches of companies are k cosines, so the k-th best is at least their least.
+    stretches = np.arange(0, cosines.shape[1], 1 + cosines.shape[1] // (8 * k))
+    peaks = np.sort(np.maximum.reduceat(cosines, stretches, axis=1))[:, -k:]
+    floor = np.maximum(peaks[:, 0], min_cosine) if len(stretches) >= k else np.full(len(peaks), min_cosine)
+    return np.minimum(floor, peaks[:, -1]) if keep_nearest else floor
+
+
+def _margin(vectors: np.ndarray) -> float:
+    """Covers ties at six decimals, and the worst error of two single-precision products."""
+    return 2e-6 + 2 * (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
+
+
 def _contenders(
     names: np.ndarray, companies: np.ndarray, k: int, min_cosine: float, keep_nearest: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers, in row order, of the pairs that single precision cannot rule out."""
     cosines = names @ companies.T
-    # The best cosines of k separate stretches of companies are k cosines, so the k-th best is at least their least.
-    stretches = np.arange(0, len(companies), 1 + len(companies) // (8 * k))
-    peaks = np.sort(np.maximum.reduceat(cosines, stretches, axis=1))[:, -k:]
-    floor = np.maximum(peaks[:, 0], np.float32(min_cosine))
-    if keep_nearest:
-        floor = np.minimum(floor, peaks[:, -1])
-    # The margin covers ties at six decimals, and the worst error of two single-precision products.
-    margin = 2e-6 + 2 * (names.shape[1] + 2) * np.finfo(np.float32).eps
-    return np.divmod(np.flatnonzero(cosines >= floor[:, None] - margin), len(companies))
+    floor = _floor(cosines, k, min_cosine, keep_nearest) - _margin(names)
+    return np.divmod(np.flatnonzero(cosines >= floor[:, None]), len(companies))
+
+
+def _clusters(companies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit centers by a few passes of k-means, each company's center, and each center's least cosine to a member."""
+    centers = companies[:: min(_COMPANIES_PER_CLUSTER, len(companies))]
+    for _ in range(_CLUSTERING_PASSES):
+        sums = np.zeros_like(centers)
+        np.add.at(sums, (companies @ centers.T).argmax(axis=1), companies)
+        centers = unit_rows(sums).astype(np.float32)
+    used, membership = np.unique((companies @ centers.T).argmax(axis=1), return_inverse=True)
+    least = np.ones(len(used), np.float32)
+    np.minimum.at(least, membership, np.einsum("ij,ij->i", companies, centers[used][membership]))
+    return centers[used], membership, least
+
+
+def _steps(
+    points: np.ndarray, count: int, k: int, min_cosine: float, keep_nearest: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of a few like names at a time, with the rows of the companies that may be among their results.
+
+    The first ``count`` points are the companies. No member of a cluster is nearer to a name than the angle from the
+    name to its center less its radius. That bound is held against what the names' own clusters guarantee.
+    """
+    if count in (0, len(points)):
+        return
+    centers, membership, least = _clusters(points[:count])
+    margin = _margin(points)
+    radii = np.arccos(np.clip(least - margin, -1, 1))
+    homes = (points[count:] @ centers.T).argmax(axis=1)
+    for names in np.array_split(count + homes.argsort(), math.ceil(len(homes) / _NAMES_PER_STEP)):
+        is_home = np.bincount(homes[names - count], minlength=len(centers)) > 0
+        searched = is_home
+        if not is_home.all():
+            floor = _floor(points[names] @ points[:count][is_home[membership]].T, k, min_cosine, keep_nearest)
+            angles = np.arccos(np.clip(points[names] @ centers.T + margin, -1, 1))
+            searched = is_home | (np.cos(np.maximum(angles - radii, 0)) >= floor[:, None] - margin).any(axis=0)
+        yield names, np.flatnonzero(searched[membership])
 
 
 def _nearest_in_tile(tile: pa.Table, k: int, min_cosine: float, keep_nearest: bool) -> pa.Table:
@@ -135,15 +182,16 @@ def _nearest_in_tile(tile: pa.Table, k: int, min_cosine: float, keep_nearest: bo
     exact = unit_rows(pc.list_flatten(tile["embedding"]).to_numpy().reshape(len(tile), -1))
     rough = exact.astype(np.float32)
     found = [(np.empty(0, int),) * 3 + (np.empty(0),)]
-    for start in range(count, len(tile) if count else 0, _NAMES_PER_STEP):
-        names = slice(start, start + _NAMES_PER_STEP)
-        rows, columns = _contenders(rough[names], rough[:count], k, min_cosine, keep_nearest)
+    for names, in_reach in _steps(rough, count, k, min_cosine, keep_nearest):
+        reachable = rough[in_reach] if len(in_reach) < count else rough[:count]
+        rows, columns = _contenders(rough[names], reachable, k, min_cosine, keep_nearest)
+        columns = in_reach[columns]
         needed, places = np.unique(columns, return_inverse=True)
         cosines = (exact[names] @ exact[needed].T)[rows, places].round(6) + 0.0
         order = np.lexsort((columns, -cosines, rows))
         ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
         keep = ((ranks == 1) & keep_nearest) | ((ranks <= k) & (cosines[order] >= min_cosine))
-        found.append((start + rows[keep], columns[order][keep], ranks[keep], cosines[order][keep]))
+        found.append((names[rows[keep]], columns[order][keep], ranks[keep], cosines[order][keep]))
     rows, columns, ranks, cosines = map(np.concatenate, zip(*found))
     return pa.table(
         {
@@ -156,16 +204,23 @@ def _nearest_in_tile(tile: pa.Table, k: int, min_cosine: float, keep_nearest: bo
     )
 
 
-def _nearest_cells(embeddings: pd.Series, cell_counts: pd.Series) -> pd.Series:
-    chosen = [[0]] * len(embeddings)
-    for cells in set(cell_counts.tolist()) - {1}:
-        rows = np.flatnonzero(cell_counts == cells)
+def _nearest_cells(embeddings: pd.Series, direction_counts: pd.Series) -> pd.Series:
+    chosen = np.empty(len(embeddings), object)
+    for count in set(direction_counts.tolist()):
+        rows = np.flatnonzero(direction_counts == count)
         points = np.stack(embeddings.iloc[rows].tolist())
-        directions = unit_rows(np.random.default_rng(0).standard_normal((cells, points.shape[1]))).astype(np.float32)
-        # Found by simulation to keep the chance of sharing a cell the same at any number of cells.
-        joined = min(cells, math.ceil(2.2 * cells**0.25))
+        drawn = np.random.default_rng(0).standard_normal((2, count, points.shape[1]))
+        direction_sets = [unit_rows(own - own.mean(axis=0)).astype(np.float32) for own in drawn]
+        joined = math.ceil(_PROBES * count**_PROBE_GROWTH)
+        # The i-th best direction of one set and the j-th best of the other are at best the (i * j)-th best cell.
+        ranks = np.arange(1, min(count, joined) + 1)
+        rank_pairs = np.nonzero(np.outer(ranks, ranks) <= joined)
         for part in np.array_split(np.arange(len(rows)), 1 + len(rows) // _NAMES_PER_STEP):
-            nearest = np.argpartition(points[part] @ directions.T, -joined, axis=1)[:, -joined:]
-            for row, own_cells in zip(rows[part].tolist(), nearest.tolist()):
-                chosen[row] = own_cells
-    return pd.Series(chosen, dtype=object)
+            cells, closeness = 0, 0
+            for directions, own_ranks in zip(direction_sets, rank_pairs):
+                products = points[part] @ directions.T
+                best = np.argsort(-products, axis=1)[:, own_ranks]
+                cells, closeness = cells * count + best, closeness + np.take_along_axis(products, best, axis=1)
+            nearest = np.take_along_axis(cells, np.argsort(-closeness, axis=1)[:, :joined], axis=1)
+            chosen[rows[part]] = pd.Series(list(nearest), dtype=object)
+    return pd.Series(chosen)

@@ -32,6 +32,14 @@ def configured_models(spark: SparkSession) -> tuple[Encoder | None, PairScorer |
     return tuple(models)
 
 
+def model_names(spark: SparkSession) -> dict[str, str]:
+    """What ``configured_models`` selects, as the ``encoder_model`` and ``scorer_model`` to record beside a link."""
+    return {
+        "encoder_model": spark.conf.get(ENCODER_SETTING, None) or "stand-in: character trigrams",
+        "scorer_model": spark.conf.get(SCORER_SETTING, None) or "stand-in: cosine",
+    }
+
+
 def pretrained_encoder(model: str, pooling: str = "first") -> Encoder:
     """A sentence encoder.
 

@@ -104,14 +104,11 @@ def semantic_match(
     vectors: VectorSource | None = None,
     settings: MatchSettings = DEFAULT_SETTINGS,
     scorer: PairScorer | None = None,
-    screen_above: int = 50_000,
 ) -> DataFrame:
     """Link names by vector search. Unlike in the spelling pass, an invalid favorite gives way to the next.
 
-    Most names pass validation with no company at all. Where each name is costly, because an encoder has to run or
-    because a market has more than ``screen_above`` companies to search, those are screened out first. The links are
-    the same either way.
+    Most names pass validation with no company at all, so an encoder, which may be a large model, is spared those.
     """
-    if callable(vectors) or not companies.groupBy("market").count().where(f"count > {screen_above}").isEmpty():
+    if callable(vectors):
         names = checkpoint(linkable_names(names, companies, settings.jaccard_threshold))
     return link_neighbors(retrieve(names, companies, vectors, settings, scorer), companies, settings, scorer)

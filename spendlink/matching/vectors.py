@@ -1,16 +1,17 @@
 """Give names their vectors, from a stored table or from an encoder."""
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from spendlink.functions.expressions import named, quoted
-from spendlink.functions.names import clean_name
+from spendlink.functions.names import character_grams, clean_name
 from spendlink.operators.joins import spread
 
 # A model is given as a function that loads it, once per task, and returns its batch function.
@@ -21,21 +22,7 @@ Encoder = Callable[[], Callable[[np.ndarray], np.ndarray]]
 VectorSource = DataFrame | Encoder
 
 STORED_DIMENSIONS = 64
-
-
-def trigram_encoder(dimensions: int = 128) -> Encoder:
-    """An encoder that needs no weights: unit-length counts of hashed character trigrams. It captures spelling only."""
-
-    def encode(names: np.ndarray) -> np.ndarray:
-        cells = [
-            row * dimensions + zlib.crc32(padded[start : start + 3].encode()) % dimensions
-            for row, padded in enumerate(f" {name} " for name in names)
-            for start in range(len(padded) - 2)
-        ]
-        counts = np.bincount(np.array(cells, dtype=int), minlength=len(names) * dimensions)
-        return unit_rows(counts.reshape(len(names), dimensions))
-
-    return lambda: encode
+TRIGRAM_DIMENSIONS = 128
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -46,12 +33,13 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def embed_names(rows: DataFrame, column: str, encoder: Encoder | None = None) -> DataFrame:
-    """Add an ``embedding`` of each row's clean name, by ``trigram_encoder`` unless another encoder is given."""
-    load = encoder or trigram_encoder()
+    """Add an ``embedding`` of each row's clean name, by its trigrams unless an encoder is given."""
+    if encoder is None:
+        return _embed_trigrams(rows, column)
 
     @F.arrow_udf(ArrayType(FloatType()))
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = load()
+        encode = encoder()
         for names in batches:
             matrix = np.asarray(encode(names.to_numpy(zero_copy_only=False)), np.float32)
             yield pa.ListArray.from_arrays(np.arange(len(names) + 1) * matrix.shape[1], matrix.ravel())
@@ -59,6 +47,17 @@ def embed_names(rows: DataFrame, column: str, encoder: Encoder | None = None) ->
     return rows.withColumn("embedding", embed(F.expr(clean_name(quoted(column)))))
 
 
+def _embed_trigrams(rows: DataFrame, column: str) -> DataFrame:
+    """Unit-length counts of hashed character trigrams. They need no weights, and capture spelling only."""
+    padded = f"array_remove(array(' ' || {clean_name(quoted(column))} || ' '), '  ')"
+    trigrams = F.expr(f"flatten(transform({padded}, padded -> {character_grams('padded', 3)}))")
+    hashing = HashingTF(numFeatures=TRIGRAM_DIMENSIONS, inputCol="trigrams", outputCol="trigram_counts")
+    scaling = Normalizer(inputCol="trigram_counts", outputCol="trigram_vector")
+    encoded = scaling.transform(hashing.transform(rows.withColumn("trigrams", trigrams)))
+    embedded = encoded.withColumn("embedding", vector_to_array(F.col("trigram_vector"), "float32"))
+    return embedded.drop("trigrams", "trigram_counts", "trigram_vector")
+
+
 def usable_vectors(name_vectors: DataFrame, dimensions: int = STORED_DIMENSIONS) -> DataFrame:
     """Per ``raw_name``, the newest vector that has the right length and only finite numbers."""
     # ``array_contains`` is null, and so not false, for an array that holds a null.

@@ -1,10 +1,11 @@
 """The steps of name matching one by one, and reports on how well it works."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlink.matching import blocks, evaluation, fuzzy, neighbors, pairs, resolve, semantic, vectors
 from spendlink.matching.blocks import NAME, PAIR
-from spendlink.matching.pretrained import configured_models
+from spendlink.matching.pretrained import configured_models, model_names
 from spendlink.operators.joins import lookup, spread
 from spendlink.queries.inputs import Inputs
 from spendlink.sources.checkpoints import checkpoint
@@ -65,7 +66,7 @@ def knn_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_knn_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Near companies of each merchant name, searching only a part of each large market."""
+    """Near companies of each merchant name, searching only the cells that its vector points to."""
     inputs = Inputs(spark, folder)
     return neighbors.approx_knn_join(*inputs.match_sides(), inputs.vectors())
 
@@ -90,7 +91,8 @@ def pretrained_semantic_match(spark: SparkSession, folder: str) -> DataFrame:
     encoder, scorer = configured_models(spark)
     names, companies = Inputs(spark, folder).match_sides()
     missed = checkpoint(resolve.unmatched_names(names, fuzzy.fuzzy_match(names, companies)))
-    return semantic.semantic_match(missed, companies, encoder, scorer=scorer)
+    links = semantic.semantic_match(missed, companies, encoder, scorer=scorer)
+    return links.withColumns({column: F.lit(model) for column, model in model_names(spark).items()})
 
 
 def name_links(spark: SparkSession, folder: str) -> DataFrame:

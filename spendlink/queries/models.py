@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlink.functions.dates import day
 from spendlink.learning import categories, logistic, merchants, name_pairs, segments
+from spendlink.matching.settings import MatchSettings
 from spendlink.queries.inputs import Inputs, scratch_warehouse
 from spendlink.session import at_once
 from spendlink.sources.checkpoints import scratch_folder
@@ -28,13 +29,19 @@ def learn_pair_scorer(spark: SparkSession, folder: str, train_before: date = _HE
     )
 
 
-def learned_name_match(spark: SparkSession, folder: str, train_before: date = _HELD_OUT_FROM) -> DataFrame:
+def learned_name_match(
+    spark: SparkSession,
+    folder: str,
+    train_before: date = _HELD_OUT_FROM,
+    settings: MatchSettings = MatchSettings(exact_neighbors=False),
+    min_cosine: float = 0.5,
+) -> DataFrame:
     """Publish every merchant name's link, or its lack of one, by a matcher trained on reviewed pairs."""
     inputs = Inputs(spark, folder)
     names, companies = inputs.match_sides()
     pairs, model = at_once(
         spark,
-        lambda: name_pairs.plausible_pairs(names, companies, inputs.vectors()),
+        lambda: name_pairs.plausible_pairs(names, companies, inputs.vectors(), settings, min_cosine),
         lambda: _pair_scorer(inputs, train_before),
     )
     links = name_pairs.learned_name_match(names, companies, pairs, model)

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from spendlink.matching import pretrained
+from spendlink.matching import neighbors, pretrained
 from spendlink.matching.lookalikes import linkable_names
 from spendlink.matching.neighbors import approx_knn_join, knn_join
 from spendlink.matching.resolve import link_names
@@ -16,6 +17,7 @@ from spendlink.matching.settings import MatchSettings
 from spendlink.matching.vectors import embed_names, unit_rows
 from spendlink.queries import matching
 from spendlink.queries.inputs import Inputs
+from spendlink.sources.checkpoints import checkpoint
 from tests import brute_force
 from tests.helpers import area_under_roc, assert_same, frame, rows_of, session_settings, sides, sql_model, write_sources
 from tests.tiny_models import write_word_model
@@ -44,6 +46,40 @@ def test_exact_search_equals_brute_force_however_it_is_tiled(spark, tile_rows, m
     assert rows_of(found.drop("market")) == sorted(expected)
 
 
+@pytest.mark.parametrize(("dimensions", "min_cosine"), [(3, -1), (64, -1), (64, 0.95)])
+def test_exact_search_skips_clusters_that_hold_no_neighbor(monkeypatch, dimensions, min_cosine):
+    rng, count, products = np.random.default_rng(2), 6_000, []
+    trades = rng.standard_normal((12, dimensions))
+    points = (trades[rng.integers(0, 12, 2 * count)] + rng.normal(0, 0.25, (2 * count, dimensions))).astype(np.float32)
+    points[[0, -1]] = 0
+    names = [f"{n:05d}" for n in range(2 * count)]
+    columns = {"market": names, "name": names, "is_company": np.arange(2 * count) < count, "embedding": list(points)}
+    multiply = neighbors._contenders
+    monkeypatch.setattr(neighbors, "_contenders", lambda *a: products.append(len(a[0]) * len(a[1])) or multiply(*a))
+    found = neighbors._nearest_in_tile(pa.table(columns), 10, min_cosine, keep_nearest=True)
+    assert sum(products) < 0.5 * count**2
+
+    cosines = (unit_rows(points[count:]) @ unit_rows(points[:count]).T).round(6)
+    expected = [
+        (names[count + row], rank, names[column])
+        for row, nearest in enumerate(np.argsort(-cosines, kind="stable")[:, :10])
+        for rank, column in enumerate(nearest, 1)
+        if rank == 1 or cosines[row, column] >= min_cosine
+    ]
+    assert rows_of(found, "merchant_name", "neighbor_rank", "company_name") == expected
+
+
+@pytest.mark.parametrize(("directions", "share_met"), [(64, 0.4), (512, 0.06)])
+def test_the_cells_of_a_huge_market_keep_their_recall_and_meet_little_of_it(directions, share_met):
+    rng = np.random.default_rng(3)
+    targets, noise = unit_rows(rng.standard_normal((1_000, 64))), rng.standard_normal((1_000, 64))
+    near = 0.7 * targets + np.sqrt(0.51) * unit_rows(noise - (noise * targets).sum(axis=1, keepdims=True) * targets)
+    counts = pd.Series([directions] * 1_000)
+    own, other = ([*map(set, neighbors._nearest_cells(pd.Series(list(side)), counts))] for side in (targets, near))
+    assert np.mean([bool(a & b) for a, b in zip(own, other)]) >= 0.95
+    assert np.mean([len(a & b) for a in own[:200] for b in other[200:400]]) < share_met
+
+
 def test_approximate_search_finds_neighbors_at_the_edge_of_its_promise(spark):
     rng = np.random.default_rng(1)
     targets, noise = unit_rows(rng.standard_normal((5_000, 64))), rng.standard_normal((1_000, 64))
@@ -62,14 +98,16 @@ def test_approximate_search_recalls_the_sample_tables_neighbors(spark, data_dir)
     names, companies = inputs.match_sides()
     columns = "market", "merchant_name", "company_name", "cosine"
     exact = set(rows_of(knn_join(names, companies, inputs.vectors()).where("cosine >= 0.7"), *columns))
-    by_cells = set(rows_of(approx_knn_join(names, companies, inputs.vectors(), whole_market_up_to=100), *columns))
+    by_cells = set(rows_of(approx_knn_join(names, companies, inputs.vectors()), *columns))
     assert len(exact & by_cells) >= 0.95 * len(exact)
 
 
 def test_matching_can_use_the_approximate_search(spark, data_dir):
     inputs = Inputs(spark, str(data_dir / "sf0.01"))
     links = link_names(inputs.transactions(), inputs.accounts(), inputs.vectors(), MatchSettings(exact_neighbors=False))
-    assert_same(links, sql_model(inputs.folder).table("name_links"))
+    found, exact = set(rows_of(links)), set(rows_of(sql_model(inputs.folder).table("name_links")))
+    by_vector = {row for row in exact if row[-1] == "semantic"}
+    assert found <= exact and len(exact - found) <= 0.05 * len(by_vector)
 
 
 def test_screening_keeps_exactly_the_names_that_can_be_linked(spark, awkward):
@@ -77,8 +115,9 @@ def test_screening_keeps_exactly_the_names_that_can_be_linked(spark, awkward):
     names, companies = inputs.match_sides()
     linkable = """SELECT DISTINCT market, merchant_name
                   FROM market_pairs JOIN {} USING (merchant_name, company_name) WHERE rule IS NOT NULL"""
-    assert_same(linkable_names(names, companies, 0.6), model.table("judged_pairs", linkable))
-    assert_same(semantic_match(names, companies, inputs.vectors(), screen_above=0), model.table("semantic_match"))
+    screened = checkpoint(linkable_names(names, companies, 0.6))
+    assert_same(screened, model.table("judged_pairs", linkable))
+    assert_same(semantic_match(screened, companies, inputs.vectors()), model.table("semantic_match"))
 
 
 def test_an_invalid_favorite_gives_way_but_only_within_the_nearest(spark):
@@ -149,7 +188,9 @@ def test_configured_models_link_only_what_spelling_missed(spark, tmp_path, onnx_
         merchant_transactions=[{"market": "M", "merchant_name": name} for name in ("Velmo Air", "VELMO AIR")],
         raw_crm_accounts=[{"market": "M", "company_name": name} for name in ("Velmo Air", "The Velmo Air")],
     )
-    columns = "merchant_name", "company_name"
-    assert rows_of(matching.pretrained_semantic_match(spark, folder), *columns) == [("VELMO AIR", "Velmo Air")]
+    columns = "merchant_name", "company_name", "encoder_model", "scorer_model"
+    by_stand_ins = rows_of(matching.pretrained_semantic_match(spark, folder), *columns)
+    assert by_stand_ins == [("VELMO AIR", "Velmo Air", "stand-in: character trigrams", "stand-in: cosine")]
     with session_settings(spark, onnx_models):
-        assert rows_of(matching.pretrained_semantic_match(spark, folder), *columns) == [("VELMO AIR", "The Velmo Air")]
+        by_models = rows_of(matching.pretrained_semantic_match(spark, folder), *columns)
+    assert by_models == [("VELMO AIR", "The Velmo Air", *onnx_models.values())]
