@@ -30,6 +30,10 @@ MART_DETAILS = ("crm_id", "account_owner", "acv", "tenure_months")
 
 NAME_KEYS = ("transaction_market", "merchant_name")
 
+# The columns that staging renames, so that an account's and a transaction's can stand side by side.
+STAGED_ACCOUNT_NAMES = {column: f"crm_{column}" for column in ("id", "region", "market", "status")}
+STAGED_TRANSACTION_NAMES = {column: f"transaction_{column}" for column in ("market", "region")}
+
 
 def normalize_market(rows: DataFrame, column: str = "market") -> DataFrame:
     """Upper-case the market. It is not trimmed, so a stray blank makes another market."""
@@ -46,13 +50,12 @@ def stage_transactions(transactions: DataFrame) -> DataFrame:
         transactions = transactions.withColumnRenamed("date", "txn_date")
     columns = [name for name in (*PURCHASES.names, "crm_id") if name in present or name not in ("txn_id", "crm_id")]
     staged = normalize_market(transactions.selectExpr(*columns))
-    return staged.withColumnsRenamed({"market": "transaction_market", "region": "transaction_region"})
+    return staged.withColumnsRenamed(STAGED_TRANSACTION_NAMES)
 
 
 def stage_accounts(accounts: DataFrame) -> DataFrame:
     """Cleaned accounts with their id, region, market and status prefixed by ``crm_``."""
-    prefixed = ("id", "region", "market", "status")
-    return accounts.selectExpr(*(f"{c} AS crm_{c}" if c in prefixed else c for c in ("id", *ACCOUNT_COLUMNS)))
+    return accounts.select("id", *ACCOUNT_COLUMNS).withColumnsRenamed(STAGED_ACCOUNT_NAMES)
 
 
 def flag_ownership(rows: DataFrame) -> DataFrame:
@@ -93,11 +96,15 @@ def _account(details: Sequence[str]) -> str:
 
 
 def roll_up(staged: DataFrame, *keys: Column | str) -> DataFrame:
-    """Total staged transactions by ``keys`` and by what links them, so that far fewer rows need enriching."""
+    """Total staged transactions, or a finer roll-up, by ``keys`` and by what links them. Fewer rows need enriching."""
     linking = [column for column in (*NAME_KEYS, "crm_id") if column in staged.columns]
-    return staged.groupBy(*linking, *keys).agg(
-        *named(spend="sum(spend)", transaction_rows="count(*)", first_date="min(txn_date)", last_date="max(txn_date)")
+    totals = named(
+        spend="sum(spend)",
+        transaction_rows="sum(transaction_rows)",
+        first_date="min(first_date)",
+        last_date="max(last_date)",
     )
+    return as_totals(staged).groupBy(*linking, *keys).agg(*totals)
 
 
 def _is_rolled_up(rows: DataFrame) -> bool:

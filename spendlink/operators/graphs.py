@@ -1,21 +1,19 @@
-"""Connected components and breadth-first search as DataFrame jobs. Every step is saved to the shared folder."""
+"""Connected components and nearest labels as DataFrame jobs. Every step is saved to the shared folder."""
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named
 from spendlink.operators.joins import lookup
-from spendlink.operators.presentation import union_all
 from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure, scratch_table
 
 _ARROW_BATCHES_PER_CONTRACTION = 100
-_HOPS_PER_SPLIT = 8
+# Shortcuts that go round a cycle would double until their lengths overflow.
+_LONGEST_SHORTCUT = 2**40
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,60 +65,39 @@ def _small_star(links: DataFrame) -> DataFrame:
     return gathered.selectExpr("IF(component = smallest, node, component) AS node", "smallest AS component").distinct()
 
 
-def spread_labels(memberships: DataFrame, small_component: int = 200_000) -> DataFrame:
+def spread_labels(memberships: DataFrame) -> DataFrame:
     """Spread labels between nodes that share a hub, nearest first.
 
     ``memberships`` has a ``node`` and a ``hub``, of one type and never equal, and the node's ``label``, which is null
     except on sources. Every node that reaches a source comes back with its ``hops`` and the smallest label at that
     distance. Labels travel through the hubs, so the members of a large hub are never paired up.
 
-    Each hop is a job over the nodes still unlabeled. So that a long chain does not take a job per link, what is left
-    after every few hops is split into components, and those of up to ``small_component`` rows are finished in a task.
+    In each step, the vertices whose best label has changed offer it to their neighbors. Each vertex also adds one
+    shortcut, between two of its neighbors, whose reach doubles from step to step. A chain thus takes a number of
+    steps that is logarithmic in its length, and since every shortcut is a real path, no distance is ever too short.
     """
-    layers = []
-    for hops in count():
-        memberships, found = checkpoint_and_measure(memberships, scratch_table, labeled="count(label)", all="count(*)")
-        frontier = memberships.where("label IS NOT NULL")
-        layers.append(frontier.selectExpr("node", "label", f"{hops} AS hops"))
-        if found["labeled"] in (0, found["all"]):
-            return union_all(layers).distinct()
-        if hops and hops % _HOPS_PER_SPLIT == 0:
-            finished, memberships = _finish_small_components(memberships, hops, small_component)
-            layers = [checkpoint(union_all([*layers, finished]))]
-        memberships = _next_hop(memberships)
-
-
-def _next_hop(memberships: DataFrame) -> DataFrame:
-    waiting = memberships.where("label IS NULL").drop("label")
-    hub_labels = memberships.where("label IS NOT NULL").groupBy("hub").agg(*named(label="min(label)"))
-    offers = lookup(waiting, hub_labels, ["hub"], "inner", rescan=True)
-    return lookup(waiting, offers.groupBy("node").agg(*named(label="min(label)")), ["node"], rescan=True)
-
-
-def _finish_small_components(memberships: DataFrame, hops: int, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The labels of the small components, and the memberships of the large ones that still have a label to spread."""
-    rooted = lookup(memberships, connected_components(memberships.select("node", "hub")), ["node"], rescan=True)
-    placed = checkpoint(rooted.withColumn("component", F.coalesce("component", "node")))
-    sizes = placed.groupBy("component").agg(*named(size="count(*)", labeled="count(label)")).where("labeled > 0")
-    sized = checkpoint(lookup(placed, sizes, ["component"], "inner", rescan=True))
-    result = memberships.selectExpr("node", "label", "0 AS hops").schema
-    small, large = sized.where(f"size <= {limit}"), sized.where(f"size > {limit}")
-    finished = small.groupBy("component").applyInPandas(lambda rows: _walk(rows, hops), result)
-    return finished, large.select(*memberships.columns)
-
-
-def _walk(memberships: pd.DataFrame, hops: int) -> pd.DataFrame:
-    """The remaining hops within one small component."""
-    adjacent = defaultdict(list)
-    for node, hub in zip(memberships.node, memberships.hub):
-        adjacent[node].append(hub)
-        adjacent[hub].append(node)
-    # Starting from the sources in label order, the first arrival at a node is the nearest and then the smallest.
-    sources = memberships.dropna(subset="label").drop_duplicates("node").sort_values("label")
-    reached = [(node, label, hops) for node, label in zip(sources.node, sources.label)]
-    seen = set(sources.node)
-    for node, label, distance in reached:
-        fresh = {member for hub in adjacent[node] for member in adjacent.pop(hub, ())} - seen
-        seen |= fresh
-        reached.extend((member, label, distance + 1) for member in fresh)
-    return pd.DataFrame(reached, columns=["node", "label", "hops"])
+    memberships = scratch_table(memberships)
+    edges = shortcuts = _both_ways(memberships.selectExpr("node AS source", "hub AS target", "1L AS length"))
+    sources = memberships.where("label IS NOT NULL").groupBy("node").agg(*named(label="min(label)"))
+    known = sources.selectExpr("node AS source", "0L AS distance", "label", "true AS changed")
+    while True:
+        shortcuts = scratch_table(_doubled(shortcuts))
+        offers = lookup(edges.union(shortcuts), known.where("changed"), ["source"], "inner", rescan=True)
+        options = known.selectExpr("source", "distance", "label", "false AS changed").union(
+            offers.selectExpr("target", "distance + length", "label", "changed")
+        )
+        best = options.groupBy("source").agg(*named(best="min(struct(distance, label, changed))"))
+        known, found = checkpoint_and_measure(best.select("source", "best.*"), scratch_table, n="count_if(changed)")
+        if not found["n"]:
+            return known.where("distance % 2 = 0").selectExpr("source AS node", "label", "int(distance / 2) AS hops")
+
+
+def _both_ways(paths: DataFrame) -> DataFrame:
+    return paths.selectExpr("stack(2, source, target, target, source) AS (source, target)", "length")
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    """For each vertex, the path through it from the smallest to the largest vertex that it has a path to."""
+    ends = paths.groupBy("source").agg(*named(a="min(struct(target, length))", b="max(struct(target, length))"))
+    joined = ends.selectExpr("a.target AS source", "b.target AS target", "a.length + b.length AS length")
+    return _both_ways(joined.where(f"source != target AND length < {_LONGEST_SHORTCUT}"))

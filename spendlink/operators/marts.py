@@ -1,6 +1,6 @@
 """The four marts: owner performance, ownership penetration, merchant lifecycle and conversion lift.
 
-Each takes enriched transactions; those that are per merchant also take an enriched ``roll_up``. Spend is
+Each takes enriched transactions, or an enriched ``roll_up`` that keeps the mart's keys. Spend is
 summed as it is, refunds included, so it must already be in one currency.
 """
 
@@ -33,6 +33,20 @@ PERFORMANCE_KEYS = ("transaction_month", "ownership_status", "transaction_region
 PENETRATION_KEYS = ("transaction_month", "merchant_category", "transaction_region")
 MERCHANT_KEYS = ("merchant_domain", "merchant_name")
 
+# What identifies a row of each mart, and which of its columns holds the spend.
+MART_KEYS = {
+    "owner_performance": PERFORMANCE_KEYS,
+    "ownership_penetration": PENETRATION_KEYS,
+    "merchant_lifecycle": MERCHANT_KEYS,
+    "conversion_lift": (*MERCHANT_KEYS, "transaction_month"),
+}
+SPEND_COLUMNS = {
+    "owner_performance": "total_spend",
+    "ownership_penetration": "total_spend",
+    "merchant_lifecycle": "total_lifetime_spend",
+    "conversion_lift": "total_monthly_spend",
+}
+
 # The months before, of and after a merchant's first managed transaction.
 CONVERSION_PERIODS = ("Pre-Conversion", "Conversion Month", "Post-Conversion")
 
@@ -60,17 +74,18 @@ def owner_performance(enriched: DataFrame) -> DataFrame:
     """
     # A group is all managed or all unmanaged, so one distinct count serves both columns and rows are not expanded.
     merchants = "count(DISTINCT coalesce(crm_id, merchant_name))"
+    mean = "sum(double({0}) * transaction_rows) / sum(transaction_rows) FILTER (WHERE {0} IS NOT NULL)"
     return (
-        with_month(enriched)
+        as_totals(with_month(enriched))
         .groupBy(*PERFORMANCE_KEYS)
         .agg(
             *named(
                 total_spend="sum(spend)",
                 unique_managed_merchants=f"IF({MANAGED}, {merchants}, 0)",
                 unique_unmanaged_merchants=f"IF({UNMANAGED}, {merchants}, 0)",
-                avg_acv_managed="avg(double(acv))",
-                avg_tenure_months_managed="avg(tenure_months)",
-                total_acv_managed="sum(acv)",
+                avg_acv_managed=mean.format("acv"),
+                avg_tenure_months_managed=mean.format("tenure_months"),
+                total_acv_managed="sum(acv * transaction_rows)",
             )
         )
     )
@@ -229,21 +244,23 @@ def all_marts(
 ) -> dict[str, DataFrame]:
     """The chosen marts by name, sharing their work.
 
-    Names are linked once, on the merchant totals, which also feed the lifecycle and lift marts. Penetration is a
-    coarser view of the performance mart.
+    The transactions are read once, into monthly totals that feed all four marts. Names are linked once, on the still
+    coarser merchant totals. Penetration is a coarser view of the performance mart.
     """
-    merchants = checkpoint(enrich_transactions(merchant_totals(staged), accounts, MART_DETAILS))
+    keys = "merchant_domain", "merchant_category", "transaction_region", "transaction_month"
+    monthly = checkpoint(roll_up(with_month(staged), *keys))
+    merchants = checkpoint(enrich_transactions(merchant_totals(monthly), accounts, MART_DETAILS))
 
     @cache
     def performance() -> DataFrame:
         if "crm_id" in staged.columns:
-            return checkpoint(owner_performance(enrich_transactions(staged, accounts, MART_DETAILS)))
-        return checkpoint(owner_performance(enrich_from_links(staged, merchants, MART_DETAILS)))
+            return checkpoint(owner_performance(enrich_transactions(monthly, accounts, MART_DETAILS)))
+        return checkpoint(owner_performance(enrich_from_links(monthly, merchants, MART_DETAILS)))
 
     builders = {
         "owner_performance": performance,
         "ownership_penetration": lambda: ownership_penetration(performance().withColumnRenamed("total_spend", "spend")),
         "merchant_lifecycle": lambda: merchant_lifecycle(merchants, as_of),
-        "conversion_lift": lambda: conversion_lift(merchants, staged=staged),
+        "conversion_lift": lambda: conversion_lift(merchants, staged=monthly),
     }
     return {name: builders[name]() for name in names}

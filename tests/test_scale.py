@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from spendlink.matching.duplicates import account_families
 from spendlink.operators.graphs import connected_components, spread_labels
 from spendlink.operators.joins import Bucketed, Limits, _grids, bucket_join, lookup, with_group_size
-from spendlink.operators.marts import MARTS
+from spendlink.operators.marts import MARTS, all_marts
 from spendlink.operators.ordering import top_k_per_group, with_adjacent, with_position
 from spendlink.queries.catalog import all_queries
+from spendlink.queries.inputs import REPORT_DATE, Inputs
 from tests.helpers import assert_same, frame, plan_of, rows_of, session_settings
 
 
@@ -100,13 +101,13 @@ def test_components_tell_apart_texts_that_differ_after_a_nul(spark):
     assert rows_of(found) == [("b", "a\0x"), ("c", "a\0y")]
 
 
-@pytest.mark.parametrize(("last", "small_component"), [(36, 0), (36, 1_000), (5_000, 100_000)])
-def test_labels_travel_any_distance_and_the_nearest_then_smallest_wins(spark, last, small_component):
+@pytest.mark.parametrize("last", [36, 5_000])
+def test_labels_travel_any_distance_and_the_nearest_then_smallest_wins(spark, last):
     sources, nodes = {0: "b", last: "a"}, range(last + 1)
     chain = [(node, hub, sources.get(node)) for node in nodes for hub in (-node - 1, -node - 2)]
     memberships = frame(spark, "node int, hub int, label string", [*chain, (9_999, -9_999, None)])
     expected = [(node, "b" if node < last / 2 else "a", min(node, last - node)) for node in nodes]
-    assert rows_of(spread_labels(memberships, small_component)) == expected
+    assert rows_of(spread_labels(memberships)) == expected
 
 
 def test_a_name_entered_very_often_forms_one_family_without_pairs(spark):
@@ -117,6 +118,20 @@ def test_a_name_entered_very_often_forms_one_family_without_pairs(spark):
     assert rows_of(families) == [("Velmo #1000", 30_000, 1, 30_000)]
 
 
+def test_all_four_marts_come_from_one_scan_even_without_broadcasts(spark, awkward, as_if_large):
+    inputs, rows_read = Inputs(spark, awkward), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    staged = inputs.staged()
+    for mart in all_marts(staged.mapInArrow(counted, staged.schema), inputs.accounts(), REPORT_DATE).values():
+        assert len(mart.toArrow()) > 0
+    assert rows_read.value == staged.count()
+
+
 @pytest.mark.parametrize("name", MARTS)
 def test_marts_stay_in_the_jvm_and_read_only_what_they_need(spark, data_dir, name):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
