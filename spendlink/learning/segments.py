@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlink.matching.vectors import l2_normalize
-from spendlink.operators.joins import spread
 from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
 
+_LEAST_PARTITIONS = 4
+_NAMES_PER_PARTITION = 100_000
+
 
 def cluster_names(vectors: DataFrame, clusters: int = 20, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """K-means over the non-zero ``usable_vectors`` at unit length.
@@ -17,12 +19,14 @@ def cluster_names(vectors: DataFrame, clusters: int = 20, seed: int = 0) -> tupl
     Returns each ``raw_name`` with its ``cluster_id`` and squared ``distance`` from the mean of its cluster, and each
     ``cluster_id`` with that ``center`` and its number of ``names``.
     """
-    # K-means seeds itself by row position, so the rows are put in an order that depends only on the names.
-    arranged = l2_normalize(spread(vectors, "raw_name").sortWithinPartitions("raw_name"))
     points, found = checkpoint_and_measure(
-        arranged.where("exists(embedding, x -> x != 0)").select("raw_name", "unit_vector"),
+        l2_normalize(vectors.where("exists(embedding, x -> x != 0)")).select("raw_name", "unit_vector"),
         differ="min(hash(unit_vector)) < max(hash(unit_vector))",
+        names="count(*)",
     )
+    # K-means seeds itself by partition and row position, so both are made to depend on the names alone.
+    partitions = _LEAST_PARTITIONS + found["names"] // _NAMES_PER_PARTITION
+    points = checkpoint(points.repartition(partitions, "raw_name").sortWithinPartitions("raw_name"))
     points = points.withColumn("features", array_to_vector("unit_vector"))
     if found["differ"]:
         members = KMeans(k=clusters, seed=seed, maxIter=15, predictionCol="cluster_id").fit(points).transform(points)

@@ -1,6 +1,7 @@
 """Estimates from fixed-size summaries, for questions where an exact answer would shuffle every distinct value."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from spendlink.functions.dates import month_of
 from spendlink.functions.expressions import named
@@ -47,14 +48,18 @@ def merchant_counts(sketches: DataFrame) -> DataFrame:
 
 
 def spend_quantiles(enriched: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Median, 90th and 99th percentile purchase per category and status, each off by at most 1/``accuracy`` in rank.
+    """Median, 90th and 99th percentile purchase per category and status, each off by about 1/``accuracy`` in rank.
 
-    The summary holds amounts as doubles, which is exact up to about nine quadrillion.
+    Each is an amount that occurs: whole amounts go into a sketch of integers, which holds even the largest exactly.
     """
+    ranks = "array(0.5D, 0.9D, 0.99D)"
+    quantiles = f"percentile_approx(spend, {ranks}, {accuracy})"
+    if isinstance(enriched.schema["spend"].dataType, IntegralType):
+        quantiles = f"kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint(spend, {3 * accuracy}), {ranks})"
     return (
         enriched.where("spend IS NOT NULL")
         .groupBy("merchant_category", "ownership_status")
-        .agg(*named(transaction_rows="count(*)", at=f"percentile_approx(spend, array(0.5, 0.9, 0.99), {accuracy})"))
+        .agg(*named(transaction_rows="count(*)", at=quantiles))
         .selectExpr("* EXCEPT (at)", "at[0] AS spend_p50", "at[1] AS spend_p90", "at[2] AS spend_p99")
     )
 

@@ -44,6 +44,12 @@ def test_spend_quantiles_are_near_their_rank(spark, folder):
             assert abs(ranks - share * len(amounts)).min() <= 0.002 * len(amounts) + 1
 
 
+def test_a_quantile_is_an_amount_that_occurs_even_where_doubles_cannot_hold_it(spark):
+    amount = 2**53 + 1
+    rows = spark.range(3).selectExpr("'a' AS merchant_category", "'b' AS ownership_status", f"{amount} AS spend")
+    assert rows_of(sketches.spend_quantiles(rows)) == [("a", "b", 3, amount, amount, amount)]
+
+
 def check_frequent(found: list[tuple], domains: pd.Series) -> None:
     counts, total = domains.value_counts(), len(domains)
     assert set(counts[counts >= 0.001 * total].index) <= {domain for domain, _, _ in found}

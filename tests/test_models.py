@@ -58,6 +58,14 @@ def test_segments_are_compact_and_distances_are_to_their_means(spark, folder):
     assert members.distance.sum() <= 0.85 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_segments_do_not_depend_on_the_size_of_the_cluster(spark, data_dir, monkeypatch):
+    vectors, runs = Inputs(spark, str(data_dir / "sf0.01")).vectors(), []
+    for cores in (3, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        runs.append(segments.cluster_names(vectors.repartition(cores))[0].toArrow())
+    assert_same(*runs)
+
+
 @pytest.mark.parametrize(("vectors", "clusters"), [([[1, 1]], 1), ([[1, 0], [2, 0], [0, 0]], 1), ([[1, 0], [0, 1]], 2)])
 def test_fewer_distinct_vectors_than_segments(spark, vectors, clusters):
     rows = frame(spark, "raw_name string, embedding array<float>", [(str(vector), vector) for vector in vectors])
