@@ -7,21 +7,20 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from spendlink.matching.pretrained import pretrained_encoder, pretrained_scorer
 from spendlink.matching.settings import MatchSettings
 from spendlink.matching.vectors import STORED_DIMENSIONS, VectorSource, usable_vectors
 from spendlink.operators.marts import MARTS
-from spendlink.plans import deliveries, loads, refresh
+from spendlink.plans import corrections, deliveries, incremental, loads, publication, refresh
 from spendlink.queries.catalog import all_queries
-from spendlink.schemas import NAME_VECTORS, PURCHASES, RAW_ACCOUNTS, TRANSACTIONS
+from spendlink.schemas import ACCOUNT_CHANGES, MATCH_REVIEWS, NAME_VECTORS, PURCHASES, RAW_ACCOUNTS, TRANSACTIONS
 from spendlink.session import build_session
-from spendlink.sources.csv import read_csv
-from spendlink.sources.tables import read_parquet, read_stream
+from spendlink.sources.tables import read_source, read_stream
 from spendlink.sources.warehouse import Warehouse
 from spendlink.streaming import jobs
 
+_SOURCES = "database.table, Parquet or *.csv"
 _FEEDS = {"accounts": loads.ACCOUNT_FEED, "transactions": loads.TRANSACTION_FEED}
 _LINKING_STREAMS = {
     "match": jobs.match_arrivals,
@@ -37,31 +36,30 @@ _PLAIN_STREAMS = {
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.database)
+    return Warehouse(spark, args.warehouse, args.database, dict.fromkeys(MARTS, args.marts_database or args.database))
 
 
 def _raw_accounts(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     if args.accounts:
-        return _read_source(warehouse.spark, args.accounts, RAW_ACCOUNTS)
+        return read_source(warehouse.spark, args.accounts, RAW_ACCOUNTS)
     return warehouse.read(loads.ACCOUNT_FEED.table)
 
 
 def _transactions(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     if args.transactions:
-        return _read_source(warehouse.spark, args.transactions, PURCHASES)
+        return read_source(warehouse.spark, args.transactions, PURCHASES)
     return warehouse.read(loads.TRANSACTION_FEED.table)
 
 
-def _read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if path.lower().endswith(".csv"):
-        return read_csv(spark, path, schema)
-    return read_parquet(spark, path, schema, extra_columns=True)
+def _publish_staging(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    if args.database:
+        publication.publish_staging_views(warehouse, args.staging_database or args.database)
 
 
 def _match_options(spark: SparkSession, args: argparse.Namespace) -> dict:
     vectors: VectorSource | None = None
     if args.vectors:
-        vectors = usable_vectors(read_parquet(spark, args.vectors, NAME_VECTORS), args.vector_length)
+        vectors = usable_vectors(read_source(spark, args.vectors, NAME_VECTORS), args.vector_length)
     elif args.encoder:
         vectors = pretrained_encoder(args.encoder)
     return {
@@ -93,9 +91,11 @@ def _match(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build marts from the matched transactions."""
-    with _warehouse(spark, args).update() as update:
+    warehouse = _warehouse(spark, args)
+    with warehouse.update() as update:
         sources = (update.before.read(table) for table in (refresh.MATCHED_TABLE, refresh.ACCOUNTS_TABLE))
         refresh.write_marts(update, *sources, args.as_of, args.only)
+    _publish_staging(warehouse, args)
     refresh.mart_totals(update.preview()).show(truncate=False)
 
 
@@ -105,9 +105,32 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     sources = _raw_accounts(warehouse, args), _transactions(warehouse, args)
     options = _match_options(spark, args)
     published = refresh.full_refresh(warehouse, *sources, as_of=args.as_of, resume=not args.restart, **options)
+    _publish_staging(warehouse, args)
     refresh.control_totals(published).show(truncate=False)
 
 
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge CRM edits into the published accounts."""
+    incremental.upsert_accounts(_warehouse(spark, args), None, read_source(spark, args.changes, ACCOUNT_CHANGES))
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Match again, with people's verdicts overruling the matcher."""
+    warehouse = _warehouse(spark, args)
+    sources = _transactions(warehouse, args), warehouse.read(refresh.ACCOUNTS_TABLE)
+    reviews = read_source(spark, args.reviews, MATCH_REVIEWS)
+    links = corrections.apply_match_reviews(warehouse, *sources, reviews, **_match_options(spark, args))
+    links.groupBy("outcome").count().show()
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry CRM edits and corrected purchases into the marts, and publish the rows that differ."""
+    warehouse = _warehouse(spark, args)
+    sources = _transactions(warehouse, args), read_source(spark, args.changes, ACCOUNT_CHANGES)
+    differences = corrections.restate_marts(warehouse, *sources, as_of=args.as_of, **_match_options(spark, args))
+    differences.groupBy("mart", "row_change").count().show(truncate=False)
+
+
 def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every dashboard table from the current marts."""
     published = deliveries.publish_dashboards(_warehouse(spark, args), args.as_of)
@@ -155,11 +178,13 @@ def _parser() -> argparse.ArgumentParser:
     stored, accounts, matching, dated = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="folder of the published tables")
     stored.add_argument("--database", help="catalog database in which to keep a view of each table")
-    accounts.add_argument("--accounts", help="raw CRM records, Parquet or *.csv (default: the loaded ones)")
+    stored.add_argument("--staging-database", help="another database for the staging views")
+    stored.add_argument("--marts-database", help="another database for the marts")
+    accounts.add_argument("--accounts", help=f"raw CRM records: {_SOURCES} (default: the loaded ones)")
     dated.add_argument("--as-of", type=date.fromisoformat, help="report date (default: today)")
-    matching.add_argument("--transactions", help="Parquet or *.csv (default: the loaded ones)")
+    matching.add_argument("--transactions", help=f"{_SOURCES} (default: the loaded ones)")
     vectors = matching.add_mutually_exclusive_group()
-    vectors.add_argument("--vectors", help="Parquet table of stored name vectors")
+    vectors.add_argument("--vectors", help="stored name vectors: database.table or Parquet")
     vectors.add_argument("--encoder", help="pretrained sentence encoder (default: character trigrams)")
     matching.add_argument("--vector-length", type=int, default=STORED_DIMENSIONS, help="length of a stored vector")
     matching.add_argument("--scorer", help="pretrained pair scorer (default: the cosine)")
@@ -185,6 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_clean, stored, accounts)
     command(_match, stored, matching)
     command(_marts, stored, dated).add_argument("--only", nargs="+", choices=MARTS, default=MARTS)
+    command(_upsert, stored).add_argument("changes", help=_SOURCES)
+    command(_review, stored, matching).add_argument("reviews", help=_SOURCES)
+    command(_restate, stored, matching, dated).add_argument("changes", help=_SOURCES)
     command(_dashboards, stored, dated)
     command(_export, stored).add_argument("tables", nargs="*", default=[refresh.ACCOUNTS_TABLE, refresh.MATCHED_TABLE])
     stream = command(_stream, stored)

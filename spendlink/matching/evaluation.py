@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named, ratio
-from spendlink.matching.blocks import NAME, PAIR
+from spendlink.matching.blocks import COMPANY, NAME, PAIR, with_crm_id
 from spendlink.matching.pairs import validate_pairs
 from spendlink.operators.enrichment import normalize_market
 from spendlink.operators.joins import lookup, spread
@@ -32,9 +32,38 @@ def match_coverage(totals: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
-    """The last decided ``verdict`` on each reviewed pair."""
+    """The last decided ``verdict`` on each reviewed pair, and when and in which review it was ``decided``."""
     decided = normalize_market(reviews.dropna(subset=[*PAIR, "is_match"]))
-    return decided.groupBy(*PAIR).agg(*named(verdict="max_by(is_match, struct(reviewed_at, review_id))"))
+    order = "struct(reviewed_at, review_id)"
+    return decided.groupBy(*PAIR).agg(*named(verdict=f"max_by(is_match, {order})", decided=f"max({order})"))
+
+
+def corrected_links(totals: DataFrame, links: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each name of ``totals`` with the company it was matched to, and the one that verdicts leave it with.
+
+    The company most recently judged right wins. Without one, the link stands unless it was judged wrong, and no
+    runner-up steps in. Verdicts on companies that are no account of the market are ignored.
+    """
+    matched = checkpoint(links.selectExpr(*NAME, "company_name AS matched_company"))
+    verdicts = lookup(latest_verdicts(reviews), companies.select(*COMPANY), COMPANY, "semi")
+    by_name = (
+        lookup(verdicts, matched, NAME)
+        .groupBy(*NAME)
+        .agg(
+            *named(
+                approved="max_by(company_name, decided) FILTER (WHERE verdict)",
+                refused="bool_or(NOT verdict AND company_name = matched_company)",
+            )
+        )
+    )
+    outcome = """CASE WHEN company_name <=> matched_company THEN IF(approved IS NULL, 'unchanged', 'confirmed')
+                      WHEN matched_company IS NULL THEN 'added'
+                      WHEN company_name IS NULL THEN 'removed' ELSE 'replaced' END AS outcome"""
+    names = totals.dropna(subset=list(NAME)).join(matched, list(NAME), "left").join(by_name, list(NAME), "left")
+    chosen = names.withColumn("company_name", F.expr("coalesce(approved, IF(refused, NULL, matched_company))"))
+    return with_crm_id(chosen, companies).selectExpr(
+        *NAME, "matched_company", "company_name", "crm_id", outcome, "transaction_rows", "total_spend"
+    )
 
 
 def match_quality(verdicts: DataFrame, links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ not at all, and never twice.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ TRANSACTION_FEED = Feed(
 def load_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> None:
     """Load the files of a table of export lines that have not been loaded yet."""
     pending = _not_loaded(warehouse.snapshot(), feed, lines)
-    _load(warehouse, feed, pending, pending.select("file_name").distinct())
+    _load(warehouse, feed, checkpoint(_parsed(feed, pending.to(EXPORT_LINES))), pending.select("file_name").distinct())
 
 
 def load_folder(warehouse: Warehouse, feed: Feed, path: str, files_per_batch: int = 1_000) -> None:
@@ -59,7 +60,8 @@ def load_folder(warehouse: Warehouse, feed: Feed, path: str, files_per_batch: in
     pending = sorted(row.file_name for row in _not_loaded(warehouse.snapshot(), feed, present).collect())
     for start in range(0, len(pending), files_per_batch):
         names = pending[start : start + files_per_batch]
-        _load(warehouse, feed, read_lines(spark, folder.path, names), as_table(names))
+        lines = read_lines(spark, folder.path, names, partial(_parsed, feed))
+        _load(warehouse, feed, lines.selectExpr("bigint(NULL) AS line_id", "*"), as_table(names))
 
 
 def load_outcomes(published: Snapshot, feed: Feed) -> DataFrame:
@@ -74,9 +76,12 @@ def _not_loaded(published: Snapshot, feed: Feed, rows: DataFrame) -> DataFrame:
     return lookup(rows, published.read(feed.ledger), ["file_name"], "anti", rescan=True)
 
 
-def _load(warehouse: Warehouse, feed: Feed, lines: DataFrame, files: DataFrame) -> None:
-    parsed = parse_lines(lines.to(EXPORT_LINES), feed.schema)
-    parsed = checkpoint(parsed.withColumn("line_text", F.expr("IF(reject_reason IS NULL, NULL, line_text)")))
+def _parsed(feed: Feed, lines: DataFrame) -> DataFrame:
+    return parse_lines(lines, feed.schema).withColumn("line_text", F.expr("IF(reject_reason IS NULL, NULL, line_text)"))
+
+
+def _load(warehouse: Warehouse, feed: Feed, saved_lines: DataFrame, files: DataFrame) -> None:
+    parsed = saved_lines.where("is_record").drop("is_record")
     with warehouse.update() as update:
         update.append_all(
             {

@@ -14,7 +14,7 @@ from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.matching.vectors import VectorSource
 from spendlink.operators.accounts import clean_accounts
 from spendlink.operators.enrichment import MANAGED, stage_accounts, stage_transactions
-from spendlink.operators.marts import MARTS, all_marts
+from spendlink.operators.marts import MARTS, SPEND_COLUMNS, all_marts
 from spendlink.operators.presentation import stack
 from spendlink.plans.steps import run_steps
 from spendlink.sources.sinks import ensure_table, materialize, reload_table
@@ -97,14 +97,6 @@ def full_refresh(
     return warehouse.snapshot()
 
 
-_SPEND_COLUMNS = {
-    "owner_performance": "total_spend",
-    "ownership_penetration": "total_spend",
-    "merchant_lifecycle": "total_lifetime_spend",
-    "conversion_lift": "total_monthly_spend",
-}
-
-
 def mart_totals(published: Snapshot) -> DataFrame:
     """Rows, spend and date range of each published mart."""
 
@@ -112,7 +104,7 @@ def mart_totals(published: Snapshot) -> DataFrame:
         first = last = "transaction_month"
         if mart == "merchant_lifecycle":
             first, last = "first_transaction_date", "last_transaction_date"
-        spend = f"sum({_SPEND_COLUMNS[mart]})"
+        spend = f"sum({SPEND_COLUMNS[mart]})"
         return published.read(mart).agg(
             *named(row_count="count(*)", spend_total=spend, first_date=f"min({first})", last_date=f"max({last})")
         )
@@ -122,7 +114,7 @@ def mart_totals(published: Snapshot) -> DataFrame:
 
 def control_totals(published: Snapshot) -> DataFrame:
     """Rows, total and managed total of each table of a full refresh, for checking the tables against each other."""
-    totals = {ACCOUNTS_TABLE: "acv", MATCHED_TABLE: "spend", **_SPEND_COLUMNS}
+    totals = {ACCOUNTS_TABLE: "acv", MATCHED_TABLE: "spend", **SPEND_COLUMNS}
     managed = {
         ACCOUNTS_TABLE: "sum(acv) FILTER (WHERE id IS NOT NULL)",
         MATCHED_TABLE: "sum(spend) FILTER (WHERE crm_id IS NOT NULL)",

@@ -8,9 +8,9 @@ from spendlink.functions.dates import instant
 from spendlink.matching.blocks import account_names
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.operators.presentation import stack
-from spendlink.plans import deliveries, incremental, loads, refresh
+from spendlink.plans import corrections, deliveries, incremental, loads, publication, refresh
 from spendlink.queries.inputs import REPORT_DATE, Inputs, scratch_warehouse
-from spendlink.sources.checkpoints import checkpoint
+from spendlink.sources.checkpoints import checkpoint, scratch_folder
 
 # Where the incremental queries cut their input into an earlier and a later load.
 MID_YEAR = datetime(2025, 7, 1)
@@ -69,6 +69,32 @@ def full_refresh(
     return refresh.control_totals(published)
 
 
+def publish_catalog(
+    spark: SparkSession, folder: str, as_of: date = REPORT_DATE, layers: publication.Layers = publication.Layers()
+) -> DataFrame:
+    """Refresh from named catalog tables into a schema per layer, and list every published column."""
+    inputs = Inputs(spark, folder)
+    sources = publication.Sources(*map(inputs.register, ("raw_crm_accounts", "merchant_transactions", "name_vectors")))
+    publication.publish_catalog(spark, sources, scratch_folder(spark, "warehouse"), layers, as_of)
+    return checkpoint(publication.column_inventory(spark, layers))
+
+
+def apply_match_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Overrule the matcher by people's verdicts, and show each name's old and new link with its spend."""
+    inputs = Inputs(spark, folder)
+    transactions, reviews = inputs.read("merchant_transactions", extra_columns=True), inputs.read("match_reviews")
+    warehouse = scratch_warehouse(spark)
+    return corrections.apply_match_reviews(warehouse, transactions, inputs.accounts(), reviews, inputs.vectors())
+
+
+def restate_marts(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Refresh, then carry CRM edits and corrected purchases into the marts, and list the rows that differ."""
+    inputs, warehouse = Inputs(spark, folder), scratch_warehouse(spark)
+    transactions, vectors = inputs.transactions(), checkpoint(inputs.vectors())
+    refresh.full_refresh(warehouse, inputs.raw_accounts(), transactions, vectors, as_of)
+    return corrections.restate_marts(warehouse, transactions, inputs.read("crm_account_changes"), vectors, as_of)
+
+
 def export_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export cleaned accounts and linked transactions as CSV, and return each record as read back."""
     inputs = Inputs(spark, folder)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,8 @@ def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clean_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned accounts, kept current from a stream of raw CRM records."""
-    return jobs.ACCOUNTS.read(_caught_up(jobs.keep_accounts_clean, Inputs(spark, folder).stream("raw_crm_accounts")))
+    records = Inputs(spark, folder).stream("raw_crm_accounts")
+    return _caught_up(jobs.keep_accounts_clean, records).read(jobs.ACCOUNTS.name)
 
 
 def stream_match_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,21 +42,21 @@ def stream_dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_penetration(spark: SparkSession, folder: str) -> DataFrame:
     """The penetration mart, kept current as transactions arrive."""
     published = _caught_up(jobs.track_penetration, _arrivals(spark, folder), Inputs(spark, folder).accounts())
-    return jobs.PENETRATION.read(published)
+    return published.read(jobs.PENETRATION.name)
 
 
 def stream_merchant_lifecycle(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The lifecycle mart, kept current as transactions arrive."""
-    published = _caught_up(jobs.track_merchants, _arrivals(spark, folder), Inputs(spark, folder).accounts())
-    return jobs.current_lifecycle(published, as_of)
+    job = partial(jobs.track_merchants, as_of=as_of)
+    return _caught_up(job, _arrivals(spark, folder), Inputs(spark, folder).accounts()).read(jobs.LIFECYCLE)
 
 
 def stream_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """Each domain's conversion, recorded as its first managed purchase arrives."""
     published = _caught_up(jobs.track_conversions, _arrivals(spark, folder), Inputs(spark, folder).accounts())
-    return jobs.converted_domains(published)
+    return published.read(jobs.CONVERSIONS)
 
 
 def stream_activity_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Each domain's trading spells and win-backs, kept current as transactions arrive."""
-    return jobs.SPELLS.read(_caught_up(jobs.track_activity_spells, _arrivals(spark, folder)))
+    return _caught_up(jobs.track_activity_spells, _arrivals(spark, folder)).read(jobs.SPELLS.name)

@@ -1,12 +1,13 @@
 """CSV exports: a reader for sound files, a line parser that says what is wrong, and the dialect for writing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructField, StructType
 
 from spendlink.functions.expressions import named, quoted, text_literal
+from spendlink.operators.joins import lookup
 from spendlink.schemas import declared_names
 from spendlink.sources.checkpoints import checkpoint
 from spendlink.sources.files import escape_glob
@@ -42,9 +43,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header, ``3/7/25`` dates and whole numbers that may end in ``.0``.
 
     Columns are found by the header's names and typed by ``schema``; those that it does not declare stay text. Empty
-    fields become null, and an unreadable one stops the job. Use ``parse_lines`` to set damaged lines aside instead.
+    fields become null, and quoted ones may hold line breaks, so each file is read by one task. An unreadable field, or
+    a record with too few or too many, stops the job. Use ``parse_lines`` to set damaged lines aside instead.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    # A reader that parses only the columns in use would not notice a record of the wrong length.
+    reader = spark.read.options(mode="FAILFAST", columnPruning=False)
+    text = reader.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
     text = text.toDF(*declared_names(text.columns, schema))
 
     def checked(field: StructField) -> Column:
@@ -61,33 +65,36 @@ def as_csv_text(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(templates[f.dataType == DateType()].format(quoted(f.name)) for f in rows.schema))
 
 
-def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> DataFrame:
-    """The ``file_name``, ``line_no`` and ``line_text`` of every line of some files in a folder.
+def read_lines(
+    spark: SparkSession, folder: str, file_names: Sequence[str], prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``file_name``, ``line_no`` and ``line_text`` of every line of some files in a folder, saved once.
 
-    A large file is read in splits. Each numbers its own lines, and then adds the sizes of the splits before it.
+    ``prepare`` changes or adds columns before the lines are saved, and must keep every row. A large file is read in
+    splits. Each numbers its own lines, and then adds the sizes of the splits before it.
     """
     paths = [escape_glob(f"{folder}/{name}") for name in file_names]
-    lines = checkpoint(
-        spark.read.text(paths, lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS row_id",
-            "value AS line_text",
-        )
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS row_id",
+        "value AS line_text",
     )
+    lines = checkpoint(prepare(lines))
     splits = (
         lines.groupBy("file_name", "split_start")
         .agg(*named(lines="count(*)", last_id="max(row_id)"))
         .selectExpr("*", "sum(lines) OVER (PARTITION BY file_name ORDER BY split_start) - last_id AS shift")
     )
-    numbered = lines.join(splits, ["file_name", "split_start"])
-    return numbered.selectExpr("file_name", "int(row_id + shift) AS line_no", "line_text")
+    numbered = lookup(lines, splits.drop("lines", "last_id"), ["file_name", "split_start"], rescan=True)
+    others = "* EXCEPT (file_name, split_start, row_id, shift)"
+    return numbered.selectExpr("file_name", "int(row_id + shift) AS line_no", others)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse ``line_text`` into the columns of ``schema``, adding a ``reject_reason``.
+    """Parse ``line_text`` into the columns of ``schema``, adding ``is_record`` and a ``reject_reason``.
 
-    Blank lines and headers are dropped. The reason is ``shape`` for broken quoting or a wrong number of fields,
+    Blank lines and headers are not records. The reason is ``shape`` for broken quoting or a wrong number of fields,
     ``number`` for a number that is malformed, too large, or missing from a non-nullable column, ``date`` likewise for
     a date, and null for a good line. A rejected line has only null values. Spark's own CSV parser repairs broken
     quoting silently, which is why the fields are cut out by a pattern.
@@ -117,12 +124,12 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         END"""
     return (
         lines.withColumn("record", F.expr(record))
-        .where(f"record != '' AND NOT startswith(record, {header})")
         .withColumn("fields", F.expr(fields))
         .selectExpr("*", *(f"{_typed(texts[field.name], field)} AS {quoted(field.name)}" for field in schema))
         .withColumn("reject_reason", F.expr(reason))
         .selectExpr(
             *map(quoted, lines.columns),
+            f"record != '' AND NOT startswith(record, {header}) AS is_record",
             "reject_reason",
             *(f"IF(reject_reason IS NULL, {name}, NULL) AS {name}" for name in map(quoted, schema.names)),
         )

@@ -7,6 +7,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
+from spendlink.operators.joins import task_count
+from spendlink.operators.presentation import union_all
 from spendlink.sources.checkpoints import checkpoint_and_measure
 from spendlink.sources.warehouse import Snapshot, Update, Warehouse
 
@@ -69,54 +71,60 @@ def merge_into(
     if name not in current.tables:
         update.replace(name, combine(changes.limit(0), changes), partition_by)
         return
-    partition_by = current.tables[name].partition_by
+    changes, touched = with_touched_partitions(current, name, changes)
+    if touched:
+        update.replace_partitions(name, combine(current.read(name, touched), changes), touched)
+
+
+def with_touched_partitions(published: Snapshot, name: str, changes: DataFrame) -> tuple[DataFrame, set[str]]:
+    """``changes``, saved, and the partitions of a table that they fall into."""
+    partition_by = published.tables[name].partition_by
     if partition_by is None:
         raise ValueError(f"{name} was not created by a merge, so it has no partitions to merge into")
     changes, found = checkpoint_and_measure(changes, touched=f"collect_set(string({partition_by}))")
-    if touched := set(found["touched"]):
-        update.replace_partitions(name, combine(current.read(name, touched), changes), touched)
+    return changes, set(found["touched"])
 
 
 @dataclass(frozen=True)
-class RunningTable:
-    """A stored aggregate that takes in partial results batch by batch.
+class KeyedTable:
+    """A stored aggregate, partitioned by a hash of its key, into which every batch is merged as it comes.
 
-    Rewriting a large table for every small batch would dwarf all other work. So partial results wait in a side table,
-    which ``read`` merges in, until they amount to ``most_pending_share`` of the main one or to
-    ``most_pending_batches``. For tools that read the main table directly, set the share to 0.
+    The number of partitions is fixed when the table is created: ``spendlink.table_partitions``, or else one per task.
 
     Attributes:
-        name: the main table.
-        merge: reduces stacked partial results to one row per group.
+        name: the table.
+        key: the columns whose rows must meet.
+        merge: reduces stacked partial results to the result for all of them.
     """
 
     name: str
+    key: str
     merge: Callable[[DataFrame], DataFrame]
-    most_pending_share: float = 0.1
-    most_pending_batches: int = 200
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.name}_pending"
 
-    def read(self, published: Snapshot) -> DataFrame:
-        """The current result."""
-        settled = published.read(self.name)
-        if not published.notes[self.name]["pending"]:
-            return settled
-        return self.merge(settled.unionByName(published.read(self._pending)))
+    def create(self, update: Update, rows: DataFrame) -> None:
+        """Start the table anew from a result."""
+        spark = rows.sparkSession
+        partitions = spark.conf.get("spendlink.table_partitions", None) or task_count(spark)
+        update.replace(self.name, rows, f"pmod(xxhash64({self.key}), {partitions})")
 
     def add(self, update: Update, partial: DataFrame) -> None:
-        """Take in the result for one batch."""
-        sizes = update.preview().notes.get(self.name)
-        if sizes is None:
-            self._settle(update, partial)
+        """Merge in the result for one batch."""
+        if table := update.preview().tables.get(self.name):
+            merge_into(update, self.name, partial, lambda *parts: self.merge(union_all(parts)), table.partition_by)
+        else:
+            self.create(update, partial)
+
+    def derive(self, update: Update, name: str, view: Callable[[DataFrame], DataFrame], whole: bool = False) -> None:
+        """Keep the table ``name`` equal to a row-wise ``view`` of this one, rewriting only what changed."""
+        current = update.preview()
+        if whole or not self.is_source_of(update.before, name):
+            update.replace(name, view(current.read(self.name)), current.tables[self.name].partition_by)
             return
-        pending = [*sizes["pending"], update.append(self._pending, partial)]
-        update.notes[self.name] = sizes | {"pending": pending}
-        if sum(pending) > self.most_pending_share * sizes["settled"] or len(pending) >= self.most_pending_batches:
-            self._settle(update, self.read(update.preview()))
-
-    def _settle(self, update: Update, rows: DataFrame) -> None:
-        update.notes[self.name] = {"settled": update.replace(self.name, rows), "pending": []}
-        update.clear(self._pending, rows.schema)
+        old, new = (snapshot.tables[self.name].folders for snapshot in (update.before, current))
+        if changed := {partition for partition in old | new if old.get(partition) != new.get(partition)}:
+            update.replace_partitions(name, view(current.read(self.name, changed)), changed)
+
+    def is_source_of(self, published: Snapshot, name: str) -> bool:
+        """Whether the table ``name`` was last written by ``derive``."""
+        own, other = published.tables.get(self.name), published.tables.get(name)
+        return bool(own and other) and own.partition_by == other.partition_by

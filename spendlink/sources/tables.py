@@ -1,5 +1,7 @@
 """Read tables, in batch or as a stream."""
 
+import re
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -7,7 +9,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import FractionalType, StructType
 
+from spendlink.functions.expressions import text_literal
 from spendlink.schemas import SOURCE_TABLES, declared_names
+from spendlink.sources.csv import read_csv
 from spendlink.sources.files import Folder, escape_glob
 
 _STREAM_BYTES_PER_CORE = 256 * 2**20
@@ -28,18 +32,31 @@ def read_table(
 def read_parquet(spark: SparkSession, path: str, schema: StructType, extra_columns: bool = False) -> DataFrame:
     """Parquet files under a declared schema.
 
-    With ``extra_columns`` nothing in the files is lost: their other columns follow the declared ones, and amounts
-    with decimals keep them.
+    With ``extra_columns`` nothing in any of the files is lost: their other columns follow the declared ones, and
+    amounts with decimals keep them. Files that disagree on a column's type stop the job.
     """
     if not extra_columns:
         return spark.read.schema(schema).parquet(path)
-    found = spark.read.parquet(path)
+    return as_declared(spark.read.parquet(path, mergeSchema=True), schema)
+
+
+def as_declared(found: DataFrame, schema: StructType) -> DataFrame:
+    """A source's declared columns under their declared names and types, followed by its other columns."""
     found = found.toDF(*declared_names(found.columns, schema))
     fractional = {field.name: field for field in found.schema if isinstance(field.dataType, FractionalType)}
     declared = [fractional.get(field.name, field) for field in schema if field.name in found.columns]
     return found.to(StructType([*declared, *(field for field in found.schema if field.name not in schema.names)]))
 
 
+def read_source(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    """A job's input with all its columns: a catalog table by its qualified name, ``*.csv`` files, or else Parquet."""
+    if source.lower().endswith(".csv"):
+        return read_csv(spark, source, schema)
+    if re.fullmatch(r"\w+(\.\w+){1,2}", source) and not source.lower().endswith(".parquet"):
+        return as_declared(read_table(spark, source), schema)
+    return read_parquet(spark, source, schema, extra_columns=True)
+
+
 def file_state(frames: Sequence[DataFrame]) -> int:
     """A number that changes when a file behind one of the frames is added, removed or rewritten. No file is opened."""
     paths = [escape_glob(unquote(path)) for frame in frames for path in frame.inputFiles()]
@@ -77,5 +94,14 @@ class SourceTables:
     def read(self, table: str, extra_columns: bool = False) -> DataFrame:
         return read_parquet(self.spark, self.path(table), SOURCE_TABLES[table], extra_columns)
 
+    def register(self, table: str) -> str:
+        """Name a table's files, where they lie, in a catalog schema of this folder's own, and return that name."""
+        schema = f"sources_{zlib.crc32(self.path('').encode()):08x}"
+        name, location = f"{schema}.{table}", text_literal(Folder(self.spark, self.path(table)).path)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet OPTIONS (mergeSchema true, path {location})")
+        self.spark.catalog.refreshTable(name)
+        return name
+
     def stream(self, table: str) -> DataFrame:
         return read_stream(self.spark, self.path(table), SOURCE_TABLES[table])

@@ -147,11 +147,16 @@ class Update:
 
 
 class Warehouse:
-    """A folder of published tables. With a ``database``, each Parquet table is also kept as a catalog view there."""
+    """A folder of published tables.
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    With a ``database``, each Parquet table is also kept as a catalog view there, or in its entry of ``databases``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, database: str | None = None, databases: Mapping[str, str] | None = None
+    ):
         self.spark = spark
-        self._database = database
+        self._database, self._databases = database, databases or {}
         self._folder = Folder(spark, root)
         self._superseded: dict[str, set[str]] = {}
         self._newest_seen = 0
@@ -179,6 +184,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
+    def catalog_name(self, name: str) -> str | None:
+        """The qualified name of a table's catalog view, if it has one."""
+        database = self._databases.get(name, self._database)
+        return f"{database}.{name}" if database else None
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Stage writes inside the block and publish them when it ends. If it fails, readers notice nothing."""
@@ -214,7 +224,7 @@ class Warehouse:
         tables = {name: asdict(table) for name, table in after.tables.items()}
         self._folder.create_text(_version_file(after.version), json.dumps({"tables": tables, "notes": after.notes}))
         for name, table in update.tables.items():
-            if self._database and table.data_format == "parquet":
+            if self.catalog_name(name) and table.data_format == "parquet":
                 self._point_view(after, name)
             # A superseded copy is dropped one publication later, so that queries already reading it can finish.
             for folder in self._superseded.pop(name, ()):
@@ -233,4 +243,4 @@ class Warehouse:
             fields = StructType.fromJson(table.schema)
             nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in fields)
             query = f"SELECT {nulls} WHERE false"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._database}.{name} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")

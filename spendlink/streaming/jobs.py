@@ -2,19 +2,19 @@
 
 Purchases may arrive months late and still count, so no job sets a watermark and nothing expires. Account cleaning and
 deduplication use Spark's state store. The jobs that link purchases to accounts reduce and link each batch with the
-batch operators, which handle hot names, and their stored totals are their only state.
+batch operators, which handle hot names, and their stored totals are their only state. Every batch is
+merged into the partitions that it touches, so a published table is the whole result for what has arrived.
 
 Accounts are saved when a job starts, so that all its batches see one version of them. ``interval`` is as in
 ``write_stream``.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spendlink.functions.expressions import named
 from spendlink.matching.blocks import account_names
 from spendlink.matching.resolve import attach_account_id
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
@@ -24,18 +24,20 @@ from spendlink.operators.enrichment import NAME_KEYS, CleanNameLinker, enrich_fr
 from spendlink.plans.incremental import extend_name_links
 from spendlink.schemas import PURCHASES
 from spendlink.sources.checkpoints import checkpoint
-from spendlink.sources.sinks import RunningTable
-from spendlink.sources.warehouse import Snapshot, Update, Warehouse
+from spendlink.sources.sinks import KeyedTable
+from spendlink.sources.warehouse import Update, Warehouse
 from spendlink.streaming.sink import write_stream
 
 MATCHED_ARRIVALS = "matched_arrivals"
 DISTINCT_PURCHASES = "distinct_purchases"
+LIFECYCLE = "live_merchants"
+CONVERSIONS = "live_conversions"
 
-ACCOUNTS = RunningTable("live_accounts", clean_accounts)
-PENETRATION = RunningTable("live_penetration", marts.merge_penetration, most_pending_share=0)
-MERCHANTS = RunningTable("live_merchants", marts.merge_merchant_summaries)
-CONVERSIONS = RunningTable("live_conversions", trends.merge_domain_firsts)
-SPELLS = RunningTable("live_spells", trends.join_spells)
+ACCOUNTS = KeyedTable("live_accounts", "company_name", clean_accounts)
+PENETRATION = KeyedTable("live_penetration", "transaction_month", marts.merge_penetration)
+MERCHANTS = KeyedTable("merchant_totals", "merchant_domain, merchant_name", marts.merge_merchant_summaries)
+DOMAIN_FIRSTS = KeyedTable("domain_firsts", "merchant_domain", trends.merge_domain_firsts)
+SPELLS = KeyedTable("live_spells", "merchant_domain", trends.join_spells)
 
 
 def _staged(transactions: DataFrame, *columns: str) -> DataFrame:
@@ -52,18 +54,13 @@ def drop_resent_purchases(transactions: DataFrame, warehouse: Warehouse, interva
     """Append each distinct purchase to ``DISTINCT_PURCHASES`` once. A delivery with any value corrected is new."""
 
     def write(update: Update, batch: DataFrame) -> None:
-        update.append(DISTINCT_PURCHASES, batch)
+        update.append(DISTINCT_PURCHASES, batch.where("is_new").drop("is_new"))
 
-    purchases = transactions.select(*PURCHASES.names)
-    unseen = purchases.mapInArrow(_without_nearby_copies, purchases.schema).dropDuplicates()
-    return write_stream(unseen, warehouse, DISTINCT_PURCHASES, write, interval)
-
-
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's ``dropDuplicates`` shuffles every row, so a purchase sent very often would swamp one task."""
-    for batch in batches:
-        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()
+    # Unlike a stream's ``dropDuplicates``, an aggregate is reduced before the shuffle, so a purchase that is sent very
+    # often swamps no task. The time is that of the batch, and stays the same when the batch is replayed.
+    timed = transactions.selectExpr(*PURCHASES.names, "current_timestamp() AS batch_time")
+    seen = timed.groupBy(*PURCHASES.names).agg(*named(is_new="min(batch_time) = max(batch_time)"))
+    return write_stream(seen, warehouse, DISTINCT_PURCHASES, write, interval, "update")
 
 
 def match_arrivals(
@@ -101,38 +98,37 @@ def track_penetration(
 
 
 def track_merchants(
-    transactions: DataFrame, accounts: DataFrame, warehouse: Warehouse, interval: str | None = None
+    transactions: DataFrame,
+    accounts: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    as_of: date | None = None,
 ) -> StreamingQuery:
-    """Keep every merchant's lifetime totals current in ``MERCHANTS``."""
+    """Keep the lifecycle mart current in ``LIFECYCLE``, as of a fixed date or else of each batch's day."""
     linker = CleanNameLinker(checkpoint(accounts), ["crm_id", "account_owner"])
 
     def write(update: Update, batch: DataFrame) -> None:
         MERCHANTS.add(update, marts.merchant_summary(linker.link(marts.merchant_totals(batch))))
+        today = as_of or date.today()
+        update.notes[LIFECYCLE] = today.isoformat()
+        is_new_day = update.notes[LIFECYCLE] != update.before.notes.get(LIFECYCLE)
+        MERCHANTS.derive(update, LIFECYCLE, lambda totals: marts.recency_status(totals, today), whole=is_new_day)
 
     staged = _staged(transactions, "merchant_domain", "merchant_category")
-    return write_stream(staged, warehouse, MERCHANTS.name, write, interval)
-
-
-def current_lifecycle(published: Snapshot, as_of: date | None = None) -> DataFrame:
-    """The lifecycle mart from ``MERCHANTS``. A status changes when nothing arrives, so it is derived on reading."""
-    return marts.recency_status(MERCHANTS.read(published), as_of)
+    return write_stream(staged, warehouse, LIFECYCLE, write, interval)
 
 
 def track_conversions(
     transactions: DataFrame, accounts: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each domain's first purchase and first managed purchase in ``CONVERSIONS``; late rows correct both."""
+    """Keep each converted domain's first and first managed purchase in ``CONVERSIONS``; late rows correct both."""
     linker = CleanNameLinker(checkpoint(accounts), ["crm_id", "company_name", "account_owner"])
 
     def write(update: Update, batch: DataFrame) -> None:
-        CONVERSIONS.add(update, trends.domain_firsts(linker.link(roll_up(batch, "merchant_domain"))))
-
-    return write_stream(_staged(transactions, "merchant_domain"), warehouse, CONVERSIONS.name, write, interval)
-
+        DOMAIN_FIRSTS.add(update, trends.domain_firsts(linker.link(roll_up(batch, "merchant_domain"))))
+        DOMAIN_FIRSTS.derive(update, CONVERSIONS, lambda firsts: firsts.where("first_managed_date IS NOT NULL"))
 
-def converted_domains(published: Snapshot) -> DataFrame:
-    """The domains in ``CONVERSIONS`` that have had a managed purchase."""
-    return CONVERSIONS.read(published).where("first_managed_date IS NOT NULL")
+    return write_stream(_staged(transactions, "merchant_domain"), warehouse, CONVERSIONS, write, interval)
 
 
 def track_activity_spells(transactions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

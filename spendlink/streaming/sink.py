@@ -7,6 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlink.sources.warehouse import Update, Warehouse
 
+# State never expires here, so unless the session says otherwise it is kept off the heap and saved as a log of changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def write_stream(
     stream: DataFrame,
@@ -32,6 +40,9 @@ def write_stream(
                 # A replayed batch must still be computed, or Spark would not commit its state.
                 batch.write.save(format="noop", mode="append")
 
+    settings = stream.sparkSession.conf
+    for setting, value in _STATE_SETTINGS.items():
+        settings.set(setting, settings.get(setting, value))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(publish)
     return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")

@@ -102,6 +102,19 @@ sql_model = cache(SqlModel)
 atexit.register(sql_model.cache_clear)
 
 
+def refresh_model(folder: str) -> SqlModel:
+    """A model whose marts are built from the matched transactions, as those of a full refresh are."""
+    model = SqlModel(folder)
+    model.table("match_transactions")
+    model.define(
+        "enrich_transactions",
+        """SELECT t.*, t.region AS transaction_region, account_owner, acv, tenure_months,
+                  if(crm_id IS NULL, 'Unmanaged', 'Managed') AS ownership_status
+           FROM match_transactions t LEFT JOIN clean_accounts a ON a.id = crm_id AND upper(a.market) = t.market""",
+    )
+    return model
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -1,11 +1,14 @@
 """The command line, from CSV files to dashboards."""
 
+from datetime import datetime
+
 import pytest
 
 from spendlink import cli
 from spendlink.schemas import RAW_ACCOUNTS
+from spendlink.sources.tables import SourceTables
 from spendlink.streaming import jobs
-from tests.helpers import rows_of
+from tests.helpers import rows_of, write_sources
 
 
 @pytest.fixture
@@ -49,7 +52,22 @@ def test_from_csv_files_to_dashboards_and_exports(run, warehouse, tmp_path, caps
 def test_streams_use_the_published_accounts(run, warehouse, awkward):
     run("clean", "--accounts", f"{awkward}/raw_crm_accounts.parquet")
     run("stream", "penetration", f"{awkward}/merchant_transactions.parquet")
-    assert not jobs.PENETRATION.read(warehouse.snapshot()).where("managed_spend > 0").isEmpty()
+    assert not warehouse.read(jobs.PENETRATION.name).where("managed_spend > 0").isEmpty()
+
+
+def test_matching_sees_upserted_accounts_and_takes_named_tables(spark, run, warehouse, tmp_path):
+    at = datetime(2025, 1, 1)
+    edit = {"change_id": 1, "change_type": "upsert", "changed_at": at, "loaded_at": at}
+    folder = write_sources(
+        tmp_path / "tables",
+        merchant_transactions=[{"txn_id": 1, "loaded_at": at, "market": "M", "merchant_name": "Velmo Air"}],
+        crm_account_changes=[edit | {"market": "M", "company_name": "Velmo Air"}],
+    )
+    tables = SourceTables(spark, folder)
+    run("clean", "--accounts", tables.register("raw_crm_accounts"))
+    run("upsert", tables.path("crm_account_changes"))
+    run("review", tables.path("match_reviews"), "--transactions", tables.register("merchant_transactions"))
+    assert warehouse.read("match_transactions").where("crm_id IS NOT NULL").count() == 1
 
 
 def test_a_query_can_be_saved(spark, awkward, tmp_path, monkeypatch):

@@ -5,17 +5,28 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from spendlink.matching.blocks import account_names
 from spendlink.matching.settings import MatchSettings
 from spendlink.operators.changes import apply_changes
 from spendlink.plans import deliveries, incremental, loads, refresh
+from spendlink.queries import jobs
 from spendlink.queries.inputs import REPORT_DATE, Inputs
-from spendlink.schemas import PURCHASES
+from spendlink.schemas import PURCHASES, RAW_ACCOUNTS, TRANSACTIONS
 from spendlink.sources.csv import read_csv
 from spendlink.sources.tables import file_state, read_parquet
 from spendlink.sources.warehouse import Warehouse
-from tests.helpers import SqlModel, assert_same, failing_call, frame, rows_of, session_settings, sql_model
+from tests.helpers import (
+    assert_same,
+    failing_call,
+    frame,
+    refresh_model,
+    rows_of,
+    session_settings,
+    sql_model,
+    write_sources,
+)
 
 CUTOFFS = [datetime(2024, 1, 1), datetime(2025, 4, 1), datetime(2025, 9, 1)]
 
@@ -77,6 +88,31 @@ def test_parquet_sources_keep_decimals_and_unknown_columns(spark, tmp_path):
     assert types == [("txn_id", "bigint"), ("spend", "decimal(4,2)"), ("till", "int")]
 
 
+def test_columns_that_only_some_parquet_files_have_pass_through_matching(spark, tmp_path):
+    folder = write_sources(tmp_path / "tables", raw_crm_accounts=[{"company_name": "Velmo", "market": "M"}])
+    path = Path(folder, "merchant_transactions.parquet")
+    path.unlink()
+    for number, column in enumerate(["channel", "till"]):
+        purchase = f"SELECT {number}L AS txn_id, 'Velmo' AS merchant_name, 'M' AS market, 'x' AS {column}"
+        spark.sql(purchase).write.parquet(str(path), mode="append")
+    matched = jobs.match_transactions(spark, folder).where("crm_id IS NOT NULL")
+    assert rows_of(matched, "txn_id", "channel", "till") == [(0, "x", None), (1, None, "x")]
+
+
+def test_an_export_with_line_breaks_reads_back_equal(spark, warehouse):
+    notes = ['line one\nline two", and\r\nthree ', " plain", None]
+    accounts = frame(spark, "notes string, acv long, last_contacted date", [(n, 5, date(2025, 3, 7)) for n in notes])
+    (folder,) = deliveries.export_csv(warehouse, {"accounts": accounts}).paths("accounts")
+    assert_same(read_csv(spark, folder, RAW_ACCOUNTS), accounts)
+
+
+@pytest.mark.parametrize("ragged", ["Velmo", "Velmo,5,surplus"])
+def test_a_record_of_the_wrong_length_stops_the_csv_reader(spark, tmp_path, ragged):
+    (tmp_path / "crm.csv").write_text(f"company_name,acv\r\nKorrin,7\r\n{ragged}\r\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path / "crm.csv"), RAW_ACCOUNTS).select("company_name").collect()
+
+
 def test_an_export_has_headers_and_replaces_the_earlier_one(spark, warehouse):
     deliveries.export_csv(warehouse, {"days": spark.range(9)})
     days = frame(spark, "day date, n int", [(date(2025, 3, 7), n) for n in range(4)]).repartition(2)
@@ -102,15 +138,9 @@ def test_a_stopped_refresh_resumes_and_builds_the_marts_of_the_matched_rows(spar
     assert (before.version, after.version) == (2, 3)
     assert all(after.tables[name] == table for name, table in before.tables.items())
 
-    model = SqlModel(inputs.folder)
+    model = refresh_model(inputs.folder)
     matched = after.read(refresh.MATCHED_TABLE)
     assert_same(matched.where("unknown_column = 'kept'").drop("unknown_column"), model.table("match_transactions"))
-    model.define(
-        "enrich_transactions",
-        """SELECT t.*, t.region AS transaction_region, account_owner, acv, tenure_months,
-                  if(crm_id IS NULL, 'Unmanaged', 'Managed') AS ownership_status
-           FROM match_transactions t LEFT JOIN clean_accounts a ON a.id = crm_id AND upper(a.market) = t.market""",
-    )
     for mart in refresh.MARTS:
         assert_same(after.read(mart), model.table(mart))
     totals = {name: sums for name, _, *sums in rows_of(refresh.control_totals(after))}
@@ -175,7 +205,7 @@ def test_account_edits_survive_a_stop_and_a_replay(warehouse, inputs):
     with failing_call(incremental, "merge_account_changes", number=3, after_running=True):
         incremental.upsert_accounts(warehouse, inputs.accounts(), changes, CUTOFFS)
     two_batches = apply_changes(inputs.accounts(), changes.where(f"loaded_at < '{CUTOFFS[1]}'"))
-    assert_same(incremental.current_accounts(warehouse.snapshot()), two_batches)
+    assert_same(warehouse.read(refresh.ACCOUNTS_TABLE), two_batches)
     assert_same(incremental.upsert_accounts(warehouse, inputs.accounts(), changes, CUTOFFS), expected)
     with warehouse.update() as update:
         incremental.merge_account_changes(update, changes.where("loaded_at < '2025-04-01'"))
@@ -183,8 +213,38 @@ def test_account_edits_survive_a_stop_and_a_replay(warehouse, inputs):
     assert_same(warehouse.read(incremental.UNNAMED_CHANGES), changes.where("company_name IS NULL").distinct())
 
 
+def test_edits_apply_to_the_export_that_was_cleaned_last(warehouse, inputs):
+    early, late = (inputs.read("crm_account_changes").where(f"loaded_at {test} '2025-07-01'") for test in ("<", ">="))
+    for changes in (early, late):
+        with warehouse.update() as update:
+            refresh.write_accounts(update, inputs.raw_accounts())
+        incremental.upsert_accounts(warehouse, None, changes)
+    assert_same(warehouse.read(refresh.ACCOUNTS_TABLE), apply_changes(inputs.accounts(), late))
+
+
+def test_loads_count_in_any_order_and_new_ids_rewrite_no_old_range(spark, warehouse):
+    for day in (1, 20, 10, 10):
+        load = frame(spark, TRANSACTIONS, [{"txn_id": 7, "spend": day, "loaded_at": datetime(2025, 1, day)}] * 2)
+        purchases = incremental.upsert_transactions(warehouse, load)
+    assert rows_of(purchases, "spend", "first_loaded_at", "deliveries") == [(20, datetime(2025, 1, 1), 3)]
+
+    old_ranges = warehouse.snapshot().paths(incremental.PURCHASES)
+    new_ids = load.limit(1).withColumn("txn_id", F.expr("explode(sequence(5000000L, 45000000L, 1000L))"))
+    assert incremental.upsert_transactions(warehouse, new_ids).count() == 40_002
+    assert set(old_ranges) < set(warehouse.snapshot().paths(incremental.PURCHASES))
+
+
+def test_a_penetration_refresh_finds_rows_that_turn_up_behind_its_mark(warehouse, inputs):
+    transactions = inputs.transactions()
+    without_stragglers = transactions.where("loaded_at < '2026-04-01' AND txn_id % 200 != 0")
+    for visible in (without_stragglers, transactions, transactions):
+        mart = incremental.refresh_penetration(warehouse, visible, inputs.accounts())
+    assert_same(mart.drop("refreshed"), sql_model(inputs.folder).table("ownership_penetration"))
+    assert warehouse.snapshot().version == 2 and not mart.where("NOT refreshed").isEmpty()
+
+
 def test_purchases_resume_at_the_first_unfinished_batch_and_count_each_delivery_once(warehouse, inputs):
-    with failing_call(incremental, "merge_into", number=3):
+    with failing_call(incremental, "merge_deliveries", number=3):
         incremental.upsert_transactions(warehouse, inputs.transactions(), CUTOFFS)
     expected = sql_model(inputs.folder).table("upsert_transactions")
     assert_same(incremental.upsert_transactions(warehouse, inputs.transactions(), CUTOFFS), expected)

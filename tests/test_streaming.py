@@ -1,32 +1,35 @@
 """The streams give their batch results over many batches, in any order, across stops and replays."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from spendlink.queries.inputs import REPORT_DATE, Inputs
 from spendlink.schemas import SOURCE_TABLES
-from spendlink.sources.sinks import RunningTable
+from spendlink.sources.sinks import KeyedTable
 from spendlink.sources.tables import read_stream
 from spendlink.sources.warehouse import Warehouse
 from spendlink.streaming import jobs
 from tests.helpers import assert_same, failing_call, rows_of, sql_model
 
-# Per expected result: the job, whether it takes accounts, and how its table is read.
+# Per expected result: the job, whether it takes accounts, and its table.
 STREAMS = {
-    "stream_clean_accounts": (jobs.keep_accounts_clean, False, jobs.ACCOUNTS.read),
-    "stream_dedup_transactions": (jobs.drop_resent_purchases, False, lambda s: s.read(jobs.DISTINCT_PURCHASES)),
-    "stream_activity_spells": (jobs.track_activity_spells, False, jobs.SPELLS.read),
-    "stream_match_transactions": (jobs.match_arrivals, True, lambda s: s.read(jobs.MATCHED_ARRIVALS)),
-    "stream_penetration": (jobs.track_penetration, True, jobs.PENETRATION.read),
-    "stream_merchant_lifecycle": (jobs.track_merchants, True, lambda s: jobs.current_lifecycle(s, REPORT_DATE)),
-    "stream_conversions": (jobs.track_conversions, True, jobs.converted_domains),
+    "stream_clean_accounts": (jobs.keep_accounts_clean, False, jobs.ACCOUNTS.name),
+    "stream_dedup_transactions": (jobs.drop_resent_purchases, False, jobs.DISTINCT_PURCHASES),
+    "stream_activity_spells": (jobs.track_activity_spells, False, jobs.SPELLS.name),
+    "stream_match_transactions": (jobs.match_arrivals, True, jobs.MATCHED_ARRIVALS),
+    "stream_penetration": (jobs.track_penetration, True, jobs.PENETRATION.name),
+    "stream_merchant_lifecycle": (partial(jobs.track_merchants, as_of=REPORT_DATE), True, jobs.LIFECYCLE),
+    "stream_conversions": (jobs.track_conversions, True, jobs.CONVERSIONS),
 }
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_stops_before_and_after_publishing(spark, awkward, tmp_path, name):
-    job, takes_accounts, read = STREAMS[name]
+    job, takes_accounts, table = STREAMS[name]
+    spark.sql("CREATE DATABASE IF NOT EXISTS streamed")
     source = "raw_crm_accounts" if job is jobs.keep_accounts_clean else "merchant_transactions"
     rows = pq.read_table(f"{awkward}/{source}.parquet")
     inbox = tmp_path / "inbox"
@@ -36,7 +39,7 @@ def test_a_stream_survives_stops_before_and_after_publishing(spark, awkward, tmp
         pq.write_table(rows.take(part), inbox / f"{number}.parquet")
 
     def run() -> Warehouse:
-        warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "streamed")
         accounts = [Inputs(spark, awkward).accounts()] if takes_accounts else []
         one_file_at_a_time = read_stream(spark, str(inbox), SOURCE_TABLES[source], bytes_per_batch=1)
         job(one_file_at_a_time, *accounts, warehouse).awaitTermination()
@@ -46,19 +49,21 @@ def test_a_stream_survives_stops_before_and_after_publishing(spark, awkward, tmp
         run()
     with failing_call(Warehouse, "_publish"):
         run()
-    published = run().snapshot()
-    assert published.version == 3
+    assert run().snapshot().version == 3
     expected = sql_model(awkward).table(name)
-    assert_same(read(published).select(expected.column_names), expected)
+    # The last batch has six rows, and the plain catalog view must show them too.
+    assert_same(spark.table(f"streamed.{table}").select(expected.column_names), expected)
 
 
-def test_small_batches_wait_until_rewriting_the_table_is_worth_it(spark, warehouse):
-    counts = RunningTable("counts", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
-    main_folders = []
-    for size, total in ((100, 100), (4, 104), (4, 108), (4, 112)):
+def test_a_tiny_batch_rewrites_only_its_own_partition_of_a_table_and_of_one_derived_from_it(spark, warehouse):
+    counts = KeyedTable("counts", "id", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+    versions = []
+    for size in (100, 1, 0):
         with warehouse.update() as update:
             counts.add(update, spark.range(size).selectExpr("id", "1L AS n"))
-        published = warehouse.snapshot()
-        assert rows_of(counts.read(published).selectExpr("count(*)", "sum(n)")) == [(100, total)]
-        main_folders += published.paths("counts")
-    assert main_folders[0] == main_folders[2] != main_folders[3]
+            counts.derive(update, "even", lambda rows: rows.where("id % 2 = 0"))
+        versions.append(warehouse.snapshot())
+    assert rows_of(warehouse.read("even").selectExpr("count(*)", "sum(n)")) == [(50, 51)]
+    for table in ("counts", "even"):
+        first, second, third = (set(version.paths(table)) for version in versions)
+        assert len(first - second) == 1 < len(first) and second == third
