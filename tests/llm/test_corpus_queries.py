@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
+from spendlink.llm import __main__ as command_line
 from spendlink.llm import queries
 from spendlink.llm.documents import SCHEMAS, tokenizer_file
 from spendlink.llm.license_scan import scan_licenses
@@ -51,6 +52,12 @@ def test_a_query_equals_its_sql(spark, data_dir, query):
     assert_same(query(spark, str(data_dir / "sf0.01")), expected)
 
 
+def test_a_query_can_be_saved_from_the_command_line(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["token_counts", str(data_dir / "sf0.001"), "--output", str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).where("n_tokens > 0").count() == 200
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     for table, schema in SCHEMAS.items():
         frame(spark, schema, []).write.parquet(str(tmp_path / f"{table}.parquet"))
