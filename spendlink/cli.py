@@ -141,6 +141,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write published tables as CSV files and print where they are."""
     warehouse = _warehouse(spark, args)
     published = warehouse.snapshot()
+    if args.to:
+        deliveries.export_csv_to(args.to, {table: published.read(table) for table in args.tables})
+        return
     datasets = {f"{table}_csv": published.read(table) for table in args.tables}
     exported = deliveries.export_csv(warehouse, datasets)
     for name in datasets:
@@ -214,7 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_review, stored, matching).add_argument("reviews", help=_SOURCES)
     command(_restate, stored, matching, dated).add_argument("changes", help=_SOURCES)
     command(_dashboards, stored, dated)
-    command(_export, stored).add_argument("tables", nargs="*", default=[refresh.ACCOUNTS_TABLE, refresh.MATCHED_TABLE])
+    export = command(_export, stored)
+    export.add_argument("tables", nargs="*", default=[refresh.ACCOUNTS_TABLE, refresh.MATCHED_TABLE])
+    export.add_argument("--to", help="folder that gets a new subfolder per table (default: inside the warehouse)")
     stream = command(_stream, stored)
     stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_LINKING_STREAMS])
     stream.add_argument("folder")

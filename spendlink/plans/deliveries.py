@@ -25,6 +25,15 @@ def export_csv(warehouse: Warehouse, datasets: Mapping[str, DataFrame]) -> Snaps
     return update.preview()
 
 
+def export_csv_to(folder: str, datasets: Mapping[str, DataFrame]) -> None:
+    """Write each dataset's CSV files to ``<folder>/<name>``, for teams that need a path agreed in advance.
+
+    Files that are there already are never deleted, so a dataset whose folder exists stops the job.
+    """
+    for name, rows in datasets.items():
+        as_csv_text(rows).write.options(**DIALECT).csv(f"{folder}/{name}")
+
+
 def publish_dashboards(warehouse: Warehouse, as_of: date | None = None) -> Snapshot:
     """Publish the table behind every chart and list of the three dashboards, all from one version of the marts."""
     with warehouse.update() as update:

@@ -45,6 +45,8 @@ def test_from_csv_files_to_dashboards_and_exports(run, warehouse, tmp_path, caps
     capsys.readouterr()
     run("export")
     assert capsys.readouterr().out.split()[0] == warehouse.snapshot().paths("clean_accounts_csv")[0]
+    run("export", "clean_accounts", "--to", tmp_path / "agreed")
+    assert "Velmo Air" in next((tmp_path / "agreed" / "clean_accounts").glob("*.csv")).read_text()
     run("show", "team_dashboard")
     assert "Ann" in capsys.readouterr().out
 
