@@ -63,6 +63,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         with_adjacent(changes, "slot", "valid_from", "valid_from", "replaced_at", later=True)
         .selectExpr("slot.*", "entry.action", "valid_from", "least(replaced_at, entry.expires_at) AS valid_to")
         .where("action != 'remove' AND (valid_to IS NULL OR valid_from < valid_to)")
+        .withColumn("valid_from", F.expr(f"nullif(valid_from, {_BEGINNING})"))
     )
 
 
@@ -93,7 +94,7 @@ def _active_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     intervals, deepest = checkpoint_and_measure(
         intervals.select("*", *depths), domain="coalesce(max(domain_depth), 1)", path="coalesce(max(path_depth), 0)"
     )
-    dated = _period(f"nullif(valid_from, {_BEGINNING})")
+    dated = _period("valid_from")
     spans = checkpoint(
         intervals.groupBy("pattern").agg(*named(earliest=f"nvl(min({dated}) - 1, 0)", latest=f"nvl(max({dated}), 0)"))
     )
@@ -104,9 +105,9 @@ def _active_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         return f"greatest(least({_period(time)}, latest), earliest)"
 
     fetch_bucket = f"xxhash64(pattern, {clamped('capture.fetched_at')}) AS bucket"
-    periods = f"sequence({clamped('valid_from')}, {clamped('valid_to')})"
+    periods = f"sequence(nvl2(valid_from, {clamped('valid_from')}, earliest), {clamped('valid_to')})"
     valid_buckets = f"explode(transform({periods}, period -> xxhash64(pattern, period))) AS bucket"
-    at_fetch_time = "valid_from <= capture.fetched_at AND (valid_to IS NULL OR capture.fetched_at < valid_to)"
+    at_fetch_time = "(valid_from <= capture.fetched_at AND capture.fetched_at < valid_to) IS NOT FALSE"
     return bucket_join(
         Bucketed(listed, lambda rows: rows.selectExpr("capture", "pattern AS sought", fetch_bucket)),
         Bucketed(histories, lambda rows: rows.selectExpr(*intervals.columns, valid_buckets)),

@@ -8,7 +8,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
-from itertools import chain, islice
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -37,7 +37,8 @@ IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-p
 _BATCH_BYTES = 4 * 2**20
 _HEADER_BYTES = 1_000
 _DICTIONARY_BYTES = 2**15
-_DICTIONARY_SAMPLES = range(16, 500)
+_FEWEST_SAMPLES = 16
+_OPENING_BYTES = 2**21
 _SAMPLE_BYTES = 2**12
 
 
@@ -129,10 +130,10 @@ def _rows_of_file(uri: str, strict: bool, max_record_bytes: int) -> Iterator[dic
 
 
 def _write_file(uri: str, records: Iterator[bytes]) -> int:
-    first = list(islice(records, _DICTIONARY_SAMPLES.stop))
+    first = list(_opening(records))
     if not first:
         return 0
-    dictionary = _trained_dictionary(first) if len(first) >= _DICTIONARY_SAMPLES.start else None
+    dictionary = _trained_dictionary(first) if len(first) >= _FEWEST_SAMPLES else None
     encoder = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
     system, path = _locate(uri)
     draft, written = f"{path}.{uuid.uuid4().hex}.open", 0
@@ -146,6 +147,14 @@ def _write_file(uri: str, records: Iterator[bytes]) -> int:
     return written
 
 
+def _opening(records: Iterator[bytes]) -> Iterator[bytes]:
+    """The records that are held back until the dictionary has been trained on them."""
+    size = 0
+    while size < _OPENING_BYTES and (record := next(records, None)):
+        size += len(record)
+        yield record
+
+
 def _trained_dictionary(records: Iterable[bytes]) -> zstandard.ZstdCompressionDict:
     """A dictionary of how records begin, which is where they have the most in common."""
     return zstandard.train_dictionary(_DICTIONARY_BYTES, [record[:_SAMPLE_BYTES] for record in records], k=256, d=8)
