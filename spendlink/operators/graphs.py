@@ -12,7 +12,7 @@ from spendlink.operators.joins import lookup
 from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure, scratch_table
 
 _ARROW_BATCHES_PER_CONTRACTION = 100
-# Shortcuts that go round a cycle would double until their lengths overflow.
+# Shortcuts that follow a cycle would double until their lengths overflow.
 _LONGEST_SHORTCUT = 2**40
 
 
