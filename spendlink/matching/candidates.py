@@ -33,7 +33,7 @@ from spendlink.functions.names import character_grams, words
 from spendlink.matching.blocks import PAIR, both_sides
 from spendlink.operators.joins import Bucketed, Lookup, bucket_join, spread
 from spendlink.operators.presentation import union_all
-from spendlink.sources.checkpoints import checkpoint_and_measure
+from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
 
 # Scores are compared at six decimals, so a slightly lower one may still count as reaching a threshold.
 _SCORE_PRECISION = 1e-6
@@ -50,7 +50,9 @@ _UNCROWDED_UP_TO = 4
 
 # The lengths of the runs by which contained text is sought; a name seeks the widest that fit.
 _RUN_WIDTHS = (1, 3, 6)
-_ENTRY = ("bucket", "market", "name", "low", "high", "spare")
+
+_NAME = ("is_company", "market", "name")
+_CHOICE = (*_NAME, "low", "high", "spare", "buckets")
 
 
 @dataclass(frozen=True)
@@ -112,34 +114,33 @@ def bucketed_sides(names: DataFrame, companies: DataFrame, tolerance: Tolerance)
     }
     profiles, longest = checkpoint_and_measure(_profiles(both_sides(names, companies), tolerance), **longest_seekers)
 
-    def offers(rows: DataFrame) -> DataFrame:
-        """Narrow runs are sought only by very short names, which cannot score well inside a long one."""
-        useless = [
-            f"NOT (is_company = {not side} AND width = {width} AND size > {longest[f'{side}_{width}']}L * {ratio})"
-            for side in (False, True)
-            for width in _RUN_WIDTHS
-            if (ratio := tolerance.length_ratio)
-        ]
-        useful = rows.selectExpr("*", "inline(offers)").where(" AND ".join(useless) or "true")
-        return useful.selectExpr("is_company", "market", "name", "pair_bits", "explode(buckets) AS bucket")
-
-    uses = offers(profiles).selectExpr("bucket", "true AS is_run", "is_company")
-    uses = uses.union(profiles.selectExpr("explode(flatten(letters.deals).bucket)", "false", "is_company"))
-    counts = uses.groupBy("bucket", "is_run").agg(*named(uses="count(*)", companies="count_if(is_company)"))
-    is_common = f"IF(is_run, uses > {_RARE_UP_TO}, least(companies, uses - companies) > {_UNCROWDED_UP_TO})"
-    common = Lookup(counts.where(is_common).select("bucket", "uses"), ["bucket"])
+    # Narrow runs are sought only by very short names, which cannot score well inside a long one.
+    useful = [
+        f"NOT (is_company = {not side} AND width = {width} AND size > {longest[f'{side}_{width}']}L * {ratio})"
+        for side in (False, True)
+        for width in _RUN_WIDTHS
+        if (ratio := tolerance.length_ratio)
+    ]
+    offers = profiles.selectExpr(*_NAME, "size", "pair_bits", "inline(offers)").where(" AND ".join(useful) or "true")
+    common = Lookup(_common_buckets(profiles, offers), ["bucket"])
+    runs = union_all([offers, _rarest_sought(profiles, common)]).selectExpr("*", "pair_bits AS low", "0L AS high")
+    chosen = checkpoint(_letter_buckets(profiles, common).select(*_CHOICE).union(runs.select(*_CHOICE)))
 
     def side(is_company: bool, tag: str, *carried: str) -> Bucketed:
-        columns = ["bucket", *carried, *(f"{column} AS {tag}_{column}" for column in ("low", "high", "spare"))]
+        fingerprint = [f"{column} AS {tag}_{column}" for column in ("low", "high", "spare")]
+        columns = "explode(buckets) AS bucket", *carried, *fingerprint
+        return Bucketed(chosen.where(f"is_company = {is_company}"), lambda rows: rows.selectExpr(*columns))
 
-        def entries(rows: DataFrame) -> DataFrame:
-            runs = union_all([offers(rows), _rarest_sought(rows, common)])
-            by_runs = runs.selectExpr("*", "pair_bits AS low", "0L AS high").select(*_ENTRY)
-            return _letter_entries(rows, common).select(*_ENTRY).union(by_runs).selectExpr(*columns)
+    return side(False, "a", "market", "name AS merchant_name"), side(True, "b", "name AS company_name")
 
-        return Bucketed(profiles.where(f"is_company = {is_company}"), entries)
 
-    return side(False, "a", "market", "name AS merchant_name"), side(True, "b", "name AS company_name")
+def _common_buckets(profiles: DataFrame, offers: DataFrame) -> DataFrame:
+    """The runs that are not rare and the letter buckets that are crowded, with how many names use each."""
+    uses = offers.selectExpr("explode(buckets) AS bucket", "true AS is_run", "is_company")
+    uses = uses.union(profiles.selectExpr("explode(flatten(letters.deals).bucket)", "false", "is_company"))
+    counts = uses.groupBy("bucket", "is_run").agg(*named(uses="count(*)", companies="count_if(is_company)"))
+    is_common = f"IF(is_run, uses > {_RARE_UP_TO}, least(companies, uses - companies) > {_UNCROWDED_UP_TO})"
+    return counts.where(is_common).select("bucket", "uses")
 
 
 def _profiles(sides: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -229,12 +230,13 @@ def _first_deal() -> str:
                       flatten(transform({levels}, edits -> {deals})) AS deals)"""
 
 
-def _letter_entries(profiles: DataFrame, common: Lookup) -> DataFrame:
+def _letter_buckets(profiles: DataFrame, common: Lookup) -> DataFrame:
+    """Each bucket of the first deal or, if it is crowded, the parts into which the second deal splits it."""
     pairs, singles = _unions_of_two(_groups("edits + 2", True)), _groups("edits + 1", True)
     masks = f"transform(IF(edits <= {_MOST_EDITS_SPLIT_BY_PAIRS}, {pairs}, {singles}), second -> second | first_mask)"
     parts = f"transform(array_distinct({masks}), mask -> xxhash64(bucket, {_spelling('bits')}))"
-    dealt = profiles.selectExpr("market", "name", "inline(letters)").selectExpr("* EXCEPT (deals)", "inline(deals)")
-    return common.join(dealt, rescan=True).withColumn("bucket", F.expr(f"explode(nvl2(uses, {parts}, array(bucket)))"))
+    dealt = profiles.selectExpr(*_NAME, "inline(letters)").selectExpr("* EXCEPT (deals)", "inline(deals)")
+    return common.join(dealt, rescan=True).withColumn("buckets", F.expr(f"nvl2(uses, {parts}, array(bucket))"))
 
 
 def _want(kind: str, runs: str, may_miss: str, spare: str, weight: str = "1") -> str:
@@ -299,14 +301,14 @@ def _long_names(tolerance: Tolerance) -> tuple[str, str]:
 
 def _rarest_sought(profiles: DataFrame, common: Lookup) -> DataFrame:
     """Of each want's options, the rarest, for as long as all those taken so far might be missing."""
-    options = profiles.selectExpr("market", "name", "pair_bits", "posexplode(wants) AS (number, want)").selectExpr(
+    options = profiles.selectExpr(*_NAME, "pair_bits", "posexplode(wants) AS (number, want)").selectExpr(
         "* EXCEPT (want)", "want.may_miss", "want.spare", "inline(want.options)"
     )
     take = "(t, o) -> IF(t.weight <= may_miss, struct(t.weight + o.weight AS weight, t.count + 1 AS count), t)"
     taken = f"slice(ranked.bucket, 1, aggregate(ranked, struct(0 AS weight, 0 AS count), {take}).count)"
     return (
         common.join(options, rescan=True)
-        .groupBy("market", "name", "pair_bits", "number", "may_miss", "spare")
+        .groupBy(*_NAME, "pair_bits", "number", "may_miss", "spare")
         .agg(*named(ranked="sort_array(collect_list(struct(weight = 0, uses, -weight, bucket, weight)))"))
-        .selectExpr("market", "name", "pair_bits", "spare", f"explode(array_distinct({taken})) AS bucket")
+        .selectExpr(*_NAME, "pair_bits", "spare", f"array_distinct({taken}) AS buckets")
     )

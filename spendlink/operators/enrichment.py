@@ -125,15 +125,19 @@ def enrich_from_links(staged: DataFrame, linked: DataFrame, details: Sequence[st
     return flag_ownership(enriched.selectExpr(*map(quoted, staged.columns), *details))
 
 
-def enrich_transactions(staged: DataFrame, accounts: DataFrame, details: Sequence[str] = ACCOUNT_DETAILS) -> DataFrame:
+def enrich_transactions(
+    staged: DataFrame, accounts: DataFrame, details: Sequence[str] = ACCOUNT_DETAILS, saved: bool = False
+) -> DataFrame:
     """Add account ``details`` and ``ownership_status`` to staged transactions; the base of every mart.
 
     Matched transactions are joined by their ``crm_id``. Where accounts share an id, the one in the transaction's
     market is meant, so no row is ever doubled. Transactions without that column go through a ``CleanNameLinker``,
-    each name once however many rows carry it. ``staged`` may also be a ``roll_up``.
+    each name once however many rows carry it. ``staged`` may also be a ``roll_up``, which is read only once unless it
+    is ``saved``.
     """
+    rescan = saved or not _is_rolled_up(staged)
     if "crm_id" not in staged.columns:
-        if _is_rolled_up(staged):
+        if not rescan:
             return CleanNameLinker(accounts, details).link(staged)
         names = staged.select(*NAME_KEYS).dropna().distinct()
         return enrich_from_links(staged, CleanNameLinker(accounts, details).link(names), details)
@@ -147,7 +151,7 @@ def enrich_transactions(staged: DataFrame, accounts: DataFrame, details: Sequenc
         .agg(*named(holders="sort_array(collect_list(struct(account, market)))"))
     )
     place = "greatest(array_position(holders.market, transaction_market), 1)"
-    linked = lookup(staged, by_id, ["crm_id"], rescan=not _is_rolled_up(staged))
+    linked = lookup(staged, by_id, ["crm_id"], rescan=rescan)
     chosen = linked.withColumn("account", F.expr(f"element_at(holders, int({place})).account"))
     return flag_ownership(chosen.selectExpr(*map(quoted, staged.columns), *(f"account.{column}" for column in added)))
 

@@ -66,6 +66,11 @@ def merchant_totals(staged: DataFrame) -> DataFrame:
     return roll_up(staged, "merchant_domain", "merchant_category")
 
 
+def monthly_totals(staged: DataFrame, *keys: str) -> DataFrame:
+    """The coarsest roll-up, by further ``keys`` too, from which the monthly marts can be built. It is saved."""
+    return checkpoint(roll_up(with_month(staged), *PENETRATION_KEYS, *keys))
+
+
 def owner_performance(enriched: DataFrame) -> DataFrame:
     """Spend, merchant counts, contract value and tenure by month, ownership, region, category and owner.
 
@@ -247,14 +252,13 @@ def all_marts(
     The transactions are read once, into monthly totals that feed all four marts. Names are linked once, on the still
     coarser merchant totals. Penetration is a coarser view of the performance mart.
     """
-    keys = "merchant_domain", "merchant_category", "transaction_region", "transaction_month"
-    monthly = checkpoint(roll_up(with_month(staged), *keys))
+    monthly = monthly_totals(staged, "merchant_domain")
     merchants = checkpoint(enrich_transactions(merchant_totals(monthly), accounts, MART_DETAILS))
 
     @cache
     def performance() -> DataFrame:
         if "crm_id" in staged.columns:
-            return checkpoint(owner_performance(enrich_transactions(monthly, accounts, MART_DETAILS)))
+            return checkpoint(owner_performance(enrich_transactions(monthly, accounts, MART_DETAILS, saved=True)))
         return checkpoint(owner_performance(enrich_from_links(monthly, merchants, MART_DETAILS)))
 
     builders = {

@@ -9,7 +9,7 @@ from spendlink.matching.resolve import match_sides
 from spendlink.matching.vectors import usable_vectors
 from spendlink.operators.accounts import clean_accounts
 from spendlink.operators.enrichment import enrich_transactions, stage_transactions
-from spendlink.operators.marts import MARTS, all_marts, merchant_totals
+from spendlink.operators.marts import MARTS, all_marts, merchant_totals, monthly_totals
 from spendlink.sources.checkpoints import scratch_folder
 from spendlink.sources.tables import SourceTables
 from spendlink.sources.warehouse import Warehouse
@@ -46,6 +46,10 @@ class Inputs(SourceTables):
         """``enriched``, but totaled per merchant before linking."""
         return enrich_transactions(merchant_totals(self.staged()), self.accounts(), ["crm_id", *details])
 
+    def months(self, *details: str) -> DataFrame:
+        """``enriched``, but totaled per name and month before linking."""
+        return enrich_transactions(monthly_totals(self.staged()), self.accounts(), details or ["crm_id"], saved=True)
+
     def marts(self, as_of: date, names: Sequence[str] = MARTS) -> dict[str, DataFrame]:
         return all_marts(self.staged(), self.accounts(), as_of, names)
 

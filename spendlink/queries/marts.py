@@ -26,17 +26,17 @@ def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def owner_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly spend, merchant counts, contract value and tenure by ownership, region, category and owner."""
-    return marts.owner_performance(Inputs(spark, folder).enriched(*MART_DETAILS))
+    return marts.owner_performance(Inputs(spark, folder).months(*MART_DETAILS))
 
 
 def spend_by_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Spend by month, category, region and ownership status."""
-    return marts.spend_by_ownership(Inputs(spark, folder).enriched())
+    return marts.spend_by_ownership(Inputs(spark, folder).months())
 
 
 def ownership_penetration(spark: SparkSession, folder: str) -> DataFrame:
     """The managed share of spend by month, category and region."""
-    return marts.ownership_penetration(Inputs(spark, folder).enriched())
+    return marts.ownership_penetration(Inputs(spark, folder).months())
 
 
 def merchant_lifecycle(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:

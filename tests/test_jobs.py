@@ -213,13 +213,17 @@ def test_account_edits_survive_a_stop_and_a_replay(warehouse, inputs):
     assert_same(warehouse.read(incremental.UNNAMED_CHANGES), changes.where("company_name IS NULL").distinct())
 
 
-def test_edits_apply_to_the_export_that_was_cleaned_last(warehouse, inputs):
+def test_edits_apply_to_the_export_that_was_cleaned_last_and_show_in_the_catalog(spark, tmp_path, inputs):
+    spark.sql("CREATE DATABASE IF NOT EXISTS edited")
+    warehouse = Warehouse(spark, str(tmp_path), "edited")
     early, late = (inputs.read("crm_account_changes").where(f"loaded_at {test} '2025-07-01'") for test in ("<", ">="))
     for changes in (early, late):
         with warehouse.update() as update:
             refresh.write_accounts(update, inputs.raw_accounts())
         incremental.upsert_accounts(warehouse, None, changes)
-    assert_same(warehouse.read(refresh.ACCOUNTS_TABLE), apply_changes(inputs.accounts(), late))
+    one_more = late.orderBy(F.desc("change_type"), "change_id").limit(1).withColumn("company_name", F.lit("New"))
+    incremental.upsert_accounts(warehouse, None, one_more)
+    assert_same(spark.table("edited.clean_accounts"), apply_changes(inputs.accounts(), late.union(one_more)))
 
 
 def test_loads_count_in_any_order_and_new_ids_rewrite_no_old_range(spark, warehouse):
