@@ -8,7 +8,8 @@ words, or a null, has an empty set and links with nothing. Shingles are represen
    principle, which leaves out those that a common line or passage fills. Nodes that share a block form a bucket.
 3. Each node is verified against one hub only: the most central node of its buckets. In a large group of near copies,
    that connects nearly all of them with one comparison each.
-4. The nodes that this left unconnected are compared with the rest of their buckets, in tiles of bounded size.
+4. The nodes that this left unconnected are compared with the rest of their buckets, in tiles of bounded size. Two
+   nodes that each have many shingles of their own cannot link, so pages filled into one template are never paired.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named
-from spendlink.llm.batches import map_texts
+from spendlink.llm.batches import map_texts, owners_of
 from spendlink.llm.documents import DOCUMENT, attach, unused_name
 from spendlink.llm.parity_sketches import BAND_MASK, ShingleSets, Similarity, block_signatures, verified_links
 from spendlink.operators.graphs import connected_components
@@ -73,7 +74,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     corpus = _Corpus.of(docs, similarity)
     meetings = corpus.meetings()
-    members = meetings.selectExpr("hub.node AS group", "node", "node AS label", "true AS asks").distinct()
+    members = meetings.selectExpr("hub.node AS group", "node", "node AS label").distinct()
+    members = members.selectExpr("*", "true AS asks", "true AS answers")
     links = corpus.verifier(meetings).links(members, every_link=True).where("a < b").distinct()
     names = checkpoint(corpus.rows.groupBy("node").agg(*named(representative="min(document.doc_id)")))
     for end in "ab":
@@ -90,20 +92,37 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     spokes = meetings.groupBy("node").agg(*named(group="max(hub).node")).where("node != group")
     stars = spokes.selectExpr("group", "explode(array(node, group)) AS node").distinct()
-    to_hubs = verifier.links(stars.selectExpr("*", "node AS label", "node = group AS asks"))
+    to_hubs = verifier.links(stars.selectExpr("*", "node AS label", "node = group AS asks", "NOT asks AS answers"))
 
     # Nodes with one label are connected already. Buckets whose hubs have one label are searched as one group.
     labeled = lookup(meetings, to_hubs.selectExpr("b AS node", "a AS label"), ["node"], rescan=True)
     labeled = labeled.selectExpr("hub.node AS hub", "node", "coalesce(label, node) AS label")
     members = lookup(labeled, to_hubs.selectExpr("b AS hub", "a AS group"), ["hub"])
     members = members.selectExpr("coalesce(group, hub) AS group", "node", "label").distinct()
-    further = verifier.links(members.withColumn("asks", F.expr("label != group")))
+    further = verifier.links(_open_comparisons(checkpoint(members), verifier))
 
     components = connected_components(to_hubs.union(further).select("a", "b"))
     placed = lookup(corpus.rows, components, ["node"], rescan=True)
     return checkpoint(placed.selectExpr("document", "n_shingles", "coalesce(component, node) AS component"))
 
 
+def _open_comparisons(members: DataFrame, verifier: "_Verifier") -> DataFrame:
+    """Who must still meet whom: a member whose label is not its group's meets all others, unless both are peculiar.
+
+    Each group becomes two. In the first, its ordinary strays ask everyone. In the second, its peculiar strays ask the
+    ordinary members that are connected.
+    """
+    unsettled = members.where("label != group").select("group").distinct()
+    members = checkpoint(lookup(members, unsettled, ["group"], "semi", rescan=True))
+    peculiar = verifier.peculiar(members.select("node").distinct()).selectExpr("node", "true AS peculiar")
+    marked = lookup(members, peculiar, ["node"], rescan=True).select(
+        "*", *named(stray="label != group", ordinary="peculiar IS NULL")
+    )
+    roles = """stack(2, 2 * group, stray AND ordinary, true,
+                        2 * group + 1, stray AND NOT ordinary, ordinary AND NOT stray) AS (group, asks, answers)"""
+    return marked.selectExpr("node", "label", roles).where("asks OR answers")
+
+
 @dataclass(frozen=True)
 class _Corpus:
     """The sketched documents. ``rows`` gives each its ``node``, and ``nodes`` has one row for each distinct set."""
@@ -164,16 +183,36 @@ class _Verifier:
     sizes: Lookup
     texts: DataFrame
 
+    def peculiar(self, nodes: DataFrame) -> DataFrame:
+        """The ``nodes`` whose shingles that no other has exceed their half of the difference that a link allows."""
+        width, (shared, union) = self.similarity.width, self.similarity.ratio
+
+        def unfold(batch: pa.Array) -> list:
+            sets = ShingleSets.of(batch, width)
+            return [owners_of(sets.offsets), np.repeat(sets.sizes, sets.sizes), sets.hashes.view(np.int64)]
+
+        texts = lookup(self.texts, nodes, ["node"], "semi", rescan=True)
+        return (
+            map_texts(texts, lambda: unfold, "size long, shingle long", unfolds=True)
+            .groupBy("shingle")
+            .agg(*named(holders="count(*)", node="min(node)", size="min(size)"))
+            .where("holders = 1")
+            .groupBy("node", "size")
+            .count()
+            .where(f"count * {union + shared} > size * {union - shared}")
+            .select("node")
+        )
+
     def links(self, members: DataFrame, every_link: bool = False) -> DataFrame:
-        """Verified links (``a``, ``b``, ``jaccard``) from each member that ``asks`` to the others of its ``group``.
+        """Links (``a``, ``b``, ``jaccard``) from a member that ``asks`` to one of its ``group`` that ``answers``.
 
         ``members`` also have their ``node``, and a ``label`` that is equal for nodes known to be connected.
         """
         similarity = self.similarity
 
         def compare(tile: pa.Table) -> pa.Table:
-            nodes, labels, asks = (tile[name].to_numpy() for name in ("node", "label", "asks"))
-            found = verified_links(tile["text"].combine_chunks(), np.flatnonzero(asks), labels, similarity, every_link)
+            nodes, *roles = (tile[name].to_numpy() for name in ("node", "asks", "answers", "label"))
+            found = verified_links(tile["text"].combine_chunks(), *roles, similarity, every_link)
             found = np.array(found, [("a", int), ("b", int), ("jaccard", float)])
             return pa.table({"a": nodes[found["a"]], "b": nodes[found["b"]], "jaccard": found["jaccard"].copy()})
 
@@ -181,18 +220,23 @@ class _Verifier:
         return checkpoint(tiles.applyInArrow(compare, "a long, b long, jaccard double"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Lay each group out as a grid of askers by members, in tiles that hold a bounded amount of text."""
-        tile_bytes = int(members.sparkSession.conf.get(TILE_BYTES_SETTING, str(_TILE_BYTES)))
-        share = f"least((bytes + {_BYTES_PER_MEMBER}) / {tile_bytes}, 1)"
+        """Lay each group out as a grid with those that ask in its rows and those that answer in its columns.
+
+        A side of a tile holds a bounded amount of text.
+        """
+        spark = members.sparkSession
         sized = checkpoint(self.sizes.join(members, "inner"))
-        sides = named(height=f"ceil(sum({share} * int(asks)))", width=f"ceil(sum({share}))")
-        grids = sized.groupBy("group").agg(*sides)
-        own_column = "transform(sequence(0, height - 1), n -> n * width + x)"
+        tile_bytes = int(spark.conf.get(TILE_BYTES_SETTING, str(_TILE_BYTES)))
+        share = f"least((bytes + {_BYTES_PER_MEMBER}) / {tile_bytes}, 1)"
+        sides = named(height=f"ceil(sum({share} * int(asks)))", width=f"ceil(sum({share} * int(answers)))")
+        grids = sized.groupBy("group").agg(*sides).where("height > 0 AND width > 0")
         own_row = "IF(asks, sequence(y * width, (y + 1) * width - 1), array())"
+        own_column = "IF(answers, sequence(x, height * width - 1, width), array())"
+        roles = named(asks="asks AND tile DIV width = y", answers="answers AND tile % width = x")
         return (
-            lookup(sized, grids.where("height > 0"), ["group"], "inner", rescan=True)
+            lookup(sized, grids, ["group"], "inner", rescan=True)
             .select("*", *named(y="pmod(xxhash64(node), height)", x="pmod(xxhash64(node, 1), width)"))
             .join(self.texts.hint("merge"), "node")
             .selectExpr("*", f"explode(array_union({own_column}, {own_row})) AS tile")
-            .selectExpr("group", "tile", "node", "label", "asks AND tile DIV width = y AS asks", "text")
+            .select("group", "tile", "node", "label", "text", *roles)
         )

@@ -118,9 +118,9 @@ def block_signatures(sets: ShingleSets, similarity: Similarity) -> pa.Array:
 
 
 def verified_links(
-    texts: pa.Array, askers: np.ndarray, labels: np.ndarray, similarity: Similarity, every_link: bool
+    texts: pa.Array, asks: np.ndarray, answers: np.ndarray, labels: np.ndarray, similarity: Similarity, every_link: bool
 ) -> list[tuple[int, int, float]]:
-    """Links from the rows in ``askers`` to rows with another label, each with its Jaccard index.
+    """Links from the rows that ask to those with another label that answer, each with its Jaccard index.
 
     The Hamming distance of folded sketches rules out nearly all pairs that do not link, and the sets decide the rest.
     Unless ``every_link`` is wanted, a link merges two labels, so only links that connect something new are tested.
@@ -128,8 +128,8 @@ def verified_links(
     sets, labels, links = ShingleSets.of(texts, similarity.width), labels.copy(), []
     sizes, (shared, union) = sets.sizes, similarity.ratio
     sketches = sets.folded(1 + int(similarity.most_differences(sizes.mean())) * _BITS_PER_ALLOWED_DIFFERENCE // 64)
-    for row in askers:
-        others = np.flatnonzero(labels != labels[row])
+    for row in np.flatnonzero(asks):
+        others = np.flatnonzero(answers & (labels != labels[row]))
         distance = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
         for other in others[distance * (union + shared) <= (sizes[others] + sizes[row]) * (union - shared)]:
             if labels[other] == labels[row]:

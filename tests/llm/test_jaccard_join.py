@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from spendlink.functions.expressions import named
 from spendlink.llm import jaccard_join
 from spendlink.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
 from spendlink.llm.parity_sketches import ShingleSets, Similarity, block_signatures
@@ -86,19 +87,22 @@ def test_one_row_of_each_group_stays_despite_repeated_rows_and_null_ids(spark):
     assert rows_of(kept) == [(3, "a b"), (4, "other"), (5, None), (5, None), (6, "long"), (8, "long"), (None, "alone")]
 
 
-def test_a_large_group_of_near_copies_takes_about_one_comparison_each(spark, monkeypatch):
+def test_large_groups_take_at_most_one_comparison_each(spark, monkeypatch):
     rng = random.Random(12)
-    root, line = prose(rng, 200), prose(rng, 25)
-    texts = [" ".join(edited(rng, root, 2) if n % 3 == 0 else line + prose(rng, 60)) for n in range(6_000)]
+    root, line, template = prose(rng, 200), prose(rng, 25), prose(rng, 200)
+    near_copies = [edited(rng, root, 2) for _ in range(2_000)]
+    with_common_line = [line + prose(rng, 60) for _ in range(2_000)]
+    almost_linked = [template + prose(rng, 28) for _ in range(2_000)]
     comparisons, tiles = [], jaccard_join._Verifier._tiles
 
     def counted(self, members):
         result = tiles(self, members)
-        sizes = result.groupBy("group", "tile").agg({"asks": "count_if", "node": "count"}).toPandas()
-        comparisons.append(sizes.iloc[:, 2:].prod(axis=1).sum())
+        sizes = result.groupBy("group", "tile").agg(*named(pairs="count_if(asks) * count_if(answers)"))
+        comparisons.extend(pairs for (pairs,) in rows_of(sizes, "pairs"))
         return result
 
     monkeypatch.setattr(jaccard_join._Verifier, "_tiles", counted)
+    texts = map(" ".join, near_copies + with_common_line + almost_linked)
     found = near_duplicate_components(documents(spark, enumerate(texts)))
     assert rows_of(found.groupBy("component_size").count()) == [(1, 4_000), (2_000, 2_000)]
-    assert sum(comparisons) <= 2_000
+    assert sum(comparisons) <= 4_000
