@@ -24,12 +24,13 @@ from spendlink.llm.batches import map_texts, owners_of
 from spendlink.llm.documents import DOCUMENT, attach, unused_name
 from spendlink.llm.parity_sketches import BAND_MASK, ShingleSets, Similarity, block_signatures, verified_links
 from spendlink.operators.graphs import connected_components
-from spendlink.operators.joins import Lookup, lookup, spread, with_group_size
+from spendlink.operators.joins import Lookup, lookup, spread, task_count, with_group_size
 from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure, scratch_table
 
 TILE_BYTES_SETTING = "spendlink.tile_bytes"
 _TILE_BYTES = 2 * 2**20
 _BYTES_PER_MEMBER = 500
+_FEWEST_TILE_MEMBERS = 64
 
 
 def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -222,12 +223,13 @@ class _Verifier:
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Lay each group out as a grid with those that ask in its rows and those that answer in its columns.
 
-        A side of a tile holds a bounded amount of text.
+        A side of a tile holds a bounded amount of text, and no more members than a task gets on average.
         """
         spark = members.sparkSession
-        sized = checkpoint(self.sizes.join(members, "inner"))
+        sized, found = checkpoint_and_measure(self.sizes.join(members, "inner"), members="count(*)")
         tile_bytes = int(spark.conf.get(TILE_BYTES_SETTING, str(_TILE_BYTES)))
-        share = f"least((bytes + {_BYTES_PER_MEMBER}) / {tile_bytes}, 1)"
+        tile_members = max(found["members"] // task_count(spark), _FEWEST_TILE_MEMBERS)
+        share = f"least(greatest((bytes + {_BYTES_PER_MEMBER}) / {tile_bytes}, 1 / {tile_members}), 1)"
         sides = named(height=f"ceil(sum({share} * int(asks)))", width=f"ceil(sum({share} * int(answers)))")
         grids = sized.groupBy("group").agg(*sides).where("height > 0 AND width > 0")
         own_row = "IF(asks, sequence(y * width, (y + 1) * width - 1), array())"

@@ -105,4 +105,4 @@ def test_large_groups_take_at_most_one_comparison_each(spark, monkeypatch):
     texts = map(" ".join, near_copies + with_common_line + almost_linked)
     found = near_duplicate_components(documents(spark, enumerate(texts)))
     assert rows_of(found.groupBy("component_size").count()) == [(1, 4_000), (2_000, 2_000)]
-    assert sum(comparisons) <= 4_000
+    assert sum(comparisons) <= 4_000 and max(comparisons) < 1_000
