@@ -46,9 +46,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     fields become null, and quoted ones may hold line breaks, so each file is read by one task. An unreadable field, or
     a record with too few or too many, stops the job. Use ``parse_lines`` to set damaged lines aside instead.
     """
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     # A reader that parses only the columns in use would not notice a record of the wrong length.
-    reader = spark.read.options(mode="FAILFAST", columnPruning=False)
-    text = reader.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+    text = reader.option("columnPruning", False).csv(path, reader.csv(path).schema, multiLine=True)
     text = text.toDF(*declared_names(text.columns, schema))
 
     def checked(field: StructField) -> Column:

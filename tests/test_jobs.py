@@ -106,6 +106,16 @@ def test_an_export_with_line_breaks_reads_back_equal(spark, warehouse):
     assert_same(read_csv(spark, folder, RAW_ACCOUNTS), accounts)
 
 
+@pytest.mark.parametrize("header", ["company_name,acv", '"company_name","acv"'])
+def test_csv_files_may_start_with_a_byte_order_mark(spark, tmp_path, header):
+    for encoding in ("utf-8", "utf-8-sig"):
+        (tmp_path / f"{encoding}.csv").write_bytes(f"{header}\r\nVelmo,7\r\n".encode(encoding))
+    assert rows_of(read_csv(spark, str(tmp_path), RAW_ACCOUNTS), "company_name", "acv") == [("Velmo", 7)] * 2
+    (tmp_path / "swapped.csv").write_text("acv,company_name\n7,8\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, str(tmp_path), PURCHASES).collect()
+
+
 @pytest.mark.parametrize("ragged", ["Velmo", "Velmo,5,surplus"])
 def test_a_record_of_the_wrong_length_stops_the_csv_reader(spark, tmp_path, ragged):
     (tmp_path / "crm.csv").write_text(f"company_name,acv\r\nKorrin,7\r\n{ragged}\r\n")

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from spendlink.matching.duplicates import account_families
 from spendlink.operators.graphs import connected_components, spread_labels
@@ -133,8 +134,10 @@ def test_all_four_marts_come_from_one_scan_even_without_broadcasts(spark, awkwar
 
 
 @pytest.mark.parametrize("name", MARTS)
-def test_marts_stay_in_the_jvm_and_read_only_what_they_need(spark, data_dir, name):
+def test_marts_stay_in_the_jvm_and_read_only_what_they_need(spark, data_dir, monkeypatch, name):
+    saved_plans, save = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: saved_plans.append(plan_of(rows)) or save(rows))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = plan_of(all_queries()[name](spark, str(data_dir / "sf0.001")))
+        plan = plan_of(all_queries()[name](spark, str(data_dir / "sf0.001"))) + "".join(saved_plans)
     assert "merchant_transactions" in plan
     assert not re.search("Python|Cartesian|NestedLoop|merchant_subcategory|loaded_at", plan)
