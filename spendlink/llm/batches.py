@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SLICE_BYTES = 2**20
+# The JVM and Python each hold a few copies of a batch outside the executor's heap, so Spark's default is too large.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def map_texts(
@@ -22,8 +24,11 @@ def map_texts(
 
     ``start`` runs once per task and gives a function from an array of texts to the arrays of the new columns. If it
     ``unfolds`` each text into any number of rows, it first returns the index of each row's text. It gets no nulls
-    and no broken UTF-8, and about ``slice_bytes`` of whole texts at a time, which bounds the memory of a task.
+    and no broken UTF-8, and about ``slice_bytes`` of whole texts at a time, which bounds the memory of a task. For
+    the same reason, a session that has not chosen a size for Arrow batches is given a small one.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
     carried = rows.drop("text")
     schema = StructType([*carried.schema, *StructType.fromDDL(columns)])
     names, arrow_schema = carried.columns, to_arrow_schema(schema)
@@ -37,6 +42,7 @@ def map_texts(
                 if unfolds:
                     kept = kept.take(pa.array(results.pop(0), pa.int64()))
                 yield pa.record_batch([*kept.columns, *results], schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(run, schema)
 
