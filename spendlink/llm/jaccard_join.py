@@ -31,6 +31,7 @@ TILE_BYTES_SETTING = "spendlink.tile_bytes"
 _TILE_BYTES = 2 * 2**20
 _BYTES_PER_MEMBER = 500
 _FEWEST_TILE_MEMBERS = 64
+_LINKS_PER_TASK = 500_000
 
 
 def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -102,7 +103,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = members.selectExpr("coalesce(group, hub) AS group", "node", "label").distinct()
     further = verifier.links(_open_comparisons(checkpoint(members), verifier))
 
-    components = connected_components(to_hubs.union(further).select("a", "b"))
+    links = to_hubs.union(further).select("a", "b")
+    components = connected_components(links.coalesce(1 + links.count() // _LINKS_PER_TASK))
     placed = lookup(corpus.rows, components, ["node"], rescan=True)
     return checkpoint(placed.selectExpr("document", "n_shingles", "coalesce(component, node) AS component"))
 
