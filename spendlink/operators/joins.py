@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlink.functions.expressions import named, quoted
+from spendlink.operators.key_filter import KeyFilter
 from spendlink.session import is_single_machine
 from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
 
@@ -82,6 +83,15 @@ def _row_hash(frame: DataFrame) -> str:
     return f"xxhash64({', '.join(map(quoted, frame.columns))})"
 
 
+def _key_hash(keys: Sequence[str], rows: DataFrame, partner: DataFrame) -> str:
+    """SQL for a hash of the keys that agrees on both sides of a join, also where one side has a narrower type."""
+    names = list(map(quoted, keys))
+    own, other = rows.select(names), partner.select(names)
+    if own.dtypes != other.dtypes:
+        names = [f"CAST({name} AS {kind})" for name, (_, kind) in zip(names, own.union(other).dtypes)]
+    return f"xxhash64({', '.join(names)})"
+
+
 class Lookup:
     """A table with at most one row per key, sized up once and ready to be joined to any number of frames.
 
@@ -92,24 +102,35 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         spark = table.sparkSession
         self._keys = list(keys)
-        limits = Limits.of(spark)
+        self._limits = limits = Limits.of(spark)
         self._small = _planned_bytes(table) <= min(_automatic_broadcast_bytes(spark), limits.broadcast_bytes)
         if not self._small:
-            table, size = checkpoint_and_measure(table, bytes=_total_bytes(table))
-            self._small = size["bytes"] <= limits.broadcast_bytes
+            table, size = checkpoint_and_measure(table, bytes=_total_bytes(table), keys="count(*)")
+            self._small, self._key_count = size["bytes"] <= limits.broadcast_bytes, size["keys"]
         self._table = table
 
-    def join(self, rows: DataFrame, how: str = "left", rescan: bool = False) -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "left", rescan: bool = False, sparse: bool = False) -> DataFrame:
         """Join ``rows`` to the table.
 
         Splitting off hot keys reads ``rows`` more than once, so they are then saved first. Pass ``rescan`` when they
-        come straight from storage and are cheaper to read again.
+        come straight from storage and are cheaper to read again. Pass ``sparse`` when they are wide and most have no
+        match: a ``KeyFilter`` then keeps those out of the shuffle.
         """
-        table, keys = self._table, self._keys
         if self._small:
-            return rows.join(F.broadcast(table), keys, how)
+            return rows.join(F.broadcast(self._table), self._keys, how)
         rows = rows if rescan else checkpoint(rows)
-        is_hot = hot_key_test(rows, keys)
+        key_hash = _key_hash(self._keys, rows, self._table)
+        screen = sparse and KeyFilter.of(self._table, key_hash, self._key_count, self._limits.broadcast_bytes)
+        if not screen:
+            return self._shuffled(rows, how, key_hash)
+        joined = self._shuffled(screen.passed(rows), how, key_hash)
+        if how in ("inner", "semi"):
+            return joined
+        return joined.unionByName(screen.rejected(rows).join(self._table.limit(0), self._keys, how))
+
+    def _shuffled(self, rows: DataFrame, how: str, key_hash: str) -> DataFrame:
+        table, keys = self._table, self._keys
+        is_hot = hot_key_test(rows, key_hash)
         if not is_hot:
             return rows.join(table.hint("merge"), keys, how)
         in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
@@ -123,10 +144,14 @@ def lookup(
     return Lookup(table, keys).join(rows, how, rescan)
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` for wide, stored rows of which most have no match, and need not be shuffled to find that out."""
+    return Lookup(table, keys).join(rows, how, rescan=True, sparse=True)
+
+
+def hot_key_test(rows: DataFrame, key_hash: str) -> str | None:
     """SQL that is true for the rows of keys too large to share a task with others, or None if there are none."""
     limits = Limits.of(rows.sparkSession)
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     sample = rows.selectExpr(f"{key_hash} AS value").sample(limits.sample_fraction, seed=0)
     counts = sample.groupBy("value").count().where(f"count >= {limits.hot_key_rows * limits.sample_fraction}")
     hot = counts.orderBy(F.desc("count")).take(_HOT_KEYS_PER_TASK * task_count(rows.sparkSession))
@@ -138,7 +163,7 @@ def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
 
     The rows of hot keys are not shuffled: they are counted where they are, and meet a broadcast of these few counts.
     """
-    is_hot = hot_key_test(rows, [key])
+    is_hot = hot_key_test(rows, f"xxhash64({quoted(key)})")
     size = F.expr(f"count(*) OVER (PARTITION BY {quoted(key)})")
     if not is_hot:
         return rows.withColumn(name, size)
@@ -166,15 +191,18 @@ def bucket_join(left_side: Bucketed, right_side: Bucketed, condition: Column) ->
     """Pair the entries that share a bucket and meet ``condition``. The sides have no other column name in common.
 
     The condition is tested inside the join, so pairs that fail it are never emitted. A small right side is broadcast,
-    which leaves the left rows as evenly spread as they came. Otherwise each crowded bucket is cut into a grid of tiles
-    that go to different tasks.
+    which leaves the left rows as evenly spread as they came. Otherwise a ``KeyFilter`` keeps left entries that meet
+    nothing out of the shuffle, and each crowded bucket is cut into a grid of tiles that go to different tasks.
     """
     left, right = left_side.entries(), right_side.entries()
     spark = left.sparkSession
     limits = Limits.of(spark)
-    if right.selectExpr(_total_bytes(right)).first()[0] <= limits.broadcast_bytes:
+    right_bytes, right_entries = right.selectExpr(_total_bytes(right), "count(*)").first()
+    if right_bytes <= limits.broadcast_bytes:
         return left.join(F.broadcast(right), "bucket").where(condition).drop("bucket")
 
+    if screen := KeyFilter.of(right, _key_hash(["bucket"], left, right), right_entries, limits.broadcast_bytes):
+        left = screen.passed(left)
     grids, crowded = checkpoint_and_measure(_grids(left_side, right_side, limits), buckets="count(*)")
     keys = ["bucket"]
     if crowded["buckets"]:

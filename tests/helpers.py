@@ -127,6 +127,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def broadcasts_up_to(spark: SparkSession, size: int):
+    """Settings under which tables of more than ``size`` bytes are shuffled, but their key filters are broadcast."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "1", "spendlink.broadcast_bytes": str(size)}
+    return session_settings(spark, limits)
+
+
 @contextmanager
 def failing_call(owner: object, name: str, number: int = 1, after_running: bool = False):
     """Make the ``number``-th call of a function stop the job in the block, as a crash would."""

@@ -10,12 +10,13 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from spendlink.matching.duplicates import account_families
 from spendlink.operators.graphs import connected_components, spread_labels
-from spendlink.operators.joins import Bucketed, Limits, _grids, bucket_join, lookup, with_group_size
+from spendlink.operators.joins import Bucketed, Limits, _grids, bucket_join, lookup, sparse_lookup, with_group_size
+from spendlink.operators.key_filter import KeyFilter
 from spendlink.operators.marts import MARTS, all_marts
 from spendlink.operators.ordering import top_k_per_group, with_adjacent, with_position
 from spendlink.queries.catalog import all_queries
 from spendlink.queries.inputs import REPORT_DATE, Inputs
-from tests.helpers import assert_same, frame, plan_of, rows_of, session_settings
+from tests.helpers import assert_same, broadcasts_up_to, frame, plan_of, rows_of, session_settings
 
 
 def largest_task_share(result) -> float:
@@ -32,6 +33,43 @@ def test_a_lookup_keeps_hot_and_null_keys_spread_out(spark, as_if_large, how):
     assert largest_task_share(joined) < 0.1
 
 
+@pytest.mark.parametrize(("row_type", "table_type"), [("int", "bigint"), ("bigint", "int")])
+def test_a_hot_key_finds_its_match_in_a_table_with_another_key_type(spark, as_if_large, row_type, table_type):
+    rows = spark.range(300).selectExpr(f"{row_type}(IF(id % 3 = 0, 2, id)) AS key", "id")
+    table = spark.range(0, 300, 2).selectExpr(f"{table_type}(id) AS key", "-id AS value")
+    assert_same(lookup(rows, table, ["key"]), rows.join(table, "key", "left"))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_sparse_lookup_equals_a_plain_join(spark, how):
+    key = "int(CASE id % 3 WHEN 0 THEN 20 WHEN 1 THEN id END) AS key"
+    rows = spark.range(0, 30_000, 1, 4).selectExpr("id AS filter_bits", key)
+    table = spark.range(0, 30_000, 20).selectExpr("id AS key", "-id AS value")
+    with broadcasts_up_to(spark, 10_000), session_settings(spark, {"spendlink.hot_key_rows": "20"}):
+        joined = sparse_lookup(rows, table, ["key"], how)
+        assert "filter_word" in plan_of(joined)
+        assert_same(joined, rows.join(table, "key", how))
+
+
+def test_a_key_filter_passes_every_key_and_few_others_within_its_size(spark):
+    table, others = spark.range(10_000), spark.range(10_000, 110_000)
+    for most_bytes, most_passing in ((1_000_000, 1_500), (24_000, 10_000)):
+        screen = KeyFilter.of(table, "xxhash64(id)", 10_000, most_bytes)
+        assert screen.words.count() * 24 <= most_bytes
+        assert screen.rejected(table).isEmpty()
+        assert screen.passed(others).count() < most_passing
+    assert not any(KeyFilter.of(table, "xxhash64(id)", 10_000, most_bytes) for most_bytes in (-1, 0, 2_400))
+
+
+def test_a_bucket_join_loses_no_pair_to_its_key_filter(spark):
+    left = spark.range(9_000).selectExpr("IF(id % 30 = 0, 0, id) AS bucket", "id AS a")
+    right = spark.range(0, 9_000, 7).selectExpr("IF(id % 30 = 0, 0, id) AS bucket", "id AS b")
+    with broadcasts_up_to(spark, 10_000), session_settings(spark, {"spendlink.hot_key_rows": "20"}):
+        joined = bucket_join(Bucketed(left, lambda rows: rows), Bucketed(right, lambda rows: rows), F.lit(True))
+        assert "filter_word" in plan_of(joined)
+        assert_same(joined, left.join(right, "bucket").drop("bucket"))
+
+
 def test_a_table_over_the_size_limit_is_not_broadcast(spark):
     table = spark.range(2_000).selectExpr("id", "repeat('x', 100) AS text")
     for limit, broadcast in (("300000", True), ("200000", False)):
