@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named
 from spendlink.llm.documents import DOCUMENT, let, without
-from spendlink.operators.joins import Bucketed, bucket_join, lookup
+from spendlink.operators.joins import Bucketed, bucket_join, lookup, sparse_lookup
 from spendlink.sources.checkpoints import checkpoint
 
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
@@ -57,7 +57,7 @@ def _contained(docs: DataFrame, items: DataFrame, width: int, threshold: float)
     sketches = checkpoint(_item_sketches(items, width, threshold))
     candidates = checkpoint(_candidates(texts, sketches, width))
 
-    suspects = lookup(texts, candidates.select("document").distinct(), ["document"], "semi", rescan=True)
+    suspects = sparse_lookup(texts, candidates.select("document").distinct(), ["document"], "semi")
     present = suspects.selectExpr("document", f"explode({_distinct_shingles(width)}) AS shingle").distinct()
     sought = lookup(candidates, sketches.select("item", "needed", "shingles"), ["item"], "inner", rescan=True)
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import quoted
-from spendlink.operators.joins import lookup
+from spendlink.operators.joins import sparse_lookup
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -64,12 +64,11 @@ def attach(rows: DataFrame, key: str, findings: DataFrame, columns: Sequence[str
     """
     key_name, found = unused_name(rows, "key"), unused_name(rows, "found")
     table = findings.select(F.col(findings.columns[0]).alias(key_name), F.struct(*columns).alias(found))
-    joined = lookup(rows.withColumn(key_name, F.expr(key)), table, [key_name], rescan=True)
+    joined = sparse_lookup(rows.withColumn(key_name, F.expr(key)), table, [key_name])
     return joined.select(*map(quoted, rows.columns), found), found
 
 
 def without(docs: DataFrame, unwanted: DataFrame, key: str = DOCUMENT) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the only column of ``unwanted``."""
     name = unused_name(docs, "key")
-    kept = lookup(docs.withColumn(name, F.expr(key)), unwanted.toDF(name).distinct(), [name], "anti", rescan=True)
-    return kept.drop(name)
+    return sparse_lookup(docs.withColumn(name, F.expr(key)), unwanted.toDF(name).distinct(), [name], "anti").drop(name)

@@ -24,7 +24,7 @@ from spendlink.llm.batches import map_texts, owners_of
 from spendlink.llm.documents import DOCUMENT, attach, unused_name
 from spendlink.llm.parity_sketches import BAND_MASK, ShingleSets, Similarity, block_signatures, verified_links
 from spendlink.operators.graphs import connected_components
-from spendlink.operators.joins import Lookup, lookup, spread, task_count, with_group_size
+from spendlink.operators.joins import Lookup, lookup, sparse_lookup, spread, task_count, with_group_size
 from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure, scratch_table
 
 TILE_BYTES_SETTING = "spendlink.tile_bytes"
@@ -146,7 +146,7 @@ class _Corpus:
         sketched = map_texts(texts, lambda: sketch, columns)
         sketched = scratch_table(sketched.withColumn("row", F.monotonically_increasing_id()))
         copies = sketched.where("n_shingles > 0").groupBy("digest").agg(*named(original="min(row)", n="count(*)"))
-        known = lookup(sketched, copies.where("n > 1").drop("n"), ["digest"], rescan=True)
+        known = sparse_lookup(sketched, copies.where("n > 1").drop("n"), ["digest"])
         known = known.withColumn("node", F.coalesce("original", "row"))
         nodes = known.where("node = row").select("node", "document", "bands")
         return cls(similarity, texts, known.select("node", "document", "n_shingles"), nodes)
@@ -175,7 +175,7 @@ class _Corpus:
     def verifier(self, meetings: DataFrame) -> "_Verifier":
         """Fetch the text of each node that meets another."""
         wanted = lookup(self.nodes.select("node", "document"), meetings.select("node").distinct(), ["node"], "semi")
-        texts = lookup(self.texts, wanted, ["document"], "inner", rescan=True)
+        texts = sparse_lookup(self.texts, wanted, ["document"], "inner")
         texts = scratch_table(texts.selectExpr("node", "octet_length(text) AS bytes", "text").dropDuplicates(["node"]))
         return _Verifier(self.similarity, Lookup(texts.select("node", "bytes"), ["node"]), texts.select("node", "text"))
 

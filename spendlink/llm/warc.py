@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from spendlink.functions.expressions import named, quoted
 from spendlink.llm.documents import attach
 from spendlink.llm.warc_format import DamagedArchive, dictionary_frame, read_records, record_bytes, sha1_label
-from spendlink.operators.joins import lookup
+from spendlink.operators.joins import sparse_lookup
 from spendlink.sources.checkpoints import checkpoint
 from spendlink.sources.files import Folder
 
@@ -74,7 +74,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     That is the record itself, or the one that a revisit refers to. It is null if that one is not among the records.
     """
     wanted = records.where("record_type = 'revisit'").selectExpr("refers_to_id AS record_id").distinct()
-    holders = lookup(records.where("record_type != 'revisit'"), wanted, ["record_id"], "semi", rescan=True)
+    holders = sparse_lookup(records.where("record_type != 'revisit'"), wanted, ["record_id"], "semi")
     originals = holders.select(F.col("record_id").alias("original_id"), *map(quoted, columns))
     joined, found = attach(records, "refers_to_id", originals.dropDuplicates(["original_id"]), columns)
     original = f"IF(record_type = 'revisit', {found}, struct({', '.join(map(quoted, columns))}))"
@@ -106,7 +106,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, revisit_fro
         if written := _write_file(file, (_page_record(date, **row) for row in rows)):
             yield pa.record_batch({"file": [file], "records": [written]})
 
-    marked = lookup(captures, repeated, ["digest"], rescan=True).drop("digest")
+    marked = sparse_lookup(captures, repeated, ["digest"]).drop("digest")
     return checkpoint(marked.mapInArrow(write, "file string, records long"))
 
 

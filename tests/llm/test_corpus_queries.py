@@ -12,13 +12,13 @@ from pyspark.sql.classic.dataframe import DataFrame
 import corpus_pipeline
 from spendlink.llm import __main__ as command_line
 from spendlink.llm import queries
-from spendlink.llm.documents import SCHEMAS, tokenizer_file
+from spendlink.llm.documents import SCHEMAS, read_corpus_table, tokenizer_file
 from spendlink.llm.license_scan import scan_licenses
 from spendlink.llm.quality_classifier import classify_quality
 from spendlink.llm.token_counts import count_tokens
 from spendlink.llm.url_lists import ENTRIES, evaluate_captures
 from spendlink.sources.checkpoints import scratch_table
-from tests.helpers import assert_same, frame, plan_of, rows_of
+from tests.helpers import assert_same, broadcasts_up_to, frame, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 STATED_IN_SQL = {
@@ -76,6 +76,17 @@ def test_the_native_operators_run_no_python(spark, data_dir, monkeypatch):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join([*plans, *map(plan_of, results)]))
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_a_stage_keeps_the_same_rows_when_its_findings_are_too_many_to_broadcast(spark, data_dir, stage):
+    folder = str(data_dir / "sf0.01")
+    docs = read_corpus_table(spark, folder, "documents")
+    expected = stage(spark, docs, folder).toArrow()
+    with broadcasts_up_to(spark, 300):
+        screened = stage(spark, docs, folder)
+        assert "filter_word" in plan_of(screened)
+        assert_same(screened, expected)
+
+
 def test_extra_columns_change_no_result(spark):
     docs = documents(spark, enumerate([*ODD_TEXTS, "All rights reserved."]))
     labels = frame(spark, "doc_id long, label int", [(4, 0), (9, 1)])
