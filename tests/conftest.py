@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # A small young generation is reused instead of touching fresh memory, which is slow on virtual machines.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
