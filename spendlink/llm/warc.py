@@ -1,4 +1,4 @@
-"""Read and write Zstandard web archives (``.warc.zst``). Tasks stream whole files, so memory does not grow with them.
+"""Read and write Zstandard web archives (``.warc.zst``). Tasks stream the files, so memory does not grow with them.
 
 Files are opened through Arrow, which reaches shared local folders, HDFS, S3, Google Cloud Storage and Azure.
 """
@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,9 +23,17 @@ from pyspark.sql.types import StructType
 
 from spendlink.functions.expressions import named, quoted
 from spendlink.llm.documents import attach
-from spendlink.llm.warc_format import DamagedArchive, dictionary_frame, read_records, record_bytes, sha1_label
-from spendlink.operators.joins import sparse_lookup
-from spendlink.sources.checkpoints import checkpoint
+from spendlink.llm.warc_format import (
+    DamagedArchive,
+    Stretch,
+    cut_stretches,
+    dictionary_frame,
+    read_records,
+    record_bytes,
+    sha1_label,
+)
+from spendlink.operators.joins import sparse_lookup, task_count
+from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
 from spendlink.sources.files import Folder
 
 RECORDS = (
@@ -34,6 +43,7 @@ RECORDS = (
 PAGE_ID_FIELD = "WARC-Page-ID"
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_STRETCHES = "uri string, start long, end long, dictionary_at long"
 _BATCH_BYTES = 4 * 2**20
 _HEADER_BYTES = 1_000
 _DICTIONARY_BYTES = 2**15
@@ -42,21 +52,24 @@ _OPENING_BYTES = 2**21
 _SAMPLE_BYTES = 2**12
 
 
-def read_warc(spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 2**30) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 2**30, task_bytes: int = 2**26
+) -> DataFrame:
     """One row of ``RECORDS`` for each record of the ``*.warc.zst`` files at or below ``path``.
 
     ``offset`` and ``length`` locate the record's frame, and ``headers`` go by lower-case name. The ``payload`` is the
     block without its HTTP header. The version, header syntax, mandatory fields, length, frame checksum and digests
     of every record are checked. A record that fails, or exceeds ``max_record_bytes``, stops the job if ``strict``,
     and otherwise becomes a row with just its place and ``error``. An empty file or folder has no records.
+    Files are cut between frames into stretches of about ``task_bytes``, so many tasks decode a large one.
     """
     schema = StructType.fromDDL(RECORDS)
     arrow_schema = to_arrow_schema(schema)
 
     def decode(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for uri in chain.from_iterable(listing["uri"].to_pylist() for listing in listings):
-            for row in _rows_of_file(uri, strict, max_record_bytes):
+        for part in chain.from_iterable(listing.to_pylist() for listing in listings):
+            for row in _rows_of_stretch(part.pop("uri"), Stretch(**part), strict, max_record_bytes):
                 rows.append(row)
                 size += _HEADER_BYTES + len(row["payload"] or b"")
                 if size >= _BATCH_BYTES:
@@ -64,8 +77,7 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True, max_record_by
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS uri").mapInArrow(decode, schema)
+    return _stretches(spark, path, task_bytes, max_record_bytes).mapInArrow(decode, schema)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -114,10 +126,36 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-def _rows_of_file(uri: str, strict: bool, max_record_bytes: int) -> Iterator[dict]:
+def _opened(uri: str) -> BinaryIO:
     system, path = _locate(uri)
-    with io.BufferedReader(system.open_input_file(path), _BATCH_BYTES) as file:
-        for record in read_records(file, max_record_bytes):
+    return io.BufferedReader(system.open_input_file(path), _BATCH_BYTES)
+
+
+def _stretches(spark: SparkSession, path: str, task_bytes: int, max_record_bytes: int) -> DataFrame:
+    """The stretches of all files, dealt out evenly over enough tasks."""
+    if task_bytes < 1:
+        raise ValueError("task_bytes must be at least 1.")
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_STRETCHES))
+
+    def cut(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listed in chain.from_iterable(listing.to_pylist() for listing in listings):
+            with _opened(listed["uri"]) as file:
+                parts = cut_stretches(file, listed["length"], task_bytes, max_record_bytes)
+                yield pa.RecordBatch.from_pylist([listed | part._asdict() for part in parts], arrow_schema)
+
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
+    stretches, found = checkpoint_and_measure(
+        files.selectExpr("_metadata.file_path AS uri", "length").mapInArrow(cut, _STRETCHES),
+        count="greatest(count(*), 1)",
+        bytes="coalesce(sum(end - start), 0)",
+    )
+    tasks = min(found["count"], max(task_count(spark), 1 + found["bytes"] // task_bytes))
+    return stretches.repartitionByRange(tasks, "uri", "start")
+
+
+def _rows_of_stretch(uri: str, stretch: Stretch, strict: bool, max_record_bytes: int) -> Iterator[dict]:
+    with _opened(uri) as file:
+        for record in read_records(file, max_record_bytes, stretch):
             if strict and record.error:
                 raise DamagedArchive(f"{uri}, byte {record.offset}: {record.error}")
             yield vars(record) | {

@@ -8,8 +8,9 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -43,6 +44,14 @@ class Record:
     error: str | None = None
 
 
+class Stretch(NamedTuple):
+    """The frames of a file from ``start`` to just before ``end`` (None: all), and where their dictionary lies."""
+
+    start: int = 0
+    end: int | None = None
+    dictionary_at: int | None = None
+
+
 def sha1_label(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -59,17 +68,46 @@ def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
     return VERSIONS[-1] + lines.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def read_records(file: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """Every record of a seekable file, one frame in memory at a time.
+def cut_stretches(file: BinaryIO, size: int, stretch_bytes: int, max_record_bytes: int) -> Iterator[Stretch]:
+    """Cut a file of ``size`` bytes between frames, into stretches of about ``stretch_bytes``, decoding no record.
+
+    Frames are followed from the start, because a search for their magic number could end inside a payload that is an
+    archive itself. For the same reason, no cut is made after damage that breaks the chain.
+    """
+    current, dictionary_at = Stretch(), None
+    with suppress(DamagedArchive, zstandard.ZstdError):
+        while size - current.start > stretch_bytes:
+            offset, magic = file.tell(), file.read(4)
+            if magic == DATA_FRAME:
+                if offset - current.start >= stretch_bytes:
+                    yield current._replace(end=offset)
+                    current = Stretch(offset, None, dictionary_at)
+                _rest_of_frame(file, max_record_bytes)
+            elif magic == DICTIONARY_FRAME:
+                _dictionary_decoder(file, max_record_bytes)
+                dictionary_at = offset
+            elif magic in SKIPPABLE_FRAMES:
+                _skippable_content(file, max_record_bytes)
+            else:
+                break
+    yield current._replace(end=size)
+
+
+def read_records(file: BinaryIO, max_record_bytes: int, stretch: Stretch = Stretch()) -> Iterator[Record]:
+    """Every record in a stretch of a seekable file, one frame in memory at a time.
 
     Damage is reported in the record that it hits, and reading goes on at the next frame.
     """
     decoder = zstandard.ZstdDecompressor()
-    while magic := file.read(4):
+    if stretch.dictionary_at is not None:
+        file.seek(stretch.dictionary_at + len(DICTIONARY_FRAME))
+        decoder = _dictionary_decoder(file, max_record_bytes)
+    file.seek(stretch.start)
+    while (stretch.end is None or file.tell() < stretch.end) and (magic := file.read(4)):
         offset = file.tell() - len(magic)
         try:
             if magic == DICTIONARY_FRAME:
-                decoder = _decoder_with(_skippable_content(file, max_record_bytes), max_record_bytes)
+                decoder = _dictionary_decoder(file, max_record_bytes)
                 continue
             if magic in SKIPPABLE_FRAMES:
                 _skippable_content(file, max_record_bytes)
@@ -150,7 +188,9 @@ def _skippable_content(file: BinaryIO, limit: int) -> bytes:
     return _exactly(file, _check_size(int.from_bytes(_exactly(file, 4), "little"), limit))
 
 
-def _decoder_with(dictionary: bytes, limit: int) -> zstandard.ZstdDecompressor:
+def _dictionary_decoder(file: BinaryIO, limit: int) -> zstandard.ZstdDecompressor:
+    """A decoder with the dictionary, plain or compressed, of the frame whose magic number was just read."""
+    dictionary = _skippable_content(file, limit)
     if dictionary.startswith(DATA_FRAME):
         dictionary = _decoded(zstandard.ZstdDecompressor(), dictionary, limit)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))

@@ -10,9 +10,9 @@ import pytest
 import zstandard
 from pyspark import TaskContext
 
-from spendlink.llm import warc_format
+from spendlink.llm import queries, warc_format
 from spendlink.llm.warc import read_warc, resolve_revisits, write_warc
-from tests.helpers import frame, rows_of
+from tests.helpers import assert_same, broadcasts_up_to, frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, nulls_last, prose
 
 PAGES = "page_id long, url string, html string"
@@ -29,7 +29,11 @@ def record(block: bytes = b"block", **changed) -> bytes:
 
 
 def outcomes(archive: bytes, limit: int = 2**24) -> list[bytes | str]:
+    """What an archive holds, which must not depend on how it is cut."""
     records = list(warc_format.read_records(io.BytesIO(archive), limit))
+    for size in (1, 300):
+        parts = warc_format.cut_stretches(io.BytesIO(archive), len(archive), size, limit)
+        assert [one for part in parts for one in warc_format.read_records(io.BytesIO(archive), limit, part)] == records
     return [found.error or found.payload for found in records]
 
 
@@ -77,6 +81,28 @@ def test_a_file_is_a_dictionary_and_then_a_frame_per_record_even_after_a_retry(s
         write_warc(pages, str(tmp_path), NOW)
 
 
+def test_revisits_are_the_same_when_they_are_too_many_to_broadcast(spark, data_dir):
+    expected = queries.archived_pages(spark, str(data_dir / "sf0.01")).toArrow()
+    with broadcasts_up_to(spark, 300):
+        assert_same(queries.archived_pages(spark, str(data_dir / "sf0.01")), expected)
+
+
+def test_a_large_file_is_shared_between_tasks_and_never_cut_inside_a_payload(spark, tmp_path):
+    rng, archive, payloads = random.Random(2), [], []
+    # Two archives with their own dictionaries, end to end. Each payload is an archive too, and does not compress.
+    for word in (b"one", b"two"):
+        dictionary = zstandard.train_dictionary(2_000, [record(word * n) for n in range(200)])
+        nested = [framed(record(rng.randbytes(150_000))) for _ in range(20)]
+        archive.append(warc_format.dictionary_frame(dictionary))
+        archive += [framed(record(payload), dict_data=dictionary) for payload in nested]
+        payloads += nested
+    (tmp_path / "large.warc.zst").write_bytes(b"".join(archive))
+    (tmp_path / "empty.warc.zst").touch()
+    records = read_warc(spark, str(tmp_path), task_bytes=500_000)
+    assert [payload for _, payload in rows_of(records, "offset", "payload")] == payloads
+    assert max(rows_of(records.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")) <= (8,)
+
+
 def test_other_writers_layouts_are_read():
     dictionary = zstandard.train_dictionary(2_000, [record(b"%d" % n) for n in range(200)])
     plain = dictionary.as_bytes()
