@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,6 +47,19 @@ def map_texts(
     return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(run, schema)
 
 
+def once_per_worker(spark: SparkSession, start: Callable[[], Callable]) -> Callable[[], Callable]:
+    """A ``start`` for ``map_texts`` whose result a Python worker keeps for its later tasks."""
+    # A worker holds on to a broadcast's value until it is given a task that does not use it.
+    kept = spark.sparkContext.broadcast([])
+
+    def start_or_resume() -> Callable:
+        if not kept.value:
+            kept.value.append(start())
+        return kept.value[0]
+
+    return start_or_resume
+
+
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
     firsts = np.flatnonzero(run_starts(np.cumsum(sizes) // slice_bytes))

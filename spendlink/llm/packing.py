@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named, quoted
-from spendlink.llm.batches import cut_at, map_texts, offsets_of, owners_of
+from spendlink.llm.batches import cut_at, map_texts, offsets_of, once_per_worker, owners_of
 from spendlink.llm.documents import unused_name
 from spendlink.llm.packing_plan import Placement, plan_packing
 from spendlink.llm.token_ids import Encoder
@@ -37,8 +37,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
         encoder = Encoder(definition)
         return lambda texts: _pieces(*encoder.encode(texts), capacity, end_id)
 
-    columns = "piece int, start long, length long, ids binary"
-    return map_texts(docs.select("doc_id", "text"), start, columns, unfolds=True, slice_bytes=_SLICE_BYTES)
+    texts, columns = docs.select("doc_id", "text"), "piece int, start long, length long, ids binary"
+    return map_texts(texts, once_per_worker(docs.sparkSession, start), columns, unfolds=True, slice_bytes=_SLICE_BYTES)
 
 
 def pack_pieces(

@@ -1,6 +1,7 @@
 """Token counts and ids equal the libraries' own, and packed sequences hold every id once."""
 
 import json
+import os
 import random
 import zlib
 from collections import Counter
@@ -17,6 +18,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from spendlink.llm import queries
+from spendlink.llm.batches import map_texts, once_per_worker
 from spendlink.llm.documents import tokenizer_file
 from spendlink.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from spendlink.llm.packing_plan import best_configurations, linear_groups, plan_packing
@@ -68,6 +70,16 @@ def test_ids_equal_the_librarys_whether_or_not_words_can_be_remembered(variant):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_a_worker_starts_once_for_all_its_tasks(spark):
+    def start():
+        mark = os.urandom(16).hex()
+        return lambda texts: [[os.getpid()] * len(texts), [mark] * len(texts)]
+
+    texts = spark.range(0, 100, 1, 100).selectExpr("'a' AS text")
+    starts = set(rows_of(map_texts(texts, once_per_worker(spark, start), "worker long, mark string")))
+    assert len(starts) == len({worker for worker, _ in starts})
+
+
 def test_assembled_sequences_give_every_document_back(spark, as_if_large):
     rng, capacity = random.Random(8), 64
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, *(" ".join(prose(rng, n % 37)) for n in range(150))]
