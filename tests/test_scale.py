@@ -61,6 +61,12 @@ def test_a_key_filter_passes_every_key_and_few_others_within_its_size(spark):
     assert not any(KeyFilter.of(table, "xxhash64(id)", 10_000, most_bytes) for most_bytes in (-1, 0, 2_400))
 
 
+def test_a_key_filter_computes_a_costly_key_once(spark):
+    screen = KeyFilter.of(spark.range(100), "xxhash64(id)", 100, 10_000)
+    rows = spark.range(100).selectExpr("crc32(string(id)) AS id")
+    assert [plan_of(part(rows)).count("crc32") for part in (screen.passed, screen.rejected)] == [1, 1]
+
+
 def test_a_bucket_join_loses_no_pair_to_its_key_filter(spark):
     left = spark.range(9_000).selectExpr("IF(id % 30 = 0, 0, id) AS bucket", "id AS a")
     right = spark.range(0, 9_000, 7).selectExpr("IF(id % 30 = 0, 0, id) AS bucket", "id AS b")

@@ -17,7 +17,7 @@ from spendlink.matching.settings import MatchSettings
 from spendlink.queries import matching
 from spendlink.queries.inputs import Inputs
 from tests.awkward_data import misspell
-from tests.helpers import frame, rows_of, sides, sql_model
+from tests.helpers import assert_same, broadcasts_up_to, frame, plan_of, rows_of, sides, sql_model
 
 
 @cache
@@ -52,6 +52,15 @@ def test_tiling_crowded_buckets_loses_no_candidate(spark, as_if_large):
     test_candidates_hold_every_pair_that_reaches_the_threshold(spark, 90)
 
 
+def test_the_key_filter_changes_no_candidate(spark):
+    both = sides(spark, *near_misses()[:2])
+    expected = block_candidates(*both, Tolerance.for_score(90)).toArrow()
+    with broadcasts_up_to(spark, 200_000):
+        screened = block_candidates(*both, Tolerance.for_score(90))
+        assert "filter_word" in plan_of(screened)
+        assert_same(screened, expected)
+
+
 def test_candidates_are_a_small_part_of_all_pairs(spark, data_dir):
     inputs = Inputs(spark, str(data_dir / "sf0.1"))
     (possible,) = matching.market_blocks(spark, inputs.folder).selectExpr("sum(candidate_pairs)").first()
