@@ -1,20 +1,25 @@
-"""Token counts under a SentencePiece BPE vocabulary, by rank-synchronous merging of ragged arrays.
+"""Token counts under a SentencePiece or byte-level BPE vocabulary, by rank-synchronous merging of ragged arrays.
 
 The distinct pre-tokens of a batch lie end to end in one array of symbols. In each step, every pre-token merges its
 own lowest-ranked adjacent pair, all at once, and those with nothing left to merge drop out.
 """
 
 import heapq
+import json
 import re
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spendlink.llm.batches import cut_at, map_texts, offsets_of, sums_of, utf8_of
+from spendlink.llm.token_ids import cut_words, is_word_wise_byte_level
 
 # SentencePiece writes a space as this character, and reads this character as a space.
 SPACE_MARK = "▁"
@@ -25,50 +30,34 @@ _SYNCHRONOUS_STEPS = 64
 def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFrame:
     """Each row's ``doc_id``, its UTF-8 ``n_bytes``, its ``n_tokens``, and whether these are ``over_limit``.
 
-    No begin or end token is counted, and strings such as ``<s>`` are ordinary text. A null or empty text has no
-    bytes and no tokens. Only the client reads ``model_file``; its tables go to the tasks.
+    ``model_file`` is a SentencePiece model or a ``.json`` file of the ``tokenizers`` library. As in those libraries,
+    special strings such as ``<s>`` are ordinary text under the first, and one token each under the second. No begin
+    or end token is counted. A null or empty text has no bytes and no tokens, and a repeated row is counted again.
+    Only the client reads the file; its tables go to the tasks.
     """
-    table = MergeTable.from_sentencepiece(model_file)
+    counter = (ByteCounter if Path(model_file).suffix == ".json" else PieceCounter)(model_file)
     texts = docs.selectExpr("doc_id", "bigint(coalesce(octet_length(text), 0)) AS n_bytes", "text")
-    counted = map_texts(texts, lambda: lambda batch: [table.count(batch)], "n_tokens long")
+    counted = map_texts(texts, lambda: lambda batch: [counter.count(batch)], "n_tokens long")
     return counted.selectExpr("*", f"n_tokens > {limit} AS over_limit")
 
 
-@dataclass(frozen=True)
-class MergeTable:
-    """A vocabulary as arrays: the symbol of each code point, and the rank and result of each mergeable pair."""
-
-    symbol_of: np.ndarray
-    unknown: int
-    pairs: np.ndarray
-    ranks: np.ndarray
-    results: np.ndarray
+class PieceCounter:
+    """Counts as a SentencePiece BPE model that has byte fallback, adds a leading space, and changes nothing else."""
 
-    @classmethod
-    def from_sentencepiece(cls, model_file: str) -> "MergeTable":
-        """Read a BPE model that has byte fallback, adds a leading space, and changes nothing else in a text."""
+    def __init__(self, model_file: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ordinary = [n for n in range(len(model)) if not any(test(n) for test in special)]
         ids = {model.id_to_piece(n).replace(SPACE_MARK, " "): n for n in ordinary}
         # Pieces with equal scores share a rank, so that the leftmost of them merges first.
         rank_of = np.unique([-model.get_score(n) for n in range(len(model))], return_inverse=True)[1]
-        merges = sorted(
-            (ids[piece[:cut]] << 32 | ids[piece[cut:]], rank_of[n], n)
-            for piece, n in ids.items()
-            for cut in range(1, len(piece))
-            if piece[:cut] in ids and piece[cut:] in ids
-        )
-        characters = {ord(piece): n for piece, n in ids.items() if len(piece) == 1}
-        symbol_of = np.full(max(characters) + 2, model.unk_id(), np.int32)
-        symbol_of[list(characters)] = list(characters.values())
-        table = cls(symbol_of, model.unk_id(), *np.array([*merges, (2**62, _NO_MERGE, 0)]).T.copy())
+        halves = ((piece[:cut], piece[cut:], rank_of[n]) for piece, n in ids.items() for cut in range(1, len(piece)))
+        self._table = MergeTable.of(ids, (merge for merge in halves if merge[0] in ids and merge[1] in ids))
 
         probe = "  Tokenization of ﬁne  2048\tcafés \U0010fffd\n"
         spans_words = any(re.search("[^ ] ", piece) for piece in ids)
-        if spans_words or table.count(pa.array([probe]))[0] != len(model.encode(probe)):
+        if spans_words or self.count(pa.array([probe]))[0] != len(model.encode(probe)):
             raise ValueError(f"{model_file} is not a word-wise BPE model with byte fallback and no normalization.")
-        return table
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -78,9 +67,63 @@ class MergeTable:
         is_cut = np.concatenate([[True], (data[1:] == 32) & (data[:-1] != 32), [True]])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pre_tokens = cut_at(data, cuts).dictionary_encode()
-        sizes = self._sizes(pre_tokens.dictionary)[pre_tokens.indices.to_numpy()]
-        return np.where(np.diff(bounds) > 1, sums_of(sizes, np.searchsorted(cuts, bounds)), 0)
+        return np.where(np.diff(bounds) > 1, self._table.totals(cut_at(data, cuts), np.searchsorted(cuts, bounds)), 0)
+
+
+class ByteCounter:
+    """Counts as a byte-level BPE with the standard split pattern, no normalizer and no leading space."""
+
+    def __init__(self, model_file: str):
+        definition = json.loads(Path(model_file).read_text(encoding="utf-8"))
+        model = definition["model"]
+        if not is_word_wise_byte_level(definition) or model.get("dropout") or model.get("ignore_merges"):
+            raise ValueError(f"{model_file} is not a word-wise BPE model over bytes that always applies its merges.")
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        self._table = MergeTable.of(model["vocab"], ((*pair, rank) for rank, pair in enumerate(pairs)))
+        self._splitter = ByteLevel(add_prefix_space=False)
+        special = sorted((token["content"] for token in definition.get("added_tokens", [])), key=len, reverse=True)
+        self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        words, offsets = cut_words(texts)
+        split = (list(self._pre_tokens(word)) for word in words.dictionary.to_pylist())
+        pre_tokens = pa.array(split, pa.large_list(pa.large_string()))
+        sizes = self._table.totals(pre_tokens.values, pre_tokens.offsets.to_numpy())
+        return sums_of(sizes[words.indices.to_numpy()], offsets)
+
+    def _pre_tokens(self, word: str) -> Iterator[str]:
+        """A word's pre-tokens in the vocabulary's alphabet. Any one letter stands in for a special string."""
+        for number, part in enumerate(self._special.split(word)):
+            if number:
+                yield "a"
+            yield from (pre_token for pre_token, _ in self._splitter.pre_tokenize_str(part))
+
+
+@dataclass(frozen=True)
+class MergeTable:
+    """A vocabulary as arrays: the symbol of each code point, and the rank and result of each mergeable pair."""
+
+    symbol_of: np.ndarray
+    unknown: int
+    pairs: np.ndarray
+    ranks: np.ndarray
+    results: np.ndarray
+
+    @classmethod
+    def of(cls, ids: Mapping[str, int], merges: Iterable[tuple[str, str, int]]) -> "MergeTable":
+        """From the id of each token, and the two tokens and the rank of each merge."""
+        rules = {ids[left] << 32 | ids[right]: (rank, ids[left + right]) for left, right, rank in merges}
+        rows = [*((pair, *rules[pair]) for pair in sorted(rules)), (2**62, _NO_MERGE, 0)]
+        characters, unknown = {ord(token): n for token, n in ids.items() if len(token) == 1}, max(ids.values()) + 1
+        symbol_of = np.full(max(characters) + 2, unknown, np.int32)
+        symbol_of[list(characters)] = list(characters.values())
+        return cls(symbol_of, unknown, *np.array(rows).T.copy())
+
+    def totals(self, pre_tokens: pa.Array, offsets: np.ndarray) -> np.ndarray:
+        """How many tokens the pre-tokens between consecutive offsets become. Equal ones are merged only once."""
+        coded = pre_tokens.dictionary_encode()
+        return sums_of(self._sizes(coded.dictionary)[coded.indices.to_numpy()], offsets)
 
     def _sizes(self, pre_tokens: pa.Array) -> np.ndarray:
         points = np.frombuffer(utf8_of(pre_tokens)[0].tobytes().decode().encode("utf-32-le"), "<u4")

@@ -33,13 +33,9 @@ class Encoder:
         if self._token_bytes is None:
             encoded = self._encode_each(texts)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        data, bounds = utf8_of(texts)
-        is_cut = _word_breaks(data)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_at(data, cuts).dictionary_encode()
+        words, offsets = cut_words(texts)
         encoded = self._recall(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets]
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. The first words met are remembered, and the frequent ones are among them."""
@@ -69,6 +65,15 @@ class Encoder:
         return pa.array(ids, pa.large_list(pa.uint32()))
 
 
+def cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The parts of all texts between ``_word_breaks``, end to end, and the offsets between the texts."""
+    data, bounds = utf8_of(texts)
+    is_cut = _word_breaks(data)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_at(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
 def _word_breaks(data: np.ndarray) -> np.ndarray:
     """Marks where a space follows a visible ASCII character, or a stop or comma follows a small letter."""
     before, after, breaks = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
@@ -77,22 +82,27 @@ def _word_breaks(data: np.ndarray) -> np.ndarray:
     return breaks
 
 
-def _token_bytes(definition: dict) -> np.ndarray | None:
-    """How many bytes each id stands for, or None unless this is a byte-level BPE that splits at all word breaks."""
+def is_word_wise_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer is a byte-level BPE that changes nothing in a text and splits at all ``_word_breaks``."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens", [])
-    spellings = {token["id"]: np.frombuffer(token["content"].encode(), np.uint8) for token in added}
-    if (
+    return not (
         (splitter.get("type"), model["type"]) != ("ByteLevel", "BPE")
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any([definition.get("normalizer"), model.get("end_of_word_suffix"), model.get("continuing_subword_prefix")])
         or not model["vocab"].keys() >= set(ByteLevel.alphabet())
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        or any(_word_breaks(spelling).any() for spelling in spellings.values())
-    ):
+        or any(_word_breaks(np.frombuffer(token["content"].encode(), np.uint8)).any() for token in added)
+    )
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes each id stands for, or None unless the tokenizer ``is_word_wise_byte_level``."""
+    if not is_word_wise_byte_level(definition):
         return None
-    spellings = {number: token for token, number in model["vocab"].items()} | spellings
-    sizes = np.zeros(max(spellings) + 1, np.int64)
-    sizes[list(spellings)] = [len(spelling) for spelling in spellings.values()]
+    lengths = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in definition.get("added_tokens", [])}
+    sizes = np.zeros(max(lengths) + 1, np.int64)
+    sizes[list(lengths)] = list(lengths.values())
     return sizes

@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from collections.abc import Callable
 from itertools import groupby
 from pathlib import Path
 
@@ -13,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -22,7 +23,7 @@ from spendlink.llm.batches import map_texts, once_per_worker
 from spendlink.llm.documents import tokenizer_file
 from spendlink.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from spendlink.llm.packing_plan import best_configurations, linear_groups, plan_packing
-from spendlink.llm.token_counts import MergeTable, count_tokens
+from spendlink.llm.token_counts import ByteCounter, PieceCounter, count_tokens
 from spendlink.llm.token_ids import Encoder
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, nulls_last, prose
@@ -36,13 +37,35 @@ def jumbles(count: int) -> list[str]:
     return ["".join(rng.choice(parts) * rng.choice([1, 1, 1, 2, 19]) for _ in range(n % 40)) for n in range(count)]
 
 
-def test_counts_equal_the_librarys(spark, data_dir):
+def library_encoder(model_file: str) -> Callable[[str], list[int]]:
+    if model_file == PIECE_MODEL:
+        return sentencepiece.SentencePieceProcessor(model_file=model_file).encode
+    library = Tokenizer.from_file(model_file)
+    return lambda text: library.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("model_file", [PIECE_MODEL, BYTE_MODEL], ids=["pieces", "bytes"])
+def test_counts_equal_the_librarys(spark, data_dir, model_file):
     sample = pd.read_parquet(data_dir / "sf0.01" / "documents.parquet").text.tolist()
     unbroken = [" " * 70_001, "a" * 100_000, "".join(prose(random.Random(7), 20_000))]
     rows = [*enumerate([*ODD_TEXTS, *unbroken, *jumbles(2_000), *sample]), (None, "no id"), (4, "a")]
-    model = sentencepiece.SentencePieceProcessor(model_file=PIECE_MODEL)
-    sizes = [(n, len((text or "").encode()), len(model.encode(text or ""))) for n, text in rows]
-    assert rows_of(count_tokens(documents(spark, rows), PIECE_MODEL)) == nulls_last((*r, r[2] > 4096) for r in sizes)
+    encode = library_encoder(model_file)
+    sizes = [(n, len((text or "").encode()), len(encode(text or ""))) for n, text in rows]
+    assert rows_of(count_tokens(documents(spark, rows), model_file)) == nulls_last((*r, r[2] > 4096) for r in sizes)
+
+
+@pytest.mark.parametrize(("kind", "file"), [(PieceCounter, PIECE_MODEL), (ByteCounter, BYTE_MODEL)])
+def test_counts_equal_the_librarys_for_any_batch(kind, file):
+    counter, encode = kind(file), library_encoder(file)
+
+    @settings(deadline=None, max_examples=200)
+    @given(st.lists(st.text(), min_size=1))
+    @example(["", ""])
+    @example(["<|endoftext|>", "<|endoftext|><|endoftext|>", "a  <|endoftext|> b"])
+    def compare(texts):
+        assert counter.count(pa.array(texts)).tolist() == [len(encode(text)) for text in texts]
+
+    compare()
 
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
@@ -54,7 +77,9 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
 def test_a_model_that_counts_otherwise_is_refused(monkeypatch):
     monkeypatch.setattr(sentencepiece.SentencePieceProcessor, "encode", lambda self, text: text.split())
     with pytest.raises(ValueError, match="not a word-wise BPE"):
-        MergeTable.from_sentencepiece(PIECE_MODEL)
+        PieceCounter(PIECE_MODEL)
+    with pytest.raises(ValueError, match="not a word-wise BPE"):
+        ByteCounter(tokenizer_file("word_bpe_49k.json"))
 
 
 @pytest.mark.parametrize("variant", ["plain", "prefixed", "word_ends"])
