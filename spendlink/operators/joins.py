@@ -97,13 +97,16 @@ class Lookup:
 
     A small table is broadcast. Otherwise the rows of hot keys stay where they are and meet a broadcast of just those
     keys' table rows, and only the others are shuffled.
+
+    Spark's size estimate overlooks the rows that ``explode`` adds. Pass ``measure`` to go by the true size alone.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], measure: bool = False):
         spark = table.sparkSession
         self._keys = list(keys)
         self._limits = limits = Limits.of(spark)
-        self._small = _planned_bytes(table) <= min(_automatic_broadcast_bytes(spark), limits.broadcast_bytes)
+        trusted_bytes = min(_automatic_broadcast_bytes(spark), limits.broadcast_bytes)
+        self._small = not measure and _planned_bytes(table) <= trusted_bytes
         if not self._small:
             table, size = checkpoint_and_measure(table, bytes=_total_bytes(table), keys="count(*)")
             self._small, self._key_count = size["bytes"] <= limits.broadcast_bytes, size["keys"]
