@@ -6,7 +6,8 @@ hide a short item in a long document, so only the items are sketched, each by it
 * Items are partitioned by size. A partition's sketches are longer than the number of shingles that its largest item
   may miss, so a document that contains an item is certain to hit its sketch: the search loses nothing.
 * A document probes the partitions that it is large enough for, with just the hashes below their largest sketch value.
-* Pairs with enough hits are verified on the shingles themselves.
+* Pairs with enough hits are verified on the shingles themselves. Only those that a suspected item has are shuffled,
+  so a leak costs the size of its item, however long the document around it is.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named
 from spendlink.llm.documents import DOCUMENT, let, without
-from spendlink.operators.joins import Bucketed, bucket_join, lookup, sparse_lookup
+from spendlink.operators.joins import Bucketed, Lookup, bucket_join, lookup, sparse_lookup
 from spendlink.sources.checkpoints import checkpoint
 
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
@@ -57,8 +58,7 @@ def _contained(docs: DataFrame, items: DataFrame, width: int, threshold: float)
     sketches = checkpoint(_item_sketches(items, width, threshold))
     candidates = checkpoint(_candidates(texts, sketches, width))
 
-    suspects = sparse_lookup(texts, candidates.select("document").distinct(), ["document"], "semi")
-    present = suspects.selectExpr("document", f"explode({_distinct_shingles(width)}) AS shingle").distinct()
+    present = _suspect_shingles(texts, sketches, candidates, width)
     sought = lookup(candidates, sketches.select("item", "needed", "shingles"), ["item"], "inner", rescan=True)
     return (
         sought.select("document", "item", "needed", *named(item_shingles="size(shingles)", shingle="explode(shingles)"))
@@ -70,6 +70,15 @@ def _contained(docs: DataFrame, items: DataFrame, width: int, threshold: float)
     )
 
 
+def _suspect_shingles(texts: DataFrame, sketches: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+    """Each candidate ``document`` with every distinct ``shingle`` of it that occurs in some candidate item."""
+    suspects = sparse_lookup(texts, candidates.select("document").distinct(), ["document"], "semi")
+    items = sketches.join(candidates.select("item").distinct().hint("merge"), "item", "semi")
+    wanted = items.selectExpr("explode(shingles) AS shingle").distinct()
+    shingles = suspects.selectExpr("document", f"explode({_distinct_shingles(width)}) AS shingle")
+    return Lookup(wanted, ["shingle"], measure=True).join(shingles, "semi", rescan=True, sparse=True).distinct()
+
+
 def _item_sketches(items: DataFrame, width: int, threshold: float) -> DataFrame:
     """Each item's shingles, how many of them are ``needed``, its size ``part`` and its bottom-k ``sketch``."""
     identified = items.selectExpr("named_struct('item_id', item_id, 'text_hash', xxhash64(text)) AS item", "text")

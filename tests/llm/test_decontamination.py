@@ -5,8 +5,9 @@ import re
 
 import pytest
 
+from spendlink.llm import decontamination
 from spendlink.llm.decontamination import drop_contaminated, find_benchmark_items
-from tests.helpers import frame, rows_of
+from tests.helpers import broadcasts_up_to, frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, shingles
 
 ITEMS = "item_id long, text string"
@@ -40,3 +41,21 @@ def test_an_item_is_found_at_the_end_of_a_very_long_text_whatever_its_case_and_p
     assert rows_of(find_benchmark_items(docs, items)) == [(50, 1, 11, 11, 1.0), (None, 1, 11, 11, 1.0)]
     assert rows_of(drop_contaminated(docs, items)) == [*enumerate(ODD_TEXTS), (50, "same id, but clean")]
     assert drop_contaminated(docs, items.limit(0)).count() == len(rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [300, 2**25])
+def test_a_leak_in_a_third_of_the_documents_is_verified_on_its_own_shingles(spark, monkeypatch, broadcast_bytes):
+    rng = random.Random(14)
+    item = prose(rng, 24)
+    texts = (" ".join(prose(rng, 400) + (item if n % 3 == 0 else [])) for n in range(300))
+    verified, find = [], decontamination._suspect_shingles
+
+    def recorded(*arguments):
+        verified.append(find(*arguments))
+        return verified[0]
+
+    monkeypatch.setattr(decontamination, "_suspect_shingles", recorded)
+    with broadcasts_up_to(spark, broadcast_bytes):
+        found = find_benchmark_items(documents(spark, enumerate(texts)), frame(spark, ITEMS, [(7, " ".join(item))]))
+        assert rows_of(found) == [(n, 7, 20, 20, 1.0) for n in range(0, 300, 3)]
+        assert verified[0].count() == 100 * 20
