@@ -21,6 +21,7 @@ from spendlink.sources.checkpoints import checkpoint
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
 # A contained item gets at least this many hits, so one common phrase in a sketch does not make a candidate.
 _CERTAIN_HITS = 3
+_LEAST_HASH = f"{-(2**63)}L"
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -41,14 +42,25 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 5, thresho
     return without(docs, _contained(docs, items, width, threshold).select("document"))
 
 
-def _for_each_shingle(width: int, value: str) -> str:
-    """SQL for an array with ``value``, whose ``{}`` stands for the shingle's words, for each shingle of ``words``."""
-    shingle = value.format(f"slice(words, n, {width})")
-    return f"IF(size(words) > 0, transform(sequence(1, greatest(size(words) - {width - 1}, 1)), n -> {shingle}), NULL)"
+def _distinct_shingles(width: int) -> str:
+    """SQL for the distinct shingles of ``text``, or null if it has no words."""
+    shingles = f"transform(sequence(1, {_shingle_count(width)}), n -> array_join(slice(words, n, {width}), ' '))"
+    return let("words", _WORDS, f"IF(size(words) > 0, array_distinct({shingles}), NULL)")
 
 
-def _distinct_shingles(width: int) -> str:
-    return f"""array_distinct({let("words", _WORDS, _for_each_shingle(width, "array_join({}, ' ')"))})"""
+def _shingle_count(width: int) -> str:
+    return f"greatest(size(words) - {width - 1}, 1)"
+
+
+def _per_shingle(rows: DataFrame, width: int, value: str) -> DataFrame:
+    """Replace ``words`` by a row for each shingle with ``value``, in which ``{}`` stands for the shingle's words.
+
+    Zipping shifted copies of the words keeps the work in generated code, whereas a lambda would be interpreted.
+    """
+    carried, names = rows.drop("words").columns, ", ".join(f"word{n}" for n in range(width))
+    shifted = ", ".join(f"slice(words, {n + 1}, {_shingle_count(width)})" for n in range(width))
+    zipped = rows.selectExpr(*carried, f"inline(arrays_zip({shifted})) AS ({names})")
+    return zipped.selectExpr(*carried, value.format(names))
 
 
 def _contained(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -75,7 +87,8 @@ def _suspect_shingles(texts: DataFrame, sketches: DataFrame, candidates: DataFra
     suspects = sparse_lookup(texts, candidates.select("document").distinct(), ["document"], "semi")
     items = sketches.join(candidates.select("item").distinct().hint("merge"), "item", "semi")
     wanted = items.selectExpr("explode(shingles) AS shingle").distinct()
-    shingles = suspects.selectExpr("document", f"explode({_distinct_shingles(width)}) AS shingle")
+    split = suspects.selectExpr("document", f"{_WORDS} AS words")
+    shingles = _per_shingle(split, width, "concat_ws(' ', {}) AS shingle")
     return Lookup(wanted, ["shingle"], measure=True).join(shingles, "semi", rescan=True, sparse=True).distinct()
 
 
@@ -97,15 +110,19 @@ def _item_sketches(items: DataFrame, width: int, threshold: float) -> DataFrame:
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     """The pairs of ``document`` and ``item`` where no more of the sketch is missing than the item may miss in all."""
     parts = sketches.groupBy("part").agg(*named(needed="min(needed)", ceiling="max(array_max(sketch))")).collect()
-    ceilings = [f"IF(size(words) >= {part.needed}, {part.ceiling}L, NULL)" for part in parts]
-    hashes = _for_each_shingle(width, "xxhash64({})")
-    low = let("ceiling", f"array_max(array({', '.join(ceilings)}))", f"filter({hashes}, hash -> hash <= ceiling)")
-    probes = f"explode(array_distinct({let('words', _WORDS, low)})) AS bucket"
-    entries = ["item", "size(sketch) - (size(shingles) - needed) AS least_hits", "explode(sketch) AS bucket"]
+    # A ceiling is never null. The optimizer would test that in a filter of its own, which splits the text again.
+    ceilings = [f"IF(size(words) >= {part.needed}, {part.ceiling}L, {_LEAST_HASH})" for part in parts]
+    ceiling = f"greatest({', '.join([_LEAST_HASH, _LEAST_HASH, *ceilings])}) AS ceiling"
+
+    def probes(rows: DataFrame) -> DataFrame:
+        split = rows.selectExpr("document", f"{_WORDS} AS words").selectExpr("*", ceiling)
+        return _per_shingle(split, width, "xxhash64({}) AS bucket").where("bucket <= ceiling").drop("ceiling")
+
+    least_hits = "size(sketch) - (size(shingles) - needed) AS least_hits"
     hits = bucket_join(
-        Bucketed(texts, lambda rows: rows.selectExpr("document", probes)),
-        Bucketed(sketches, lambda rows: rows.selectExpr(*entries)),
+        Bucketed(texts, probes),
+        Bucketed(sketches, lambda rows: rows.selectExpr("item", least_hits, "posexplode(sketch) AS (rank, bucket)")),
         F.lit(True),
     )
-    counted = hits.groupBy("document", "item", "least_hits").count()
-    return counted.where("count >= least_hits").select("document", "item")
+    counted = hits.groupBy("document", "item", "least_hits").agg(*named(hits="size(collect_set(rank))"))
+    return counted.where("hits >= least_hits").select("document", "item")

@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, shingles
 ITEMS = "item_id long, text string"
 
 
-@pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55), (3, 100)])
+@pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55), (3, 100), (1, 90)])
 def test_equals_a_comparison_of_all_pairs(spark, as_if_large, width, percent):
     rng = random.Random(width)
     opening = prose(rng, 8)
