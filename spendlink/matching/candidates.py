@@ -122,7 +122,7 @@ def bucketed_sides(names: DataFrame, companies: DataFrame, tolerance: Tolerance)
         if (ratio := tolerance.length_ratio)
     ]
     offers = profiles.selectExpr(*_NAME, "size", "pair_bits", "inline(offers)").where(" AND ".join(useful) or "true")
-    common = Lookup(_common_buckets(profiles, offers), ["bucket"])
+    common = Lookup(_common_buckets(profiles, offers), ["bucket"], measure=True)
     runs = union_all([offers, _rarest_sought(profiles, common)]).selectExpr("*", "pair_bits AS low", "0L AS high")
     chosen = checkpoint(_letter_buckets(profiles, common).select(*_CHOICE).union(runs.select(*_CHOICE)))
 

@@ -10,7 +10,16 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from spendlink.matching.duplicates import account_families
 from spendlink.operators.graphs import connected_components, spread_labels
-from spendlink.operators.joins import Bucketed, Limits, _grids, bucket_join, lookup, sparse_lookup, with_group_size
+from spendlink.operators.joins import (
+    Bucketed,
+    Limits,
+    Lookup,
+    _grids,
+    bucket_join,
+    lookup,
+    sparse_lookup,
+    with_group_size,
+)
 from spendlink.operators.key_filter import KeyFilter
 from spendlink.operators.marts import MARTS, all_marts
 from spendlink.operators.ordering import top_k_per_group, with_adjacent, with_position
@@ -51,6 +60,13 @@ def test_a_sparse_lookup_equals_a_plain_join(spark, how):
         assert_same(joined, rows.join(table, "key", how))
 
 
+def test_a_measured_lookup_does_not_take_an_exploded_table_for_a_small_one(spark):
+    table = spark.range(1).selectExpr("explode(sequence(id, 9999)) AS id")
+    with session_settings(spark, {"spendlink.broadcast_bytes": "10000"}):
+        joined = Lookup(table, ["id"], measure=True).join(spark.range(20_000), "semi")
+        assert "Broadcast" not in plan_of(joined) and joined.count() == 10_000
+
+
 def test_a_key_filter_passes_every_key_and_few_others_within_its_size(spark):
     table, others = spark.range(10_000), spark.range(10_000, 110_000)
     for most_bytes, most_passing in ((1_000_000, 1_500), (24_000, 10_000)):
