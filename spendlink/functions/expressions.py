@@ -1,6 +1,6 @@
 """General helpers for writing Spark SQL expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,14 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def text_literal(value: str) -> str:
     """A SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

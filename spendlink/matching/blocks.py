@@ -32,7 +32,7 @@ def both_sides(names: DataFrame, companies: DataFrame) -> DataFrame:
 
 def with_crm_id(links: DataFrame, companies: DataFrame) -> DataFrame:
     """Add the ``crm_id`` of each link's company."""
-    return lookup(links, companies.select(*COMPANY, "crm_id"), COMPANY)
+    return lookup(links, companies.select(*COMPANY, "crm_id"), COMPANY, trust_estimate=True)
 
 
 def shared_markets(names: DataFrame, companies: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def shared_markets(names: DataFrame, companies: DataFrame) -> DataFrame:
 
 def restrict_to_shared_markets(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows whose market also occurs in ``other``."""
-    return lookup(rows, other.select("market").distinct(), ["market"], "semi")
+    return lookup(rows, other.select("market").distinct(), ["market"], "semi", trust_estimate=True)
 
 
 def market_blocks(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

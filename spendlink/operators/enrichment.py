@@ -79,8 +79,10 @@ class CleanNameLinker:
         by_clean_name = candidates.groupBy("transaction_market", *named(clean_name=clean_name("company_name")))
         by_name = candidates.groupBy("transaction_market", *named(merchant_name="company_name"))
         self._details = details
-        self._identical = Lookup(by_name.agg(*named(identical="min(account)")), NAME_KEYS)
-        self._alike = Lookup(by_clean_name.agg(*named(alike="min(account)")), ["transaction_market", "clean_name"])
+        self._identical = Lookup(by_name.agg(*named(identical="min(account)")), NAME_KEYS, trust_estimate=True)
+        self._alike = Lookup(
+            by_clean_name.agg(*named(alike="min(account)")), ["transaction_market", "clean_name"], trust_estimate=True
+        )
 
     def link(self, rows: DataFrame) -> DataFrame:
         """Add the account's details, or nulls, and ``ownership_status``."""
@@ -121,7 +123,7 @@ def as_totals(rows: DataFrame) -> DataFrame:
 def enrich_from_links(staged: DataFrame, linked: DataFrame, details: Sequence[str] = ACCOUNT_DETAILS) -> DataFrame:
     """Enrich staged transactions with the accounts that their names were given in ``linked``."""
     links = linked.where("crm_id IS NOT NULL").select(*NAME_KEYS, *details).distinct()
-    enriched = lookup(staged, links, NAME_KEYS, rescan=True)
+    enriched = lookup(staged, links, NAME_KEYS, rescan=True, trust_estimate=True)
     return flag_ownership(enriched.selectExpr(*map(quoted, staged.columns), *details))
 
 
@@ -151,7 +153,7 @@ def enrich_transactions(
         .agg(*named(holders="sort_array(collect_list(struct(account, market)))"))
     )
     place = "greatest(array_position(holders.market, transaction_market), 1)"
-    linked = lookup(staged, by_id, ["crm_id"], rescan=rescan)
+    linked = lookup(staged, by_id, ["crm_id"], rescan=rescan, trust_estimate=True)
     chosen = linked.withColumn("account", F.expr(f"element_at(holders, int({place})).account"))
     return flag_ownership(chosen.selectExpr(*map(quoted, staged.columns), *(f"account.{column}" for column in added)))
 

@@ -5,6 +5,7 @@ Every explicit broadcast of data that can grow is made here, after a check of it
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,23 @@ def _total_bytes(frame: DataFrame) -> str:
     return f"coalesce(sum({row}), 0)"
 
 
+class Size(NamedTuple):
+    """What a table was measured to take in memory."""
+
+    bytes: int
+    rows: int
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Size":
+        return cls(*frame.selectExpr(_total_bytes(frame), "count(*)").first())
+
+
+def saved_with_size(frame: DataFrame) -> tuple[DataFrame, Size]:
+    """Save a frame and measure it in the same pass."""
+    saved, size = checkpoint_and_measure(frame, bytes=_total_bytes(frame), rows="count(*)")
+    return saved, Size(**size)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have to keep the whole cluster busy."""
     cores = spark.sparkContext.defaultParallelism
@@ -98,18 +116,19 @@ class Lookup:
     A small table is broadcast. Otherwise the rows of hot keys stay where they are and meet a broadcast of just those
     keys' table rows, and only the others are shuffled.
 
-    Spark's size estimate overlooks the rows that ``explode`` adds. Pass ``measure`` to go by the true size alone.
+    The table is saved and measured, unless it is stored already and comes with its ``size``. Spark's own estimate
+    overlooks the rows that ``explode`` adds. Where nothing unfolds, ``trust_estimate`` lets it vouch for a small table.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], measure: bool = False):
+    def __init__(self, table: DataFrame, keys: Sequence[str], size: Size | None = None, trust_estimate: bool = False):
         spark = table.sparkSession
         self._keys = list(keys)
         self._limits = limits = Limits.of(spark)
         trusted_bytes = min(_automatic_broadcast_bytes(spark), limits.broadcast_bytes)
-        self._small = not measure and _planned_bytes(table) <= trusted_bytes
+        self._small = trust_estimate and _planned_bytes(table) <= trusted_bytes
         if not self._small:
-            table, size = checkpoint_and_measure(table, bytes=_total_bytes(table), keys="count(*)")
-            self._small, self._key_count = size["bytes"] <= limits.broadcast_bytes, size["keys"]
+            table, size = (table, size) if size else saved_with_size(table)
+            self._small, self._key_count = size.bytes <= limits.broadcast_bytes, size.rows
         self._table = table
 
     def join(self, rows: DataFrame, how: str = "left", rescan: bool = False, sparse: bool = False) -> DataFrame:
@@ -141,10 +160,15 @@ class Lookup:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rescan: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    rescan: bool = False,
+    trust_estimate: bool = False,
 ) -> DataFrame:
     """A ``Lookup`` that is used once."""
-    return Lookup(table, keys).join(rows, how, rescan)
+    return Lookup(table, keys, trust_estimate=trust_estimate).join(rows, how, rescan)
 
 
 def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -177,10 +201,14 @@ def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Bucketed:
-    """One side of a ``bucket_join``: saved ``rows``, and how to unfold them into rows with a hashed ``bucket``."""
+    """One side of a ``bucket_join``: saved ``rows``, and how to unfold them into rows with a hashed ``bucket``.
+
+    ``size`` is that of the unfolded rows, if it is known.
+    """
 
     rows: DataFrame
     unfold: Callable[[DataFrame], DataFrame]
+    size: Size | None = None
 
     def entries(self) -> DataFrame:
         return self.unfold(self.rows)
@@ -194,15 +222,18 @@ def bucket_join(left_side: Bucketed, right_side: Bucketed, condition: Column) ->
     """Pair the entries that share a bucket and meet ``condition``. The sides have no other column name in common.
 
     The condition is tested inside the join, so pairs that fail it are never emitted. A small right side is broadcast,
-    which leaves the left rows as evenly spread as they came. Otherwise a ``KeyFilter`` keeps left entries that meet
-    nothing out of the shuffle, and each crowded bucket is cut into a grid of tiles that go to different tasks.
+    and failing that a left side that is known to be small, which leaves the other side as evenly spread as it came.
+    Otherwise a ``KeyFilter`` keeps left entries that meet nothing out of the shuffle, and each crowded bucket is cut
+    into a grid of tiles that go to different tasks.
     """
     left, right = left_side.entries(), right_side.entries()
     spark = left.sparkSession
     limits = Limits.of(spark)
-    right_bytes, right_entries = right.selectExpr(_total_bytes(right), "count(*)").first()
+    right_bytes, right_entries = right_side.size or Size.of(right)
     if right_bytes <= limits.broadcast_bytes:
         return left.join(F.broadcast(right), "bucket").where(condition).drop("bucket")
+    if left_side.size and left_side.size.bytes <= limits.broadcast_bytes:
+        return F.broadcast(left).join(right, "bucket").where(condition).drop("bucket")
 
     if screen := KeyFilter.of(right, _key_hash(["bucket"], left, right), right_entries, limits.broadcast_bytes):
         left = screen.passed(left)

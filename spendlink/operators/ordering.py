@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlink.functions.expressions import quoted, text_literal
+from spendlink.functions.expressions import quoted, text_literal, unused_name
 from spendlink.sources.checkpoints import checkpoint_and_measure
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
@@ -36,15 +36,16 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], position: str
     Each range of the sort numbers its own rows and then adds the sizes of the ranges before it. The sorted ranges are
     saved first, so a retried task cannot draw different boundaries.
     """
+    range_no, row_no = unused_name(rows, "range_no"), unused_name(rows, "row_in_range")
     ranges, seen = checkpoint_and_measure(
-        rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS range_no", f"{ROW_IN_PARTITION} AS row_in_range"),
-        last="coalesce(max(range_no), 0)",
+        rows.orderBy(*order).selectExpr("*", f"spark_partition_id() AS {range_no}", f"{ROW_IN_PARTITION} AS {row_no}"),
+        last=f"coalesce(max({range_no}), 0)",
     )
-    sizes = dict(ranges.groupBy("range_no").count().collect()) if seen["last"] else {}
+    sizes = dict(ranges.groupBy(range_no).count().collect()) if seen["last"] else {}
     starts = accumulate((sizes.get(number, 0) for number in range(seen["last"])), initial=1)
     return ranges.selectExpr(
         *map(quoted, rows.columns),
-        f"array({', '.join(f'{start}L' for start in starts)})[range_no] + row_in_range AS {quoted(position)}",
+        f"array({', '.join(f'{start}L' for start in starts)})[{range_no}] + {row_no} AS {quoted(position)}",
     )
 
 

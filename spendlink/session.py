@@ -7,6 +7,8 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +19,8 @@ DEFAULTS = {
     # Let Spark discard a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The JVM and Python each hold a few copies of a batch outside the executor's heap, so Spark's default is too large.
+    ARROW_BATCH_SETTING: "4m",
     # A refresh runs many small stages; keep their generated code instead of compiling it again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

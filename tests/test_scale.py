@@ -14,6 +14,7 @@ from spendlink.operators.joins import (
     Bucketed,
     Limits,
     Lookup,
+    Size,
     _grids,
     bucket_join,
     lookup,
@@ -60,10 +61,10 @@ def test_a_sparse_lookup_equals_a_plain_join(spark, how):
         assert_same(joined, rows.join(table, "key", how))
 
 
-def test_a_measured_lookup_does_not_take_an_exploded_table_for_a_small_one(spark):
+def test_a_lookup_does_not_take_an_exploded_table_for_a_small_one(spark):
     table = spark.range(1).selectExpr("explode(sequence(id, 9999)) AS id")
     with session_settings(spark, {"spendlink.broadcast_bytes": "10000"}):
-        joined = Lookup(table, ["id"], measure=True).join(spark.range(20_000), "semi")
+        joined = Lookup(table, ["id"]).join(spark.range(20_000), "semi")
         assert "Broadcast" not in plan_of(joined) and joined.count() == 10_000
 
 
@@ -92,6 +93,15 @@ def test_a_bucket_join_loses_no_pair_to_its_key_filter(spark):
         assert_same(joined, left.join(right, "bucket").drop("bucket"))
 
 
+def test_a_small_left_side_meets_a_large_right_one_without_a_shuffle(spark):
+    left, right = (spark.range(size).selectExpr("id % 500 AS bucket", f"id AS n{size}") for size in (20, 9_000))
+    with session_settings(spark, {"spendlink.broadcast_bytes": "10000"}):
+        batch = Bucketed(left, lambda rows: rows, Size.of(left))
+        joined = bucket_join(batch, Bucketed(right, lambda rows: rows), F.lit(True))
+        assert "hashpartitioning" not in plan_of(joined)
+        assert_same(joined, left.join(right, "bucket").drop("bucket"))
+
+
 def test_a_table_over_the_size_limit_is_not_broadcast(spark):
     table = spark.range(2_000).selectExpr("id", "repeat('x', 100) AS text")
     for limit, broadcast in (("300000", True), ("200000", False)):
@@ -134,6 +144,11 @@ def test_positions_are_gapless_across_ranges(spark, as_if_large):
     assert largest_task_share(numbered) < 0.25
 
 
+def test_positions_leave_columns_of_any_name_alone(spark):
+    rows = spark.range(2).selectExpr("id", "'a' AS range_no", "'b' AS ROW_IN_RANGE", "'c' AS `a.b`")
+    assert rows_of(with_position(rows, ["id"])) == [(0, "a", "b", "c", 1), (1, "a", "b", "c", 2)]
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     best = top_k_per_group(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], ["id"], 3)
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(best))
