@@ -7,8 +7,10 @@ rows, extra columns and empty tables are treated.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlink.functions.expressions import unused_name
+from spendlink.llm.batches import use_small_batches
 from spendlink.llm.decontamination import drop_contaminated
-from spendlink.llm.documents import read_corpus_table, unused_name
+from spendlink.llm.documents import read_corpus_table
 from spendlink.llm.host_rules import keep_by_host_rules
 from spendlink.llm.jaccard_join import drop_near_duplicates
 from spendlink.llm.line_dedup import remove_repeated_runs
@@ -18,6 +20,7 @@ from spendlink.sources.checkpoints import scratch_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules or their source's verdict reject. Null and blank texts are among them."""
+    use_small_batches(spark)
     return keep_by_host_rules(docs)
 
 
@@ -30,6 +33,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles. Blank texts all stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,6 +44,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of 2,048 tokens. A null or empty text is one end token."""
+    use_small_batches(spark)
     return packing_layout(docs)
 
 

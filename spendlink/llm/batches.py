@@ -12,23 +12,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendlink.session import ARROW_BATCH_SETTING, DEFAULTS
+
 _SLICE_BYTES = 2**20
-# The JVM and Python each hold a few copies of a batch outside the executor's heap, so Spark's default is too large.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that has chosen no size for Arrow batches that of ``build_session``. For a job's entry point."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, DEFAULTS[ARROW_BATCH_SETTING]))
 
 
 def map_texts(
-    rows: DataFrame, start: Callable[[], Callable], columns: str, unfolds: bool = False, slice_bytes: int = _SLICE_BYTES
+    rows: DataFrame,
+    start: Callable[[], Callable],
+    columns: str,
+    unfolds: bool = False,
+    slice_bytes: int = _SLICE_BYTES,
+    inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the ``text`` of ``rows`` by ``columns`` that are computed from it.
 
-    ``start`` runs once per task and gives a function from an array of texts to the arrays of the new columns. If it
-    ``unfolds`` each text into any number of rows, it first returns the index of each row's text. It gets no nulls
-    and no broken UTF-8, and about ``slice_bytes`` of whole texts at a time, which bounds the memory of a task. For
-    the same reason, a session that has not chosen a size for Arrow batches is given a small one.
+    ``start`` runs once per task and gives a function from an array of texts, and those of any further ``inputs``, to
+    the arrays of the new columns. If it ``unfolds`` each text into any number of rows, it first returns the index of
+    each row's text. It gets no null text and no broken UTF-8, and about ``slice_bytes`` of whole texts at a time,
+    which bounds the memory of a task.
     """
-    settings = rows.sparkSession.conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
     carried = rows.drop("text")
     schema = StructType([*carried.schema, *StructType.fromDDL(columns)])
     names, arrow_schema = carried.columns, to_arrow_schema(schema)
@@ -38,7 +46,8 @@ def map_texts(
         for batch in batches:
             compute = compute or start()
             for part in _slices(batch, slice_bytes):
-                kept, results = part.select(names), list(compute(part["text"].fill_null("")))
+                kept = part.select(names)
+                results = list(compute(part["text"].fill_null(""), *(part[name] for name in inputs)))
                 if unfolds:
                     kept = kept.take(pa.array(results.pop(0), pa.int64()))
                 yield pa.record_batch([*kept.columns, *results], schema=arrow_schema)

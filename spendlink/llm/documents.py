@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlink.functions.expressions import quoted
+from spendlink.functions.expressions import quoted, unused_name
 from spendlink.operators.joins import sparse_lookup
 
 SCHEMAS = {
@@ -48,14 +48,6 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def unused_name(rows: DataFrame, wanted: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
-
-
 def attach(rows: DataFrame, key: str, findings: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, str]:
     """Add to stored ``rows`` a struct of what was found out about each, and give that column's name.
 

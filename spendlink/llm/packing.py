@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlink.functions.expressions import named, quoted
+from spendlink.functions.expressions import named, quoted, unused_name
 from spendlink.llm.batches import cut_at, map_texts, offsets_of, once_per_worker, owners_of
-from spendlink.llm.documents import unused_name
 from spendlink.llm.packing_plan import Placement, plan_packing
 from spendlink.llm.token_ids import Encoder
 from spendlink.operators.joins import lookup
