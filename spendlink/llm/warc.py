@@ -1,20 +1,15 @@
-"""Read and write Zstandard web archives (``.warc.zst``). Tasks stream the files, so memory does not grow with them.
+"""Read and write Zstandard web archives (``.warc.zst``). Tasks stream the files, so memory does not grow with them."""
 
-Files are opened through Arrow, which reaches shared local folders, HDFS, S3, Google Cloud Storage and Azure.
-"""
-
-import io
+import math
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from itertools import chain
-from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from spendlink.functions.expressions import named, quoted
 from spendlink.llm.documents import attach
+from spendlink.llm.task_files import created, new_folder, opened
 from spendlink.llm.warc_format import (
     DamagedArchive,
     Stretch,
@@ -34,7 +30,6 @@ from spendlink.llm.warc_format import (
 )
 from spendlink.operators.joins import sparse_lookup, task_count
 from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
-from spendlink.sources.files import Folder
 
 RECORDS = (
     "file string, offset long, length long, record_type string, record_id string, url string, refers_to_id string, "
@@ -101,11 +96,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, revisit_fro
     empty, a null URL is ``about:blank``, and repeated rows are written alike. Each partition becomes one file with a
     dictionary of its own. A file appears whole or not at all, and a retried task replaces its own.
     """
-    target = Folder(pages.sparkSession, folder)
-    if target.children():
-        raise FileExistsError(f"{target.path} is not empty.")
-    target.create()
-    uri, date = quote(target.path, safe="/:@"), captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    uri, date = new_folder(pages.sparkSession, folder), captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     captures = pages.selectExpr("struct(page_id, url) AS page", "binary(coalesce(html, '')) AS payload")
     captures = captures.withColumn("digest", F.expr("unhex(sha2(payload, 256))"))
@@ -122,15 +113,6 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, revisit_fro
     return checkpoint(marked.mapInArrow(write, "file string, records long"))
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
-def _opened(uri: str) -> BinaryIO:
-    system, path = _locate(uri)
-    return io.BufferedReader(system.open_input_file(path), _BATCH_BYTES)
-
-
 def _stretches(spark: SparkSession, path: str, task_bytes: int, max_record_bytes: int) -> DataFrame:
     """The stretches of all files, dealt out evenly over enough tasks."""
     if task_bytes < 1:
@@ -139,7 +121,7 @@ def _stretches(spark: SparkSession, path: str, task_bytes: int, max_record_bytes
 
     def cut(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in chain.from_iterable(listing.to_pylist() for listing in listings):
-            with _opened(listed["uri"]) as file:
+            with opened(listed["uri"]) as file:
                 parts = cut_stretches(file, listed["length"], task_bytes, max_record_bytes)
                 yield pa.RecordBatch.from_pylist([listed | part._asdict() for part in parts], arrow_schema)
 
@@ -154,7 +136,7 @@ def _stretches(spark: SparkSession, path: str, task_bytes: int, max_record_bytes
 
 
 def _rows_of_stretch(uri: str, stretch: Stretch, strict: bool, max_record_bytes: int) -> Iterator[dict]:
-    with _opened(uri) as file:
+    with opened(uri) as file:
         for record in read_records(file, max_record_bytes, stretch):
             if strict and record.error:
                 raise DamagedArchive(f"{uri}, byte {record.offset}: {record.error}")
@@ -171,17 +153,13 @@ def _write_file(uri: str, records: Iterator[bytes]) -> int:
     first = list(_opening(records))
     if not first:
         return 0
-    dictionary = _trained_dictionary(first) if len(first) >= _FEWEST_SAMPLES else None
+    dictionary, written = _trained_dictionary(first), 0
     encoder = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-    system, path = _locate(uri)
-    draft, written = f"{path}.{uuid.uuid4().hex}.open", 0
-    with system.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as file:
-        if dictionary:
-            file.write(dictionary_frame(dictionary))
+    with created(uri) as file:
+        file.write(dictionary_frame(dictionary))
         for record in chain(first, records):
             file.write(encoder.compress(record))
             written += 1
-    system.move(draft, path)
     return written
 
 
@@ -193,9 +171,10 @@ def _opening(records: Iterator[bytes]) -> Iterator[bytes]:
         yield record
 
 
-def _trained_dictionary(records: Iterable[bytes]) -> zstandard.ZstdCompressionDict:
-    """A dictionary of how records begin, which is where they have the most in common."""
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, [record[:_SAMPLE_BYTES] for record in records], k=256, d=8)
+def _trained_dictionary(records: Sequence[bytes]) -> zstandard.ZstdCompressionDict:
+    """A dictionary of how records begin, where they have the most in common. Too few to train on are repeated."""
+    samples = [record[:_SAMPLE_BYTES] for record in records] * math.ceil(_FEWEST_SAMPLES / len(records))
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8)
 
 
 def _record_id(page: Mapping, digest: str) -> str:

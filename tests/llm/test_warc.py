@@ -81,6 +81,15 @@ def test_a_file_is_a_dictionary_and_then_a_frame_per_record_even_after_a_retry(s
         write_warc(pages, str(tmp_path), NOW)
 
 
+@pytest.mark.parametrize("sizes", [[0], [40, 0, 9], [2**21, *[50] * 99]], ids=["empty", "few", "large first"])
+def test_every_file_has_a_dictionary_however_few_records_open_it(spark, tmp_path, sizes):
+    pages = frame(spark, PAGES, [(n, None, "a" * size) for n, size in enumerate(sizes)])
+    write_warc(pages.coalesce(1), str(tmp_path), NOW)
+    (archive,) = (file.read_bytes() for file in tmp_path.glob("*.warc.zst"))
+    assert struct.unpack_from("<I", archive) == (0x184D2A5D,)
+    assert outcomes(archive) == [b"a" * size for size in sizes]
+
+
 def test_revisits_are_the_same_when_they_are_too_many_to_broadcast(spark, data_dir):
     expected = queries.archived_pages(spark, str(data_dir / "sf0.01")).toArrow()
     with broadcasts_up_to(spark, 300):
