@@ -5,12 +5,15 @@ hide a short item in a long document, so only the items are sketched, each by it
 
 * Items are partitioned by size. A partition's sketches are longer than the number of shingles that its largest item
   may miss, so a document that contains an item is certain to hit its sketch: the search loses nothing.
+* The smallest partitions hold the items that are shorter than a shingle, and have narrower shingles of their own.
 * A document probes the partitions that it is large enough for, with just the hashes below their largest sketch value.
 * Pairs with enough hits are verified on the shingles themselves. Only those that a suspected item has are shuffled,
   so a leak costs the size of its item, however long the document around it is.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named
@@ -18,7 +21,14 @@ from spendlink.llm.documents import DOCUMENT, let, without
 from spendlink.operators.joins import Bucketed, Lookup, bucket_join, lookup, sparse_lookup
 from spendlink.sources.checkpoints import checkpoint
 
-_WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
+# The scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and the Han blocks.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+# Naming a to z first only saves time.
+_WORD = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]"
+_WORDS = f"regexp_extract_all(lower(text), r'{_WORD}', 0)"
 # A contained item gets at least this many hits, so one common phrase in a sketch does not make a candidate.
 _CERTAIN_HITS = 3
 _LEAST_HASH = f"{-(2**63)}L"
@@ -28,9 +38,10 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, width: int = 5, thre
     """One row for each document and each of the ``items`` (``item_id``, ``text``) that it contains.
 
     A row has the ``doc_id``, the ``item_id``, the ``item_shingles``, the ``shared_shingles`` and their ratio, the
-    ``containment``. Words are runs of letters and digits in lower case, so punctuation and layout hide nothing. A text
-    with fewer than ``width`` words is a single shingle, and one without words matches nothing. Repeated rows of
-    either table are reported once.
+    ``containment``. Words are runs of letters and digits in lower case, so punctuation and layout hide nothing. In the
+    ``UNSPACED`` scripts, each character is a word. An item with fewer than ``width`` words is a single shingle, and is
+    found wherever these words stand in a row; leave out items that are too short to be telling. A text without words
+    matches nothing. Repeated rows of either table are reported once.
     """
     return _contained(docs, items, width, threshold).selectExpr(
         "document.doc_id", "item.item_id", "item_shingles", "shared_shingles", "containment"
@@ -52,15 +63,20 @@ def _shingle_count(width: int) -> str:
     return f"greatest(size(words) - {width - 1}, 1)"
 
 
-def _per_shingle(rows: DataFrame, width: int, value: str) -> DataFrame:
-    """Replace ``words`` by a row for each shingle with ``value``, in which ``{}`` stands for the shingle's words.
+def _per_shingle(rows: DataFrame, widths: Sequence[int], values: Callable[[int, str], dict[str, str]]) -> DataFrame:
+    """A row for each shingle of ``words`` at each width, with its ``document`` and ``values(width, its words)``.
 
-    Zipping shifted copies of the words keeps the work in generated code, whereas a lambda would be interpreted.
+    Zipping shifted copies of the words keeps the work in generated code, whereas a lambda would be interpreted. Beyond
+    the end of a text the words are null, which leaves a narrower shingle of that text.
     """
-    carried, names = rows.drop("words").columns, ", ".join(f"word{n}" for n in range(width))
-    shifted = ", ".join(f"slice(words, {n + 1}, {_shingle_count(width)})" for n in range(width))
-    zipped = rows.selectExpr(*carried, f"inline(arrays_zip({shifted})) AS ({names})")
-    return zipped.selectExpr(*carried, value.format(names))
+    names = [f"word{n}" for n in range(max(widths))]
+    shifted = ", ".join(f"slice(words, {n + 1}, {_shingle_count(min(widths))})" for n in range(len(names)))
+    zipped = rows.selectExpr(*rows.drop("words").columns, f"inline(arrays_zip({shifted})) AS ({', '.join(names)})")
+    by_width = [values(width, ", ".join(names[:width])) for width in widths]
+    if len(widths) == 1:
+        return zipped.select("document", *named(**by_width[0]))
+    stacked = ", ".join(value for own in by_width for value in own.values())
+    return zipped.selectExpr("document", f"stack({len(widths)}, {stacked}) AS ({', '.join(by_width[0])})")
 
 
 def _contained(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -68,9 +84,12 @@ def _contained(docs: DataFrame, items: DataFrame, width: int, threshold: float)
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1.")
     texts = docs.selectExpr(f"{DOCUMENT} AS document", "text")
     sketches = checkpoint(_item_sketches(items, width, threshold))
-    candidates = checkpoint(_candidates(texts, sketches, width))
+    bounds = named(needed="min(needed)", ceiling="max(array_max(sketch))")
+    parts = sketches.groupBy("width", "part").agg(*bounds).collect()
+    widths = sorted({part.width for part in parts}) or [width]
+    candidates = checkpoint(_candidates(texts, sketches, parts, widths))
 
-    present = _suspect_shingles(texts, sketches, candidates, width)
+    present = _suspect_shingles(texts, sketches, candidates, widths)
     sought = lookup(candidates, sketches.select("item", "needed", "shingles"), ["item"], "inner", rescan=True)
     return (
         sought.select("document", "item", "needed", *named(item_shingles="size(shingles)", shingle="explode(shingles)"))
@@ -82,41 +101,43 @@ def _contained(docs: DataFrame, items: DataFrame, width: int, threshold: float)
     )
 
 
-def _suspect_shingles(texts: DataFrame, sketches: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+def _suspect_shingles(texts: DataFrame, sketches: DataFrame, candidates: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Each candidate ``document`` with every distinct ``shingle`` of it that occurs in some candidate item."""
     suspects = sparse_lookup(texts, candidates.select("document").distinct(), ["document"], "semi")
     items = sketches.join(candidates.select("item").distinct().hint("merge"), "item", "semi")
     wanted = items.selectExpr("explode(shingles) AS shingle").distinct()
     split = suspects.selectExpr("document", f"{_WORDS} AS words")
-    shingles = _per_shingle(split, width, "concat_ws(' ', {}) AS shingle")
-    return Lookup(wanted, ["shingle"], measure=True).join(shingles, "semi", rescan=True, sparse=True).distinct()
+    shingles = _per_shingle(split, widths, lambda _, words: {"shingle": f"concat_ws(' ', {words})"})
+    return Lookup(wanted, ["shingle"]).join(shingles, "semi", rescan=True, sparse=True).distinct()
 
 
 def _item_sketches(items: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each item's shingles, how many of them are ``needed``, its size ``part`` and its bottom-k ``sketch``."""
+    """Each item's shingles, their ``width``, how many are ``needed``, its size ``part`` and its bottom-k ``sketch``."""
     identified = items.selectExpr("named_struct('item_id', item_id, 'text_hash', xxhash64(text)) AS item", "text")
     largest = "bigint(ceil(pow(2, part / 2)))"
     length = f"int({largest} - ceil({threshold}BD * {largest})) + {_CERTAIN_HITS}"
     hashes = "sort_array(transform(shingles, shingle -> xxhash64(split(shingle, ' '))))"
     return (
         identified.distinct()
-        .selectExpr("item", f"{_distinct_shingles(width)} AS shingles")
+        .select("item", *named(shingles=_distinct_shingles(width), width=f"least(size({_WORDS}), {width})"))
         .where("shingles IS NOT NULL")
         .select("*", *named(needed=f"int(ceil({threshold}BD * size(shingles)))", part="ceil(2 * log2(size(shingles)))"))
         .withColumn("sketch", F.expr(f"slice({hashes}, 1, {length})"))
     )
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, sketches: DataFrame, parts: Sequence[Row], widths: Sequence[int]) -> DataFrame:
     """The pairs of ``document`` and ``item`` where no more of the sketch is missing than the item may miss in all."""
-    parts = sketches.groupBy("part").agg(*named(needed="min(needed)", ceiling="max(array_max(sketch))")).collect()
-    # A ceiling is never null. The optimizer would test that in a filter of its own, which splits the text again.
-    ceilings = [f"IF(size(words) >= {part.needed}, {part.ceiling}L, {_LEAST_HASH})" for part in parts]
-    ceiling = f"greatest({', '.join([_LEAST_HASH, _LEAST_HASH, *ceilings])}) AS ceiling"
+
+    def ceiling(width: int) -> str:
+        # A ceiling is never null. The optimizer would test that in a filter of its own, which splits the text again.
+        own = [f"IF(size(words) >= {p.needed}, {p.ceiling}L, {_LEAST_HASH})" for p in parts if p.width == width]
+        return f"greatest({', '.join([_LEAST_HASH, _LEAST_HASH, *own])}) AS ceiling{width}"
 
     def probes(rows: DataFrame) -> DataFrame:
-        split = rows.selectExpr("document", f"{_WORDS} AS words").selectExpr("*", ceiling)
-        return _per_shingle(split, width, "xxhash64({}) AS bucket").where("bucket <= ceiling").drop("ceiling")
+        split = rows.selectExpr("document", f"{_WORDS} AS words").selectExpr("*", *map(ceiling, widths))
+        hashed = _per_shingle(split, widths, lambda n, words: {"bucket": f"xxhash64({words})", "top": f"ceiling{n}"})
+        return hashed.where("bucket <= top").drop("top")
 
     least_hits = "size(sketch) - (size(shingles) - needed) AS least_hits"
     hits = bucket_join(

@@ -18,11 +18,13 @@ def test_equals_a_comparison_of_all_pairs(spark, as_if_large, width, percent):
     rng = random.Random(width)
     opening = prose(rng, 8)
     items = [opening[: n % 9] + prose(rng, size) for n, size in enumerate([1, 2, 5, 6, 9, 14, 24, 40, 90, 300] * 2)]
+    items += [prose(rng, size) for size in (1, 2, 3, 4)] + [opening[-2:]]
     leaks = (edited(rng, item, rng.randint(0, 1 + len(item) // 15)) for item in items * 8)
     texts = [*items, *(prose(rng, rng.choice([0, 3, 200])) + leak + opening for leak in leaks)]
+    at_any_width = (set().union(*(shingles(words, n + 1) for n in range(width))) for words in texts)
     expected = [
         (doc_id, item_id, len(sought), len(sought & present))
-        for doc_id, present in enumerate(shingles(words, width) for words in texts)
+        for doc_id, present in enumerate(at_any_width)
         for item_id, sought in enumerate(shingles(words, width) for words in items)
         if 100 * len(sought & present) >= percent * len(sought)
     ]
@@ -37,12 +39,22 @@ def test_an_item_is_found_at_the_end_of_a_very_long_text_whatever_its_case_and_p
     leaking = " ".join([*prose(random.Random(13), 200_000), disguised])
     rows = [*enumerate(ODD_TEXTS), (50, leaking), (50, "same id, but clean"), (None, question), (None, question)]
     docs = documents(spark, rows)
-    items = frame(spark, ITEMS, [(1, question), (1, question), (2, None), (3, "?!"), (None, "words")])
+    items = frame(spark, ITEMS, [(1, question), (1, question), (2, None), (3, "?!"), (None, "words two")])
     assert rows_of(find_benchmark_items(docs, items)) == [(50, 1, 11, 11, 1.0), (None, 1, 11, 11, 1.0)]
     assert rows_of(drop_contaminated(docs, items)) == [*enumerate(ODD_TEXTS), (50, "same id, but clean")]
     assert drop_contaminated(docs, items.limit(0)).count() == len(rows)
 
 
+def test_short_and_unspaced_items_are_found_at_the_end_of_a_long_text(spark):
+    # These questions are made up.
+    questions = ["Velmo?", "Korrin Bay", "Name Orba's river.", "Who painted Tarn Harbor?", "谁画了韦尔莫港口的那幅画？", "ใครวาด"]
+    long = " ".join(prose(random.Random(25), 20_000))
+    texts = [*(f"{long} 他们问{question}" for question in questions), f"{long} who painted the Tarn Harbor, Bay Korrin 谁画了"]
+    docs, items = documents(spark, enumerate(texts)), frame(spark, ITEMS, enumerate(questions))
+    assert rows_of(find_benchmark_items(docs, items)) == [(n, n, k, k, 1.0) for n, k in enumerate([1, 1, 1, 1, 8, 2])]
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(len(questions),)]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [300, 2**25])
 def test_a_leak_in_a_third_of_the_documents_is_verified_on_its_own_shingles(spark, monkeypatch, broadcast_bytes):
     rng = random.Random(14)
