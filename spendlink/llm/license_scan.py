@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from spendlink.llm.batches import Words, map_texts, scrambled, utf8_of, window_hashes
-from spendlink.llm.license_templates import Template, default_templates
+from spendlink.llm.license_templates import NEUTRAL_WORDS, Template, default_templates
 
 MATCHES = "license string, template int, matched_words int, coverage double, start long, end long"
 # The index travels to every task, so its size is checked.
@@ -24,6 +24,8 @@ MOST_TEMPLATE_WORDS = 2_000_000
 
 _GRAM = 3
 _WINDOW = 4
+# A template of no more words is winnowed with windows of one trigram, so that any three of its words find it.
+_NOTICE_WORDS = 16
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _FOREIGN_WORD = -1
 
@@ -35,9 +37,10 @@ def scan_licenses(
 
     A row has the ``doc_id``, the ``license``, the number of the ``template``, the ``matched_words``, their share as
     ``coverage``, and the span from ``start`` to just before ``end``, in code points from 0. Every template that shares
-    six consecutive words with a text, or all its words if it has fewer, is aligned; the alignment may drift by
-    ``band`` words. Of overlapping matches the best-scoring is reported, and on a tie the earlier template. Case and
-    punctuation are ignored. Null and empty texts have no rows, and a repeated row has its matches again.
+    six consecutive words with a text, or three if it is a short notice, is aligned; the alignment may drift by ``band``
+    words, and must hold the template's key phrases unbroken. Of overlapping matches the best-scoring is reported, and
+    on a tie the earlier template. Case and punctuation are ignored. Null and empty texts have no rows, and a repeated
+    row has its matches again.
     """
     scanner = LicenseScanner(default_templates() if templates is None else templates, min_coverage, band)
     return map_texts(docs.select("doc_id", "text"), lambda: scanner.scan, MATCHES, unfolds=True)
@@ -54,18 +57,19 @@ class LicenseScanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float, band: int):
         self._licenses = [template.license for template in templates]
         self._min_coverage, self._band = min_coverage, band
-        words = _words_of(pa.array([template.text for template in templates], pa.string()))
-        if not templates or words.counts.min() < _GRAM or len(words.ids) > MOST_TEMPLATE_WORDS:
+        words = _words_of(pa.array([*(template.text for template in templates), NEUTRAL_WORDS]))
+        *self._templates, neutral = np.split(words.ids, words.offsets[1:-1])
+        if min(map(len, self._templates), default=0) < _GRAM or len(words.ids) > MOST_TEMPLATE_WORDS:
             raise ValueError(f"Templates need {_GRAM} words each, and may have {MOST_TEMPLATE_WORDS} in all.")
-        self._vocabulary = words.vocabulary
-        self._templates = np.split(words.ids, words.offsets[1:-1])
-        keys = _words_of(pa.array([template.key_words for template in templates]))
-        self._key_words = [set(ids.tolist()) for ids in np.split(self._known_ids(keys), keys.offsets[1:-1])]
+        self._vocabulary, self._neutral = words.vocabulary, set(neutral.tolist())
+        keys = [self._ids_of(template.key_phrases) for template in templates]
+        self._key_words = [{word for phrase in phrases for word in phrase.tolist()} for phrases in keys]
+        self._key_phrases = [list(map(self._telling, phrases)) for phrases in keys]
 
         self._postings = defaultdict(list)
         for number, ids in enumerate(self._templates):
             grams = window_hashes(scrambled(ids), _GRAM)
-            for place in winnow(grams):
+            for place in winnow(grams, 1 if len(ids) <= _NOTICE_WORDS else _WINDOW):
                 self._postings[int(grams[place])].append((number, int(place)))
         self._fingerprints = pa.array(list(self._postings), pa.uint64())
 
@@ -86,6 +90,10 @@ class LicenseScanner:
                 rows.append((row, self._licenses[number], number, len(places), coverage, start, end))
         return [[row[column] for row in rows] for column in range(1 + len(MATCHES.split(",")))]
 
+    def _ids_of(self, phrases: Sequence[str]) -> list[np.ndarray]:
+        words = _words_of(pa.array(phrases, pa.string()))
+        return np.split(self._known_ids(words), words.offsets[1:])[:-1]
+
     def _known_ids(self, words: Words) -> np.ndarray:
         return pc.index_in(words.vocabulary, self._vocabulary).fill_null(_FOREIGN_WORD).to_numpy()[words.ids]
 
@@ -117,16 +125,26 @@ class LicenseScanner:
         nearby = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), _FOREIGN_WORD)
         while key_words <= (present := set(nearby.tolist())) and sum(w in present for w in template.tolist()) >= needed:
             score, matched = align_in_band(template, nearby)
-            if len(matched) >= needed and key_words <= set(nearby[matched].tolist()):
+            if len(matched) >= needed and self._names_its_license(number, nearby, matched):
                 yield Alignment(score, places[matched].tolist())
             elif not matched:
                 return
             nearby[matched] = _FOREIGN_WORD
 
+    def _names_its_license(self, number: int, nearby: np.ndarray, matched: list[int]) -> bool:
+        """Whether all key words are matched, and no gap of the alignment puts a telling word into a key phrase."""
+        span = self._telling(nearby[matched[0] : matched[-1] + 1])
+        is_unbroken = all(phrase in span for phrase in self._key_phrases[number])
+        return is_unbroken and self._key_words[number] <= set(nearby[matched].tolist())
+
+    def _telling(self, ids: np.ndarray) -> str:
+        """The words that are not neutral, as text in which a phrase is a substring."""
+        return "".join(f"({word})" for word in ids.tolist() if word not in self._neutral)
+
 
-def winnow(hashes: np.ndarray) -> np.ndarray:
+def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     """The places of the smallest hash of each window."""
-    windows = sliding_window_view(hashes, min(_WINDOW, len(hashes)))
+    windows = sliding_window_view(hashes, window)
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 

@@ -1,6 +1,7 @@
 """License texts are found with their spans, and the banded alignment is optimal within its band."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from spendlink.llm import queries
 from spendlink.llm.license_scan import LicenseScanner, align_in_band, scan_licenses
-from spendlink.llm.license_templates import Template, default_templates
+from spendlink.llm.license_templates import NEUTRAL_WORDS, Template, default_templates
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 
@@ -59,6 +60,83 @@ def test_edits_lower_the_coverage_and_other_names_do_not_match():
     assert matches(" ".join(words[:60]), "Released under the Velmo License.", "CC BY-NC 9.0", "all rights") == []
 
 
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("Creative Commons Attribution-NoDerivs 3.0", ["CC-BY-ND-3.0"]),
+        ("Creative Commons Attribution-Share Alike 3.0", ["CC-BY-SA-3.0"]),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported", ["CC-BY-NC-ND-3.0"]),
+        ("Creative Commons Attribution License, version 2.5", ["CC-BY-2.5"]),
+        ("under the GNU Library General Public License, version 2", ["LGPL-2.0"]),
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", ["GPL-3.0"]),
+        ("Apache License Version 2.0, January 2004", ["Apache-2.0"]),
+        ("SPDX-License-Identifier: MIT", ["MIT"]),
+        ("SPDX-License-Identifier: MIT AND AGPL-3.0-only", ["AGPL-3.0", "MIT"]),
+        ("Licensed under CC BY-SA 2.0", ["CC-BY-SA-2.0"]),
+        # These two licenses are made up. A condition that no template knows must not pass for none at all.
+        ("Creative Commons Attribution-NoTraining 4.0", []),
+        ("under the GNU Velmo General Public License, version 3", []),
+    ],
+)
+def test_a_notice_gives_its_own_license_and_never_a_laxer_one(text, licenses):
+    assert [license_id for _, license_id, *_ in matches(text)] == licenses
+
+
+def test_of_equally_good_templates_the_earlier_is_reported():
+    templates = [Template(name, "one two three four") for name in ("z", "a")]
+    assert [found[1:3] for found in matches("one two three four", templates=templates)] == [("z", 0)]
+
+
+def plain_alignment(template: list[str], text: list[str | None]) -> tuple[int, list[int]]:
+    """The score and the matched places of the best local alignment, with no band."""
+    best, above = (0, []), [(0, [])] * (len(text) + 1)
+    for word in template:
+        row = [(0, [])]
+        for j, other in enumerate(text):
+            score, places = above[j]
+            paired = (score + 2, [*places, j]) if word == other else (score - 1, places)
+            skipping = [(score - 1, places) for score, places in (above[j + 1], row[j])]
+            row.append(max((0, []), paired, *skipping, key=lambda option: option[0]))
+        best, above = max(best, *row, key=lambda option: option[0]), row
+    return best
+
+
+def plain_matches(text: str) -> list[tuple]:
+    """Align every template that has enough words in common with the text, with no index."""
+
+    def words(phrase: str) -> list[str]:
+        return re.findall(r"[^\W_]+", phrase.lower())
+
+    def telling(phrase: list) -> str:
+        return "".join(f"({word})" for word in phrase if word not in NEUTRAL_WORDS.split())
+
+    found, spans = [], [word.span() for word in re.finditer(r"[^\W_]+", text)]
+    for number, template in enumerate(TEMPLATES):
+        own, keys, rest = words(template.text), list(map(words, template.key_phrases)), words(text)
+        while all(set(key) <= set(rest) for key in keys) and sum(word in rest for word in own) >= 0.7 * len(own):
+            score, places = plain_alignment(own, rest)
+            matched, span = {rest[n] for n in places}, telling(rest[places[0] : places[-1] + 1])
+            if len(places) >= 0.7 * len(own) and all(set(key) <= matched and telling(key) in span for key in keys):
+                found.append((-score, number, len(places) / len(own), spans[places[0]][0], spans[places[-1]][1]))
+            rest = [None if n in places else word for n, word in enumerate(rest)]
+    kept = []
+    for _, number, coverage, start, end in sorted(found):
+        if all(end <= other[2] or other[3] <= start for other in kept):
+            kept.append((TEMPLATES[number].license, coverage, start, end))
+    return kept
+
+
+def test_the_query_equals_an_alignment_of_every_template_with_every_text(spark, tmp_path):
+    rng, texts = random.Random(28), []
+    for template in [*TEMPLATES[:20], *rng.sample(TEMPLATES[20:], 60)]:
+        words = template.text.split()
+        quoted = edited(rng, words, rng.randint(0, 1 + len(words) // 15))
+        texts.append(" ".join([*prose(rng, 5), *quoted, *prose(rng, 30), rng.choice(TEMPLATES[20:]).text]))
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(queries.license_matches(spark, str(tmp_path)), "doc_id", "license", "coverage", "start", "end")
+    assert found == sorted((n, *match) for n, text in enumerate(texts) for match in plain_matches(text))
+
+
 def test_spans_count_code_points_in_odd_and_very_long_texts(spark):
     notice, long = "All  RIGHTS\nreserved", " ".join(prose(random.Random(18), 300_000))
     rows = [*enumerate(ODD_TEXTS), (None, f"🙂é© {notice}, {notice}."), *[(50, f"{long} CC BY-SA 4.0")] * 2]
