@@ -9,7 +9,8 @@ words, or a null, has an empty set and links with nothing. Shingles are represen
 3. Each node is verified against one hub only: the most central node of its buckets. In a large group of near copies,
    that connects nearly all of them with one comparison each.
 4. The nodes that this left unconnected are compared with the rest of their buckets, in tiles of bounded size. Two
-   nodes that each have many shingles of their own cannot link, so pages filled into one template are never paired.
+   nodes that each have many shingles of their own cannot link and are never paired. Crowded buckets that overlap are
+   searched as one, so a loose group, such as a template filled from few choices, costs one Hamming distance per pair.
 """
 
 from dataclasses import dataclass
@@ -19,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlink.functions.expressions import named
+from spendlink.functions.expressions import named, unused_name
 from spendlink.llm.batches import map_texts, owners_of
-from spendlink.llm.documents import DOCUMENT, attach, unused_name
+from spendlink.llm.documents import DOCUMENT, attach
 from spendlink.llm.parity_sketches import BAND_MASK, ShingleSets, Similarity, block_signatures, verified_links
 from spendlink.operators.graphs import connected_components
 from spendlink.operators.joins import Lookup, lookup, sparse_lookup, spread, task_count, with_group_size
@@ -32,6 +33,7 @@ _TILE_BYTES = 2 * 2**20
 _BYTES_PER_MEMBER = 500
 _FEWEST_TILE_MEMBERS = 64
 _LINKS_PER_TASK = 500_000
+_UNCROWDED_UP_TO = 64
 
 
 def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -78,7 +80,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     meetings = corpus.meetings()
     members = meetings.selectExpr("hub.node AS group", "node", "node AS label").distinct()
     members = members.selectExpr("*", "true AS asks", "true AS answers")
-    links = corpus.verifier(meetings).links(members, every_link=True).where("a < b").distinct()
+    links = corpus.verifier(meetings).links(members, every_link=True)
+    links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard").distinct()
     names = checkpoint(corpus.rows.groupBy("node").agg(*named(representative="min(document.doc_id)")))
     for end in "ab":
         links = lookup(links, names.toDF(end, f"id_{end}"), [end], "inner")
@@ -116,7 +119,7 @@ def _open_comparisons(members: DataFrame, verifier: "_Verifier") -> DataFrame:
     ordinary members that are connected.
     """
     unsettled = members.where("label != group").select("group").distinct()
-    members = checkpoint(lookup(members, unsettled, ["group"], "semi", rescan=True))
+    members = _without_overlaps(checkpoint(lookup(members, unsettled, ["group"], "semi", rescan=True)))
     peculiar = verifier.peculiar(members.select("node").distinct()).selectExpr("node", "true AS peculiar")
     marked = lookup(members, peculiar, ["node"], rescan=True).select(
         "*", *named(stray="label != group", ordinary="peculiar IS NULL")
@@ -126,6 +129,28 @@ def _open_comparisons(members: DataFrame, verifier: "_Verifier") -> DataFrame:
     return marked.selectExpr("node", "label", roles).where("asks OR answers")
 
 
+def _without_overlaps(members: DataFrame) -> DataFrame:
+    """Make one group of crowded groups that share members, wherever that leaves fewer pairs than they have apart."""
+    sizes = members.groupBy("group").agg(*named(strays="count_if(label != group)", settled="count_if(label = group)"))
+    crowded, found = checkpoint_and_measure(sizes.where(f"strays > {_UNCROWDED_UP_TO}"), groups="count(*)")
+    if found["groups"] < 2:
+        return members
+    inside = checkpoint(lookup(members, crowded, ["group"], "inner", rescan=True))
+    inside = lookup(inside, connected_components(inside.select("group", "node")), ["node"], rescan=True)
+    inside = checkpoint(inside.withColumn("component", F.coalesce("component", "node")))
+    totals = named(apart="sum(double(strays))", nodes="count(DISTINCT node)", best="max(struct(settled, group))")
+    cheaper = inside.groupBy("component").agg(*totals).where("double(nodes) * (nodes - best.settled) < apart")
+    leaders = lookup(inside, cheaper.selectExpr("component", "best.group AS leader"), ["component"], "inner", True)
+    absorbed = (
+        lookup(members, leaders.select("node", "leader").distinct(), ["node"], rescan=True)
+        .groupBy("group")
+        .agg(*named(leader="IF(count(leader) = count(*) AND min(leader) = max(leader), min(leader), NULL)"))
+        .dropna()
+    )
+    merged = lookup(members, absorbed, ["group"], rescan=True)
+    return checkpoint(merged.selectExpr("coalesce(leader, group) AS group", "node", "label").distinct())
+
+
 @dataclass(frozen=True)
 class _Corpus:
     """The sketched documents. ``rows`` gives each its ``node``, and ``nodes`` has one row for each distinct set."""
@@ -225,21 +250,31 @@ class _Verifier:
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Lay each group out as a grid with those that ask in its rows and those that answer in its columns.
 
-        A side of a tile holds a bounded amount of text, and no more members than a task gets on average.
+        A side of a tile holds a bounded amount of text, and no more members than a task gets on average. In a group,
+        either all that ask answer too, or none does. If all do, their rows are ``mirrored`` in the first columns, and
+        the tiles below the diagonal are left out.
         """
         spark = members.sparkSession
         sized, found = checkpoint_and_measure(self.sizes.join(members, "inner"), members="count(*)")
         tile_bytes = int(spark.conf.get(TILE_BYTES_SETTING, str(_TILE_BYTES)))
         tile_members = max(found["members"] // task_count(spark), _FEWEST_TILE_MEMBERS)
         share = f"least(greatest((bytes + {_BYTES_PER_MEMBER}) / {tile_bytes}, 1 / {tile_members}), 1)"
-        sides = named(height=f"ceil(sum({share} * int(asks)))", width=f"ceil(sum({share} * int(answers)))")
+        sides = named(
+            height=f"ceil(sum({share} * int(asks)))",
+            mirrored="IF(height > 1 AND bool_or(asks AND answers), height, 0)",
+            width=f"mirrored + ceil(IF(mirrored > 0, sum({share} * int(NOT asks)), sum({share} * int(answers))))",
+        )
         grids = sized.groupBy("group").agg(*sides).where("height > 0 AND width > 0")
-        own_row = "IF(asks, sequence(y * width, (y + 1) * width - 1), array())"
-        own_column = "IF(answers, sequence(x, height * width - 1, width), array())"
+        own_row = "IF(asks, sequence(y * width + IF(mirrored > 0, y, 0), (y + 1) * width - 1), array())"
+        own_column = "IF(answers, sequence(x, IF(x < mirrored, x + 1, height) * width - 1, width), array())"
+        place = named(
+            y="pmod(xxhash64(node), height)",
+            x="IF(asks AND mirrored > 0, y, mirrored + pmod(xxhash64(node, 1), width - mirrored))",
+        )
         roles = named(asks="asks AND tile DIV width = y", answers="answers AND tile % width = x")
         return (
             lookup(sized, grids, ["group"], "inner", rescan=True)
-            .select("*", *named(y="pmod(xxhash64(node), height)", x="pmod(xxhash64(node, 1), width)"))
+            .select("*", *place)
             .join(self.texts.hint("merge"), "node")
             .selectExpr("*", f"explode(array_union({own_column}, {own_row})) AS tile")
             .select("group", "tile", "node", "label", "text", *roles)

@@ -125,10 +125,13 @@ def verified_links(
     The Hamming distance of folded sketches rules out nearly all pairs that do not link, and the sets decide the rest.
     Unless ``every_link`` is wanted, a link merges two labels, so only links that connect something new are tested.
     """
-    sets, labels, links = ShingleSets.of(texts, similarity.width), labels.copy(), []
+    sets, labels, answers, links = ShingleSets.of(texts, similarity.width), labels.copy(), answers.copy(), []
+    all_answer = answers[asks].all()
     sizes, (shared, union) = sets.sizes, similarity.ratio
     sketches = sets.folded(1 + int(similarity.most_differences(sizes.mean())) * _BITS_PER_ALLOWED_DIFFERENCE // 64)
     for row in np.flatnonzero(asks):
+        # Where all that ask answer too, this row now meets every later one, and none of them need ask it again.
+        answers[row] &= not all_answer
         others = np.flatnonzero(answers & (labels != labels[row]))
         distance = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
         for other in others[distance * (union + shared) <= (sizes[others] + sizes[row]) * (union - shared)]:

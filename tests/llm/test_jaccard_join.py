@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -39,6 +40,15 @@ def all_links(texts: list, similarity: Similarity) -> tuple[list[set], dict]:
     return sets, {pair: index for pair, index in indexes.items() if index >= Fraction(str(similarity.threshold))}
 
 
+def plain_components(texts: list, similarity: Similarity) -> list[tuple]:
+    sets, links = all_links(texts, similarity)
+    component = list(range(len(texts)))
+    for a, b in links:
+        smaller, larger = sorted([component[a], component[b]])
+        component = [smaller if own == larger else own for own in component]
+    return [(n, len(sets[n]), own, component.count(own)) for n, own in enumerate(component)]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 0.9, 1])
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_linked_sets_share_a_block_after_sparing_any_and_their_sketches_are_close(width, threshold):
@@ -59,14 +69,9 @@ def test_linked_sets_share_a_block_after_sparing_any_and_their_sketches_are_clos
 @pytest.mark.parametrize(("similarity", "tile_bytes"), [(Similarity(3, 0.9), "4000"), (Similarity(), "2000000")])
 def test_components_equal_a_comparison_of_all_pairs(spark, as_if_large, similarity, tile_bytes):
     texts = families(9)
-    sets, links = all_links(texts, similarity)
-    component = list(range(len(texts)))
-    for a, b in links:
-        smaller, larger = sorted([component[a], component[b]])
-        component = [smaller if own == larger else own for own in component]
     with session_settings(spark, {jaccard_join.TILE_BYTES_SETTING: tile_bytes}):
         found = near_duplicate_components(documents(spark, enumerate(texts)), similarity)
-    assert rows_of(found) == [(n, len(sets[n]), own, component.count(own)) for n, own in enumerate(component)]
+    assert rows_of(found) == plain_components(texts, similarity)
 
 
 def test_every_link_between_different_sets_is_listed_once(spark):
@@ -106,3 +111,20 @@ def test_large_groups_take_at_most_one_comparison_each(spark, monkeypatch):
     found = near_duplicate_components(documents(spark, enumerate(texts)))
     assert rows_of(found.groupBy("component_size").count()) == [(1, 4_000), (2_000, 2_000)]
     assert sum(comparisons) <= 4_000 and max(comparisons) < 1_000
+
+
+def test_no_pair_of_a_loose_group_meets_twice(spark, monkeypatch):
+    rng, similarity = random.Random(27), Similarity(3, 0.9)
+    slots = [(prose(rng, 24), prose(rng, 6)) for _ in range(12)]
+    texts = [" ".join(word for fixed, choices in slots for word in [*fixed, rng.choice(choices)]) for _ in range(400)]
+    searches, tiles = [], jaccard_join._Verifier._tiles
+    monkeypatch.setattr(jaccard_join._Verifier, "_tiles", lambda *given: searches.append(tiles(*given)) or searches[-1])
+    expected = plain_components(texts, similarity)
+    assert rows_of(near_duplicate_components(documents(spark, enumerate(texts)), similarity)) == expected
+    assert 20 < sum(size > 1 for *_, size in expected) < 380
+
+    sides = named(asking="collect_list(IF(asks, node, NULL))", answering="collect_list(IF(answers, node, NULL))")
+    meetings = Counter()
+    for asking, answering in rows_of(searches[-1].groupBy("group", "tile").agg(*sides), "asking", "answering"):
+        meetings.update({frozenset([a, b]) for a in asking for b in answering if a != b})
+    assert set(meetings.values()) == {1}
