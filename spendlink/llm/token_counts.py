@@ -1,7 +1,8 @@
 """Token counts under a SentencePiece or byte-level BPE vocabulary, by rank-synchronous merging of ragged arrays.
 
-The distinct pre-tokens of a batch lie end to end in one array of symbols. In each step, every pre-token merges its
-own lowest-ranked adjacent pair, all at once, and those with nothing left to merge drop out.
+The distinct pre-tokens of a batch lie end to end in one array of symbols. In each step, every sequence merges its
+own lowest-ranked pair wherever it occurs, and those with nothing left to merge drop out. A sequence is cut between any
+two symbols that no token contains side by side, so a long pre-token soon falls into many that merge in parallel.
 """
 
 import heapq
@@ -9,6 +10,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +20,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from spendlink.llm.batches import cut_at, map_texts, offsets_of, sums_of, utf8_of
+from spendlink.llm.batches import cut_at, map_texts, offsets_of, owners_of, run_starts, sums_of, utf8_of
 from spendlink.llm.token_ids import cut_words, is_word_wise_byte_level
 
 # SentencePiece writes a space as this character, and reads this character as a space.
 SPACE_MARK = "▁"
 _NO_MERGE = 2**30
-_SYNCHRONOUS_STEPS = 64
+# A run whose merges all have one rank, as spaces do in SentencePiece, merges only at its start and so stays long.
+_STEPS_TO_FALL_APART, _LONG_RUN = 128, 1_024
 
 
 def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFrame:
@@ -102,7 +105,10 @@ class ByteCounter:
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A vocabulary as arrays: the symbol of each code point, and the rank and result of each mergeable pair."""
+    """A vocabulary as arrays: the symbol of each code point, and each pair that some token contains.
+
+    A pair has the rank and result of its merge, or else the rank ``_NO_MERGE``.
+    """
 
     symbol_of: np.ndarray
     unknown: int
@@ -113,7 +119,10 @@ class MergeTable:
     @classmethod
     def of(cls, ids: Mapping[str, int], merges: Iterable[tuple[str, str, int]]) -> "MergeTable":
         """From the id of each token, and the two tokens and the rank of each merge."""
-        rules = {ids[left] << 32 | ids[right]: (rank, ids[left + right]) for left, right, rank in merges}
+        inside = {token[a:b] for token in ids for b in range(len(token) + 1) for a in range(b - 1)}
+        halves = ((ids.get(text[:cut]), ids.get(text[cut:])) for text in inside for cut in range(1, len(text)))
+        rules = {left << 32 | right: (_NO_MERGE, 0) for left, right in halves if None not in (left, right)}
+        rules |= {ids[left] << 32 | ids[right]: (rank, ids[left + right]) for left, right, rank in merges}
         rows = [*((pair, *rules[pair]) for pair in sorted(rules)), (2**62, _NO_MERGE, 0)]
         characters, unknown = {ord(token): n for token, n in ids.items() if len(token) == 1}, max(ids.values()) + 1
         symbol_of = np.full(max(characters) + 2, unknown, np.int32)
@@ -134,40 +143,56 @@ class MergeTable:
         return self._survivors(symbols, lengths) + sums_of(further_bytes, offsets_of(lengths))
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The row of each pair in the merge arrays; the last row stands for pairs that do not merge."""
+        """The row of each pair in the merge arrays; the last row, -1, stands for those that no token contains."""
         wanted = left << 32 | right
         rows = np.searchsorted(self.pairs, wanted)
         return np.where(self.pairs[rows] == wanted, rows, -1)
 
     def _survivors(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many symbols each sequence has left when nothing more can be merged."""
-        survivors, active = lengths.copy(), np.arange(len(lengths))
-        merges = self._find(symbols, np.roll(symbols, -1))
-        merges[np.cumsum(lengths) - 1] = -1
-        for _ in range(_SYNCHRONOUS_STEPS):
-            if not len(active):
-                break
-            bounds = offsets_of(survivors[active])
-            best = np.minimum.reduceat(self.ranks[merges] << 32 | np.arange(len(symbols)), bounds[:-1])
-            merging = best >> 32 != _NO_MERGE
-            at = best[merging] & 0xFFFFFFFF
-            symbols[at], merges[at] = self.results[merges[at]], -1
-            has_left, has_right = at[at > bounds[:-1][merging]], at[at + 2 < bounds[1:][merging]]
-            merges[has_left - 1] = self._find(symbols[has_left - 1], symbols[has_left])
-            merges[has_right] = self._find(symbols[has_right], symbols[has_right + 2])
-            stays = np.repeat(merging, survivors[active])
+        survivors, owners = lengths.astype(np.int64), owners_of(offsets_of(lengths))
+        links = self._find(symbols, np.roll(symbols, -1))
+        links[np.cumsum(lengths) - 1] = -1
+        for step in count():
+            if not len(symbols):
+                return survivors
+            bounds, ranks = np.append(0, np.flatnonzero(links < 0) + 1), self.ranks[links]
+            lowest = np.minimum.reduceat(ranks, bounds[:-1])
+            if step == _STEPS_TO_FALL_APART and (is_run := np.diff(bounds) > _LONG_RUN).any():
+                lowest[is_run], rules = _NO_MERGE, self._rules()
+                for start, end in zip(bounds[:-1][is_run], bounds[1:][is_run]):
+                    survivors[owners[start]] -= end - start - _finish_alone(symbols[start:end].tolist(), rules)
+            lowest = np.repeat(lowest, np.diff(bounds))
+            stays = lowest != _NO_MERGE
+            at = self._merge(symbols, links, np.flatnonzero(stays & (ranks == lowest)), bounds)
+            np.subtract.at(survivors, owners[at], 1)
             stays[at + 1] = False
-            symbols, merges, active = symbols[stays], merges[stays], active[merging]
-            survivors[active] -= 1
-        if len(active):
-            rules = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.results.tolist())))
-            unfinished = np.split(symbols, np.cumsum(survivors[active])[:-1])
-            survivors[active] = [_finish_alone(sequence.tolist(), rules) for sequence in unfinished]
-        return survivors
+            symbols, links, owners = symbols[stays], links[stays], owners[stays]
+
+    def _merge(self, symbols: np.ndarray, links: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Merge in place those of the pairs ``at`` that would merge one after another, and return their places.
+
+        Of overlapping pairs, that is every other one. A merge that makes a pair of no higher rank ends its sequence's
+        turn, because that pair comes before the remaining ones.
+        """
+        at = at[(at - np.maximum.accumulate(at * run_starts(at - np.arange(len(at))))) % 2 == 0]
+        merged, has_left = self.results[links[at]], links[at - 1] >= 0
+        follows = has_left & (np.roll(at, 1) == at - 2)
+        to_left = np.where(has_left, self._find(np.where(follows, np.roll(merged, 1), symbols[at - 1]), merged), -1)
+        to_right = np.where(links[at + 1] >= 0, self._find(merged, symbols.take(at + 2, mode="clip")), -1)
+        ended = offsets_of(np.minimum(self.ranks[to_left], self.ranks[to_right]) <= self.ranks[links[at]])[:-1]
+        due = ended == np.maximum.accumulate(ended * run_starts(np.searchsorted(bounds, at, side="right")))
+        symbols[at[due]], links[at[due]] = merged[due], to_right[due]
+        links[(at - 1 - follows)[due]] = to_left[due]
+        return at[due]
+
+    def _rules(self) -> dict[int, tuple[int, int]]:
+        rows = self.ranks != _NO_MERGE
+        return dict(zip(self.pairs[rows].tolist(), zip(self.ranks[rows].tolist(), self.results[rows].tolist())))
 
 
 def _finish_alone(symbols: list[int], rules: dict[int, tuple[int, int]]) -> int:
-    """Continue the same merges from a heap, for a pre-token so long that a pass per merge would take quadratic time."""
+    """Continue the same merges from a heap, for a run so long that a pass per merge would take quadratic time."""
     end = remaining = len(symbols)
     before, after = list(range(-1, end)), list(range(1, end + 1))
 

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import string
 import zlib
 from collections import Counter
 from collections.abc import Callable
@@ -18,7 +19,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from spendlink.llm import queries
+from spendlink.llm import queries, token_counts
 from spendlink.llm.batches import map_texts, once_per_worker
 from spendlink.llm.documents import tokenizer_file
 from spendlink.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -68,6 +69,16 @@ def test_counts_equal_the_librarys_for_any_batch(kind, file):
     compare()
 
 
+@pytest.mark.parametrize(("kind", "file"), [(PieceCounter, PIECE_MODEL), (ByteCounter, BYTE_MODEL)])
+def test_long_pre_tokens_are_merged_in_the_arrays(kind, file, monkeypatch):
+    monkeypatch.setattr(token_counts, "_finish_alone", None)
+    rng, encode = random.Random(26), library_encoder(file)
+    alphabets = string.ascii_lowercase, "etaoin", "acgt", "的一是不了", ["the", "ing", "tion", "a"]
+    texts = ["".join(rng.choices(alphabet, k=size)) for alphabet in alphabets for size in (1_000, 1_000, 20_000)]
+    texts += ["a" * 20_001, " " * 1_000, "ab" * 5_000, "=" * 9_999]
+    assert kind(file).count(pa.array(texts)).tolist() == [len(encode(text)) for text in texts]
+
+
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     # The first text is corrupted on purpose.
     docs = spark.sql("SELECT 1L AS doc_id, explode(array(string(X'61FF62'), 'a\ufffdb')) AS text")
@@ -131,10 +142,10 @@ def test_the_sample_documents_fill_next_to_the_fewest_sequences(spark, data_dir)
 
 
 def test_repeated_rows_and_null_ids_each_get_a_place_and_impossible_pieces_are_refused(spark):
-    schema = "doc_id long, piece int, length long, slot int, position int, offset string"
-    pieces = frame(spark, schema, [(doc_id, 0, 3, 7, 8, "old") for doc_id in (1, 1, None, None)])
-    places = rows_of(pack_pieces(pieces, capacity=6), "sequence_id", "offset", "slot", "position")
-    assert places == [(0, 0, 7, 8), (0, 3, 7, 8), (1, 0, 7, 8), (1, 3, 7, 8)]
+    schema = "doc_id long, piece int, length long, slot int, position int, range_no int, offset string"
+    pieces = frame(spark, schema, [(doc_id, 0, 3, 7, 8, 9, "old") for doc_id in (1, 1, None, None)])
+    places = rows_of(pack_pieces(pieces, capacity=6), "sequence_id", "offset", "slot", "position", "range_no")
+    assert places == [(0, 0, 7, 8, 9), (0, 3, 7, 8, 9), (1, 0, 7, 8, 9), (1, 3, 7, 8, 9)]
     with pytest.raises(ValueError, match="4 pieces"):
         pack_pieces(pieces, capacity=2)
 
