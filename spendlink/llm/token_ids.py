@@ -28,6 +28,10 @@ class Encoder:
         self._token_bytes = _token_bytes(json.loads(definition))
         self._words, self._ids = pa.array([], pa.large_string()), self._encode_each(pa.array([]))
 
+    @property
+    def largest_id(self) -> int:
+        return max(self._tokenizer.get_vocab().values())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets between the texts."""
         if self._token_bytes is None:
