@@ -16,6 +16,9 @@ QUERIES = (
     queries.quality_verdicts,
     queries.benchmark_leaks,
     queries.license_matches,
+    queries.stored_tokens,
+    queries.document_proofs,
+    queries.infilling_examples,
 )
 
 

@@ -4,26 +4,35 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlink.llm.decontamination import find_benchmark_items
+from spendlink.llm.batches import use_small_batches
+from spendlink.llm.decontamination import UNSPACED, find_benchmark_items
 from spendlink.llm.documents import read_corpus_table, tokenizer_file
+from spendlink.llm.fill_in_middle import fill_in_middle, restored_text
 from spendlink.llm.host_rules import apply_host_rules
 from spendlink.llm.jaccard_join import near_duplicate_components
 from spendlink.llm.license_scan import scan_licenses
 from spendlink.llm.line_dedup import remove_repeated_runs
+from spendlink.llm.merkle_manifest import build_manifest
 from spendlink.llm.packing import cut_pieces, pack_pieces
 from spendlink.llm.parity_sketches import Similarity
 from spendlink.llm.quality_classifier import classify_quality
 from spendlink.llm.token_counts import count_tokens
+from spendlink.llm.token_store import read_tokens, write_tokens
 from spendlink.llm.warc import PAGE_ID_FIELD, read_warc, resolve_revisits, write_warc
 from spendlink.sources.checkpoints import checkpoint, scratch_folder
 
 _HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
+def _table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_corpus_table(spark, folder, table)
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, and list what the archives hold: each payload's size and digest, and any revisit."""
     archives = scratch_folder(spark, "archives")
-    write_warc(read_corpus_table(spark, folder, "pages"), archives, datetime.now(UTC))
+    write_warc(_table(spark, folder, "pages"), archives, datetime.now(UTC))
     records = read_warc(spark, archives).selectExpr(
         "record_type",
         "record_id",
@@ -43,20 +52,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of three lines, or of fifty words, that occurred before."""
-    return remove_repeated_runs(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    return remove_repeated_runs(_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score. The labels of a third of the ids are ``held_out``, to judge the model by."""
-    labels = read_corpus_table(spark, folder, "labels").where(f"NOT ({_HELD_OUT})")
-    docs = read_corpus_table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(f"NOT ({_HELD_OUT})")
+    docs = _table(spark, folder, "documents")
     scored = classify_quality(docs, labels.selectExpr("doc_id", "quality AS label"))
     return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted", "log_odds")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes among sequences of 2,048 tokens."""
-    return packing_layout(read_corpus_table(spark, folder, "documents"))
+    return packing_layout(_table(spark, folder, "documents"))
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:
@@ -67,27 +76,46 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group, where documents link if they share nine tenths of their three-word shingles."""
-    return near_duplicate_components(read_corpus_table(spark, folder, "documents"), Similarity(3, 0.9))
+    return near_duplicate_components(_table(spark, folder, "documents"), Similarity(3, 0.9))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size under the 32k SentencePiece vocabulary, and whether it exceeds 4,096 tokens."""
-    return count_tokens(read_corpus_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return count_tokens(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the quality rules keep each document, with its source as the host."""
-    return apply_host_rules(read_corpus_table(spark, folder, "documents"))
+    return apply_host_rules(_table(spark, folder, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document that contains a benchmark item, with that item."""
-    return find_benchmark_items(*(read_corpus_table(spark, folder, table) for table in ("documents", "benchmark")))
+    return find_benchmark_items(*(_table(spark, folder, table) for table in ("documents", "benchmark")))
 
 
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each license text or notice in a document, with its coverage and span."""
-    return scan_licenses(read_corpus_table(spark, folder, "documents"))
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to a coded store, and list each one's place, size and checksum as read back."""
+    store = scratch_folder(spark, "tokens")
+    write_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), store)
+    return read_tokens(spark, store).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of the documents, with a tree per language: every document's hashes and its proof."""
+    return build_manifest(_table(spark, folder, "documents"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for infilling, with digests of the result and of the text rebuilt from it."""
+    return fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
+        "* EXCEPT (text)", "sha2(text, 256) AS output_sha256", f"sha2({restored_text()}, 256) AS restored_sha256"
+    )
 
 
 ARCHIVED_PAGES_SQL = """
@@ -127,15 +155,18 @@ SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_siz
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
-BENCHMARK_LEAKS_SQL = r"""
+BENCHMARK_LEAKS_SQL = rf"""
 WITH split AS (
-    SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+    SELECT is_item, id, regexp_extract_all(
+        regexp_replace(lower(text), '[{UNSPACED}]', ' \0 ', 'g'), '[\p{{L}}\p{{M}}\p{{N}}]+') AS words
     FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
         AS texts(is_item, id, text)
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT is_item, id,
-        unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM split WHERE len(words) > 0
+        unnest([array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS shingle
+    FROM split JOIN widths ON NOT is_item OR width = least(len(words), 5)
 ), items AS (
     SELECT id AS item_id, shingle, (count(*) OVER (PARTITION BY id))::INT AS item_shingles FROM shingles WHERE is_item
 )
@@ -143,3 +174,20 @@ SELECT id AS doc_id, item_id, item_shingles, count(*)::INT AS shared_shingles, c
 FROM shingles JOIN items USING (shingle) WHERE NOT is_item
 GROUP BY id, item_id, item_shingles HAVING 10 * count(*) >= 8 * item_shingles
 """
+
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+           [('0x' || sha256(concat('1:', doc_id))[k:k + 7])::BIGINT FOR k IN [1, 9, 17, 25]] AS h,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || whole[:low] AS p, '<M>' || whole[low + 1:high] AS m, '<S>' || whole[high + 1:] AS s
+    FROM documents
+)
+SELECT doc_id, n, form, IF(form = 'plain', NULL, low) AS prefix_chars,
+       IF(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM drawn
+"""

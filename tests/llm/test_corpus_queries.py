@@ -17,14 +17,16 @@ from spendlink.llm.license_scan import scan_licenses
 from spendlink.llm.quality_classifier import classify_quality
 from spendlink.llm.token_counts import count_tokens
 from spendlink.llm.url_lists import ENTRIES, evaluate_captures
+from spendlink.session import ARROW_BATCH_SETTING
 from spendlink.sources.checkpoints import scratch_table
-from tests.helpers import assert_same, broadcasts_up_to, frame, plan_of, rows_of
+from tests.helpers import assert_same, broadcasts_up_to, frame, plan_of, rows_of, session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 STATED_IN_SQL = {
     queries.archived_pages: queries.ARCHIVED_PAGES_SQL,
     queries.near_duplicates: queries.NEAR_DUPLICATES_SQL,
     queries.benchmark_leaks: queries.BENCHMARK_LEAKS_SQL,
+    queries.infilling_examples: queries.INFILLING_EXAMPLES_SQL,
 }
 OTHERS = [
     queries.deduplicated_lines,
@@ -33,6 +35,8 @@ OTHERS = [
     queries.token_counts,
     queries.quality_verdicts,
     queries.license_matches,
+    queries.stored_tokens,
+    queries.document_proofs,
     corpus_pipeline.run,
 ]
 WORKING_NAMES = "key KEY_ found document node host kept parts n words lines removed_lines length score n_tokens a.b"
@@ -87,6 +91,24 @@ def test_a_stage_keeps_the_same_rows_when_its_findings_are_too_many_to_broadcast
         assert_same(screened, expected)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_takes_null_and_blank_texts(spark, data_dir, name, stage):
+    rows = [(1, None), (1, None), (2, ""), (3, " \n\n\n\n"), (4, " \n\n\n\n"), (None, None)]
+    docs = frame(spark, SCHEMAS["documents"], [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
+    result = stage(spark, docs, str(data_dir / "sf0.001"))
+    if name == "packing":
+        assert rows_of(result, "doc_id", "piece", "sequence_id") == [(doc_id, 0, 0) for doc_id, _ in rows]
+    else:
+        assert_same(result, docs.limit(0) if name == "quality_rules" else docs)
+
+
+def test_an_operator_leaves_the_sessions_settings_alone(spark):
+    with session_settings(spark, {ARROW_BATCH_SETTING: "1m"}):
+        spark.conf.unset(ARROW_BATCH_SETTING)
+        scan_licenses(documents(spark, []))
+        assert spark.conf.get(ARROW_BATCH_SETTING, None) is None
+
+
 def test_extra_columns_change_no_result(spark):
     docs = documents(spark, enumerate([*ODD_TEXTS, "All rights reserved."]))
     labels = frame(spark, "doc_id long, label int", [(4, 0), (9, 1)])

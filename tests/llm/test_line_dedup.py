@@ -4,10 +4,12 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from spendlink.llm import queries
 from spendlink.llm.line_dedup import fingerprints, remove_repeated_runs
-from tests.helpers import rows_of
+from spendlink.operators.joins import Size
+from tests.helpers import rows_of, session_settings
 from tests.llm.corpora import ODD_TEXTS, WORD, documents, prose
 
 
@@ -62,3 +64,14 @@ def test_a_very_long_document_is_winnowed_and_cut_to_its_end(spark):
     docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(["own", *lines[5:], "end"]))])
     assert fingerprints(docs, 3, 50).count() < 0.55 * 2 * len(lines)
     assert rows_of(remove_repeated_runs(docs))[1] == (2, "own\nend", len(lines) - 5)
+
+
+def test_many_short_lines_from_a_small_file_are_not_broadcast(spark, tmp_path, monkeypatch):
+    texts = ["\n".join(map(str, range(n, n + 500))) for n in range(0, 10_000, 500)] * 2
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "docs"))
+    limit, sent, broadcast = 300_000, [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda table: sent.append(table) or broadcast(table))
+    with session_settings(spark, {"spendlink.broadcast_bytes": str(limit)}):
+        shortened = remove_repeated_runs(spark.read.parquet(str(tmp_path / "docs")))
+    assert rows_of(shortened, "removed_lines") == [(0,)] * 20 + [(500,)] * 20
+    assert max(Size.of(table).bytes for table in sent) <= limit

@@ -55,6 +55,27 @@ def test_a_hosts_verdict_decides_over_its_documents(spark, as_if_large):
     assert keep_by_host_rules(docs).count() == found.kept.sum()
 
 
+def test_shrunk_rates_and_kept_rows_equal_a_plain_computation(spark):
+    rng, words, policy = random.Random(29), prose(random.Random(3), 40), HostPolicy()
+    # The second text is spoiled on purpose.
+    texts = " ".join(words), "## ".join(words), "too short"
+    chances = {f"host{n}": rng.betavariate(0.4, 1) for n in range(60)}
+    kinds = {host: rng.choices(range(3), [5 - 5 * p, 4 * p, p], k=rng.randint(1, 60)) for host, p in chances.items()}
+    sizes, failures = (np.array(list(map(count, kinds.values()))) for count in (len, np.count_nonzero))
+    mean, freedom = failures.sum() / sizes.sum(), len(sizes) - 1
+    scatter = (sizes * (failures / sizes - mean) ** 2).sum() / (mean * (1 - mean))
+    strength = (sizes.sum() - (sizes**2).sum() / sizes.sum() - freedom) / (scatter - freedom) - 1
+    strength = max(strength, policy.weakest_prior)
+    rates = dict(zip(kinds, (failures + mean * strength) / (sizes + strength)))
+
+    rows = [(kind, texts[kind], host) for host, own in kinds.items() for kind in own]
+    found = rows_of(apply_host_rules(frame(spark, HOSTED, rows)), "host", "doc_id", "kept", "host_failure_rate")
+    limits = policy.rejected_above, policy.trusted_up_to, -1
+    expected = sorted((host, kind, rates[host] <= limits[kind]) for kind, _, host in rows)
+    assert found == [(*row, pytest.approx(rates[row[0]])) for row in expected]
+    assert {row[1:] for row in expected} == {(0, True), (0, False), (1, True), (1, False), (2, False)}
+
+
 def test_the_prior_recovers_the_beta_that_the_rates_were_drawn_from():
     rng = np.random.default_rng(4)
     sizes = rng.integers(1, 80, 20_000)
