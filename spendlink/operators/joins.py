@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from spendlink.functions.expressions import named, quoted
 from spendlink.operators.key_filter import KeyFilter
 from spendlink.session import is_single_machine
-from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
+from spendlink.sources.checkpoints import checkpoint_and_measure
 
 # A key that is not among the four largest per task holds less than a quarter of an average task's rows.
 _HOT_KEYS_PER_TASK = 4
@@ -28,6 +28,7 @@ class Limits:
     broadcast_bytes: int = 32 * 2**20
     hot_key_rows: int = 1_000_000
     pairs_per_task: int = 20_000_000
+    partition_bytes: int = 8 * 2**20
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":
@@ -46,7 +47,8 @@ def _automatic_broadcast_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _planned_bytes(frame: DataFrame) -> int:
+def planned_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size. For a plain scan, that is the size of its files."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -78,9 +80,10 @@ class Size(NamedTuple):
         return cls(*frame.selectExpr(_total_bytes(frame), "count(*)").first())
 
 
-def saved_with_size(frame: DataFrame) -> tuple[DataFrame, Size]:
-    """Save a frame and measure it in the same pass."""
-    saved, size = checkpoint_and_measure(frame, bytes=_total_bytes(frame), rows="count(*)")
+def saved_with_size(frame: DataFrame, columns: Sequence[str] = ()) -> tuple[DataFrame, Size]:
+    """Save a frame, and in the same pass measure it, or just some ``columns`` of it."""
+    measured = frame.select(*columns) if columns else frame
+    saved, size = checkpoint_and_measure(frame, bytes=_total_bytes(measured), rows="count(*)")
     return saved, Size(**size)
 
 
@@ -125,7 +128,7 @@ class Lookup:
         self._keys = list(keys)
         self._limits = limits = Limits.of(spark)
         trusted_bytes = min(_automatic_broadcast_bytes(spark), limits.broadcast_bytes)
-        self._small = trust_estimate and _planned_bytes(table) <= trusted_bytes
+        self._small = trust_estimate and planned_bytes(table) <= trusted_bytes
         if not self._small:
             table, size = (table, size) if size else saved_with_size(table)
             self._small, self._key_count = size.bytes <= limits.broadcast_bytes, size.rows
@@ -134,13 +137,18 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "left", rescan: bool = False, sparse: bool = False) -> DataFrame:
         """Join ``rows`` to the table.
 
-        Splitting off hot keys reads ``rows`` more than once, so they are then saved first. Pass ``rescan`` when they
-        come straight from storage and are cheaper to read again. Pass ``sparse`` when they are wide and most have no
-        match: a ``KeyFilter`` then keeps those out of the shuffle.
+        Splitting off hot keys reads ``rows`` more than once, so they are then saved first; if they turn out to be few, the
+        table is scanned for their keys instead of being shuffled. Pass ``rescan`` when they come straight from storage
+        and are cheaper to read again. Pass ``sparse`` when they are wide and most have no match: a ``KeyFilter`` then
+        keeps those out of the shuffle.
         """
         if self._small:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        rows = rows if rescan else checkpoint(rows)
+        if not rescan:
+            rows, size = saved_with_size(rows, list(map(quoted, self._keys)))
+            if size.bytes <= self._limits.broadcast_bytes and size.rows < self._key_count:
+                needed = self._table.join(F.broadcast(rows.select(*map(quoted, self._keys))), self._keys, "semi")
+                return Lookup(needed, self._keys).join(rows, how, rescan=True, sparse=sparse)
         key_hash = _key_hash(self._keys, rows, self._table)
         screen = sparse and KeyFilter.of(self._table, key_hash, self._key_count, self._limits.broadcast_bytes)
         if not screen:

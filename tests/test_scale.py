@@ -106,7 +106,16 @@ def test_a_table_over_the_size_limit_is_not_broadcast(spark):
     table = spark.range(2_000).selectExpr("id", "repeat('x', 100) AS text")
     for limit, broadcast in (("300000", True), ("200000", False)):
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", "spendlink.broadcast_bytes": limit}):
-            assert ("BroadcastExchange" in plan_of(lookup(spark.range(10), table, ["id"]))) == broadcast
+            assert ("BroadcastExchange" in plan_of(lookup(spark.range(2_000), table, ["id"]))) == broadcast
+
+
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_a_few_rows_fetch_their_keys_from_a_large_table_without_a_shuffle(spark, how):
+    rows, table = frame(spark, "id int", [(3,), (3,), (-1,), (None,)]), spark.range(9_000).selectExpr("id", "-id AS n")
+    with broadcasts_up_to(spark, 1_000):
+        joined = lookup(rows, table, ["id"], how)
+        assert "hashpartitioning" not in plan_of(joined)
+        assert_same(joined, rows.join(table, "id", how))
 
 
 def test_a_crowded_bucket_is_shared_between_tasks(spark, as_if_large):
