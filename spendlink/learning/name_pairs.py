@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spendlink.functions.expressions import named, quoted
 from spendlink.functions.names import character_grams, word_overlap, word_set
 from spendlink.learning import logistic
-from spendlink.matching.blocks import NAME, PAIR, with_crm_id
-from spendlink.matching.candidates import Tolerance, block_candidates
+from spendlink.matching.blocks import COMPANY, NAME, PAIR, with_crm_id
+from spendlink.matching.buckets import Tolerance
+from spendlink.matching.candidates import block_candidates
 from spendlink.matching.neighbors import approx_knn_join, knn_join
 from spendlink.matching.pairs import with_clean_names
 from spendlink.matching.settings import MatchSettings
@@ -92,7 +93,7 @@ def plausible_pairs(
     search = knn_join if settings.exact_neighbors else approx_knn_join
     by_spelling, by_vector = at_once(
         names.sparkSession,
-        lambda: block_candidates(names, companies, Tolerance.for_score(settings.fuzzy_threshold)),
+        lambda: block_candidates(names, companies.select(*COMPANY), Tolerance.for_score(settings.fuzzy_threshold)),
         lambda: search(names, companies, vectors, settings.neighbors, min_cosine).select(*PAIR),
     )
     return spread(by_vector.union(by_spelling), *PAIR).distinct()

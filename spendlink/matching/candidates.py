@@ -1,314 +1,118 @@
-"""Find every name pair that can reach a spelling score, without pairing up whole markets.
+"""Find every name pair that can reach a spelling score, by joining names to an index of the companies.
 
-A high score comes about in one of three ways. For each, both names are given hashed buckets such that a qualifying
-pair is certain to share one, and an equi-join on the bucket brings the candidates together.
-
-Similar letters
-    The names differ by at most ``d`` characters. The alphabet is dealt into ``d + 2`` groups. An edit touches one
-    group, so some two groups are untouched, and both names spell the same in the letters of these two: each such
-    spelling is a bucket. A bucket that is crowded on both sides is split by a second, different deal. Where words may
-    be reordered, fewer edits are allowed and the letters are sorted first. A name that allows more edits than the
-    alphabet has groups seeks the ``d + 1`` rarest of its disjoint runs instead.
-Shared words
-    Nearly all words of one name are in the other. It seeks its rarest words, as many as are too long to be all
-    missing, and the other name offers every word.
-Contained text
-    One name occurs inside the other with at most ``e`` edits. Of ``e + 1`` pieces of it one is intact, so it seeks
-    the rarest run of each piece, and the other name offers all its runs.
-
-Rarity is counted in each market, so a common word or start brings no pairs together. A fingerprint of a few bytes
-then discards, inside the join, most pairs that share a bucket by chance. The rest are scored on their whole names.
+The index depends on the companies alone, so it can be stored and serve any number of batches of names. Both sides go
+through the join as integer ids and fingerprints; see ``buckets`` for why no qualifying pair is lost.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from string import ascii_letters
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlink.functions import spelling
-from spendlink.functions.expressions import named
-from spendlink.functions.names import character_grams, words
-from spendlink.matching.blocks import PAIR, both_sides
-from spendlink.operators.joins import Bucketed, Lookup, bucket_join, spread
-from spendlink.operators.presentation import union_all
-from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
-
-# Scores are compared at six decimals, so a slightly lower one may still count as reaching a threshold.
-_SCORE_PRECISION = 1e-6
+from spendlink.matching import buckets
+from spendlink.matching.blocks import PAIR
+from spendlink.matching.buckets import Tolerance
+from spendlink.operators.joins import Bucketed, Limits, Lookup, Size, bucket_join, saved_with_size, spread
+from spendlink.session import at_once
+from spendlink.sources.checkpoints import checkpoint_and_measure
 
-# Dealing letters out in this order makes the groups about equally full. Any order gives the same result.
-_LETTERS_BY_FREQUENCY = "eaoirnstlmudchkvbpgfyzwxjq"
-_MOST_EDITS_BY_LETTERS = 14
-# Beyond this many edits, the second deal is into fewer groups of which one is untouched, to split a bucket fewer ways.
-_MOST_EDITS_SPLIT_BY_PAIRS = 6
+# What an entry carries besides its bucket. Each is a number.
+_ENTRY = ("id", "size", "low", "high", "spare")
+_ENTRY_BYTES = 8 * (2 + len(_ENTRY))
 
-# A run that no more names offer is as good as any, and letters that no more names of either side share are not split.
-_RARE_UP_TO = 3
-_UNCROWDED_UP_TO = 4
 
-# The lengths of the runs by which contained text is sought; a name seeks the widest that fit.
-_RUN_WIDTHS = (1, 3, 6)
+class Measured(NamedTuple):
+    """A saved or stored table, and the size of what a broadcast of it would hold."""
 
-_NAME = ("is_company", "market", "name")
-_CHOICE = (*_NAME, "low", "high", "spare", "buckets")
+    rows: DataFrame
+    size: Size
 
 
 @dataclass(frozen=True)
-class Tolerance:
-    """How alike, from 0 to 1, two names must be in each of the three ways. ``None`` rules a way out.
+class CompanyIndex:
+    """The companies, prepared for the search within one ``tolerance``.
 
     Attributes:
-        letters: least similarity of the whole names as written.
-        reordered: least similarity of the whole names with their words in any order.
-        shared_words: least share of one name's distinct words, by length, that the other has too.
-        contained: least similarity of one name to a window of the other.
-        contained_sorted: whether that also counts after sorting the words.
-        length_ratio: how many times longer than the other a name can be, if that is limited.
+        companies: each company's ``company_id``, with the columns that it came with.
+        frequencies: how many companies use each ``bucket`` that is not rare.
+        entries: the ``buckets`` of each ``id``, in lists that share a fingerprint.
     """
 
-    letters: float
-    reordered: float | None
-    shared_words: float | None
-    contained: float | None
-    contained_sorted: bool = False
-    length_ratio: int | None = spelling.FAINT_BEYOND_RATIO
+    tolerance: Tolerance
+    companies: Measured
+    frequencies: Measured
+    entries: Measured
 
     @classmethod
-    def for_score(cls, threshold: float) -> "Tolerance":
-        """The tolerance that admits every pair whose spelling score is at least ``threshold``."""
-        needed = (threshold - _SCORE_PRECISION) / 100
-        reordered = needed / spelling.REORDERED_WEIGHT
-        contained = needed / spelling.PARTIAL_WEIGHT
-        if reordered <= spelling.PARTIAL_WEIGHT:
-            # A single shared word now scores enough, so the number of qualifying pairs itself grows quickly.
-            return cls(needed, reordered, 0.0, contained, contained_sorted=True, length_ratio=None)
-        if reordered > 1:
-            return cls(needed, None, None, None)
-        return cls(needed, reordered, reordered / (2 - reordered), contained if contained <= 1 else None)
-
-    def narrowed(self, letters: float = 0.95) -> "Tolerance":
-        """A cheaper tolerance that allows about one typo in twenty letters, which covers nearly all real links."""
-        return replace(self, letters=max(self.letters, letters))
+    def build(cls, companies: DataFrame, tolerance: Tolerance) -> "CompanyIndex":
+        """Index distinct rows of ``market`` and ``company_name``."""
+        profiles, size = profile_names(companies, "company_name", tolerance)
+        frequencies = Measured(*saved_with_size(buckets.common_buckets(profiles)))
+        common = Lookup(frequencies.rows, ["bucket"], frequencies.size)
+        entries = _saved_entries(buckets.chosen_buckets(profiles, partial(common.join, rescan=True)))
+        listed = Measured(profiles.selectExpr("id AS company_id", "own.*"), size)
+        return cls(tolerance, listed, frequencies, entries)
+
+    def candidates(self, names: DataFrame) -> DataFrame:
+        """``block_candidates`` for a batch of names. The companies are neither profiled nor counted again."""
+        return self.search(profile_names(names.select("market", "merchant_name"), "merchant_name", self.tolerance))
+
+    def search(self, names: Measured) -> DataFrame:
+        """``candidates`` for names that have been through ``profile_names``."""
+        # ``low`` and ``high`` are the fingerprint. Two names fit if the bits that each misses in the other are no more
+        # than their ``spare`` together. A name without a spare asks nothing of its partner.
+        overdrawn = "coalesce(bit_count({0}_low & ~{1}_low) + bit_count({0}_high & ~{1}_high) - {0}_spare, 0)"
+        fits = f"{overdrawn.format('name', 'company')} + {overdrawn.format('company', 'name')} <= 0"
+        if ratio := self.tolerance.length_ratio:
+            fits += f" AND greatest(name_size, company_size) <= {ratio}L * least(name_size, company_size)"
+        ids = ["name_id", "company_id"]
+        pairs = spread(bucket_join(*self.sides(names), F.expr(fits)).select(ids), *ids).distinct()
+        by_name = names.rows.selectExpr("id AS name_id", "own.market AS name_market", "own.merchant_name")
+        pairs = Lookup(by_name, ["name_id"], names.size).join(pairs, "inner")
+        pairs = Lookup(self.companies.rows, ["company_id"], self.companies.size).join(pairs, "inner")
+        others = [column for column in self.companies.rows.columns if column not in ("company_id", *PAIR)]
+        return pairs.where("market = name_market").select(*PAIR, *others)
+
+    def sides(self, names: Measured) -> tuple[Bucketed, Bucketed]:
+        """The entries of the names and of the companies."""
+        limit = Limits.of(names.rows.sparkSession).broadcast_bytes
+        # A small batch is saved and measured at each step, so that a large index is only scanned and never shuffled.
+        common = Lookup(self.frequencies.rows, ["bucket"], self.frequencies.size)
+        chosen = buckets.chosen_buckets(names.rows, partial(common.join, rescan=names.size.bytes > limit))
+        own = _saved_entries(chosen) if self.entries.size.bytes > limit else (chosen, None)
+        return _side("name", *own), _side("company", *self.entries)
 
 
 def block_candidates(names: DataFrame, companies: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Distinct pairs of a name and a company of its market, among them all that are within ``tolerance``."""
-    # ``low`` and ``high`` are the fingerprint. Two names fit if the bits that each misses in the other are no more
-    # than their ``spare`` together. A name without a spare asks nothing of its partner.
-    overdrawn = "coalesce(bit_count({0}_low & ~{1}_low) + bit_count({0}_high & ~{1}_high) - {0}_spare, 0)"
-    fits = F.expr(f"{overdrawn.format('a', 'b')} + {overdrawn.format('b', 'a')} <= 0")
-    if tolerance.length_ratio:
-        lengths = "length(merchant_name), length(company_name)"
-        fits &= F.expr(f"greatest({lengths}) <= {tolerance.length_ratio}L * least({lengths})")
-    return spread(bucket_join(*bucketed_sides(names, companies, tolerance), fits).select(*PAIR), *PAIR).distinct()
-
-
-def bucketed_sides(names: DataFrame, companies: DataFrame, tolerance: Tolerance) -> tuple[Bucketed, Bucketed]:
-    """The merchant names and the companies, each with the buckets that it goes to."""
-    longest_seekers = {
-        f"{side}_{width}": f"coalesce(max(IF(is_company = {side} AND array_contains(widths, {width}), size, 0)), 0)"
-        for side in (False, True)
-        for width in _RUN_WIDTHS
-    }
-    profiles, longest = checkpoint_and_measure(_profiles(both_sides(names, companies), tolerance), **longest_seekers)
-
-    # Narrow runs are sought only by very short names, which cannot score well inside a long one.
-    useful = [
-        f"NOT (is_company = {not side} AND width = {width} AND size > {longest[f'{side}_{width}']}L * {ratio})"
-        for side in (False, True)
-        for width in _RUN_WIDTHS
-        if (ratio := tolerance.length_ratio)
-    ]
-    offers = profiles.selectExpr(*_NAME, "size", "pair_bits", "inline(offers)").where(" AND ".join(useful) or "true")
-    common = Lookup(_common_buckets(profiles, offers), ["bucket"])
-    runs = union_all([offers, _rarest_sought(profiles, common)]).selectExpr("*", "pair_bits AS low", "0L AS high")
-    chosen = checkpoint(_letter_buckets(profiles, common).select(*_CHOICE).union(runs.select(*_CHOICE)))
-
-    def side(is_company: bool, tag: str, *carried: str) -> Bucketed:
-        fingerprint = [f"{column} AS {tag}_{column}" for column in ("low", "high", "spare")]
-        columns = "explode(buckets) AS bucket", *carried, *fingerprint
-        return Bucketed(chosen.where(f"is_company = {is_company}"), lambda rows: rows.selectExpr(*columns))
-
-    return side(False, "a", "market", "name AS merchant_name"), side(True, "b", "name AS company_name")
-
-
-def _common_buckets(profiles: DataFrame, offers: DataFrame) -> DataFrame:
-    """The runs that are not rare and the letter buckets that are crowded, with how many names use each."""
-    uses = offers.selectExpr("explode(buckets) AS bucket", "true AS is_run", "is_company")
-    uses = uses.union(profiles.selectExpr("explode(flatten(letters.deals).bucket)", "false", "is_company"))
-    counts = uses.groupBy("bucket", "is_run").agg(*named(uses="count(*)", companies="count_if(is_company)"))
-    is_common = f"IF(is_run, uses > {_RARE_UP_TO}, least(companies, uses - companies) > {_UNCROWDED_UP_TO})"
-    return counts.where(is_common).select("bucket", "uses")
-
+    """Distinct pairs of a name and a company of its market, among them all that are within ``tolerance``.
 
-def _profiles(sides: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """What the buckets and fingerprints of a name are made from.
-
-    ``letters`` has the name's forms, each with the buckets of its first deal. ``offers`` lists the buckets of its
-    runs. Of the ``options`` of each of its ``wants``, it must seek some whose weights add up to more than ``may_miss``.
-    ``pair_bits`` marks the pairs of neighboring letters within words, of which one edit removes at most two.
+    A pair also has the other columns of its company.
     """
-    letter_pairs = f"flatten(transform(filter(word_set, w -> length(w) > 1), w -> {character_grams('w', 2)}))"
-    wants, offers = zip(*_shared_words(tolerance), *_contained_text(tolerance), _long_names(tolerance))
-    return (
-        spread(sides.where("name != ''"), "market", "name")
-        .selectExpr("*", "length(name) AS size", f"{words('name')} AS words", "array_distinct(words) AS word_set")
-        .selectExpr("*", f"{_forms(tolerance)} AS forms", f"{_containable(tolerance)} AS containable")
-        .selectExpr(
-            *sides.columns,
-            "size",
-            "containable.width AS widths",
-            f"transform(forms, form -> {_first_deal()}) AS letters",
-            f"aggregate({letter_pairs}, 0L, (bits, pair) -> bits | shiftleft(1L, hash(pair) & 63)) AS pair_bits",
-            f"concat({', '.join(wants)}) AS wants",
-            f"concat({', '.join(offers)}) AS offers",
-        )
+    index, profiles = at_once(
+        names.sparkSession,
+        lambda: CompanyIndex.build(companies, tolerance),
+        lambda: profile_names(names.select("market", "merchant_name"), "merchant_name", tolerance),
     )
+    return index.search(profiles)
 
 
-def _distinct_texts(*texts: str) -> str:
-    return f"array_except(array({', '.join(texts)}), array(''))"
-
-
-def _stretch(similarity: float) -> float:
-    """How many times longer than a text a similar one can be. The excess is also the share of edits allowed."""
-    return (2 - similarity) / similarity
-
-
-def _forms(tolerance: Tolerance) -> str:
-    """The name as written and, with tidy spaces, with and without repeated words. A character's class is one bit."""
-    ranked = f"translate(text, '{_LETTERS_BY_FREQUENCY}{_LETTERS_BY_FREQUENCY.upper()}', '{ascii_letters}')"
-    bits = f"transform(split({ranked}, ''), letter -> shiftleft(1L, ascii(letter) & 63))"
-
-    def described(texts: str, similarity: float, in_order: bool) -> str:
-        return f"""transform({texts}, text -> struct(
-            text, length(text) AS size, {in_order} AS in_order, {_stretch(similarity)}D AS stretch,
-            length(text) * {1 - similarity}D AS spare, {bits if in_order else f"sort_array({bits})"} AS bits))"""
-
-    forms = [described("array(name)", tolerance.letters, True)]
-    if tolerance.reordered is not None:
-        tidied = _distinct_texts("array_join(words, ' ')", "array_join(word_set, ' ')")
-        forms.append(described(tidied, tolerance.reordered, False))
-    return f"concat({', '.join(forms)})"
-
-
-def _edits(size: str) -> str:
-    return f"int({size} * (form.stretch - 1))"
-
-
-def _groups(count: str, shifted: bool) -> str:
-    """SQL for the masks of so many groups of character classes. Shifting each turn of a deal gives another deal."""
-    deals = [
-        [sum(1 << bit for bit in range(63) if (bit + shifted * (bit // n)) % n == group) for group in range(n)]
-        for n in range(1, _MOST_EDITS_BY_LETTERS + 3)
-    ]
-    return f"element_at(from_json('{deals}', 'array<array<long>>'), {count})"
-
+def profile_names(rows: DataFrame, column: str, tolerance: Tolerance) -> Measured:
+    """The saved profile of each ``merchant_name`` or ``company_name``, with its ``id`` and its ``own`` row.
 
-def _unions_of_two(groups: str) -> str:
-    return f"flatten(transform({groups}, (one, n) -> transform(slice({groups}, 1, n), other -> one | other)))"
-
-
-def _spelling(bits: str) -> str:
-    return f"mask, filter({bits}, bit -> (bit & mask) != 0)"
-
-
-def _first_deal() -> str:
-    """SQL for a form's buckets, and for which classes it has at all (``low``) and an even number of (``high``).
-
-    The merchant name's length decides the number of groups, so a company takes part for each length it could meet.
+    The id is a hash, so it is the same in every run. Should two names share one, each only gains some candidates.
     """
-    fewest = f"IF(is_company, {_edits('ceil(form.size / form.stretch)')}, {_edits('form.size')})"
-    most = f"IF(is_company, {_edits('floor(form.size * form.stretch)')}, {_edits('form.size')})"
-    levels = f"filter(sequence({fewest}, {most}), edits -> edits <= {_MOST_EDITS_BY_LETTERS})"
-    deal = f"struct(edits, mask AS first_mask, xxhash64(market, form.in_order, {_spelling('form.bits')}) AS bucket)"
-    deals = f"transform({_unions_of_two(_groups('edits + 2', False))}, mask -> {deal})"
-    seen, odd = (f"aggregate(form.bits, 0L, (a, b) -> a {operator} b)" for operator in "|^")
-    return f"""struct(form.bits AS bits, form.spare AS spare, {seen} AS low, {seen} & ~{odd} AS high,
-                      flatten(transform({levels}, edits -> {deals})) AS deals)"""
-
-
-def _letter_buckets(profiles: DataFrame, common: Lookup) -> DataFrame:
-    """Each bucket of the first deal or, if it is crowded, the parts into which the second deal splits it."""
-    pairs, singles = _unions_of_two(_groups("edits + 2", True)), _groups("edits + 1", True)
-    masks = f"transform(IF(edits <= {_MOST_EDITS_SPLIT_BY_PAIRS}, {pairs}, {singles}), second -> second | first_mask)"
-    parts = f"transform(array_distinct({masks}), mask -> xxhash64(bucket, {_spelling('bits')}))"
-    dealt = profiles.selectExpr(*_NAME, "inline(letters)").selectExpr("* EXCEPT (deals)", "inline(deals)")
-    return common.join(dealt, rescan=True).withColumn("buckets", F.expr(f"nvl2(uses, {parts}, array(bucket))"))
-
-
-def _want(kind: str, runs: str, may_miss: str, spare: str, weight: str = "1") -> str:
-    option = f"struct(xxhash64(market, is_company, '{kind}', run) AS bucket, {weight} AS weight)"
-    options = f"transform({runs}, run -> {option})"
-    return f"struct(double({may_miss}) AS may_miss, double({spare}) AS spare, {options} AS options)"
-
-
-def _offer(kind: str, runs: str, width: int = 0) -> str:
-    buckets = f"transform({runs}, run -> xxhash64(market, !is_company, '{kind}', run))"
-    return f"struct({width} AS width, {buckets} AS buckets)"
-
+    names = rows.selectExpr(f"xxhash64(market, {column}) AS id", "struct(*) AS own", "market", f"{column} AS name")
+    profiles = buckets.profiles(spread(names.where("name != ''"), "id"), column == "company_name", tolerance)
+    return Measured(*saved_with_size(profiles, ["id", "own"]))
 
-def _all_runs(text: str, width: int) -> str:
-    return f"IF(length({text}) < {width}, array(), array_distinct({character_grams(text, width)}))"
 
+def _saved_entries(chosen: DataFrame) -> Measured:
+    saved, found = checkpoint_and_measure(chosen, entries="coalesce(sum(size(buckets)), 0)")
+    return Measured(saved, Size(_ENTRY_BYTES * found["entries"], found["entries"]))
 
-def _shared_words(tolerance: Tolerance) -> Iterator[tuple[str, str]]:
-    if tolerance.shared_words is not None:
-        may_miss = f"length(array_join(word_set, ' ')) * {1 - tolerance.shared_words}D"
-        want = _want("word", "word_set", may_miss, spare=may_miss, weight="length(run) + 1")
-        yield f"array({want})", f"array({_offer('word', 'word_set')})"
 
-
-def _containable(tolerance: Tolerance) -> str:
-    """The texts that may be found inside another name, and how each is cut into pieces and these into runs."""
-    texts = "array(name)"
-    if tolerance.contained_sorted:
-        texts = _distinct_texts("name", "array_join(sort_array(words), ' ')", "array_join(sort_array(word_set), ' ')")
-    edits = f"int(length(text) * {2 * (1 - (tolerance.contained or 1))}D)"
-    pieces = f"least({edits} + 1, length(text))"
-    step = f"int(length(text) / {pieces})"
-    width = "CASE " + " ".join(f"WHEN {step} >= {width} THEN {width}" for width in reversed(_RUN_WIDTHS)) + " END"
-    cut = f"struct(text, {edits} AS edits, {pieces} AS pieces, {step} AS step, {width} AS width)"
-    return f"transform({texts}, text -> {cut})"
-
-
-def _contained_text(tolerance: Tolerance) -> Iterator[tuple[str, str]]:
-    if tolerance.contained is not None:
-        runs = "transform(sequence(1, c.step - c.width + 1), n -> substr(c.text, piece * c.step + n, c.width))"
-        wants = f"transform(sequence(0, c.pieces - 1), piece -> {_want('run', runs, '0', spare='2 * c.edits')})"
-        offers = ", ".join(_offer("run", _all_runs("c.text", width), width) for width in _RUN_WIDTHS)
-        yield f"flatten(transform(containable, c -> {wants}))", f"flatten(transform(containable, c -> array({offers})))"
-
-
-def _long_names(tolerance: Tolerance) -> tuple[str, str]:
-    """Runs in place of letter groups. Those of a form whose words may be reordered lie within words.
-
-    A form with too few runs goes on to seek the empty run, which every long company name offers.
-    """
-    stretch = _stretch(min(tolerance.letters, tolerance.reordered or 1))
-    width = min(max(int(1 / (stretch - 1)), 1), 4)
-    cut = f"IF(form.in_order, r'(?s).{{{width}}}', r'[^ ]{{{width}}}')"
-    runs = f"array_append(regexp_extract_all(form.text, {cut}, 0), '')"
-    edits = _edits("form.size")
-    want = _want("long", runs, may_miss=edits, spare=f"2 * {edits}", weight="int(run != '')")
-    wants = f"transform(filter(forms, form -> !is_company AND {edits} > {_MOST_EDITS_BY_LETTERS}), form -> {want})"
-    is_long = f"is_company AND size * {stretch * (stretch - 1)}D > {_MOST_EDITS_BY_LETTERS}"
-    offer = _offer("long", f"array_append({_all_runs('name', width)}, '')")
-    return wants, f"IF({is_long}, array({offer}), array())"
-
-
-def _rarest_sought(profiles: DataFrame, common: Lookup) -> DataFrame:
-    """Of each want's options, the rarest, for as long as all those taken so far might be missing."""
-    options = profiles.selectExpr(*_NAME, "pair_bits", "posexplode(wants) AS (number, want)").selectExpr(
-        "* EXCEPT (want)", "want.may_miss", "want.spare", "inline(want.options)"
-    )
-    take = "(t, o) -> IF(t.weight <= may_miss, struct(t.weight + o.weight AS weight, t.count + 1 AS count), t)"
-    taken = f"slice(ranked.bucket, 1, aggregate(ranked, struct(0 AS weight, 0 AS count), {take}).count)"
-    return (
-        common.join(options, rescan=True)
-        .groupBy(*_NAME, "pair_bits", "number", "may_miss", "spare")
-        .agg(*named(ranked="sort_array(collect_list(struct(weight = 0, uses, -weight, bucket, weight)))"))
-        .selectExpr(*_NAME, "pair_bits", "spare", f"array_distinct({taken}) AS buckets")
-    )
+def _side(tag: str, chosen: DataFrame, size: Size | None) -> Bucketed:
+    columns = "explode(buckets) AS bucket", *(f"{column} AS {tag}_{column}" for column in _ENTRY)
+    return Bucketed(chosen, lambda rows: rows.selectExpr(*columns), size)

@@ -3,30 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlink.matching.blocks import NAME, PAIR, with_crm_id
-from spendlink.matching.candidates import Tolerance, block_candidates
+from spendlink.matching.blocks import COMPANY, NAME, PAIR
+from spendlink.matching.buckets import Tolerance
+from spendlink.matching.candidates import CompanyIndex, block_candidates
 from spendlink.matching.pairs import validate_pairs
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.operators.ordering import best_per_group
 
 
-def fuzzy_match(names: DataFrame, companies: DataFrame, settings: MatchSettings = DEFAULT_SETTINGS) -> DataFrame:
+def fuzzy_match(
+    names: DataFrame, companies: DataFrame | CompanyIndex, settings: MatchSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Link each name to the best-spelled company of its market, if that one scores enough and validates.
 
     The winner is chosen on the names as written, ties going to the smallest company name. A winner that fails
     validation leaves the name unlinked; the runner-up is not tried. The result equals a comparison of all pairs.
+    ``companies`` may be given as their index for this threshold.
     """
-    return _best_links(names, companies, Tolerance.for_score(settings.fuzzy_threshold), settings)
+    tolerance = Tolerance.for_score(settings.fuzzy_threshold)
+    if isinstance(companies, DataFrame):
+        return _best_links(block_candidates(names, companies.select(*COMPANY, "crm_id"), tolerance), settings)
+    if companies.tolerance != tolerance:
+        raise ValueError("The companies were indexed for another fuzzy_threshold")
+    return _best_links(companies.candidates(names), settings)
 
 
 def approx_fuzzy_match(names: DataFrame, companies: DataFrame, settings: MatchSettings = DEFAULT_SETTINGS) -> DataFrame:
     """``fuzzy_match`` over fewer and narrower buckets. Scores are true, but a few badly misspelled names are missed."""
-    return _best_links(names, companies, Tolerance.for_score(settings.fuzzy_threshold).narrowed(), settings)
+    tolerance = Tolerance.for_score(settings.fuzzy_threshold).narrowed()
+    return _best_links(block_candidates(names, companies.select(*COMPANY, "crm_id"), tolerance), settings)
 
 
-def _best_links(names: DataFrame, companies: DataFrame, tolerance: Tolerance, settings: MatchSettings) -> DataFrame:
-    candidates = block_candidates(names, companies, tolerance)
+def _best_links(candidates: DataFrame, settings: MatchSettings) -> DataFrame:
     judged = validate_pairs(candidates, jaccard=settings.jaccard_threshold, raw_score="score")
-    close = judged.where(f"score >= {settings.fuzzy_threshold}D").select(*PAIR, "score", "is_valid")
-    winners = best_per_group(close, NAME, [F.desc("score"), "company_name"])
-    return with_crm_id(winners.where("is_valid"), companies).select(*PAIR, "crm_id", "score")
+    close = judged.where(f"score >= {settings.fuzzy_threshold}D").select(*PAIR, "crm_id", "score", "is_valid")
+    return best_per_group(close, NAME, [F.desc("score"), "company_name"]).where("is_valid").drop("is_valid")

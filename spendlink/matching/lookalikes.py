@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from spendlink.functions.expressions import named
 from spendlink.functions.names import word_overlap, word_set
 from spendlink.matching.blocks import both_sides
-from spendlink.matching.candidates import Tolerance, block_candidates
+from spendlink.matching.buckets import Tolerance
+from spendlink.matching.candidates import block_candidates
 from spendlink.matching.pairs import NEAR_IDENTICAL_SCORE, normalize_names, validate_clean_pairs
 from spendlink.operators.joins import Bucketed, bucket_join, lookup, spread
 from spendlink.session import at_once

@@ -9,7 +9,8 @@ import pytest
 
 from spendlink.functions.spelling import score_batch
 from spendlink.matching import blocks
-from spendlink.matching.candidates import Tolerance, block_candidates, bucketed_sides
+from spendlink.matching.buckets import Tolerance
+from spendlink.matching.candidates import CompanyIndex, block_candidates, profile_names
 from spendlink.matching.evaluation import link_review_sample
 from spendlink.matching.fuzzy import fuzzy_match
 from spendlink.matching.pairs import score_fuzzy
@@ -80,7 +81,8 @@ def test_the_join_tests_few_pairs_whatever_the_names_have_in_common(spark, patte
     rng, count = random.Random(5), 3_000
     brands = (["".join(rng.choices(string.ascii_lowercase, k=10)).title() for _ in range(9)] for _ in range(2 * count))
     names = [pattern.format(*words) for words in brands]
-    both = bucketed_sides(*sides(spark, names[:count], names[count:]), Tolerance.for_score(90))
+    (merchants, companies), tolerance = sides(spark, names[:count], names[count:]), Tolerance.for_score(90)
+    both = CompanyIndex.build(companies, tolerance).sides(profile_names(merchants, "merchant_name", tolerance))
     left, right = (side.entries().groupBy("bucket").count().toDF("bucket", tag) for side, tag in zip(both, "ab"))
     tested, largest = left.join(right, "bucket").selectExpr("sum(a * b)", "max(a * b)").first()
     assert tested < 0.02 * count**2 and largest < count
@@ -95,6 +97,13 @@ def test_ties_go_to_the_smallest_company_name(spark):
     assert links(spark, ["Velmo Air"], ["Velmo Air Ltd", "Velmo Air Inc"]) == {"Velmo Air": "Velmo Air Inc"}
 
 
+@pytest.mark.parametrize("short", ["Ab", "Velmo"])
+def test_a_short_name_is_found_inside_the_longest_one_that_can_still_score(spark, short):
+    long = f"x{short}".ljust(8 * len(short), "y")
+    found = block_candidates(*sides(spark, [short, long], [short, long]), Tolerance.for_score(90))
+    assert rows_of(score_fuzzy(found), "score") == [(90,), (90,), (100,), (100,)]
+
+
 def test_a_rejected_winner_does_not_give_way(spark):
     assert links(spark, ["Tarnova Air"], ["Tarnova"]) == {"Tarnova Air": "Tarnova"}
     assert links(spark, ["Tarnova Air", "***"], ["Tarnova", "Air", "***"]) == {}
