@@ -1,9 +1,10 @@
 """Find the companies whose vectors lie nearest to each merchant name's, within its market.
 
 A market is cut into tiles of a bounded number of names and companies. Each tile is a matrix product that emits only
-its best few companies per name, so no task holds a whole market and pairs never become rows. Within a tile the
-companies are clustered, and a cluster is skipped where its cosine bound shows that it holds no neighbor. How much that
-saves depends on the vectors; the approximate search is the one whose work is certain to grow far less than the pairs.
+its best few companies per name, so no task holds a whole market and pairs never become rows. Where a market's companies
+fill several columns of tiles, ``pivots`` puts like ones together and sends a name only to the columns that may hold a
+neighbor. Within a tile, clusters of companies are skipped in the same way. How much that saves depends on the vectors;
+the approximate search is the one whose work is certain to grow far less than the pairs.
 """
 
 import math
@@ -19,11 +20,12 @@ from pyspark.sql.types import ArrayType, LongType
 
 from spendlink.functions.expressions import named
 from spendlink.matching.blocks import NAME, PAIR, both_sides
+from spendlink.matching.pivots import cosine_floor, rounding_margin, with_columns
 from spendlink.matching.settings import DEFAULT_SETTINGS
 from spendlink.matching.vectors import VectorSource, unit_rows, with_vectors
-from spendlink.operators.joins import lookup, spread
+from spendlink.operators.joins import Lookup, lookup, saved_with_size, spread
 from spendlink.operators.ordering import top_k_per_group
-from spendlink.sources.checkpoints import checkpoint, checkpoint_and_measure
+from spendlink.sources.checkpoints import checkpoint
 
 TILE_ROWS = 32_768
 _LEAST_NAMES_PER_TILE = 1_500
@@ -49,10 +51,11 @@ def knn_join(
     After a name's nearest company, those below ``min_cosine`` are left out. ``names`` and ``companies`` are read twice.
     """
     sides = both_sides(names, companies)
-    tiling, shape = checkpoint_and_measure(_tiling(sides, ["market"], tile_rows), widest="max(company_tiles)")
-    found = _search(with_vectors(sides, "name", vectors), tiling, ["market"], k, min_cosine, keep_nearest=True)
-    if shape["widest"] == 1:
-        return found
+    tiling, size = saved_with_size(_tiling(sides, ["market"], tile_rows))
+    points = Lookup(tiling, ["market"], size).join(with_vectors(sides, "name", vectors), "inner")
+    if tiling.where("company_tiles > 1").isEmpty():
+        return _search(points, ["market"], k, min_cosine, keep_nearest=True)
+    found = _search(_by_column(points, k, min_cosine), ["market", "column"], k, min_cosine, keep_nearest=True)
     return _merge(found, k).where(f"neighbor_rank = 1 OR cosine >= {min_cosine}D")
 
 
@@ -77,32 +80,44 @@ def approx_knn_join(
     points = lookup(with_vectors(sides, "name", vectors), directions, ["market"], "inner")
     placed = checkpoint(spread(points, "name").withColumn("cells", assign("embedding", "directions")))
     by_cell, block = placed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell"), ["market", "cell"]
-    found = _search(by_cell, _tiling(by_cell, block, TILE_ROWS), block, k, min_cosine, keep_nearest=False)
+    tiled = lookup(by_cell, _tiling(by_cell, block, TILE_ROWS), block, "inner", rescan=True)
+    found = _search(tiled, block, k, min_cosine, keep_nearest=False)
     return _merge(found.groupBy(*PAIR).agg(*named(cosine="max(cosine)")), k)
 
 
 def _tiling(sides: DataFrame, block: Sequence[str], tile_rows: int) -> DataFrame:
     """How many ways each block's names and companies are cut. Few companies are cheap to copy to many tiles."""
-    names_per_tile = f"least(greatest(companies / 4, {_LEAST_NAMES_PER_TILE}), {tile_rows})"
     return (
         sides.groupBy(*block)
         .agg(*named(names="count_if(NOT is_company)", companies="count_if(is_company)"))
         .where("names > 0 AND companies > 0")
         .select(
             *block,
-            *named(name_tiles=f"ceil(names / {names_per_tile})", company_tiles=f"ceil(companies / {tile_rows})"),
+            "companies",
+            *named(
+                names_per_tile=f"least(greatest(companies / 4, {_LEAST_NAMES_PER_TILE}), {tile_rows})",
+                name_tiles="ceil(names / names_per_tile)",
+                company_tiles=f"ceil(companies / {tile_rows})",
+            ),
         )
     )
 
 
-def _search(
-    points: DataFrame, tiling: DataFrame, block: Sequence[str], k: int, min_cosine: float, keep_nearest: bool
-) -> DataFrame:
+def _by_column(points: DataFrame, k: int, min_cosine: float) -> DataFrame:
+    """Make each ``column`` of a market a block of its own, with as many tiles as the names that reach it fill."""
+    routed = checkpoint(with_columns(points, k, min_cosine).drop("name_tiles", "company_tiles"))
+    routed = routed.selectExpr("* EXCEPT (columns)", "explode(columns) AS column")
+    tiling = routed.where("NOT is_company").groupBy("market", "column")
+    tiling = tiling.agg(*named(name_tiles="ceil(count(*) / max(names_per_tile))", company_tiles="1L"))
+    return lookup(routed, tiling, ["market", "column"], "inner", rescan=True)
+
+
+def _search(points: DataFrame, block: Sequence[str], k: int, min_cosine: float, keep_nearest: bool) -> DataFrame:
     """Send each name along one row of its block's tiles and each company down one column, and search every tile."""
     first_of_row = "pmod(xxhash64(name), name_tiles) * company_tiles"
     row = f"sequence({first_of_row}, {first_of_row} + company_tiles - 1)"
     column = "sequence(pmod(xxhash64(name), company_tiles), name_tiles * company_tiles - 1, company_tiles)"
-    tiles = lookup(points, tiling, block, "inner").selectExpr(
+    tiles = points.selectExpr(
         *block, "name", "is_company", "embedding", f"explode(IF(is_company, {column}, {row})) AS tile"
     )
     grouped = spread(tiles, *block, "tile").groupBy(*block, "tile")
@@ -114,26 +129,12 @@ def _merge(found: DataFrame, k: int) -> DataFrame:
     return best.select(*PAIR, "neighbor_rank", "cosine")
 
 
-def _floor(cosines: np.ndarray, k: int, min_cosine: float, keep_nearest: bool) -> np.ndarray:
-    """For each name, a cosine that all its results are certain to reach, judging by some of the companies."""
-    # The best cosines of k separate stretches of companies are k cosines, so the k-th best is at least their least.
-    stretches = np.arange(0, cosines.shape[1], 1 + cosines.shape[1] // (8 * k))
-    peaks = np.sort(np.maximum.reduceat(cosines, stretches, axis=1))[:, -k:]
-    floor = np.maximum(peaks[:, 0], min_cosine) if len(stretches) >= k else np.full(len(peaks), min_cosine)
-    return np.minimum(floor, peaks[:, -1]) if keep_nearest else floor
-
-
-def _margin(vectors: np.ndarray) -> float:
-    """Covers ties at six decimals, and the worst error of two single-precision products."""
-    return 2e-6 + 2 * (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
-
-
 def _contenders(
     names: np.ndarray, companies: np.ndarray, k: int, min_cosine: float, keep_nearest: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers, in row order, of the pairs that single precision cannot rule out."""
     cosines = names @ companies.T
-    floor = _floor(cosines, k, min_cosine, keep_nearest) - _margin(names)
+    floor = cosine_floor(cosines, k, min_cosine, keep_nearest) - rounding_margin(names)
     return np.divmod(np.flatnonzero(cosines >= floor[:, None]), len(companies))
 
 
@@ -161,14 +162,14 @@ def _steps(
     if count in (0, len(points)):
         return
     centers, membership, least = _clusters(points[:count])
-    margin = _margin(points)
+    margin = rounding_margin(points)
     radii = np.arccos(np.clip(least - margin, -1, 1))
     homes = (points[count:] @ centers.T).argmax(axis=1)
     for names in np.array_split(count + homes.argsort(), math.ceil(len(homes) / _NAMES_PER_STEP)):
         is_home = np.bincount(homes[names - count], minlength=len(centers)) > 0
         searched = is_home
         if not is_home.all():
-            floor = _floor(points[names] @ points[:count][is_home[membership]].T, k, min_cosine, keep_nearest)
+            floor = cosine_floor(points[names] @ points[:count][is_home[membership]].T, k, min_cosine, keep_nearest)
             angles = np.arccos(np.clip(points[names] @ centers.T + margin, -1, 1))
             searched = is_home | (np.cos(np.maximum(angles - radii, 0)) >= floor[:, None] - margin).any(axis=0)
         yield names, np.flatnonzero(searched[membership])

@@ -107,8 +107,8 @@ def semantic_match(
 ) -> DataFrame:
     """Link names by vector search. Unlike in the spelling pass, an invalid favorite gives way to the next.
 
-    Most names pass validation with no company at all, so an encoder, which may be a large model, is spared those.
+    Most names pass validation with no company at all. They are screened out first, which loses no link and spares
+    them to the encoder and to the search.
     """
-    if callable(vectors):
-        names = checkpoint(linkable_names(names, companies, settings.jaccard_threshold))
+    names = checkpoint(linkable_names(names, companies, settings.jaccard_threshold))
     return link_neighbors(retrieve(names, companies, vectors, settings, scorer), companies, settings, scorer)

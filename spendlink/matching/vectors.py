@@ -1,6 +1,7 @@
 """Give names their vectors, from a stored table or from an encoder."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from spendlink.functions.expressions import named, quoted
+from spendlink.functions.expressions import named, quoted, unused_name
 from spendlink.functions.names import character_grams, clean_name
-from spendlink.operators.joins import spread
+from spendlink.operators.joins import lookup, spread
 
 # A model is given as a function that loads it, once per task, and returns its batch function.
 # An encoder's takes an array of clean names and returns one row of numbers for each.
 Encoder = Callable[[], Callable[[np.ndarray], np.ndarray]]
 
+
+@dataclass(frozen=True)
+class TableEncoder:
+    """An encoder that is a Spark job of its own: ``embed`` adds an ``embedding`` to a table of each ``clean_name``."""
+
+    embed: Callable[[DataFrame], DataFrame]
+
+
 # Either one ``embedding`` per ``raw_name``, as ``usable_vectors`` returns them, or an encoder.
-VectorSource = DataFrame | Encoder
+VectorSource = DataFrame | Encoder | TableEncoder
 
 STORED_DIMENSIONS = 64
 TRIGRAM_DIMENSIONS = 128
+TRIGRAMS = TableEncoder(lambda names: _embed_trigrams(names, "clean_name"))
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -32,10 +42,25 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(norms > 0, norms, 1)
 
 
-def embed_names(rows: DataFrame, column: str, encoder: Encoder | None = None) -> DataFrame:
-    """Add an ``embedding`` of each row's clean name, by its trigrams unless an encoder is given."""
+def embed_names(rows: DataFrame, column: str, encoder: Encoder | TableEncoder | None = None) -> DataFrame:
+    """Add an ``embedding`` of each row's clean name, by its trigrams unless an encoder is given.
+
+    An encoder sees each clean name once, however many rows and spellings have it. ``rows`` are then read twice.
+    """
     if encoder is None:
-        return _embed_trigrams(rows, column)
+        return _embed_trigrams(rows, clean_name(quoted(column)))
+    rows, key = rows.drop("embedding"), unused_name(rows, "clean_name")
+    cleaned = rows.withColumn(key, F.expr(clean_name(quoted(column))))
+    vectors = encode_clean_names(cleaned.selectExpr(f"{key} AS clean_name").distinct(), encoder)
+    embedded = lookup(cleaned, vectors.selectExpr(f"clean_name AS {key}", "embedding"), [key])
+    return embedded.select(*map(quoted, rows.columns), "embedding")
+
+
+def encode_clean_names(clean_names: DataFrame, encoder: Encoder | TableEncoder) -> DataFrame:
+    """Add an ``embedding`` to a table of each ``clean_name``, on all cores however few bytes the names are."""
+    clean_names = spread(clean_names, "clean_name")
+    if isinstance(encoder, TableEncoder):
+        return encoder.embed(clean_names)
 
     @F.arrow_udf(ArrayType(FloatType()))
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -44,12 +69,12 @@ def embed_names(rows: DataFrame, column: str, encoder: Encoder | None = None) ->
             matrix = np.asarray(encode(names.to_numpy(zero_copy_only=False)), np.float32)
             yield pa.ListArray.from_arrays(np.arange(len(names) + 1) * matrix.shape[1], matrix.ravel())
 
-    return rows.withColumn("embedding", embed(F.expr(clean_name(quoted(column)))))
+    return clean_names.withColumn("embedding", embed("clean_name"))
 
 
-def _embed_trigrams(rows: DataFrame, column: str) -> DataFrame:
+def _embed_trigrams(rows: DataFrame, clean: str) -> DataFrame:
     """Unit-length counts of hashed character trigrams. They need no weights, and capture spelling only."""
-    padded = f"array_remove(array(' ' || {clean_name(quoted(column))} || ' '), '  ')"
+    padded = f"array_remove(array(' ' || {clean} || ' '), '  ')"
     trigrams = F.expr(f"flatten(transform({padded}, padded -> {character_grams('padded', 3)}))")
     hashing = HashingTF(numFeatures=TRIGRAM_DIMENSIONS, inputCol="trigrams", outputCol="trigram_counts")
     scaling = Normalizer(inputCol="trigram_counts", outputCol="trigram_vector")

@@ -7,9 +7,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from spendlink.matching import neighbors, pretrained
-from spendlink.matching.lookalikes import linkable_names
+from spendlink.matching import neighbors, pivots, pretrained, semantic
 from spendlink.matching.neighbors import approx_knn_join, knn_join
 from spendlink.matching.resolve import link_names
 from spendlink.matching.semantic import rerank_pairs, semantic_match
@@ -17,7 +18,6 @@ from spendlink.matching.settings import MatchSettings
 from spendlink.matching.vectors import embed_names, unit_rows
 from spendlink.queries import matching
 from spendlink.queries.inputs import Inputs
-from spendlink.sources.checkpoints import checkpoint
 from tests import brute_force
 from tests.helpers import area_under_roc, assert_same, frame, rows_of, session_settings, sides, sql_model, write_sources
 from tests.tiny_models import write_word_model
@@ -69,6 +69,44 @@ def test_exact_search_skips_clusters_that_hold_no_neighbor(monkeypatch, dimensio
     assert rows_of(found, "merchant_name", "neighbor_rank", "company_name") == expected
 
 
+@pytest.mark.parametrize("sample_bytes", [pivots.SAMPLE_BYTES, 64 * 4])
+def test_pivots_rule_out_tiles_before_the_shuffle_and_change_no_neighbor(spark, monkeypatch, sample_bytes):
+    rng, count, tile_rows = np.random.default_rng(4), 4_000, 500
+    trades = rng.standard_normal((24, 64))
+    points = (trades[rng.integers(0, 24, 2 * count)] + rng.normal(0, 0.25, (2 * count, 64))).astype(np.float32)
+    # One company has no direction, one lies far from all others, and a crowd of them has the same vector.
+    points[0], points[1], points[2:900], points[-1] = 0, rng.standard_normal(64), points[2], 0
+    companies, merchants = ({f"{n:05d}": points[n] for n in range(at, at + count)} for at in (0, count))
+    shuffled, spread = [], neighbors.spread
+    monkeypatch.setattr(neighbors, "spread", lambda rows, *keys: shuffled.append(rows) or spread(rows, *keys))
+    monkeypatch.setattr(pivots, "SAMPLE_BYTES", sample_bytes)
+    found = knn_join(*search_inputs(spark, merchants, companies), tile_rows=tile_rows)
+
+    nearest = np.argsort(-(unit_rows(points[count:]) @ unit_rows(points[:count]).T).round(6), kind="stable")[:, :10]
+    expected = [(name, rank, f"{n:05d}") for name, own in zip(merchants, nearest) for rank, n in enumerate(own, 1)]
+    assert rows_of(found, "merchant_name", "neighbor_rank", "company_name") == expected
+    sizes = [size for *_, size in rows_of(shuffled[0].groupBy("column", "tile").count())]
+    full_grid = 2 * count * (count // tile_rows)
+    assert max(sizes) < 2.5 * tile_rows
+    assert sum(sizes) <= (0.4 * full_grid if sample_bytes > 1_000 else full_grid)
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.integers(0, 2**32), st.sampled_from([2, 3, 16]), st.integers(1, 400), st.sampled_from([-1, 0.9]))
+def test_a_name_reaches_the_column_of_each_of_its_neighbors(seed, dimensions, count, min_cosine):
+    rng, columns, k = np.random.default_rng(seed), 7, 3
+    names, companies = (unit_rows(rng.integers(-3, 4, (size, dimensions))) for size in (60, count))
+    market = pivots.MarketMap.fit(companies[::2])
+    cells, cosines = market.nearest_cells(companies)
+    by_cell = pd.Series(cosines).groupby(cells).agg(["size", "min"])
+    market = market.with_cells(by_cell.index, by_cell["size"], by_cell["min"])
+    own = market.own_columns(cells, rng.integers(-(2**63), 2**63, count), columns)
+    cosines = (names @ companies.T).round(6)
+    best = -np.sort(-cosines)[:, :k]
+    is_result = cosines >= np.minimum(np.maximum(best[:, -1:], min_cosine), best[:, :1])
+    assert market.columns_in_reach(names, columns, k, min_cosine)[:, own][is_result].all()
+
+
 @pytest.mark.parametrize(("directions", "share_met"), [(64, 0.4), (512, 0.06)])
 def test_the_cells_of_a_huge_market_keep_their_recall_and_meet_little_of_it(directions, share_met):
     rng = np.random.default_rng(3)
@@ -110,14 +148,15 @@ def test_matching_can_use_the_approximate_search(spark, data_dir):
     assert found <= exact and len(exact - found) <= 0.05 * len(by_vector)
 
 
-def test_screening_keeps_exactly_the_names_that_can_be_linked(spark, awkward):
+def test_exactly_the_names_that_can_be_linked_reach_the_search_of_stored_vectors(spark, awkward, monkeypatch):
     inputs, model = Inputs(spark, awkward), sql_model(awkward)
     names, companies = inputs.match_sides()
     linkable = """SELECT DISTINCT market, merchant_name
                   FROM market_pairs JOIN {} USING (merchant_name, company_name) WHERE rule IS NOT NULL"""
-    screened = checkpoint(linkable_names(names, companies, 0.6))
-    assert_same(screened, model.table("judged_pairs", linkable))
-    assert_same(semantic_match(screened, companies, inputs.vectors()), model.table("semantic_match"))
+    searched = []
+    monkeypatch.setattr(semantic, "knn_join", lambda *given: searched.append(given[0]) or knn_join(*given))
+    assert_same(semantic_match(names, companies, inputs.vectors()), model.table("semantic_match"))
+    assert_same(searched[0], model.table("judged_pairs", linkable))
 
 
 def test_an_invalid_favorite_gives_way_but_only_within_the_nearest(spark):
