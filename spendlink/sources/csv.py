@@ -10,6 +10,7 @@ from spendlink.functions.expressions import named, quoted, text_literal
 from spendlink.operators.joins import lookup
 from spendlink.schemas import declared_names
 from spendlink.sources.checkpoints import checkpoint
+from spendlink.sources.csv_records import read_records
 from spendlink.sources.files import escape_glob
 
 DATE_FORMAT = "M/d/yy"
@@ -43,12 +44,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header, ``3/7/25`` dates and whole numbers that may end in ``.0``.
 
     Columns are found by the header's names and typed by ``schema``; those that it does not declare stay text. Empty
-    fields become null, and quoted ones may hold line breaks, so each file is read by one task. An unreadable field, or
-    a record with too few or too many, stops the job. Use ``parse_lines`` to set damaged lines aside instead.
+    fields become null, and quoted ones may hold line breaks. An unreadable field, or a record with too few or too many,
+    stops the job. Use ``parse_lines`` to set damaged lines aside instead.
+
+    Spark's own reader gives a file with line breaks to one task. So the files that are larger than a task's share are
+    cut into records by ``csv_records`` first, and many tasks parse them.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     # A reader that parses only the columns in use would not notice a record of the wrong length.
     text = reader.option("columnPruning", False).csv(path, reader.csv(path).schema, multiLine=True)
+    if share := _exceeded_share(spark, path):
+        large = spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {share}")
+        text = text.where(f"_metadata.file_size <= {share}").union(_fields_of(read_records(large), text.columns))
     text = text.toDF(*declared_names(text.columns, schema))
 
     def checked(field: StructField) -> Column:
@@ -59,6 +66,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return text.withColumns({field.name: checked(field) for field in schema if field.name in text.columns})
 
 
+def _exceeded_share(spark: SparkSession, path: str) -> int | None:
+    """The bytes that Spark would give one task, if some file has more and no column comes from a folder's name."""
+    files, settings = spark.read.load(path, "binaryFile"), spark._jsparkSession.sessionState().conf()
+    total, largest = files.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()
+    per_core = total // spark.sparkContext.defaultParallelism
+    share = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+    return share if largest > share and files.columns[-1] == "content" else None
+
+
+def _fields_of(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Parse whole records as Spark's reader does, which reads a file's own line ends inside quotes as line feeds."""
+    names = [f"field{number}" for number in range(len(header))]
+    record = r"IF(endswith(record, '\r'), replace(left(record, length(record) - 1), '\r\n', '\n'), record)"
+    options = {"escape": '"', "mode": "FAILFAST"}
+    fields = F.from_csv(F.expr(record), ", ".join(f"{name} string" for name in names), options)
+    found, expected = (F.array(*map(F.lower, own)) for own in (map(fields.getField, names), map(F.lit, header)))
+    complaint = F.raise_error(F.concat(F.lit("A CSV file has another header: "), "record"))
+    is_data = F.when(~records.is_header, True).when(found == expected, False).otherwise(complaint)
+    return records.where(is_data).select(fields.alias("fields")).select("fields.*")
+
+
 def as_csv_text(rows: DataFrame) -> DataFrame:
     """Every column as the text that an export holds for it."""
     templates = {True: f"date_format({{0}}, '{DATE_FORMAT}') AS {{0}}", False: "string({0}) AS {0}"}
