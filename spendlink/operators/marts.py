@@ -168,10 +168,14 @@ def recency_status(
     merchants: DataFrame, as_of: date | None = None, active_days: int = ACTIVE_DAYS, risk_days: int = RISK_DAYS
 ) -> DataFrame:
     """Add the days from ``last_transaction_date`` to ``as_of`` (today by default) and the status they imply."""
+    return merchants.selectExpr("*", *recency_columns(as_of, active_days, risk_days))
+
+
+def recency_columns(as_of: date | None, active_days: int = ACTIVE_DAYS, risk_days: int = RISK_DAYS) -> list[str]:
+    """SQL for the two columns that ``recency_status`` adds."""
     days = f"datediff({day(as_of)}, last_transaction_date)"
-    return merchants.select(
-        "*", *named(days_since_last_transaction=days, merchant_status=recency_label(days, active_days, risk_days))
-    )
+    status = recency_label(days, active_days, risk_days)
+    return [f"{days} AS days_since_last_transaction", f"{status} AS merchant_status"]
 
 
 def merchant_lifecycle(enriched: DataFrame, as_of: date | None = None) -> DataFrame:

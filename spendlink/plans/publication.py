@@ -13,8 +13,9 @@ from spendlink.operators.marts import MARTS
 from spendlink.operators.presentation import union_all
 from spendlink.plans.refresh import ACCOUNTS_TABLE, MATCHED_TABLE, full_refresh
 from spendlink.schemas import ACCOUNT_COLUMNS, NAME_VECTORS, PURCHASES, RAW_ACCOUNTS, TRANSACTIONS
+from spendlink.sources.sinks import materialize
 from spendlink.sources.tables import read_source
-from spendlink.sources.warehouse import Warehouse
+from spendlink.sources.warehouse import View, Warehouse, lasting_root
 
 # Per staging view: its table, the columns that it shows, and those of them that it renames.
 STAGING_VIEWS = {
@@ -45,35 +46,39 @@ class Layers:
         names = {"public": (ACCOUNTS_TABLE, MATCHED_TABLE), "staging": STAGING_VIEWS, "marts": MARTS}
         return [(layer, schema, name) for layer, schema in vars(self).items() for name in names[layer]]
 
+    def warehouse(self, spark: SparkSession, root: str | None = None) -> Warehouse:
+        """The warehouse at ``root``, with each relation in its layer's schema."""
+        schemas = {name: schema for _, schema, name in self.relations()}
+        return Warehouse(spark, root or lasting_root(spark, self.public), self.public, schemas)
+
 
 def publish_catalog(
     spark: SparkSession,
     sources: Sources,
-    root: str,
+    root: str | None = None,
     layers: Layers = Layers(),
     as_of: date | None = None,
     settings: MatchSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Refresh the warehouse at ``root`` from named tables, and give each of its layers lasting names in the catalog.
 
-    A name is switched to its new version in one step, so the catalog never lists a superseded or half-built copy.
+    The cleaned and matched rows and the marts are tables with statistics, and the staging models are views. Their
+    files and definitions outlive the process, by default under the ``lasting_root``. Where the catalog itself does
+    not, ``layers.warehouse(spark, root).register()`` names them all again.
     """
-    for schema in vars(layers).values():
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    warehouse = Warehouse(spark, root, layers.public, dict.fromkeys(MARTS, layers.marts))
+    warehouse = layers.warehouse(spark, root)
     accounts = read_source(spark, sources.accounts, RAW_ACCOUNTS)
     transactions = read_source(spark, sources.transactions, TRANSACTIONS)
     vectors = usable_vectors(read_source(spark, sources.vectors, NAME_VECTORS)) if sources.vectors else None
     full_refresh(warehouse, accounts, transactions, vectors, as_of, settings)
-    publish_staging_views(warehouse, layers.staging)
+    publish_staging_views(warehouse)
 
 
-def publish_staging_views(warehouse: Warehouse, schema: str) -> None:
-    """Define the staging models as catalog views, which follow their tables' rows and types from then on."""
-    for view, (table, columns, renamed) in STAGING_VIEWS.items():
-        shown = ", ".join(f"{column} AS {renamed.get(column, column)}" for column in columns)
-        query = f"SELECT {shown} FROM {warehouse.catalog_name(table)}"
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} WITH SCHEMA EVOLUTION AS {query}")
+def publish_staging_views(warehouse: Warehouse) -> None:
+    """Define the staging models as lasting views, which follow their tables' rows and types from then on."""
+    for name, (table, columns, renamed) in STAGING_VIEWS.items():
+        shown = [f"{column} AS {renamed.get(column, column)}" for column in columns]
+        materialize(View(table, shown), name, "lasting_view", warehouse)
 
 
 def column_inventory(spark: SparkSession, layers: Layers = Layers()) -> DataFrame:

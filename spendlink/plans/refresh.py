@@ -5,15 +5,17 @@ from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from spendlink.functions.dates import month_of
 from spendlink.functions.expressions import named
 from spendlink.matching.resolve import resolve_entities
 from spendlink.matching.semantic import PairScorer
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.matching.vectors import VectorSource
 from spendlink.operators.accounts import clean_accounts
-from spendlink.operators.enrichment import MANAGED, stage_accounts, stage_transactions
+from spendlink.operators.enrichment import MANAGED, normalize_market, stage_accounts, stage_transactions
 from spendlink.operators.marts import MARTS, SPEND_COLUMNS, all_marts
 from spendlink.operators.presentation import stack
 from spendlink.plans.steps import run_steps
@@ -23,6 +25,7 @@ from spendlink.sources.warehouse import Snapshot, Update, Warehouse
 
 ACCOUNTS_TABLE = "clean_accounts"
 MATCHED_TABLE = "match_transactions"
+_MONTH = "transaction_month"
 
 Layer = Literal["staging", "marts"]
 
@@ -39,10 +42,36 @@ def write_matches(
     vectors: VectorSource | None = None,
     settings: MatchSettings = DEFAULT_SETTINGS,
     scorer: PairScorer | None = None,
+    by_month: bool = False,
 ) -> int:
-    """Reload the matched table with every transaction and its ``crm_id``, and return the number of rows written."""
-    ensure_table(update, MATCHED_TABLE, transactions.schema, {"crm_id": StringType()})
-    return reload_table(update, MATCHED_TABLE, resolve_entities(transactions, accounts, vectors, settings, scorer))
+    """Reload the matched table with every transaction and its ``crm_id``, and return the number of rows written.
+
+    See ``reload_matched`` for ``by_month``.
+    """
+    ensure_matched_table(update, transactions)
+    return reload_matched(update, resolve_entities(transactions, accounts, vectors, settings, scorer), by_month)
+
+
+def ensure_matched_table(update: Update, transactions: DataFrame) -> None:
+    """Create or widen the matched table for these transactions, so that types that cannot fit fail before matching."""
+    ensure_table(update, MATCHED_TABLE, normalize_market(transactions.drop("crm_id")).schema, {"crm_id": StringType()})
+
+
+def reload_matched(update: Update, matched: DataFrame, by_month: bool = False) -> int:
+    """Replace all rows of the matched table.
+
+    Once stored ``by_month`` it stays so. It then has the partition column ``transaction_month``, which lets readers
+    skip other months, and ``backfilled``, which marks the rows that were matched again since this reload.
+    """
+    if not (by_month or is_stored_by_month(update.preview())):
+        return reload_table(update, MATCHED_TABLE, matched)
+    monthly = matched.withColumns({_MONTH: F.expr(month_of("txn_date")), "backfilled": F.lit(False)})
+    update.declare(MATCHED_TABLE, monthly.schema)
+    return reload_table(update, MATCHED_TABLE, monthly, _MONTH)
+
+
+def is_stored_by_month(published: Snapshot) -> bool:
+    return MATCHED_TABLE in published.tables and published.tables[MATCHED_TABLE].partition_by == _MONTH
 
 
 def write_marts(
@@ -75,6 +104,7 @@ def full_refresh(
     settings: MatchSettings = DEFAULT_SETTINGS,
     scorer: PairScorer | None = None,
     resume: bool = True,
+    by_month: bool = False,
 ) -> Snapshot:
     """Clean and key the accounts, match the transactions, and build the marts, publishing each stage as it ends.
 
@@ -87,13 +117,13 @@ def full_refresh(
     stages = {
         "clean": lambda update: write_accounts(update, raw_accounts),
         "match": lambda update: write_matches(
-            update, transactions, update.before.read(ACCOUNTS_TABLE), vectors, settings, scorer
+            update, transactions, update.before.read(ACCOUNTS_TABLE), vectors, settings, scorer, by_month
         ),
         "model": lambda update: write_marts(
             update, update.before.read(MATCHED_TABLE), update.before.read(ACCOUNTS_TABLE), as_of
         ),
     }
-    run_steps(warehouse, "full_refresh", stages, (file_state(sources), as_of, settings), resume)
+    run_steps(warehouse, "full_refresh", stages, (file_state(sources), as_of, settings, by_month), resume)
     return warehouse.snapshot()
 
 

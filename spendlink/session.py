@@ -21,6 +21,8 @@ DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # The JVM and Python each hold a few copies of a batch outside the executor's heap, so Spark's default is too large.
     ARROW_BATCH_SETTING: "4m",
+    # Look a catalog table up on every read, so that no REFRESH TABLE is needed after another session has published it.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # A refresh runs many small stages; keep their generated code instead of compiling it again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

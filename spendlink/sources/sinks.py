@@ -1,5 +1,6 @@
 """The ways in which jobs store a result."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Literal
@@ -7,10 +8,13 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
-from spendlink.operators.joins import task_count
+from spendlink.operators.joins import Limits, planned_bytes
 from spendlink.operators.presentation import union_all
 from spendlink.sources.checkpoints import checkpoint_and_measure
-from spendlink.sources.warehouse import Snapshot, Update, Warehouse
+from spendlink.sources.evolution import widened
+from spendlink.sources.warehouse import ONE_PARTITION, Snapshot, Update, View, Warehouse
+
+_MOST_PARTITIONS = 2**14
 
 
 def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -21,38 +25,48 @@ def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame
 
 
 def ensure_table(update: Update, name: str, like: StructType, add_columns: Mapping[str, DataType]) -> None:
-    """Create a table with the columns of ``like`` and ``add_columns``, or add those that it lacks."""
-    existing = update.preview().tables.get(name)
-    fields = list(StructType.fromJson(existing.schema)) if existing else []
-    for column, kind in [*((field.name, field.dataType) for field in like), *add_columns.items()]:
-        if all(field.name.lower() != column.lower() for field in fields):
-            fields.append(StructField(column, kind))
-    update.declare(name, StructType(fields))
+    """Create a table with the columns of ``like`` and ``add_columns``, or widen it to hold them. Safe to repeat.
+
+    Stored rows stay as they are, and read under the wider types. If no type fits, ``LossyChange`` is raised.
+    """
+    update.declare(name, widened(like, StructType([StructField(*column) for column in add_columns.items()])))
 
 
-def reload_table(update: Update, name: str, rows: DataFrame) -> int:
+def reload_table(update: Update, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
     """Replace all rows of an existing table, matching columns by name, and return how many were written.
 
-    The table keeps its columns and their order. Those that ``rows`` lacks become null.
+    The table keeps its columns and their order, and its partitioning unless another is given. Columns that ``rows``
+    lacks become null. A type widens where the rows need it and never narrows; if none fits, ``LossyChange`` is raised.
     """
-    schema = StructType.fromJson(update.preview().tables[name].schema)
-    unknown = {column.lower() for column in rows.columns} - {column.lower() for column in schema.names}
-    if unknown:
-        raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
-    return update.replace(name, rows.to(schema.toNullable()))
+    table = update.preview().tables[name]
+    schema = widened(table.columns, rows.schema)
+    if unknown := schema.names[len(table.columns) :]:
+        raise ValueError(f"{name} has no column {', '.join(unknown)}")
+    return update.replace(name, rows.to(schema), partition_by or table.partition_by)
 
 
 def materialize(
-    rows: DataFrame, name: str, mode: Literal["view", "inline", "table"], warehouse: Warehouse | None = None
+    model: DataFrame | View,
+    name: str,
+    mode: Literal["inline", "view", "lasting_view", "table"],
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Expose a model as a session view, leave it inlined in the plans that use it, or publish it as a table."""
-    if mode == "table":
-        return publish_table(warehouse, name, rows)
-    if mode == "view":
-        rows.createOrReplaceTempView(name)
-    elif mode != "inline":
+    """Leave a model inlined in the plans that use it, expose it as a session view, or publish it in a warehouse.
+
+    A published ``table`` holds the rows. A ``lasting_view`` holds only the model, which must then be a ``View``, and
+    shows its source's current rows and types to any later session or process.
+    """
+    if mode not in ("inline", "view", "lasting_view", "table"):
         raise ValueError(f"Unknown mode: {mode!r}")
-    return rows
+    if isinstance(model, View) != (mode == "lasting_view"):
+        raise TypeError("A lasting view is given as a View, and any other model as a DataFrame")
+    if mode == "lasting_view":
+        with warehouse.update() as update:
+            update.define(name, model)
+        return warehouse.read(name)
+    if mode == "view":
+        model.createOrReplaceTempView(name)
+    return publish_table(warehouse, name, model) if mode == "table" else model
 
 
 def merge_into(
@@ -89,7 +103,8 @@ def with_touched_partitions(published: Snapshot, name: str, changes: DataFrame)
 class KeyedTable:
     """A stored aggregate, partitioned by a hash of its key, into which every batch is merged as it comes.
 
-    The number of partitions is fixed when the table is created: ``spendlink.table_partitions``, or else one per task.
+    A partition holds about ``spendlink.partition_bytes``, so a batch rewrites about that much for each of its keys at
+    most, however large the table is. A table that has doubled since it was last divided is divided anew.
 
     Attributes:
         name: the table.
@@ -103,28 +118,28 @@ class KeyedTable:
 
     def create(self, update: Update, rows: DataFrame) -> None:
         """Start the table anew from a result."""
-        spark = rows.sparkSession
-        partitions = spark.conf.get("spendlink.table_partitions", None) or task_count(spark)
-        update.replace(self.name, rows, f"pmod(xxhash64({self.key}), {partitions})")
+        self._write(update, rows, partitions=1)
+        self._divide_if_grown(update)
 
     def add(self, update: Update, partial: DataFrame) -> None:
         """Merge in the result for one batch."""
         if table := update.preview().tables.get(self.name):
             merge_into(update, self.name, partial, lambda *parts: self.merge(union_all(parts)), table.partition_by)
+            self._divide_if_grown(update)
         else:
             self.create(update, partial)
 
-    def derive(self, update: Update, name: str, view: Callable[[DataFrame], DataFrame], whole: bool = False) -> None:
-        """Keep the table ``name`` equal to a row-wise ``view`` of this one, rewriting only what changed."""
+    def _write(self, update: Update, rows: DataFrame, partitions: int) -> None:
+        by_hash = f"pmod(xxhash64({self.key}), {partitions})"
+        update.replace(self.name, rows, by_hash if partitions > 1 else ONE_PARTITION)
+        update.notes[f"{self.name}.partitions"] = partitions
+
+    def _divide_if_grown(self, update: Update) -> None:
+        """Judge the table's size by the files of the partitions just written, so that no others need be listed."""
         current = update.preview()
-        if whole or not self.is_source_of(update.before, name):
-            update.replace(name, view(current.read(self.name)), current.tables[self.name].partition_by)
-            return
-        old, new = (snapshot.tables[self.name].folders for snapshot in (update.before, current))
-        if changed := {partition for partition in old | new if old.get(partition) != new.get(partition)}:
-            update.replace_partitions(name, view(current.read(self.name, changed)), changed)
-
-    def is_source_of(self, published: Snapshot, name: str) -> bool:
-        """Whether the table ``name`` was last written by ``derive``."""
-        own, other = published.tables.get(self.name), published.tables.get(name)
-        return bool(own and other) and own.partition_by == other.partition_by
+        folders = current.tables[self.name].folders
+        written = [value for value, group in folders.items() if group[-1].startswith(tuple(update.staged))]
+        size = planned_bytes(current.read(self.name, written)) * len(folders) / max(len(written), 1)
+        wanted = min(math.ceil(size / Limits.of(current.spark).partition_bytes), _MOST_PARTITIONS)
+        if wanted > 2 * current.notes.get(f"{self.name}.partitions", len(folders)):
+            self._write(update, current.read(self.name), wanted)

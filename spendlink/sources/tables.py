@@ -94,9 +94,13 @@ class SourceTables:
     def read(self, table: str, extra_columns: bool = False) -> DataFrame:
         return read_parquet(self.spark, self.path(table), SOURCE_TABLES[table], extra_columns)
 
+    def own_name(self, prefix: str) -> str:
+        """A name for a schema or a warehouse that no other folder of sources has."""
+        return f"{prefix}_{zlib.crc32(self.path('').encode()):08x}"
+
     def register(self, table: str) -> str:
         """Name a table's files, where they lie, in a catalog schema of this folder's own, and return that name."""
-        schema = f"sources_{zlib.crc32(self.path('').encode()):08x}"
+        schema = self.own_name("sources")
         name, location = f"{schema}.{table}", text_literal(Folder(self.spark, self.path(table)).path)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet OPTIONS (mergeSchema true, path {location})")

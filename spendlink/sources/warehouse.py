@@ -21,8 +21,14 @@ from pyspark.sql.types import StructType
 
 from spendlink.functions.expressions import named, quoted
 from spendlink.session import for_each_at_once
+from spendlink.sources.catalog_tables import TableFiles, point_table, point_view
+from spendlink.sources.evolution import widened
 from spendlink.sources.files import Folder
 
+ROOT_SETTING = "spendlink.warehouse_root"
+# The ``partition_by`` of a table that has just one partition so far.
+ONE_PARTITION = "0"
+
 _VERSIONS = "_versions"
 _PARTITION = "table_part"
 _UNPARTITIONED = ""
@@ -30,10 +36,21 @@ _UNPARTITIONED = ""
 _log = logging.getLogger(__name__)
 
 
+def lasting_root(spark: SparkSession, name: str) -> str:
+    """A place for a warehouse that outlives the process: under ``ROOT_SETTING``, or else Spark's warehouse folder."""
+    parent = spark.conf.get(ROOT_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/spendlink"
+    return f"{parent.rstrip('/')}/{name}"
+
+
 def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:012d}.json"
 
 
+def _check_name(name: str) -> None:
+    if not re.fullmatch(r"[A-Za-z]\w*", name):
+        raise ValueError(f"Not a table name: {name!r}")
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table's rows are: folders, relative to the warehouse, by partition value."""
@@ -44,19 +61,44 @@ class Table:
     data_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
     def writes(self) -> set[str]:
         """The staging folders that still hold some of the table's rows."""
         return {folder.split(f"/{_PARTITION}=")[0] for group in self.folders.values() for folder in group}
 
+    def files(self, root: str, name: str) -> TableFiles:
+        """The table as a catalog sees it. It has partitions there if it has one folder for each value of a column."""
+        folders = [folder for group in self.folders.values() for folder in group]
+        if self.partition_by in self.columns.names and len(folders) == len(self.folders):
+            partitions = {value: f"{root}/{folder}" for value, (folder,) in self.folders.items()}
+            return TableFiles(self.columns, f"{root}/{name}", self.partition_by, partitions)
+        location = "{" + ",".join(folders) + "}" if len(folders) > 1 else next(iter(folders), f"{name}/empty")
+        return TableFiles(self.columns, f"{root}/{location}")
+
+
+@dataclass(frozen=True)
+class View:
+    """A lasting name for the rows of a published ``source`` that meet a ``condition``, as SQL ``expressions``."""
+
+    source: str
+    expressions: list[str] = field(default_factory=lambda: ["*"])
+    condition: str = "true"
+
+    def writes(self) -> set[str]:
+        return set()
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """All tables and progress notes as of one version."""
+    """All tables, views and progress notes as of one version."""
 
     spark: SparkSession
     root: str
     version: int = 0
-    tables: dict[str, Table] = field(default_factory=dict)
+    tables: dict[str, Table | View] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     def paths(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
@@ -68,16 +110,20 @@ class Snapshot:
         if name not in self.tables:
             raise LookupError(f"No table {name} has been published in {self.root}")
         table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        return self.spark.read.load(self.paths(name, partitions), table.data_format, schema, **table.options)
+        if isinstance(table, View):
+            return self.read(table.source, partitions).where(table.condition).selectExpr(*table.expressions)
+        return self.spark.read.load(self.paths(name, partitions), table.data_format, table.columns, **table.options)
 
 
 class Update:
-    """Writes that become visible together. Each method returns the number of rows it wrote."""
+    """Writes that become visible together. Each method returns the number of rows it wrote.
+
+    Rows that are added to a table widen its schema as far as they need, or else raise ``evolution.LossyChange``.
+    """
 
     def __init__(self, before: Snapshot, folder: Folder):
         self.before = before
-        self.tables: dict[str, Table] = {}
+        self.tables: dict[str, Table | View] = {}
         self.notes: dict[str, Any] = {}
         self.staged: list[str] = []
         self._folder = folder
@@ -89,17 +135,17 @@ class Update:
     def replace(
         self, name: str, rows: DataFrame, partition_by: str | None = None, data_format: str = "parquet", **options: str
     ) -> int:
-        """Create or replace a table. ``partition_by`` is a SQL expression that gives a short, non-null label."""
+        """Create or replace a table. ``partition_by`` is a column, or a SQL expression that gives a short label."""
         return self._add(name, rows, Table(rows.schema.jsonValue(), {}, partition_by, data_format, options))
 
     def replace_all(self, tables: Mapping[str, DataFrame], **layout: str) -> dict[str, int]:
         """``replace`` several tables, running their jobs side by side."""
         return for_each_at_once(self.before.spark, lambda name: self.replace(name, tables[name], **layout), tables)
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows to a table, creating it if need be."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Add rows to a table, creating it with that ``partition_by`` if need be."""
         table = self.preview().tables.get(name)
-        return self._add(name, rows, table) if table else self.replace(name, rows)
+        return self._add(name, rows, table) if table else self.replace(name, rows, partition_by)
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """``append`` to several tables, running their jobs side by side."""
@@ -116,18 +162,27 @@ class Update:
         self.tables[name] = Table(schema.jsonValue())
 
     def declare(self, name: str, schema: StructType) -> None:
-        """Create an empty table, or change the columns of an existing one. New columns read as null."""
-        table = self.preview().tables.get(name)
-        self.tables[name] = replace(table, schema=schema.jsonValue()) if table else Table(schema.jsonValue())
+        """Create an empty table, or widen an existing one to hold such rows too. New columns read as null."""
+        table = self.preview().tables.get(name) or Table(schema.jsonValue())
+        self.tables[name] = replace(table, schema=widened(table.columns, schema).jsonValue())
+
+    def define(self, name: str, view: View) -> None:
+        """Create or replace a view. It is checked against its source now, and writes no rows."""
+        _check_name(name)
+        replace(self.before, tables=self.preview().tables | {name: view}).read(name, partitions=[])
+        self.tables[name] = view
 
     def _add(self, name: str, rows: DataFrame, table: Table) -> int:
-        if not re.fullmatch(r"[A-Za-z]\w*", name):
-            raise ValueError(f"Not a table name: {name!r}")
+        _check_name(name)
+        if rows.schema.toNullable() != table.columns.toNullable():
+            table = replace(table, schema=widened(table.columns, rows.schema).jsonValue())
+            rows = rows.to(table.columns)
         staging = self._folder.reserve(name)
         self.staged.append(staging)
         if table.partition_by:
             # Rebalancing writes few files per partition, yet spreads a large partition over many tasks.
-            rows = rows.selectExpr("*", f"string({table.partition_by}) AS {_PARTITION}").hint("rebalance", _PARTITION)
+            rows = rows.selectExpr("*", f"string({table.partition_by}) AS {_PARTITION}")
+            rows = rows if table.partition_by == ONE_PARTITION else rows.hint("rebalance", _PARTITION)
         written = Observation()
         rows.observe(written, *named(rows="count(*)")).write.save(
             f"{self._folder.path}/{staging}",
@@ -135,13 +190,13 @@ class Update:
             partitionBy=_PARTITION if table.partition_by else None,
             **table.options,
         )
-        added = {_UNPARTITIONED: staging}
+        count = written.get["rows"]
+        added = {_UNPARTITIONED: staging} if count or not table.folders else {}
         if table.partition_by:
             children = [child for child in self._folder.children(staging) if child.startswith(_PARTITION)]
             added = {child.partition("=")[2]: f"{staging}/{child}" for child in children}
         grown = {value: [*table.folders.get(value, []), folder] for value, folder in added.items()}
         self.tables[name] = replace(table, folders=table.folders | grown)
-        count = written.get["rows"]
         _log.info("Wrote %d rows for %s", count, name)
         return count
 
@@ -149,7 +204,8 @@ class Update:
 class Warehouse:
     """A folder of published tables.
 
-    With a ``database``, each Parquet table is also kept as a catalog view there, or in its entry of ``databases``.
+    With a ``database``, each Parquet table and each view is also kept in the catalog: there, or in its entry of
+    ``databases``. The catalog follows a publication table by table, and a partitioned table partition by partition.
     """
 
     def __init__(
@@ -178,17 +234,24 @@ class Warehouse:
             return Snapshot(self.spark, self.root)
         self._newest_seen = version
         stored = json.loads(self._folder.read_text(_version_file(version)))
-        tables = {name: Table(**table) for name, table in stored["tables"].items()}
+        tables = {name: (View if "source" in own else Table)(**own) for name, own in stored["tables"].items()}
         return Snapshot(self.spark, self.root, version, tables, stored["notes"])
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
     def catalog_name(self, name: str) -> str | None:
-        """The qualified name of a table's catalog view, if it has one."""
+        """The qualified name of a table or view in the catalog, if it has one."""
         database = self._databases.get(name, self._database)
         return f"{database}.{name}" if database else None
 
+    def register(self) -> None:
+        """Bring the whole catalog up to the latest version: one that is new, or that a stopped job left behind."""
+        with self._publishing:
+            latest = self.snapshot()
+            for name in latest.tables:
+                self._register(name, latest)
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Stage writes inside the block and publish them when it ends. If it fails, readers notice nothing."""
@@ -224,8 +287,7 @@ class Warehouse:
         tables = {name: asdict(table) for name, table in after.tables.items()}
         self._folder.create_text(_version_file(after.version), json.dumps({"tables": tables, "notes": after.notes}))
         for name, table in update.tables.items():
-            if self.catalog_name(name) and table.data_format == "parquet":
-                self._point_view(after, name)
+            self._register(name, after, latest.tables.get(name))
             # A superseded copy is dropped one publication later, so that queries already reading it can finish.
             for folder in self._superseded.pop(name, ()):
                 self._folder.release(folder)
@@ -233,14 +295,12 @@ class Warehouse:
             staged = {folder for folder in update.staged if folder.startswith(f"{name}/")}
             self._superseded[name] = (earlier | staged) - table.writes()
 
-    def _point_view(self, snapshot: Snapshot, name: str) -> None:
-        table = snapshot.tables[name]
-        folders = [folder for group in table.folders.values() for folder in group]
-        if folders:
-            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-            query = "SELECT * FROM parquet." + quoted(f"{self.root}/{pattern}")
-        else:
-            fields = StructType.fromJson(table.schema)
-            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in fields)
-            query = f"SELECT {nulls} WHERE false"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
+    def _register(self, name: str, snapshot: Snapshot, earlier: Table | View | None = None) -> None:
+        own, qualified = snapshot.tables[name], self.catalog_name(name)
+        if qualified and isinstance(own, View) and (source := self.catalog_name(own.source)):
+            self._register(own.source, snapshot)
+            query = f"SELECT {', '.join(own.expressions)} FROM {source} WHERE {own.condition}"
+            point_view(self.spark, qualified, query)
+        elif qualified and isinstance(own, Table) and own.data_format == "parquet":
+            shown = earlier.files(self.root, name) if isinstance(earlier, Table) else None
+            point_table(self.spark, qualified, own.files(self.root, name), shown)

@@ -25,7 +25,7 @@ from spendlink.plans.incremental import extend_name_links
 from spendlink.schemas import PURCHASES
 from spendlink.sources.checkpoints import checkpoint
 from spendlink.sources.sinks import KeyedTable
-from spendlink.sources.warehouse import Update, Warehouse
+from spendlink.sources.warehouse import Update, View, Warehouse
 from spendlink.streaming.sink import write_stream
 
 MATCHED_ARRIVALS = "matched_arrivals"
@@ -72,7 +72,8 @@ def match_arrivals(
 ) -> StreamingQuery:
     """Append each transaction to ``MATCHED_ARRIVALS`` with the ``crm_id`` and ``score`` of its spelling match.
 
-    Links are remembered in the warehouse, so only the names that a batch brings for the first time are matched.
+    Links are remembered in the warehouse, so only the names that a batch brings for the first time are matched, and
+    against an index of the companies that is stored there too.
     """
     companies = checkpoint(account_names(accounts))
 
@@ -104,15 +105,12 @@ def track_merchants(
     interval: str | None = None,
     as_of: date | None = None,
 ) -> StreamingQuery:
-    """Keep the lifecycle mart current in ``LIFECYCLE``, as of a fixed date or else of each batch's day."""
+    """Keep the lifecycle mart current in ``LIFECYCLE``, as of a fixed date or else of the day that it is read."""
     linker = CleanNameLinker(checkpoint(accounts), ["crm_id", "account_owner"])
 
     def write(update: Update, batch: DataFrame) -> None:
         MERCHANTS.add(update, marts.merchant_summary(linker.link(marts.merchant_totals(batch))))
-        today = as_of or date.today()
-        update.notes[LIFECYCLE] = today.isoformat()
-        is_new_day = update.notes[LIFECYCLE] != update.before.notes.get(LIFECYCLE)
-        MERCHANTS.derive(update, LIFECYCLE, lambda totals: marts.recency_status(totals, today), whole=is_new_day)
+        update.define(LIFECYCLE, View(MERCHANTS.name, ["*", *marts.recency_columns(as_of)]))
 
     staged = _staged(transactions, "merchant_domain", "merchant_category")
     return write_stream(staged, warehouse, LIFECYCLE, write, interval)
@@ -126,7 +124,7 @@ def track_conversions(
 
     def write(update: Update, batch: DataFrame) -> None:
         DOMAIN_FIRSTS.add(update, trends.domain_firsts(linker.link(roll_up(batch, "merchant_domain"))))
-        DOMAIN_FIRSTS.derive(update, CONVERSIONS, lambda firsts: firsts.where("first_managed_date IS NOT NULL"))
+        update.define(CONVERSIONS, View(DOMAIN_FIRSTS.name, condition="first_managed_date IS NOT NULL"))
 
     return write_stream(_staged(transactions, "merchant_domain"), warehouse, CONVERSIONS, write, interval)
 

@@ -40,6 +40,7 @@ def write_stream(
                 # A replayed batch must still be computed, or Spark would not commit its state.
                 batch.write.save(format="noop", mode="append")
 
+    warehouse.register()
     settings = stream.sparkSession.conf
     for setting, value in _STATE_SETTINGS.items():
         settings.set(setting, settings.get(setting, value))

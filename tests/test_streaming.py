@@ -1,18 +1,20 @@
 """The streams give their batch results over many batches, in any order, across stops and replays."""
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spendlink.queries.inputs import REPORT_DATE, Inputs
 from spendlink.schemas import SOURCE_TABLES
 from spendlink.sources.sinks import KeyedTable
 from spendlink.sources.tables import read_stream
-from spendlink.sources.warehouse import Warehouse
+from spendlink.sources.warehouse import View, Warehouse
 from spendlink.streaming import jobs
-from tests.helpers import assert_same, failing_call, rows_of, sql_model
+from tests.helpers import assert_same, failing_call, rows_of, session_settings, sql_model
 
 # Per expected result: the job, whether it takes accounts, and its table.
 STREAMS = {
@@ -51,19 +53,28 @@ def test_a_stream_survives_stops_before_and_after_publishing(spark, awkward, tmp
         run()
     assert run().snapshot().version == 3
     expected = sql_model(awkward).table(name)
-    # The last batch has six rows, and the plain catalog view must show them too.
+    # The last batch has six rows, and the catalog must show them too.
     assert_same(spark.table(f"streamed.{table}").select(expected.column_names), expected)
 
 
-def test_a_tiny_batch_rewrites_only_its_own_partition_of_a_table_and_of_one_derived_from_it(spark, warehouse):
-    counts = KeyedTable("counts", "id", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
-    versions = []
-    for size in (100, 1, 0):
-        with warehouse.update() as update:
-            counts.add(update, spark.range(size).selectExpr("id", "1L AS n"))
-            counts.derive(update, "even", lambda rows: rows.where("id % 2 = 0"))
-        versions.append(warehouse.snapshot())
-    assert rows_of(warehouse.read("even").selectExpr("count(*)", "sum(n)")) == [(50, 51)]
-    for table in ("counts", "even"):
-        first, second, third = (set(version.paths(table)) for version in versions)
-        assert len(first - second) == 1 < len(first) and second == third
+def test_a_growing_table_is_divided_so_that_an_ordinary_batch_rewrites_little_of_it(spark, warehouse):
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"), F.max("text").alias("text"))
+
+    counts, versions = KeyedTable("counts", "id", merge), []
+    with session_settings(spark, {"spendlink.partition_bytes": "16000"}):
+        for ids in (range(10), range(100_000), range(0, 100_000, 500), range(0)):
+            batch = spark.range(ids.start, ids.stop, ids.step).selectExpr("id", "1L n", "sha2(string(id), 384) text")
+            with warehouse.update() as update:
+                counts.add(update, batch)
+                update.define("even", View("counts", condition="id % 2 = 0"))
+            versions.append(set(warehouse.snapshot().paths("counts")))
+    assert rows_of(warehouse.read("even").selectExpr("count(*)", "sum(n)")) == [(50_000, 50_205)]
+
+    def size(folders: set[str]) -> int:
+        return sum(file.stat().st_size for at in folders for file in Path(at.removeprefix("file:")).glob("*.parquet"))
+
+    small, grown, edited, unchanged = versions
+    assert len(small) == 1 and len(edited - grown) <= 200 and edited == unchanged
+    assert size(edited - grown) < size(edited) / 3
+    assert not Path(warehouse.root.removeprefix("file:"), "even").exists()

@@ -68,7 +68,7 @@ def test_table_names_cannot_leave_the_warehouse(spark, warehouse):
         sinks.publish_table(warehouse, "../outside", spark.range(1))
 
 
-def test_catalog_views_follow_each_publication(spark, tmp_path):
+def test_catalog_tables_follow_each_publication(spark, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS reporting")
     warehouse = Warehouse(spark, str(tmp_path), "reporting")
     with warehouse.update() as update:
