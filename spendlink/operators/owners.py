@@ -1,16 +1,19 @@
-"""Accounts and their owners: books of business, quiet accounts, and who owned what when."""
+"""Accounts and their owners: books of business, quiet accounts, changes in spend, and who owned what when."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from spendlink.functions.dates import month_of
+from spendlink.functions.dates import day, month_of
 from spendlink.functions.expressions import named, ratio
-from spendlink.operators.enrichment import MANAGED, as_totals
-from spendlink.operators.marts import recency_status
+from spendlink.operators.enrichment import MANAGED, as_totals, enrich_transactions, roll_up
+from spendlink.operators.marts import recency_status, with_month
 from spendlink.operators.ordering import with_adjacent
 from spendlink.operators.presentation import union_all
 
+# The ways in which an account changes its owner's spend from one month to the next.
+MOVEMENTS = ("new", "returned", "growth", "decline", "lapsed")
+
 # What an account is after a change. A deleted account has no owner.
 _STATE = "struct(change_type != 'delete' AS present, IF(change_type != 'delete', account_owner, NULL) AS owner)"
 
@@ -59,6 +62,44 @@ def dormant_accounts(accounts: DataFrame, enriched: DataFrame, as_of: date | Non
     )
 
 
+def managed_spend_bridge(staged: DataFrame, accounts: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Lead from each owner's managed spend in one month to that in the next, by the ``MOVEMENTS`` of their accounts.
+
+    An account is new in its first month with a purchase, has returned after a month or more without one, and has
+    lapsed in the first month without. Otherwise it grows or declines. Opening spend and the five add up to closing
+    spend. Undated purchases and those after ``as_of`` are left out. Purchases are totaled by month before they are
+    linked, so the calendar bounds the window of even the busiest account.
+    """
+    totals = roll_up(with_month(staged.where(f"txn_date <= {day(as_of)}")), "transaction_month")
+    in_time = "OVER (PARTITION BY company_name ORDER BY month)"
+    traded = (
+        enrich_transactions(totals, accounts, ["crm_id", "company_name", "account_owner"])
+        .where(MANAGED)
+        .groupBy("company_name", "account_owner", *named(month="transaction_month"))
+        .agg(*named(spend="coalesce(sum(spend), 0)"))
+        .select(
+            "*",
+            *named(
+                continues=f"lag(month) {in_time} = add_months(month, -1)",
+                last_spend=f"lag(spend) {in_time}",
+                goes_on=f"lead(month) {in_time} <=> add_months(month, 1)",
+            ),
+        )
+    )
+    movement = """CASE WHEN continues IS NULL THEN 'new' WHEN NOT continues THEN 'returned'
+                       WHEN spend > last_spend THEN 'growth' ELSE 'decline' END"""
+    step = "named_struct('transaction_month', {}, 'movement', {}, 'opening', {}, 'closing', {})"
+    this_month = step.format("month", movement, "IF(continues, last_spend, 0)", "spend")
+    next_month = step.format("add_months(month, 1)", "IF(goes_on, NULL, 'lapsed')", "spend", "0")
+    changes = {f"{name}_spend": f"sum(IF(movement = '{name}', closing - opening, 0))" for name in MOVEMENTS}
+    return (
+        traded.selectExpr("account_owner", f"inline(array({this_month}, {next_month}))")
+        .where(f"movement IS NOT NULL AND transaction_month <= {day(as_of)}")
+        .groupBy("account_owner", "transaction_month")
+        .agg(*named(opening_spend="sum(opening)", **changes, closing_spend="sum(closing)"))
+    )
+
+
 def account_owner_history(changes: DataFrame) -> DataFrame:
     """One row per period in which an account had one owner; ``valid_to`` is exclusive.
 

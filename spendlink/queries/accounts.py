@@ -51,6 +51,12 @@ def owner_book_of_business(spark: SparkSession, folder: str) -> DataFrame:
     return owners.owner_book_of_business(inputs.accounts(), inputs.merchants("company_name"))
 
 
+def managed_spend_bridge(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Each owner's monthly change in managed spend, by new, returning, growing, shrinking and lapsed accounts."""
+    inputs = Inputs(spark, folder)
+    return owners.managed_spend_bridge(inputs.staged(), inputs.accounts(), as_of)
+
+
 def dormant_accounts(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The accounts that never traded or have gone quiet."""
     inputs = Inputs(spark, folder)
