@@ -12,10 +12,13 @@ from spendlink.matching.pretrained import pretrained_encoder, pretrained_scorer
 from spendlink.matching.settings import MatchSettings
 from spendlink.matching.vectors import STORED_DIMENSIONS, VectorSource, usable_vectors
 from spendlink.operators.marts import MARTS
-from spendlink.plans import corrections, deliveries, incremental, loads, publication, refresh
+from spendlink.plans import backfill, corrections, deliveries, incremental, loads, publication, refresh, whole_flow
+from spendlink.plans.drifting_loads import add_load
+from spendlink.plans.vector_store import VectorStore
 from spendlink.queries.catalog import all_queries
 from spendlink.schemas import ACCOUNT_CHANGES, MATCH_REVIEWS, NAME_VECTORS, PURCHASES, RAW_ACCOUNTS, TRANSACTIONS
 from spendlink.session import build_session
+from spendlink.sources.evolution import LossyChange
 from spendlink.sources.tables import read_source, read_stream
 from spendlink.sources.warehouse import Warehouse
 from spendlink.streaming import jobs
@@ -36,7 +39,9 @@ _PLAIN_STREAMS = {
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.database, dict.fromkeys(MARTS, args.marts_database or args.database))
+    databases = dict.fromkeys(MARTS, args.marts_database or args.database)
+    databases |= dict.fromkeys(publication.STAGING_VIEWS, args.staging_database or args.database)
+    return Warehouse(spark, args.warehouse, args.database, databases)
 
 
 def _raw_accounts(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -51,17 +56,12 @@ def _transactions(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return warehouse.read(loads.TRANSACTION_FEED.table)
 
 
-def _publish_staging(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    if args.database:
-        publication.publish_staging_views(warehouse, args.staging_database or args.database)
-
-
-def _match_options(spark: SparkSession, args: argparse.Namespace) -> dict:
+def _match_options(warehouse: Warehouse, args: argparse.Namespace) -> dict:
     vectors: VectorSource | None = None
     if args.vectors:
-        vectors = usable_vectors(read_source(spark, args.vectors, NAME_VECTORS), args.vector_length)
+        vectors = usable_vectors(read_source(warehouse.spark, args.vectors, NAME_VECTORS), args.vector_length)
     elif args.encoder:
-        vectors = pretrained_encoder(args.encoder)
+        vectors = VectorStore(warehouse, args.encoder, pretrained_encoder(args.encoder)).as_encoder()
     return {
         "vectors": vectors,
         "settings": MatchSettings(**{field.name: getattr(args, field.name) for field in fields(MatchSettings)}),
@@ -85,8 +85,15 @@ def _match(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give every transaction the id of its published account."""
     warehouse = _warehouse(spark, args)
     with warehouse.update() as update:
-        accounts = update.before.read(refresh.ACCOUNTS_TABLE)
-        refresh.write_matches(update, _transactions(warehouse, args), accounts, **_match_options(spark, args))
+        sources = _transactions(warehouse, args), update.before.read(refresh.ACCOUNTS_TABLE)
+        refresh.write_matches(update, *sources, by_month=args.by_month, **_match_options(warehouse, args))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Match a range of stored months again, against the published accounts."""
+    warehouse = _warehouse(spark, args)
+    accounts = warehouse.read(refresh.ACCOUNTS_TABLE)
+    backfill.backfill_months(warehouse, accounts, args.first, args.last, **_match_options(warehouse, args))
 
 
 def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,7 +102,7 @@ def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
     with warehouse.update() as update:
         sources = (update.before.read(table) for table in (refresh.MATCHED_TABLE, refresh.ACCOUNTS_TABLE))
         refresh.write_marts(update, *sources, args.as_of, args.only)
-    _publish_staging(warehouse, args)
+    publication.publish_staging_views(warehouse)
     refresh.mart_totals(update.preview()).show(truncate=False)
 
 
@@ -103,12 +110,39 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, match and build the marts, continuing a stopped refresh."""
     warehouse = _warehouse(spark, args)
     sources = _raw_accounts(warehouse, args), _transactions(warehouse, args)
-    options = _match_options(spark, args)
+    options = _match_options(warehouse, args) | {"by_month": args.by_month}
     published = refresh.full_refresh(warehouse, *sources, as_of=args.as_of, resume=not args.restart, **options)
-    _publish_staging(warehouse, args)
+    publication.publish_staging_views(warehouse)
     refresh.control_totals(published).show(truncate=False)
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the new CSV files of two folders, refresh everything, and publish the dashboards."""
+    warehouse = _warehouse(spark, args)
+    accounts, transactions = (
+        whole_flow.Intake(read_source(spark, history, schema) if history else None, files)
+        for history, schema, files in (
+            (args.account_history, RAW_ACCOUNTS, args.account_files),
+            (args.transaction_history, PURCHASES, args.transaction_files),
+        )
+    )
+    options = _match_options(warehouse, args)
+    published = whole_flow.files_to_dashboards(warehouse, accounts, transactions, as_of=args.as_of, **options)
+    published.read("executive_dashboard").show(vertical=True)
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a numbered load of Parquet files to a table, widening its columns and types as far as needed."""
+    rows = spark.read.parquet(args.source, mergeSchema=True)
+    if conflicts := add_load(_warehouse(spark, args), args.table, args.load_no, rows):
+        raise SystemExit(str(LossyChange(conflicts)))
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Name all published tables and views in the catalog, with their partitions and statistics."""
+    _warehouse(spark, args).register()
+
+
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge CRM edits into the published accounts."""
     incremental.upsert_accounts(_warehouse(spark, args), None, read_source(spark, args.changes, ACCOUNT_CHANGES))
@@ -119,7 +153,7 @@ def _review(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, args)
     sources = _transactions(warehouse, args), warehouse.read(refresh.ACCOUNTS_TABLE)
     reviews = read_source(spark, args.reviews, MATCH_REVIEWS)
-    links = corrections.apply_match_reviews(warehouse, *sources, reviews, **_match_options(spark, args))
+    links = corrections.apply_match_reviews(warehouse, *sources, reviews, **_match_options(warehouse, args))
     links.groupBy("outcome").count().show()
 
 
@@ -127,7 +161,7 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry CRM edits and corrected purchases into the marts, and publish the rows that differ."""
     warehouse = _warehouse(spark, args)
     sources = _transactions(warehouse, args), read_source(spark, args.changes, ACCOUNT_CHANGES)
-    differences = corrections.restate_marts(warehouse, *sources, as_of=args.as_of, **_match_options(spark, args))
+    differences = corrections.restate_marts(warehouse, *sources, as_of=args.as_of, **_match_options(warehouse, args))
     differences.groupBy("mart", "row_change").count().show(truncate=False)
 
 
@@ -178,17 +212,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, accounts, matching, dated = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, accounts, traded, matching, monthly, dated = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     stored.add_argument("--warehouse", required=True, help="folder of the published tables")
-    stored.add_argument("--database", help="catalog database in which to keep a view of each table")
+    stored.add_argument("--database", help="catalog database in which to name each table")
     stored.add_argument("--staging-database", help="another database for the staging views")
     stored.add_argument("--marts-database", help="another database for the marts")
     accounts.add_argument("--accounts", help=f"raw CRM records: {_SOURCES} (default: the loaded ones)")
     dated.add_argument("--as-of", type=date.fromisoformat, help="report date (default: today)")
-    matching.add_argument("--transactions", help=f"{_SOURCES} (default: the loaded ones)")
+    traded.add_argument("--transactions", help=f"{_SOURCES} (default: the loaded ones)")
+    monthly.add_argument("--by-month", action="store_true", help="store the matched table by month from now on")
     vectors = matching.add_mutually_exclusive_group()
     vectors.add_argument("--vectors", help="stored name vectors: database.table or Parquet")
-    vectors.add_argument("--encoder", help="pretrained sentence encoder (default: character trigrams)")
+    vectors.add_argument("--encoder", help="pretrained encoder, whose vectors are kept (default: character trigrams)")
     matching.add_argument("--vector-length", type=int, default=STORED_DIMENSIONS, help="length of a stored vector")
     matching.add_argument("--scorer", help="pretrained pair scorer (default: the cosine)")
     for field in fields(MatchSettings):
@@ -208,14 +243,25 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, stored)
     load.add_argument("feed", choices=_FEEDS)
     load.add_argument("folder")
-    full = command(_refresh, stored, accounts, matching, dated)
+    full = command(_refresh, stored, accounts, traded, matching, monthly, dated)
     full.add_argument("--restart", action="store_true", help="redo the finished stages of a stopped refresh too")
+    whole = command(_run, stored, matching, dated)
+    for kind in ("account", "transaction"):
+        whole.add_argument(f"{kind}_files", help="folder of CSV files")
+        whole.add_argument(f"--{kind}-history", help=f"earlier records, copied in once: {_SOURCES}")
+    append = command(_append, stored)
+    append.add_argument("table")
+    append.add_argument("load_no", type=int)
+    append.add_argument("source")
     command(_clean, stored, accounts)
-    command(_match, stored, matching)
+    command(_match, stored, traded, matching, monthly)
+    months = command(_backfill, stored, matching)
+    for end in ("first", "last"):
+        months.add_argument(end, type=lambda month: date.fromisoformat(f"{month}-01"), help="such as 2025-03")
     command(_marts, stored, dated).add_argument("--only", nargs="+", choices=MARTS, default=MARTS)
     command(_upsert, stored).add_argument("changes", help=_SOURCES)
-    command(_review, stored, matching).add_argument("reviews", help=_SOURCES)
-    command(_restate, stored, matching, dated).add_argument("changes", help=_SOURCES)
+    command(_review, stored, traded, matching).add_argument("reviews", help=_SOURCES)
+    command(_restate, stored, traded, matching, dated).add_argument("changes", help=_SOURCES)
     command(_dashboards, stored, dated)
     export = command(_export, stored)
     export.add_argument("tables", nargs="*", default=[refresh.ACCOUNTS_TABLE, refresh.MATCHED_TABLE])
@@ -224,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_LINKING_STREAMS])
     stream.add_argument("folder")
     stream.add_argument("--interval", help='such as "1 minute" (default: catch up once and end)')
+    command(_register, stored)
     command(_show, stored).add_argument("table", nargs="?")
     listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in all_queries().items())
     query = command(_query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)

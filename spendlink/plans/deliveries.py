@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from spendlink.operators import executive
 from spendlink.operators.leads import lead_figures, top_unmanaged_targets, unmanaged_churn_risk
 from spendlink.operators.marts import MARTS
+from spendlink.operators.presentation import stack
 from spendlink.operators.team import team_dashboard
 from spendlink.session import at_once
 from spendlink.sources.checkpoints import checkpoint
 from spendlink.sources.csv import DIALECT, as_csv_text
 from spendlink.sources.warehouse import Snapshot, Warehouse
 
+DASHBOARDS = ("executive_dashboard", "team_dashboard", "lead_dashboard")
+
 
 def export_csv(warehouse: Warehouse, datasets: Mapping[str, DataFrame]) -> Snapshot:
     """Write each dataset as one folder of UTF-8 CSV files with headers, in place of its earlier export.
@@ -35,10 +38,14 @@ def export_csv_to(folder: str, datasets: Mapping[str, DataFrame]) -> None:
 
 
 def publish_dashboards(warehouse: Warehouse, as_of: date | None = None) -> Snapshot:
-    """Publish the table behind every chart and list of the three dashboards, all from one version of the marts."""
+    """Publish the data of all eighteen sheets of the three dashboards, from one version of the marts.
+
+    The eight single figures and the three team charts are the columns of the ``DASHBOARDS``. The five other charts
+    and the two call lists each have a table of their own.
+    """
     with warehouse.update() as update:
         performance, penetration, lifecycle, lift = map(update.before.read, MARTS)
-        update.replace_all(
+        sizes = update.replace_all(
             {
                 "executive_dashboard": executive.executive_dashboard(performance, penetration, lift, as_of),
                 "managed_vs_unmanaged": executive.managed_vs_unmanaged(penetration),
@@ -47,14 +54,27 @@ def publish_dashboards(warehouse: Warehouse, as_of: date | None = None) -> Snaps
                 "lift_curve": executive.lift_curve(lift),
                 "conversion_velocity": executive.conversion_velocity(lift),
                 "team_dashboard": team_dashboard(performance),
-                "lead_figures": lead_figures(lifecycle),
                 "top_unmanaged_targets": top_unmanaged_targets(lifecycle),
                 "unmanaged_churn_risk": unmanaged_churn_risk(lifecycle),
             }
         )
+        lengths = sizes["top_unmanaged_targets"], sizes["unmanaged_churn_risk"]
+        update.replace("lead_dashboard", _lead_dashboard(lifecycle, *lengths))
     return update.preview()
 
 
+def dashboard_figures(published: Snapshot) -> DataFrame:
+    """Every number of the stored ``DASHBOARDS`` as a row, with its ``account_owner`` if it is on the team's."""
+
+    def figures(dashboard: DataFrame) -> DataFrame:
+        owner = [column for column in dashboard.columns if column == "account_owner"]
+        numbers = [dashboard[column].cast("double") for column in dashboard.columns if column not in owner]
+        return dashboard.select(*owner, *numbers).unpivot(owner, None, "figure", "figure_value")
+
+    stacked = stack({name: figures(published.read(name)) for name in DASHBOARDS}, "dashboard")
+    return stacked.select("dashboard", "account_owner", "figure", "figure_value")
+
+
 def publish_lead_dashboard(warehouse: Warehouse, lifecycle: DataFrame) -> DataFrame:
     """Publish both call lists, complete and numbered, and return the dashboard's figures. All come from one mart."""
     lifecycle = checkpoint(lifecycle)
@@ -64,4 +84,8 @@ def publish_lead_dashboard(warehouse: Warehouse, lifecycle: DataFrame) -> DataFr
             lambda: update.replace("top_unmanaged_targets", top_unmanaged_targets(lifecycle)),
             lambda: update.replace("unmanaged_churn_risk", unmanaged_churn_risk(lifecycle)),
         )
+    return _lead_dashboard(lifecycle, targets, at_risk)
+
+
+def _lead_dashboard(lifecycle: DataFrame, targets: int, at_risk: int) -> DataFrame:
     return lead_figures(lifecycle).selectExpr("*", f"{targets}L AS target_rows", f"{at_risk}L AS churn_risk_rows")

@@ -1,5 +1,6 @@
 """What the ready-made queries have in common: their inputs, their report date and a place to store things."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,7 +13,7 @@ from spendlink.operators.enrichment import enrich_transactions, stage_transactio
 from spendlink.operators.marts import MARTS, all_marts, merchant_totals, monthly_totals
 from spendlink.sources.checkpoints import scratch_folder
 from spendlink.sources.tables import SourceTables
-from spendlink.sources.warehouse import Warehouse
+from spendlink.sources.warehouse import Warehouse, lasting_root
 
 REPORT_DATE = date(2025, 12, 31)
 
@@ -53,6 +54,11 @@ class Inputs(SourceTables):
     def marts(self, as_of: date, names: Sequence[str] = MARTS) -> dict[str, DataFrame]:
         return all_marts(self.staged(), self.accounts(), as_of, names)
 
+    def new_warehouse(self, purpose: str) -> Warehouse:
+        """An empty warehouse that outlives the process, with its tables in a catalog schema of this folder's own."""
+        database = self.own_name(purpose)
+        return Warehouse(self.spark, lasting_root(self.spark, f"{database}/{uuid.uuid4().hex}"), database)
+
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

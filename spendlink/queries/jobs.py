@@ -3,14 +3,19 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlink.functions.dates import instant
 from spendlink.matching.blocks import account_names
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
+from spendlink.matching.vectors import TRIGRAMS, TableEncoder
+from spendlink.operators.changes import apply_changes
 from spendlink.operators.presentation import stack
-from spendlink.plans import corrections, deliveries, incremental, loads, publication, refresh
+from spendlink.plans import backfill, corrections, deliveries, incremental, loads, publication, refresh, whole_flow
+from spendlink.plans.vector_store import VECTOR_TABLE, VectorStore
 from spendlink.queries.inputs import REPORT_DATE, Inputs, scratch_warehouse
-from spendlink.sources.checkpoints import checkpoint, scratch_folder
+from spendlink.sources.checkpoints import checkpoint, checkpoint_all
+from spendlink.sources.warehouse import lasting_root
 
 # Where the incremental queries cut their input into an earlier and a later load.
 MID_YEAR = datetime(2025, 7, 1)
@@ -70,15 +75,59 @@ def full_refresh(
 
 
 def publish_catalog(
-    spark: SparkSession, folder: str, as_of: date = REPORT_DATE, layers: publication.Layers = publication.Layers()
+    spark: SparkSession,
+    folder: str,
+    as_of: date = REPORT_DATE,
+    layers: publication.Layers = publication.Layers(),
+    root: str | None = None,
 ) -> DataFrame:
-    """Refresh from named catalog tables into a schema per layer, and list every published column."""
+    """Refresh from named catalog tables into lasting ones, a schema per layer, and list every published column."""
     inputs = Inputs(spark, folder)
     sources = publication.Sources(*map(inputs.register, ("raw_crm_accounts", "merchant_transactions", "name_vectors")))
-    publication.publish_catalog(spark, sources, scratch_folder(spark, "warehouse"), layers, as_of)
+    root = root or lasting_root(spark, inputs.own_name(layers.public))
+    publication.publish_catalog(spark, sources, root, layers, as_of)
     return checkpoint(publication.column_inventory(spark, layers))
 
 
+def files_to_dashboards(
+    spark: SparkSession, folder: str, as_of: date = REPORT_DATE, settings: MatchSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Add the export files to the raw tables, refresh everything, and list every figure of the three dashboards."""
+    inputs = Inputs(spark, folder)
+    accounts = whole_flow.Intake(inputs.raw_accounts(), inputs.read("crm_export_lines"))
+    transactions = whole_flow.Intake(inputs.transactions(), inputs.read("txn_export_lines"))
+    warehouse = inputs.new_warehouse("dashboards")
+    published = whole_flow.files_to_dashboards(warehouse, accounts, transactions, inputs.vectors(), as_of, settings)
+    return deliveries.dashboard_figures(published)
+
+
+def backfill_matched_months(
+    spark: SparkSession, folder: str, first: date = date(2025, 1, 1), last: date = REPORT_DATE
+) -> DataFrame:
+    """Store the matched transactions by month, then match a range of months again against the edited accounts."""
+    inputs = Inputs(spark, folder)
+    warehouse, (accounts, vectors) = inputs.new_warehouse("months"), checkpoint_all(inputs.accounts(), inputs.vectors())
+    with warehouse.update() as update:
+        refresh.write_matches(update, inputs.transactions(), accounts, vectors, by_month=True)
+    edited = apply_changes(accounts, inputs.read("crm_account_changes"))
+    backfill.backfill_months(warehouse, edited, first, last, vectors)
+    columns = update.tables[refresh.MATCHED_TABLE].columns.names
+    return spark.table(warehouse.catalog_name(refresh.MATCHED_TABLE)).select(columns)
+
+
+def refresh_vector_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the table of name vectors in three runs: names up to mid-year, later ones, and all for a newer model."""
+    inputs, warehouse = Inputs(spark, folder), scratch_warehouse(spark)
+    # The trigram vectors in reverse order stand in for a newer model.
+    newer = TableEncoder(lambda names: TRIGRAMS.embed(names).withColumn("embedding", F.reverse("embedding")))
+    runs = [("v1", TRIGRAMS, f"loaded_at < {instant(MID_YEAR)}"), ("v1", TRIGRAMS, "true"), ("v2", newer, "true")]
+    for run, (model, encoder, loaded) in enumerate(runs, 1):
+        merchants = inputs.transactions().where(loaded).selectExpr("merchant_name AS name")
+        names = merchants.union(inputs.raw_accounts().select("company_name"))
+        VectorStore(warehouse, model, encoder).refresh(names, "name", run)
+    return warehouse.read(VECTOR_TABLE)
+
+
 def apply_match_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Overrule the matcher by people's verdicts, and show each name's old and new link with its spend."""
     inputs = Inputs(spark, folder)

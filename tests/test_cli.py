@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from spendlink import cli
-from spendlink.schemas import RAW_ACCOUNTS
+from spendlink.schemas import PURCHASES, RAW_ACCOUNTS
 from spendlink.sources.tables import SourceTables
 from spendlink.streaming import jobs
 from tests.helpers import rows_of, write_sources
@@ -51,6 +51,32 @@ def test_from_csv_files_to_dashboards_and_exports(run, warehouse, tmp_path, caps
     assert "Ann" in capsys.readouterr().out
 
 
+def test_one_command_goes_from_folders_to_dashboards_and_months_can_be_backfilled(spark, run, warehouse, tmp_path):
+    lines = {
+        "crm": [",".join(RAW_ACCOUNTS.names), "1,Velmo Air,WEST,,NORTH,Ann,,,,,900,,12,1/2/25"],
+        "purchases": [",".join(PURCHASES.names), *(f"{n},,{n}/7/25,,,Velmo Air,v.test,,100,north," for n in (3, 4))],
+    }
+    for folder, own in lines.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "first.csv").write_text("\n".join(own))
+    run("run", tmp_path / "crm", tmp_path / "purchases", "--as-of", "2025-04-30")
+    assert rows_of(warehouse.read("team_dashboard"), "account_owner", "managed_spend") == [("Ann", 200)]
+
+    run("match", "--by-month")
+    run("backfill", "2025-04", "2025-09")
+    run("register", "--database", "from_command_line")
+    assert rows_of(spark.table("from_command_line.match_transactions"), "txn_id", "backfilled") == [(3, 0), (4, 1)]
+
+
+def test_a_load_that_cannot_fit_ends_the_command(spark, run, warehouse, tmp_path):
+    for name, value in (("whole", "1L"), ("rough", "0.1D")):
+        spark.sql(f"SELECT {value} AS spend").write.parquet(str(tmp_path / name))
+    run("append", "purchases", 1, tmp_path / "whole")
+    with pytest.raises(SystemExit, match="spend is stored as bigint and offered as double"):
+        run("append", "purchases", 2, tmp_path / "rough")
+    assert rows_of(warehouse.read("purchases")) == [(1, 1)]
+
+
 def test_streams_use_the_published_accounts(run, warehouse, awkward):
     run("clean", "--accounts", f"{awkward}/raw_crm_accounts.parquet")
     run("stream", "penetration", f"{awkward}/merchant_transactions.parquet")
