@@ -32,7 +32,7 @@ def merchant_clusters(transactions: DataFrame, most_domains: int = GENERIC_BEYON
     totals = merchants.agg(*named(spend="sum(spend)"))
     sightings = checkpoint(normalize_names(totals, "merchant_name").drop("merchant_name"))
     shared_names = _distinctive_names(sightings, most_domains).where("domains > 1")
-    sharing = lookup(sightings, shared_names, ["clean_name"], "inner", rescan=True)
+    sharing = lookup(sightings, shared_names, ["clean_name"], "inner", rescan=True, trust_estimate=True)
     edges = sharing.select("merchant_domain", "first_domain").distinct()
     components = connected_components(edges).toDF("merchant_domain", "component")
     domains = (

@@ -137,10 +137,10 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "left", rescan: bool = False, sparse: bool = False) -> DataFrame:
         """Join ``rows`` to the table.
 
-        Splitting off hot keys reads ``rows`` more than once, so they are then saved first; if they turn out to be few, the
-        table is scanned for their keys instead of being shuffled. Pass ``rescan`` when they come straight from storage
-        and are cheaper to read again. Pass ``sparse`` when they are wide and most have no match: a ``KeyFilter`` then
-        keeps those out of the shuffle.
+        Splitting off hot keys reads ``rows`` more than once, so they are then saved first; if they turn out to be few,
+        the table is scanned for their keys instead of being shuffled. Pass ``rescan`` when they come straight from
+        storage and are cheaper to read again. Pass ``sparse`` when they are wide and most have no match: a
+        ``KeyFilter`` then keeps those out of the shuffle.
         """
         if self._small:
             return rows.join(F.broadcast(self._table), self._keys, how)

@@ -216,7 +216,8 @@ def join_conversion_timeline(monthly: DataFrame, firsts: DataFrame) -> DataFrame
         .agg(*named(timeline="collect_list(struct(transaction_month, total_monthly_spend))"))
     )
     converted = require_values(firsts, ["first_managed_date"])
-    return lookup(converted, timelines, ["merchant_domain"]).selectExpr(*firsts.columns, "inline(timeline)")
+    joined = lookup(converted, timelines, ["merchant_domain"], trust_estimate=True)
+    return joined.selectExpr(*firsts.columns, "inline(timeline)")
 
 
 def conversion_window(timeline: DataFrame, months: int = 12) -> DataFrame:

@@ -35,7 +35,7 @@ WIDENINGS = [
 @pytest.mark.parametrize("vectorized", ["true", "false"])
 def test_old_files_read_exactly_under_every_wider_type(spark, warehouse, vectorized):
     stored, offered, types = zip(*WIDENINGS)
-    loads = [spark.range(1).selectExpr(*(f"{value} AS c{n}" for n, value in enumerate(own))) for own in (stored, offered)]
+    loads = [spark.range(1).selectExpr(*(f"{sql} AS c{n}" for n, sql in enumerate(own))) for own in (stored, offered)]
     assert add_load(warehouse, "mixed", 1, loads[0]) == []
     first_files = warehouse.read("mixed").inputFiles()
     assert add_load(warehouse, "mixed", 2, loads[1]) == []
@@ -67,7 +67,7 @@ def test_no_type_holds_both(spark, types):
 def test_loads_match_by_name_and_a_refused_stopped_or_repeated_one_changes_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "drifting")
     first = spark.sql("SELECT 1 AS id, 5L AS spend, named_struct('till', 1) AS place")
-    second = spark.sql("SELECT named_struct('floor', 'b', 'TILL', 2L) AS Place, 'web' AS channel, 0.75 AS SPEND, 2 AS ID")
+    second = spark.sql("SELECT named_struct('floor', 'b', 'TILL', 2L) Place, 'web' channel, 0.75 SPEND, 2 ID")
     rough = spark.sql("SELECT 'x' AS id, 0.1D AS spend, 'new' AS extra")
     add_load(warehouse, "purchases", 1, first)
     with failing_call(Warehouse, "_publish"):
