@@ -56,7 +56,7 @@ class FrequencyTable:
 
     @cached_property
     def _ranges(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each symbol's first slot and width. One more symbol fills short blocks; owning all slots, it costs nothing."""
+        """Each symbol's first slot and width. One more fills short blocks; owning all slots, it costs nothing."""
         starts = np.append(offsets_of(self.frequencies)[:-1], 0)
         return starts.astype(np.uint64), np.append(self.frequencies, 2**self.scale_bits).astype(np.uint64)
 

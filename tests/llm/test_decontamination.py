@@ -49,7 +49,8 @@ def test_short_and_unspaced_items_are_found_at_the_end_of_a_long_text(spark):
     # These questions are made up.
     questions = ["Velmo?", "Korrin Bay", "Name Orba's river.", "Who painted Tarn Harbor?", "谁画了韦尔莫港口的那幅画？", "ใครวาด"]
     long = " ".join(prose(random.Random(25), 20_000))
-    texts = [*(f"{long} 他们问{question}" for question in questions), f"{long} who painted the Tarn Harbor, Bay Korrin 谁画了"]
+    near_misses = "who painted the Tarn Harbor, Bay Korrin 谁画了"
+    texts = [f"{long} 他们问{ending}" for ending in (*questions, near_misses)]
     docs, items = documents(spark, enumerate(texts)), frame(spark, ITEMS, enumerate(questions))
     assert rows_of(find_benchmark_items(docs, items)) == [(n, n, k, k, 1.0) for n, k in enumerate([1, 1, 1, 1, 8, 2])]
     assert rows_of(drop_contaminated(docs, items), "doc_id") == [(len(questions),)]

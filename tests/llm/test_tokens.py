@@ -165,6 +165,17 @@ def test_a_plan_places_every_piece_without_gaps_or_overlaps(histogram, large_sha
         assert (offsets + lengths == lengths.cumsum()).all() and lengths.sum() <= 60
 
 
+@settings(deadline=None, max_examples=150, derandomize=True)
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=9))
+def test_a_plan_takes_at_most_one_sequence_more_than_an_exhaustive_search(lengths):
+    fillings = {()}
+    for length in lengths:
+        grown = ((*own[:n], own[n] + length, *own[n + 1 :]) for own in fillings for n in range(len(own)))
+        fillings = {tuple(sorted(own)) for own in [*grown, *((*own, length) for own in fillings)] if max(own) <= 60}
+    planned = min(plan_packing(Counter(lengths), 60, share, 64).sequences for share in (1 / 3, 1 / 4, 1 / 6))
+    assert 0 <= planned - min(map(len, fillings)) <= 1
+
+
 def test_configurations_beat_best_fit_where_that_is_known_to_be_poor_at_any_size():
     trillion = 10**12
     histogram = {51: 6 * trillion, 27: 6 * trillion, 26: 6 * trillion, 23: 12 * trillion}
