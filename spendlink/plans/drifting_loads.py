@@ -29,6 +29,8 @@ def add_load(warehouse: Warehouse, table: str, load_no: int, rows: DataFrame) ->
     with warehouse.update() as update:
         accepted = update.before.notes.get(f"{table}.loads", [])
         if load_no in accepted:
+            # The run that accepted it may have stopped before it reached the catalog.
+            warehouse.register()
             return []
         try:
             update.append(table, rows.withColumn("load_no", F.lit(load_no)))
