@@ -15,6 +15,7 @@ QUERIES = (
     queries.token_counts,
     queries.quality_verdicts,
     queries.benchmark_leaks,
+    queries.listed_captures,
     queries.license_matches,
     queries.stored_tokens,
     queries.document_proofs,

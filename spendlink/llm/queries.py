@@ -18,6 +18,7 @@ from spendlink.llm.parity_sketches import Similarity
 from spendlink.llm.quality_classifier import classify_quality
 from spendlink.llm.token_counts import count_tokens
 from spendlink.llm.token_store import read_tokens, write_tokens
+from spendlink.llm.url_lists import ENTRIES, evaluate_captures
 from spendlink.llm.warc import PAGE_ID_FIELD, read_warc, resolve_revisits, write_warc
 from spendlink.sources.checkpoints import checkpoint, scratch_folder
 
@@ -94,6 +95,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_benchmark_items(*(_table(spark, folder, table) for table in ("documents", "benchmark")))
 
 
+def listed_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the folder's ``captures``, with whether its ``url_lists`` blocked that URL when it was fetched."""
+    entries = spark.read.schema(ENTRIES).parquet(f"{folder}/url_lists.parquet")
+    return evaluate_captures(spark.read.parquet(f"{folder}/captures.parquet"), entries)
+
+
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each license text or notice in a document, with its coverage and span."""
     return scan_licenses(_table(spark, folder, "documents"))

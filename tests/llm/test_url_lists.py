@@ -3,6 +3,7 @@
 import random
 from datetime import UTC, datetime, timedelta
 
+from spendlink.llm import queries
 from spendlink.llm.url_lists import ENTRIES, evaluate_captures, validity_intervals
 from tests.helpers import frame, rows_of
 
@@ -32,7 +33,7 @@ def replayed(entries: list[tuple], host: str, path: str, at: datetime | None) ->
     return ACTIONS[action] == "block", name, pattern
 
 
-def test_equals_replaying_the_lists_for_each_capture(spark, as_if_large):
+def test_equals_replaying_the_lists_for_each_capture(spark, as_if_large, tmp_path):
     rng = random.Random(14)
     hosts, paths = ["a.test", "m.a.test", "x.m.a.test", "ma.test", "b.test"], ["", "/en", "/en/1", "/english"]
 
@@ -45,7 +46,9 @@ def test_equals_replaying_the_lists_for_each_capture(spark, as_if_large):
     rows = frame(spark, CAPTURES, [(n, f"https://{h}{path}?q=/en", at) for n, (h, path, at) in enumerate(captures)])
     expected = [(n, *replayed(entries, *capture)) for n, capture in enumerate(captures)]
     assert 200 < sum(blocked for _, blocked, *_ in expected) < 700
-    found = evaluate_captures(rows, frame(spark, ENTRIES, entries + entries[:20]))
+    rows.write.parquet(str(tmp_path / "captures.parquet"))
+    frame(spark, ENTRIES, entries + entries[:20]).write.parquet(str(tmp_path / "url_lists.parquet"))
+    found = queries.listed_captures(spark, str(tmp_path))
     assert rows_of(found, "n", "blocked", "list_name", "pattern") == expected
 
 
