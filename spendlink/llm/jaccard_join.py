@@ -9,8 +9,8 @@ words, or a null, has an empty set and links with nothing. Shingles are represen
 3. Each node is verified against one hub only: the most central node of its buckets. In a large group of near copies,
    that connects nearly all of them with one comparison each.
 4. The nodes that this left unconnected are compared with the rest of their buckets, in tiles of bounded size. Two
-   nodes that each have many shingles of their own cannot link and are never paired. Crowded buckets that overlap are
-   searched as one, so a loose group, such as a template filled from few choices, costs one Hamming distance per pair.
+   nodes that each have many shingles of their own cannot link and are never paired. Buckets that are still crowded are
+   merged and pigeonholed again first; see ``loose_groups``.
 """
 
 from dataclasses import dataclass
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from spendlink.functions.expressions import named, unused_name
 from spendlink.llm.batches import map_texts, owners_of
 from spendlink.llm.documents import DOCUMENT, attach
+from spendlink.llm.loose_groups import crowded_groups, merge_overlapping, split_by_rare_tokens
 from spendlink.llm.parity_sketches import BAND_MASK, ShingleSets, Similarity, block_signatures, verified_links
 from spendlink.operators.graphs import connected_components
 from spendlink.operators.joins import Lookup, lookup, sparse_lookup, spread, task_count, with_group_size
@@ -33,7 +34,6 @@ _TILE_BYTES = 2 * 2**20
 _BYTES_PER_MEMBER = 500
 _FEWEST_TILE_MEMBERS = 64
 _LINKS_PER_TASK = 500_000
-_UNCROWDED_UP_TO = 64
 
 
 def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -119,36 +119,17 @@ def _open_comparisons(members: DataFrame, verifier: "_Verifier") -> DataFrame:
     ordinary members that are connected.
     """
     unsettled = members.where("label != group").select("group").distinct()
-    members = _without_overlaps(checkpoint(lookup(members, unsettled, ["group"], "semi", rescan=True)))
+    members = checkpoint(lookup(members, unsettled, ["group"], "semi", rescan=True))
+    if crowded := crowded_groups(members):
+        members = merge_overlapping(members, crowded)
     peculiar = verifier.peculiar(members.select("node").distinct()).selectExpr("node", "true AS peculiar")
     marked = lookup(members, peculiar, ["node"], rescan=True).select(
         "*", *named(stray="label != group", ordinary="peculiar IS NULL")
     )
     roles = """stack(2, 2 * group, stray AND ordinary, true,
                         2 * group + 1, stray AND NOT ordinary, ordinary AND NOT stray) AS (group, asks, answers)"""
-    return marked.selectExpr("node", "label", roles).where("asks OR answers")
-
-
-def _without_overlaps(members: DataFrame) -> DataFrame:
-    """Make one group of crowded groups that share members, wherever that leaves fewer pairs than they have apart."""
-    sizes = members.groupBy("group").agg(*named(strays="count_if(label != group)", settled="count_if(label = group)"))
-    crowded, found = checkpoint_and_measure(sizes.where(f"strays > {_UNCROWDED_UP_TO}"), groups="count(*)")
-    if found["groups"] < 2:
-        return members
-    inside = checkpoint(lookup(members, crowded, ["group"], "inner", rescan=True))
-    inside = lookup(inside, connected_components(inside.select("group", "node")), ["node"], rescan=True)
-    inside = checkpoint(inside.withColumn("component", F.coalesce("component", "node")))
-    totals = named(apart="sum(double(strays))", nodes="count(DISTINCT node)", best="max(struct(settled, group))")
-    cheaper = inside.groupBy("component").agg(*totals).where("double(nodes) * (nodes - best.settled) < apart")
-    leaders = lookup(inside, cheaper.selectExpr("component", "best.group AS leader"), ["component"], "inner", True)
-    absorbed = (
-        lookup(members, leaders.select("node", "leader").distinct(), ["node"], rescan=True)
-        .groupBy("group")
-        .agg(*named(leader="IF(count(leader) = count(*) AND min(leader) = max(leader), min(leader), NULL)"))
-        .dropna()
-    )
-    merged = lookup(members, absorbed, ["group"], rescan=True)
-    return checkpoint(merged.selectExpr("coalesce(leader, group) AS group", "node", "label").distinct())
+    members = marked.selectExpr("node", "label", roles).where("asks OR answers")
+    return split_by_rare_tokens(members, verifier.shingles, verifier.similarity) if crowded else members
 
 
 @dataclass(frozen=True)
@@ -211,17 +192,22 @@ class _Verifier:
     sizes: Lookup
     texts: DataFrame
 
-    def peculiar(self, nodes: DataFrame) -> DataFrame:
-        """The ``nodes`` whose shingles that no other has exceed their half of the difference that a link allows."""
-        width, (shared, union) = self.similarity.width, self.similarity.ratio
+    def shingles(self, nodes: DataFrame) -> DataFrame:
+        """Each ``shingle`` of some ``nodes``, with the ``node`` and the ``size`` of its set."""
+        width = self.similarity.width
 
         def unfold(batch: pa.Array) -> list:
             sets = ShingleSets.of(batch, width)
             return [owners_of(sets.offsets), np.repeat(sets.sizes, sets.sizes), sets.hashes.view(np.int64)]
 
         texts = lookup(self.texts, nodes, ["node"], "semi", rescan=True)
+        return map_texts(texts, lambda: unfold, "size long, shingle long", unfolds=True)
+
+    def peculiar(self, nodes: DataFrame) -> DataFrame:
+        """The ``nodes`` whose shingles that no other has exceed their half of the difference that a link allows."""
+        shared, union = self.similarity.ratio
         return (
-            map_texts(texts, lambda: unfold, "size long, shingle long", unfolds=True)
+            self.shingles(nodes)
             .groupBy("shingle")
             .agg(*named(holders="count(*)", node="min(node)", size="min(size)"))
             .where("holders = 1")

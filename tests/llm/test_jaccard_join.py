@@ -11,10 +11,10 @@ import pyarrow as pa
 import pytest
 
 from spendlink.functions.expressions import named
-from spendlink.llm import jaccard_join
+from spendlink.llm import jaccard_join, loose_groups
 from spendlink.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
 from spendlink.llm.parity_sketches import ShingleSets, Similarity, block_signatures
-from tests.helpers import rows_of, session_settings
+from tests.helpers import frame, rows_of, session_settings
 from tests.llm.corpora import ODD_TEXTS, WORD, documents, edited, prose, shingles
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -128,3 +128,37 @@ def test_no_pair_of_a_loose_group_meets_twice(spark, monkeypatch):
     for asking, answering in rows_of(searches[-1].groupBy("group", "tile").agg(*sides), "asking", "answering"):
         meetings.update({frozenset([a, b]) for a in asking for b in answering if a != b})
     assert set(meetings.values()) == {1}
+
+
+def test_a_large_loose_group_takes_a_small_share_of_its_pairs(spark, monkeypatch):
+    rng, count = random.Random(31), 4_000
+    slots, ending = [(prose(rng, 23), prose(rng, 10)) for _ in range(12)], prose(rng, 12)
+    chosen = np.random.default_rng(31).integers(0, 10, (count, 12))
+    pages = ([word for (fixed, choices), n in zip(slots, own) for word in [*fixed, choices[n]]] for own in chosen)
+    texts = [" ".join(page + ending) for page in pages]
+    searches, tiles = [], jaccard_join._Verifier._tiles
+    monkeypatch.setattr(jaccard_join._Verifier, "_tiles", lambda *given: searches.append(tiles(*given)) or searches[-1])
+    found = near_duplicate_components(documents(spark, enumerate(texts)), Similarity(3, 0.9))
+
+    # A slot that differs costs each page 3 of its 298 shingles, so five may.
+    component = np.arange(count)
+    for own in chosen:
+        joined = component[(chosen != own).sum(axis=1) <= 5]
+        component[np.isin(component, joined)] = joined.min()
+    assert rows_of(found, "doc_id", "component_id") == list(enumerate(component)) and len(set(component)) < 3_800
+    sizes = named(mutual="count_if(asks AND answers)", pairs="count_if(asks) * count_if(answers)")
+    by_tile = rows_of(searches[-1].groupBy("group", "tile").agg(*sizes), "pairs", "mutual")
+    assert sum(pairs - mutual * (mutual + 1) // 2 for pairs, mutual in by_tile) < 0.25 * count**2 / 2
+
+
+@pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(1, 0.5)])
+def test_linked_sets_of_any_sizes_share_a_part_however_often_their_group_is_split(spark, similarity):
+    sets, links = all_links([text for text in families(32) if len(text or "") < 110], similarity)
+    rows = [(node, len(own), hash(shingle)) for node, own in enumerate(sets) for shingle in own]
+    listed = frame(spark, "node long, size long, shingle long", rows)
+    members = listed.selectExpr("0L AS group", "node").distinct()
+    members = loose_groups._with_tokens(members, lambda nodes: listed, similarity)
+    for _ in range(3):
+        members = loose_groups._parts(members).drop("parent")
+    parts = dict(rows_of(members.groupBy("node").agg(*named(parts="collect_set(group)"))))
+    assert len(links) > 30 and all(set(parts[a]) & set(parts[b]) for a, b in links)
