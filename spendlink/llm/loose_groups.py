@@ -71,7 +71,9 @@ def split_by_rare_tokens(
         parts = _parts(inside if has_tokens else _with_tokens(inside, shingles_of, similarity))
         part_costs = checkpoint(_costs(parts, "parent"))
         changes = part_costs.selectExpr("parent AS group", "cost").union(loose.selectExpr("group", "-cost"))
-        worthwhile = checkpoint(changes.groupBy("group").agg(*named(change="sum(cost)")).where("change < 0"))
+        # No part may keep over half of its group's work, so the number of steps grows only with its logarithm.
+        saves = named(saves="sum(cost) < 0 AND 2 * max(cost) <= -min(cost)")
+        worthwhile = checkpoint(changes.groupBy("group").agg(*saves).where("saves"))
         finished.append(lookup(pending, worthwhile, ["group"], "anti", rescan=True))
         kept = lookup(part_costs, worthwhile.selectExpr("group AS parent"), ["parent"], "semi", rescan=True)
         pending = checkpoint(lookup(parts.drop("parent"), kept.select("group"), ["group"], "semi", rescan=True))
