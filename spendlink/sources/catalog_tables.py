@@ -14,8 +14,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from spendlink.functions.expressions import quoted, text_literal
+from spendlink.sources.files import escape_glob
 
-# Table properties: digests of the columns that a table was created with, and of all that it was last pointed at.
+# Properties: digests of what a table or view was created with, and of all that a table was last pointed at.
 _DEFINITION = "spendlink.definition"
 _STATE = "spendlink.state"
 
@@ -26,7 +27,7 @@ class TableFiles:
 
     Attributes:
         schema: the columns.
-        location: one folder, or a pattern in braces for several, which cannot be given statistics.
+        location: a folder or, without partitions, a pattern of folders, which cannot be given statistics.
         partition_column: the column, if any, that has one value in each folder of ``partitions``.
         partitions: these folders by that value, as Spark spells it in a path.
     """
@@ -64,23 +65,35 @@ def point_table(spark: SparkSession, name: str, files: TableFiles, earlier: Tabl
         _move_partitions(spark, name, files, in_place)
     else:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {text_literal(files.location)}")
-    if not files.location.endswith("}"):
+    if files.partition_column or escape_glob(files.location) == files.location:
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_STATE}' = '{files.state}')")
 
 
 def point_view(spark: SparkSession, name: str, query: str) -> None:
     """Define a lasting view that follows the rows and the types of its tables."""
-    if _kind(spark, name) != "VIEW":
+    if _kind(spark, name) == "VIEW":
+        refuse_foreign(spark, name)
+    else:
         _make_room(spark, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} WITH SCHEMA EVOLUTION AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} WITH SCHEMA EVOLUTION {_own_mark(query)} AS {query}")
+
+
+def refuse_foreign(spark: SparkSession, name: str) -> None:
+    """Raise ``ValueError`` if the name belongs to a table or view that something else created."""
+    if _kind(spark, name) and _DEFINITION not in _properties(spark, name):
+        raise ValueError(f"The catalog's {name} was not published by spendlink, and is left as it is.")
+
+
+def _own_mark(definition: str) -> str:
+    return f"TBLPROPERTIES ('{_DEFINITION}' = '{_digest(definition)}')"
 
 
 def _create(spark: SparkSession, name: str, files: TableFiles) -> None:
     draft = f"{name}__draft"
-    _refuse_foreign(spark, name)
+    refuse_foreign(spark, name)
     _make_room(spark, draft)
-    properties = f"TBLPROPERTIES ('{_DEFINITION}' = '{_digest(files.definition)}')"
+    properties = _own_mark(files.definition)
     spark.sql(f"CREATE TABLE {draft} {files.definition} LOCATION {text_literal(files.location)} {properties}")
     _add_partitions(spark, draft, files, files.partitions)
     _make_room(spark, name)
@@ -104,26 +117,23 @@ def _add_partitions(spark: SparkSession, name: str, files: TableFiles, values: C
 
 
 def _make_room(spark: SparkSession, name: str) -> None:
-    """Free a name of the view, or of the external table of ours, that has it."""
-    _refuse_foreign(spark, name)
+    """Free a name of the view or external table of ours that has it."""
+    refuse_foreign(spark, name)
     if kind := _kind(spark, name):
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
     else:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
 
 
-def _refuse_foreign(spark: SparkSession, name: str) -> None:
-    if _kind(spark, name) not in (None, "VIEW") and _DEFINITION not in _properties(spark, name):
-        raise ValueError(f"The catalog table {name} was not published by spendlink, and is left as it is.")
-
-
 def _kind(spark: SparkSession, name: str) -> str | None:
     return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
 
 
 def _properties(spark: SparkSession, name: str) -> dict[str, str]:
-    """Those of an external table. A managed one is never ours, since dropping it would delete its files."""
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if _kind(spark, name) == "EXTERNAL" else {}
+    """Those of a view or external table. A managed one is never ours, since dropping it would delete its files."""
+    if _kind(spark, name) not in ("VIEW", "EXTERNAL"):
+        return {}
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
 def _digest(*parts: object) -> str:

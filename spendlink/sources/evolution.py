@@ -29,12 +29,25 @@ class LossyChange(ValueError):
         self.conflicts = list(conflicts)
 
 
+def untyped_columns(schema: T.StructType) -> list[str]:
+    """The columns that hold only nulls and have no type yet. Left out of the files, they can take any type later."""
+    return [field.name for field in schema if field.dataType == T.NullType()]
+
+
 def widened(stored: T.StructType, offered: T.StructType) -> T.StructType:
-    """The stored columns, each at its ``wider_type``, followed by the new ones. Names match in any case and order."""
+    """The stored columns, each at its ``wider_type``, followed by the new ones. Names match in any case and order.
+
+    The ``untyped_columns`` take the type that is offered.
+    """
+    return _merged(stored, offered, untyped_columns(stored))
+
+
+def _merged(stored: T.StructType, offered: T.StructType, untyped: Sequence[str] = ()) -> T.StructType:
     fields, conflicts = {field.name.lower(): field for field in stored}, []
     for field in offered:
         known = fields.get(field.name.lower(), field)
-        if (kind := wider_type(known.dataType, field.dataType)) is None:
+        kind = field.dataType if known.name in untyped else wider_type(known.dataType, field.dataType)
+        if kind is None:
             conflicts.append(TypeConflict(known.name, known.dataType.simpleString(), field.dataType.simpleString()))
         else:
             fields[field.name.lower()] = T.StructField(known.name, kind, metadata=known.metadata)
@@ -63,7 +76,7 @@ def wider_type(stored: T.DataType, offered: T.DataType) -> T.DataType | None:
             return None if value is None else T.MapType(stored.keyType, value)
         case T.StructType(), T.StructType():
             try:
-                return widened(stored, offered)
+                return _merged(stored, offered)
             except LossyChange:
                 return None
     return None

@@ -21,9 +21,9 @@ from pyspark.sql.types import StructType
 
 from spendlink.functions.expressions import named
 from spendlink.session import for_each_at_once
-from spendlink.sources.catalog_tables import TableFiles, point_table, point_view
-from spendlink.sources.evolution import widened
-from spendlink.sources.files import Folder
+from spendlink.sources.catalog_tables import TableFiles, point_table, point_view, refuse_foreign
+from spendlink.sources.evolution import untyped_columns, widened
+from spendlink.sources.files import Folder, escape_glob
 
 ROOT_SETTING = "spendlink.warehouse_root"
 # The ``partition_by`` of a table that has just one partition so far.
@@ -76,7 +76,7 @@ class Table:
             partitions = {value: f"{root}/{folder}" for value, (folder,) in self.folders.items()}
             return TableFiles(self.columns, f"{root}/{name}", self.partition_by, partitions)
         location = "{" + ",".join(folders) + "}" if len(folders) > 1 else next(iter(folders), f"{name}/empty")
-        return TableFiles(self.columns, f"{root}/{location}")
+        return TableFiles(self.columns, f"{escape_glob(root)}/{location}")
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,8 @@ class Snapshot:
         table = self.tables[name]
         if isinstance(table, View):
             return self.read(table.source, partitions).where(table.condition).selectExpr(*table.expressions)
-        return self.spark.read.load(self.paths(name, partitions), table.data_format, table.columns, **table.options)
+        paths = list(map(escape_glob, self.paths(name, partitions)))
+        return self.spark.read.load(paths, table.data_format, table.columns, **table.options)
 
 
 class Update:
@@ -183,6 +184,8 @@ class Update:
             # Rebalancing writes few files per partition, yet spreads a large partition over many tasks.
             rows = rows.selectExpr("*", f"string({table.partition_by}) AS {_PARTITION}")
             rows = rows if table.partition_by == ONE_PARTITION else rows.hint("rebalance", _PARTITION)
+        if table.data_format == "parquet":
+            rows = rows.drop(*untyped_columns(table.columns))
         written = Observation()
         rows.observe(written, *named(rows="count(*)")).write.save(
             f"{self._folder.path}/{staging}",
@@ -254,10 +257,16 @@ class Warehouse:
 
     @contextmanager
     def update(self) -> Iterator[Update]:
-        """Stage writes inside the block and publish them when it ends. If it fails, readers notice nothing."""
+        """Stage writes inside the block and publish them when it ends. If it fails, readers notice nothing.
+
+        Nothing is published either if one of the names in the catalog belongs to someone else.
+        """
         update = Update(self.snapshot(), self._folder)
         try:
             yield update
+            for name, table in update.tables.items():
+                if self._is_in_catalog(name, table):
+                    refuse_foreign(self.spark, self.catalog_name(name))
         except Exception:
             for staging in update.staged:
                 self._folder.release(staging)
@@ -295,12 +304,18 @@ class Warehouse:
             staged = {folder for folder in update.staged if folder.startswith(f"{name}/")}
             self._superseded[name] = (earlier | staged) - table.writes()
 
+    def _is_in_catalog(self, name: str, own: Table | View) -> bool:
+        readable = self.catalog_name(own.source) if isinstance(own, View) else own.data_format == "parquet"
+        return bool(readable and self.catalog_name(name))
+
     def _register(self, name: str, snapshot: Snapshot, earlier: Table | View | None = None) -> None:
         own, qualified = snapshot.tables[name], self.catalog_name(name)
-        if qualified and isinstance(own, View) and (source := self.catalog_name(own.source)):
+        if not self._is_in_catalog(name, own):
+            return
+        if isinstance(own, View):
             self._register(own.source, snapshot)
-            query = f"SELECT {', '.join(own.expressions)} FROM {source} WHERE {own.condition}"
+            query = f"SELECT {', '.join(own.expressions)} FROM {self.catalog_name(own.source)} WHERE {own.condition}"
             point_view(self.spark, qualified, query)
-        elif qualified and isinstance(own, Table) and own.data_format == "parquet":
+        else:
             shown = earlier.files(self.root, name) if isinstance(earlier, Table) else None
             point_table(self.spark, qualified, own.files(self.root, name), shown)

@@ -67,6 +67,41 @@ def test_a_table_of_someone_else_keeps_its_name_and_its_files(spark, tmp_path):
     assert spark.table("shared.numbers").count() == 2
 
 
+@pytest.mark.parametrize("taken", ["numbers", "doubles"])
+def test_a_view_of_someone_else_stops_the_whole_update_before_it_is_published(spark, tmp_path, taken):
+    database = f"shared_{taken}"
+    warehouse = Warehouse(spark, str(tmp_path), database)
+    publish_table(warehouse, "first", spark.range(1))
+    spark.sql(f"CREATE VIEW {database}.{taken} AS SELECT 'theirs' AS owner")
+
+    def publish(into: Warehouse) -> None:
+        with into.update() as update:
+            update.replace("first", spark.range(2))
+            update.replace("numbers", spark.range(5))
+            update.define("doubles", View("numbers", ["2 * id AS twice"]))
+
+    with pytest.raises(ValueError, match=f"{taken} was not published by spendlink"):
+        publish(warehouse)
+    assert rows_of(warehouse.read("first")) == rows_of(spark.table(f"{database}.first")) == [(0,)]
+    assert list(warehouse.snapshot().tables) == ["first"] and warehouse.unused_folders() == []
+
+    publish(Warehouse(spark, str(tmp_path)))
+    with pytest.raises(ValueError, match=f"{taken} was not published by spendlink"):
+        warehouse.register()
+    assert rows_of(spark.table(f"{database}.{taken}")) == [("theirs",)]
+
+
+def test_wildcards_in_the_name_of_a_warehouse_are_plain_characters(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "sales [eu]"), "bracketed")
+    for load in range(2):
+        with warehouse.update() as update:
+            update.append("flat", spark.range(load, load + 1))
+            update.append("parted", spark.range(load, load + 1).selectExpr("id", "id AS day"), "day")
+        for name in ("flat", "parted"):
+            expected = [(n,) for n in range(load + 1)]
+            assert rows_of(warehouse.read(name), "id") == rows_of(spark.table(f"bracketed.{name}"), "id") == expected
+
+
 def test_the_lasting_root_is_a_setting_and_by_default_in_sparks_warehouse(spark):
     assert lasting_root(spark, "shop") == spark.conf.get("spark.sql.warehouse.dir") + "/spendlink/shop"
     with session_settings(spark, {ROOT_SETTING: "hdfs:///analytics/"}):

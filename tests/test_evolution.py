@@ -119,3 +119,18 @@ def test_matching_again_with_cents_keeps_them_in_the_table_the_staging_view_and_
     assert rows_of(spark.table("with_cents.ownership_penetration"), "total_spend") == [(Decimal("25.50"),)]
     with pytest.raises(LossyChange), warehouse.update() as update:
         refresh.write_matches(update, whole.withColumn("spend", F.lit(0.1)), accounts)
+
+
+def test_a_column_that_starts_with_only_nulls_takes_the_first_type_it_is_given(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "untyped")
+
+    def add(number: int, note: str) -> list:
+        return add_load(warehouse, "notes", number, spark.sql(f"SELECT {number} AS id, {note} AS note"))
+
+    assert add(1, "NULL") == []
+    assert rows_of(warehouse.read("notes"), "id", "note") == [(1, None)]
+    assert add(2, "'paid'") == add(3, "NULL") == []
+    assert add(4, "7") == [("note", "string", "int")]
+    for table in (warehouse.read("notes"), spark.table("untyped.notes")):
+        assert table.dtypes[:2] == [("id", "int"), ("note", "string")]
+        assert rows_of(table, "id", "note") == [(1, None), (2, "paid"), (3, None)]
