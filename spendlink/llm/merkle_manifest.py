@@ -99,6 +99,22 @@ def audit_rows(rows: DataFrame, manifest: DataFrame, root: str, fields: Sequence
     return found.selectExpr(*map(quoted, rows.drop("verified").columns), f"{proven} IS NOT NULL AS verified")
 
 
+def row_differences(
+    rows: DataFrame, manifest: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, key: str = "doc_id"
+) -> DataFrame:
+    """Each ``row_key`` and ``leaf`` of which the copies ``found`` in ``rows`` are not those ``listed`` in the manifest.
+
+    Proofs vouch only for the rows that are there; this also shows the ones that were removed or repeated. A changed
+    row appears twice, under its old leaf and its new one. Null keys are equal, and intact rows give an empty result.
+    The manifest is trusted here. Copies are counted before the shuffle, and texts stay out of it.
+    """
+    leaf = leaf_hash(list(map(quoted, fields)))
+    listed = manifest.select(*named(row_key=quoted(key), leaf="leaf", listed="1", found="0"))
+    found = rows.select(*named(row_key=quoted(key), leaf=leaf, listed="0", found="1"))
+    copies = listed.union(found).groupBy("row_key", "leaf").agg(*named(listed="sum(listed)", found="sum(found)"))
+    return copies.where("listed != found")
+
+
 @dataclass(frozen=True)
 class _Forest:
     """The levels of some trees, from the leaves up.

@@ -1,6 +1,7 @@
 """The manifest equals a tree built in memory, and its proofs expose every change."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlink.llm import queries
 from spendlink.llm.documents import SCHEMAS
-from spendlink.llm.merkle_manifest import audit_rows, build_manifest, verify_proofs
+from spendlink.llm.merkle_manifest import audit_rows, build_manifest, row_differences, verify_proofs
 from spendlink.sources.checkpoints import scratch_table
 from tests.helpers import frame, plan_of, rows_of
 from tests.llm import plain_merkle
@@ -73,3 +74,18 @@ def test_one_language_of_equal_rows_is_spread_over_the_tasks_without_python(spar
     assert not re.search("Python|Arrow|Window|Cartesian", plan_of(manifest))
     sizes = [count for _, count in rows_of(manifest.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 5_000 and max(sizes) < 1_000
+
+
+def test_removed_repeated_changed_and_added_rows_differ_from_the_manifest(spark):
+    schema, fields = "doc_id long, lang string, text string, leaf string", ("doc_id", "text")
+    kept, twice, unnamed = (1, "en", "kept", "x"), (2, None, None, "x"), (None, "de", "", None)
+    released = spark.createDataFrame([kept, twice, twice, unnamed, (3, "en", "old", "x")], schema)
+    manifest = build_manifest(released, fields)
+
+    def differences(rows) -> Counter:
+        return Counter(map(tuple, row_differences(rows, manifest, fields).drop("leaf").collect()))
+
+    assert not differences(released)
+    later = spark.createDataFrame([kept, kept, twice, (3, "en", "new", "x"), (4, "en", "added", "x")], schema)
+    assert differences(later) == Counter([(1, 1, 2), (2, 2, 1), (None, 1, 0), (3, 1, 0), (3, 0, 1), (4, 0, 1)])
+    assert differences(released.limit(0)) == Counter([(1, 1, 0), (2, 2, 0), (None, 1, 0), (3, 1, 0)])
