@@ -75,7 +75,8 @@ class Table:
         if self.partition_by in self.columns.names and len(folders) == len(self.folders):
             partitions = {value: f"{root}/{folder}" for value, (folder,) in self.folders.items()}
             return TableFiles(self.columns, f"{root}/{name}", self.partition_by, partitions)
-        location = "{" + ",".join(folders) + "}" if len(folders) > 1 else next(iter(folders), f"{name}/empty")
+        choices = (re.sub("[,}]", r"\\\g<0>", folder) for folder in folders)
+        location = "{" + ",".join(choices) + "}" if len(folders) > 1 else next(iter(folders), f"{name}/empty")
         return TableFiles(self.columns, f"{escape_glob(root)}/{location}")
 
 

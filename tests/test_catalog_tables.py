@@ -102,6 +102,15 @@ def test_wildcards_in_the_name_of_a_warehouse_are_plain_characters(spark, tmp_pa
             assert rows_of(warehouse.read(name), "id") == rows_of(spark.table(f"bracketed.{name}"), "id") == expected
 
 
+def test_a_partition_of_several_folders_may_have_commas_and_braces_in_its_value(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "punctuated")
+    rows = [(1, "Velmo, East"), (2, "{west}")]
+    for _ in range(2):
+        with warehouse.update() as update:
+            update.append("sales", frame(spark, "n int, place string", rows), "place")
+    assert rows_of(warehouse.read("sales")) == rows_of(spark.table("punctuated.sales")) == sorted(2 * rows)
+
+
 def test_the_lasting_root_is_a_setting_and_by_default_in_sparks_warehouse(spark):
     assert lasting_root(spark, "shop") == spark.conf.get("spark.sql.warehouse.dir") + "/spendlink/shop"
     with session_settings(spark, {ROOT_SETTING: "hdfs:///analytics/"}):
