@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame
 
 from spendlink.functions.expressions import named, quoted
 from spendlink.matching.blocks import NAME, PAIR, account_names, distinct_names
-from spendlink.matching.buckets import Tolerance
-from spendlink.matching.candidates import CompanyIndex
 from spendlink.matching.fuzzy import fuzzy_match
-from spendlink.matching.lookalikes import linkable_names
+from spendlink.matching.screening import screened_names
 from spendlink.matching.semantic import PairScorer, link_neighbors, retrieve
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.matching.vectors import VectorSource
 from spendlink.operators.enrichment import normalize_market
 from spendlink.operators.joins import lookup
 from spendlink.operators.presentation import stack
-from spendlink.session import at_once
 from spendlink.sources.checkpoints import checkpoint, checkpoint_all
 
 
@@ -42,16 +39,12 @@ def link_names(
 ) -> DataFrame:
     """At most one link per market and merchant name: by spelling, and by vector search for the names left over.
 
-    Both passes validate their links, so neither is given the names that validate with no company at all.
+    Both passes validate their links, so one run of ``screened_names`` serves the two.
     """
     names, companies = match_sides(transactions, accounts)
-    linkable, index = at_once(
-        names.sparkSession,
-        lambda: checkpoint(linkable_names(names, companies, settings.jaccard_threshold)),
-        lambda: CompanyIndex.build(companies, Tolerance.for_score(settings.fuzzy_threshold)),
-    )
-    fuzzy = checkpoint(fuzzy_match(linkable, index, settings))
-    neighbors = retrieve(unmatched_names(linkable, fuzzy), companies, vectors, settings, scorer)
+    names = screened_names(names, companies, vectors, settings.jaccard_threshold)
+    fuzzy = checkpoint(fuzzy_match(names, companies, settings))
+    neighbors = retrieve(unmatched_names(names, fuzzy), companies, vectors, settings, scorer)
     return combine_links(fuzzy, link_neighbors(neighbors, companies, settings, scorer))
 
 

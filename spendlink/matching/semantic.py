@@ -10,13 +10,12 @@ from pyspark.sql.types import DoubleType
 
 from spendlink.functions.names import clean_name
 from spendlink.matching.blocks import NAME, PAIR, restrict_to_shared_markets, with_crm_id
-from spendlink.matching.lookalikes import linkable_names
 from spendlink.matching.neighbors import approx_knn_join, knn_join
 from spendlink.matching.pairs import validate_pairs
+from spendlink.matching.screening import screened_names
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.matching.vectors import VectorSource
 from spendlink.operators.ordering import best_per_group
-from spendlink.sources.checkpoints import checkpoint
 
 # Loads a model and returns a function from arrays of clean merchant and company names to one score per pair.
 PairScorer = Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -107,8 +106,8 @@ def semantic_match(
 ) -> DataFrame:
     """Link names by vector search. Unlike in the spelling pass, an invalid favorite gives way to the next.
 
-    Most names pass validation with no company at all. They are screened out first, which loses no link and spares
-    them to the encoder and to the search.
+    Most names pass validation with no company at all. ``screened_names`` keeps them from an encoder and from the
+    search of a large market, which loses no link.
     """
-    names = checkpoint(linkable_names(names, companies, settings.jaccard_threshold))
+    names = screened_names(names, companies, vectors, settings.jaccard_threshold)
     return link_neighbors(retrieve(names, companies, vectors, settings, scorer), companies, settings, scorer)

@@ -29,6 +29,7 @@ class Limits:
     hot_key_rows: int = 1_000_000
     pairs_per_task: int = 20_000_000
     partition_bytes: int = 8 * 2**20
+    unscreened_companies: int = 32_768
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":

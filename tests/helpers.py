@@ -28,6 +28,7 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spendlink.hot_key_rows": "20",
     "spendlink.pairs_per_task": "30",
+    "spendlink.unscreened_companies": "0",
 }
 
 

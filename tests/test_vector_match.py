@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from spendlink.matching import neighbors, pivots, pretrained, semantic
 from spendlink.matching.neighbors import approx_knn_join, knn_join
 from spendlink.matching.resolve import link_names
+from spendlink.matching.screening import screened_names
 from spendlink.matching.semantic import rerank_pairs, semantic_match
 from spendlink.matching.settings import MatchSettings
 from spendlink.matching.vectors import embed_names, unit_rows
@@ -155,10 +156,33 @@ def test_exactly_the_names_that_can_be_linked_reach_the_search_of_stored_vectors
                   FROM market_pairs JOIN {} USING (merchant_name, company_name) WHERE rule IS NOT NULL"""
     searched = []
     monkeypatch.setattr(semantic, "knn_join", lambda *given: searched.append(given[0]) or knn_join(*given))
-    assert_same(semantic_match(names, companies, inputs.vectors()), model.table("semantic_match"))
+    with session_settings(spark, {"spendlink.unscreened_companies": "0"}):
+        assert_same(semantic_match(names, companies, inputs.vectors()), model.table("semantic_match"))
     assert_same(searched[0], model.table("judged_pairs", linkable))
 
 
+def test_stored_vectors_are_screened_in_large_markets_and_an_encoder_in_all(spark):
+    merchants = [(market, name) for market in ("LARGE", "SMALL") for name in ("VELMO", "Stranger")]
+    names = frame(spark, "market string, merchant_name string", merchants)
+    accounts = [("LARGE", "Velmo"), ("LARGE", "Quarn"), ("SMALL", "Velmo")]
+    companies = frame(spark, "market string, company_name string", accounts)
+    stored = frame(spark, "raw_name string, embedding array<float>", [])
+    with session_settings(spark, {"spendlink.unscreened_companies": "1"}):
+        searched, encoded = (rows_of(screened_names(names, companies, vectors, 0.6)) for vectors in (stored, None))
+    assert searched == [("LARGE", "VELMO"), ("SMALL", "Stranger"), ("SMALL", "VELMO")]
+    assert encoded == [("LARGE", "VELMO"), ("SMALL", "VELMO")]
+
+
+@pytest.mark.parametrize("screened_markets", [0, 3, None])
+def test_links_are_the_same_however_many_markets_are_screened(spark, data_dir, screened_markets):
+    inputs = Inputs(spark, str(data_dir / "sf0.01"))
+    sizes = sorted((size for _, size in rows_of(inputs.match_sides()[1].groupBy("market").count())), reverse=True)
+    limit = 0 if screened_markets is None else sizes[screened_markets]
+    with session_settings(spark, {"spendlink.unscreened_companies": str(limit)}):
+        links = link_names(inputs.transactions(), inputs.accounts(), inputs.vectors())
+    assert_same(links, sql_model(inputs.folder).table("name_links"))
+
+
 def test_an_invalid_favorite_gives_way_but_only_within_the_nearest(spark):
     inputs = search_inputs(spark, {"VELMO": [1, 0]}, {"Unrelated": [1, 0], "Velmo": [1, 0.2]})
     assert rows_of(semantic_match(*inputs), "company_name", "crm_id") == [("Velmo", "id Velmo")]
