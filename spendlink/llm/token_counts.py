@@ -26,7 +26,7 @@ from spendlink.llm.token_ids import cut_words, is_word_wise_byte_level
 # SentencePiece writes a space as this character, and reads this character as a space.
 SPACE_MARK = "▁"
 _NO_MERGE = 2**30
-# A run whose merges all have one rank, as spaces do in SentencePiece, merges only at its start and so stays long.
+# A run whose merges all have one rank merges only at its start, and so stays long unless it was cut beforehand.
 _STEPS_TO_FALL_APART, _LONG_RUN = 128, 1_024
 
 
@@ -57,6 +57,12 @@ class PieceCounter:
         halves = ((piece[:cut], piece[cut:], rank_of[n]) for piece, n in ids.items() for cut in range(1, len(piece)))
         self._table = MergeTable.of(ids, (merge for merge in halves if merge[0] in ids and merge[1] in ids))
 
+        self._longest = max(map(len, ids))
+        blanks = {len(piece): rank_of[n] for piece, n in ids.items() if re.fullmatch("  +", piece)}
+        widest, repeats = max(blanks, default=1), self._longest + 1
+        is_periodic = self._table.totals(pa.array([" " * widest * repeats]), np.arange(2))[0] == repeats
+        self._period = widest if is_periodic and len(set(blanks.values())) == 1 else None
+
         probe = "  Tokenization of ﬁne  2048\tcafés \U0010fffd\n"
         spans_words = any(re.search("[^ ] ", piece) for piece in ids)
         if spans_words or self.count(pa.array([probe]))[0] != len(model.encode(probe)):
@@ -69,9 +75,25 @@ class PieceCounter:
         # No piece has a space after another character, so no merge crosses such a place.
         is_cut = np.concatenate([[True], (data[1:] == 32) & (data[:-1] != 32), [True]])
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._with_cuts_between_spaces(data, np.flatnonzero(is_cut))
         return np.where(np.diff(bounds) > 1, self._table.totals(cut_at(data, cuts), np.searchsorted(cuts, bounds)), 0)
 
+    def _with_cuts_between_spaces(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Add the places where a token is certain to end within the spaces that a pre-token starts with.
+
+        Merges of one rank go from left to right, so a run becomes the longest blank piece again and again. That holds
+        until two pieces before its end, from where the word after it may have a say.
+        """
+        if not self._period:
+            return cuts
+        sizes, margin = np.diff(cuts), 2 * self._longest
+        long = np.flatnonzero(sizes >= margin + self._period)
+        words = pc.binary_length(pc.utf8_ltrim(cut_at(data, cuts).take(long), " ")).to_numpy()
+        offsets = offsets_of(np.maximum(sizes[long] - words - margin, 0) // self._period)
+        owners = owners_of(offsets)
+        places = cuts[long[owners]] + self._period * (np.arange(1, len(owners) + 1) - offsets[owners])
+        return np.insert(cuts, long[owners] + 1, places)
+
 
 class ByteCounter:
     """Counts as a byte-level BPE with the standard split pattern, no normalizer and no leading space."""

@@ -188,3 +188,20 @@ def test_groups_have_equal_cardinality_and_round_up():
     sizes, demand = linear_groups({9: 1, 8: 3, 7: 1, 6: 2, 5: 2}, 3)
     assert (sizes.tolist(), demand.tolist()) == ([9, 8, 6], [3, 3, 3])
     assert sum(times for _, times in best_configurations(sizes, demand * 100, 23)) == 300
+
+
+def test_runs_of_spaces_of_any_length_stay_in_the_arrays(monkeypatch):
+    model_file = tokenizer_file("piece_bpe_32k.model")
+    counter, library = PieceCounter(model_file), sentencepiece.SentencePieceProcessor(model_file=model_file)
+    monkeypatch.setattr(token_counts, "_finish_alone", lambda *_: pytest.fail("A run left the arrays."))
+    runs = [" " * length for length in (*range(200), 1_023, 5_000, 200_001)] + [" ▁" * 700]
+    texts = [before + run + after for run in runs for before in ("", "é") for after in ("", "the", "=" * 70, "\n  x")]
+    assert counter.count(pa.array(texts)).tolist() == [len(ids) for ids in library.encode(texts)]
+
+
+def test_an_uncut_run_of_one_rank_is_finished_by_the_same_merges():
+    ids = {"a" * length: length for length in range(1, 6)}
+    table = token_counts.MergeTable.of(ids, [(left, right, 0) for left in ids for right in ids if left + right in ids])
+    lengths = [7, 1_000, 5_001, 20_000]
+    found = table.totals(pa.array(["a" * length for length in lengths]), np.arange(len(lengths) + 1))
+    assert found.tolist() == [-(-length // 5) for length in lengths]
