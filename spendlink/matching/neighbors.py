@@ -8,7 +8,7 @@ the approximate search is the one whose work is certain to grow far less than th
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,20 +16,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from spendlink.functions.expressions import named
 from spendlink.matching.blocks import NAME, PAIR, both_sides
 from spendlink.matching.pivots import cosine_floor, rounding_margin, with_columns
 from spendlink.matching.settings import DEFAULT_SETTINGS
+from spendlink.matching.tiles import Ranked, Tile, slices
 from spendlink.matching.vectors import VectorSource, unit_rows, with_vectors
 from spendlink.operators.joins import Lookup, lookup, saved_with_size, spread
 from spendlink.operators.ordering import top_k_per_group
 from spendlink.sources.checkpoints import checkpoint
 
 TILE_ROWS = 32_768
+# Only those who share a cell are compared, so a tile of the approximate search needs more rows for as much work.
+CELL_TILE_ROWS = 2 * TILE_ROWS
 _LEAST_NAMES_PER_TILE = 1_500
 _NAMES_PER_STEP = 128
+_PAIRS_PER_STEP = 2**16
+_PRODUCTS_PER_STEP = 2**20
 _COMPANIES_PER_CLUSTER = 128
 _CLUSTERING_PASSES = 2
 _COMPANIES_PER_CELL = 512
@@ -53,9 +58,13 @@ def knn_join(
     sides = both_sides(names, companies)
     tiling, size = saved_with_size(_tiling(sides, ["market"], tile_rows))
     points = Lookup(tiling, ["market"], size).join(with_vectors(sides, "name", vectors), "inner")
+
+    def nearest(tile: pa.Table) -> pa.Table:
+        return _nearest_in_tile(tile, k, min_cosine, keep_nearest=True)
+
     if tiling.where("company_tiles > 1").isEmpty():
-        return _search(points, ["market"], k, min_cosine, keep_nearest=True)
-    found = _search(_by_column(points, k, min_cosine), ["market", "column"], k, min_cosine, keep_nearest=True)
+        return _search(points, ["market"], nearest)
+    found = _search(_by_column(points, k, min_cosine), ["market", "column"], nearest)
     return _merge(found, k).where(f"neighbor_rank = 1 OR cosine >= {min_cosine}D")
 
 
@@ -65,6 +74,7 @@ def approx_knn_join(
     vectors: VectorSource | None = None,
     k: int = DEFAULT_SETTINGS.neighbors,
     min_cosine: float = 0.5,
+    tile_rows: int = CELL_TILE_ROWS,
 ) -> DataFrame:
     """Up to ``k`` companies of each name that reach ``min_cosine``, with their true cosines.
 
@@ -72,21 +82,30 @@ def approx_knn_join(
     points to most. Two vectors at a cosine of 0.7 share a cell about 98 times in 100, and nearer ones more often
     still. The sets grow with the market, so that a cell holds some 500 companies at any size, and the work per name
     grows with less than the 0.4th power of the companies.
+
+    A vector travels to its tile once, with the list of its cells, and these are formed there. Only a market so large
+    that its grid of tiles would copy a vector more often than it has cells is shuffled by cell. The rows are the same.
     """
     sides = both_sides(names, companies)
     needed = f"pow(count(*) * {_PROBES / _COMPANIES_PER_CELL}D, {1 / (2 - _PROBE_GROWTH)}D)"
-    directions = companies.groupBy("market").agg(*named(directions=f"3 + int(ceil({needed}))"))
-    assign = F.pandas_udf(_nearest_cells, ArrayType(LongType()))
-    points = lookup(with_vectors(sides, "name", vectors), directions, ["market"], "inner")
+    sized = named(directions=f"3 + int(ceil({needed}))", grid_copies=f"2 * ceil(count(*) / {tile_rows})")
+    assign = F.pandas_udf(_nearest_cells, ArrayType(IntegerType()))
+    points = lookup(with_vectors(sides, "name", vectors), companies.groupBy("market").agg(*sized), ["market"], "inner")
     placed = checkpoint(spread(points, "name").withColumn("cells", assign("embedding", "directions")))
-    by_cell, block = placed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell"), ["market", "cell"]
-    tiled = lookup(by_cell, _tiling(by_cell, block, TILE_ROWS), block, "inner", rescan=True)
-    found = _search(tiled, block, k, min_cosine, keep_nearest=False)
-    return _merge(found.groupBy(*PAIR).agg(*named(cosine="max(cosine)")), k)
+    routed = placed.selectExpr("*", "explode(IF(grid_copies > size(cells), cells, array(-1))) AS cell")
+    routed, block = routed.withColumn("cells", F.expr("IF(cell < 0, cells, array(cell))")), ["market", "cell"]
+    tiled = lookup(routed, _tiling(routed, block, tile_rows, names_per_company=1), block, "inner", rescan=True)
+    is_whole = F.expr("cell < 0 AND company_tiles = 1")
+    final, partial = (
+        _search(tiled.where(part), block, lambda tile: _nearest_in_cells(tile, k, min_cosine), "cells")
+        for part in (is_whole, ~is_whole)
+    )
+    return final.union(_merge(partial.repartition(*NAME).groupBy(*PAIR).agg(*named(cosine="max(cosine)")), k))
 
 
-def _tiling(sides: DataFrame, block: Sequence[str], tile_rows: int) -> DataFrame:
+def _tiling(sides: DataFrame, block: Sequence[str], tile_rows: int, names_per_company: float = 0.25) -> DataFrame:
     """How many ways each block's names and companies are cut. Few companies are cheap to copy to many tiles."""
+    enough_names = f"greatest(companies * {names_per_company}D, {_LEAST_NAMES_PER_TILE})"
     return (
         sides.groupBy(*block)
         .agg(*named(names="count_if(NOT is_company)", companies="count_if(is_company)"))
@@ -95,7 +114,7 @@ def _tiling(sides: DataFrame, block: Sequence[str], tile_rows: int) -> DataFrame
             *block,
             "companies",
             *named(
-                names_per_tile=f"least(greatest(companies / 4, {_LEAST_NAMES_PER_TILE}), {tile_rows})",
+                names_per_tile=f"least({enough_names}, {tile_rows})",
                 name_tiles="ceil(names / names_per_tile)",
                 company_tiles=f"ceil(companies / {tile_rows})",
             ),
@@ -112,16 +131,15 @@ def _by_column(points: DataFrame, k: int, min_cosine: float) -> DataFrame:
     return lookup(routed, tiling, ["market", "column"], "inner", rescan=True)
 
 
-def _search(points: DataFrame, block: Sequence[str], k: int, min_cosine: float, keep_nearest: bool) -> DataFrame:
+def _search(points: DataFrame, block: Sequence[str], nearest: Callable[[pa.Table], pa.Table], *more: str) -> DataFrame:
     """Send each name along one row of its block's tiles and each company down one column, and search every tile."""
     first_of_row = "pmod(xxhash64(name), name_tiles) * company_tiles"
     row = f"sequence({first_of_row}, {first_of_row} + company_tiles - 1)"
     column = "sequence(pmod(xxhash64(name), company_tiles), name_tiles * company_tiles - 1, company_tiles)"
     tiles = points.selectExpr(
-        *block, "name", "is_company", "embedding", f"explode(IF(is_company, {column}, {row})) AS tile"
+        *block, "name", "is_company", "embedding", *more, f"explode(IF(is_company, {column}, {row})) AS tile"
     )
-    grouped = spread(tiles, *block, "tile").groupBy(*block, "tile")
-    return grouped.applyInArrow(lambda tile: _nearest_in_tile(tile, k, min_cosine, keep_nearest), _NEIGHBORS)
+    return spread(tiles, *block, "tile").groupBy(*block, "tile").applyInArrow(nearest, _NEIGHBORS)
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
@@ -205,6 +223,52 @@ def _nearest_in_tile(tile: pa.Table, k: int, min_cosine: float, keep_nearest: bo
     )
 
 
+def _cell_steps(tile: Tile) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of some names of one cell at a time, with the rows of that cell's companies."""
+    cells, size = pc.list_flatten(tile.rows["cells"]), len(tile.points)
+    members = cells.to_numpy() * np.int64(size)
+    members += tile.order.argsort().astype(np.int32).repeat(pc.list_value_length(tile.rows["cells"]))
+    members.sort()
+    edges = pc.unique(cells).to_numpy()[:, None] * np.int64(size) + [0, tile.count, size]
+    for start, first_name, end in np.searchsorted(members, edges).tolist():
+        if start < first_name:
+            companies, names = members[start:first_name] % size, members[first_name:end] % size
+            for part in slices(len(names), 1 + _PRODUCTS_PER_STEP // len(companies)):
+                yield names[part], companies
+
+
+def _nearest_in_cells(rows: pa.Table, k: int, min_cosine: float) -> pa.Table:
+    """Each name's ``k`` nearest companies that reach ``min_cosine``, among those that share one of its ``cells``.
+
+    Pairs that single precision cannot rule out are gathered, and cut back to each name's best whenever they pile up.
+    """
+    tile, gathered, fresh = Tile(rows), [np.empty(0, int)], 0
+    floors, margin = np.full(len(rows), min_cosine, np.float32), rounding_margin(tile.points)
+
+    def best() -> Iterator[Ranked]:
+        pairs = np.concatenate(gathered)
+        del gathered[1:]
+        pairs.sort()
+        first_of_name = pairs[_PAIRS_PER_STEP::_PAIRS_PER_STEP] // len(rows) * len(rows)
+        for part in np.split(pairs, np.searchsorted(pairs, first_of_name)):
+            yield tile.best(*np.divmod(part[np.diff(part, prepend=-1) > 0], len(rows)), k, min_cosine, False)
+
+    for names, companies in _cell_steps(tile):
+        cosines = tile.points[names] @ tile.points[companies].T
+        is_near = cosines >= floors[names, None] - margin
+        if np.count_nonzero(is_near) > 2 * k * len(names):
+            is_near &= cosines >= cosine_floor(cosines, k, min_cosine, keep_nearest=False)[:, None] - margin
+        own, other = np.divmod(np.flatnonzero(is_near), len(companies))
+        gathered.append(names[own] * len(rows) + companies[other])
+        fresh += len(own)
+        if fresh > k * len(rows):
+            for own, other, ranks, exact in best():
+                floors[own[ranks == k]] = exact[ranks == k]
+                gathered.append(own * len(rows) + other)
+            fresh = 0
+    return tile.listed(best())
+
+
 def _nearest_cells(embeddings: pd.Series, direction_counts: pd.Series) -> pd.Series:
     chosen = np.empty(len(embeddings), object)
     for count in set(direction_counts.tolist()):
