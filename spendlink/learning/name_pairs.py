@@ -1,16 +1,17 @@
 """Learn from people's verdicts when two names mean one firm, in place of hand-set weights and thresholds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlink.functions.expressions import named, quoted
-from spendlink.functions.names import character_grams, word_overlap, word_set
+from spendlink.functions.names import character_grams, clean_name, word_set
 from spendlink.learning import logistic
 from spendlink.matching.blocks import COMPANY, NAME, PAIR, with_crm_id
 from spendlink.matching.buckets import Tolerance
 from spendlink.matching.candidates import block_candidates
 from spendlink.matching.neighbors import approx_knn_join, knn_join
-from spendlink.matching.pairs import with_clean_names
 from spendlink.matching.settings import MatchSettings
 from spendlink.matching.vectors import VectorSource
 from spendlink.operators.joins import spread
@@ -32,10 +33,10 @@ _FEATURES = (
     "merchant_name = company_name AND left_clean != ''",
     "left_solid = right_solid AND left_solid != ''",
     "left_solid = '' OR right_solid = ''",
-    f"IF(left_clean = '', 0, {word_overlap('left_words', 'right_words')})",
-    _covered("left_words", "right_words"),
-    _covered("left_grams", "right_grams"),
-    _covered("right_grams", "left_grams"),
+    "try_divide(shared_words, size(left_words) + size(right_words) - shared_words)",
+    "try_divide(shared_words, size(left_words))",
+    "try_divide(shared_grams, size(left_grams))",
+    "try_divide(shared_grams, size(right_grams))",
     _covered(f"array_distinct({character_grams('right_brand', 3)})", "left_grams"),
     _closeness("left_solid", "right_solid"),
     _closeness("left_bones", "right_bones"),
@@ -44,23 +45,31 @@ _FEATURES = (
     "length(left_bones) > 3 AND contains(right_bones, left_bones)",
     "length(right_bones) > 3 AND contains(left_bones, right_bones)",
     # The same brand in another trade is usually another firm.
-    f"""left_brand = right_brand
-        AND greatest({_covered("left_grams", "right_grams")}, {_covered("right_grams", "left_grams")}) < 0.75""",
+    """left_brand = right_brand
+        AND greatest(try_divide(shared_grams, size(left_grams)), try_divide(shared_grams, size(right_grams))) < 0.75""",
 )
 
 
+def _with_forms(rows: DataFrame, side: str, name: str) -> DataFrame:
+    forms = {
+        f"{side}_words": word_set(f"{side}_clean"),
+        f"{side}_brand": f"regexp_extract({side}_clean, '^(?:the )?([^ ]*)', 1)",
+        f"{side}_solid": f"replace({side}_clean, ' ', '')",
+        f"{side}_bones": f"translate({side}_solid, 'aeiou', '')",
+        f"{side}_grams": f"array_except({character_grams(f'{side}_solid', 3)}, array(''))",
+    }
+    return rows.selectExpr("*", f"{clean_name(name)} AS {side}_clean").select("*", *named(**forms))
+
+
+def _compared(pairs: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns and the ``features`` of pairs that already have the forms of their merchant name."""
+    shared = {f"shared_{part}": f"size(array_intersect(left_{part}, right_{part}))" for part in ("words", "grams")}
+    described = _with_forms(pairs, "right", "company_name").select("*", *named(**shared))
+    return described.select(*map(quoted, kept), logistic.feature_array(_FEATURES))
+
+
 def _with_features(pairs: DataFrame) -> DataFrame:
-    forms = {}
-    for side in ("left", "right"):
-        forms |= {
-            f"{side}_words": word_set(f"{side}_clean"),
-            f"{side}_brand": f"regexp_extract({side}_clean, '^(?:the )?([^ ]*)', 1)",
-            f"{side}_solid": f"replace({side}_clean, ' ', '')",
-            f"{side}_bones": f"translate({side}_solid, 'aeiou', '')",
-            f"{side}_grams": f"array_except({character_grams(f'{side}_solid', 3)}, array(''))",
-        }
-    described = with_clean_names(pairs).select("*", *named(**forms))
-    return described.select(*map(quoted, pairs.columns), logistic.feature_array(_FEATURES))
+    return _compared(_with_forms(pairs, "left", "merchant_name"), pairs.columns)
 
 
 def train_pair_scorer(reviews: DataFrame, path: str) -> logistic.Model:
@@ -96,13 +105,18 @@ def plausible_pairs(
         lambda: block_candidates(names, companies.select(*COMPANY), Tolerance.for_score(settings.fuzzy_threshold)),
         lambda: search(names, companies, vectors, settings.neighbors, min_cosine).select(*PAIR),
     )
-    return spread(by_vector.union(by_spelling), *PAIR).distinct()
+    # Dealt out by name, the pairs need no further shuffle for the choice of each name's best.
+    return spread(by_vector.union(by_spelling), *NAME).distinct()
 
 
 def learned_name_match(
     names: DataFrame, companies: DataFrame, pairs: DataFrame, model: logistic.Model, min_probability: float = 0.5
 ) -> DataFrame:
     """Every name with the most probable company among its ``pairs``, or with nulls if none is probable enough."""
-    best = best_per_group(score_pairs(pairs, model), NAME, [F.desc("match_probability"), "company_name"])
+    # A merchant name is taken apart once, and not again for each of its companies.
+    listed = pairs.groupBy(*NAME).agg(*named(company_names="collect_list(company_name)"))
+    described = _with_forms(listed, "left", "merchant_name").withColumn("company_name", F.explode("company_names"))
+    scored = logistic.with_probability(_compared(described, PAIR), model, "match_probability")
+    best = best_per_group(scored, NAME, [F.desc("match_probability"), "company_name"])
     links = with_crm_id(best.where(f"match_probability >= {min_probability}D"), companies)
     return names.join(links, list(NAME), "left").select(*PAIR, "crm_id", "match_probability")
