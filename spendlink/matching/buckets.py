@@ -24,25 +24,20 @@ the join, most pairs that share a bucket by chance. The rest are scored on their
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from string import ascii_letters
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendlink.functions import spelling
 from spendlink.functions.expressions import named
 from spendlink.functions.names import character_grams, words
-from spendlink.operators.presentation import union_all
+from spendlink.matching.letters import MOST_EDITS, Forms
+from spendlink.operators.joins import Limits, Lookup, Size
 
 # Scores are compared at six decimals, so a slightly lower one may still count as reaching a threshold.
 _SCORE_PRECISION = 1e-6
 
-# Dealing letters out in this order makes the groups about equally full. Any order gives the same result.
-_LETTERS_BY_FREQUENCY = "eaoirnstlmudchkvbpgfyzwxjq"
-_MOST_EDITS_BY_LETTERS = 14
-# Beyond this many edits, the second deal is into fewer groups of which one is untouched, to split a bucket fewer ways.
-_MOST_EDITS_SPLIT_BY_PAIRS = 6
-
 # A run that no more companies have is as good as any, and letters that no more companies share are not split.
 _RARE_UP_TO = 3
 _UNCROWDED_UP_TO = 4
@@ -50,11 +45,11 @@ _UNCROWDED_UP_TO = 4
 # The lengths of the runs by which contained text is sought; a name seeks the widest that fit.
 _RUN_WIDTHS = (1, 3, 6)
 
-_NAME = ("id", "size")
-_CHOICE = (*_NAME, "low", "high", "spare", "buckets")
+_NAMES_PER_STEP = 4_096
+_CHOICE = "id long, size int, low long, high long, spare double, buckets array<long>"
 
-# Adds to each row the ``uses`` of its ``bucket``, or null unless it is among the ``common_buckets``.
-WithUses = Callable[[DataFrame], DataFrame]
+# Gives the ``uses`` of each bucket, or 0 unless it is among the ``common_buckets``.
+Uses = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -98,7 +93,7 @@ class Tolerance:
 def profiles(names: DataFrame, is_company: bool, tolerance: Tolerance) -> DataFrame:
     """Replace each ``market`` and ``name`` by what the buckets and fingerprints of that name are made from.
 
-    ``letters`` has the name's forms, each with the buckets of its first deal. ``offers`` lists the buckets of its
+    ``forms`` has the texts whose letters are dealt into groups. ``offers`` lists the buckets of the name's
     runs. Of the ``options`` of each of its ``wants``, it must seek some whose weights add up to more than ``may_miss``.
     ``pair_bits`` marks the pairs of neighboring letters within words, of which one edit removes at most two.
     """
@@ -112,7 +107,7 @@ def profiles(names: DataFrame, is_company: bool, tolerance: Tolerance) -> DataFr
             *names.drop("market", "name").columns,
             "is_company",
             "size",
-            f"transform(forms, form -> {_first_deal()}) AS letters",
+            "forms",
             f"aggregate({letter_pairs}, 0L, (bits, pair) -> bits | shiftleft(1L, hash(pair) & 63)) AS pair_bits",
             f"concat({', '.join(wants)}) AS wants",
             f"concat({', '.join(offers)}) AS offers",
@@ -123,18 +118,34 @@ def profiles(names: DataFrame, is_company: bool, tolerance: Tolerance) -> DataFr
 def common_buckets(companies: DataFrame) -> DataFrame:
     """From profiles of companies, each run that is not rare and each crowded letter ``bucket``, with its ``uses``."""
     uses = companies.selectExpr("explode(offers) AS bucket", f"{_RARE_UP_TO} AS allowed")
-    uses = uses.union(companies.selectExpr("explode(flatten(letters.deals).bucket)", str(_UNCROWDED_UP_TO)))
+    uses = uses.union(_first_deal(companies).selectExpr("bucket", str(_UNCROWDED_UP_TO)))
     return uses.groupBy("bucket", "allowed").agg(*named(uses="count(*)")).where("uses > allowed").drop("allowed")
 
 
-def chosen_buckets(saved_profiles: DataFrame, with_uses: WithUses) -> DataFrame:
-    """Lists of the ``buckets`` that each ``id`` goes to, with its ``size`` and the fingerprint that applies to them."""
+def chosen_buckets(saved_profiles: DataFrame, common: DataFrame, size: Size, rescan: bool = True) -> DataFrame:
+    """Lists of the ``buckets`` that each ``id`` goes to, with its ``size`` and the fingerprint that applies to them.
+
+    ``common`` are the ``common_buckets``. If their ``size`` allows a broadcast, nothing is shuffled. Otherwise each
+    name is first joined to those that it needs to know of; see ``Lookup.join`` for ``rescan``.
+    """
+    names, shared = saved_profiles.select("id", "size", "is_company", "pair_bits", "forms", "wants"), None
+    if size.bytes <= Limits.of(names.sparkSession).broadcast_bytes:
+        shared = _uses_among(common.toArrow())
+    else:
+        asked = _first_deal(names).union(names.selectExpr("id", "explode(flatten(wants.options).bucket)"))
+        known = Lookup(common, ["bucket"], size).join(asked, "inner", rescan, sparse=True)
+        names = names.join(known.groupBy("id").agg(*named(common="collect_list(struct(bucket, uses))")), "id", "left")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_steps(batches):
+            uses = shared or _uses_among(pa.Table.from_struct_array(batch["common"].flatten()))
+            lists = pa.concat_tables([*_letter_buckets(batch, uses), _rarest_sought(batch, uses)])
+            yield from lists.combine_chunks().to_batches()
+
     # A run's last bit is flipped where a company is the one that seeks it, so that only wants and offers meet.
-    flipped = "IF({0}, transform({1}, bucket -> bucket ^ 1), {1}) AS buckets"
-    offered = saved_profiles.selectExpr(*_NAME, "pair_bits", flipped.format("NOT is_company", "offers"))
-    sought = _rarest_sought(saved_profiles, with_uses).selectExpr("*", flipped.format("is_company", "taken"))
-    runs = union_all([offered, sought]).selectExpr("*", "pair_bits AS low", "0L AS high")
-    return _letter_buckets(saved_profiles, with_uses).select(*_CHOICE).union(runs.select(*_CHOICE))
+    flipped = "IF(is_company, offers, transform(offers, bucket -> bucket ^ 1))"
+    offered = saved_profiles.selectExpr("id", "size", "pair_bits", "0L", "double(NULL)", flipped)
+    return names.mapInArrow(choose, _CHOICE).union(offered)
 
 
 def _distinct_texts(*texts: str) -> str:
@@ -147,14 +158,21 @@ def _stretch(similarity: float) -> float:
 
 
 def _forms(tolerance: Tolerance) -> str:
-    """The name as written and, with tidy spaces, with and without repeated words. A character's class is one bit."""
-    ranked = f"translate(text, '{_LETTERS_BY_FREQUENCY}{_LETTERS_BY_FREQUENCY.upper()}', '{ascii_letters}')"
-    bits = f"transform(split({ranked}, ''), letter -> shiftleft(1L, ascii(letter) & 63))"
+    """The name as written and, with tidy spaces, with and without repeated words.
+
+    The merchant name's length decides the number of groups, so a company takes part for each length it could meet.
+    """
 
     def described(texts: str, similarity: float, in_order: bool) -> str:
+        stretch = f"{_stretch(similarity)}D"
+        fewest, most = (
+            _edits(f"IF(is_company, {size}, length(text))", stretch)
+            for size in (f"ceil(length(text) / {stretch})", f"floor(length(text) * {stretch})")
+        )
         return f"""transform({texts}, text -> struct(
-            text, length(text) AS size, {in_order} AS in_order, {_stretch(similarity)}D AS stretch,
-            length(text) * {1 - similarity}D AS spare, {bits if in_order else f"sort_array({bits})"} AS bits))"""
+            make_valid_utf8(text) AS text, length(text) AS size, {in_order} AS in_order, {stretch} AS stretch,
+            {fewest} AS fewest, {most} AS most, length(text) * {1 - similarity}D AS spare,
+            xxhash64(market, {in_order}) AS seed))"""
 
     forms = [described("array(name)", tolerance.letters, True)]
     if tolerance.reordered is not None:
@@ -163,49 +181,56 @@ def _forms(tolerance: Tolerance) -> str:
     return f"concat({', '.join(forms)})"
 
 
-def _edits(size: str) -> str:
-    return f"int({size} * (form.stretch - 1))"
+def _edits(size: str, stretch: str = "form.stretch") -> str:
+    return f"int({size} * ({stretch} - 1))"
 
 
-def _groups(count: str, shifted: bool) -> str:
-    """SQL for the masks of so many groups of character classes. Shifting each turn of a deal gives another deal."""
-    deals = [
-        [sum(1 << bit for bit in range(63) if (bit + shifted * (bit // n)) % n == group) for group in range(n)]
-        for n in range(1, _MOST_EDITS_BY_LETTERS + 3)
-    ]
-    return f"element_at(from_json('{deals}', 'array<array<long>>'), {count})"
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, _NAMES_PER_STEP) for start in range(0, len(batch), _NAMES_PER_STEP))
 
 
-def _unions_of_two(groups: str) -> str:
-    return f"flatten(transform({groups}, (one, n) -> transform(slice({groups}, 1, n), other -> one | other)))"
+def _unfolded(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The items of all lists, after the number of the list that each comes from."""
+    return np.arange(len(lists)).repeat(lists.value_lengths()), lists.flatten()
 
 
-def _spelling(bits: str) -> str:
-    return f"mask, filter({bits}, bit -> (bit & mask) != 0)"
+def _uses_among(common: pa.Table) -> Uses:
+    buckets, first = np.unique(common["bucket"].to_numpy(), return_index=True)
+    counts = common["uses"].to_numpy()[first]
 
+    def uses(asked: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(buckets[:-1], asked)
+        return counts[at] * (buckets[at] == asked)
 
-def _first_deal() -> str:
-    """SQL for a form's buckets, and for which classes it has at all (``low``) and an even number of (``high``).
+    return uses if len(buckets) else np.zeros_like
 
-    The merchant name's length decides the number of groups, so a company takes part for each length it could meet.
-    """
-    fewest = f"IF(is_company, {_edits('ceil(form.size / form.stretch)')}, {_edits('form.size')})"
-    most = f"IF(is_company, {_edits('floor(form.size * form.stretch)')}, {_edits('form.size')})"
-    levels = f"filter(sequence({fewest}, {most}), edits -> edits <= {_MOST_EDITS_BY_LETTERS})"
-    deal = f"struct(edits, mask AS first_mask, xxhash64(market, form.in_order, {_spelling('form.bits')}) AS bucket)"
-    deals = f"transform({_unions_of_two(_groups('edits + 2', False))}, mask -> {deal})"
-    seen, odd = (f"aggregate(form.bits, 0L, (a, b) -> a {operator} b)" for operator in "|^")
-    return f"""struct(form.bits AS bits, form.spare AS spare, {seen} AS low, {seen} & ~{odd} AS high,
-                      flatten(transform({levels}, edits -> {deals})) AS deals)"""
+
+def _first_deal(names: DataFrame) -> DataFrame:
+    """Each ``id`` with every ``bucket`` of its first deal."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_steps(batches):
+            for lists in _letter_buckets(batch, np.zeros_like):
+                yield from lists.to_batches()
+
+    return names.select("id", "size", "forms").mapInArrow(deal, _CHOICE).selectExpr("id", "explode(buckets) AS bucket")
 
 
-def _letter_buckets(names: DataFrame, with_uses: WithUses) -> DataFrame:
+def _listed(owners: dict[str, np.ndarray], rows: np.ndarray, buckets: np.ndarray) -> pa.Table:
+    """Each of the ascending ``rows`` of ``owners`` once, with the list of the buckets that stand beside it."""
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    lists = pa.ListArray.from_arrays(np.append(starts, len(rows)), buckets)
+    return pa.table({name: column[rows[starts]] for name, column in owners.items()} | {"buckets": lists})
+
+
+def _letter_buckets(names: pa.RecordBatch, uses: Uses) -> Iterator[pa.Table]:
     """Each bucket of the first deal or, if it is crowded, the parts into which the second deal splits it."""
-    pairs, singles = _unions_of_two(_groups("edits + 2", True)), _groups("edits + 1", True)
-    masks = f"transform(IF(edits <= {_MOST_EDITS_SPLIT_BY_PAIRS}, {pairs}, {singles}), second -> second | first_mask)"
-    parts = f"transform(array_distinct({masks}), mask -> xxhash64(bucket, {_spelling('bits')}))"
-    dealt = names.selectExpr(*_NAME, "inline(letters)").selectExpr("* EXCEPT (deals)", "inline(deals)")
-    return with_uses(dealt).withColumn("buckets", F.expr(f"nvl2(uses, {parts}, array(bucket))"))
+    of_name, described = _unfolded(names["forms"])
+    forms = Forms(described)
+    owners = {column: names[column].to_numpy()[of_name] for column in ("id", "size")}
+    owners |= dict(zip(("low", "high"), forms.fingerprints()), spare=described.field("spare").to_numpy())
+    return (_listed(owners, rows, buckets) for rows, buckets in forms.buckets(uses))
 
 
 def _want(kind: str, runs: str, may_miss: str, spare: str, weight: str = "1") -> str:
@@ -272,23 +297,22 @@ def _long_names(tolerance: Tolerance) -> tuple[str, str]:
     runs = f"array_append(regexp_extract_all(form.text, {cut}, 0), '')"
     edits = _edits("form.size")
     want = _want("long", runs, may_miss=edits, spare=f"2 * {edits}", weight="int(run != '')")
-    wants = f"transform(filter(forms, form -> !is_company AND {edits} > {_MOST_EDITS_BY_LETTERS}), form -> {want})"
-    is_long = f"is_company AND size * {stretch * (stretch - 1)}D > {_MOST_EDITS_BY_LETTERS}"
+    wants = f"transform(filter(forms, form -> !is_company AND {edits} > {MOST_EDITS}), form -> {want})"
+    is_long = f"is_company AND size * {stretch * (stretch - 1)}D > {MOST_EDITS}"
     offer = _offer("long", f"array_append({_all_runs('name', width)}, '')")
     return wants, f"IF({is_long}, {offer}, array())"
 
 
-def _rarest_sought(names: DataFrame, with_uses: WithUses) -> DataFrame:
-    """Of each want's options, the rarest are ``taken``, for as long as all those taken so far might be missing."""
-    carried = *_NAME, "is_company", "pair_bits"
-    options = names.selectExpr(*carried, "posexplode(wants) AS (number, want)").selectExpr(
-        "* EXCEPT (want)", "want.may_miss", "want.spare", "inline(want.options)"
-    )
-    take = "(t, o) -> IF(t.weight <= may_miss, struct(t.weight + o.weight AS weight, t.count + 1 AS count), t)"
-    taken = f"slice(ranked.bucket, 1, aggregate(ranked, struct(0 AS weight, 0 AS count), {take}).count)"
-    return (
-        with_uses(options)
-        .groupBy(*carried, "number", "may_miss", "spare")
-        .agg(*named(ranked="sort_array(collect_list(struct(weight = 0, uses, -weight, bucket, weight)))"))
-        .selectExpr(*carried, "spare", f"array_distinct({taken}) AS taken")
+def _rarest_sought(names: pa.RecordBatch, uses: Uses) -> pa.Table:
+    """Of each want's options, the rarest are taken, for as long as all those taken so far might be missing."""
+    of_name, wants = _unfolded(names["wants"])
+    of_want, options = _unfolded(wants.field("options"))
+    buckets, weights = options.field("bucket").to_numpy(), options.field("weight").to_numpy()
+    order = np.lexsort((buckets, -weights, uses(buckets), weights == 0, of_want))
+    before = weights[order].cumsum() - weights[order]
+    is_taken = before - before[np.searchsorted(of_want, of_want)] <= wants.field("may_miss").to_numpy()[of_want]
+    ids, sizes, bits, is_company = (
+        names[column].to_numpy(zero_copy_only=False)[of_name] for column in ("id", "size", "pair_bits", "is_company")
     )
+    owners = {"id": ids, "size": sizes, "low": bits, "high": 0 * bits, "spare": wants.field("spare").to_numpy()}
+    return _listed(owners, of_want[is_taken], (buckets[order] ^ is_company[of_want])[is_taken])

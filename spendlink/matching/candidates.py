@@ -5,7 +5,6 @@ through the join as integer ids and fingerprints; see ``buckets`` for why no qua
 """
 
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -50,8 +49,7 @@ class CompanyIndex:
         """Index distinct rows of ``market`` and ``company_name``."""
         profiles, size = profile_names(companies, "company_name", tolerance)
         frequencies = Measured(*saved_with_size(buckets.common_buckets(profiles)))
-        common = Lookup(frequencies.rows, ["bucket"], frequencies.size)
-        entries = _saved_entries(buckets.chosen_buckets(profiles, partial(common.join, rescan=True)))
+        entries = _saved_entries(buckets.chosen_buckets(profiles, *frequencies))
         listed = Measured(profiles.selectExpr("id AS company_id", "own.*"), size)
         return cls(tolerance, listed, frequencies, entries)
 
@@ -79,8 +77,7 @@ class CompanyIndex:
         """The entries of the names and of the companies."""
         limit = Limits.of(names.rows.sparkSession).broadcast_bytes
         # A small batch is saved and measured at each step, so that a large index is only scanned and never shuffled.
-        common = Lookup(self.frequencies.rows, ["bucket"], self.frequencies.size)
-        chosen = buckets.chosen_buckets(names.rows, partial(common.join, rescan=names.size.bytes > limit))
+        chosen = buckets.chosen_buckets(names.rows, *self.frequencies, rescan=names.size.bytes > limit)
         own = _saved_entries(chosen) if self.entries.size.bytes > limit else (chosen, None)
         return _side("name", *own), _side("company", *self.entries)
 
