@@ -22,3 +22,9 @@ def test_the_choice_is_the_same_when_the_frequencies_are_too_many_to_broadcast(s
     expected = name_entries(spark).toArrow()
     with broadcasts_up_to(spark, 0):
         assert_same(name_entries(spark), expected)
+
+
+def test_runs_that_no_company_seeks_are_dropped_before_the_join(spark):
+    offered = name_entries(spark).where("name_spare IS NULL").count()
+    with broadcasts_up_to(spark, 20_000):
+        assert 0 < name_entries(spark).where("name_spare IS NULL").count() < 0.25 * offered
