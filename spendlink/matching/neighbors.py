@@ -35,8 +35,11 @@ _LEAST_NAMES_PER_TILE = 1_500
 _NAMES_PER_STEP = 128
 _PAIRS_PER_STEP = 2**16
 _PRODUCTS_PER_STEP = 2**20
+_COMPANIES_PER_STRETCH = 32
 _COMPANIES_PER_CLUSTER = 128
 _CLUSTERING_PASSES = 2
+# Copying out more of a tile's companies than this costs more than searching the others too.
+_MOST_COPIED_SHARE = 0.75
 _COMPANIES_PER_CELL = 512
 # A vector joins this many cells times its number of directions to this power. Found by simulation.
 _PROBES, _PROBE_GROWTH = 3.0, 0.55
@@ -149,11 +152,29 @@ def _merge(found: DataFrame, k: int) -> DataFrame:
 
 def _contenders(
     names: np.ndarray, companies: np.ndarray, k: int, min_cosine: float, keep_nearest: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers, in row order, of the pairs that single precision cannot rule out."""
-    cosines = names @ companies.T
-    floor = cosine_floor(cosines, k, min_cosine, keep_nearest) - rounding_margin(names)
-    return np.divmod(np.flatnonzero(cosines >= floor[:, None]), len(companies))
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and column numbers of the pairs that single precision cannot rule out; if many tie, a few rows at a time.
+
+    One pass finds each name's best cosine in every short stretch of companies. Only the best stretches are read again.
+    """
+    width = min(1 + len(companies) // (8 * k), _COMPANIES_PER_STRETCH)
+    cosines = np.empty((math.ceil(len(companies) / width), width, len(names)), np.float32)
+    cosines[-1] = -np.inf
+    np.matmul(companies, names.T, out=cosines.reshape(-1, len(names))[: len(companies)])
+    peaks = cosines.max(axis=1).T.copy()
+    floor = cosine_floor(peaks, k, min_cosine, keep_nearest) - rounding_margin(names)
+    is_near = peaks >= floor[:, None]
+    # A zero vector ties with every company, and ties go to the first.
+    is_near[~names.any(axis=1), math.ceil(k / width) :] = False
+    are_few = width * np.count_nonzero(is_near) <= _PAIRS_PER_STEP
+    for part in slices(len(names), len(names) if are_few else 1 + _PAIRS_PER_STEP // len(companies)):
+        rows, stretches = np.divmod(np.flatnonzero(is_near[part]) + part.start * len(cosines), len(cosines))
+        hits, places = np.divmod(np.flatnonzero(cosines[stretches, :, rows] >= floor[rows, None]), width)
+        yield rows[hits], stretches[hits] * width + places
+
+
+def _nearest_centers(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.concatenate([(points[part] @ centers.T).argmax(axis=1) for part in slices(len(points))])
 
 
 def _clusters(companies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,9 +182,9 @@ def _clusters(companies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     centers = companies[:: min(_COMPANIES_PER_CLUSTER, len(companies))]
     for _ in range(_CLUSTERING_PASSES):
         sums = np.zeros_like(centers)
-        np.add.at(sums, (companies @ centers.T).argmax(axis=1), companies)
+        np.add.at(sums, _nearest_centers(companies, centers), companies)
         centers = unit_rows(sums).astype(np.float32)
-    used, membership = np.unique((companies @ centers.T).argmax(axis=1), return_inverse=True)
+    used, membership = np.unique(_nearest_centers(companies, centers), return_inverse=True)
     least = np.ones(len(used), np.float32)
     np.minimum.at(least, membership, np.einsum("ij,ij->i", companies, centers[used][membership]))
     return centers[used], membership, least
@@ -182,7 +203,7 @@ def _steps(
     centers, membership, least = _clusters(points[:count])
     margin = rounding_margin(points)
     radii = np.arccos(np.clip(least - margin, -1, 1))
-    homes = (points[count:] @ centers.T).argmax(axis=1)
+    homes = _nearest_centers(points[count:], centers)
     for names in np.array_split(count + homes.argsort(), math.ceil(len(homes) / _NAMES_PER_STEP)):
         is_home = np.bincount(homes[names - count], minlength=len(centers)) > 0
         searched = is_home
@@ -193,34 +214,19 @@ def _steps(
         yield names, np.flatnonzero(searched[membership])
 
 
-def _nearest_in_tile(tile: pa.Table, k: int, min_cosine: float, keep_nearest: bool) -> pa.Table:
+def _nearest_in_tile(rows: pa.Table, k: int, min_cosine: float, keep_nearest: bool) -> pa.Table:
     """Each name's ``k`` nearest companies that reach ``min_cosine``; with ``keep_nearest``, at least the nearest."""
-    # With companies first and in name order, a lower row number breaks ties in favor of the smaller name.
-    tile = tile.sort_by([("is_company", "descending"), ("name", "ascending")])
-    count = pc.sum(tile["is_company"]).as_py()
-    exact = unit_rows(pc.list_flatten(tile["embedding"]).to_numpy().reshape(len(tile), -1))
-    rough = exact.astype(np.float32)
-    found = [(np.empty(0, int),) * 3 + (np.empty(0),)]
-    for names, in_reach in _steps(rough, count, k, min_cosine, keep_nearest):
-        reachable = rough[in_reach] if len(in_reach) < count else rough[:count]
-        rows, columns = _contenders(rough[names], reachable, k, min_cosine, keep_nearest)
-        columns = in_reach[columns]
-        needed, places = np.unique(columns, return_inverse=True)
-        cosines = (exact[names] @ exact[needed].T)[rows, places].round(6) + 0.0
-        order = np.lexsort((columns, -cosines, rows))
-        ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-        keep = ((ranks == 1) & keep_nearest) | ((ranks <= k) & (cosines[order] >= min_cosine))
-        found.append((names[rows[keep]], columns[order][keep], ranks[keep], cosines[order][keep]))
-    rows, columns, ranks, cosines = map(np.concatenate, zip(*found))
-    return pa.table(
-        {
-            "market": tile["market"].take(rows),
-            "merchant_name": tile["name"].take(rows),
-            "company_name": tile["name"].take(columns),
-            "neighbor_rank": ranks.astype(np.int32),
-            "cosine": cosines,
-        }
-    )
+    tile, wanted = Tile(rows), (k, min_cosine, keep_nearest)
+
+    def found() -> Iterator[Ranked]:
+        for names, in_reach in _steps(tile.points, tile.count, *wanted):
+            if len(in_reach) > _MOST_COPIED_SHARE * tile.count:
+                in_reach = np.arange(tile.count)
+            reachable = tile.points[in_reach] if len(in_reach) < tile.count else tile.points[: tile.count]
+            for own, other in _contenders(tile.points[names], reachable, *wanted):
+                yield tile.best(names[own], in_reach[other], *wanted)
+
+    return tile.listed(found())
 
 
 def _cell_steps(tile: Tile) -> Iterator[tuple[np.ndarray, np.ndarray]]:
