@@ -29,3 +29,9 @@ def test_names_that_tie_with_every_company_are_ranked_a_few_at_a_time():
     found, peak = searched(np.ones((8_000, 8)), np.random.default_rng(0).standard_normal((128, 8)))
     assert rows_of(found, "neighbor_rank", "company_name") == sorted([(n + 1, f"{n:05d}") for n in range(10)] * 128)
     assert peak < 20e6
+
+
+def test_zero_vectors_get_the_first_companies_without_ranking_them_all():
+    found, peak = searched(np.random.default_rng(1).standard_normal((8_000, 8)), np.zeros((128, 8)))
+    assert rows_of(found, "company_name", "cosine") == sorted([(f"{n:05d}", 0) for n in range(10)] * 128)
+    assert peak < 8e6
