@@ -35,3 +35,10 @@ def test_zero_vectors_get_the_first_companies_without_ranking_them_all():
     found, peak = searched(np.random.default_rng(1).standard_normal((8_000, 8)), np.zeros((128, 8)))
     assert rows_of(found, "company_name", "cosine") == sorted([(f"{n:05d}", 0) for n in range(10)] * 128)
     assert peak < 8e6
+
+
+def test_an_encoders_wide_vectors_are_not_held_in_double_precision():
+    points = np.random.default_rng(2).standard_normal((30_000, 128), np.float32)
+    found, peak = searched(points[:500], points[500:])
+    assert len(found) == 10 * 29_500
+    assert peak < 2 * points.nbytes
