@@ -66,6 +66,26 @@ def validate_clean_pairs(pairs: DataFrame, jaccard: float = DEFAULT_SETTINGS.jac
     return _with_verdict(score_fuzzy(pairs, "left_clean", "right_clean", "clean_score"), jaccard)
 
 
+def possibly_valid_pairs(pairs: DataFrame, jaccard: float = DEFAULT_SETTINGS.jaccard_threshold) -> DataFrame:
+    """All pairs that ``validate_pairs`` accepts, and few others, found without the cost of a spelling score.
+
+    Clean names whose words neither overlap enough nor are nested, and of which neither starts with the other, must be
+    near-identical as written. That leaves room for only a few edits.
+    """
+    sides = {"left": "merchant_name", "right": "company_name"}
+    clean = ", ".join(f"{clean_name(column)} AS {side}_clean" for side, column in sides.items())
+    sets = ", ".join(f"{word_set(f'{side}_clean')} AS {side}_words" for side in sides)
+    # What a generator makes is not computed again for each mention in a filter.
+    described = pairs.selectExpr("*", f"inline(array(struct({clean})))")
+    described = described.selectExpr("*", f"inline(array(struct({sets})))")
+    edits = f"int((length(left_clean) + length(right_clean)) * {1 - (NEAR_IDENTICAL_SCORE - 1e-6) / 100}D)"
+    is_possible = f"""{word_overlap("left_words", "right_words")} >= {float(jaccard)}D
+        OR size(array_intersect(left_words, right_words)) = least(size(left_words), size(right_words))
+        OR startswith(left_clean, right_clean) OR startswith(right_clean, left_clean)
+        OR levenshtein(left_clean, right_clean, {edits}) >= 0"""
+    return described.where(is_possible).select(*map(quoted, pairs.columns))
+
+
 def validate_pairs(
     pairs: DataFrame,
     left: str = "merchant_name",

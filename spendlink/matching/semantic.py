@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType
 from spendlink.functions.names import clean_name
 from spendlink.matching.blocks import NAME, PAIR, restrict_to_shared_markets, with_crm_id
 from spendlink.matching.neighbors import approx_knn_join, knn_join
-from spendlink.matching.pairs import validate_pairs
+from spendlink.matching.pairs import possibly_valid_pairs, validate_pairs
 from spendlink.matching.screening import screened_names
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.matching.vectors import VectorSource
@@ -89,6 +89,7 @@ def link_neighbors(
 ) -> DataFrame:
     """Link each name to its best neighbor among those that score enough and validate."""
     hopeful = neighbors.where(f"cosine >= {_least_useful_cosine(settings, scorer)}D")
+    hopeful = possibly_valid_pairs(hopeful, settings.jaccard_threshold)
     # Validation comes first, so that a pair scorer, which may be a large model, sees only pairs that can win.
     valid = validate_pairs(hopeful, jaccard=settings.jaccard_threshold, raw_score="fuzzy_score").where("is_valid")
     scored = hybrid_score(rerank_pairs(valid, scorer), settings)
