@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.1"
+__version__ = "0.1.2"
 
 # The few NumPy helpers travel inside the tasks that use them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

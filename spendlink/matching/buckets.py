@@ -22,17 +22,20 @@ the join, most pairs that share a bucket by chance. The rest are scored on their
 """
 
 import math
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spendlink.functions import spelling
 from spendlink.functions.expressions import named
-from spendlink.functions.names import character_grams, words
+from spendlink.functions.spelling import FAINT_BEYOND_RATIO, PARTIAL_WEIGHT, REORDERED_WEIGHT
 from spendlink.matching.letters import MOST_EDITS, Forms
+from spendlink.matching.texts import Texts, counted_out, lengths, mixed
 from spendlink.operators.joins import Limits, Lookup, Size
 
 # Scores are compared at six decimals, so a slightly lower one may still count as reaching a threshold.
@@ -45,7 +48,10 @@ _UNCROWDED_UP_TO = 4
 # The lengths of the runs by which contained text is sought; a name seeks the widest that fit.
 _RUN_WIDTHS = (1, 3, 6)
 
-_NAMES_PER_STEP = 4_096
+# Equal text makes another bucket for each of these kinds.
+_IN_ORDER, _REORDERED, _WORD, _RUN, _LONG_RUN = range(5)
+
+_CHARACTERS_PER_STEP = 2**16
 _CHOICE = "id long, size int, low long, high long, spare double, by_letters boolean, buckets array<long>"
 
 # Gives the ``uses`` of each bucket, or 0 unless it is among the ``common_buckets``.
@@ -70,15 +76,15 @@ class Tolerance:
     shared_words: float | None
     contained: float | None
     contained_sorted: bool = False
-    length_ratio: int | None = spelling.FAINT_BEYOND_RATIO
+    length_ratio: int | None = FAINT_BEYOND_RATIO
 
     @classmethod
     def for_score(cls, threshold: float) -> "Tolerance":
         """The tolerance that admits every pair whose spelling score is at least ``threshold``."""
         needed = (threshold - _SCORE_PRECISION) / 100
-        reordered = needed / spelling.REORDERED_WEIGHT
-        contained = needed / spelling.PARTIAL_WEIGHT
-        if reordered <= spelling.PARTIAL_WEIGHT:
+        reordered = needed / REORDERED_WEIGHT
+        contained = needed / PARTIAL_WEIGHT
+        if reordered <= PARTIAL_WEIGHT:
             # A single shared word now scores enough, so the number of qualifying pairs itself grows quickly.
             return cls(needed, reordered, 0.0, contained, contained_sorted=True, length_ratio=None)
         if reordered > 1:
@@ -91,65 +97,69 @@ class Tolerance:
 
 
 def profiles(names: DataFrame, is_company: bool, tolerance: Tolerance) -> DataFrame:
-    """Replace each ``market`` and ``name`` by what the buckets and fingerprints of that name are made from.
+    """Replace each ``market`` and non-empty ``name`` by what the buckets and fingerprints of that name are made from.
 
-    ``forms`` has the texts whose letters are dealt into groups. ``offers`` lists the buckets of the name's
-    runs. Of the ``options`` of each of its ``wants``, it must seek some whose weights add up to more than ``may_miss``.
-    ``pair_bits`` marks the pairs of neighboring letters within words, of which one edit removes at most two.
+    Those take many times the room of the name and are quickly made, so they are left to the steps that read them.
+    ``narrowest`` is the width of the shortest runs that the name must offer.
     """
-    letter_pairs = f"flatten(transform(filter(word_set, w -> length(w) > 1), w -> {character_grams('w', 2)}))"
-    wants, offers = zip(*_shared_words(tolerance), *_contained_text(tolerance), _long_names(tolerance))
-    return (
-        names.selectExpr("*", f"{is_company} AS is_company", "length(name) AS size")
-        .selectExpr("*", f"{words('name')} AS words", "array_distinct(words) AS word_set")
-        .selectExpr("*", f"{_forms(tolerance)} AS forms", f"{_containable(tolerance)} AS containable")
-        .selectExpr(
-            *names.drop("market", "name").columns,
-            "is_company",
-            "size",
-            "forms",
-            f"aggregate({letter_pairs}, 0L, (bits, pair) -> bits | shiftleft(1L, hash(pair) & 63)) AS pair_bits",
-            f"concat({', '.join(wants)}) AS wants",
-            f"concat({', '.join(offers)}) AS offers",
-        )
+    limits = " ".join(f"WHEN {_may_be_sought(width, tolerance)} THEN {width}" for width in _RUN_WIDTHS)
+    return names.selectExpr(
+        *names.drop("market", "name").columns,
+        f"{is_company} AS is_company",
+        "xxhash64(market) AS seed",
+        "make_valid_utf8(name) AS text",
+        "length(text) AS size",
+        f"CASE {limits} END AS narrowest",
     )
 
 
-def common_buckets(companies: DataFrame) -> DataFrame:
+def common_buckets(companies: DataFrame, tolerance: Tolerance) -> DataFrame:
     """From profiles of companies, each run that is not rare and each crowded letter ``bucket``, with its ``uses``."""
-    uses = companies.selectExpr("explode(offers) AS bucket", f"{_RARE_UP_TO} AS allowed")
-    uses = uses.union(_first_deal(companies).selectExpr("bucket", str(_UNCROWDED_UP_TO)))
+    lists = _bucket_lists(companies, tolerance, lambda batch: [*batch.letter_buckets(np.zeros_like), batch.offers()])
+    allowed = f"IF(by_letters, {_UNCROWDED_UP_TO}, {_RARE_UP_TO})"
+    uses = lists.selectExpr("explode(buckets) AS bucket", f"{allowed} AS allowed")
     return uses.groupBy("bucket", "allowed").agg(*named(uses="count(*)")).where("uses > allowed").drop("allowed")
 
 
-def chosen_buckets(saved_profiles: DataFrame, common: DataFrame, size: Size, rescan: bool = True) -> DataFrame:
+def chosen_buckets(
+    saved_profiles: DataFrame,
+    tolerance: Tolerance,
+    common: DataFrame,
+    size: Size,
+    rescan: bool = True,
+) -> DataFrame:
     """Lists of the ``buckets`` that each ``id`` goes to, with its ``size`` and the fingerprint that applies to them.
 
     ``common`` are the ``common_buckets``. If their ``size`` allows a broadcast, nothing is shuffled. Otherwise each
     name is first joined to those that it needs to know of; see ``Lookup.join`` for ``rescan``.
     """
-    names, shared = saved_profiles.select("id", "size", "is_company", "pair_bits", "forms", "wants"), None
+    names, shared = saved_profiles, None
     if size.bytes <= Limits.of(names.sparkSession).broadcast_bytes:
         shared = _uses_among(common.toArrow())
     else:
-        asked = _first_deal(names).union(names.selectExpr("id", "explode(flatten(wants.options).bucket)"))
+        asked = _bucket_lists(names, tolerance, lambda batch: [*batch.letter_buckets(np.zeros_like), *batch.options()])
+        asked = asked.selectExpr("id", "explode(buckets) AS bucket")
         known = Lookup(common, ["bucket"], size).join(asked, "inner", rescan, sparse=True)
         names = names.join(known.groupBy("id").agg(*named(common="collect_list(struct(bucket, uses))")), "id", "left")
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_steps(batches):
-            uses = shared or _uses_among(pa.Table.from_struct_array(batch["common"].flatten()))
-            lists = pa.concat_tables([*_letter_buckets(batch, uses), _rarest_sought(batch, uses)])
-            yield from lists.combine_chunks().to_batches()
+    def choose(batch: _Batch) -> list[pa.Table]:
+        uses = shared or _uses_among(pa.Table.from_struct_array(batch.rows["common"].flatten()))
+        return [*batch.letter_buckets(uses), *batch.rarest_sought(uses), batch.offers()]
+
+    return _bucket_lists(names, tolerance, choose)
 
-    # A run's last bit is flipped where a company is the one that seeks it, so that only wants and offers meet.
-    flipped = "IF(is_company, offers, transform(offers, bucket -> bucket ^ 1))"
-    offered = saved_profiles.selectExpr("id", "size", "pair_bits", "0L", "double(NULL)", "false", flipped)
-    return names.mapInArrow(choose, _CHOICE).union(offered)
 
+def _bucket_lists(names: DataFrame, tolerance: Tolerance, lists: Callable[["_Batch"], list[pa.Table]]) -> DataFrame:
+    """The ``lists`` of all profiles, made for a bounded number of characters at a time."""
 
-def _distinct_texts(*texts: str) -> str:
-    return f"array_except(array({', '.join(texts)}), array(''))"
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = batch["size"].to_numpy().cumsum() // _CHARACTERS_PER_STEP
+            starts = np.flatnonzero(np.diff(steps, prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                yield from pa.concat_tables(lists(_Batch(batch[start:end], tolerance))).combine_chunks().to_batches()
+
+    return names.drop("own").mapInArrow(listed, _CHOICE)
 
 
 def _stretch(similarity: float) -> float:
@@ -157,42 +167,23 @@ def _stretch(similarity: float) -> float:
     return (2 - similarity) / similarity
 
 
-def _forms(tolerance: Tolerance) -> str:
-    """The name as written and, with tidy spaces, with and without repeated words.
-
-    The merchant name's length decides the number of groups, so a company takes part for each length it could meet.
-    """
-
-    def described(texts: str, similarity: float, in_order: bool) -> str:
-        stretch = f"{_stretch(similarity)}D"
-        fewest, most = (
-            _edits(f"IF(is_company, {size}, length(text))", stretch)
-            for size in (f"ceil(length(text) / {stretch})", f"floor(length(text) * {stretch})")
-        )
-        return f"""transform({texts}, text -> struct(
-            make_valid_utf8(text) AS text, length(text) AS size, {in_order} AS in_order, {stretch} AS stretch,
-            {fewest} AS fewest, {most} AS most, length(text) * {1 - similarity}D AS spare,
-            xxhash64(market, {in_order}) AS seed))"""
-
-    forms = [described("array(name)", tolerance.letters, True)]
-    if tolerance.reordered is not None:
-        tidied = _distinct_texts("array_join(words, ' ')", "array_join(word_set, ' ')")
-        forms.append(described(tidied, tolerance.reordered, False))
-    return f"concat({', '.join(forms)})"
-
-
-def _edits(size: str, stretch: str = "form.stretch") -> str:
-    return f"int({size} * ({stretch} - 1))"
+def _may_be_sought(width: int, tolerance: Tolerance) -> str:
+    """SQL for whether a name must offer runs this narrow. They are sought by short names, which fade in a long one."""
+    wider = next((other for other in _RUN_WIDTHS if other > width), None)
+    edit_share = 2 * (1 - (tolerance.contained or 1))
+    if not (wider and tolerance.length_ratio) or tolerance.contained_sorted or wider * edit_share >= 1:
+        return "true"
+    sizes = range(1, math.ceil(wider / (1 - wider * edit_share)) + 1)
+    longest_seeker = max(size for size in sizes if size // (int(size * edit_share) + 1) < wider)
+    return f"size <= {longest_seeker * tolerance.length_ratio}"
 
 
-def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(start, _NAMES_PER_STEP) for start in range(0, len(batch), _NAMES_PER_STEP))
+def _edits(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    return (sizes * (_stretch(similarity) - 1)).astype(int)
 
 
-def _unfolded(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The items of all lists, after the number of the list that each comes from."""
-    return np.arange(len(lists)).repeat(lists.value_lengths()), lists.flatten()
+def _distinct_texts(*columns: Iterable[str]) -> list[list[str]]:
+    return [[text for text in dict.fromkeys(texts) if text] for texts in zip(*columns)]
 
 
 def _uses_among(common: pa.Table) -> Uses:
@@ -206,114 +197,143 @@ def _uses_among(common: pa.Table) -> Uses:
     return uses if len(buckets) else np.zeros_like
 
 
-def _first_deal(names: DataFrame) -> DataFrame:
-    """Each ``id`` with every ``bucket`` of its first deal."""
+class _Wants(NamedTuple):
+    """Of each want's options, its name must seek some whose weights add up to more than ``may_miss``."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_steps(batches):
-            for lists in _letter_buckets(batch, np.zeros_like):
-                yield from lists.to_batches()
+    names: np.ndarray
+    may_miss: np.ndarray
+    spare: np.ndarray
+    # These have a place for each option, in the order of the wants.
+    of_want: np.ndarray
+    buckets: np.ndarray
+    weights: np.ndarray
 
-    return names.select("id", "size", "forms").mapInArrow(deal, _CHOICE).selectExpr("id", "explode(buckets) AS bucket")
 
+class _Batch:
+    """Some ``rows`` of profiles, and the lists of buckets that are made from them."""
 
-def _listed(owners: dict[str, np.ndarray], rows: np.ndarray, buckets: np.ndarray, by_letters: bool) -> pa.Table:
-    """Each of the ascending ``rows`` of ``owners`` once, with the list of the buckets that stand beside it."""
+    def __init__(self, rows: pa.RecordBatch, tolerance: Tolerance):
+        self.rows, self._tolerance = rows, tolerance
+        self._ids, self._sizes, self._seeds, self._is_company, self._narrowest = (
+            rows[column].to_numpy(zero_copy_only=False) for column in ("id", "size", "seed", "is_company", "narrowest")
+        )
+        names = rows["text"].to_pylist()
+        words = list(map(str.split, names))
+        word_sets = list(map(dict.fromkeys, words))
+        self._words, self._written = Texts(word_sets), Texts(list(zip(names)))
+        # The name as written and, with tidy spaces, with and without repeated words.
+        self._forms = [(_IN_ORDER, tolerance.letters, list(zip(names)))]
+        if tolerance.reordered is not None:
+            tidied = _distinct_texts(map(" ".join, words), map(" ".join, word_sets))
+            self._forms.append((_REORDERED, tolerance.reordered, tidied))
+        self._containable = self._written
+        if tolerance.contained_sorted:
+            in_order = (map(" ".join, map(sorted, own)) for own in (words, word_sets))
+            self._containable = Texts(_distinct_texts(names, *in_order))
+        self._stretch = _stretch(min(tolerance.letters, tolerance.reordered or 1))
+        self._long_width = min(max(int(1 / (self._stretch - 1)), 1), 4)
+        # These mark the pairs of neighboring letters within words, of which one edit removes at most two.
+        self._pair_bits, (owners, pairs) = np.zeros(len(rows), np.int64), self._words.all_runs(2)
+        np.bitwise_or.at(self._pair_bits, owners, 1 << (mixed(pairs) >> 58).view(np.int64))
+
+    def letter_buckets(self, uses: Uses) -> Iterator[pa.Table]:
+        """Each bucket of the first deal or, if it is crowded, the parts into which the second deal splits it.
+
+        The merchant name's length decides the number of groups, so a company takes part for each length it could meet.
+        """
+        for kind, similarity, groups in self._forms:
+            texts, stretch = Texts(groups), _stretch(similarity)
+            fewest, most = (
+                _edits(np.where(self._is_company[texts.owners], met, texts.sizes), similarity)
+                for met in (np.ceil(texts.sizes / stretch), np.floor(texts.sizes * stretch))
+            )
+            forms = Forms(texts, self._buckets(kind, texts.owners, 0), fewest, most, kind == _IN_ORDER)
+            owners = self._described(texts.owners, texts.sizes * (1 - similarity), by_letters=True)
+            owners["low"], owners["high"] = forms.fingerprints()
+            yield from (_listed(owners, rows, buckets) for rows, buckets in forms.buckets(uses))
+
+    def offers(self) -> pa.Table:
+        """The distinct words and runs of each name."""
+        offered = [(owners, self._buckets(kind, owners, hashes)) for kind, owners, hashes in self._offered()]
+        names, buckets = map(np.concatenate, zip(*offered))
+        # A run's last bit is flipped where a company is the one that seeks it, so that only wants and offers meet.
+        pairs = pd.DataFrame({"name": names, "bucket": buckets ^ ~self._is_company[names]})
+        pairs = pairs.drop_duplicates().sort_values("name", kind="stable")
+        owners = self._described(np.arange(len(self.rows)), np.full(len(self.rows), np.nan))
+        return _listed(owners, pairs["name"].to_numpy(), pairs["bucket"].to_numpy())
+
+    def options(self) -> Iterator[pa.Table]:
+        """All the buckets among which each name chooses those that it seeks."""
+        return (_listed(self._described(own.names, own.spare), own.of_want, own.buckets) for own in self._wants())
+
+    def rarest_sought(self, uses: Uses) -> Iterator[pa.Table]:
+        """Of each want's options, the rarest are taken, for as long as all those taken so far might be missing."""
+        for names, may_miss, spare, of_want, buckets, weights in self._wants():
+            order = np.lexsort((buckets, -weights, uses(buckets), weights == 0, of_want))
+            before = weights[order].cumsum() - weights[order]
+            is_taken = before - before[np.searchsorted(of_want, of_want)] <= may_miss[of_want]
+            sought = buckets[order] ^ self._is_company[names[of_want]]
+            yield _listed(self._described(names, spare), of_want[is_taken], sought[is_taken])
+
+    def _offered(self) -> Iterator[tuple[int, np.ndarray, np.ndarray | int]]:
+        if self._tolerance.shared_words is not None:
+            yield _WORD, self._words.owners, self._words.hashes()
+        if self._tolerance.contained is not None:
+            for width in _RUN_WIDTHS:
+                yield _RUN, *self._containable.all_runs(width, self._narrowest[self._containable.owners] <= width)
+        is_long = self._is_company & (self._sizes * (self._stretch * (self._stretch - 1)) > MOST_EDITS)
+        yield _LONG_RUN, *self._written.all_runs(self._long_width, is_long)
+        yield _LONG_RUN, np.flatnonzero(is_long), 0
+
+    def _wants(self) -> Iterator[_Wants]:
+        if self._tolerance.shared_words is not None:
+            yield self._shared_words()
+        if self._tolerance.contained is not None:
+            yield self._contained_text()
+        yield from (self._long_names(*form) for form in self._forms)
+
+    def _shared_words(self) -> _Wants:
+        owners, weights, names = self._words.owners, self._words.sizes + 1, np.arange(len(self.rows))
+        may_miss = (np.bincount(owners, weights, len(names)) - 1) * (1.0 - self._tolerance.shared_words)
+        return _Wants(names, may_miss, may_miss, owners, self._buckets(_WORD, owners, self._words.hashes()), weights)
+
+    def _contained_text(self) -> _Wants:
+        """Each text that may be found inside another name is cut into pieces, and these into runs."""
+        texts = self._containable
+        edits = (texts.sizes * (2 * (1 - self._tolerance.contained))).astype(int)
+        pieces = np.minimum(edits + 1, texts.sizes)
+        of_text, piece = counted_out(pieces)
+        names, steps = texts.owners[of_text], (texts.sizes // pieces)[of_text]
+        widths = np.take(_RUN_WIDTHS, np.searchsorted(_RUN_WIDTHS, steps, side="right") - 1)
+        of_want, offsets = counted_out(steps - widths + 1)
+        runs = texts.runs(of_text[of_want], (piece * steps)[of_want] + offsets, widths[of_want])
+        buckets = self._buckets(_RUN, names[of_want], runs)
+        return _Wants(names, np.zeros(len(names)), 2.0 * edits[of_text], of_want, buckets, np.ones_like(of_want))
+
+    def _long_names(self, kind: int, similarity: float, groups: list) -> _Wants:
+        """Runs in place of letter groups. Those of a form whose words may be reordered lie within words.
+
+        A form with too few runs goes on to seek the empty run, which every long company name offers.
+        """
+        cut = re.compile(f"{'(?s).' if kind == _IN_ORDER else '[^ ]'}{{{self._long_width}}}")
+        long = np.flatnonzero(~self._is_company & (_edits(self._sizes, similarity) > MOST_EDITS))
+        forms = [text for name in long for text in groups[name]]
+        names, edits = long.repeat(lengths([groups[name] for name in long])), _edits(lengths(forms), similarity)
+        runs = Texts([[*cut.findall(text), ""] if own > MOST_EDITS else [] for text, own in zip(forms, edits)])
+        buckets = self._buckets(_LONG_RUN, names[runs.owners], runs.hashes())
+        return _Wants(names, edits, 2.0 * edits, runs.owners, buckets, np.minimum(runs.sizes, 1))
+
+    def _buckets(self, kind: int, names: np.ndarray, hashes: np.ndarray | int) -> np.ndarray:
+        return mixed(mixed(self._seeds.view(np.uint64) + kind)[names] ^ hashes).view(np.int64)
+
+    def _described(self, names: np.ndarray, spare: np.ndarray, by_letters: bool = False) -> dict[str, np.ndarray]:
+        bits = self._pair_bits[names]
+        described = {"id": self._ids[names], "size": self._sizes[names], "low": bits, "high": 0 * bits}
+        return described | {"spare": spare, "by_letters": np.full(len(names), by_letters)}
+
+
+def _listed(owners: dict[str, np.ndarray], rows: np.ndarray, buckets: np.ndarray) -> pa.Table:
+    """Each of the ascending ``rows`` of ``owners`` once, with the list of the buckets beside it. NaN becomes null."""
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    lists = pa.ListArray.from_arrays(np.append(starts, len(rows)), buckets)
-    listed = {name: column[rows[starts]] for name, column in owners.items()}
-    return pa.table(listed | {"by_letters": np.full(len(starts), by_letters), "buckets": lists})
-
-
-def _letter_buckets(names: pa.RecordBatch, uses: Uses) -> Iterator[pa.Table]:
-    """Each bucket of the first deal or, if it is crowded, the parts into which the second deal splits it."""
-    of_name, described = _unfolded(names["forms"])
-    forms = Forms(described)
-    owners = {column: names[column].to_numpy()[of_name] for column in ("id", "size")}
-    owners |= dict(zip(("low", "high"), forms.fingerprints()), spare=described.field("spare").to_numpy())
-    return (_listed(owners, rows, buckets, by_letters=True) for rows, buckets in forms.buckets(uses))
-
-
-def _want(kind: str, runs: str, may_miss: str, spare: str, weight: str = "1") -> str:
-    options = f"transform({runs}, run -> struct(xxhash64(market, '{kind}', run) AS bucket, {weight} AS weight))"
-    return f"struct(double({may_miss}) AS may_miss, double({spare}) AS spare, {options} AS options)"
-
-
-def _offer(kind: str, runs: str) -> str:
-    return f"transform({runs}, run -> xxhash64(market, '{kind}', run))"
-
-
-def _all_runs(text: str, width: int) -> str:
-    return f"IF(length({text}) < {width}, array(), array_distinct({character_grams(text, width)}))"
-
-
-def _shared_words(tolerance: Tolerance) -> Iterator[tuple[str, str]]:
-    if tolerance.shared_words is not None:
-        may_miss = f"length(array_join(word_set, ' ')) * {1 - tolerance.shared_words}D"
-        want = _want("word", "word_set", may_miss, spare=may_miss, weight="length(run) + 1")
-        yield f"array({want})", _offer("word", "word_set")
-
-
-def _containable(tolerance: Tolerance) -> str:
-    """The texts that may be found inside another name, and how each is cut into pieces and these into runs."""
-    texts = "array(name)"
-    if tolerance.contained_sorted:
-        texts = _distinct_texts("name", "array_join(sort_array(words), ' ')", "array_join(sort_array(word_set), ' ')")
-    edits = f"int(length(text) * {2 * (1 - (tolerance.contained or 1))}D)"
-    pieces = f"least({edits} + 1, length(text))"
-    step = f"int(length(text) / {pieces})"
-    width = "CASE " + " ".join(f"WHEN {step} >= {width} THEN {width}" for width in reversed(_RUN_WIDTHS)) + " END"
-    cut = f"struct(text, {edits} AS edits, {pieces} AS pieces, {step} AS step, {width} AS width)"
-    return f"transform({texts}, text -> {cut})"
-
-
-def _contained_text(tolerance: Tolerance) -> Iterator[tuple[str, str]]:
-    if tolerance.contained is not None:
-        runs = "transform(sequence(1, c.step - c.width + 1), n -> substr(c.text, piece * c.step + n, c.width))"
-        wants = f"transform(sequence(0, c.pieces - 1), piece -> {_want('run', runs, '0', spare='2 * c.edits')})"
-        offered = (f"IF({_may_be_sought(w, tolerance)}, {_all_runs('c.text', w)}, array())" for w in _RUN_WIDTHS)
-        offers = _offer("run", f"concat({', '.join(offered)})")
-        yield f"flatten(transform(containable, c -> {wants}))", f"flatten(transform(containable, c -> {offers}))"
-
-
-def _may_be_sought(width: int, tolerance: Tolerance) -> str:
-    """SQL for whether a name must offer runs this narrow. They are sought by short names, which fade in a long one."""
-    wider = next((other for other in _RUN_WIDTHS if other > width), None)
-    edit_share = 2 * (1 - tolerance.contained)
-    if not (wider and tolerance.length_ratio) or tolerance.contained_sorted or wider * edit_share >= 1:
-        return "true"
-    lengths = range(1, math.ceil(wider / (1 - wider * edit_share)) + 1)
-    longest_seeker = max(length for length in lengths if length // (int(length * edit_share) + 1) < wider)
-    return f"size <= {longest_seeker * tolerance.length_ratio}"
-
-
-def _long_names(tolerance: Tolerance) -> tuple[str, str]:
-    """Runs in place of letter groups. Those of a form whose words may be reordered lie within words.
-
-    A form with too few runs goes on to seek the empty run, which every long company name offers.
-    """
-    stretch = _stretch(min(tolerance.letters, tolerance.reordered or 1))
-    width = min(max(int(1 / (stretch - 1)), 1), 4)
-    cut = f"IF(form.in_order, r'(?s).{{{width}}}', r'[^ ]{{{width}}}')"
-    runs = f"array_append(regexp_extract_all(form.text, {cut}, 0), '')"
-    edits = _edits("form.size")
-    want = _want("long", runs, may_miss=edits, spare=f"2 * {edits}", weight="int(run != '')")
-    wants = f"transform(filter(forms, form -> !is_company AND {edits} > {MOST_EDITS}), form -> {want})"
-    is_long = f"is_company AND size * {stretch * (stretch - 1)}D > {MOST_EDITS}"
-    offer = _offer("long", f"array_append({_all_runs('name', width)}, '')")
-    return wants, f"IF({is_long}, {offer}, array())"
-
-
-def _rarest_sought(names: pa.RecordBatch, uses: Uses) -> pa.Table:
-    """Of each want's options, the rarest are taken, for as long as all those taken so far might be missing."""
-    of_name, wants = _unfolded(names["wants"])
-    of_want, options = _unfolded(wants.field("options"))
-    buckets, weights = options.field("bucket").to_numpy(), options.field("weight").to_numpy()
-    order = np.lexsort((buckets, -weights, uses(buckets), weights == 0, of_want))
-    before = weights[order].cumsum() - weights[order]
-    is_taken = before - before[np.searchsorted(of_want, of_want)] <= wants.field("may_miss").to_numpy()[of_want]
-    ids, sizes, bits, is_company = (
-        names[column].to_numpy(zero_copy_only=False)[of_name] for column in ("id", "size", "pair_bits", "is_company")
-    )
-    owners = {"id": ids, "size": sizes, "low": bits, "high": 0 * bits, "spare": wants.field("spare").to_numpy()}
-    return _listed(owners, of_want[is_taken], (buckets[order] ^ is_company[of_want])[is_taken], by_letters=False)
+    listed = {name: pa.array(column[rows[starts]], from_pandas=True) for name, column in owners.items()}
+    return pa.table(listed | {"buckets": pa.ListArray.from_arrays(np.append(starts, len(rows)), buckets)})

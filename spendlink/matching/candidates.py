@@ -49,8 +49,8 @@ class CompanyIndex:
     def build(cls, companies: DataFrame, tolerance: Tolerance) -> "CompanyIndex":
         """Index distinct rows of ``market`` and ``company_name``."""
         profiles, size = profile_names(companies, "company_name", tolerance)
-        frequencies = Measured(*saved_with_size(buckets.common_buckets(profiles)))
-        entries = _saved_entries(buckets.chosen_buckets(profiles, *frequencies))
+        frequencies = Measured(*saved_with_size(buckets.common_buckets(profiles, tolerance)))
+        entries = _saved_entries(buckets.chosen_buckets(profiles, tolerance, *frequencies))
         listed = Measured(profiles.selectExpr("id AS company_id", "own.*"), size)
         return cls(tolerance, listed, frequencies, entries)
 
@@ -78,7 +78,7 @@ class CompanyIndex:
         """The entries of the names and of the companies."""
         limit = Limits.of(names.rows.sparkSession).broadcast_bytes
         # A small batch is saved and measured at each step, so that a large index is only scanned and never shuffled.
-        chosen = buckets.chosen_buckets(names.rows, *self.frequencies, rescan=names.size.bytes > limit)
+        chosen = buckets.chosen_buckets(names.rows, self.tolerance, *self.frequencies, names.size.bytes > limit)
         companies = _side("company", *self.entries)
         if self.entries.size.bytes <= limit:
             return _side("name", chosen, None), companies

@@ -8,7 +8,8 @@ from itertools import combinations
 from string import ascii_letters
 
 import numpy as np
-import pyarrow as pa
+
+from spendlink.matching.texts import Texts, mixed
 
 MOST_EDITS = 14
 # Beyond this many edits, the second deal is into fewer groups of which one is untouched, to split a bucket fewer ways.
@@ -19,21 +20,18 @@ _LETTERS_BY_FREQUENCY = "eaoirnstlmudchkvbpgfyzwxjq"
 _RANKS = bytes.maketrans(f"{_LETTERS_BY_FREQUENCY}{_LETTERS_BY_FREQUENCY.upper()}".encode(), ascii_letters.encode())
 # No group has this class, so it also pads the shorter texts.
 _UNDEALT = 63
-_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_ASCII_CLASSES = np.frombuffer(_RANKS, np.uint8)[:128] & 63
+_FACTORS = mixed(np.arange(1, 65, dtype=np.uint64)) | 1
 
 
 class Forms:
-    """Non-empty texts, each with a ``seed``, its ``fewest`` and ``most`` edits, and whether it is ``in_order``."""
-
-    def __init__(self, forms: pa.StructArray):
-        texts = forms.field("text").to_pylist()
-        ranked = "".join(texts).encode().translate(_RANKS).decode()
-        self._classes = (np.frombuffer(ranked.encode("utf-32-le"), "<u4") & 63).astype(np.uint8)
-        self._sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        self._starts = self._sizes.cumsum() - self._sizes
-        self._seeds, self._fewest, self._most, self._in_order = (
-            forms.field(name).to_numpy(zero_copy_only=False) for name in ("seed", "fewest", "most", "in_order")
-        )
+    """Non-empty texts, each with a seed and its ``fewest`` and ``most`` edits, whose letters may be ``in_order``."""
+
+    def __init__(self, texts: Texts, seeds: np.ndarray, fewest: np.ndarray, most: np.ndarray, in_order: bool):
+        codes = texts.codes
+        self._classes = np.where(codes < 128, _ASCII_CLASSES.take(codes, mode="clip"), codes & 63).astype(np.uint8)
+        self._sizes, self._starts = texts.sizes, texts.starts
+        self._seeds, self._fewest, self._most, self._in_order = seeds, fewest, most, in_order
 
     def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
         """Which classes each text has at all, and which it has an even number of."""
@@ -45,7 +43,7 @@ class Forms:
         """Ascending text numbers, each beside a bucket of the first deal or, if that has ``uses``, of the second."""
         for rows, edits, classes in self._alike():
             masks = _unions_of_two(_groups(edits + 2, shifted=False))
-            first = _spellings(self._seeds[rows], classes, masks)
+            first = _spellings(self._seeds[rows], classes, masks[None], np.zeros(len(rows), int))
             is_crowded = uses(first) > 0
             yield rows[np.nonzero(~is_crowded)[0]], first[~is_crowded]
             if is_crowded.any():
@@ -54,18 +52,18 @@ class Forms:
                 both = np.sort(masks[:, None] | second)
                 texts, deals = np.nonzero(is_crowded)
                 is_new = (np.diff(both, prepend=np.uint64(0)) > 0)[deals]
-                parts = _spellings(first[is_crowded], classes[texts], both[deals])
+                parts = _spellings(first[is_crowded], classes[texts], both, deals)
                 yield rows[texts].repeat(is_new.sum(axis=1)), parts[is_new]
 
     def _alike(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """Texts of like length that allow the same number of edits, with a row of classes for each."""
-        kinds = 2 * np.log2(self._sizes).astype(int) + self._in_order
+        kinds = np.log2(self._sizes).astype(int)
         for kind in np.unique(kinds):
             rows = np.flatnonzero(kinds == kind)
             sizes, places = self._sizes[rows], np.arange(self._sizes[rows].max())
             classes = self._classes.take(self._starts[rows, None] + places, mode="clip")
             classes[places >= sizes[:, None]] = _UNDEALT
-            if not self._in_order[rows[0]]:
+            if not self._in_order:
                 classes.sort(axis=1)
             for edits in range(MOST_EDITS + 1):
                 own = (self._fewest[rows] <= edits) & (edits <= self._most[rows])
@@ -84,16 +82,15 @@ def _unions_of_two(groups: np.ndarray) -> np.ndarray:
     return np.array([one | other for one, other in combinations(groups, 2)])
 
 
-def _spellings(seeds: np.ndarray, classes: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """For each text and mask, a hash of the text's seed, the mask, and the text's classes that are in the mask."""
-    hashes = _mixed(seeds.view(np.uint64)[:, None] ^ masks)
+def _spellings(seeds: np.ndarray, classes: np.ndarray, masks: np.ndarray, deals: np.ndarray) -> np.ndarray:
+    """For each text and each mask of its deal, a hash of its seed, the mask, and its classes that are in the mask."""
+    # A class outside the mask has the factor 1, which leaves the hash as it is.
+    is_in_mask = masks[:, None] >> np.arange(64, dtype=np.uint64)[:, None] & 1
+    factors = np.where(is_in_mask, _FACTORS[:, None], 1).reshape(-1, masks.shape[1])
+    hashes = mixed(seeds.view(np.uint64)[:, None] ^ masks[deals])
     for column in classes.T:
-        column = column.astype(np.uint64)[:, None]
-        hashes += (masks >> column & 1) * (hashes * (_ODD_FACTOR - 1) + (column + 1))
-    return _mixed(hashes).view(np.int64)
-
-
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    for _ in range(2):
-        hashes = (hashes ^ hashes >> 32) * _ODD_FACTOR
-    return hashes ^ hashes >> 32
+        step = factors.take(64 * deals + column, axis=0)
+        hashes *= step
+        step >>= 1
+        hashes ^= step
+    return mixed(hashes).view(np.int64)
