@@ -37,6 +37,7 @@ from spendlink.functions.spelling import FAINT_BEYOND_RATIO, PARTIAL_WEIGHT, REO
 from spendlink.matching.letters import MOST_EDITS, Forms
 from spendlink.matching.texts import Texts, counted_out, lengths, mixed
 from spendlink.operators.joins import Limits, Lookup, Size
+from spendlink.operators.key_filter import HashTest
 
 # Scores are compared at six decimals, so a slightly lower one may still count as reaching a threshold.
 _SCORE_PRECISION = 1e-6
@@ -127,11 +128,13 @@ def chosen_buckets(
     common: DataFrame,
     size: Size,
     rescan: bool = True,
+    is_sought: HashTest | None = None,
 ) -> DataFrame:
     """Lists of the ``buckets`` that each ``id`` goes to, with its ``size`` and the fingerprint that applies to them.
 
     ``common`` are the ``common_buckets``. If their ``size`` allows a broadcast, nothing is shuffled. Otherwise each
-    name is first joined to those that it needs to know of; see ``Lookup.join`` for ``rescan``.
+    name is first joined to those that it needs to know of; see ``Lookup.join`` for ``rescan``. Of the runs that a name
+    offers, those that fail ``is_sought`` are left out.
     """
     names, shared = saved_profiles, None
     if size.bytes <= Limits.of(names.sparkSession).broadcast_bytes:
@@ -144,7 +147,7 @@ def chosen_buckets(
 
     def choose(batch: _Batch) -> list[pa.Table]:
         uses = shared or _uses_among(pa.Table.from_struct_array(batch.rows["common"].flatten()))
-        return [*batch.letter_buckets(uses), *batch.rarest_sought(uses), batch.offers()]
+        return [*batch.letter_buckets(uses), *batch.rarest_sought(uses), batch.offers(is_sought)]
 
     return _bucket_lists(names, tolerance, choose)
 
@@ -252,12 +255,14 @@ class _Batch:
             owners["low"], owners["high"] = forms.fingerprints()
             yield from (_listed(owners, rows, buckets) for rows, buckets in forms.buckets(uses))
 
-    def offers(self) -> pa.Table:
+    def offers(self, is_sought: HashTest | None = None) -> pa.Table:
         """The distinct words and runs of each name."""
         offered = [(owners, self._buckets(kind, owners, hashes)) for kind, owners, hashes in self._offered()]
         names, buckets = map(np.concatenate, zip(*offered))
         # A run's last bit is flipped where a company is the one that seeks it, so that only wants and offers meet.
         pairs = pd.DataFrame({"name": names, "bucket": buckets ^ ~self._is_company[names]})
+        if is_sought:
+            pairs = pairs[is_sought(pairs["bucket"].to_numpy())]
         pairs = pairs.drop_duplicates().sort_values("name", kind="stable")
         owners = self._described(np.arange(len(self.rows)), np.full(len(self.rows), np.nan))
         return _listed(owners, pairs["name"].to_numpy(), pairs["bucket"].to_numpy())

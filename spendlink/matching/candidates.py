@@ -14,7 +14,7 @@ from spendlink.matching import buckets
 from spendlink.matching.blocks import PAIR
 from spendlink.matching.buckets import Tolerance
 from spendlink.operators.joins import Bucketed, Limits, Lookup, Size, bucket_join, saved_with_size, spread
-from spendlink.operators.key_filter import KeyFilter
+from spendlink.operators.key_filter import HashTest, KeyFilter
 from spendlink.session import at_once
 from spendlink.sources.checkpoints import checkpoint_and_measure
 
@@ -77,13 +77,15 @@ class CompanyIndex:
     def sides(self, names: Measured) -> tuple[Bucketed, Bucketed]:
         """The entries of the names and of the companies."""
         limit = Limits.of(names.rows.sparkSession).broadcast_bytes
+        is_large = self.entries.size.bytes > limit
+        # A name has about as many entries as its row has bytes. If these can be broadcast, a filter saves nothing.
+        is_filtered = is_large and names.size.bytes * _ENTRY_BYTES > limit
+        is_sought = _sought_test(self.entries.rows, limit) if is_filtered else None
         # A small batch is saved and measured at each step, so that a large index is only scanned and never shuffled.
-        chosen = buckets.chosen_buckets(names.rows, self.tolerance, *self.frequencies, names.size.bytes > limit)
-        companies = _side("company", *self.entries)
-        if self.entries.size.bytes <= limit:
-            return _side("name", chosen, None), companies
-        own = _side("name", *_saved_entries(chosen))
-        return (own if own.size.bytes <= limit else _without_unsought_offers(own, companies, limit)), companies
+        rescan = names.size.bytes > limit
+        chosen = buckets.chosen_buckets(names.rows, self.tolerance, *self.frequencies, rescan, is_sought)
+        own = _saved_entries(chosen) if is_large else (chosen, None)
+        return _side("name", *own), _side("company", *self.entries)
 
 
 def block_candidates(names: DataFrame, companies: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -114,20 +116,15 @@ def _saved_entries(chosen: DataFrame) -> Measured:
     return Measured(saved, Size(_ENTRY_BYTES * found["entries"], found["entries"]))
 
 
-def _without_unsought_offers(names: Bucketed, companies: Bucketed, most_bytes: int) -> Bucketed:
+def _sought_test(entries: DataFrame, most_bytes: int) -> HashTest | None:
     """Most entries of a name are runs that it offers, while a company seeks only a few.
 
     A filter of those few stays sharp long after one of all the companies' buckets is full.
     """
-    seeking = companies.rows.where("spare IS NOT NULL AND NOT by_letters")
+    seeking = entries.where("spare IS NOT NULL AND NOT by_letters")
     (sought,) = seeking.selectExpr("coalesce(sum(size(buckets)), 0)").first()
-    screen = KeyFilter.of(companies.unfold(seeking), "xxhash64(bucket, 0)", sought, most_bytes)
-
-    def unfold(rows: DataFrame) -> DataFrame:
-        offers, others = (names.unfold(rows.where(f"spare IS {kind}")) for kind in ("NULL", "NOT NULL"))
-        return screen.passed(offers).union(others)
-
-    return Bucketed(names.rows, unfold, names.size) if screen else names
+    screen = KeyFilter.of(seeking.selectExpr("explode(buckets) AS bucket"), "bucket", sought, most_bytes)
+    return screen and screen.hash_test()
 
 
 def _side(tag: str, chosen: DataFrame, size: Size | None) -> Bucketed:

@@ -1,11 +1,13 @@
 """A blocked Bloom filter (Putze et al., 2007) that tells most rows without a join partner before they are shuffled.
 
 Each key sets a few bits in one 64-bit word. The words are a table of their own, built by one aggregation, which never
-has more rows than may be broadcast. Only built-in functions are used.
+has more rows than may be broadcast. Rows are tested with built-in functions only.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,15 @@ _BITS_SET_PER_KEY = 3
 _KEYS_PER_WORD = 4
 _MOST_KEYS_PER_WORD = 32
 
+# Tells which of an array of 64-bit hashes pass.
+HashTest = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class KeyFilter:
     words: DataFrame
     passes: Column
+    size: int
 
     @classmethod
     def of(cls, table: DataFrame, key_hash: str, keys: int, most_bytes: int) -> "KeyFilter | None":
@@ -37,7 +43,7 @@ class KeyFilter:
         bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))" for n in range(_BITS_SET_PER_KEY))
         words = checkpoint(table.groupBy(word.alias("filter_word")).agg(*named(filter_bits=f"bit_or({bits})")))
         has_bits = words.filter_bits.bitwiseAND(F.expr(bits)) == F.expr(bits)
-        return cls(words, (words.filter_word == word) & has_bits)
+        return cls(words, (words.filter_word == word) & has_bits, size)
 
     def passed(self, rows: DataFrame) -> DataFrame:
         """All rows whose key is in the table, and a few others."""
@@ -46,3 +52,14 @@ class KeyFilter:
     def rejected(self, rows: DataFrame) -> DataFrame:
         """The rest, whose keys are certainly not in the table."""
         return rows.join(F.broadcast(self.words), self.passes, "anti")
+
+    def hash_test(self) -> HashTest:
+        """The same filter for a task that makes the hashes itself, so that those which fail never become rows."""
+        filled, words = self.words.toArrow(), np.zeros(self.size, np.int64)
+        words[filled["filter_word"].to_numpy()] = filled["filter_bits"].to_numpy()
+
+        def passes(hashes: np.ndarray) -> np.ndarray:
+            own = words[(hashes.view(np.uint64) >> 6 * _BITS_SET_PER_KEY) % len(words)]
+            return np.all([own >> (hashes >> 6 * n & 63) & 1 for n in range(_BITS_SET_PER_KEY)], axis=0)
+
+        return passes
