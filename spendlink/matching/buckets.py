@@ -37,7 +37,8 @@ from spendlink.functions.spelling import FAINT_BEYOND_RATIO, PARTIAL_WEIGHT, REO
 from spendlink.matching.letters import MOST_EDITS, Forms
 from spendlink.matching.texts import Texts, counted_out, lengths, mixed
 from spendlink.operators.joins import Limits, Lookup, Size
-from spendlink.operators.key_filter import HashTest
+from spendlink.operators.key_filter import HashTest, KeyFilter
+from spendlink.sources.checkpoints import checkpoint
 
 # Scores are compared at six decimals, so a slightly lower one may still count as reaching a threshold.
 _SCORE_PRECISION = 1e-6
@@ -140,9 +141,8 @@ def chosen_buckets(
     if size.bytes <= Limits.of(names.sparkSession).broadcast_bytes:
         shared = _uses_among(common.toArrow())
     else:
-        asked = _bucket_lists(names, tolerance, lambda batch: [*batch.letter_buckets(np.zeros_like), *batch.options()])
-        asked = asked.selectExpr("id", "explode(buckets) AS bucket")
-        known = Lookup(common, ["bucket"], size).join(asked, "inner", rescan, sparse=True)
+        asked = _possibly_common(names, tolerance, common, size)
+        known = Lookup(common, ["bucket"], size).join(asked, "inner", rescan)
         names = names.join(known.groupBy("id").agg(*named(common="collect_list(struct(bucket, uses))")), "id", "left")
 
     def choose(batch: _Batch) -> list[pa.Table]:
@@ -152,6 +152,26 @@ def chosen_buckets(
     return _bucket_lists(names, tolerance, choose)
 
 
+def _possibly_common(names: DataFrame, tolerance: Tolerance, common: DataFrame, size: Size) -> DataFrame:
+    """Each ``id`` with every ``bucket`` whose uses it needs to know, less those that a filter shows to be rare."""
+    screen = KeyFilter.of(common, "bucket", size.rows, Limits.of(names.sparkSession).broadcast_bytes)
+    passes = screen and screen.hash_test()
+
+    def ask(batch: _Batch) -> list[pa.Table]:
+        asked = [*batch.letter_buckets(np.zeros_like), *batch.options()]
+        return [_passing(lists, passes) for lists in asked if len(lists)] if passes else asked
+
+    saved = checkpoint(_bucket_lists(names, tolerance, ask).select("id", "buckets").where("size(buckets) > 0"))
+    return saved.selectExpr("id", "explode(buckets) AS bucket")
+
+
+def _passing(lists: pa.Table, passes: HashTest) -> pa.Table:
+    own = lists["buckets"].combine_chunks()
+    is_kept = passes(own.values.to_numpy())
+    kept = pa.ListArray.from_arrays(np.append(0, is_kept.cumsum())[own.offsets], own.values.filter(is_kept))
+    return lists.drop_columns("buckets").append_column("buckets", kept)
+
+
 def _bucket_lists(names: DataFrame, tolerance: Tolerance, lists: Callable[["_Batch"], list[pa.Table]]) -> DataFrame:
     """The ``lists`` of all profiles, made for a bounded number of characters at a time."""
 
