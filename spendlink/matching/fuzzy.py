@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendlink.matching.blocks import COMPANY, NAME, PAIR
 from spendlink.matching.buckets import Tolerance
 from spendlink.matching.candidates import CompanyIndex, block_candidates
-from spendlink.matching.pairs import validate_pairs
+from spendlink.matching.pairs import score_fuzzy, validate_pairs
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.operators.ordering import best_per_group
 
@@ -35,6 +35,6 @@ def approx_fuzzy_match(names: DataFrame, companies: DataFrame, settings: MatchSe
 
 
 def _best_links(candidates: DataFrame, settings: MatchSettings) -> DataFrame:
-    judged = validate_pairs(candidates, jaccard=settings.jaccard_threshold, raw_score="score")
-    close = judged.where(f"score >= {settings.fuzzy_threshold}D").select(*PAIR, "crm_id", "score", "is_valid")
-    return best_per_group(close, NAME, [F.desc("score"), "company_name"]).where("is_valid").drop("is_valid")
+    close = score_fuzzy(candidates).where(f"score >= {settings.fuzzy_threshold}D").select(*PAIR, "crm_id", "score")
+    winners = best_per_group(close, NAME, [F.desc("score"), "company_name"])
+    return validate_pairs(winners, jaccard=settings.jaccard_threshold).where("is_valid").select(*close.columns)
