@@ -8,6 +8,8 @@ from spendlink.operators.joins import lookup
 from spendlink.operators.presentation import stack
 
 NAME = ("market", "merchant_name")
+# For joins and windows. Spark sorts fastest where the first key tells most rows apart, and markets are few.
+NAME_FIRST = ("merchant_name", "market")
 COMPANY = ("market", "company_name")
 PAIR = ("market", "merchant_name", "company_name")
 

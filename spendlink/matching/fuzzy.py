@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlink.matching.blocks import COMPANY, NAME, PAIR
+from spendlink.matching.blocks import COMPANY, NAME_FIRST, PAIR
 from spendlink.matching.buckets import Tolerance
 from spendlink.matching.candidates import CompanyIndex, block_candidates
 from spendlink.matching.pairs import score_fuzzy, validate_pairs
@@ -36,5 +36,5 @@ def approx_fuzzy_match(names: DataFrame, companies: DataFrame, settings: MatchSe
 
 def _best_links(candidates: DataFrame, settings: MatchSettings) -> DataFrame:
     close = score_fuzzy(candidates).where(f"score >= {settings.fuzzy_threshold}D").select(*PAIR, "crm_id", "score")
-    winners = best_per_group(close, NAME, [F.desc("score"), "company_name"])
+    winners = best_per_group(close, NAME_FIRST, [F.desc("score"), "company_name"])
     return validate_pairs(winners, jaccard=settings.jaccard_threshold).where("is_valid").select(*close.columns)

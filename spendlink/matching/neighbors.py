@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from spendlink.functions.expressions import named
-from spendlink.matching.blocks import NAME, PAIR, both_sides
+from spendlink.matching.blocks import NAME, NAME_FIRST, PAIR, both_sides
 from spendlink.matching.pivots import cosine_floor, rounding_margin, with_columns
 from spendlink.matching.settings import DEFAULT_SETTINGS
 from spendlink.matching.tiles import Ranked, Tile, slices
@@ -146,7 +146,7 @@ def _search(points: DataFrame, block: Sequence[str], nearest: Callable[[pa.Table
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
-    best = top_k_per_group(found, NAME, [F.desc("cosine"), "company_name"], k, "neighbor_rank")
+    best = top_k_per_group(found, NAME_FIRST, [F.desc("cosine"), "company_name"], k, "neighbor_rank")
     return best.select(*PAIR, "neighbor_rank", "cosine")
 
 

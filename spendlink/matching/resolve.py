@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from spendlink.functions.expressions import named, quoted
-from spendlink.matching.blocks import NAME, PAIR, account_names, distinct_names
+from spendlink.matching.blocks import NAME, NAME_FIRST, PAIR, account_names, distinct_names
 from spendlink.matching.fuzzy import fuzzy_match
 from spendlink.matching.screening import screened_names
 from spendlink.matching.semantic import PairScorer, link_neighbors, retrieve
@@ -51,7 +51,7 @@ def link_names(
 def attach_account_id(transactions: DataFrame, links: DataFrame, columns: tuple[str, ...] = ("crm_id",)) -> DataFrame:
     """Every transaction once, with its market upper-cased and with ``columns`` of its name's link, or nulls."""
     rows = normalize_market(transactions.drop(*columns))
-    linked = lookup(rows, links.select(*NAME, *columns), NAME, rescan=True)
+    linked = lookup(rows, links.select(*NAME, *columns), NAME_FIRST, rescan=True)
     return linked.selectExpr(*map(quoted, rows.columns), *columns)
 
 
