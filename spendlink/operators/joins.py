@@ -232,8 +232,8 @@ def bucket_join(left_side: Bucketed, right_side: Bucketed, condition: Column) ->
 
     The condition is tested inside the join, so pairs that fail it are never emitted. A small right side is broadcast,
     and failing that a left side that is known to be small, which leaves the other side as evenly spread as it came.
-    Otherwise a ``KeyFilter`` keeps left entries that meet nothing out of the shuffle, and each crowded bucket is cut
-    into a grid of tiles that go to different tasks.
+    Otherwise a ``KeyFilter`` of the smaller side keeps the other's entries that meet nothing out of the shuffle, and
+    each crowded bucket is cut into a grid of tiles that go to different tasks.
     """
     left, right = left_side.entries(), right_side.entries()
     spark = left.sparkSession
@@ -244,7 +244,11 @@ def bucket_join(left_side: Bucketed, right_side: Bucketed, condition: Column) ->
     if left_side.size and left_side.size.bytes <= limits.broadcast_bytes:
         return F.broadcast(left).join(right, "bucket").where(condition).drop("bucket")
 
-    if screen := KeyFilter.of(right, _key_hash(["bucket"], left, right), right_entries, limits.broadcast_bytes):
+    key_hash = _key_hash(["bucket"], left, right)
+    if left_side.size and left_side.size.rows < right_entries:
+        if screen := KeyFilter.of(left, key_hash, left_side.size.rows, limits.broadcast_bytes):
+            right = screen.passed(right)
+    elif screen := KeyFilter.of(right, key_hash, right_entries, limits.broadcast_bytes):
         left = screen.passed(left)
     grids, crowded = checkpoint_and_measure(_grids(left_side, right_side, limits), buckets="count(*)")
     keys = ["bucket"]
