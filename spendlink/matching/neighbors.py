@@ -8,7 +8,7 @@ the approximate search is the one whose work is certain to grow far less than th
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from spendlink.functions.expressions import named
 from spendlink.matching.blocks import NAME, NAME_FIRST, PAIR, both_sides
 from spendlink.matching.pivots import cosine_floor, rounding_margin, with_columns
 from spendlink.matching.settings import DEFAULT_SETTINGS
-from spendlink.matching.tiles import Ranked, Tile, slices
+from spendlink.matching.tiles import Ranked, Tile, slices, sorted_groups
 from spendlink.matching.vectors import VectorSource, unit_rows, with_vectors
 from spendlink.operators.joins import Lookup, lookup, saved_with_size, spread
 from spendlink.operators.ordering import top_k_per_group
@@ -32,6 +32,7 @@ TILE_ROWS = 32_768
 # Only those who share a cell are compared, so a tile of the approximate search needs more rows for as much work.
 CELL_TILE_ROWS = 2 * TILE_ROWS
 _LEAST_NAMES_PER_TILE = 1_500
+_MOST_NAMES_HELD = 10_000
 _NAMES_PER_STEP = 128
 _PAIRS_PER_STEP = 2**16
 _PRODUCTS_PER_STEP = 2**20
@@ -45,6 +46,11 @@ _COMPANIES_PER_CELL = 512
 _PROBES, _PROBE_GROWTH = 3.0, 0.55
 _NEIGHBORS = "market string, merchant_name string, company_name string, neighbor_rank int, cosine double"
 
+# Finds the neighbors in the batches of one tile, of which the companies come first.
+_TileSearch = Callable[[Iterator[pa.RecordBatch]], pa.Table]
+# Unit centers, each company's center, and each center's least cosine to a member.
+_Clusters = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def knn_join(
     names: DataFrame,
@@ -62,7 +68,7 @@ def knn_join(
     tiling, size = saved_with_size(_tiling(sides, ["market"], tile_rows))
     points = Lookup(tiling, ["market"], size).join(with_vectors(sides, "name", vectors), "inner")
 
-    def nearest(tile: pa.Table) -> pa.Table:
+    def nearest(tile: Iterator[pa.RecordBatch]) -> pa.Table:
         return _nearest_in_tile(tile, k, min_cosine, keep_nearest=True)
 
     if tiling.where("company_tiles > 1").isEmpty():
@@ -134,7 +140,7 @@ def _by_column(points: DataFrame, k: int, min_cosine: float) -> DataFrame:
     return lookup(routed, tiling, ["market", "column"], "inner", rescan=True)
 
 
-def _search(points: DataFrame, block: Sequence[str], nearest: Callable[[pa.Table], pa.Table], *more: str) -> DataFrame:
+def _search(points: DataFrame, block: Sequence[str], nearest: _TileSearch, *more: str) -> DataFrame:
     """Send each name along one row of its block's tiles and each company down one column, and search every tile."""
     first_of_row = "pmod(xxhash64(name), name_tiles) * company_tiles"
     row = f"sequence({first_of_row}, {first_of_row} + company_tiles - 1)"
@@ -142,7 +148,13 @@ def _search(points: DataFrame, block: Sequence[str], nearest: Callable[[pa.Table
     tiles = points.selectExpr(
         *block, "name", "is_company", "embedding", *more, f"explode(IF(is_company, {column}, {row})) AS tile"
     )
-    return spread(tiles, *block, "tile").groupBy(*block, "tile").applyInArrow(nearest, _NEIGHBORS)
+    keys = [*block, "tile"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, keys):
+            yield from nearest(tile).to_batches()
+
+    return spread(tiles, *keys).sortWithinPartitions(*keys, F.desc("is_company")).mapInArrow(search, _NEIGHBORS)
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
@@ -177,63 +189,76 @@ def _nearest_centers(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.concatenate([(points[part] @ centers.T).argmax(axis=1) for part in slices(len(points))])
 
 
-def _clusters(companies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit centers by a few passes of k-means, each company's center, and each center's least cosine to a member."""
+def _clusters(companies: np.ndarray) -> _Clusters:
+    """Clusters by a few passes of k-means."""
     centers = companies[:: min(_COMPANIES_PER_CLUSTER, len(companies))]
     for _ in range(_CLUSTERING_PASSES):
         sums = np.zeros_like(centers)
         np.add.at(sums, _nearest_centers(companies, centers), companies)
         centers = unit_rows(sums).astype(np.float32)
     used, membership = np.unique(_nearest_centers(companies, centers), return_inverse=True)
-    least = np.ones(len(used), np.float32)
-    np.minimum.at(least, membership, np.einsum("ij,ij->i", companies, centers[used][membership]))
-    return centers[used], membership, least
+    centers, least = centers[used], np.ones(len(used), np.float32)
+    for part in slices(len(companies)):
+        np.minimum.at(least, membership[part], np.einsum("ij,ij->i", companies[part], centers[membership[part]]))
+    return centers, membership, least
 
 
 def _steps(
-    points: np.ndarray, count: int, k: int, min_cosine: float, keep_nearest: bool
+    points: np.ndarray, companies: np.ndarray, clusters: _Clusters, k: int, min_cosine: float, keep_nearest: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of a few like names at a time, with the rows of the companies that may be among their results.
 
-    The first ``count`` points are the companies. No member of a cluster is nearer to a name than the angle from the
-    name to its center less its radius. That bound is held against what the names' own clusters guarantee.
+    The ``points`` are those of the names. No member of a cluster is nearer to a name than the angle from the name to
+    its center less its radius. That bound is held against what the names' own clusters guarantee.
     """
-    if count in (0, len(points)):
-        return
-    centers, membership, least = _clusters(points[:count])
+    centers, membership, least = clusters
     margin = rounding_margin(points)
     radii = np.arccos(np.clip(least - margin, -1, 1))
-    homes = _nearest_centers(points[count:], centers)
-    for names in np.array_split(count + homes.argsort(), math.ceil(len(homes) / _NAMES_PER_STEP)):
-        is_home = np.bincount(homes[names - count], minlength=len(centers)) > 0
+    homes = _nearest_centers(points, centers)
+    for names in np.array_split(homes.argsort(), math.ceil(len(homes) / _NAMES_PER_STEP)):
+        is_home = np.bincount(homes[names], minlength=len(centers)) > 0
         searched = is_home
         if not is_home.all():
-            floor = cosine_floor(points[names] @ points[:count][is_home[membership]].T, k, min_cosine, keep_nearest)
+            floor = cosine_floor(points[names] @ companies[is_home[membership]].T, k, min_cosine, keep_nearest)
             angles = np.arccos(np.clip(points[names] @ centers.T + margin, -1, 1))
             searched = is_home | (np.cos(np.maximum(angles - radii, 0)) >= floor[:, None] - margin).any(axis=0)
         yield names, np.flatnonzero(searched[membership])
 
 
-def _nearest_in_tile(rows: pa.Table, k: int, min_cosine: float, keep_nearest: bool) -> pa.Table:
-    """Each name's ``k`` nearest companies that reach ``min_cosine``; with ``keep_nearest``, at least the nearest."""
-    tile, wanted = Tile(rows), (k, min_cosine, keep_nearest)
+def _nearest_in_tile(
+    rows: pa.Table | Iterable[pa.RecordBatch], k: int, min_cosine: float, keep_nearest: bool
+) -> pa.Table:
+    """Each name's ``k`` nearest companies that reach ``min_cosine``; with ``keep_nearest``, at least the nearest.
 
-    def found() -> Iterator[Ranked]:
-        for names, in_reach in _steps(tile.points, tile.count, *wanted):
-            if len(in_reach) > _MOST_COPIED_SHARE * tile.count:
-                in_reach = np.arange(tile.count)
-            reachable = tile.points[in_reach] if len(in_reach) < tile.count else tile.points[: tile.count]
+    The companies come first in ``rows``. Only they are held, and the names pass by them a batch at a time.
+    """
+    sides = sorted_groups(rows.to_batches() if isinstance(rows, pa.Table) else rows, ["is_company"])
+    companies, wanted = Tile(next(sides)), (k, min_cosine, keep_nearest)
+    if (name_batches := next(sides, None)) is None:
+        return companies.listed([])
+    clusters = _clusters(companies.points)
+
+    def found(tile: Tile) -> Iterator[Ranked]:
+        for names, in_reach in _steps(tile.points, companies.points, clusters, *wanted):
+            if len(in_reach) > _MOST_COPIED_SHARE * companies.count:
+                in_reach = np.arange(companies.count)
+            reachable = companies.points[in_reach] if len(in_reach) < companies.count else companies.points
             for own, other in _contenders(tile.points[names], reachable, *wanted):
                 yield tile.best(names[own], in_reach[other], *wanted)
 
-    return tile.listed(found())
+    def listed(batch: pa.RecordBatch) -> pa.Table:
+        tile = Tile([batch], companies)
+        return tile.listed(found(tile))
+
+    parts = (batch[part] for batch in name_batches for part in slices(len(batch), _MOST_NAMES_HELD))
+    return pa.concat_tables(map(listed, parts))
 
 
 def _cell_steps(tile: Tile) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of some names of one cell at a time, with the rows of that cell's companies."""
     cells, size = pc.list_flatten(tile.rows["cells"]), len(tile.points)
     members = cells.to_numpy() * np.int64(size)
-    members += tile.order.argsort().astype(np.int32).repeat(pc.list_value_length(tile.rows["cells"]))
+    members += np.arange(size, dtype=np.int32).repeat(pc.list_value_length(tile.rows["cells"]))
     members.sort()
     edges = pc.unique(cells).to_numpy()[:, None] * np.int64(size) + [0, tile.count, size]
     for start, first_name, end in np.searchsorted(members, edges).tolist():
@@ -243,13 +268,14 @@ def _cell_steps(tile: Tile) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield names[part], companies
 
 
-def _nearest_in_cells(rows: pa.Table, k: int, min_cosine: float) -> pa.Table:
+def _nearest_in_cells(batches: Iterable[pa.RecordBatch], k: int, min_cosine: float) -> pa.Table:
     """Each name's ``k`` nearest companies that reach ``min_cosine``, among those that share one of its ``cells``.
 
     Pairs that single precision cannot rule out are gathered, and cut back to each name's best whenever they pile up.
     """
-    tile, gathered, fresh = Tile(rows), [np.empty(0, int)], 0
-    floors, margin = np.full(len(rows), min_cosine, np.float32), rounding_margin(tile.points)
+    tile, gathered, fresh = Tile(batches), [np.empty(0, int)], 0
+    rows, margin = tile.rows, rounding_margin(tile.points)
+    floors = np.full(len(rows), min_cosine, np.float32)
 
     def best() -> Iterator[Ranked]:
         pairs = np.concatenate(gathered)

@@ -1,6 +1,7 @@
 """The names and companies that one task of a neighbor search holds."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,30 +17,59 @@ def slices(count: int, size: int = _VECTORS_PER_STEP) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, count, size))
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each run of rows with the same non-null ``keys``, its pieces of the batches. They are read as needed."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+            for start, end in pairwise([0, *(1 + np.flatnonzero(np.any(changes, axis=0))), len(batch)]):
+                yield batch[start:end]
+
+    return (group for _, group in groupby(pieces(), lambda piece: [piece[key][0].as_py() for key in keys]))
+
+
+def _in_order(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+    """The companies and then the names, each by name: their rows, and apart from these their vectors.
+
+    Both are copies. The columns of a batch share one buffer, which any of them would keep whole.
+    """
+    rows = pa.Table.from_batches(batches)
+    order = pc.sort_indices(rows, [("is_company", "descending"), ("name", "ascending")]).to_numpy()
+    parts = [own.flatten().to_numpy(zero_copy_only=False).reshape(len(own), -1) for own in rows["embedding"].chunks]
+    vectors = np.empty((len(rows), parts[0].shape[1]), parts[0].dtype)
+    for part, places in zip(parts, np.split(order.argsort(), np.cumsum([*map(len, parts)]))):
+        vectors[places] = part
+    return rows.drop_columns("embedding").take(order), vectors
+
+
 class Tile:
     """Unit vectors in single precision as ``points``, of which the first ``count`` are the companies.
 
     These are in name order, so a lower row number breaks ties in favor of the smaller name. Double precision is used
-    for a few vectors at a time, so that no copy of the whole tile is held in it.
+    for a few vectors at a time, so that no copy of the whole tile is held in it. Vectors that come at unit length, as
+    those of most encoders do, are held only once.
+
+    A tile of names alone is ranked against the ``companies`` of another, whose row numbers then stand for these.
     """
 
-    def __init__(self, rows: pa.Table):
-        self.rows, self.count = rows, pc.sum(rows["is_company"]).as_py()
-        self.order = pc.sort_indices(rows, [("is_company", "descending"), ("name", "ascending")]).to_numpy()
-        self._stored = pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
-        self._norms, self.points = np.empty(len(rows)), np.empty(self._stored.shape, np.float32)
-        for part in slices(len(rows)):
-            vectors = self._vectors(part)
-            norms = np.linalg.norm(vectors, axis=1)
-            self._norms[part] = np.where(norms > 0, norms, 1)
-            self.points[part] = vectors / self._norms[part, None]
+    def __init__(self, batches: Iterable[pa.RecordBatch], companies: "Tile | None" = None):
+        rows, self._stored = _in_order(batches)
+        self.rows, self.count, self._companies = rows, pc.sum(rows["is_company"]).as_py(), companies
+        self._markets, self._texts = (rows[column].combine_chunks() for column in ("market", "name"))
+        norms = np.concatenate([np.linalg.norm(self._vectors(part), axis=1) for part in slices(len(rows))])
+        self._norms, self.points = np.where(norms > 0, norms, 1), self._stored
+        if self._stored.dtype != np.float32 or np.abs(self._norms - 1).max() > np.finfo(np.float32).eps:
+            self.points = np.empty(self._stored.shape, np.float32)
+            for part in slices(len(rows)):
+                self.points[part] = self._vectors(part) / self._norms[part, None]
 
     def best(self, names: np.ndarray, companies: np.ndarray, k: int, min_cosine: float, keep_nearest: bool) -> Ranked:
         """Of some distinct pairs, each name's first ``k`` that reach ``min_cosine``, by their exact cosines."""
-        products = np.empty(len(names))
+        products, among = np.empty(len(names)), self._companies or self
         for part in slices(len(names)):
-            products[part] = np.einsum("ij,ij->i", self._vectors(names[part]), self._vectors(companies[part]))
-        cosines = (products / self._norms[names] / self._norms[companies]).round(6) + 0.0
+            products[part] = np.einsum("ij,ij->i", self._vectors(names[part]), among._vectors(companies[part]))
+        cosines = (products / self._norms[names] / among._norms[companies]).round(6) + 0.0
         order = np.lexsort((companies, -cosines, names))
         names, companies, cosines = names[order], companies[order], cosines[order]
         ranks = np.arange(1, len(names) + 1) - np.searchsorted(names, names)
@@ -48,14 +78,14 @@ class Tile:
 
     def listed(self, found: Iterable[Ranked]) -> pa.Table:
         """Ranked pairs by their names."""
-        markets, texts = (self.rows[column].take(self.order).combine_chunks() for column in ("market", "name"))
+        markets, texts, others = self._markets, self._texts, (self._companies or self)._texts
         pair = {"market": markets.type, "merchant_name": texts.type, "company_name": texts.type}
         schema = pa.schema(pair | {"neighbor_rank": pa.int32(), "cosine": pa.float64()})
         batches = [
-            pa.record_batch([markets.take(names), texts.take(names), texts.take(companies), ranks, cosines], schema)
+            pa.record_batch([markets.take(names), texts.take(names), others.take(companies), ranks, cosines], schema)
             for names, companies, ranks, cosines in found
         ]
         return pa.Table.from_batches(batches, schema)
 
     def _vectors(self, rows: np.ndarray | slice) -> np.ndarray:
-        return self._stored[self.order[rows]].astype(np.float64)
+        return self._stored[rows].astype(np.float64)
