@@ -10,7 +10,7 @@ from spendlink.matching.semantic import PairScorer, link_neighbors, retrieve
 from spendlink.matching.settings import DEFAULT_SETTINGS, MatchSettings
 from spendlink.matching.vectors import VectorSource
 from spendlink.operators.enrichment import normalize_market
-from spendlink.operators.joins import lookup
+from spendlink.operators.joins import Lookup, lookup
 from spendlink.operators.presentation import stack
 from spendlink.sources.checkpoints import checkpoint, checkpoint_all
 
@@ -51,7 +51,7 @@ def link_names(
 def attach_account_id(transactions: DataFrame, links: DataFrame, columns: tuple[str, ...] = ("crm_id",)) -> DataFrame:
     """Every transaction once, with its market upper-cased and with ``columns`` of its name's link, or nulls."""
     rows = normalize_market(transactions.drop(*columns))
-    linked = lookup(rows, links.select(*NAME, *columns), NAME_FIRST, rescan=True)
+    linked = Lookup(links.select(*NAME, *columns), NAME_FIRST, hashed=True).join(rows, rescan=True)
     return linked.selectExpr(*map(quoted, rows.columns), *columns)
 
 

@@ -122,17 +122,29 @@ class Lookup:
 
     The table is saved and measured, unless it is stored already and comes with its ``size``. Spark's own estimate
     overlooks the rows that ``explode`` adds. Where nothing unfolds, ``trust_estimate`` lets it vouch for a small table.
+
+    Pass ``hashed`` where the rows far outweigh the table. They are then not sorted after the shuffle: the table is cut
+    into partitions that each task can hold as it would a broadcast.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], size: Size | None = None, trust_estimate: bool = False):
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        size: Size | None = None,
+        trust_estimate: bool = False,
+        hashed: bool = False,
+    ):
         spark = table.sparkSession
-        self._keys = list(keys)
+        self._keys, self._hashed_parts = list(keys), None
         self._limits = limits = Limits.of(spark)
         trusted_bytes = min(_automatic_broadcast_bytes(spark), limits.broadcast_bytes)
         self._small = trust_estimate and planned_bytes(table) <= trusted_bytes
         if not self._small:
             table, size = (table, size) if size else saved_with_size(table)
             self._small, self._key_count = size.bytes <= limits.broadcast_bytes, size.rows
+            if hashed and limits.partition_bytes <= limits.broadcast_bytes:
+                self._hashed_parts = max(task_count(spark), 1 + size.bytes // limits.partition_bytes)
         self._table = table
 
     def join(self, rows: DataFrame, how: str = "left", rescan: bool = False, sparse: bool = False) -> DataFrame:
@@ -163,9 +175,16 @@ class Lookup:
         table, keys = self._table, self._keys
         is_hot = hot_key_test(rows, key_hash)
         if not is_hot:
-            return rows.join(table.hint("merge"), keys, how)
+            return self._by_partition(rows, how)
         in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
-        return rows.where(f"NOT {is_hot}").join(table.hint("merge"), keys, how).unionByName(in_place)
+        return self._by_partition(rows.where(f"NOT {is_hot}"), how).unionByName(in_place)
+
+    def _by_partition(self, rows: DataFrame, how: str) -> DataFrame:
+        if not self._hashed_parts:
+            return rows.join(self._table.hint("merge"), self._keys, how)
+        # Spark merges no partitions whose number is given, so none outgrows its bound.
+        rows, table = (side.repartition(self._hashed_parts, *map(quoted, self._keys)) for side in (rows, self._table))
+        return rows.join(table.hint("shuffle_hash"), self._keys, how)
 
 
 def lookup(
