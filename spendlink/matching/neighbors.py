@@ -113,8 +113,12 @@ def approx_knn_join(
 
 
 def _tiling(sides: DataFrame, block: Sequence[str], tile_rows: int, names_per_company: float = 0.25) -> DataFrame:
-    """How many ways each block's names and companies are cut. Few companies are cheap to copy to many tiles."""
-    enough_names = f"greatest(companies * {names_per_company}D, {_LEAST_NAMES_PER_TILE})"
+    """How many ways each block's names and companies are cut. Few companies are cheap to copy to many tiles.
+
+    Every tile needs its own copy of the companies, so up to half its size it gets at least as many names.
+    """
+    as_many = f"least(companies, {tile_rows // 2})"
+    enough_names = f"greatest(companies * {names_per_company}D, {as_many}, {_LEAST_NAMES_PER_TILE})"
     return (
         sides.groupBy(*block)
         .agg(*named(names="count_if(NOT is_company)", companies="count_if(is_company)"))
