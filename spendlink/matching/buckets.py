@@ -54,6 +54,7 @@ _RUN_WIDTHS = (1, 3, 6)
 _IN_ORDER, _REORDERED, _WORD, _RUN, _LONG_RUN = range(5)
 
 _CHARACTERS_PER_STEP = 2**16
+_MARKS_PER_BUCKET = 16
 _CHOICE = "id long, size int, low long, high long, spare double, by_letters boolean, buckets array<long>"
 
 # Gives the ``uses`` of each bucket, or 0 unless it is among the ``common_buckets``.
@@ -210,12 +211,22 @@ def _distinct_texts(*columns: Iterable[str]) -> list[list[str]]:
 
 
 def _uses_among(common: pa.Table) -> Uses:
+    """Nearly all buckets are rare. A table of the common ones' last bits shows that for most, without a search."""
     buckets, first = np.unique(common["bucket"].to_numpy(), return_index=True)
     counts = common["uses"].to_numpy()[first]
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    last_bits = 2 ** (_MARKS_PER_BUCKET * len(buckets)).bit_length() - 1
+    is_marked = np.zeros(last_bits + 1, bool)
+    is_marked[buckets & last_bits] = True
+    marks = np.packbits(is_marked, bitorder="little")
 
     def uses(asked: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(buckets[:-1], asked)
-        return counts[at] * (buckets[at] == asked)
+        places, found = asked.ravel() & last_bits, np.zeros(asked.size, np.int64)
+        marked = np.flatnonzero(marks[places >> 3] >> (places & 7).astype(np.uint8) & 1)
+        sought = asked.take(marked)
+        at = np.searchsorted(buckets[:-1], sought)
+        found[marked] = counts[at] * (buckets[at] == sought)
+        return found.reshape(asked.shape)
 
     return uses if len(buckets) else np.zeros_like
 
