@@ -37,6 +37,8 @@ _NAMES_PER_STEP = 128
 _PAIRS_PER_STEP = 2**16
 _PRODUCTS_PER_STEP = 2**20
 _COMPANIES_PER_STRETCH = 32
+# The cosines of so many stretches with the names of a step fit the processor's cache.
+_STRETCHES_PER_SHEET = 16
 _COMPANIES_PER_CLUSTER = 128
 _CLUSTERING_PASSES = 2
 # Copying out more of a tile's companies than this costs more than searching the others too.
@@ -166,6 +168,25 @@ def _merge(found: DataFrame, k: int) -> DataFrame:
     return best.select(*PAIR, "neighbor_rank", "cosine")
 
 
+def _cosines_and_peaks(names: np.ndarray, companies: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All cosines by sheet, place, stretch and name, and the best of each stretch's ``width`` places.
+
+    A sheet's companies are dealt out to its stretches in turn. Its peaks are then the maximum of a few long rows, which
+    is taken while these are still in the cache.
+    """
+    size, across = width * _STRETCHES_PER_SHEET, names.T.copy()
+    cosines = np.empty((math.ceil(len(companies) / size), width, _STRETCHES_PER_SHEET, len(names)), np.float32)
+    peaks = np.empty_like(cosines[:, 0])
+    cosines[-1] = -np.inf
+    for sheet, own_peaks, part in zip(cosines, peaks, slices(len(companies), size)):
+        own = companies[part]
+        # Several small products are faster than one, for which BLAS would first copy both sides.
+        bands = (_STRETCHES_PER_SHEET, width, -1) if len(own) == size else (1, len(own), -1)
+        np.matmul(own.reshape(bands), across, out=sheet.reshape(size, -1)[: len(own)].reshape(bands))
+        sheet.max(axis=0, out=own_peaks)
+    return cosines, peaks
+
+
 def _contenders(
     names: np.ndarray, companies: np.ndarray, k: int, min_cosine: float, keep_nearest: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -174,19 +195,21 @@ def _contenders(
     One pass finds each name's best cosine in every short stretch of companies. Only the best stretches are read again.
     """
     width = min(1 + len(companies) // (8 * k), _COMPANIES_PER_STRETCH)
-    cosines = np.empty((math.ceil(len(companies) / width), width, len(names)), np.float32)
-    cosines[-1] = -np.inf
-    np.matmul(companies, names.T, out=cosines.reshape(-1, len(names))[: len(companies)])
-    peaks = cosines.max(axis=1).T.copy()
-    floor = cosine_floor(peaks, k, min_cosine, keep_nearest) - rounding_margin(names)
-    is_near = peaks >= floor[:, None]
+    cosines, peaks = _cosines_and_peaks(names, companies, width)
+    by_stretch = peaks.reshape(-1, len(names))
+    witnesses = peaks.max(axis=1) if len(peaks) >= 2 * k else by_stretch
+    floor = cosine_floor(witnesses.T.copy(), k, min_cosine, keep_nearest) - rounding_margin(names)
+    is_near = (by_stretch >= floor).T
     # A zero vector ties with every company, and ties go to the first.
-    is_near[~names.any(axis=1), math.ceil(k / width) :] = False
+    if len(zeros := np.flatnonzero(~names.any(axis=1))):
+        is_near[zeros], first = False, np.arange(min(k, len(companies)))
+        yield zeros.repeat(len(first)), np.tile(first, len(zeros))
     are_few = width * np.count_nonzero(is_near) <= _PAIRS_PER_STEP
     for part in slices(len(names), len(names) if are_few else 1 + _PAIRS_PER_STEP // len(companies)):
-        rows, stretches = np.divmod(np.flatnonzero(is_near[part]) + part.start * len(cosines), len(cosines))
-        hits, places = np.divmod(np.flatnonzero(cosines[stretches, :, rows] >= floor[rows, None]), width)
-        yield rows[hits], stretches[hits] * width + places
+        rows, sheets, stretches = np.unravel_index(np.flatnonzero(is_near[part]), (len(names), *peaks.shape[:2]))
+        rows = rows + part.start
+        hits, places = np.divmod(np.flatnonzero(cosines[sheets, :, stretches, rows] >= floor[rows, None]), width)
+        yield rows[hits], (sheets[hits] * width + places) * _STRETCHES_PER_SHEET + stretches[hits]
 
 
 def _nearest_centers(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -213,20 +236,22 @@ def _steps(
     """The rows of a few like names at a time, with the rows of the companies that may be among their results.
 
     The ``points`` are those of the names. No member of a cluster is nearer to a name than the angle from the name to
-    its center less its radius. That bound is held against what the names' own clusters guarantee.
+    its center less its radius. That bound is held against what the names' own clusters guarantee. Where it keeps
+    ruling out nothing, it is tried less and less often.
     """
     centers, membership, least = clusters
     margin = rounding_margin(points)
     radii = np.arccos(np.clip(least - margin, -1, 1))
-    homes = _nearest_centers(points, centers)
+    homes, in_vain = _nearest_centers(points, centers), 0
     for names in np.array_split(homes.argsort(), math.ceil(len(homes) / _NAMES_PER_STEP)):
         is_home = np.bincount(homes[names], minlength=len(centers)) > 0
-        searched = is_home
-        if not is_home.all():
+        searched = np.ones_like(is_home)
+        if not is_home.all() and in_vain.bit_count() <= 1:
             floor = cosine_floor(points[names] @ companies[is_home[membership]].T, k, min_cosine, keep_nearest)
             angles = np.arccos(np.clip(points[names] @ centers.T + margin, -1, 1))
             searched = is_home | (np.cos(np.maximum(angles - radii, 0)) >= floor[:, None] - margin).any(axis=0)
-        yield names, np.flatnonzero(searched[membership])
+        in_vain = in_vain + 1 if searched.all() else 0
+        yield names, np.arange(len(companies)) if in_vain else np.flatnonzero(searched[membership])
 
 
 def _nearest_in_tile(
