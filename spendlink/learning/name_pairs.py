@@ -100,9 +100,10 @@ def plausible_pairs(
     companies from ``min_cosine`` up, found exactly or not as ``exact_neighbors`` says.
     """
     search = knn_join if settings.exact_neighbors else approx_knn_join
+    tolerance = Tolerance.for_score(settings.fuzzy_threshold).finely_split()
     by_spelling, by_vector = at_once(
         names.sparkSession,
-        lambda: block_candidates(names, companies.select(*COMPANY), Tolerance.for_score(settings.fuzzy_threshold)),
+        lambda: block_candidates(names, companies.select(*COMPANY), tolerance),
         lambda: search(names, companies, vectors, settings.neighbors, min_cosine).select(*PAIR),
     )
     # Dealt out by name, the pairs need no further shuffle for the choice of each name's best.

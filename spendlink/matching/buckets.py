@@ -6,9 +6,10 @@ pair is certain to share one, and an equi-join on the bucket brings the candidat
 Similar letters
     The names differ by at most ``d`` characters. The alphabet is dealt into ``d + 2`` groups. An edit touches one
     group, so some two groups are untouched, and both names spell the same in the letters of these two: each such
-    spelling is a bucket. A bucket that many companies share is split by a second, different deal. Where words may
-    be reordered, fewer edits are allowed and the letters are sorted first. A name that allows more edits than the
-    alphabet has groups seeks the ``d + 1`` rarest of its disjoint runs instead.
+    spelling is a bucket. A bucket that many companies share is split by a second, different deal, once the pairs that
+    this saves outweigh the entries that it adds. Where words may be reordered, fewer edits are allowed and the letters
+    are sorted first. A name that allows more edits than the alphabet has groups seeks the ``d + 1`` rarest of its
+    disjoint runs instead.
 Shared words
     Nearly all words of one name are in the other. It seeks its rarest words, as many as are too long to be all
     missing, and the other name offers every word.
@@ -72,6 +73,7 @@ class Tolerance:
         contained: least similarity of one name to a window of the other.
         contained_sorted: whether that also counts after sorting the words.
         length_ratio: how many times longer than the other a name can be, if that is limited.
+        pairs_per_entry: how many chance pairs are put up with to save one entry. No qualifying pair depends on it.
     """
 
     letters: float
@@ -80,6 +82,7 @@ class Tolerance:
     contained: float | None
     contained_sorted: bool = False
     length_ratio: int | None = FAINT_BEYOND_RATIO
+    pairs_per_entry: int = 2
 
     @classmethod
     def for_score(cls, threshold: float) -> "Tolerance":
@@ -96,7 +99,11 @@ class Tolerance:
 
     def narrowed(self, letters: float = 0.95) -> "Tolerance":
         """A cheaper tolerance that allows about one typo in twenty letters, which covers nearly all real links."""
-        return replace(self, letters=max(self.letters, letters))
+        return replace(self.finely_split(), letters=max(self.letters, letters))
+
+    def finely_split(self) -> "Tolerance":
+        """The same tolerance with the fewest chance candidates, however many entries that takes."""
+        return replace(self, pairs_per_entry=0)
 
 
 def profiles(names: DataFrame, is_company: bool, tolerance: Tolerance) -> DataFrame:
@@ -284,7 +291,7 @@ class _Batch:
             forms = Forms(texts, self._buckets(kind, texts.owners, 0), fewest, most, kind == _IN_ORDER)
             owners = self._described(texts.owners, texts.sizes * (1 - similarity), by_letters=True)
             owners["low"], owners["high"] = forms.fingerprints()
-            yield from (_listed(owners, rows, buckets) for rows, buckets in forms.buckets(uses))
+            yield from (_listed(owners, *own) for own in forms.buckets(uses, self._tolerance.pairs_per_entry))
 
     def offers(self, is_sought: HashTest | None = None) -> pa.Table:
         """The distinct words and runs of each name."""

@@ -39,12 +39,17 @@ class Forms:
         seen, odd = (operator.reduceat(bits, self._starts) for operator in (np.bitwise_or, np.bitwise_xor))
         return seen, seen & ~odd
 
-    def buckets(self, uses: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ascending text numbers, each beside a bucket of the first deal or, if that has ``uses``, of the second."""
+    def buckets(
+        self, uses: Callable[[np.ndarray], np.ndarray], pairs_per_entry: int = 0
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ascending text numbers, each beside a bucket of the first deal or, if that has many ``uses``, of the second.
+
+        A split makes about as many entries of one bucket as the first deal makes in all, which its uses must outweigh.
+        """
         for rows, edits, classes in self._alike():
             masks = _unions_of_two(_groups(edits + 2, shifted=False))
             first = _spellings(self._seeds[rows], classes, masks[None], np.zeros(len(rows), int))
-            is_crowded = uses(first) > 0
+            is_crowded = uses(first) > pairs_per_entry * len(masks)
             yield rows[np.nonzero(~is_crowded)[0]], first[~is_crowded]
             if is_crowded.any():
                 by_pairs = edits <= _MOST_EDITS_SPLIT_BY_PAIRS
