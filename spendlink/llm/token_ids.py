@@ -1,6 +1,9 @@
 """Token ids from the ``tokenizers`` library, with each distinct word encoded only once."""
 
 import json
+import re
+from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,20 +15,39 @@ from spendlink.llm.batches import cut_at, offsets_of, utf8_of
 
 _REMEMBERED_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 256
+# The model keeps the pairs of all the pre-tokens of a call in one heap, which should stay small.
+_PRE_TOKENS_PER_CALL = 32
+
+# Letters, digits and signs, as far as all versions of Unicode agree on them. An apostrophe may start a contraction.
+_SOLID_CLASSES = (
+    "[A-Za-zÀ-ÖØ-öø-ȟḀ-ẕẠ-ỹΑ-ΡΣ-ώЀ-ҁא-תء-غف-يぁ-ゔァ-ヺ一-龥가-힣]",
+    "[0-9]",
+    r"[!-&(-/:-@\[-`{-~、。，！？]",
+)
+_LINE_END, _SPACE, _UNKNOWN = range(len(_SOLID_CLASSES), len(_SOLID_CLASSES) + 3)
+_ONE_PRE_TOKEN = f" ?(?:{'*|'.join(_SOLID_CLASSES)}*)"
+# No UTF-8 text has this byte, so no merge has been learned for it.
+_SEPARATOR = 0xFF
+# A byte-level vocabulary writes the invisible bytes as characters from U+0100 on, and the others as in Latin-1.
+_SPELLINGS = np.arange(256, dtype="<u2")
+_SPELLINGS[np.r_[:33, 127:161, 173]] = np.arange(256, 324)
 
 
 class Encoder:
     """Gives the ids that the library gives for whole texts, without special tokens added.
 
-    The byte-level pre-tokenizer always splits at the ``_word_breaks``, so a text's ids are those of its words end to
-    end, and words can be remembered. Any other kind of tokenizer gets whole texts.
+    The byte-level pre-tokenizer always splits where a run of letters, digits or signs ends, so a text's ids are those
+    of its words end to end, and words can be remembered. A word that is a single run goes straight to the library's
+    model, since the pre-tokenizer would leave it whole. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
+        parsed = json.loads(definition)
+        self._token_bytes, self._is_in_added, self._classes = _token_bytes(parsed), _added_pairs(parsed), _classes()
+        self._model = Tokenizer(self._tokenizer.model) if _only_merges_pre_tokens(parsed) else None
         self._words, self._ids = pa.array([], pa.large_string()), self._encode_each(pa.array([]))
 
     @property
@@ -37,23 +59,49 @@ class Encoder:
         if self._token_bytes is None:
             encoded = self._encode_each(texts)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        words, offsets = cut_words(texts)
+        words, offsets = self._cut(texts)
         encoded = self._recall(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets]
 
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Like ``cut_words``, but after every run and every lone line end, unless an added token may span the place."""
+        data, bounds = utf8_of(texts)
+        classes = self._classes.take(np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4"), mode="clip")
+        is_solid, starts_word = classes < _LINE_END, np.zeros(len(classes), bool)
+        starts_word[1:] = is_solid[:-1] & (classes[1:] != classes[:-1]) & (classes[1:] != _UNKNOWN)
+        starts_word[2:] |= is_solid[:-2] & (classes[1:-1] == _LINE_END) & is_solid[2:]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-1][data & 0xC0 != 0x80] = starts_word
+        cuts = np.flatnonzero(is_cut)
+        is_cut[cuts[self._is_in_added[data[cuts - 1], data[cuts]]]] = False
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return cut_at(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. The first words met are remembered, and the frequent ones are among them."""
         places = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
         rows = np.full(len(words) + 1, -1)
         rows[places] = np.arange(len(places))
         unseen = np.flatnonzero(rows[:-1] < 0)
+        is_whole = np.asarray(pc.match_substring_regex(words.take(unseen), f"^{_ONE_PRE_TOKEN}$"))
+        unseen, whole = np.concatenate([unseen[is_whole], unseen[~is_whole]]), is_whole.sum() if self._model else 0
         rows[unseen] = len(places) + np.arange(len(unseen))
         fresh = words.take(unseen)
-        ids = pa.concat_arrays([self._ids, self._encode_words(fresh)])
+        ids = pa.concat_arrays([self._ids, self._encode_pre_tokens(fresh[:whole]), self._encode_words(fresh[whole:])])
         if ids.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, fresh]), ids
         return ids.take(rows[:-1])
 
+    def _encode_pre_tokens(self, words: pa.Array) -> pa.Array:
+        """Give the model many pre-tokens per call, each followed by a byte that merges with nothing."""
+        data, bounds = utf8_of(words)
+        spelled = str(_SPELLINGS[np.insert(data, bounds[1:], _SEPARATOR)], "utf-16-le")
+        starts = (bounds + np.arange(len(bounds)))[:-1:_PRE_TOKENS_PER_CALL]
+        ids = _ids_of(self._model, (spelled[a:b] for a, b in pairwise([*starts, None]))).values.to_numpy()
+        ends = np.flatnonzero(ids == self._tokenizer.model.token_to_id(chr(_SEPARATOR)))
+        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and tell their ids apart by how many bytes each token stands for."""
         data, bounds = utf8_of(words)
@@ -64,9 +112,40 @@ class Encoder:
         return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, bounds), ids)
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encode = self._tokenizer.encode_batch_fast
-        ids = (encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist())
-        return pa.array(ids, pa.large_list(pa.uint32()))
+        return _ids_of(self._tokenizer, texts.to_pylist())
+
+
+def _ids_of(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.Array:
+    ids = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+    return pa.array(ids, pa.large_list(pa.uint32()))
+
+
+def _classes() -> np.ndarray:
+    """The class of each code point up to U+FFFF, which is ``_UNKNOWN`` like all those after it."""
+    classes, characters = np.full(2**16, _UNKNOWN, np.uint8), "".join(map(chr, range(2**16)))
+    for number, pattern in enumerate([*_SOLID_CLASSES, "\n", " "]):
+        for run in re.finditer(f"{pattern}+", characters):
+            classes[run.start() : run.end()] = number
+    return classes
+
+
+def _added_pairs(definition: dict) -> np.ndarray:
+    """Marks each two bytes that follow each other in an added token."""
+    pairs = np.zeros((256, 256), bool)
+    for token in definition.get("added_tokens", []):
+        content = np.frombuffer(token["content"].encode(), np.uint8)
+        pairs[content[:-1], content[1:]] = True
+    return pairs
+
+
+def _only_merges_pre_tokens(definition: dict) -> bool:
+    """Whether the ids of a single run come from the model's merges alone, of which none takes the ``_SEPARATOR``."""
+    model = definition["model"]
+    return is_word_wise_byte_level(definition) and not (
+        any([model.get("dropout"), model.get("ignore_merges")])
+        or any(chr(_SEPARATOR) in token and len(token) > 1 for token in model["vocab"])
+        or any(re.fullmatch(_ONE_PRE_TOKEN, token["content"]) for token in definition.get("added_tokens", []))
+    )
 
 
 def cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
